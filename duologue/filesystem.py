@@ -1,0 +1,43 @@
+"""Access to the file systems that all executors share."""
+
+from __future__ import annotations
+
+import os
+import re
+from functools import cache
+
+from pyarrow import fs
+
+# Folders with this prefix hold files that are still being written; listings skip them.
+STAGING_PREFIX = ".staging-"
+
+_ADDRESS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
+_HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def scheme_of(location: str) -> str | None:
+    """The URI scheme of a location, or None for a plain path."""
+    match = _ADDRESS.fullmatch(location)
+    return match[1].lower() if match else None
+
+
+def is_web(location: str) -> bool:
+    """Whether a location is reached over HTTP, where nothing can be listed."""
+    return scheme_of(location) in ("http", "https")
+
+
+def resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """Split a location into its file system and path. As in Hadoop, the path is not escaped."""
+    match = _ADDRESS.fullmatch(location)
+    if match is None:
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    scheme, authority, path = match.groups("")
+    if scheme == "file":
+        return fs.LocalFileSystem(), os.path.abspath(path)
+    filesystem, base = _connect(_HADOOP_SCHEMES.get(scheme, scheme), authority)
+    return filesystem, base.rstrip("/") + path.rstrip("/")
+
+
+@cache
+def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}/")

@@ -1,0 +1,24 @@
+"""Joining a narrow selection to a store whose rows may hold media.
+
+Spark judges a side by its compressed size on disk, so left alone it may broadcast media, or
+shuffle all of it to find a few files. Here the narrow side is measured and decides the method.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+BROADCAST_SETTING = "spark.duologue.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+
+def fits_broadcast(selection: DataFrame) -> bool:
+    """Measure materialized rows, with one small job, against the broadcast limit."""
+    limit = int(selection.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = selection.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
+    return (size or 0) <= limit
+
+
+def lookup_side(selection: DataFrame) -> DataFrame:
+    """Mark materialized rows for a broadcast if they fit, and for a sort-merge join if not."""
+    return selection.hint("broadcast" if fits_broadcast(selection) else "merge")

@@ -1,0 +1,88 @@
+"""Ranks and running values over groups of any size.
+
+A plain window sends a whole group to one task. These operators split a group first and then carry
+one summary row per piece across the cuts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from duologue.workspace import materialize
+
+Order = Sequence[Column | str]
+
+
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: int = 1, position: str | None = None
+) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 0 in ``position`` if it is named."""
+    # Up to this limit Spark cuts each group on the map side, before the shuffle.
+    setting = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    if limit <= int(setting):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        kept = rows.withColumn("_rank", rank).where(f"_rank <= {limit}")
+        place = F.expr("_rank - 1")
+    else:
+        kept = number_rows(rows, keys, order, "_rank").where(f"_rank < {limit}")
+        place = F.expr("int(_rank)")
+    return (kept.withColumn(position, place) if position else kept).drop("_rank")
+
+
+def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort into evenly sized ranges. ``_block`` numbers these and ``_serial`` counts within one.
+
+    The boundaries come from a sample, so the result is materialized to pin them down.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(place))
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
+    """Number each group's rows from 0 with one distributed sort. Keys must not be null."""
+    blocks = sorted_blocks(rows, [*keys, *order])
+    pieces = blocks.groupBy(*keys, "_block").agg(
+        F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last")
+    )
+    through_piece = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_block"))
+    offsets = pieces.select(*keys, "_block", (through_piece - F.expr("_last + 1")).alias("_offset"))
+    return (
+        blocks.join(offsets, [*keys, "_block"])
+        .withColumn(position, F.expr("_serial + _offset"))
+        .drop("_block", "_serial", "_offset")
+    )
+
+
+def look_back(
+    rows: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    order: Order,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add sums (0 at first) and maxima (null at first) over all earlier rows of each group.
+
+    The column ``block`` must never fall along ``order``. A task sees one block of a group, or one
+    row for each of its blocks. ``rows`` is read twice, so it should be cheap or materialized.
+    """
+    sums, maxima = sums or {}, maxima or {}
+    folds = {name: (F.sum, value) for name, value in sums.items()}
+    folds |= {name: (F.max, value) for name, value in maxima.items()}
+    before = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(*before)
+
+    carried = (
+        rows.groupBy(*keys, block)
+        .agg(*(fold(value).alias(name) for name, (fold, value) in folds.items()))
+        .withColumns({name: fold(name).over(earlier_blocks) for name, (fold, _) in folds.items()})
+    )
+    inside = {name: fold(value).over(earlier_rows) for name, (fold, value) in folds.items()}
+    combined = {name: F.zeroifnull(name) + F.zeroifnull(inside[name]) for name in sums}
+    combined |= {name: F.greatest(name, inside[name]) for name in maxima}
+    return rows.join(carried, [*keys, block]).withColumns(combined)

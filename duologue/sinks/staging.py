@@ -1,0 +1,127 @@
+"""Writing files so that they appear whole or not at all, even if a task dies or runs twice."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
+
+from pyarrow import fs
+
+from duologue.filesystem import STAGING_PREFIX, resolve
+
+_LONGEST_NAME_BYTES = 255
+
+
+class UnsafePath(ValueError):
+    """A path taken from data cannot be written inside the target folder."""
+
+
+def check_contained(relative: str) -> None:
+    """Refuse a path that leaves its folder or that no file system can hold."""
+    steps = relative.split("/")
+    if (
+        steps[0] == ""
+        or steps[-1] in ("", ".")
+        or ".." in steps
+        or "\0" in relative
+        or any(len(step.encode()) > _LONGEST_NAME_BYTES for step in steps)
+    ):
+        raise UnsafePath(f"cannot write {relative!r} inside the target")
+
+
+class Staging:
+    """A private folder under ``root`` in which output is finished before it gets its name.
+
+    The folder is made on first use and removed on exit; nothing else is ever removed.
+    """
+
+    def __init__(self, root: str):
+        self.filesystem, self.root = resolve(root)
+        self.name = STAGING_PREFIX + uuid.uuid4().hex
+        self._reserved = 0
+        self._pending: dict[str, str] = {}
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._reserved:
+            self.filesystem.delete_dir(f"{self.root}/{self.name}")
+
+    def reserve(self) -> str:
+        """An unused path in the private folder, relative to the root."""
+        if not self._reserved:
+            self.filesystem.create_dir(f"{self.root}/{self.name}")
+        self._reserved += 1
+        return f"{self.name}/{self._reserved}"
+
+    def adopt(self, staged: str, relative: str) -> None:
+        """Give a finished file in the private folder its name at the next ``publish``."""
+        self._pending[relative] = staged
+
+    @contextmanager
+    def create(self, relative: str) -> Iterator[BinaryIO]:
+        """Open a file that becomes ``relative`` at the next ``publish``."""
+        check_contained(relative)
+        staged = self.reserve()
+        with self._open(staged) as stream:
+            yield stream
+        self.adopt(staged, relative)
+
+    def write(self, relative: str, content: bytes) -> None:
+        """Stage a file whose content is at hand."""
+        with self.create(relative) as stream:
+            stream.write(content)
+
+    def publish(self) -> None:
+        """Rename the staged files into place in the order of writing, replacing earlier ones."""
+        for relative, staged in self._pending.items():
+            self._move(staged, relative)
+        self._pending.clear()
+
+    def discard(self) -> None:
+        """Forget the staged files."""
+        self._pending.clear()
+
+    def publish_folder(self, relative: str, files: dict[str, Iterable[bytes]]) -> None:
+        """Make a whole folder appear by one rename. A folder that has files already is kept."""
+        for path in (relative, *files):
+            check_contained(path)
+        names = {posixpath.normpath(name) for name in files}
+        if any(name[:at] in names for name in names for at, c in enumerate(name) if c == "/"):
+            raise UnsafePath("a name is used for both a file and a folder")
+        if not files or self._has_files(relative):
+            return
+        staged = self.reserve()
+        for name, blocks in files.items():
+            path = posixpath.normpath(f"{staged}/{name}")
+            self.filesystem.create_dir(posixpath.dirname(f"{self.root}/{path}"))
+            with self._open(path) as stream:
+                for block in blocks:
+                    stream.write(block)
+        # Another attempt at the same task may have finished in the meantime.
+        if not self._has_files(relative):
+            self._move(staged, relative)
+
+    def _has_files(self, relative: str) -> bool:
+        inside = fs.FileSelector(f"{self.root}/{relative}", allow_not_found=True, recursive=True)
+        return any(entry.is_file for entry in self.filesystem.get_file_info(inside))
+
+    def _open(self, staged: str) -> BinaryIO:
+        return self.filesystem.open_output_stream(f"{self.root}/{staged}", compression=None)
+
+    def _move(self, staged: str, relative: str) -> None:
+        destination = f"{self.root}/{relative}"
+        self.filesystem.create_dir(posixpath.dirname(destination))
+        self.filesystem.move(f"{self.root}/{staged}", destination)
+
+
+def write_file(location: str, content: bytes) -> None:
+    """Create or replace one small file in a single step."""
+    folder, name = posixpath.split(location)
+    with Staging(folder) as staging:
+        staging.write(name, content)
+        staging.publish()

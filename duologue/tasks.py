@@ -1,0 +1,103 @@
+"""Running small Python helpers inside Spark tasks, over Arrow batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from duologue.sinks.staging import Staging
+from duologue.workspace import qualify, ship_package
+
+Record = dict[str, Any]
+
+_BATCH_ROWS = 4096
+_BATCH_BYTES = 16 << 20
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition to a fixed number of tasks.
+
+    A row that names a file is tiny but stands for much work, so left to itself adaptive
+    execution would merge all such rows into a few tasks.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def map_tasks(
+    rows: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: str
+) -> DataFrame:
+    """Stream each task's rows through ``function``; fields missing from a result are null."""
+    ship_package(rows.sparkSession)
+    columns = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, weight = [], 0
+        for result in function(chain.from_iterable(batch.to_pylist() for batch in batches)):
+            results.append(result)
+            weight += _weight(result.values())
+            if len(results) >= _BATCH_ROWS or weight >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
+                results, weight = [], 0
+        if results:
+            yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
+
+    return rows.mapInArrow(run, columns)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str
+) -> DataFrame:
+    """Turn each row into any number of rows."""
+    return map_tasks(rows, lambda records: chain.from_iterable(map(function, records)), schema)
+
+
+def write_rows(
+    rows: DataFrame,
+    target: str,
+    function: Callable[[Any, Staging], Iterable[Record]],
+    schema: str,
+    group_by: Sequence[str] = (),
+    order_by: Sequence[str] = (),
+) -> DataFrame:
+    """Let ``function`` write files under ``target`` for each row and say what it did.
+
+    With ``group_by`` it gets an iterator over each group's rows instead, so that no group is
+    held in memory. The result is lazy: materialize it, or every action writes the files again.
+    """
+    root = qualify(rows.sparkSession, target)
+    if group_by:
+        rows = spread(rows, *group_by).sortWithinPartitions(*group_by, *order_by)
+
+    def run(records: Iterator[Record]) -> Iterator[Record]:
+        units = records
+        if group_by:
+            units = (group for _, group in groupby(records, itemgetter(*group_by)))
+        with Staging(root) as staging:
+            for unit in units:
+                yield from function(unit, staging)
+
+    return map_tasks(rows, run, schema)
+
+
+def _weight(values: Iterable[Any]) -> int:
+    """Roughly how many bytes some result values take."""
+    total = 0
+    for value in values:
+        if isinstance(value, (bytes, str)):
+            total += len(value)
+        elif isinstance(value, np.ndarray):
+            total += value.nbytes
+        elif isinstance(value, (list, tuple)):
+            total += _weight(value)
+    return total

@@ -1,0 +1,69 @@
+"""Scratch space in the folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import io
+import os
+import tempfile
+import uuid
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from duologue.filesystem import scheme_of
+from duologue.sinks.staging import write_file
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_shipped_to: set[str] = set()
+
+
+def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
+    """Spell a location so that Spark and Python tasks agree on the place it means."""
+    location = os.fspath(location).rstrip("/")
+    if scheme_of(location):
+        return location
+    default = spark.sql("SET fs.defaultFS").first().value
+    if scheme_of(default) in (None, "file"):
+        return os.path.abspath(location)
+    if not location.startswith("/"):
+        raise ValueError(f"Give an absolute path or a URI instead of {location!r}")
+    return default.rstrip("/") + location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may run without naming one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(_CHECKPOINT_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="duologue-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new location in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, unless it already came as an archive."""
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    if context.applicationId in _shipped_to or not package.is_dir():
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = scratch_folder(spark, package.name) + ".zip"
+    write_file(location, packed.getvalue())
+    context.addPyFile(location)
+    _shipped_to.add(context.applicationId)
