@@ -21,6 +21,12 @@ def scheme_of(location: str) -> str | None:
     return match[1].lower() if match else None
 
 
+def path_of(location: str) -> str:
+    """A location without its scheme and host."""
+    match = _ADDRESS.fullmatch(location)
+    return match[3] or "" if match else location
+
+
 def is_web(location: str) -> bool:
     """Whether a location is reached over HTTP, where nothing can be listed."""
     return scheme_of(location) in ("http", "https")

@@ -68,7 +68,10 @@ def load_bundles(
     values: bool = False,
 ) -> DataFrame:
     """One row for each entry that has local files; a damaged file never hides the others."""
-    damaged = F.expr("count_if(NOT readable OR extension = 'json' AND json_keys IS NULL)")
+    damaged = F.expr(
+        """count_if(CASE extension WHEN 'mp4' THEN false WHEN 'json' THEN json_keys IS NULL
+                                   ELSE NOT readable END)"""
+    )
     bundles = (
         decode_files(store, extensions, values)
         .groupBy(layout.without_extension("path").alias("bundle"))

@@ -29,6 +29,17 @@ def ingest_selection(selection: DataFrame, source: Source, target: str, report_d
     return outcomes
 
 
+def ingest_entries(
+    entries: DataFrame,
+    source: Source,
+    target: str,
+    report_dir: str,
+    wanted: int = registry.ALL_OBJECTS,
+) -> DataFrame:
+    """Fetch the same objects for each of some entries, such as a scope or a sample."""
+    return ingest_selection(bundles.select(entries, wanted), source, target, report_dir)
+
+
 def ingest_recordings(
     requests: DataFrame, entries: DataFrame, source: Source, target: str, report_dir: str
 ) -> DataFrame:
@@ -54,7 +65,7 @@ def ingest_sessions(
     matched = selectable(entries, "session").join(keys.select(SELECTOR).distinct(), SELECTOR)
     matched = materialize(matched.select(*SELECTOR, *RECORDING, "folder"))
     write_reports(report_dir, rejected_keys=unmatched_keys(keys, matched))
-    return ingest_selection(bundles.select(matched, wanted), source, target, report_dir)
+    return ingest_entries(matched, source, target, report_dir, wanted)
 
 
 def ingest_pairs(
@@ -75,7 +86,7 @@ def ingest_pairs(
         .join(entries.select("file_id", "folder"), "file_id")
     )
     write_reports(report_dir, rejected_keys=unmatched_keys(keys, speakers, "no pair"))
-    outcomes = ingest_selection(bundles.select(speakers, wanted), source, target, report_dir)
+    outcomes = ingest_entries(speakers, source, target, report_dir, wanted)
     return (
         speakers.join(outcomes, "file_id")
         .groupBy(pair)
@@ -86,16 +97,3 @@ def ingest_pairs(
             F.expr("int(zeroifnull(sum(tensors))) AS tensors"),
         )
     )
-
-
-def ingest_listed(
-    listed: DataFrame,
-    entries: DataFrame,
-    source: Source,
-    target: str,
-    report_dir: str,
-    wanted: int = registry.ALL_OBJECTS,
-) -> DataFrame:
-    """Fetch the recordings in the ``file_id`` column of any table, such as a sample."""
-    chosen = entries.join(listed.select("file_id").distinct(), "file_id", "left_semi")
-    return ingest_selection(bundles.select(chosen, wanted), source, target, report_dir)

@@ -28,7 +28,8 @@ def refresh_bundles(entries: DataFrame, store: DataFrame, target: str, state_dir
     published = served_objects(store).groupBy(RECORDING).agg(
         object_set().alias("wanted"), F.expr("max(published_at) AS newest")
     )
-    is_current = "folder = seen_folder AND wanted & ~seen_objects = 0 AND newest <= seen_until"
+    is_current = """folder = seen_folder AND wanted & ~seen_objects = 0
+                    AND (newest > seen_until) IS NOT TRUE"""
     recordings = materialize(
         entries.select(*RECORDING, "folder")
         .join(published, RECORDING)

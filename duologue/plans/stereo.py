@@ -109,6 +109,11 @@ def cohort_to_stereo(metadata: Metadata, source: stores.Source, folder: str) ->
     return preprocess_pairs(stores.file_tree(spark, bundles), f"{folder}/stereo", reports)
 
 
+def count_pairs(outcomes: DataFrame) -> DataFrame:
+    """One row: the pairs ``found``, and how many of them were ``written``."""
+    return outcomes.selectExpr("count(*) AS found", "count_if(problem IS NULL) AS written")
+
+
 def _batch_folder(shard_path: str) -> Column:
     return F.regexp_extract(shard_path, "(?s)^.*/", 0)
 
@@ -141,6 +146,6 @@ def _report(found: DataFrame, outcomes: DataFrame, report_dir: str, **more: Data
         report_dir,
         skipped_interactions=found.where("takes != 2").select(*stereo.PAIR, "takes"),
         failed_pairs=outcomes.where("problem IS NOT NULL").select(*stereo.PAIR, "problem"),
-        pair_counts=outcomes.selectExpr("count(*) AS found", "count_if(problem IS NULL) AS written"),
+        pair_counts=count_pairs(outcomes),
         **more,
     )

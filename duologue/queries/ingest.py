@@ -49,7 +49,7 @@ def ingest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = catalog.in_scope(entries, "improvised", "test", catalog.PREFERRED_VENDORS)
     drawn = materialize(sampling.sample_recordings(candidates, 10))
     folders = new_folders(spark, "bundles", "reports")
-    outcomes = ingest.ingest_selection(bundles.select(drawn), store, *folders)
+    outcomes = ingest.ingest_entries(drawn, store, *folders)
     files = "zeroifnull(array_size(extensions)) AS files"
     return drawn.join(outcomes, "file_id").selectExpr(
         "draw", "candidates", "file_id", "served", "status", files

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duologue.functions.cells import finite
 from duologue.operators import audio, audits, documents, manifest, tensors
 from duologue.queries.inputs import read_entries
 from duologue.sources.tables import read_table
@@ -53,7 +55,8 @@ def feature_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def valence_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valence tensors as one row per frame, ready to join with other time series."""
     frames = tensors.feature_frames(_store(spark, data_dir), "movement", "emotion_valence")
-    return frames.selectExpr("path", "file_id", "frame_idx", "get(values, 0) AS valence")
+    valence = finite(F.get("values", 0)).alias("valence")
+    return frames.select("path", "file_id", "frame_idx", valence)
 
 
 def movement_version_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from duologue.functions.cells import blanks_to_null
 from duologue.functions.documents import is_json, parse_json
 from duologue.operators.ordering import number_rows
 from duologue.sources.tables import CATALOG_COLUMNS, SCHEMAS, read_table
+from duologue.workspace import qualify
 
 
 class MetadataError(ValueError):
@@ -40,10 +41,9 @@ METADATA_FILES = {
 
 def read_text_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file or a folder of parts with every cell as untrimmed text."""
+    location = qualify(spark, location)
     try:
-        rows = spark.read.csv(
-            str(location), header=True, multiLine=True, escape='"', enforceSchema=False
-        )
+        rows = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
     except AnalysisException as error:
         raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
     if missing := [name for name in required if name not in rows.columns]:
@@ -51,14 +51,18 @@ def read_text_csv(spark: SparkSession, location: str, required: Sequence[str] =
     return rows
 
 
-def read_metadata_csv(spark: SparkSession, folder: str) -> Metadata:
-    """Read the four CSV files of a corpus, with all columns that they happen to have."""
-    return Metadata(
-        **{
-            table: read_text_csv(spark, f"{folder}/{name}", required)
-            for table, (name, required) in METADATA_FILES.items()
-        }
-    )
+def read_metadata_csv(spark: SparkSession, folder: str, typed_catalog: bool = False) -> Metadata:
+    """Read the four CSV files of a corpus as text, with all columns that they happen to have.
+
+    With ``typed_catalog`` the catalog is read by ``read_catalog_csv``, as its entries require.
+    """
+    tables = {}
+    for table, (name, required) in METADATA_FILES.items():
+        if typed_catalog and table == "filelist":
+            tables[table] = read_catalog_csv(spark, f"{folder}/{name}")
+        else:
+            tables[table] = read_text_csv(spark, f"{folder}/{name}", required)
+    return Metadata(**tables)
 
 
 def read_metadata_tables(spark: SparkSession, data_dir: str) -> Metadata:
@@ -90,14 +94,15 @@ def read_key_lists(spark: SparkSession, location: str) -> DataFrame:
     Folders named like ``label=naturalistic/split=test`` give the lists below them their
     ``label`` and ``split``; elsewhere these are null. A file that is no array fails the job.
     """
+    location = qualify(spark, location)
     try:
-        files = spark.read.schema("value string").text(str(location), wholetext=True)
+        files = spark.read.schema("value string").text(location, wholetext=True)
     except AnalysisException as error:
         raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
     scope = [name for name in ("label", "split") if name in files.columns]
     if scope:
         as_text = ", ".join(f"{name} string" for name in ("value", *scope))
-        files = spark.read.schema(as_text).text(str(location), wholetext=True)
+        files = spark.read.schema(as_text).text(location, wholetext=True)
     name = F.col("_metadata.file_path")
     keys = F.coalesce(
         F.when(is_json("value"), parse_json("value", "array<string>")),

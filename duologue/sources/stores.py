@@ -8,6 +8,7 @@ may also have ``http_status`` and a time. All operators accept both kinds.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -15,8 +16,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duologue.filesystem import STAGING_PREFIX, is_web, resolve
+from duologue.filesystem import STAGING_PREFIX, is_web, path_of, resolve
 from duologue.sources import transport
+from duologue.sources.tables import ANY_AGE
 from duologue.tasks import Record, map_rows, spread
 from duologue.workspace import materialize, qualify
 
@@ -50,6 +52,25 @@ def file_tree(spark: SparkSession, root: str) -> DataFrame:
     return addressed(files, root)
 
 
+def stream_file_tree(
+    spark: SparkSession, root: str, pattern: str, max_files_per_batch: int = 10_000
+) -> DataFrame:
+    """Follow a folder as an addressed store. Files must be moved into it whole."""
+    root = qualify(spark, root)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint")
+        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        .options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_AGE)
+        .load(root)
+    )
+    relative = F.regexp_replace("path", f"^[^/]*(//[^/]*)?{re.escape(path_of(root))}/", "")
+    times = (F.col("modificationTime").alias(name) for name in ("modified_at", "published_at"))
+    return addressed(
+        files.select(relative.alias("path"), F.col("length").alias("size_bytes"), *times), root
+    )
+
+
 def addressed(paths: DataFrame, base: str) -> DataFrame:
     """Give each ``path`` its ``uri`` under ``base``, without looking whether it exists."""
     return paths.withColumn("uri", F.concat(F.lit(qualify(paths.sparkSession, base) + "/"), "path"))
@@ -58,7 +79,8 @@ def addressed(paths: DataFrame, base: str) -> DataFrame:
 def probed(paths: DataFrame, base: str) -> DataFrame:
     """Ask ``base`` for each path's status and size: a store for servers that cannot be listed."""
     rows = addressed(spread(paths.select("path").distinct(), "path"), base)
-    return map_rows(rows, _probe, "path string, http_status int, size_bytes bigint, uri string")
+    schema = "path string, http_status int, size_bytes bigint, published_at timestamp, uri string"
+    return map_rows(rows, _probe, schema)
 
 
 def open_source(spark: SparkSession, location: str) -> Source:
@@ -67,12 +89,16 @@ def open_source(spark: SparkSession, location: str) -> Source:
     return spark.read.parquet(location) if location.endswith(".parquet") else location
 
 
-def open_store(spark: SparkSession, location: str) -> DataFrame:
-    """A packed store if the location ends in ``.parquet``, and otherwise a listed folder."""
-    if is_web(str(location)):
-        raise ValueError(f"{location} cannot be listed; probe it for the paths of a manifest")
+def open_store(spark: SparkSession, location: str, expected: DataFrame | None = None) -> DataFrame:
+    """A packed store, a listed folder, or a web server probed for the ``expected`` paths."""
     source = open_source(spark, location)
-    return file_tree(spark, source) if isinstance(source, str) else source
+    if not isinstance(source, str):
+        return source
+    if not is_web(source):
+        return file_tree(spark, source)
+    if expected is None:
+        raise ValueError(f"{location} cannot be listed, so the paths to look for must be given")
+    return materialize(probed(expected, source))
 
 
 def is_packed(store: DataFrame) -> bool:

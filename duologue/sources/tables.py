@@ -46,6 +46,9 @@ SCHEMAS = {
     ),
 }
 
+# By default a stream ignores files a week older than the newest it has seen, but late ones count.
+ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
@@ -60,6 +63,6 @@ def stream_table(
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("maxBytesPerTrigger", max_bytes_per_batch)
+        .options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge=ANY_AGE)
         .parquet(f"{folder}/{{{name}.parquet}}")
     )

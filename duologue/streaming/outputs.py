@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duologue.sinks.keyed_table import KeyedTable
+from duologue.workspace import qualify
 
 
 def append_rows(
     rows: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row exactly once to a Parquet folder."""
-    return _start(rows.writeStream.format("parquet").option("path", output), checkpoint, interval)
+    writer = _writer(rows, checkpoint, interval)
+    return writer.start(qualify(rows.sparkSession, output), "parquet")
 
 
 def keep_current(
@@ -33,7 +35,7 @@ def keep_current(
     def upsert(changes: DataFrame, _: int) -> None:
         KeyedTable(changes.sparkSession, output, keys).upsert(changes)
 
-    return _start(aggregates.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, interval)
+    return _writer(aggregates, checkpoint, interval).foreachBatch(upsert).start(outputMode="update")
 
 
 def keep_totals(
@@ -58,9 +60,10 @@ def keep_totals(
         current = stored.read().join(touched, list(keys), "left_semi").groupBy(*keys).agg(*totals)
         KeyedTable(spark, output, keys).upsert(current)
 
-    return _start(details.writeStream.outputMode("update").foreachBatch(roll_up), checkpoint, interval)
+    return _writer(details, checkpoint, interval).foreachBatch(roll_up).start(outputMode="update")
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    location = qualify(rows.sparkSession, checkpoint)
+    return rows.writeStream.option("checkpointLocation", location).trigger(**trigger)
