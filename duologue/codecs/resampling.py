@@ -53,8 +53,9 @@ def _resample_into(output: np.ndarray, wav: Wav, ratio: Fraction, first: int) ->
     # Outputs that are `up` apart share a phase, and their windows are `down` frames apart.
     for offset in range(min(up, len(output))):
         newest, phase = divmod((first + offset) * down + reach, up)
-        same_phase = windows[newest - newest_for_first :: down]
-        output[offset::up] = np.einsum("ij,j->i", same_phase, phases[phase])
+        same_phase = output[offset::up]
+        inputs = windows[newest - newest_for_first :: down][: len(same_phase)]
+        same_phase[:] = np.einsum("ij,j->i", inputs, phases[phase])
 
 
 @lru_cache(maxsize=16)

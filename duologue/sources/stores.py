@@ -59,7 +59,7 @@ def stream_file_tree(
     root = qualify(spark, root)
     files = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_AGE)
         .load(root)
