@@ -19,7 +19,7 @@ from duologue.plans.catalog import load_catalog, merge_release, open_catalog
 from duologue.plans.refresh import refresh_bundles
 from duologue.plans.shards import ingest_shards
 from duologue.queries.lookup import all_queries
-from duologue.session import get_session
+from duologue.session import get_session, local_session
 from duologue.sinks.exports import write_reports
 from duologue.sources import metadata, stores, tables
 from duologue.streaming import arrivals, progress
@@ -77,6 +77,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Parse the arguments, run the command, and return the exit status."""
     parser = argparse.ArgumentParser("duologue", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="tune Spark for this one machine")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, option_names) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -84,8 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in option_names:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     options = parser.parse_args(arguments)
+    spark = local_session() if options.local else get_session()
     try:
-        return options.command(get_session(), options) or 0
+        return options.command(spark, options) or 0
     except (metadata.MetadataError, FileNotFoundError) as error:
         return _fail(str(error))
 

@@ -16,6 +16,11 @@ def only_value(value: Column | str) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value))
 
 
+def value_where(value: str, condition: str) -> Column:
+    """The value in the one row of a group that meets a condition; null if no row does."""
+    return F.expr(f"any_value(IF({condition}, {value}, NULL), true)")
+
+
 def ordered_list(value: str, *order: str) -> Column:
     """The values of a group as a list in the given order, however its rows arrive."""
     return F.sort_array(F.collect_list(F.struct(*order, value)))[value]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +34,11 @@ def folder_of(shard: Column | str) -> Column:
     return F.regexp_replace(shard, r"\.tar\z", "")
 
 
+def step(path: Column | str, number: int) -> Column:
+    """One step of a path that is long enough, counted from 1 or back from -1."""
+    return F.substring_index(F.substring_index(path, "/", number), "/", -1 if number > 0 else 1)
+
+
 def file_name(path: Column | str) -> Column:
     """The last step of a path."""
     return F.substring_index(path, "/", -1)
@@ -43,7 +51,7 @@ def name_head(path: Column | str) -> Column:
 
 def directory(path: Column | str) -> Column:
     """A path without its last step; empty at the root."""
-    return F.regexp_extract(path, "(?s)^(.*)/", 1)
+    return _before_last(path, "/")
 
 
 def extension(path: Column | str) -> Column:
@@ -53,12 +61,14 @@ def extension(path: Column | str) -> Column:
 
 def without_extension(path: Column | str) -> Column:
     """What precedes the last dot of a path that has an extension."""
-    return F.regexp_extract(path, r"(?s)^(.*)\.", 1)
+    return _before_last(path, ".")
 
 
 def has_extension(path: Column | str, *extensions: str) -> Column:
     """Whether a path has one of the extensions, case mattering; scans can push this down."""
-    first, *others = (as_column(path).endswith(f".{name}") for name in extensions)
-    for other in others:
-        first = first | other
-    return first
+    return reduce(or_, (as_column(path).endswith(f".{name}") for name in extensions))
+
+
+def _before_last(text: Column | str, separator: str) -> Column:
+    # Several times faster than a regular expression, which matters on listings.
+    return F.left(text, F.length(text) - F.length(F.substring_index(text, separator, -1)) - 1)

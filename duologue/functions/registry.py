@@ -123,6 +123,7 @@ def path_pattern(*groups: str) -> str:
     """A regular expression for the paths of some groups' objects, in any label and split."""
     forms = []
     for group in groups:
-        directories = "|".join(kind.directory for kind in REGISTRY if kind.group == group)
-        forms.append(rf"(?:{directories})/{KEY_PATTERNS['file']}[^/]*\.{GROUPS[group][0]}")
-    return rf"^[^/]+/[^/]+/(?:{'|'.join(forms)})\z"
+        extension, features = GROUPS[group]
+        directory = group if group in MEDIA_GROUPS else f"{group}/(?:{'|'.join(features)})"
+        forms.append(rf"{directory}/{KEY_PATTERNS['file']}[^/]*\.{extension}")
+    return rf"^[^/]++/[^/]++/(?:{'|'.join(forms)})\z"

@@ -14,6 +14,7 @@ from duologue.codecs import Unreadable
 from duologue.codecs.resampling import resampled_blocks, resampled_length
 from duologue.codecs.wav import FULL_SCALE, Wav
 from duologue.functions import layout, registry
+from duologue.functions.aggregates import value_where
 from duologue.functions.spans import usable_spans
 from duologue.operators import media, takes
 from duologue.operators.catalog import SCOPE
@@ -78,13 +79,13 @@ def stereo_levels(store: DataFrame) -> DataFrame:
         "interaction_key string, channel int",
         "frames bigint, energies array<double>",
     )
-    by_channel = (f"any_value(IF(channel = {n}, energies, NULL), true) AS e{n}" for n in (0, 1))
+    by_channel = (value_where("energies", f"channel = {n}").alias(f"e{n}") for n in (0, 1))
     size = LEVEL_BLOCK_FRAMES
     return (
         energies.groupBy("interaction_key")
-        .agg(F.expr("every(readable) AS readable"), F.expr("max(frames) AS length"), *map(F.expr, by_channel))
+        .agg(F.expr("every(readable) AS readable"), F.expr("max(frames) AS length"), *by_channel)
         .where("readable")
-        .selectExpr("interaction_key", "length", "posexplode(arrays_zip(e0, e1)) AS (block_idx, block)")
+        .selectExpr("*", "posexplode(arrays_zip(e0, e1)) AS (block_idx, block)")
         .withColumn("frames", F.expr(f"int(least({size}, length - {size}L * block_idx))"))
         .selectExpr(
             "interaction_key",
@@ -100,7 +101,7 @@ def stereo_levels(store: DataFrame) -> DataFrame:
 
 def speaker_bleed(store: DataFrame) -> DataFrame:
     """How loud each microphone is while only the partner speaks, against only its own speaker."""
-    pairs = takes.with_segments(takes.find_pairs(store), store, ["interaction_key"])
+    pairs = takes.with_segments(takes.find_pairs(store), takes.read_sidecars(store))
     speech = {
         f"speech_{n}": F.filter(usable_spans(f"segments_{n}"), lambda span: span.is_speech)
         for n in (0, 1)

@@ -72,7 +72,7 @@ def modality_alignment(store: DataFrame) -> DataFrame:
     lengths = "transform(tensors.shape, shape -> bigint(shape[0]))"
     decoded = media.decode_files(takes.take_files(store, "wav", "npz")).where("readable")
     recordings = (
-        decoded.groupBy(F.concat(layout.without_extension("path"), F.lit(".wav")).alias("path"))
+        decoded.groupBy(takes.beside("path", "wav").alias("path"))
         .agg(
             F.expr("max((frames * 1000 + sample_rate - 1) DIV sample_rate) AS audio_ms"),
             F.expr(
@@ -84,7 +84,7 @@ def modality_alignment(store: DataFrame) -> DataFrame:
         .where("audio_ms IS NOT NULL")
     )
     voice = takes.read_sidecars(store).select(
-        F.col("take_path").alias("path"),
+        takes.beside("path", "wav").alias("path"),
         F.array_max(usable_spans("segments")["end_ms"]).alias("vad_end_ms"),
     )
     strays = f"""abs(min_frames - expected_frames) > {FRAME_TOLERANCE}

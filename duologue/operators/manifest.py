@@ -42,11 +42,11 @@ def registry_objects(store: DataFrame, *groups: str) -> DataFrame:
         .where(F.col("path").rlike(registry.path_pattern(*groups)))
         .withColumns(
             {
-                "label": F.expr("split_part(path, '/', 1)"),
-                "split": F.expr("split_part(path, '/', 2)"),
+                "label": layout.step("path", 1),
+                "split": layout.step("path", 2),
                 "file_id": layout.without_extension(layout.file_name("path")),
-                "object_group": F.expr("split_part(path, '/', 3)"),
-                "feature": F.expr("split_part(path, '/', -2)"),
+                "object_group": layout.step("path", 3),
+                "feature": layout.step("path", -2),
             }
         )
         .withColumn("ordinal", registry.object_ordinal())

@@ -107,14 +107,15 @@ def member_checksums(shards: DataFrame) -> DataFrame:
     return members.select("shard_path", "member", target, "member_bytes", "sha256")
 
 
-def member_store(shards: DataFrame, extensions: Sequence[str]) -> DataFrame:
-    """A scan of the members with some extensions, as the store that unpacking would give.
+def member_store(shards: DataFrame, loaded: Sequence[str]) -> DataFrame:
+    """A scan of members with the ``path`` that unpacking would give each of them.
 
-    Members of addressed shards are addressed by their range of bytes, so none of them is read.
+    Only those with a ``loaded`` extension have ``content``. Members of addressed shards all have a
+    ``uri`` for their range of bytes, so without ``content`` the result is an addressed store.
     """
-    endings = tuple(f".{extension}" for extension in extensions)
-    body = "content binary" if stores.is_packed(shards) else "uri string"
-    members = _scan_members(shards, partial(_member_body, endings=endings), body)
+    endings = tuple(f".{extension}" for extension in loaded)
+    read = partial(_member_body, endings=endings)
+    members = _scan_members(shards, read, "content binary, uri string")
     path = F.concat(layout.folder_of("shard_path"), F.lit("/"), "member")
     return members.withColumns({"path": path, "size_bytes": F.col("member_bytes")})
 
@@ -214,12 +215,14 @@ def _checksum(stream: BinaryIO, member: Member, _: transport.Body) -> Record:
 
 
 def _member_body(
-    _: BinaryIO, member: Member, shard: transport.Body, endings: tuple[str, ...]
-) -> Record | None:
-    if not member.name.endswith(endings):
-        return None
-    body = transport.slice_body(shard, member.offset, member.size)
-    return {"content" if isinstance(body, bytes) else "uri": body}
+    stream: BinaryIO, member: Member, shard: transport.Body, endings: tuple[str, ...]
+) -> Record:
+    fields = {}
+    if isinstance(shard, str):
+        fields["uri"] = transport.slice_body(shard, member.offset, member.size)
+    if member.name.endswith(endings):
+        fields["content"] = b"".join(transport.read_blocks(stream, member.offset, member.size))
+    return fields
 
 
 def _decode_member(

@@ -48,10 +48,10 @@ _MIXED = (
 def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target: str) -> DataFrame:
     """Write ``wavs/<key>.wav`` and ``vad/<key>.json`` now, and return one row per pair.
 
-    ``audio`` and ``sidecars`` are the stores that hold the takes and their sidecars. ``problem``
+    ``audio`` is the store that holds the takes, and ``sidecars`` are already parsed. ``problem``
     is null for a written pair. A pair with an unreadable take or a bad sidecar leaves no file.
     """
-    pairs = materialize(takes.with_segments(pairs, sidecars, PAIR))
+    pairs = materialize(takes.with_segments(pairs, sidecars))
     ready = pairs.dropna(subset=["segments_0", "segments_1"])
     wanted = lookup_side(takes.channels(ready, *PAIR, path="take_{own}.path"))
     files = audio.where(layout.has_extension("path", "wav")).select("path", stores.body(audio))

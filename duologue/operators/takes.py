@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.functions import layout
-from duologue.functions.aggregates import ordered_list
+from duologue.functions.aggregates import ordered_list, value_where
 from duologue.functions.documents import is_json_object, parse_json, typed_value
 from duologue.functions.keys import DIGITS_ONLY_ID, interaction_of
 from duologue.sources import stores
@@ -87,47 +87,53 @@ def channels(pairs: DataFrame, *keys: str, **fields: str) -> DataFrame:
 
 
 def read_sidecars(store: DataFrame) -> DataFrame:
-    """The ``segments`` beside each ``take_path``, in stored order; null if the sidecar is bad.
+    """The ``path`` and the parsed ``segments`` of every JSON file that could be a sidecar."""
+    return parse_sidecars(stores.contents(take_files(store, "json"), "path"))
+
+
+def parse_sidecars(files: DataFrame) -> DataFrame:
+    """Replace ``content`` with its ``segments`` in stored order, or with null if it is bad.
 
     A sidecar is bad unless it is a JSON object in which the key is absent, or holds a list of
     objects with a numeric start and end.
     """
-    items = f"`{_VAD_KEY}` array<struct<start: variant, end: variant, is_speech: variant>>"
-    segments = F.transform(
-        parse_json("text", items)[_VAD_KEY],
+    schema = f"`{_VAD_KEY}` array<struct<start: variant, end: variant, is_speech: variant>>"
+    items = F.transform(
+        parse_json("text", schema)[_VAD_KEY],
         lambda item: F.struct(
             typed_value(item["start"], "double").alias("start_s"),
             typed_value(item["end"], "double").alias("end_s"),
             typed_value(item["is_speech"], "boolean").alias("is_speech"),
         ),
     )
-    checked = F.expr(
+    segments = F.expr(
         f"""CASE WHEN forall(items, item -> item.start_s IS NOT NULL AND item.end_s IS NOT NULL)
                  THEN items
                  WHEN NOT array_contains(json_object_keys(text), '{_VAD_KEY}') THEN array() END"""
     )
     return (
-        stores.contents(take_files(store, "json"), "path")
-        .selectExpr("path", "string(content) AS text")
-        .withColumn("items", segments)
-        .select(
-            F.concat(layout.without_extension("path"), F.lit(".wav")).alias("take_path"),
-            F.when(is_json_object("text"), checked).alias("segments"),
-        )
+        files.withColumn("text", F.col("content").cast("string"))
+        .withColumn("items", items)
+        .withColumn("segments", F.when(is_json_object("text"), segments))
+        .drop("content", "text", "items")
     )
 
 
-def with_segments(pairs: DataFrame, store: DataFrame, keys: Sequence[str]) -> DataFrame:
+def beside(path: str, extension: str) -> Column:
+    """The path of the file that differs from another only in its extension."""
+    return F.concat(layout.without_extension(path), F.lit(f".{extension}"))
+
+
+def with_segments(pairs: DataFrame, sidecars: DataFrame) -> DataFrame:
     """Add ``segments_0`` and ``segments_1``: empty without a sidecar, and null if it is bad."""
-    sidecars = read_sidecars(store).withColumn("has_sidecar", F.lit(True))
-    found = f"IF(has_sidecar, segments, CAST(array() AS {_SEGMENTS}))"
-    segments = (
-        channels(pairs, *keys, take_path="take_{own}.path")
-        .join(sidecars.hint("merge"), "take_path", "left")
-        .groupBy(*keys)
-        .agg(*(F.expr(f"any_value(IF(channel = {n}, {found}, NULL), true) AS segments_{n}") for n in (0, 1)))
+    found = sidecars.selectExpr("path AS sidecar", "segments").hint("merge")
+    segments = f"IF(sidecar IS NULL, CAST(array() AS {_SEGMENTS}), segments)"
+    return (
+        channels(pairs, "*", path="take_{own}.path")
+        .join(found, beside("path", "json") == F.col("sidecar"), "left")
+        .groupBy(pairs.columns)
+        .agg(*(value_where(segments, f"channel = {n}").alias(f"segments_{n}") for n in (0, 1)))
     )
-    return pairs.join(segments, list(keys))
 
 
 def vad_document() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable, arrays
+from duologue.functions.aggregates import value_where
 from duologue.functions.registry import TENSOR_GROUPS
 from duologue.operators.manifest import RECORDING, served_objects
 from duologue.sources import stores, transport
@@ -47,7 +48,7 @@ def version_drift(store: DataFrame, old: str = "movement", new: str = "movement_
     keys = [*RECORDING, "feature"]
     files = served_objects(store, old, new).select(*keys, "object_group", stores.body(store))
     versions = (
-        F.expr(f"any_value(IF(object_group = '{group}', body, NULL), true) AS {side}")
+        value_where("body", f"object_group = '{group}'").alias(side)
         for side, group in (("old", old), ("new", new))
     )
     matches = spread(files, *keys).groupBy(keys).agg(*versions).dropna()

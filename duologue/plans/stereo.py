@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.functions import layout
 from duologue.operators import catalog, shards, stereo, takes
 from duologue.operators.joins import lookup_side
 from duologue.plans import cohort, ingest
@@ -31,7 +32,8 @@ def preprocess_pairs(
     """
     store = store.withColumn("corpus", F.lit(""))
     found = materialize(takes.count_takes(store, ["corpus"], channel_order))
-    outcomes = materialize(stereo.write_pairs(found.where("takes = 2"), store, store, target))
+    sidecars = takes.read_sidecars(store)
+    outcomes = materialize(stereo.write_pairs(found.where("takes = 2"), store, sidecars, target))
     stereo.write_channel_maps(outcomes, store.sparkSession.sql("SELECT '' AS corpus"), target)
     _report(found, outcomes, report_dir)
     return outcomes
@@ -39,7 +41,7 @@ def preprocess_pairs(
 
 def merge_voice_activity(store: DataFrame, target: str, report_dir: str) -> DataFrame:
     """Write only the ``vad`` files, and return each written pair's ``segments`` per channel."""
-    pairs = materialize(takes.with_segments(takes.find_pairs(store), store, ["interaction_key"]))
+    pairs = materialize(takes.with_segments(takes.find_pairs(store), takes.read_sidecars(store)))
     is_bad = "segments_0 IS NULL OR segments_1 IS NULL"
     good = pairs.where(f"NOT ({is_bad})")
     path = F.expr("concat('vad/', interaction_key, '.json') AS path")
@@ -70,13 +72,14 @@ def shards_to_stereo(
     done = finished.read("corpus string, contents bigint")
     pending = materialize(batches.join(done, ["corpus", "contents"], "left_anti"))
     waves = max(1, math.ceil(pending.selectExpr("zeroifnull(sum(bytes))").first()[0] / wave_bytes))
+    pending = pending.withColumn("wave", F.pmod(F.xxhash64("corpus"), waves))
 
     results = []
     for wave in range(waves):
-        corpora = pending.where(f"pmod(xxhash64(corpus), {waves}) = {wave}")
+        corpora = pending.where(F.col("wave") == wave)
         in_wave = tars.join(lookup_side(corpora.select("corpus")), "corpus", "left_semi")
         results.append(_mix_batches(in_wave, corpora, target))
-        finished.upsert(corpora.drop("bytes"))
+        finished.upsert(corpora.select(done.columns))
     unsound, found, outcomes = (reduce(DataFrame.union, parts) for parts in zip(*results))
     _report(found, outcomes, report_dir, unsound_shards=unsound)
     return outcomes
@@ -122,15 +125,11 @@ def _mix_batches(
     tars: DataFrame, corpora: DataFrame, target: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Build the corpora of some batches; return their unsound shards, takes and outcomes."""
-    index = materialize(
-        shards.member_store(tars, ["wav", "json"])
-        .drop("content")
-        .withColumn("corpus", _batch_folder("shard_path"))
-    )
-    audio, sidecars = (
-        shards.member_store(tars, [extension]) if stores.is_packed(tars) else index
-        for extension in ("wav", "json")
-    )
+    # A first pass lists the members and parses the sidecars; it keeps none of their bytes.
+    members = takes.parse_sidecars(shards.member_store(tars, loaded=["json"]))
+    index = materialize(members.withColumn("corpus", _batch_folder("shard_path")))
+    sidecars = index.where(layout.has_extension("path", "json"))
+    audio = shards.member_store(tars, loaded=["wav"]) if stores.is_packed(tars) else index
     found = materialize(takes.count_takes(index, ["corpus"]))
     outcomes = stereo.write_pairs(found.where("takes = 2"), audio, sidecars, target)
     for n in (0, 1):

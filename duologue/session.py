@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,16 +27,32 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For one machine, where inputs are small and the cost of a query is mostly overhead.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def get_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return the running session or start one; without ``master`` the launcher decides."""
-    builder = SparkSession.builder.appName("duologue")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the running session, or start one where the launcher says."""
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("duologue").config(map=settings).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def local_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start a session on some or all cores of this machine."""
+    cores = cores or os.cpu_count()
+    sizes = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return get_session({**LOCAL_SETTINGS, **sizes, **(settings or {})})

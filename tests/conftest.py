@@ -5,22 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from duologue.session import get_session
+from duologue.session import local_session
 from tests.support.awkward import awkward_tables
 from tests.support.corpus import Corpus, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-        # No result may depend on the time zone, so the tests run far from UTC.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
+    # No result may depend on the time zone, so the tests run far from UTC.
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Tokyo"}
     settings |= dict(pair.split("=", 1) for pair in os.environ.get("TEST_SETTINGS", "").split())
-    session = get_session("local[*]", settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
