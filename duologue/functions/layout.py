@@ -24,6 +24,11 @@ def folder_path() -> Column:
     return F.concat_ws("/", batch_path(), zero_pad("archive_idx", 4))
 
 
+def bundle_path() -> Column:
+    """``<folder>/<file_id>`` of an entry, which its files share, as ``bundle``."""
+    return F.concat_ws("/", "folder", "file_id").alias("bundle")
+
+
 def shard_of(folder: Column | str) -> Column:
     """The tar file that unpacks into a folder."""
     return F.concat(folder, F.lit(".tar"))

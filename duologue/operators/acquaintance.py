@@ -43,8 +43,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     roots = None
     for step in count():
         both_ways = links.selectExpr("inline(array((a AS node, b AS peer), (b AS node, a AS peer)))")
-        # Rebalancing keeps tasks at the advisory size and splits the links of a hub.
-        ranked = both_ways.hint("rebalance", "node").selectExpr(
+        # Ranges keep a site's people together, and split the links of a hub over several tasks.
+        ranked = both_ways.repartitionByRange("node", "peer").selectExpr(
             "*", f"xxhash64({step}, node) AS node_rank", f"xxhash64({step}, peer) AS peer_rank"
         )
         local = materialize(map_tasks(ranked, _contract, "node string, root string"))

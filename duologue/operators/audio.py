@@ -138,7 +138,7 @@ def speaker_bleed(store: DataFrame) -> DataFrame:
 
 def corpus_hours(entries: DataFrame, store: DataFrame) -> DataFrame:
     """Hours of readable audio per label, split and vendor, by recording and by interaction."""
-    durations = media.decode_files(served_objects(store, "audio"), ["wav"]).selectExpr(
+    durations = media.describe_files(served_objects(store, "audio"), "wav").selectExpr(
         "path", "frames / sample_rate / 3600 AS hours"
     )
     group = [*SCOPE, "vendor_id"]

@@ -45,8 +45,8 @@ def audit_flags(entries: DataFrame, store: DataFrame) -> DataFrame:
 
 def reconcile_shards(shards: DataFrame, entries: DataFrame) -> DataFrame:
     """What each sound shard holds, against what the catalog places in it."""
-    index = materialize(index_shards(shards).where("problem IS NULL").select("shard_path", "member"))
-    sound = index.where("member IS NULL").select("shard_path")
+    index = materialize(index_shards(shards).where("problem IS NULL"))
+    sound = index.where("is_shard").select("shard_path")
     held = index.select("shard_path", layout.name_head("member").alias("file_id"))
     bundle_files = index.where(layout.has_extension("member", *layout.BUNDLE_EXTENSIONS)).select(
         "shard_path", layout.without_extension("member").alias("file_id")
@@ -135,7 +135,7 @@ def vendor_quality(vad: DataFrame, faces: DataFrame, store: DataFrame) -> DataFr
         .selectExpr("file_id", "frame_idx", "is_valid AS is_good")
         .distinct()
     )
-    audio = media.decode_files(takes.take_files(store, "wav")).select(
+    audio = media.describe_files(takes.take_files(store, "wav"), "wav").select(
         F.regexp_extract(layout.file_name("path"), DIGITS_ONLY_ID, 0).alias("file_id"),
         F.expr(f"channels = 1 AND sample_rate = {media.RECORDED_RATE} AS is_good"),
     )

@@ -77,25 +77,24 @@ def wanted_bodies(selection: DataFrame, source: stores.Source) -> DataFrame:
     bytes are shuffled once, and for a selection that is small enough to broadcast only its own.
     """
     recording = F.concat_ws("/", *RECORDING).alias("recording")
+    is_wanted = "bit_get(wanted, ordinal) = 1"
     if isinstance(source, str):
         recordings = spread(selection.select("*", recording), "recording")
-        objects = recordings.select("*", registry.each_object()).where("bit_get(wanted, ordinal) = 1")
+        objects = recordings.select("*", registry.each_object()).where(is_wanted)
         objects = stores.addressed(objects.select("*", object_path()), source)
         return objects.selectExpr(
             "recording", "file_id", "folder", "wanted", "ordinal", "200 AS answer", "uri AS body"
         )
 
     recordings = materialize(selection.select(recording, "file_id", "folder", "wanted"))
-    wanted_anywhere = recordings.selectExpr("bit_or(wanted)").scalar()
-    objects = (
-        registry_objects(source)
-        .where(F.bit_get(wanted_anywhere, "ordinal") == 1)
-        .select(recording, "ordinal", stores.status(source).alias("answer"), stores.body(source))
-    )
+    answer = stores.status(source).alias("answer")
+    objects = registry_objects(source).select(recording, "ordinal", answer, stores.body(source))
     masks = recordings.select("recording", "wanted")
     if fits_broadcast(masks):
-        objects = objects.join(F.broadcast(masks), "recording").where("bit_get(wanted, ordinal) = 1")
-    objects = spread(objects.drop("wanted"), "recording").hint("merge")
+        objects = objects.join(F.broadcast(masks), "recording")
+    else:
+        objects = objects.withColumn("wanted", masks.selectExpr("bit_or(wanted)").scalar())
+    objects = spread(objects.where(is_wanted).drop("wanted"), "recording").hint("merge")
     return spread(recordings, "recording").join(objects, "recording", "left")
 
 

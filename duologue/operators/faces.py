@@ -14,6 +14,7 @@ from duologue.functions.cells import finite, finite_sum
 from duologue.functions.keys import interaction_of, is_valid_key
 from duologue.functions.registry import FRAMES_PER_SECOND
 from duologue.operators import speech
+from duologue.operators.joins import lookup_side
 from duologue.operators.ordering import look_back
 from duologue.workspace import materialize
 
@@ -139,7 +140,7 @@ def valence_synchrony(faces: DataFrame, max_lag: int = 15, min_frames: int = 30)
         .agg(F.expr("count(DISTINCT file_id) AS sides"), F.expr("min(file_id) AS first_id"))
         .where("sides = 2")
     )
-    frames = frames.join(partners, "interaction_key")
+    frames = frames.join(lookup_side(materialize(partners)), "interaction_key")
 
     def block(shift: int) -> str:
         return f"floor((frame_idx + {shift}L) / {_LAG_BLOCK_FRAMES})"

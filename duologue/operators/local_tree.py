@@ -54,7 +54,7 @@ def repair_plan(store: DataFrame, entries: DataFrame) -> DataFrame:
     files = store.select(
         "path", F.when(is_bundle_file, stem).alias("stem"), F.expr(f"{size} = 0 AS is_empty")
     )
-    decoded = media.decode_files(store, ["wav", "json", "npz"])
+    decoded = media.describe_files(store, "wav", "json", "npz")
     expected_path = F.concat("folder", F.lit("/"), layout.file_name("path"))
     problem = """CASE WHEN file_id IS NULL THEN 'stray' WHEN path != expected_path THEN 'misplaced'
                       WHEN is_empty THEN 'empty' WHEN NOT readable THEN 'unreadable' END"""
@@ -70,7 +70,7 @@ def repair_plan(store: DataFrame, entries: DataFrame) -> DataFrame:
 def modality_alignment(store: DataFrame) -> DataFrame:
     """Whether each readable take covers the same time as the features and segments beside it."""
     lengths = "transform(tensors.shape, shape -> bigint(shape[0]))"
-    decoded = media.decode_files(takes.take_files(store, "wav", "npz")).where("readable")
+    decoded = media.describe_files(takes.take_files(store, "wav", "npz"), "wav", "npz")
     recordings = (
         decoded.groupBy(takes.beside("path", "wav").alias("path"))
         .agg(

@@ -4,87 +4,106 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import BinaryIO
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable, arrays, documents
 from duologue.codecs.resampling import resampled_blocks
 from duologue.codecs.wav import Wav
 from duologue.functions import layout
+from duologue.operators.joins import lookup_side
 from duologue.sources import stores, transport
-from duologue.tasks import Record, map_rows
+from duologue.tasks import Record, map_rows, spread
+from duologue.workspace import materialize
 
 RECORDED_RATE = 48_000
 
-# What decoding tells about each kind of file. The last field is filled only if values are wanted,
-# and so is the ``data`` of a tensor.
+# What decoding a bundle's files gives. The fields audio, video, document and data are the values
+# themselves; the audio is mono at the recorded rate, and data is row-major and little-endian.
+_TENSOR = "struct<feature_key: string, dtype: string, shape: array<int>, data: binary>"
 FIELDS = {
-    "wav": {"sample_rate": "int", "channels": "int", "frames": "bigint", "audio": "array<float>"},
-    "mp4": {"video_bytes": "bigint", "video": "binary"},
-    "json": {"json_keys": "array<string>", "document": "string"},
-    "npz": {
-        "tensors": "array<struct<feature_key: string, dtype: string, shape: array<int>, data: binary>>"
-    },
+    "sample_rate": "int",
+    "channels": "int",
+    "frames": "bigint",
+    "audio": "array<float>",
+    "video_bytes": "bigint",
+    "video": "binary",
+    "json_keys": "array<string>",
+    "document": "string",
+    "tensors": f"array<{_TENSOR}>",
 }
-DECODED = ", ".join(
-    ["readable boolean", *(f"{n} {kind}" for fields in FIELDS.values() for n, kind in fields.items())]
-)
+DECODED = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
 
 
-def decode_file(extension: str, stream: BinaryIO, values: bool = False) -> Record:
-    """The ``DECODED`` fields of one file. Without ``values``, media is not read past its header."""
-    try:
-        return {"readable": True, **_DECODERS[extension](stream, values)}
-    except Unreadable:
-        return {"readable": False}
+def decode_body(extension: str, body: transport.Body, values: bool = False) -> Record | None:
+    """The ``FIELDS`` of one file, or None if it is not readable.
 
+    Without ``values``, audio and video are not read past their headers.
+    """
+    with transport.open_listed(body) as stream:
+        try:
+            return _DECODERS[extension](stream, values) if stream else None
+        except Unreadable:
+            return None
 
-def decode_files(
-    store: DataFrame, extensions: Sequence[str] = layout.BUNDLE_EXTENSIONS, values: bool = False
-) -> DataFrame:
-    """``path``, ``extension`` and the ``DECODED`` fields of each file with one of the extensions.
 
-    Audio values are mono at the recorded rate, and tensors are row-major and little-endian.
-    """
-    files = store.where(layout.has_extension("path", *extensions))
-    rows = stores.bodies(files, "path", layout.extension("path").alias("extension"))
-    schema = f"path string, extension string, {DECODED}"
-    return map_rows(rows, partial(_decode_row, values=values), schema)
+def describe_files(store: DataFrame, *extensions: str) -> DataFrame:
+    """``path``, ``extension``, ``readable`` and the ``FIELDS`` but for the values, per file."""
+    files = stores.bodies(_with_extension(store, extensions), "path", "extension")
+    return map_rows(files, _describe, f"path string, extension string, readable boolean, {DECODED}")
 
 
-def merged_fields() -> list[Column]:
-    """Aggregate the decoded files of one recording, which has at most one of each kind."""
-    return [F.expr(f"any_value({name}, true) AS {name}") for kind in FIELDS.values() for name in kind]
+def describe_bundles(entries: DataFrame, store: DataFrame) -> DataFrame:
+    """The same per entry that has local files, with the number that are ``unreadable``."""
+    damaged = """CASE extension WHEN 'mp4' THEN false WHEN 'json' THEN json_keys IS NULL
+                                ELSE NOT readable END"""
+    bundles = (
+        describe_files(store, *layout.BUNDLE_EXTENSIONS)
+        .groupBy(layout.without_extension("path").alias("bundle"))
+        .agg(
+            *(F.expr(f"any_value({name}, true) AS {name}") for name in FIELDS),
+            F.expr(f"int(count_if({damaged})) AS unreadable"),
+        )
+    )
+    return entries.select("file_id", layout.bundle_path()).join(bundles, "bundle").drop("bundle")
 
 
 def load_bundles(
-    entries: DataFrame,
-    store: DataFrame,
-    extensions: Sequence[str] = layout.BUNDLE_EXTENSIONS,
-    values: bool = False,
+    entries: DataFrame, store: DataFrame, extensions: Sequence[str] = layout.BUNDLE_EXTENSIONS
 ) -> DataFrame:
-    """One row for each entry that has local files; a damaged file never hides the others."""
-    damaged = F.expr(
-        """count_if(CASE extension WHEN 'mp4' THEN false WHEN 'json' THEN json_keys IS NULL
-                                   ELSE NOT readable END)"""
+    """All ``FIELDS`` of each entry that has local files. A damaged file never hides the others.
+
+    Files are grouped before they are decoded, so an addressed store shuffles only addresses.
+    """
+    wanted = lookup_side(materialize(entries.select("file_id", layout.bundle_path())))
+    files = _with_extension(store, extensions).select(
+        layout.without_extension("path").alias("bundle"), "extension", stores.body(store)
     )
     bundles = (
-        decode_files(store, extensions, values)
-        .groupBy(layout.without_extension("path").alias("bundle"))
-        .agg(*merged_fields(), damaged.cast("int").alias("unreadable"))
+        spread(files.join(wanted, "bundle"), "file_id")
+        .groupBy("file_id")
+        .agg(F.expr("collect_list(struct(extension, body)) AS files"))
     )
-    expected = entries.selectExpr("file_id", "concat(folder, '/', file_id) AS bundle")
-    return expected.hint("shuffle_hash").join(bundles, "bundle").drop("bundle")
+    return map_rows(bundles, _load, f"file_id string, {DECODED}")
+
+
+def _with_extension(store: DataFrame, extensions: Sequence[str]) -> DataFrame:
+    files = store.where(layout.has_extension("path", *extensions))
+    return files.withColumn("extension", layout.extension("path"))
+
+
+def _describe(file: Record) -> Iterator[Record]:
+    fields = decode_body(file["extension"], file.pop("body"))
+    yield {**file, **(fields or {}), "readable": fields is not None}
 
 
-def _decode_row(row: Record, values: bool) -> Iterator[Record]:
-    with transport.open_listed(row.pop("body")) as stream:
-        decoded = decode_file(row["extension"], stream, values) if stream else {"readable": False}
-    yield row | decoded
+def _load(bundle: Record) -> Iterator[Record]:
+    for file in bundle.pop("files"):
+        bundle |= decode_body(file["extension"], file["body"], values=True) or {}
+    yield bundle
 
 
 def _decode_audio(stream: BinaryIO, values: bool) -> Record:

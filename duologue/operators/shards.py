@@ -7,11 +7,11 @@ not sound contributes no member to any result. Each task handles whole shards, o
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable
@@ -28,9 +28,10 @@ from duologue.tasks import Record, map_rows, write_rows
 BATCH = [*SCOPE, "batch_idx"]
 SHARD = [*BATCH, "archive_idx"]
 
+_MEMBER = "member string, member_bytes bigint"
 _TRANSFER = "shard_path string, problem string, member_names array<string>, member_bytes bigint"
 
-_MemberReader = Callable[[BinaryIO, Member, transport.Body], Record | None]
+_ShardReader = Callable[[transport.Body, list[Member]], Iterator[Record]]
 
 
 def catalog_shards(entries: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def pending_shards(entries: DataFrame, files: DataFrame, shards: DataFrame) -> D
         .agg(F.expr(f"count(*) = {len(layout.BUNDLE_EXTENSIONS)} AS is_whole"))
     )
     return (
-        entries.selectExpr("shard_path", "concat(folder, '/', file_id) AS bundle")
+        entries.select("shard_path", layout.bundle_path())
         .join(whole_bundles, "bundle", "left")
         .groupBy("shard_path")
         .agg(F.expr("count(*) AS recordings"), F.expr("count_if(is_whole) AS present_recordings"))
@@ -94,16 +95,16 @@ def shard_sizes(entries: DataFrame, source: stores.Source) -> DataFrame:
 def index_shards(shards: DataFrame) -> DataFrame:
     """``shard_path``, ``member`` and ``member_bytes`` of all members, from the headers alone.
 
-    As in every scan of members, each shard also gets one row with a null ``member``, whose
+    As in every scan of shards, each shard also gets one row of its own, marked ``is_shard``, whose
     ``problem`` says why it is not sound, or is null.
     """
-    return _scan_members(shards, lambda *_: {})
+    return _scan(shards, partial(_read_members, endings=()), _MEMBER)
 
 
 def member_checksums(shards: DataFrame) -> DataFrame:
     """Each member with the path and SHA-256 that it has once it is extracted."""
-    target = F.concat_ws("/", layout.folder_of("shard_path"), "member").alias("target_path")
-    members = _scan_members(shards, _checksum, "sha256 string").where("member IS NOT NULL")
+    members = _scan(shards, _read_checksums, f"{_MEMBER}, sha256 string").where("NOT is_shard")
+    target = _unpacked_path().alias("target_path")
     return members.select("shard_path", "member", target, "member_bytes", "sha256")
 
 
@@ -113,36 +114,26 @@ def member_store(shards: DataFrame, loaded: Sequence[str]) -> DataFrame:
     Only those with a ``loaded`` extension have ``content``. Members of addressed shards all have a
     ``uri`` for their range of bytes, so without ``content`` the result is an addressed store.
     """
-    endings = tuple(f".{extension}" for extension in loaded)
-    read = partial(_member_body, endings=endings)
-    members = _scan_members(shards, read, "content binary, uri string")
-    path = F.concat(layout.folder_of("shard_path"), F.lit("/"), "member")
-    return members.withColumns({"path": path, "size_bytes": F.col("member_bytes")})
+    read = partial(_read_members, endings=tuple(f".{extension}" for extension in loaded))
+    members = _scan(shards, read, f"{_MEMBER}, content binary, uri string")
+    return members.withColumn("path", _unpacked_path())
 
 
-def decode_members(
+def scan_samples(
     shards: DataFrame, extensions: Sequence[str] = layout.BUNDLE_EXTENSIONS, values: bool = False
 ) -> DataFrame:
-    """A scan of members with their ``sample_key``, ``extension`` and decoded fields.
+    """A scan with one row per sample, in which the members with some extensions are decoded.
 
-    The name is cut at the first dot of its last step; members without such a dot are left out.
+    Members whose names agree up to the first dot of the last step are one sample, adjacent or not.
+    The task that reads a shard puts them together, so decoded ``values`` are never shuffled.
     """
-    decode = partial(_decode_member, extensions=tuple(extensions), values=values)
-    return _scan_members(shards, decode, f"sample_key string, extension string, {media.DECODED}")
+    read = partial(_read_samples, extensions=tuple(extensions), values=values)
+    return _scan(shards, read, f"sample_key string, extensions array<string>, {media.DECODED}")
 
 
-def group_samples(members: DataFrame) -> DataFrame:
-    """Fold ``decode_members`` into one row per shard and recording, adjacent in the tar or not."""
-    return (
-        members.where("member IS NOT NULL")
-        .groupBy("shard_path", "sample_key")
-        .agg(F.expr("sort_array(collect_list(extension)) AS extensions"), *media.merged_fields())
-    )
-
-
-def unsound_shards(members: DataFrame) -> DataFrame:
-    """The shards that a scan of members had to pass over, and why."""
-    return members.where("problem IS NOT NULL").select("shard_path", "problem")
+def unsound_shards(scan: DataFrame) -> DataFrame:
+    """The shards that a scan had to pass over, and why."""
+    return scan.where("problem IS NOT NULL").select("shard_path", "problem")
 
 
 def extract_shards(shards: DataFrame, target: str) -> DataFrame:
@@ -186,56 +177,61 @@ def _listed_or_all(rows: DataFrame, list_column: str, known: DataFrame) -> DataF
     return listed.unionByName(unlisted).drop(list_column)
 
 
-def _scan_members(shards: DataFrame, read: _MemberReader, *fields: str) -> DataFrame:
-    schema = ", ".join(["shard_path string, problem string, member string, member_bytes bigint", *fields])
+def _unpacked_path() -> Column:
+    return F.concat(layout.folder_of("shard_path"), F.lit("/"), "member")
+
+
+def _scan(shards: DataFrame, read: _ShardReader, fields: str) -> DataFrame:
+    schema = f"shard_path string, is_shard boolean, problem string, {fields}"
     return map_rows(stores.bodies(shards, "path"), partial(_scan_shard, read=read), schema)
 
 
-def _scan_shard(row: Record, read: _MemberReader) -> Iterator[Record]:
-    shard = {"shard_path": row["path"]}
+def _scan_shard(row: Record, read: _ShardReader) -> Iterator[Record]:
+    members, problem = [], None
     try:
-        stream = transport.open_body(row["body"])
-        members = index_members(stream)
-    except (transport.FetchError, Unreadable) as problem:
-        yield shard | {"problem": str(problem)}
-        return
-    yield shard
-    with stream:
-        for member in members:
-            fields = read(stream, member, row["body"])
-            if fields is not None:
-                yield shard | {"member": member.name, "member_bytes": member.size} | fields
-
-
-def _checksum(stream: BinaryIO, member: Member, _: transport.Body) -> Record:
-    digest = hashlib.sha256()
-    for block in transport.read_blocks(stream, member.offset, member.size):
-        digest.update(block)
-    return {"sha256": digest.hexdigest()}
-
-
-def _member_body(
-    stream: BinaryIO, member: Member, shard: transport.Body, endings: tuple[str, ...]
-) -> Record:
-    fields = {}
-    if isinstance(shard, str):
-        fields["uri"] = transport.slice_body(shard, member.offset, member.size)
-    if member.name.endswith(endings):
-        fields["content"] = b"".join(transport.read_blocks(stream, member.offset, member.size))
-    return fields
-
-
-def _decode_member(
-    _: BinaryIO, member: Member, shard: transport.Body, extensions: tuple[str, ...], values: bool
-) -> Record | None:
-    dot = member.name.find(".", member.name.rfind("/") + 1)
-    if dot < 0:
-        return None
-    fields = {"sample_key": member.name[:dot], "extension": member.name[dot + 1 :]}
-    if fields["extension"] in extensions:
-        with transport.open_body(transport.slice_body(shard, member.offset, member.size)) as stream:
-            fields |= media.decode_file(fields["extension"], stream, values)
-    return fields
+        with transport.open_body(row["body"]) as stream:
+            members = index_members(stream)
+    except (transport.FetchError, Unreadable) as error:
+        problem = str(error)
+    yield {"shard_path": row["path"], "is_shard": True, "problem": problem}
+    for result in read(row["body"], members):
+        yield {"shard_path": row["path"], "is_shard": False, **result}
+
+
+def _read_members(
+    shard: transport.Body, members: list[Member], endings: tuple[str, ...]
+) -> Iterator[Record]:
+    for name, offset, size in members:
+        body = transport.slice_body(shard, offset, size)
+        yield {
+            "member": name,
+            "member_bytes": size,
+            "uri": body if isinstance(body, str) else None,
+            "content": transport.read_body(body) if name.endswith(endings) else None,
+        }
+
+
+def _read_checksums(shard: transport.Body, members: list[Member]) -> Iterator[Record]:
+    for name, offset, size in members:
+        with transport.open_body(transport.slice_body(shard, offset, size)) as stream:
+            digest = hashlib.file_digest(stream, "sha256")
+        yield {"member": name, "member_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _read_samples(
+    shard: transport.Body, members: list[Member], extensions: tuple[str, ...], values: bool
+) -> Iterator[Record]:
+    samples = defaultdict(dict)
+    for name, offset, size in members:
+        dot = name.find(".", name.rfind("/") + 1)
+        if dot >= 0:
+            samples[name[:dot]][name[dot + 1 :]] = offset, size
+    for key, places in samples.items():
+        sample = {"sample_key": key, "extensions": sorted(places)}
+        for extension in places.keys() & extensions:
+            body = transport.slice_body(shard, *places[extension])
+            sample |= media.decode_body(extension, body, values) or {}
+        yield sample
 
 
 def _transfer(row: Record, staging: Staging) -> Iterator[Record]:

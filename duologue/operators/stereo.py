@@ -23,6 +23,7 @@ from duologue.functions import layout
 from duologue.operators import takes
 from duologue.operators.audio import TARGET_RATE
 from duologue.operators.joins import lookup_side
+from duologue.operators.ordering import number_rows
 from duologue.sinks.exports import csv_line
 from duologue.sinks.staging import Staging, UnsafePath
 from duologue.sources import stores, transport
@@ -74,12 +75,21 @@ def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target:
     return pairs.join(mixed, PAIR, "left").selectExpr(*PAIR, problem, "frames", *per_channel)
 
 
-def write_channel_maps(outcomes: DataFrame, corpora: DataFrame, target: str) -> None:
-    """Write ``channel_map.csv`` for each ``corpus``, also for one without a written pair."""
-    written = outcomes.where("problem IS NULL").select("corpus", *CHANNEL_MAP)
-    rows = corpora.select("corpus").unionByName(written, allowMissingColumns=True)
-    maps = write_rows(rows, target, _write_map, "corpus string", ["corpus"], ["interaction_key"])
-    maps.write.format("noop").mode("append").save()
+def write_channel_maps(
+    outcomes: DataFrame, corpora: DataFrame, target: str, rows_per_file: int = 1_000_000
+) -> None:
+    """Write ``channel_map.csv`` for each ``corpus``, also for one without a written pair.
+
+    A longer map goes on in ``channel_map.00001.csv`` and so on, each written by its own task.
+    """
+    rows = outcomes.where("problem IS NULL").selectExpr("corpus", *CHANNEL_MAP, "0L AS part")
+    if rows.count() > rows_per_file:
+        rows = number_rows(rows, ["corpus"], ["interaction_key"], "position")
+        rows = rows.withColumn("part", F.expr(f"position DIV {rows_per_file}"))
+    rows = rows.unionByName(corpora.selectExpr("corpus", "0L AS part"), allowMissingColumns=True)
+    file = ["corpus", "part"]
+    written = write_rows(rows, target, _write_map, "corpus string", file, ["interaction_key"])
+    written.write.format("noop").mode("append").save()
 
 
 def _write_pair(channels: Iterator[Record], staging: Staging) -> Iterator[Record]:
@@ -115,7 +125,8 @@ def _mix(wavs: list[Wav], output: BinaryIO) -> Record:
 
 def _write_map(rows: Iterator[Record], staging: Staging) -> Iterator[Record]:
     first = next(rows)
-    with staging.create(f"{first['corpus']}channel_map.csv") as output:
+    number = f".{first['part']:05d}" if first["part"] else ""
+    with staging.create(f"{first['corpus']}channel_map{number}.csv") as output:
         output.write(csv_line(CHANNEL_MAP))
         for row in chain([first], rows):
             if row["interaction_key"] is not None:

@@ -55,7 +55,15 @@ def ingest_shards(
 
 
 def read_samples(tars: DataFrame, report_dir: str, values: bool = False) -> DataFrame:
-    """Decode shards into one row per recording without unpacking them; report unsound shards."""
-    members = materialize(shards.decode_members(tars, values=values))
-    write_reports(report_dir, unsound_shards=shards.unsound_shards(members))
-    return shards.group_samples(members)
+    """Decode shards into one row per recording without unpacking them; report unsound shards.
+
+    With ``values`` the rows hold the media itself, so they stay lazy and the report comes from a
+    pass over the headers.
+    """
+    samples = shards.scan_samples(tars, values=values)
+    if values:
+        checked = shards.index_shards(tars)
+    else:
+        checked = samples = materialize(samples)
+    write_reports(report_dir, unsound_shards=shards.unsound_shards(checked))
+    return samples.where("NOT is_shard").drop("is_shard", "problem")

@@ -27,7 +27,8 @@ def modality_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What decoding finds in the files of each downloaded recording."""
     right_hand = "filter(tensors, tensor -> tensor.feature_key = 'smplh:right_hand_pose')"
-    return media.load_bundles(read_entries(spark, data_dir), _files(spark, data_dir)).selectExpr(
+    bundles = media.describe_bundles(read_entries(spark, data_dir), _files(spark, data_dir))
+    return bundles.selectExpr(
         "file_id",
         "video_bytes",
         f"(frames * {media.RECORDED_RATE} + sample_rate - 1) DIV sample_rate AS audio_samples",

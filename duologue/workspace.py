@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.filesystem import scheme_of
+from duologue.filesystem import path_of, scheme_of
 from duologue.sinks.staging import write_file
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,10 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may run without naming one."""
     context = spark.sparkContext
     configured = spark.conf.get(_CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    current = context.getCheckpointDir()
+    if configured:
+        if current is None or path_of(configured).rstrip("/") + "/" not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="duologue-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="duologue-"))
     return context.getCheckpointDir()
 
 

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from duologue.functions import cells, documents, keys, registry
+from duologue.functions.floats import narrow_floats
 from tests.support import plain
 from tests.support.compare import tuples_of
 
@@ -74,6 +75,15 @@ def test_choosing_objects(include_video, groups, objects):
     assert registry.choose_objects(include_video, groups).bit_count() == objects
 
 
+def test_only_arrays_of_doubles_are_narrowed(spark):
+    nested = "struct(0.1D AS at, array(1L) AS ids, map('a', array(array(0.1D))) AS tensors)"
+    rows = narrow_floats(spark.sql(f"SELECT {nested} AS sample, array(0.1D) AS other"), "sample")
+    assert rows.dtypes == [
+        ("sample", "struct<at:double,ids:array<bigint>,tensors:map<string,array<array<float>>>>"),
+        ("other", "array<double>"),
+    ]
+
+
 def test_an_unknown_group_is_refused():
     with pytest.raises(ValueError, match="Unknown feature group 'pose'"):
         registry.choose_objects(feature_groups=["pose"])

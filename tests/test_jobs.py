@@ -201,7 +201,7 @@ def test_a_base_location_is_probed_for_sizes_and_features(spark, site):
 def test_shards_and_bundles_decode_to_the_same_values(spark, run, site):
     run("ingest-all-shards")
     entries, tree = open_catalog(spark, site / "meta/filelist.csv"), stores.file_tree(spark, "tree")
-    bundles = media.load_bundles(entries, tree, values=True).where(f"file_id = '{LEFT}'")
+    bundles = media.load_bundles(entries, tree).where(f"file_id = '{LEFT}'")
     samples = read_samples(stores.file_tree(spark, "tars"), "reports", values=True)
     for row in (bundles.first(), samples.where(f"sample_key = '{LEFT}'").first()):
         assert row.audio == plain.read_wav(AUDIO[LEFT]).mono.tolist() and row.video == b"v"

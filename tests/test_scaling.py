@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from duologue.operators import acquaintance, bundles, catalog, ordering
+from duologue.operators import acquaintance, bundles, catalog, ordering, stereo
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries
@@ -18,7 +18,7 @@ from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.builders import catalog_rows
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.corpus import Corpus, frame, write_tables
+from tests.support.corpus import Corpus, frame, read_tree, write_tables
 
 QUERIES = all_queries()
 
@@ -63,6 +63,18 @@ def test_running_values_carry_across_blocks(spark):
     assert tuples_of(swept, "n", "sum", "top") == list(expected)
 
 
+def test_a_long_channel_map_goes_on_in_further_files(spark, tmp_path):
+    names = [f"string(id) AS {column}" for column in stereo.CHANNEL_MAP]
+    outcomes = spark.range(5).selectExpr("'a/' AS corpus", "NULL AS problem", *names)
+    stereo.write_channel_maps(outcomes, spark.sql("SELECT 'b/' AS corpus"), tmp_path, 3)
+    files = read_tree(tmp_path)
+    assert {path: re.findall(rb"\n(\d)", text) for path, text in files.items()} == {
+        "a/channel_map.csv": [b"0", b"1", b"2"],
+        "a/channel_map.00001.csv": [b"3", b"4"],
+        "b/channel_map.csv": [],
+    }
+
+
 def test_long_chains_connect_across_tasks(spark, as_if_large):
     links = spark.range(900).where("id % 300 != 299").selectExpr("string(id) a", "string(id + 1) b")
     groups = acquaintance.connected_groups(links).groupBy("root")
