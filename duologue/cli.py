@@ -47,7 +47,9 @@ _OPTIONS = {
     "state": {"required": True, "help": "folder in which the job remembers its progress"},
     "label": {"default": catalog.DEFAULT_LABEL},
     "split": {"default": catalog.DEFAULT_SPLIT},
-    "keys": {"required": True, "nargs": "+", "help": "keys, or one JSON file with an array of them"},
+    "keys": {
+        "required": True, "nargs": "+", "help": "keys, or one JSON file with an array of them"
+    },
     "limit": {"type": int, "help": "take only the first so many keys that match"},
     "files-per-session": {"type": int, "help": "take only the first so many files of a session"},
     "no-video": {"action": "store_true"},
@@ -116,7 +118,9 @@ def _merge_release(spark: SparkSession, options: Options) -> None:
 @_command("interaction-table", "metadata", "output")
 def _interaction_table(spark: SparkSession, options: Options) -> None:
     """Export one enriched row per interaction as CSV."""
-    table = cohort.export_interactions(metadata.read_metadata_csv(spark, options.metadata), options.output)
+    table = cohort.export_interactions(
+        metadata.read_metadata_csv(spark, options.metadata), options.output
+    )
     table.orderBy(table.columns[:3]).show(5)
 
 
@@ -142,24 +146,41 @@ def _ingest_pairs(spark: SparkSession, options: Options) -> int:
     return _fetch(spark, options, _pair_files(requests.requested_pairs(asked, entries)), entries)
 
 
-@_command("ingest-sessions", "keys", *_FETCH, "label", "split", "limit", "files-per-session", *_MODALITIES)
+@_command(
+    "ingest-sessions", "keys", *_FETCH, "label", "split", "limit", "files-per-session", *_MODALITIES
+)
 def _ingest_sessions(spark: SparkSession, options: Options) -> int:
     """Fetch the recordings of sessions. For speech alone, add --no-video --groups metadata."""
     asked, entries = _requests(spark, options, "session")
     return _fetch(spark, options, requests.session_files(asked, entries), entries)
 
 
-@_command("ingest-sample", *_FETCH, "label", "split", "unit", "size", "seed", "all-vendors", "files-per-session", *_MODALITIES)
+@_command(
+    "ingest-sample",
+    *_FETCH,
+    "label",
+    "split",
+    "unit",
+    "size",
+    "seed",
+    "all-vendors",
+    "files-per-session",
+    *_MODALITIES,
+)
 def _ingest_sample(spark: SparkSession, options: Options) -> int:
     """Fetch a repeatable sample of recordings, pairs or sessions."""
     vendors = None if options.all_vendors else catalog.PREFERRED_VENDORS
-    entries = catalog.in_scope(open_catalog(spark, options.catalog), options.label, options.split, vendors)
+    entries = catalog.in_scope(
+        open_catalog(spark, options.catalog), options.label, options.split, vendors
+    )
     if options.unit == "recordings":
         drawn = sampling.sample_recordings(entries, options.size, options.seed)
     elif options.unit == "pairs":
         drawn = _pair_files(sampling.sample_pairs(entries, options.size, options.seed))
     else:
-        sessions = sampling.sample_sessions(entries, options.size, options.files_per_session, options.seed)
+        sessions = sampling.sample_sessions(
+            entries, options.size, options.files_per_session, options.seed
+        )
         drawn = sessions.selectExpr("explode(file_ids) AS file_id")
     return _fetch(spark, options, drawn, entries)
 
@@ -178,7 +199,9 @@ def _ingest_shards(spark: SparkSession, options: Options) -> int:
     scope = {"label": options.label, "split": options.split}
     lists = {"batch_list": options.batches, "archive_list": options.archives}
     asked = metadata.make_request(spark, "batch", **scope, **lists)
-    return _unpack(spark, options, shards.requested_shards(asked, open_catalog(spark, options.catalog)))
+    return _unpack(
+        spark, options, shards.requested_shards(asked, open_catalog(spark, options.catalog))
+    )
 
 
 @_command("ingest-all-shards", *_FETCH, "keep-tars")
@@ -191,7 +214,9 @@ def _ingest_all_shards(spark: SparkSession, options: Options) -> int:
 def _preprocess(spark: SparkSession, options: Options) -> int:
     """Mix the pairs in a tree of bundles into a stereo corpus."""
     store = stores.open_store(spark, options.input)
-    return _show_pairs(stereo.preprocess_pairs(store, options.output, options.reports, options.channel_order))
+    return _show_pairs(
+        stereo.preprocess_pairs(store, options.output, options.reports, options.channel_order)
+    )
 
 
 @_command("shards-to-stereo", "input", "output", "state", "reports")
@@ -246,8 +271,12 @@ def _requests(spark: SparkSession, options: Options, kind: str) -> tuple[DataFra
     else:
         asked = metadata.make_request(spark, kind, key_list=options.keys, **fields)
     entries = open_catalog(spark, options.catalog)
-    known, problem = (catalog.speaker_pairs(entries), "no pair") if kind == "interaction" else (entries, "unknown")
-    rejected = requests.unmatched_keys(requests.listed_keys(asked), requests.selectable(known, kind), problem)
+    known, problem = entries, "unknown"
+    if kind == "interaction":
+        known, problem = catalog.speaker_pairs(entries), "no pair"
+    rejected = requests.unmatched_keys(
+        requests.listed_keys(asked), requests.selectable(known, kind), problem
+    )
     write_reports(options.reports, rejected_keys=rejected)
     return asked, entries
 
@@ -272,7 +301,9 @@ def _fetch(spark: SparkSession, options: Options, listed: DataFrame, entries: Da
 
 def _unpack(spark: SparkSession, options: Options, wanted: DataFrame) -> int:
     source = stores.open_source(spark, options.source)
-    outcomes = ingest_shards(wanted, source, options.target, options.reports, extract=not options.keep_tars)
+    outcomes = ingest_shards(
+        wanted, source, options.target, options.reports, extract=not options.keep_tars
+    )
     summary = shards.run_summary(outcomes)
     write_reports(options.reports, run_summary=summary.orderBy("scope"))
     _show_counts(outcomes, "status")

@@ -48,7 +48,9 @@ def _solve(state: DataFrame, meetings: DataFrame, tolerance: float, max_steps: i
     ship_package(state.sparkSession)
     blocks = state.select("person_key", "_block")
     inside = materialize(
-        meetings.join(blocks, "person_key").join(blocks.toDF("partner", "_block"), ["partner", "_block"])
+        meetings.join(blocks, "person_key").join(
+            blocks.toDF("partner", "_block"), ["partner", "_block"]
+        )
     )
     columns = state.columns
     with_guess = f"{state.schema.toNullable().toDDL()}, guess double"
@@ -83,7 +85,9 @@ def _with_product(state: DataFrame, meetings: DataFrame) -> DataFrame:
         .groupBy("person_key")
         .agg(F.expr("sum(dyads * direction) AS pull"))
     )
-    return state.join(pulls, "person_key").withColumn("product", F.expr("(dyads + 1) * direction - pull"))
+    return state.join(pulls, "person_key").withColumn(
+        "product", F.expr("(dyads + 1) * direction - pull")
+    )
 
 
 def _aggregate(state: DataFrame, expression: str) -> float | None:
@@ -93,7 +97,9 @@ def _aggregate(state: DataFrame, expression: str) -> float | None:
 def _solve_block(people: pa.Table, meetings: pa.Table) -> pa.Table:
     """Add ``guess``: the solution for the residual if only meetings inside the block pulled."""
     keys = people["person_key"].combine_chunks()
-    rows, partners = (pc.index_in(meetings[end], keys).to_numpy() for end in ("person_key", "partner"))
+    rows, partners = (
+        pc.index_in(meetings[end], keys).to_numpy() for end in ("person_key", "partner")
+    )
     weights, diagonal = meetings["dyads"].to_numpy(), people["dyads"].to_numpy() + 1.0
     residual = people["residual"].to_numpy()
     good_enough = _LOCAL_TOLERANCE * np.abs(residual).max()
@@ -103,5 +109,6 @@ def _solve_block(people: pa.Table, meetings: pa.Table) -> pa.Table:
         direction = residual / diagonal + energy / last_energy * direction
         product = diagonal * direction - np.bincount(rows, weights * direction[partners], len(keys))
         length = energy / (direction * product).sum()
-        guess, residual, last_energy = guess + length * direction, residual - length * product, energy
+        guess, residual = guess + length * direction, residual - length * product
+        last_energy = energy
     return people.append_column("guess", pa.array(guess))

@@ -43,9 +43,15 @@ def fit_value(
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str) -> DataFrame:
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    return assembled.selectExpr("features", f"double({label}) AS label", f"double({weight}) AS weight")
+    return assembled.selectExpr(
+        "features", f"double({label}) AS label", f"double({weight}) AS weight"
+    )
 
 
-def _score(model: LogisticRegressionModel | LinearRegressionModel, features: Sequence[str]) -> Column:
-    terms = (F.col(name) * float(slope) for name, slope in zip(features, model.coefficients.toArray()))
+def _score(
+    model: LogisticRegressionModel | LinearRegressionModel, features: Sequence[str]
+) -> Column:
+    terms = (
+        F.col(name) * float(slope) for name, slope in zip(features, model.coefficients.toArray())
+    )
     return sum(terms, F.lit(model.intercept))

@@ -123,5 +123,7 @@ def _timing(features: Sequence[str]) -> list[Column]:
 
 def _with_role(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Replace ``channel_0_id`` with ``is_training``; dyads that the catalog lacks are left out."""
-    roles = entries.selectExpr("file_id AS channel_0_id", f"split = '{TRAINING_SPLIT}' AS is_training")
+    roles = entries.selectExpr(
+        "file_id AS channel_0_id", f"split = '{TRAINING_SPLIT}' AS is_training"
+    )
     return rows.join(roles, "channel_0_id").drop("channel_0_id")

@@ -42,7 +42,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     roots = None
     for step in count():
-        both_ways = links.selectExpr("inline(array((a AS node, b AS peer), (b AS node, a AS peer)))")
+        both_ways = links.selectExpr(
+            "inline(array((a AS node, b AS peer), (b AS node, a AS peer)))"
+        )
         # Ranges keep a site's people together, and split the links of a hub over several tasks.
         ranked = both_ways.repartitionByRange("node", "peer").selectExpr(
             "*", f"xxhash64({step}, node) AS node_rank", f"xxhash64({step}, peer) AS peer_rank"
@@ -86,7 +88,9 @@ def _count_partners(seats: DataFrame) -> DataFrame:
     largest = (
         seats.groupBy("person_key")
         .agg(F.expr("max(struct(room_size, interaction_key)) AS room"))
-        .selectExpr("person_key", "room.room_size - 1 AS known", "room.interaction_key AS main_room")
+        .selectExpr(
+            "person_key", "room.room_size - 1 AS known", "room.interaction_key AS main_room"
+        )
     )
     guests = seats.selectExpr("interaction_key", "person_key AS partner")
     others = (

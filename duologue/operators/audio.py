@@ -113,7 +113,9 @@ def speaker_bleed(store: DataFrame) -> DataFrame:
         own="array(speech_{own}.start_ms, speech_{own}.end_ms)",
         partner="array(speech_{other}.start_ms, speech_{other}.end_ms)",
     )
-    files = stores.bodies(_with_audio(wanted, store), "interaction_key", "channel", "own", "partner")
+    files = stores.bodies(
+        _with_audio(wanted, store), "interaction_key", "channel", "own", "partner"
+    )
     energies = _map_audio(
         files,
         _solo_energies,
@@ -172,7 +174,7 @@ _AudioFunction = Callable[[Wav, Record], Iterator[Record]]
 
 
 def _map_audio(files: DataFrame, function: _AudioFunction, kept: str, added: str) -> DataFrame:
-    """Apply ``function`` to each readable file; any other gives one row that is not ``readable``."""
+    """Apply ``function`` to each readable file; any other gives one row, not ``readable``."""
     schema = f"{kept}, readable boolean, {added}"
     return map_rows(files, partial(_apply, function=function), schema)
 
@@ -228,7 +230,9 @@ def _block_energies(wav: Wav, _: Record) -> Iterator[Record]:
         np.add.reduceat(np.square(block), np.arange(0, len(block), LEVEL_BLOCK_FRAMES))
         for block in resampled_blocks(wav, TARGET_RATE)
     ]
-    yield {"frames": resampled_length(wav, TARGET_RATE), "energies": np.concatenate([[], *energies])}
+    yield {
+        "frames": resampled_length(wav, TARGET_RATE), "energies": np.concatenate([[], *energies])
+    }
 
 
 def _solo_energies(wav: Wav, row: Record) -> Iterator[Record]:

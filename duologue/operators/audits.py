@@ -39,7 +39,9 @@ def audit_flags(entries: DataFrame, store: DataFrame) -> DataFrame:
         entries.join(present, RECORDING)
         .selectExpr("file_id", f"inline(array({claims}))")
         .where("(flag_value <=> 1) != (served_objects > 0)")
-        .selectExpr("*", "IF(served_objects = 0, 'promised_absent', 'unflagged_present') AS problem")
+        .selectExpr(
+            "*", "IF(served_objects = 0, 'promised_absent', 'unflagged_present') AS problem"
+        )
     )
 
 
@@ -98,9 +100,15 @@ def audit_metadata_keys(entries: DataFrame, metadata: Metadata) -> DataFrame:
     """The keys that would blank or multiply rows of the interaction table, or that nothing uses."""
     _, relationships, prompts, participants = clean_metadata(metadata)
     offered = (
-        _keyed_cells(relationships, "relationships", compose_key("session"), "vendor_id", "session_id")
+        _keyed_cells(
+            relationships, "relationships", compose_key("session"), "vendor_id", "session_id"
+        )
         .union(_keyed_cells(prompts, "prompts", F.col("prompt_hash"), "prompt_hash"))
-        .union(_keyed_cells(participants, "participants", compose_key("person"), "vendor_id", "participant_id"))
+        .union(
+            _keyed_cells(
+                participants, "participants", compose_key("person"), "vendor_id", "participant_id"
+            )
+        )
         .where("key_text IS NOT NULL")
         .groupBy("source", "key_text")
         .agg(F.expr("count(*) AS metadata_rows"), F.expr("count(DISTINCT cells) AS versions"))

@@ -206,7 +206,9 @@ def _describe_outcome(bundle: _Bundle) -> Iterator[Record]:
         "served_objects": bundle.served,
     }
     if not bundle.error:
-        outcome["extensions"] = sorted(["json", *bundle.digests, *(["npz"] if bundle.tensors else [])])
+        outcome["extensions"] = sorted(
+            ["json", *bundle.digests, *(["npz"] if bundle.tensors else [])]
+        )
         outcome["json_keys"] = sorted(bundle.members)
         outcome["tensors"] = len(bundle.tensors)
         outcome |= {f"{extension}_sha256": digest for extension, digest in bundle.digests.items()}

@@ -126,7 +126,7 @@ def describe_interactions(entries: DataFrame) -> DataFrame:
 
 
 def leading_files(entries: DataFrame, key: str, count: int) -> DataFrame:
-    """The groups that have at least ``count`` entries in a scope, with the first as ``file_ids``."""
+    """The groups with at least ``count`` entries in a scope; ``file_ids`` lists that many."""
     return (
         first_rows(entries, [*SCOPE, key], ["line_no"], count)
         .groupBy(*SCOPE, key)
@@ -167,7 +167,9 @@ def corpus_counts(entries: DataFrame) -> DataFrame:
     people = entries.groupBy("vendor_id").agg(F.expr("count(DISTINCT participant_id) AS persons"))
     additive = [total(name).alias(name) for name in ("sessions", "interactions", "recordings")]
     vendors = (
-        sessions.groupBy("vendor_id").agg(F.expr("1L AS vendors"), *additive).join(people, "vendor_id")
+        sessions.groupBy("vendor_id")
+        .agg(F.expr("1L AS vendors"), *additive)
+        .join(people, "vendor_id")
     )
     counts = ("vendors", "sessions", "interactions", "persons", "recordings")
     corpus = vendors.agg(*(total(name).alias(name) for name in counts))

@@ -16,6 +16,7 @@ SCORE_COLUMNS = tuple(f"participant_{n}_{trait}_raw" for n in (1, 2) for trait i
 DEFAULT_COHORT = (
     "label = 'naturalistic' AND interaction_type = 'ipc_conversation' AND relationship IS NOT NULL"
 )
+SCORED = "in_cohort AND has_all_scores"
 
 
 def mark_cohort(interactions: DataFrame, condition: Column | str = DEFAULT_COHORT) -> DataFrame:
@@ -39,7 +40,7 @@ def cohort_shares(marked: DataFrame) -> DataFrame:
     return marked.selectExpr(
         "count(*) AS total_rows",
         "count_if(in_cohort) AS cohort_rows",
-        "count_if(in_cohort AND has_all_scores) AS scored_rows",
+        f"count_if({SCORED}) AS scored_rows",
     ).withColumns(
         {
             "cohort_of_total": percent_text("cohort_rows", "total_rows"),
@@ -60,14 +61,11 @@ def relationship_counts(marked: DataFrame) -> DataFrame:
     return ranked.withColumn("count_pos", F.col("count_pos").cast("int"))
 
 
-def session_list(marked: DataFrame, condition: str = "in_cohort AND has_all_scores") -> DataFrame:
-    """The sessions of the rows that meet ``condition``, numbered in text order."""
+def session_list(rows: DataFrame) -> DataFrame:
+    """The sessions of some rows of the interaction table, numbered in text order."""
     padded = {"vendor_id": zero_pad("vendor_id", 2), "session_id": zero_pad("session_id", 4)}
-    sessions = (
-        marked.where(condition)
-        .groupBy(compose_key("session", **padded).alias("session_key"))
-        .agg(F.expr("count(*) AS scored_rows"))
-    )
+    session_key = compose_key("session", **padded).alias("session_key")
+    sessions = rows.groupBy(session_key).agg(F.expr(f"count_if({SCORED}) AS scored_rows"))
     return number_rows(sessions, [], ["session_key"], "list_pos")
 
 

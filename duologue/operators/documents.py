@@ -27,7 +27,9 @@ def scan_segments(store: DataFrame) -> DataFrame:
     members = parse_json("line", "start variant, end variant, text variant, is_speech variant")
     return (
         files.where("length(content) > 0")
-        .select("path", "file_id", "feature", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+        .select(
+            "path", "file_id", "feature", F.posexplode(F.split(text, "\n")).alias("pos", "line")
+        )
         .withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
         .withColumn("members", F.when(is_json_object("line"), members))
         .select(
@@ -86,7 +88,9 @@ def _parse_annotations(row: Record) -> Iterator[Record]:
         return
     row |= {"json_type": document.json_type, "document": document.text}
     if isinstance(document.value, dict):
-        row |= {name: as_text(document.value.get(name)) for name in ("interaction_id", "participant_id")}
+        row |= {
+            name: as_text(document.value.get(name)) for name in ("interaction_id", "participant_id")
+        }
         items = document.value.get("annotations")
         if isinstance(items, list):
             objects = (item if isinstance(item, dict) else {"text": item} for item in items)

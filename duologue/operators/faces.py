@@ -103,10 +103,8 @@ def expression_by_speech_state(faces: DataFrame, vad: DataFrame) -> DataFrame:
     )
     events = frames.unionByName(speech.pieces(blocks), allowMissingColumns=True)
     so_far = Window.partitionBy("interaction_key", "block").orderBy("start_ms")
-    talking = {
-        f"talks_{n}": F.expr(f"max(IF(channel = {n}, end_ms, NULL))").over(so_far) > F.col("start_ms")
-        for n in (0, 1)
-    }
+    reach = [F.expr(f"max(IF(channel = {n}, end_ms, NULL))").over(so_far) for n in (0, 1)]
+    talking = {f"talks_{n}": reach[n] > F.col("start_ms") for n in (0, 1)}
     state = """CASE WHEN talks_0 AND talks_1 THEN 'both'
                     WHEN IF(channel = 0, talks_0, talks_1) THEN 'speaking'
                     WHEN talks_0 OR talks_1 THEN 'listening' ELSE 'silent' END AS state"""
@@ -146,7 +144,10 @@ def valence_synchrony(faces: DataFrame, max_lag: int = 15, min_frames: int = 30)
         return f"floor((frame_idx + {shift}L) / {_LAG_BLOCK_FRAMES})"
 
     first = frames.where("file_id = first_id").selectExpr(
-        "interaction_key", f"{block(0)} AS block", "frame_idx AS first_idx", "valence AS first_valence"
+        "interaction_key",
+        f"{block(0)} AS block",
+        "frame_idx AS first_idx",
+        "valence AS first_valence",
     )
     second = (
         frames.where("file_id != first_id")

@@ -90,4 +90,6 @@ def modality_alignment(store: DataFrame) -> DataFrame:
     strays = f"""abs(min_frames - expected_frames) > {FRAME_TOLERANCE}
                  OR abs(max_frames - expected_frames) > {FRAME_TOLERANCE}
                  OR vad_end_ms - audio_ms > {VAD_TOLERANCE_MS}"""
-    return recordings.join(voice, "path", "left").selectExpr("*", f"({strays}) IS NOT TRUE AS aligned")
+    return recordings.join(voice, "path", "left").selectExpr(
+        "*", f"({strays}) IS NOT TRUE AS aligned"
+    )

@@ -129,7 +129,14 @@ def _decode_tensors(stream: BinaryIO, values: bool) -> Record:
     tensors = []
     for key, stored in arrays.decode_npz(stream):
         tensor = arrays.narrow(stored)
-        tensors.append((key, arrays.type_name(tensor.dtype), tensor.shape, tensor.tobytes() if values else None))
+        tensors.append(
+            (
+                key,
+                arrays.type_name(tensor.dtype),
+                tensor.shape,
+                tensor.tobytes() if values else None,
+            )
+        )
     return {"tensors": tensors}
 
 

@@ -45,7 +45,8 @@ def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
     """Number each group's rows from 0 with one distributed sort. Keys must not be null."""
     if not keys:
-        return number_rows(rows.withColumn("_all", F.lit(0)), ["_all"], order, position).drop("_all")
+        one_group = rows.withColumn("_all", F.lit(0))
+        return number_rows(one_group, ["_all"], order, position).drop("_all")
     blocks = sorted_blocks(rows, [*keys, *order])
     pieces = blocks.groupBy(*keys, "_block").agg(
         F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last")

@@ -51,7 +51,9 @@ def validate_keys(requests: DataFrame) -> DataFrame:
         for field in FIELD_LETTERS
     ]
     is_valid = F.expr("canonical_key IS NOT NULL AS is_valid")
-    return keys.select("request_id", "key_pos", "kind", "key_text", is_valid, *fields, "canonical_key")
+    return keys.select(
+        "request_id", "key_pos", "kind", "key_text", is_valid, *fields, "canonical_key"
+    )
 
 
 def unmatched_keys(keys: DataFrame, matched: DataFrame, problem: str = "unknown") -> DataFrame:
@@ -81,7 +83,8 @@ def resolve_keys(requests: DataFrame, entries: DataFrame) -> DataFrame:
         .join(selectable(entries, *kinds), SELECTOR)
         .select("request_id", "key_pos", "file_id", "line_no")
     )
-    return number_rows(matches, ["request_id"], ["key_pos", "line_no"], "result_pos").drop("line_no")
+    numbered = number_rows(matches, ["request_id"], ["key_pos", "line_no"], "result_pos")
+    return numbered.drop("line_no")
 
 
 def requested_pairs(requests: DataFrame, entries: DataFrame) -> DataFrame:
@@ -108,7 +111,9 @@ def session_files(requests: DataFrame, entries: DataFrame) -> DataFrame:
     files = number_rows(
         wanted.select(*session, "line_no", "file_id", "folder"), session, ["line_no"], "file_pos"
     )
-    groups = _first_groups(keys.join(files.where("file_pos = 0"), session, "left_semi"), "group_pos")
+    groups = _first_groups(
+        keys.join(files.where("file_pos = 0"), session, "left_semi"), "group_pos"
+    )
     return (
         groups.join(files, session)
         .where(_within_limit("file_pos", "files_per_session"))

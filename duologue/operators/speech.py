@@ -23,7 +23,7 @@ BLOCK_MS = 120_000
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a valid id and a usable span, which is added as ``start_ms`` and ``end_ms``."""
+    """The lines with a valid id and a usable span, added as ``start_ms`` and ``end_ms``."""
     return lines.withColumns(span_columns()).where(is_usable() & is_valid_key("file_id"))
 
 
@@ -34,10 +34,9 @@ def speech_lines(vad: DataFrame) -> DataFrame:
 
 def cut_at_blocks(spans: DataFrame, block_ms: int, margin_ms: int = 0) -> DataFrame:
     """One row per span and ``block`` that it touches, clipped to that block and its margins."""
-    first, last = f"(start_ms - {margin_ms}) / {block_ms}", f"(end_ms - 1 + {margin_ms}) / {block_ms}"
-    return spans.withColumn(
-        "block", F.expr(f"explode(sequence(floor({first}), floor({last})))")
-    ).withColumns(
+    first = f"floor((start_ms - {margin_ms}) / {block_ms})"
+    last = f"floor((end_ms - 1 + {margin_ms}) / {block_ms})"
+    return spans.withColumn("block", F.expr(f"explode(sequence({first}, {last}))")).withColumns(
         {
             "start_ms": F.expr(f"greatest(start_ms, block * {block_ms} - {margin_ms})"),
             "end_ms": F.expr(f"least(end_ms, (block + 1) * {block_ms} + {margin_ms})"),
@@ -71,7 +70,7 @@ def stretches(blocks: DataFrame) -> DataFrame:
 
 
 def dyads(blocks: DataFrame) -> DataFrame:
-    """One row per dyad, with ``side_0`` and ``side_1`` each holding ``file_id`` and ``speech_ms``."""
+    """One row per dyad; ``side_0`` and ``side_1`` each hold a ``file_id`` and ``speech_ms``."""
     length = "aggregate(pieces, 0L, (sum, piece) -> sum + piece.end_ms - piece.start_ms)"
     side = F.struct("file_id", "speech_ms")
     return (

@@ -25,7 +25,7 @@ _SEGMENTS = "array<struct<start_s: double, end_s: double, is_speech: boolean>>"
 
 
 def take_files(store: DataFrame, *extensions: str) -> DataFrame:
-    """The files with an id in their stem, with ``file_id``, ``interaction_key``, ``participant``."""
+    """Files with an id in the stem, plus ``file_id``, ``interaction_key`` and ``participant``."""
     first_id = F.regexp_extract("file_id", DIGITS_ONLY_ID, 0)
     return (
         store.where(layout.has_extension("path", *extensions))

@@ -55,28 +55,21 @@ def timing_audit(
 
     written = materialize(speech.merged_blocks(speech.usable_lines(transcripts)))
     transcribed = vad.join(written.select("file_id").distinct(), "file_id", "left_semi")
-    heard = speech.pieces(speech.speech_blocks(transcribed))
-    spans = speech.cut_at_blocks(speech.pieces(written), CELL_MS).selectExpr("*", "false AS is_heard")
-    spans = spans.union(speech.cut_at_blocks(heard, CELL_MS, max_shift_ms).selectExpr("*", "true"))
-    cells = spans.groupBy("file_id", "block").agg(
-        F.expr("collect_list(struct(start_ms, end_ms)) FILTER (WHERE NOT is_heard) AS written"),
-        F.expr("collect_list(struct(start_ms, end_ms)) FILTER (WHERE is_heard) AS heard"),
-    )
-    neighbours = cells.selectExpr("file_id", "heard", "explode_outer(written) AS line").selectExpr(
-        "file_id", "line.*", "posexplode_outer(heard) AS (nth, voice)"
-    )
-    shared = (
-        f"sum(greatest(0, least(end_ms + {ms}, voice.end_ms) "
-        f"- greatest(start_ms + {ms}, voice.start_ms))) FILTER (WHERE line_heard)"
+    shared_ms = (
+        f"greatest(0, least(line.end_ms + {ms}, voice.end_ms)"
+        f" - greatest(line.start_ms + {ms}, voice.start_ms))"
         for ms in shifts
     )
+    totals = ", ".join(f"sum(IF(is_match, {shared}, 0))" for shared in shared_ms)
+    # A line comes once for each voice near it, and its length must count only with the first.
+    line_ms = "IF(nth_voice > 0, 0, line.end_ms - line.start_ms)"
     overlaps = (
-        neighbours.withColumn("line_heard", F.expr("start_ms IS NOT NULL AND nth IS NOT NULL"))
+        _neighbours(written, speech.speech_blocks(transcribed), max_shift_ms)
         .groupBy("file_id")
         .agg(
-            F.expr("sum(end_ms - start_ms) FILTER (WHERE zeroifnull(nth) = 0) AS transcript_ms"),
-            F.expr("count(nth) > 0 AS has_speech"),
-            F.expr(f"array({', '.join(f'zeroifnull({sql})' for sql in shared)}) AS shared"),
+            F.expr(f"sum({line_ms}) AS transcript_ms"),
+            F.expr("count(voice) > 0 AS has_speech"),
+            F.expr(f"array({totals}) AS shared"),
         )
     )
     best = "int(array_position(shared, array_max(shared)))"
@@ -87,3 +80,22 @@ def timing_audit(
         f"element_at(array({', '.join(map(str, shifts))}), {best}) AS best_shift_ms",
         "array_max(shared) AS best_overlap_ms",
     )
+
+
+def _neighbours(written: DataFrame, heard: DataFrame, margin_ms: int) -> DataFrame:
+    """Each ``line`` in a cell with each ``voice`` in or near that cell, as a full outer join."""
+    lines = speech.cut_at_blocks(speech.pieces(written), CELL_MS)
+    voices = speech.cut_at_blocks(speech.pieces(heard), CELL_MS, margin_ms)
+    spans = "collect_list(struct(start_ms, end_ms))"
+    return (
+        lines.withColumn("is_line", F.lit(True))
+        .union(voices.withColumn("is_line", F.lit(False)))
+        .groupBy("file_id", "block")
+        .agg(
+            F.expr(f"{spans} FILTER (WHERE is_line) AS lines"),
+            F.expr(f"{spans} FILTER (WHERE NOT is_line) AS voices"),
+        )
+        .selectExpr("file_id", "voices", "explode_outer(lines) AS line")
+        .selectExpr("file_id", "line", "posexplode_outer(voices) AS (nth_voice, voice)")
+        .withColumn("is_match", F.expr("line IS NOT NULL AND voice IS NOT NULL"))
+    )

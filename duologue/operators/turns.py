@@ -59,9 +59,17 @@ def floor_stats(timeline: DataFrame) -> DataFrame:
         timeline.groupBy("interaction_key")
         .agg(
             F.expr("max(end_ms) - min(start_ms) AS duration_ms"),
-            F.expr("sum(IF(offset_ms < 0, least(end_ms, floor_end_ms) - start_ms, 0)) AS overlap_ms"),
-            *(F.expr(f"sum(IF(channel = {n}, end_ms - start_ms, 0)) AS speech_{n}") for n in (0, 1)),
-            *(F.expr(f"count_if(channel = {n} AND is_backchannel) AS backchannels_{n}") for n in (0, 1)),
+            F.expr(
+                "sum(IF(offset_ms < 0, least(end_ms, floor_end_ms) - start_ms, 0)) AS overlap_ms"
+            ),
+            *(
+                F.expr(f"sum(IF(channel = {n}, end_ms - start_ms, 0)) AS speech_{n}")
+                for n in (0, 1)
+            ),
+            *(
+                F.expr(f"count_if(channel = {n} AND is_backchannel) AS backchannels_{n}")
+                for n in (0, 1)
+            ),
         )
         .selectExpr(
             "interaction_key",
@@ -114,7 +122,9 @@ def compare_relationships(vad: DataFrame, cohort: DataFrame) -> DataFrame:
             F.expr("count_if(is_shift) AS shifts"),
             value_at_rank("IF(is_shift, offset_ms, NULL)", 0.5).alias("median_offset_ms"),
             F.expr("avg(IF(is_shift, int(offset_ms < 0), NULL)) AS overlapping_share"),
-            F.expr(f"count_if(is_backchannel) / (sum({advance}) / 60000) AS backchannels_per_minute"),
+            F.expr(
+                f"count_if(is_backchannel) / (sum({advance}) / 60000) AS backchannels_per_minute"
+            ),
         )
     )
 

@@ -41,7 +41,9 @@ def write_report(marked: DataFrame, location: str) -> DataFrame:
     """Write the cohort's shares and its relationship counts as a JSON object; return the shares."""
     shares = materialize(cohorts.cohort_shares(marked))
     row = shares.first()
-    head = "".join(f'"{name}": {json.dumps(row[share])},\n ' for name, share in REPORT_SHARES.items())
+    head = "".join(
+        f'"{name}": {json.dumps(row[share])},\n ' for name, share in REPORT_SHARES.items()
+    )
     write_json_items(
         cohorts.relationship_counts(marked),
         F.create_map("relationship_detail", "interactions"),
@@ -55,6 +57,6 @@ def write_report(marked: DataFrame, location: str) -> DataFrame:
 
 def write_session_list(marked: DataFrame, location: str, all_sessions: bool = False) -> DataFrame:
     """Write the sessions of the fully scored cohort, or all, as a JSON array; return them."""
-    sessions = cohorts.session_list(marked, "true") if all_sessions else cohorts.session_list(marked)
+    sessions = cohorts.session_list(marked if all_sessions else marked.where(cohorts.SCORED))
     write_json_items(sessions, F.array("session_key"), "list_pos", location, "[", "]")
     return sessions

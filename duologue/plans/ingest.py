@@ -21,7 +21,9 @@ from duologue.workspace import materialize
 SPEECH_OBJECTS = registry.choose_objects(include_video=False, feature_groups=["metadata"])
 
 
-def ingest_selection(selection: DataFrame, source: Source, target: str, report_dir: str) -> DataFrame:
+def ingest_selection(
+    selection: DataFrame, source: Source, target: str, report_dir: str
+) -> DataFrame:
     """Write the bundles of a selection and return one outcome per recording."""
     outcomes = bundles.write_bundles(selection, source, target)
     problems = outcomes.where("problem IS NOT NULL").select("file_id", "status", "problem")

@@ -38,7 +38,9 @@ def refresh_bundles(entries: DataFrame, store: DataFrame, target: str, state_dir
         .withColumn("is_stale", F.expr(f"({is_current}) IS NOT TRUE"))
     )
     stale = recordings.where("is_stale")
-    unchanged = recordings.where("NOT is_stale").selectExpr("file_id", "'unchanged' AS action", *_SIZES)
+    unchanged = recordings.where("NOT is_stale").selectExpr(
+        "file_id", "'unchanged' AS action", *_SIZES
+    )
     if stale.isEmpty():
         return unchanged
 
@@ -49,7 +51,8 @@ def refresh_bundles(entries: DataFrame, store: DataFrame, target: str, state_dir
         "array_size(json_keys) AS new_json_keys",
         "tensors AS new_tensors",
     )
-    action = "CASE WHEN new_files IS NULL THEN 'failed' WHEN files > 0 THEN 'updated' ELSE 'inserted' END"
+    action = """CASE WHEN new_files IS NULL THEN 'failed' WHEN files > 0 THEN 'updated'
+                     ELSE 'inserted' END"""
     rebuilt = stale.join(outcomes, "file_id").selectExpr(
         "file_id",
         f"{action} AS action",

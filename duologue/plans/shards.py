@@ -29,7 +29,10 @@ def ingest_shards(
     """
     if existing is None:
         existing = stores.file_tree(wanted.sparkSession, target)
-    done = shards.occupied_shards(existing) if extract else existing.selectExpr("path AS shard_path")
+    if extract:
+        done = shards.occupied_shards(existing)
+    else:
+        done = existing.selectExpr("path AS shard_path")
     plan = materialize(wanted.join(done.withColumn("is_done", F.lit(True)), "shard_path", "left"))
 
     pending = plan.where("is_done IS NULL").selectExpr("shard_path AS path")
@@ -49,7 +52,9 @@ def ingest_shards(
         .fillna(0, ["members", "member_bytes"])
         .drop("is_done")
     )
-    failed = outcomes.where("status IN ('missing', 'error')").select("shard_path", "status", "problem")
+    failed = outcomes.where("status IN ('missing', 'error')").select(
+        "shard_path", "status", "problem"
+    )
     write_reports(report_dir, failed_shards=failed)
     return outcomes
 

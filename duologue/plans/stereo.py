@@ -67,7 +67,8 @@ def shards_to_stereo(
     finished = KeyedTable(tars.sparkSession, state_dir, ["corpus"])
     tars = tars.withColumn("corpus", _batch_folder("path"))
     batches = tars.groupBy("corpus").agg(
-        F.expr("bit_xor(xxhash64(path, size_bytes)) AS contents"), F.expr("sum(size_bytes) AS bytes")
+        F.expr("bit_xor(xxhash64(path, size_bytes)) AS contents"),
+        F.expr("sum(size_bytes) AS bytes"),
     )
     done = finished.read("corpus string, contents bigint")
     pending = materialize(batches.join(done, ["corpus", "contents"], "left_anti"))

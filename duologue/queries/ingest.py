@@ -21,7 +21,8 @@ def ingest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the requested modalities of the requested recordings, and describe each bundle."""
     requests = read_table(spark, data_dir, "fetch_requests")
     folders = new_folders(spark, "bundles", "reports")
-    return ingest.ingest_recordings(requests, *_entries_and_store(spark, data_dir), *folders).select(
+    outcomes = ingest.ingest_recordings(requests, *_entries_and_store(spark, data_dir), *folders)
+    return outcomes.select(
         "file_id",
         "folder",
         "wanted",
@@ -68,7 +69,9 @@ def tensor_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.write_tensor_archives(*_entries_and_store(spark, data_dir), target)
 
 
-def bundle_refresh(spark: SparkSession, data_dir: str, since: datetime = SECOND_QUARTER) -> DataFrame:
+def bundle_refresh(
+    spark: SparkSession, data_dir: str, since: datetime = SECOND_QUARTER
+) -> DataFrame:
     """Build the bundles as they were before ``since``, refresh them, and tell what that changed."""
     entries, store = _entries_and_store(spark, data_dir)
     folders = new_folders(spark, "bundles", "state")

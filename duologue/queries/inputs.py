@@ -17,7 +17,9 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_marked_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interaction table with the default cohort marked."""
-    return cohorts.mark_cohort(interactions.interaction_table(read_metadata_tables(spark, data_dir)))
+    return cohorts.mark_cohort(
+        interactions.interaction_table(read_metadata_tables(spark, data_dir))
+    )
 
 
 def read_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ from duologue.queries import (
     streams,
 )
 
-_MODULES = (catalog, cohort, objects, ingest, shards, local_tree, stereo, behaviour, models, streams)
+_MODULES = (
+    catalog, cohort, objects, ingest, shards, local_tree, stereo, behaviour, models, streams
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

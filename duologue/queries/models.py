@@ -35,11 +35,15 @@ def turn_shift_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
 def fau_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn 16 typical facial expressions, write every frame's token, and describe the centres."""
     (location,) = new_folders(spark, "face_tokens")
-    frames = materialize(face_codebook.expression_frames(read_table(spark, data_dir, "face_frames")))
+    frames = materialize(
+        face_codebook.expression_frames(read_table(spark, data_dir, "face_frames"))
+    )
     centres = face_codebook.fit_codebook(frames)
     tokens = face_codebook.tokenize(frames, centres)
     tokens.write.parquet(location)
-    return face_codebook.describe_codebook(spark.read.schema(tokens.schema).parquet(location), centres)
+    return face_codebook.describe_codebook(
+        spark.read.schema(tokens.schema).parquet(location), centres
+    )
 
 
 def pose_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,9 @@ def ingest_all_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.run_summary(_ingest(spark, data_dir, everything))
 
 
-def _ingest(spark: SparkSession, data_dir: str, wanted: DataFrame, extract: bool = True) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, wanted: DataFrame, extract: bool = True
+) -> DataFrame:
     existing = read_table(spark, data_dir, "local_files")
     folders = new_folders(spark, "corpus", "reports")
     return jobs.ingest_shards(wanted, _tars(spark, data_dir), *folders, existing, extract)

@@ -18,7 +18,8 @@ SELECT
     count(*) AS lines,
     string_agg(trimmed, ' ' ORDER BY line) AS text
 FROM (
-    SELECT *, sum(changes_speaker::int) OVER (PARTITION BY interaction_key ORDER BY line) AS turn_pos
+    SELECT
+        *, sum(changes_speaker::int) OVER (PARTITION BY interaction_key ORDER BY line) AS turn_pos
     FROM spoken
 )
 GROUP BY ALL

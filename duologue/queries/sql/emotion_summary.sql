@@ -2,8 +2,9 @@
 WITH winners AS (
     SELECT
         file_id,
-        ['Anger', 'Contempt', 'Disgust', 'Fear', 'Happiness', 'Neutral', 'Sadness', 'Surprise'][vote]
-            AS top_emotion,
+        [
+            'Anger', 'Contempt', 'Disgust', 'Fear', 'Happiness', 'Neutral', 'Sadness', 'Surprise'
+        ][vote] AS top_emotion,
         count(*) / sum(count(*)) OVER (PARTITION BY file_id) AS top_share
     FROM frames
     WHERE is_good AND vote IS NOT NULL

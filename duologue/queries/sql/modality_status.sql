@@ -6,7 +6,8 @@ SELECT
     max(path) FILTER (name LIKE '%.wav') AS audio_path,
     coalesce(list(path ORDER BY path) FILTER (is_data AND name LIKE '%.json%'), []) AS json_paths,
     coalesce(
-        list(path ORDER BY path) FILTER (is_data AND name LIKE '%.npz%' AND name NOT LIKE '%.json%'),
+        list(path ORDER BY path)
+            FILTER (is_data AND name LIKE '%.npz%' AND name NOT LIKE '%.json%'),
         []
     ) AS npz_paths,
     count(path) AS available_files,

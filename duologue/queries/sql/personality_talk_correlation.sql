@@ -7,15 +7,16 @@ WITH recordings AS (
     FROM dyad_stretches
     GROUP BY interaction_key, file_id, person_key
 ),
-traits AS (
-    SELECT ['extraversion', 'agreeableness', 'conscientiousness', 'neuroticism', 'openness'] AS names
+traits(names) AS (
+    SELECT ['extraversion', 'agreeableness', 'conscientiousness', 'neuroticism', 'openness']
 ),
 cells AS (
     SELECT
         'V' || vendor_id || '_P' || participant_id AS person_key,
         unnest((FROM traits)) AS trait,
         unnest([
-            extraversion_raw, agreeableness_raw, conscientiousness_raw, neuroticism_raw, openness_raw
+            extraversion_raw, agreeableness_raw, conscientiousness_raw, neuroticism_raw,
+            openness_raw
         ]) AS cell
     FROM participants
 ),

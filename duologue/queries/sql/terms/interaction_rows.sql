@@ -24,8 +24,10 @@ FROM (
 LEFT JOIN filled_relationships r ON r.vendor_id = i.vendor_id AND r.session_id = i.session_id
 LEFT JOIN filled_prompts q ON q.prompt_hash = i.interaction_id
 LEFT JOIN (
-    SELECT vendor_id, participant_id, COLUMNS('.*_raw') AS "participant_1_\0" FROM filled_participants
+    SELECT vendor_id, participant_id, COLUMNS('.*_raw') AS "participant_1_\0"
+    FROM filled_participants
 ) a ON a.vendor_id = i.vendor_id AND a.participant_id = i.participant_1_id
 LEFT JOIN (
-    SELECT vendor_id, participant_id, COLUMNS('.*_raw') AS "participant_2_\0" FROM filled_participants
+    SELECT vendor_id, participant_id, COLUMNS('.*_raw') AS "participant_2_\0"
+    FROM filled_participants
 ) b ON b.vendor_id = i.vendor_id AND b.participant_id = i.participant_2_id

@@ -43,7 +43,9 @@ def read_text_csv(spark: SparkSession, location: str, required: Sequence[str] =
     """Read a CSV file or a folder of parts with every cell as untrimmed text."""
     location = qualify(spark, location)
     try:
-        rows = spark.read.csv(location, header=True, multiLine=True, escape='"', enforceSchema=False)
+        rows = spark.read.csv(
+            location, header=True, multiLine=True, escape='"', enforceSchema=False
+        )
     except AnalysisException as error:
         raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
     if missing := [name for name in required if name not in rows.columns]:

@@ -115,7 +115,10 @@ def _metadata() -> dict[str, list[dict]]:
     return {
         "relationships": [dict(zip(columns, row)) for row in sessions],
         "prompts": [
-            *(usual | {"prompt_hash": f"{n:03d}", "prompt_text": ' a,\r\n"b" \\'} for n in range(7)),
+            *(
+                usual | {"prompt_hash": f"{n:03d}", "prompt_text": ' a,\r\n"b" \\'}
+                for n in range(7)
+            ),
             usual | {"prompt_hash": "001", "ipc_a": "ANCP\n", "ipc_b": "APCP"},
             usual | {"prompt_hash": "1"},
             usual,
@@ -170,7 +173,13 @@ def _remote_objects() -> list[dict]:
         b'{"start": 1, "start": 2, "end": "3", "text": 4, "is_speech": 1}',
         b' {"start": 1e2, "end": -0.5, "text": " \\u00e9\\n", "is_speech": false} \r',
         *(b'{"start": 1} x', b'{"start": NaN}', b"{'start': 1}", b'[{"start": 1}]', b"", b"null"),
-        *(b'{"text": "\xff"}', b'{"start": 1}, "end": {}', b'{}], "x": [{}', b'{"start": true}', b""),
+        *(
+            b'{"text": "\xff"}',
+            b'{"start": 1}, "end": {}',
+            b'{}], "x": [{}',
+            b'{"start": true}',
+            b"",
+        ),
     ]
     files = {
         **{at("audio", n, p): wav(noise(300 + n * p)) for n in range(1, 6) for p in (1, 2)},
@@ -311,7 +320,9 @@ def _local_files() -> list[dict]:
 
 def _vad() -> list[dict]:
     timelines = {
-        name(1, 1): [(0, 2), (1, 3), (3, 4), (10, 11), (20, 21), (119, 120), (120, 121), (500, 1900)],
+        name(1, 1): [
+            (0, 2), (1, 3), (3, 4), (10, 11), (20, 21), (119, 120), (120, 121), (500, 1900)
+        ],
         name(1, 2): [(0, 4), (3.5, 5), (10, 11), (20.5, 21), (21, 22), (1250, 1260), (1899, 1901)],
         name(2, 1): [(0.0004, 0.0005), (5, 5), (7, 6), (nan, 1), (1, inf), (None, 2), (-1, 2)],
         name(2, 2): [(100, 240), (240.001, 360), (5000, 5001), (999_999, 999_999.999), (0, 1e6)],

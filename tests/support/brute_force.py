@@ -34,7 +34,9 @@ def files(corpus, table: str) -> dict[str, bytes | None]:
 
 def served(corpus, ending: str):
     contents = files(corpus, "remote_objects")
-    return [(row, contents[row.path]) for row in term(corpus, "served") if row.path.endswith(ending)]
+    return [
+        (row, contents[row.path]) for row in term(corpus, "served") if row.path.endswith(ending)
+    ]
 
 
 @cache
@@ -206,7 +208,9 @@ def bundle_refresh(corpus):
             action = "failed"
         sizes = map(len, (kept.extensions, kept.document, kept.tensors)) if kept else (0, 0, 0)
         if new.served:
-            yield dict(zip(("files", "json_keys", "tensors"), sizes), file_id=file_id, action=action)
+            yield dict(
+                zip(("files", "json_keys", "tensors"), sizes), file_id=file_id, action=action
+            )
 
 
 def _shard_outcome(corpus, path: str, is_done: bool, success: str = "extracted") -> dict:
@@ -223,7 +227,9 @@ def _shard_outcome(corpus, path: str, is_done: bool, success: str = "extracted")
 
 def _extraction(corpus, path: str) -> dict:
     inside = path.removesuffix(".tar") + "/"
-    return _shard_outcome(corpus, path, any(p.startswith(inside) for p in files(corpus, "local_files")))
+    return _shard_outcome(
+        corpus, path, any(p.startswith(inside) for p in files(corpus, "local_files"))
+    )
 
 
 def ingest_shards(corpus):
@@ -236,7 +242,9 @@ def shard_fetch(corpus):
 
 
 def ingest_all_shards(corpus):
-    outcomes = [_extraction(corpus, path) for path in {e.shard_path for e in term(corpus, "entries")}]
+    outcomes = [
+        _extraction(corpus, path) for path in {e.shard_path for e in term(corpus, "entries")}
+    ]
     scopes = {"all": outcomes}
     for steps in (1, 2):
         scopes |= group(outcomes, lambda row: row["shard_path"].rsplit("/", steps)[0])
@@ -251,7 +259,9 @@ def ingest_all_shards(corpus):
 
 
 def _held_ids(members) -> set[str]:
-    return set(filter(plain.VALID_ID.match, (name.split("/")[-1].split(".")[0] for name in members)))
+    return set(
+        filter(plain.VALID_ID.match, (name.split("/")[-1].split(".")[0] for name in members))
+    )
 
 
 def stream_shard_ingest(corpus):
@@ -357,7 +367,9 @@ def stereo_levels(corpus):
             block = stereo[:, first : first + 160]
             levels = 10 * np.log10(np.mean(block**2, axis=1) + 1e-10)
             yield {
-                **{"interaction_key": pair.key, "block_idx": first // 160, "frames": block.shape[1]},
+                **{
+                    "interaction_key": pair.key, "block_idx": first // 160, "frames": block.shape[1]
+                },
                 **{"level_0_db": levels[0], "level_1_db": levels[1]},
             }
 
@@ -368,7 +380,11 @@ def speaker_bleed(corpus):
             times = np.arange(len(audio.mono)) * 1000 // audio.rate
             active = np.zeros((2, len(times)), bool)
             for side, segments in enumerate(pair.segments):
-                spans = (plain.span(s["start"], s["end"]) for s in segments if s.get("is_speech") is not False)
+                spans = (
+                    plain.span(s["start"], s["end"])
+                    for s in segments
+                    if s.get("is_speech") is not False
+                )
                 for start, end in filter(None, spans):
                     active[side] |= (start <= times) & (times < end)
             own = audio.mono[active[channel] & ~active[1 - channel]]
@@ -377,7 +393,9 @@ def speaker_bleed(corpus):
                 **{"interaction_key": pair.key, "channel": channel},
                 **{"own_frames": len(own), "own_rms": plain.rms(own)},
                 **{"partner_frames": len(partner), "partner_rms": plain.rms(partner)},
-                "bleed_ratio": plain.rms(partner) / plain.rms(own) if own.any() and len(partner) else None,
+                "bleed_ratio": (
+                    plain.rms(partner) / plain.rms(own) if own.any() and len(partner) else None
+                ),
             }
 
 
@@ -421,10 +439,14 @@ def load_bundles(corpus):
         if present:
             yield {
                 **{"file_id": entry.file_id, "video_bytes": _size(present.get("mp4"))},
-                "audio_samples": audio and math.ceil(Fraction(len(audio.integers) * 48000, audio.rate)),
+                "audio_samples": audio and math.ceil(
+                    Fraction(len(audio.integers) * 48000, audio.rate)
+                ),
                 **{"json_keys": _keys(decoded["json"]), "feature_keys": _keys(decoded["npz"])},
                 "right_hand_shape": None if hand is None else list(hand.shape),
-                "unreadable": sum(decoded[ending] is None for ending in decoded if ending in present),
+                "unreadable": sum(
+                    decoded[ending] is None for ending in decoded if ending in present
+                ),
             }
 
 
@@ -447,13 +469,18 @@ def modality_alignment(corpus):
     for path in sum(plain.takes(local).values(), []):
         if audio := plain.read_wav(local[path]):
             seconds = Fraction(len(audio.integers), audio.rate)
-            audio_ms, expected = math.ceil(seconds * 1000), math.floor(seconds * 30 + Fraction(1, 2))
+            audio_ms, expected = math.ceil(seconds * 1000), math.floor(
+                seconds * 30 + Fraction(1, 2)
+            )
             lengths = list(map(len, (plain.read_npz(local.get(path[:-3] + "npz")) or {}).values()))
             spans = (plain.span(s["start"], s["end"]) for s in plain.segments(local, path) or [])
             ends = [end for _, end in filter(None, spans)]
             yield {
                 **{"path": path, "audio_ms": audio_ms, "expected_frames": expected},
-                **{"min_frames": min(lengths, default=None), "max_frames": max(lengths, default=None)},
+                **{
+                    "min_frames": min(lengths, default=None),
+                    "max_frames": max(lengths, default=None),
+                },
                 "vad_end_ms": max(ends, default=None),
                 "aligned": all(abs(length - expected) <= 1 for length in lengths)
                 and all(end <= audio_ms + 10 for end in ends),
@@ -462,7 +489,8 @@ def modality_alignment(corpus):
 
 def corpus_hours(corpus):
     audio = {row.path: plain.read_wav(content) for row, content in served(corpus, ".wav")}
-    for key, entries in group(term(corpus, "entries"), lambda e: (e.label, e.split, e.vendor_id)).items():
+    groups = group(term(corpus, "entries"), lambda e: (e.label, e.split, e.vendor_id))
+    for key, entries in groups.items():
         found = ((e, audio.get(f"{e.label}/{e.split}/audio/{e.file_id}.wav")) for e in entries)
         timed = [(entry, len(wav.integers) / wav.rate / 3600) for entry, wav in found if wav]
         interactions = group(timed, lambda item: item[0].interaction_key).values()
@@ -478,7 +506,7 @@ def vendor_quality(corpus):
     audio = _local_audio(corpus)
     checks = {
         ("vad_lines", "bad_span_share"): [
-            (line.file_id, line.is_usable) for line in term(corpus, "vad_lines") if line.has_valid_id
+            (v.file_id, v.is_usable) for v in term(corpus, "vad_lines") if v.has_valid_id
         ],
         ("frames", "bad_frame_share"): [(f.file_id, f.is_good) for f in term(corpus, "frames")],
         ("takes", "off_spec_share"): [
@@ -487,7 +515,9 @@ def vendor_quality(corpus):
             for wav in map(audio.get, paths)
         ],
     }
-    checks = {names: group(rows, lambda r: r[0].split("_")[0][1:]) for names, rows in checks.items()}
+    checks = {
+        names: group(rows, lambda r: r[0].split("_")[0][1:]) for names, rows in checks.items()
+    }
     for vendor in set().union(*checks.values()):
         row = {"vendor_id": vendor}
         for (count, share), by_vendor in checks.items():
@@ -504,7 +534,9 @@ def feature_scan(corpus):
             tensor = plain.narrowed(stored)
             sizes = abs(np.where(np.isfinite(tensor), tensor.astype(float), 0))
             values = [stored.dtype.name, tensor.dtype.name, list(tensor.shape)]
-            values += [int((~np.isfinite(tensor)).sum()), sizes.sum(), sizes[len(sizes) - 1 :].sum()]
+            values += [
+                int((~np.isfinite(tensor)).sum()), sizes.sum(), sizes[len(sizes) - 1 :].sum()
+            ]
         yield dict(zip(described, values)) | {
             "path": item.path,
             "feature_key": f"{item.object_group}:{item.feature}",
@@ -526,10 +558,18 @@ def valence_frames(corpus):
 def movement_version_drift(corpus):
     tensors = {item.path: plain.read_npy(content) for item, content in served(corpus, ".npy")}
     tensors = {path: tensor.astype(float) for path, tensor in tensors.items() if tensor is not None}
-    newer = {path: path.replace("/movement/", "/movement_v4/") for path in tensors if "/movement/" in path}
+    newer = {
+        path: path.replace("/movement/", "/movement_v4/")
+        for path in tensors
+        if "/movement/" in path
+    }
     matched = [path for path in newer if newer[path] in tensors]
     for feature, paths in group(matched, lambda path: path.split("/")[3]).items():
-        alike = [(tensors[p], tensors[newer[p]]) for p in paths if tensors[p].shape == tensors[newer[p]].shape]
+        alike = [
+            (tensors[p], tensors[newer[p]])
+            for p in paths
+            if tensors[p].shape == tensors[newer[p]].shape
+        ]
         values = (pair for old, new in alike for pair in zip(old.flat, new.flat))
         gaps = [abs(old - new) for old, new in values if math.isfinite(old) and math.isfinite(new)]
         yield {
@@ -545,8 +585,14 @@ def segment_scan(corpus):
             get = (line or {}).get
             yield {
                 **{"path": item.path, "pos": pos, "file_id": item.file_id, "kind": item.feature},
-                **{f"{t}_s": float(get(t)) if plain.is_number(get(t)) else None for t in ("start", "end")},
-                **{"text": _of_type(get("text"), str), "is_speech": _of_type(get("is_speech"), bool)},
+                **{
+                    f"{t}_s": float(get(t)) if plain.is_number(get(t)) else None
+                    for t in ("start", "end")
+                },
+                **{
+                    "text": _of_type(get("text"), str),
+                    "is_speech": _of_type(get("is_speech"), bool),
+                },
                 "is_object": line is not None,
             }
 
@@ -565,13 +611,17 @@ def annotation_scan(corpus):
         yield {
             **{"path": item.path, "file_id": item.file_id, "kind": item.feature},
             "json_type": _json_type(parsed.value) if parsed else "unreadable",
-            **{key: _of_type(members.get(key), str) for key in ("interaction_id", "participant_id")},
+            **{
+                key: _of_type(members.get(key), str) for key in ("interaction_id", "participant_id")
+            },
             "texts": annotations and [annotation["text"] for annotation in annotations],
         }
 
 
 def annotation_stats(corpus):
-    readable = [(item, content) for item, content in served(corpus, ".json") if plain.read_json(content)]
+    readable = [
+        (item, content) for item, content in served(corpus, ".json") if plain.read_json(content)
+    ]
     for kind, documents in group(readable, lambda document: document[0].feature).items():
         items = [item for _, content in documents for item in _annotations(content) or []]
         spans = filter(None, (plain.span(item.get("start"), item.get("end")) for item in items))

@@ -47,7 +47,9 @@ def read_wav(content) -> Audio:
     with wave.open(io.BytesIO(content)) as reader:
         assert reader.getsampwidth() == 2
         samples = np.frombuffer(reader.readframes(reader.getnframes()), "<i2").astype(int)
-        return Audio(reader.getframerate(), samples.reshape(reader.getnframes(), reader.getnchannels()))
+        return Audio(
+            reader.getframerate(), samples.reshape(reader.getnframes(), reader.getnchannels())
+        )
 
 
 @_none_if_broken

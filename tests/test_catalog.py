@@ -94,7 +94,9 @@ def test_loading_stores_entries_by_scope_and_quarantines_the_rest(spark, tmp_pat
     write_csv(frame(spark, "filelist", lines), tmp_path / "filelist.csv")
     load_catalog(spark, tmp_path / "filelist.csv", tmp_path / "table", tmp_path / "reports")
     stored = catalog.in_scope(open_catalog(spark, tmp_path / "table"), "naturalistic")
-    assert tuples_of(stored, "file_id", "shard_path") == [(OTHER, "naturalistic/train/0001/0000.tar")]
+    assert tuples_of(stored, "file_id", "shard_path") == [
+        (OTHER, "naturalistic/train/0001/0000.tar")
+    ]
     assert list((tmp_path / "table").glob("*/label=improvised/split=dev/*.parquet"))
     rejected = read_report(tmp_path / "reports" / "rejected_lines")
     assert sorted((row["line_no"], row["status"]) for row in rejected) == [
@@ -119,7 +121,8 @@ def test_releases_may_come_again_or_out_of_order(spark, entries, tmp_path):
     late = {"file_id": FIRST, "split": "train", "released_at": MARCH, "update_id": 3}
     assert merge(moved, added, late, {"file_id": "junk", "released_at": MAY, "update_id": 4}) == []
     assert read_tree(tmp_path / "table") == files
-    assert [row["reason"] for row in read_report(tmp_path / "reports/rejected_updates")] == ["bad_id"]
+    (rejected,) = read_report(tmp_path / "reports/rejected_updates")
+    assert (rejected["file_id"], rejected["reason"]) == ("junk", "bad_id")
     in_order = tuples_of(open_catalog(spark, tmp_path / "table"), "line_no", "file_id")
     assert [file_id for _, file_id in in_order] == [SECOND, FIRST, ALONE, OTHER, "V05_S1_I1_P1"]
 
@@ -127,12 +130,22 @@ def test_releases_may_come_again_or_out_of_order(spark, entries, tmp_path):
 def _metadata_files(extra_column: str) -> dict[str, bytes]:
     scores = ",".join(f"{trait}_raw" for trait in cohorts.TRAITS)
     files = {
-        "filelist.csv": f"file_id,label\n{ALONE},NA\n{SECOND},naturalistic\n{FIRST},naturalistic\n",
-        "interactions.csv": f'prompt_hash,interaction_type,{extra_column}\n00000582,ipc_conversation," a\n""b"""\n',
-        "relationships.csv": "vendor_id,session_id,relationship,relationship_detail\nV00,0809,familiar,friends\n",
-        "participants.csv": f"vendor_id,participant_id,{scores},age\n00,0947,1,2,3,4,5,030\n00,0948,1,1,1,1,1,\n",
+        "filelist": ["file_id,label", f"{ALONE},NA", f"{SECOND},naturalistic", f"{FIRST},"],
+        "interactions": [
+            f"prompt_hash,interaction_type,{extra_column}",
+            '00000582,ipc_conversation," a\n""b"""',
+        ],
+        "relationships": [
+            "vendor_id,session_id,relationship,relationship_detail",
+            "V00,0809,familiar,friends",
+        ],
+        "participants": [
+            f"vendor_id,participant_id,{scores},age",
+            "00,0947,1,2,3,4,5,030",
+            "00,0948,1,1,1,1,1,",
+        ],
     }
-    return {name: text.encode() for name, text in files.items()}
+    return {f"{name}.csv": "\n".join(lines).encode() for name, lines in files.items()}
 
 
 def test_metadata_files_become_a_table_a_report_and_a_session_list(spark, tmp_path):

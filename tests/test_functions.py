@@ -69,7 +69,13 @@ def test_padding_never_cuts(spark):
 
 @pytest.mark.parametrize(
     ("include_video", "groups", "objects"),
-    [(True, None, 50), (False, None, 49), (False, ["metadata"], 3), (False, [], 1), (True, ["features", "smplh"], 43)],
+    [
+        (True, None, 50),
+        (False, None, 49),
+        (False, ["metadata"], 3),
+        (False, [], 1),
+        (True, ["features", "smplh"], 43),
+    ],
 )
 def test_choosing_objects(include_video, groups, objects):
     assert registry.choose_objects(include_video, groups).bit_count() == objects

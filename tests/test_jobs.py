@@ -54,7 +54,12 @@ def site(tmp_path, monkeypatch):
         f"metadata/vad/{BROKEN}.jsonl": b'{"start": ',
     }
     write_tree(tmp_path / "store" / SCOPE, objects)
-    left = {"wav": AUDIO[LEFT], "json": sidecar((0.5, 0.25), (0, 1)), "npz": npz({"a:b": POSE}), "mp4": b"v"}
+    left = {
+        "wav": AUDIO[LEFT],
+        "json": sidecar((0.5, 0.25), (0, 1)),
+        "npz": npz({"a:b": POSE}),
+        "mp4": b"v",
+    }
     write_tree(
         tmp_path / "tars",
         {
@@ -74,7 +79,8 @@ def run(spark, site):
     def command(line: str) -> int:
         if line.startswith("ingest"):
             source = "tars" if "shards" in line else "store"
-            line += f" --catalog meta/filelist.csv --source {source} --target tree --reports reports"
+            line += f" --catalog meta/filelist.csv --source {source}"
+            line += " --target tree --reports reports"
         return main(line.split())
 
     return command
@@ -116,7 +122,9 @@ def test_recordings_become_bundles_and_a_rerun_changes_nothing(run, site):
     assert list(tensors) == ["movement_v4:is_valid", "smplh:body_pose"]
     np.testing.assert_array_equal(tensors["smplh:body_pose"], POSE.astype("float32"), strict=True)
 
-    rejected = {row["key_text"]: row["problem"] for row in read_report(site / "reports/rejected_keys")}
+    rejected = {
+        row["key_text"]: row["problem"] for row in read_report(site / "reports/rejected_keys")
+    }
     assert rejected == {"V9_S9_I9_P9": "unknown", "nonsense": "malformed"}
     assert [row["file_id"] for row in read_report(site / "reports/recording_problems")] == [BROKEN]
 
@@ -151,7 +159,9 @@ def test_a_refresh_touches_only_what_is_new(spark, site):
 
     def refresh() -> dict:
         store = stores.file_tree(spark, "store")
-        return dict(tuples_of(refresh_bundles(entries, store, "tree", "state"), "file_id", "action"))
+        return dict(
+            tuples_of(refresh_bundles(entries, store, "tree", "state"), "file_id", "action")
+        )
 
     assert refresh() == {LEFT: "inserted", RIGHT: "inserted", BROKEN: "failed"}
     before = _stamps(site / "tree" / FOLDERS[LEFT])

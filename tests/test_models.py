@@ -34,7 +34,9 @@ def _is_held_out(file_id: str) -> bool:
 
 
 def _timeline(spark, lines):
-    return materialize(turns.floor_timeline(speech.speech_blocks(frame(spark, "vad_segments", lines))))
+    return materialize(
+        turns.floor_timeline(speech.speech_blocks(frame(spark, "vad_segments", lines)))
+    )
 
 
 def _entries(spark, training_split: str = "train"):
@@ -47,7 +49,11 @@ def _labels(spark, flip: int = 0):
     """Relationships and scores; ``flip`` changes those of the held-out sessions."""
     kinds = {session: (session + flip * (session < 2)) % 2 for session in SESSIONS}
     relationships = [
-        {"vendor_id": "V1", "session_id": str(session), "relationship": ("stranger", "familiar")[kind]}
+        {
+            "vendor_id": "V1",
+            "session_id": str(session),
+            "relationship": ("stranger", "familiar")[kind],
+        }
         for session, kind in kinds.items()
     ]
     participants = [

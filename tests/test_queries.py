@@ -122,7 +122,9 @@ def test_approx_segment_quantiles(run, corpus):
 def _check_probabilities(rows: list[dict], label: str, enough: int, least_area: float) -> None:
     assert all(0 <= row["probability"] <= 1 for row in rows)
     if len(rows) >= enough:
-        yes, no = (np.sort([r["probability"] for r in rows if r[label] is v]) for v in (True, False))
+        yes, no = (
+            np.sort([r["probability"] for r in rows if r[label] is v]) for v in (True, False)
+        )
         beaten = (no.searchsorted(yes, "left") + no.searchsorted(yes, "right")) / 2
         assert beaten.mean() / len(no) >= least_area
 
@@ -138,8 +140,12 @@ def _held_out_dyads(corpus) -> dict[str, list]:
 
 
 def test_familiarity_classifier(run, corpus):
-    known = [r for r in corpus.rows("relationships") if r["relationship"] in ("stranger", "familiar")]
-    sessions = group(known, lambda r: f"V{str(r['vendor_id']).removeprefix('V')}_S{r['session_id']}")
+    known = [
+        r for r in corpus.rows("relationships") if r["relationship"] in ("stranger", "familiar")
+    ]
+    sessions = group(
+        known, lambda r: f"V{str(r['vendor_id']).removeprefix('V')}_S{r['session_id']}"
+    )
     expected = []
     for key in _held_out_dyads(corpus):
         values = {row["relationship"] for row in sessions.get(key.rpartition("_")[0], [])}
@@ -154,7 +160,9 @@ def test_turn_shift_predictor(run, corpus):
     expected = []
     for stretches in _held_out_dyads(corpus).values():
         floor = sorted((s for s in stretches if not s.is_backchannel), key=lambda s: s.start_ms)
-        expected += [(a.file_id, a.end_ms, a.file_id != b.file_id) for a, b in zip(floor, floor[1:])]
+        expected += [
+            (a.file_id, a.end_ms, a.file_id != b.file_id) for a, b in zip(floor, floor[1:])
+        ]
     rows = run("turn_shift_predictor")
     assert sorted((r["file_id"], r["end_ms"], r["is_shift"]) for r in rows) == sorted(expected)
     _check_probabilities(rows, "is_shift", 1000, 0.68)
@@ -181,7 +189,11 @@ def test_extraversion_regression(run, corpus):
 
 
 def test_fau_codebook(run, corpus):
-    used = {(f.file_id, f.frame_idx) for f in term(corpus, "frames") if f.is_good and f.activity is not None}
+    used = {
+        (f.file_id, f.frame_idx)
+        for f in term(corpus, "frames")
+        if f.is_good and f.activity is not None
+    }
     values = {(r["file_id"], r["frame_idx"]): r["fau_values"] for r in corpus.rows("face_frames")}
     frames = np.array([values[key] for key in used]).reshape(-1, 24)
     rows = sorted(run("fau_codebook"), key=lambda row: row["token"])

@@ -55,7 +55,9 @@ def test_a_hot_group_is_numbered_across_many_tasks(spark, as_if_large):
 def test_running_values_carry_across_blocks(spark):
     values = [random.Random(n).randrange(n + 1) for n in range(60)]
     rows = spark.createDataFrame(
-        [("a", n // 7 * 5, n, value) for n, value in enumerate(values)], ["key", "block", "n", "value"]
+        [("a", n // 7 * 5, n, value) for n, value in enumerate(values)], [
+            "key", "block", "n", "value"
+        ]
     )
     value = F.col("value")
     swept = ordering.look_back(rows, ["key"], "block", ["n"], {"sum": value}, {"top": value})
@@ -78,7 +80,9 @@ def test_a_long_channel_map_goes_on_in_further_files(spark, tmp_path):
 def test_long_chains_connect_across_tasks(spark, as_if_large):
     links = spark.range(900).where("id % 300 != 299").selectExpr("string(id) a", "string(id + 1) b")
     groups = acquaintance.connected_groups(links).groupBy("root")
-    spans = groups.agg(F.expr("min(int(node)) AS low"), F.expr("max(int(node)) AS high"), F.count("*"))
+    spans = groups.agg(
+        F.expr("min(int(node)) AS low"), F.expr("max(int(node)) AS high"), F.count("*")
+    )
     assert tuples_of(spans.drop("root"), "*") == [(0, 299, 300), (300, 599, 300), (600, 899, 300)]
 
 
@@ -133,14 +137,18 @@ def test_listings_never_read_content(spark, awkward, plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["load_bundles", "local_repair_plan", "speaker_bleed", "stereo_levels", "vendor_quality"]
+    "name", [
+        "load_bundles", "local_repair_plan", "speaker_bleed", "stereo_levels", "vendor_quality"
+    ]
 )
 def test_files_are_decoded_before_any_shuffle(spark, awkward, plan_of, name):
     shuffles = _shuffled_columns(plan_of(QUERIES[name](spark, awkward.folder)))
     assert shuffles and not any(re.search("content#|body#", columns) for columns in shuffles)
 
 
-def test_an_ingest_moves_packed_bytes_once_and_addresses_never(spark, awkward, plan_of, as_if_large):
+def test_an_ingest_moves_packed_bytes_once_and_addresses_never(
+    spark, awkward, plan_of, as_if_large
+):
     selection = bundles.select(read_entries(spark, awkward.folder))
     packed = read_table(spark, awkward.folder, "remote_objects")
     for source, moves in ((packed, 1), (awkward.folder, 0)):

@@ -67,4 +67,6 @@ def test_each_shard_is_stored_and_logged_once(spark, tmp_path):
     logged = spark.read.parquet(str(tmp_path / "output")).drop("problem")
     assert_same_rows(rows_of(logged), list(brute_force.stream_shard_ingest(delivered)))
     sizes = {path: len(content) for path, content in read_tree(tmp_path / "tree").items()}
-    assert sizes == {m["target_path"]: m["member_bytes"] for m in brute_force.shard_members(delivered)}
+    assert sizes == {
+        m["target_path"]: m["member_bytes"] for m in brute_force.shard_members(delivered)
+    }
