@@ -32,7 +32,7 @@ from duologue.workspace import materialize
 
 _OUTCOME = (
     "file_id string, folder string, status string, problem string, wanted int, served int, "
-    "missing int, failed int, served_objects bigint, extensions array<string>, "
+    "missing int, failed int, extensions array<string>, "
     "json_keys array<string>, tensors int, wav_sha256 string, mp4_sha256 string, "
     "vad_lines int, transcript_lines int"
 )
@@ -124,7 +124,7 @@ class _Bundle:
             return
         except (Unreadable, UnsafePath) as problem:
             self.error = f"{kind.key}: {problem}"
-        self.served |= 1 << ordinal
+        self.served += 1
 
     def finish(self, with_json: bool) -> None:
         """Put the files in place, the JSON file last, or leave everything as it was."""
@@ -192,7 +192,7 @@ def _build(
 
 
 def _describe_outcome(bundle: _Bundle) -> Iterator[Record]:
-    wanted, served = bundle.wanted.bit_count(), bundle.served.bit_count()
+    wanted, served = bundle.wanted.bit_count(), bundle.served
     failed = len(bundle.transfer_problems)
     outcome = {
         "file_id": bundle.file_id,
@@ -203,7 +203,6 @@ def _describe_outcome(bundle: _Bundle) -> Iterator[Record]:
         "served": served,
         "missing": wanted - served - failed,
         "failed": failed,
-        "served_objects": bundle.served,
     }
     if not bundle.error:
         outcome["extensions"] = sorted(

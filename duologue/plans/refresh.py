@@ -5,61 +5,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.functions import registry
 from duologue.operators import bundles
 from duologue.operators.manifest import RECORDING, object_set, served_objects
 from duologue.sinks.keyed_table import KeyedTable
 from duologue.workspace import materialize
 
-_STATE = (
-    "file_id string, seen_folder string, seen_objects bigint, seen_until timestamp, "
-    "files int, json_keys int, tensors int"
-)
+# Per recording: fingerprints of the objects last tried and of the media last stored, and the size
+# of the bundle that is there now.
+_STATE = "file_id string, tried bigint, stored_media bigint, files int, json_keys int, tensors int"
 _SIZES = ("files", "json_keys", "tensors")
 
 
 def refresh_bundles(entries: DataFrame, store: DataFrame, target: str, state_dir: str) -> DataFrame:
-    """Rebuild the bundles that have new objects, and say what happened to each recording.
+    """Rebuild the bundles whose objects have changed, and say what happened to each recording.
 
     ``action`` is ``inserted``, ``updated``, ``failed`` or ``unchanged``, and the counts describe
-    the bundle now stored. ``state_dir`` remembers what each recording was built from. It is
-    written last, so a run that is stopped is made up for by the next.
+    the bundle now stored. Audio and video, which are most of the bytes, are copied again only if
+    they changed themselves. ``state_dir`` is written last, so the next run makes up for a stop.
     """
     state = KeyedTable(entries.sparkSession, state_dir, ["file_id"])
-    published = served_objects(store).groupBy(RECORDING).agg(
-        object_set().alias("wanted"), F.expr("max(published_at) AS newest")
-    )
-    is_current = """folder = seen_folder AND wanted & ~seen_objects = 0
-                    AND (newest > seen_until) IS NOT TRUE"""
     recordings = materialize(
-        entries.select(*RECORDING, "folder")
-        .join(published, RECORDING)
+        _published(entries, store)
         .join(state.read(_STATE), "file_id", "left")
         .fillna(0, list(_SIZES))
-        .withColumn("is_stale", F.expr(f"({is_current}) IS NOT TRUE"))
     )
-    stale = recordings.where("is_stale")
-    unchanged = recordings.where("NOT is_stale").selectExpr(
+    unchanged = recordings.where("version = tried").selectExpr(
         "file_id", "'unchanged' AS action", *_SIZES
     )
+    stale = recordings.where("NOT version <=> tried")
     if stale.isEmpty():
         return unchanged
+    rebuilt = _rebuild(stale, store, target)
+    state.upsert(rebuilt.drop("action"))
+    return unchanged.union(rebuilt.select(unchanged.columns))
 
-    outcomes = bundles.write_bundles(stale, store, target).selectExpr(
-        "file_id",
-        "served_objects",
-        "array_size(extensions) AS new_files",
-        "array_size(json_keys) AS new_json_keys",
-        "tensors AS new_tensors",
+
+def _published(entries: DataFrame, store: DataFrame) -> DataFrame:
+    """Each entry's ``offered`` objects, with fingerprints of all of them and of the media."""
+    identity = F.xxhash64("path", "published_at", "size_bytes")
+    is_media = F.col("object_group").isin(*registry.MEDIA_GROUPS)
+    offers = (
+        served_objects(store)
+        .groupBy(RECORDING)
+        .agg(
+            object_set().alias("offered"),
+            F.bit_xor(identity).alias("objects"),
+            F.bit_xor(F.when(is_media, identity)).alias("media"),
+        )
     )
-    action = """CASE WHEN new_files IS NULL THEN 'failed' WHEN files > 0 THEN 'updated'
+    return entries.join(offers, RECORDING).selectExpr(
+        *RECORDING,
+        "folder",
+        "offered",
+        "xxhash64(folder, objects) AS version",
+        "xxhash64(folder, media) AS media_version",
+    )
+
+
+def _rebuild(stale: DataFrame, store: DataFrame, target: str) -> DataFrame:
+    """Write the bundles, and return each recording's ``action`` and new state."""
+    media = registry.mask_of(*registry.MEDIA_GROUPS)
+    kept = F.expr(f"IF(media_version = stored_media, offered & {media}L, 0L)")
+    stale = stale.withColumn("kept", kept).withColumn("wanted", F.expr("offered & ~kept"))
+    outcomes = bundles.write_bundles(stale, store, target).selectExpr("file_id", "struct(*) AS new")
+    action = """CASE WHEN new.status = 'error' THEN 'failed' WHEN files > 0 THEN 'updated'
                      ELSE 'inserted' END"""
-    rebuilt = stale.join(outcomes, "file_id").selectExpr(
+    # An unreadable object stays unreadable, but one that did not arrive is worth another try.
+    all_arrived = "new.served = new.wanted"
+    return stale.join(outcomes, "file_id").selectExpr(
         "file_id",
         f"{action} AS action",
-        "folder AS seen_folder",
-        "served_objects AS seen_objects",
-        "newest AS seen_until",
-        *(f"coalesce(new_{name}, {name}) AS {name}" for name in _SIZES),
+        f"IF({all_arrived}, version, NULL) AS tried",
+        f"IF(new.status = 'ok' AND {all_arrived}, media_version, stored_media) AS stored_media",
+        "coalesce(array_size(new.extensions) + bit_count(kept), files) AS files",
+        "coalesce(array_size(new.json_keys), json_keys) AS json_keys",
+        "coalesce(new.tensors, tensors) AS tensors",
     )
-    state.upsert(rebuilt.drop("action"))
-    return unchanged.union(rebuilt.select(unchanged.columns))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duologue.sinks.keyed_table import KeyedTable
+from duologue.tasks import PARTITIONS_SETTING, task_count
 from duologue.workspace import qualify
 
 
@@ -19,8 +20,8 @@ def append_rows(
     rows: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each row exactly once to a Parquet folder."""
-    writer = _writer(rows, checkpoint, interval)
-    return writer.start(qualify(rows.sparkSession, output), "parquet")
+    writer = rows.writeStream.format("parquet").option("path", qualify(rows.sparkSession, output))
+    return _start(rows.sparkSession, writer, checkpoint, interval)
 
 
 def keep_current(
@@ -35,7 +36,8 @@ def keep_current(
     def upsert(changes: DataFrame, _: int) -> None:
         KeyedTable(changes.sparkSession, output, keys).upsert(changes)
 
-    return _writer(aggregates, checkpoint, interval).foreachBatch(upsert).start(outputMode="update")
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
+    return _start(aggregates.sparkSession, writer, checkpoint, interval)
 
 
 def keep_totals(
@@ -60,10 +62,20 @@ def keep_totals(
         current = stored.read().join(touched, list(keys), "left_semi").groupBy(*keys).agg(*totals)
         KeyedTable(spark, output, keys).upsert(current)
 
-    return _writer(details, checkpoint, interval).foreachBatch(roll_up).start(outputMode="update")
+    writer = details.writeStream.outputMode("update").foreachBatch(roll_up)
+    return _start(details.sparkSession, writer, checkpoint, interval)
 
 
-def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    location = qualify(rows.sparkSession, checkpoint)
-    return rows.writeStream.option("checkpointLocation", location).trigger(**trigger)
+    writer = writer.option("checkpointLocation", qualify(spark, checkpoint)).trigger(**trigger)
+    if spark.conf.get(PARTITIONS_SETTING, None) is not None:
+        return writer.start()
+    # A query copies the settings as it starts, and never merges the partitions of its state.
+    spark.conf.set(PARTITIONS_SETTING, task_count(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(PARTITIONS_SETTING)

@@ -9,7 +9,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,19 +18,27 @@ from duologue.workspace import qualify, ship_package
 
 Record = dict[str, Any]
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 << 20
 
 
+def task_count(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, but at least one per core."""
+    context = spark.sparkContext
+    unless_set = "1" if context.master.startswith("local") else "200"
+    configured = int(spark.conf.get(PARTITIONS_SETTING, unless_set))
+    return max(configured, context.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition to a fixed number of tasks.
 
     A row that names a file is tiny but stands for much work, so left to itself adaptive
     execution would merge all such rows into a few tasks.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def map_tasks(

@@ -44,7 +44,7 @@ def site(tmp_path, monkeypatch):
         "relationships": ["vendor_id,session_id,relationship,relationship_detail", "V00,0001,a,b"],
         "participants": [f"vendor_id,participant_id,{scores}", "00,1,1,1,1,1,1", "00,2A,2,2,2,2,2"],
     }
-    write_tree(tmp_path / "meta", {f"{n}.csv": "\n".join(t).encode() for n, t in texts.items()})
+    write_tree(tmp_path / "csv", {f"{n}.csv": "\n".join(t).encode() for n, t in texts.items()})
     objects = {f"audio/{name}.wav": content for name, content in AUDIO.items()} | {
         f"video/{LEFT}.mp4": b"moving pictures",
         f"smplh/body_pose/{LEFT}.npy": npy(POSE),
@@ -79,7 +79,7 @@ def run(spark, site):
     def command(line: str) -> int:
         if line.startswith("ingest"):
             source = "tars" if "shards" in line else "store"
-            line += f" --catalog meta/filelist.csv --source {source}"
+            line += f" --catalog csv/filelist.csv --source {source}"
             line += " --target tree --reports reports"
         return main(line.split())
 
@@ -148,14 +148,14 @@ def test_a_dry_run_only_lists_paths(run, site, command):
 
 def test_finding_nothing_is_a_failure(run, capsys):
     assert run("ingest-sample --label unheard-of") == 1
-    assert run("preprocess --input meta --output stereo --reports reports") == 1
+    assert run("preprocess --input csv --output stereo --reports reports") == 1
     assert run("load-catalog --input absent.csv --output table --reports reports") == 1
     errors = capsys.readouterr().err
     assert all(text in errors for text in ("No recording", "No pair", "Cannot read"))
 
 
 def test_a_refresh_touches_only_what_is_new(spark, site):
-    entries = open_catalog(spark, site / "meta/filelist.csv")
+    entries = open_catalog(spark, site / "csv/filelist.csv")
 
     def refresh() -> dict:
         store = stores.file_tree(spark, "store")
@@ -201,7 +201,7 @@ def test_shards_can_be_kept_as_tars(run, site):
 
 
 def test_a_base_location_is_probed_for_sizes_and_features(spark, site):
-    entries = open_catalog(spark, site / "meta/filelist.csv")
+    entries = open_catalog(spark, site / "csv/filelist.csv")
     available = manifest.feature_availability(entries, "store").where("available")
     assert tuples_of(available, "file_id", "feature") == [(LEFT, "is_valid")]
     sizes = dict(tuples_of(shards.shard_sizes(entries, "tars"), "shard_path", "size_gb"))
@@ -210,7 +210,7 @@ def test_a_base_location_is_probed_for_sizes_and_features(spark, site):
 
 def test_shards_and_bundles_decode_to_the_same_values(spark, run, site):
     run("ingest-all-shards")
-    entries, tree = open_catalog(spark, site / "meta/filelist.csv"), stores.file_tree(spark, "tree")
+    entries, tree = open_catalog(spark, site / "csv/filelist.csv"), stores.file_tree(spark, "tree")
     bundles = media.load_bundles(entries, tree).where(f"file_id = '{LEFT}'")
     samples = read_samples(stores.file_tree(spark, "tars"), "reports", values=True)
     for row in (bundles.first(), samples.where(f"sample_key = '{LEFT}'").first()):
@@ -264,9 +264,9 @@ def test_batches_are_mixed_straight_from_shards_once(spark, site):
 
 
 def test_one_command_runs_all_four_stages(run, site):
-    assert run("cohort-to-stereo --metadata meta --source store --output all") == 0
+    assert run("cohort-to-stereo --metadata csv --source store --output all") == 0
     _check_stereo_corpus(site / "all/stereo")
-    assert run("interaction-table --metadata meta --output apart/interactions") == 0
+    assert run("interaction-table --metadata csv --output apart/interactions") == 0
     assert run("cohort --input apart/interactions --output apart") == 0
     assert json.loads((site / "apart/sessions.json").read_text()) == ["V00_S0001"]
     assert read_tree(site / "apart").items() < read_tree(site / "all").items()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -20,9 +21,22 @@ WITH_SQL = sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
 WITH_BRUTE_FORCE = sorted(name for name in QUERIES if hasattr(brute_force, name))
 
 
-@pytest.fixture
-def run(spark, corpus):
-    return lambda name: rows_of(QUERIES[name](spark, corpus.folder))
+@pytest.fixture(scope="module")
+def run(request, spark, corpus):
+    """A query's rows. Those of all selected tests are computed ahead, several at a time."""
+    selected = [
+        item.callspec.params["name"] if hasattr(item, "callspec") else item.name[len("test_") :]
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        results = {
+            name: pool.submit(lambda query: rows_of(query(spark, corpus.folder)), QUERIES[name])
+            for name in selected
+            if name in QUERIES
+        }
+        yield lambda name: results[name].result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
