@@ -21,7 +21,7 @@ def as_column(value: Column | str) -> Column:
 
 def is_filled(cell: Column | str) -> Column:
     """True for a cell that holds a value, and false or null for a blank one."""
-    return ~as_column(cell).isin(*BLANK_CELLS)
+    return ~F.array_contains(F.expr(f"array{BLANK_CELLS}"), as_column(cell))
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:

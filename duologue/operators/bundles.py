@@ -48,12 +48,15 @@ def select(entries: DataFrame, wanted: int = registry.ALL_OBJECTS) -> DataFrame:
     return entries.selectExpr(*RECORDING, "folder", f"{wanted}L AS wanted")
 
 
-def write_bundles(selection: DataFrame, source: stores.Source, target: str) -> DataFrame:
+def write_bundles(
+    selection: DataFrame, source: stores.Source, target: str, require_all: bool = False
+) -> DataFrame:
     """Write the selected bundles now, and return one row per recording on how that went.
 
     ``status`` is ``ok`` or ``error``; the columns that describe files are null after an error.
+    With ``require_all``, a wanted object that does not arrive is an error too.
     """
-    return _write(selection, source, target, _describe_outcome, _OUTCOME)
+    return _write(selection, source, target, _describe_outcome, _OUTCOME, require_all=require_all)
 
 
 def write_documents(entries: DataFrame, store: DataFrame, target: str) -> DataFrame:
@@ -126,8 +129,10 @@ class _Bundle:
             self.error = f"{kind.key}: {problem}"
         self.served += 1
 
-    def finish(self, with_json: bool) -> None:
+    def finish(self, with_json: bool = True, require_all: bool = False) -> None:
         """Put the files in place, the JSON file last, or leave everything as it was."""
+        if require_all and self.served < self.wanted.bit_count():
+            self.error = self.error or "not all objects arrived"
         try:
             if self.error is None and self.tensors:
                 self._staging.write(self._path("npz"), arrays.encode_npz(self.tensors))
@@ -168,26 +173,26 @@ def _write(
     target: str,
     describe: _Describe,
     schema: str,
-    with_json: bool = True,
+    **finishing: bool,
 ) -> DataFrame:
     # Media comes last, so that none is copied for a recording that has failed already.
     is_media = F.expr(f"bit_get({registry.mask_of(*registry.MEDIA_GROUPS)}L, ordinal)")
     objects = wanted_bodies(selection, source).withColumn("is_media", is_media)
-    build = partial(_build, describe=describe, with_json=with_json)
+    build = partial(_build, describe=describe, **finishing)
     return materialize(
         write_rows(objects, target, build, schema, ["recording"], ["is_media", "ordinal"])
     )
 
 
 def _build(
-    objects: Iterator[Record], staging: Staging, describe: _Describe, with_json: bool
+    objects: Iterator[Record], staging: Staging, describe: _Describe, **finishing: bool
 ) -> Iterator[Record]:
     first = next(objects)
     bundle = _Bundle(first, staging)
     for row in chain([first], objects):
         if row["ordinal"] is not None and bundle.wanted >> row["ordinal"] & 1:
             bundle.fetch(row["ordinal"], row["body"], row["answer"])
-    bundle.finish(with_json)
+    bundle.finish(**finishing)
     return describe(bundle)
 
 

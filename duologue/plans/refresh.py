@@ -68,16 +68,16 @@ def _rebuild(stale: DataFrame, store: DataFrame, target: str) -> DataFrame:
     media = registry.mask_of(*registry.MEDIA_GROUPS)
     kept = F.expr(f"IF(media_version = stored_media, offered & {media}L, 0L)")
     stale = stale.withColumn("kept", kept).withColumn("wanted", F.expr("offered & ~kept"))
-    outcomes = bundles.write_bundles(stale, store, target).selectExpr("file_id", "struct(*) AS new")
+    outcomes = bundles.write_bundles(stale, store, target, require_all=True)
     action = """CASE WHEN new.status = 'error' THEN 'failed' WHEN files > 0 THEN 'updated'
                      ELSE 'inserted' END"""
     # An unreadable object stays unreadable, but one that did not arrive is worth another try.
-    all_arrived = "new.served = new.wanted"
-    return stale.join(outcomes, "file_id").selectExpr(
+    tried = "IF(new.served = new.wanted, version, NULL)"
+    return stale.join(outcomes.selectExpr("file_id", "struct(*) AS new"), "file_id").selectExpr(
         "file_id",
         f"{action} AS action",
-        f"IF({all_arrived}, version, NULL) AS tried",
-        f"IF(new.status = 'ok' AND {all_arrived}, media_version, stored_media) AS stored_media",
+        f"{tried} AS tried",
+        "IF(new.status = 'ok', media_version, stored_media) AS stored_media",
         "coalesce(array_size(new.extensions) + bit_count(kept), files) AS files",
         "coalesce(array_size(new.json_keys), json_keys) AS json_keys",
         "coalesce(new.tensors, tensors) AS tensors",

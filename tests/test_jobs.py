@@ -157,19 +157,22 @@ def test_finding_nothing_is_a_failure(run, capsys):
 def test_a_refresh_touches_only_what_is_new(spark, site):
     entries = open_catalog(spark, site / "csv/filelist.csv")
 
-    def refresh() -> dict:
-        store = stores.file_tree(spark, "store")
-        return dict(
-            tuples_of(refresh_bundles(entries, store, "tree", "state"), "file_id", "action")
+    def refresh(store=None) -> dict:
+        results = refresh_bundles(
+            entries, store or stores.file_tree(spark, "store"), "tree", "state"
         )
+        return dict(tuples_of(results, "file_id", "action"))
 
     assert refresh() == {LEFT: "inserted", RIGHT: "inserted", BROKEN: "failed"}
-    before = _stamps(site / "tree" / FOLDERS[LEFT])
+    before = _stamps(site / "tree")
     news = {f"annotations/1P-R/{LEFT}.json": b"[", f"annotations/1P-R/{RIGHT}.json": b"[]"}
     write_tree(site / "store" / SCOPE, news)
+    unreachable = stores.addressed(stores.file_tree(spark, "store"), "elsewhere")
+    assert refresh(unreachable)[RIGHT] == "failed" and _stamps(site / "tree") == before
+
     assert refresh() == {LEFT: "failed", RIGHT: "updated", BROKEN: "unchanged"}
-    assert _stamps(site / "tree" / FOLDERS[LEFT]) == before
-    assert "annotations:1P-R" in (site / "tree" / FOLDERS[RIGHT] / f"{RIGHT}.json").read_text()
+    ((rewritten, _),) = _stamps(site / "tree").items() - before.items()
+    assert "annotations:1P-R" in (site / "tree" / rewritten).read_text()
 
     before = _stamps(site)
     assert set(refresh().values()) == {"unchanged"} and _stamps(site) == before
