@@ -12,8 +12,13 @@ from tests.support.corpus import Corpus, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # No result may depend on the time zone, so the tests run far from UTC.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Tokyo"}
+    settings = {
+        # The second number allows a task to be tried again.
+        "spark.master": "local[*,2]",
+        "spark.sql.shuffle.partitions": "8",
+        # No result may depend on the time zone, so the tests run far from UTC.
+        "spark.sql.session.timeZone": "Asia/Tokyo",
+    }
     settings |= dict(pair.split("=", 1) for pair in os.environ.get("TEST_SETTINGS", "").split())
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
