@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duologue.common.workspace import materialize
 from duologue.functions import registry
 from duologue.operators import catalog, cohorts, manifest, requests, sampling, shards, takes
 from duologue.plans import cohort, ingest, stereo
@@ -23,7 +24,6 @@ from duologue.session import get_session, local_session
 from duologue.sinks.exports import write_reports
 from duologue.sources import metadata, stores, tables
 from duologue.streaming import arrivals, progress
-from duologue.workspace import materialize
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duologue.workspace import materialize
+from duologue.common.workspace import materialize
 
 Order = Sequence[Column | str]
 

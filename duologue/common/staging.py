@@ -10,7 +10,7 @@ from typing import BinaryIO
 
 from pyarrow import fs
 
-from duologue.filesystem import STAGING_PREFIX, resolve
+from duologue.common.filesystem import STAGING_PREFIX, resolve
 
 _LONGEST_NAME_BYTES = 255
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from duologue.sinks.staging import Staging
-from duologue.workspace import qualify, ship_package
+from duologue.common.staging import Staging
+from duologue.common.workspace import qualify, ship_package
 
 Record = dict[str, Any]
 

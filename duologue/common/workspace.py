@@ -11,8 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.filesystem import path_of, scheme_of
-from duologue.sinks.staging import write_file
+from duologue.common.filesystem import path_of, scheme_of
+from duologue.common.staging import write_file
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _shipped_to: set[str] = set()

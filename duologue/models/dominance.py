@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.ordering import sorted_blocks
+from duologue.common.workspace import materialize, ship_package
 from duologue.functions.keys import person_of
 from duologue.operators import speech
-from duologue.operators.ordering import sorted_blocks
-from duologue.workspace import materialize, ship_package
 
 _LOCAL_TOLERANCE = 1e-14
 

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.tasks import Record, map_tasks
 from duologue.operators.manifest import served_objects
 from duologue.operators.tensors import load_tensor
 from duologue.sources import stores
-from duologue.tasks import Record, map_tasks
 
 # Three angles for each of 21 joints.
 POSE_VALUES = 63

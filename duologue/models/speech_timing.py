@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.workspace import materialize
 from duologue.functions.aggregates import only_value
 from duologue.functions.keys import compose_key, person_of, session_of
 from duologue.models.linear import fit_probability, fit_value
 from duologue.operators.cohorts import trait_scores
-from duologue.workspace import materialize
 
 TRAINING_SPLIT = "train"
 HELD_OUT_SPLITS = ("dev", "test")

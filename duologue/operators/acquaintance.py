@@ -8,8 +8,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duologue.tasks import Record, map_tasks
-from duologue.workspace import materialize
+from duologue.common.tasks import Record, map_tasks
+from duologue.common.workspace import materialize
 
 
 def participant_components(entries: DataFrame) -> DataFrame:

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from duologue.codecs import Unreadable
 from duologue.codecs.resampling import resampled_blocks, resampled_length
 from duologue.codecs.wav import FULL_SCALE, Wav
+from duologue.common.joins import lookup_side
+from duologue.common.tasks import Record, map_rows
+from duologue.common.workspace import materialize
 from duologue.functions import layout, registry
 from duologue.functions.aggregates import value_where
 from duologue.functions.spans import usable_spans
 from duologue.operators import media, takes
 from duologue.operators.catalog import SCOPE
-from duologue.operators.joins import lookup_side
 from duologue.operators.manifest import object_path, served_objects
 from duologue.sources import stores, transport
-from duologue.tasks import Record, map_rows
-from duologue.workspace import materialize
 
 TARGET_RATE = 16_000
 # Voice activity is decided every 10 ms.
@@ -30,6 +30,8 @@ LEVEL_BLOCK_FRAMES = TARGET_RATE // 100
 # Added to the mean square before the logarithm, so that silence reads as -100 dB.
 SILENCE_FLOOR = 1e-10
 
+_AudioFunction = Callable[[Wav, Record], Iterator[Record]]
+
 
 def scan_audio(store: DataFrame) -> DataFrame:
     """The format, length and level of every WAV file, or that it is not readable."""
@@ -72,9 +74,8 @@ def stereo_levels(store: DataFrame) -> DataFrame:
     Each take is reduced to one energy per block before the two meet, so no audio is shuffled.
     """
     wanted = takes.channels(takes.find_pairs(store), "interaction_key", path="take_{own}.path")
-    files = stores.bodies(_with_audio(wanted, store), "interaction_key", "channel")
     energies = _map_audio(
-        files,
+        _with_audio(wanted, store),
         _block_energies,
         "interaction_key string, channel int",
         "frames bigint, energies array<double>",
@@ -107,17 +108,14 @@ def speaker_bleed(store: DataFrame) -> DataFrame:
         for n in (0, 1)
     }
     wanted = takes.channels(
-        pairs.dropna(subset=["segments_0", "segments_1"]).withColumns(speech),
+        pairs.where("NOT has_bad_sidecar").withColumns(speech),
         "interaction_key",
         path="take_{own}.path",
         own="array(speech_{own}.start_ms, speech_{own}.end_ms)",
         partner="array(speech_{other}.start_ms, speech_{other}.end_ms)",
     )
-    files = stores.bodies(
-        _with_audio(wanted, store), "interaction_key", "channel", "own", "partner"
-    )
     energies = _map_audio(
-        files,
+        _with_audio(wanted, store),
         _solo_energies,
         "interaction_key string, channel int",
         "own_frames bigint, partner_frames bigint, own_energy double, partner_energy double",
@@ -166,11 +164,9 @@ def corpus_hours(entries: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def _with_audio(wanted: DataFrame, store: DataFrame) -> DataFrame:
+    """Give each row the ``body`` of the WAV file at its ``path``."""
     files = store.where(layout.has_extension("path", "wav"))
-    return files.join(lookup_side(materialize(wanted)), "path")
-
-
-_AudioFunction = Callable[[Wav, Record], Iterator[Record]]
+    return stores.bodies(files.join(lookup_side(materialize(wanted)), "path"), *wanted.columns)
 
 
 def _map_audio(files: DataFrame, function: _AudioFunction, kept: str, added: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.workspace import materialize
 from duologue.functions import layout, registry
 from duologue.functions.keys import DIGITS_ONLY_ID, compose_key, is_valid_key, vendor_of
 from duologue.functions.spans import is_usable, span_columns
@@ -16,7 +17,6 @@ from duologue.operators.manifest import RECORDING, object_set, registry_objects
 from duologue.operators.shards import BATCH, index_shards
 from duologue.sources import stores
 from duologue.sources.metadata import Metadata
-from duologue.workspace import materialize
 
 # The objects whose presence each catalog flag announces.
 FLAGGED_OBJECTS = {
@@ -35,13 +35,12 @@ def audit_flags(entries: DataFrame, store: DataFrame) -> DataFrame:
         f"('{flag}' AS flag, {flag} AS flag_value, bit_count(served & {mask}L) AS served_objects)"
         for flag, mask in FLAGGED_OBJECTS.items()
     )
+    problem = "IF(served_objects = 0, 'promised_absent', 'unflagged_present')"
     return (
         entries.join(present, RECORDING)
         .selectExpr("file_id", f"inline(array({claims}))")
         .where("(flag_value <=> 1) != (served_objects > 0)")
-        .selectExpr(
-            "*", "IF(served_objects = 0, 'promised_absent', 'unflagged_present') AS problem"
-        )
+        .withColumn("problem", F.expr(problem))
     )
 
 
@@ -100,15 +99,9 @@ def audit_metadata_keys(entries: DataFrame, metadata: Metadata) -> DataFrame:
     """The keys that would blank or multiply rows of the interaction table, or that nothing uses."""
     _, relationships, prompts, participants = clean_metadata(metadata)
     offered = (
-        _keyed_cells(
-            relationships, "relationships", compose_key("session"), "vendor_id", "session_id"
-        )
-        .union(_keyed_cells(prompts, "prompts", F.col("prompt_hash"), "prompt_hash"))
-        .union(
-            _keyed_cells(
-                participants, "participants", compose_key("person"), "vendor_id", "participant_id"
-            )
-        )
+        _keyed_cells("relationships", relationships, compose_key("session"))
+        .union(_keyed_cells("prompts", prompts, F.col("prompt_hash")))
+        .union(_keyed_cells("participants", participants, compose_key("person")))
         .where("key_text IS NOT NULL")
         .groupBy("source", "key_text")
         .agg(F.expr("count(*) AS metadata_rows"), F.expr("count(DISTINCT cells) AS versions"))
@@ -162,6 +155,5 @@ def vendor_quality(vad: DataFrame, faces: DataFrame, store: DataFrame) -> DataFr
     return joined.fillna(0, ["vad_lines", "frames", "takes"])
 
 
-def _keyed_cells(table: DataFrame, source: str, key: Column, *key_columns: str) -> DataFrame:
-    cells = table.select(key.alias("key_text"), "*").drop(*key_columns)
-    return cells.selectExpr(f"'{source}' AS source", "key_text", "array(*) AS cells")
+def _keyed_cells(source: str, table: DataFrame, key: Column) -> DataFrame:
+    return table.select(F.lit(source), key, F.array("*")).toDF("source", "key_text", "cells")

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable, arrays, documents
+from duologue.common.joins import fits_broadcast
+from duologue.common.staging import Staging, UnsafePath
+from duologue.common.tasks import Record, spread, write_rows
+from duologue.common.workspace import materialize
 from duologue.functions import registry
-from duologue.operators.joins import fits_broadcast
 from duologue.operators.manifest import RECORDING, object_path, registry_objects, served_objects
-from duologue.sinks.staging import Staging, UnsafePath
 from duologue.sources import stores, transport
-from duologue.tasks import Record, spread, write_rows
-from duologue.workspace import materialize
 
 _OUTCOME = (
     "file_id string, folder string, status string, problem string, wanted int, served int, "

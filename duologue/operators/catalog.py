@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.ordering import first_rows, number_rows
 from duologue.functions.aggregates import ordered_list, total
 from duologue.functions.cells import is_filled
 from duologue.functions.keys import KEY_COLUMNS, KEY_PATTERNS, is_valid_key, with_id_fields
 from duologue.functions.layout import folder_path, shard_of
-from duologue.operators.ordering import first_rows, number_rows
 
 SCOPE = ("label", "split")
 DEFAULT_LABEL = "improvised"

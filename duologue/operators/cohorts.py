@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.ordering import number_rows
 from duologue.functions.cells import percent_text, plain_decimal, withheld_to_null, zero_pad
 from duologue.functions.keys import compose_key
-from duologue.operators.ordering import number_rows
 
 TRAITS = ("extraversion", "agreeableness", "conscientiousness", "neuroticism", "openness")
 SCORE_COLUMNS = tuple(f"participant_{n}_{trait}_raw" for n in (1, 2) for trait in TRAITS)

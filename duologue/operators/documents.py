@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable
 from duologue.codecs.documents import as_number, as_text, decode_json
+from duologue.common.tasks import Record, map_rows
 from duologue.functions.aggregates import total
 from duologue.functions.documents import is_json_object, parse_json, typed_value
 from duologue.functions.spans import is_usable, span_columns
 from duologue.operators.manifest import served_objects
 from duologue.sources import stores, transport
-from duologue.tasks import Record, map_rows
 
 _MS_PER_HOUR = 3_600_000
 

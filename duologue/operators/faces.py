@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duologue.common.joins import lookup_side
+from duologue.common.ordering import look_back
+from duologue.common.workspace import materialize
 from duologue.functions.aggregates import pearson
 from duologue.functions.cells import finite, finite_sum
 from duologue.functions.keys import interaction_of, is_valid_key
 from duologue.functions.registry import FRAMES_PER_SECOND
 from duologue.operators import speech
-from duologue.operators.joins import lookup_side
-from duologue.operators.ordering import look_back
-from duologue.workspace import materialize
 
 # The categories of emotion_scores, in order.
 EMOTIONS = ("Anger", "Contempt", "Disgust", "Fear", "Happiness", "Neutral", "Sadness", "Surprise")

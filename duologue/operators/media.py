@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from duologue.codecs import Unreadable, arrays, documents
 from duologue.codecs.resampling import resampled_blocks
 from duologue.codecs.wav import Wav
+from duologue.common.joins import lookup_side
+from duologue.common.tasks import Record, map_rows, spread
+from duologue.common.workspace import materialize
 from duologue.functions import layout
-from duologue.operators.joins import lookup_side
 from duologue.sources import stores, transport
-from duologue.tasks import Record, map_rows, spread
-from duologue.workspace import materialize
 
 RECORDED_RATE = 48_000
 

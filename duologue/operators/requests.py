@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duologue.common.ordering import number_rows
 from duologue.functions.aggregates import ordered_list
 from duologue.functions.keys import FIELD_LETTERS, KEY_COLUMNS, KEY_PATTERNS, key_field
 from duologue.operators.catalog import DEFAULT_LABEL, DEFAULT_SPLIT, SCOPE, speaker_pairs
-from duologue.operators.ordering import number_rows
 
 # The columns on which a listed key meets the entries that it selects.
 SELECTOR = ["kind", "scope_label", "scope_split", "key_text"]

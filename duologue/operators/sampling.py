@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.ordering import first_rows
 from duologue.functions.aggregates import ordered_list
 from duologue.operators.catalog import SCOPE, leading_files, speaker_pairs
-from duologue.operators.ordering import first_rows
 
 DEFAULT_SEED = 42
 

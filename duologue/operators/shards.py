@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable
 from duologue.codecs.tar import Member, index_members
+from duologue.common.staging import Staging, UnsafePath
+from duologue.common.tasks import Record, map_rows, write_rows
 from duologue.functions import layout
 from duologue.functions.aggregates import total
 from duologue.operators import media
 from duologue.operators.catalog import SCOPE
 from duologue.operators.requests import of_kind
-from duologue.sinks.staging import Staging, UnsafePath
 from duologue.sources import stores, transport
-from duologue.tasks import Record, map_rows, write_rows
 
 BATCH = [*SCOPE, "batch_idx"]
 SHARD = [*BATCH, "archive_idx"]
@@ -133,7 +133,7 @@ def scan_samples(
 
 def unsound_shards(scan: DataFrame) -> DataFrame:
     """The shards that a scan had to pass over, and why."""
-    return scan.where("problem IS NOT NULL").select("shard_path", "problem")
+    return scan.where("problem IS NOT NULL").select("shard_path", "problem", "can_retry")
 
 
 def extract_shards(shards: DataFrame, target: str) -> DataFrame:
@@ -182,18 +182,18 @@ def _unpacked_path() -> Column:
 
 
 def _scan(shards: DataFrame, read: _ShardReader, fields: str) -> DataFrame:
-    schema = f"shard_path string, is_shard boolean, problem string, {fields}"
+    schema = f"shard_path string, is_shard boolean, {transport.PROBLEM}, {fields}"
     return map_rows(stores.bodies(shards, "path"), partial(_scan_shard, read=read), schema)
 
 
 def _scan_shard(row: Record, read: _ShardReader) -> Iterator[Record]:
-    members, problem = [], None
+    members, problem = [], {}
     try:
         with transport.open_body(row["body"]) as stream:
             members = index_members(stream)
     except (transport.FetchError, Unreadable) as error:
-        problem = str(error)
-    yield {"shard_path": row["path"], "is_shard": True, "problem": problem}
+        problem = transport.describe_problem(error)
+    yield {"shard_path": row["path"], "is_shard": True, **problem}
     for result in read(row["body"], members):
         yield {"shard_path": row["path"], "is_shard": False, **result}
 

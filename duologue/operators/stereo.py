@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 from duologue.codecs import Unreadable
 from duologue.codecs.resampling import resampled_blocks, resampled_length
 from duologue.codecs.wav import Wav, encode_header, quantize
+from duologue.common.joins import lookup_side
+from duologue.common.ordering import number_rows
+from duologue.common.staging import Staging, UnsafePath
+from duologue.common.tasks import Record, spread, write_rows
+from duologue.common.workspace import materialize
 from duologue.functions import layout
 from duologue.operators import takes
 from duologue.operators.audio import TARGET_RATE
-from duologue.operators.joins import lookup_side
-from duologue.operators.ordering import number_rows
 from duologue.sinks.exports import csv_line
-from duologue.sinks.staging import Staging, UnsafePath
 from duologue.sources import stores, transport
-from duologue.tasks import Record, spread, write_rows
-from duologue.workspace import materialize
 
 PAIR = ["corpus", "interaction_key"]
 # The columns of channel_map.csv.
@@ -41,7 +41,7 @@ CHANNEL_MAP = (
 )
 
 _MIXED = (
-    "corpus string, interaction_key string, problem string, frames bigint, "
+    f"corpus string, interaction_key string, {transport.PROBLEM}, frames bigint, "
     "rms_0 double, rms_1 double"
 )
 
@@ -53,7 +53,7 @@ def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target:
     is null for a written pair. A pair with an unreadable take or a bad sidecar leaves no file.
     """
     pairs = materialize(takes.with_segments(pairs, sidecars))
-    ready = pairs.dropna(subset=["segments_0", "segments_1"])
+    ready = pairs.where("NOT has_bad_sidecar")
     wanted = lookup_side(takes.channels(ready, *PAIR, path="take_{own}.path"))
     files = audio.where(layout.has_extension("path", "wav")).select("path", stores.body(audio))
     voice_activity = spread(ready.select(*PAIR, takes.vad_document().alias("vad")), *PAIR)
@@ -71,8 +71,11 @@ def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target:
             "size(segments_{n}) AS segments_{n}",
         )
     ]
-    problem = "IF(segments_0 IS NULL OR segments_1 IS NULL, 'bad sidecar', problem) AS problem"
-    return pairs.join(mixed, PAIR, "left").selectExpr(*PAIR, problem, "frames", *per_channel)
+    problem = """CASE WHEN has_bad_sidecar THEN 'bad sidecar'
+                      WHEN frames IS NULL THEN coalesce(problem, 'both takes have gone') END"""
+    return pairs.join(mixed, PAIR, "left").selectExpr(
+        *PAIR, f"{problem} AS problem", "can_retry", "frames", *per_channel
+    )
 
 
 def write_channel_maps(
@@ -106,7 +109,7 @@ def _write_pair(channels: Iterator[Record], staging: Staging) -> Iterator[Record
         staging.publish()
     except (Unreadable, UnsafePath, transport.FetchError) as problem:
         staging.discard()
-        outcome = {"problem": f"unreadable take: {problem}"}
+        outcome = transport.describe_problem(problem)
     yield {"corpus": corpus, "interaction_key": key, **outcome}
 
 

@@ -125,7 +125,7 @@ def beside(path: str, extension: str) -> Column:
 
 
 def with_segments(pairs: DataFrame, sidecars: DataFrame) -> DataFrame:
-    """Add ``segments_0`` and ``segments_1``: empty without a sidecar, and null if it is bad."""
+    """Add ``segments_0`` and ``segments_1``, empty without a sidecar, and ``has_bad_sidecar``."""
     found = sidecars.selectExpr("path AS sidecar", "segments").hint("merge")
     segments = f"IF(sidecar IS NULL, CAST(array() AS {_SEGMENTS}), segments)"
     return (
@@ -133,6 +133,7 @@ def with_segments(pairs: DataFrame, sidecars: DataFrame) -> DataFrame:
         .join(found, beside("path", "json") == F.col("sidecar"), "left")
         .groupBy(pairs.columns)
         .agg(*(value_where(segments, f"channel = {n}").alias(f"segments_{n}") for n in (0, 1)))
+        .withColumn("has_bad_sidecar", F.expr("segments_0 IS NULL OR segments_1 IS NULL"))
     )
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable, arrays
+from duologue.common.tasks import Record, map_rows, spread
 from duologue.functions.aggregates import value_where
 from duologue.functions.registry import TENSOR_GROUPS
 from duologue.operators.manifest import RECORDING, served_objects
 from duologue.sources import stores, transport
-from duologue.tasks import Record, map_rows, spread
 
 
 def load_tensor(body: transport.Body) -> np.ndarray | None:

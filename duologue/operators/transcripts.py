@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.ordering import look_back, sorted_blocks
+from duologue.common.workspace import materialize
 from duologue.functions.aggregates import ordered_list
 from duologue.functions.keys import interaction_of
 from duologue.operators import speech
-from duologue.operators.ordering import look_back, sorted_blocks
-from duologue.workspace import materialize
 
 # Spans are matched within cells of this length, so each meets only its neighbours.
 CELL_MS = 8_000

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.ordering import look_back
+from duologue.common.workspace import materialize
 from duologue.functions.aggregates import pearson, value_at_rank
 from duologue.functions.keys import interaction_of, person_of
 from duologue.functions.spans import TIME_LIMIT_MS
 from duologue.operators import speech
 from duologue.operators.cohorts import TRAITS, trait_scores
-from duologue.operators.ordering import look_back
-from duologue.workspace import materialize
 
 # A conversation is swept in parts of this length. Stretches are disjoint, so a part has few.
 PART_MS = 600_000

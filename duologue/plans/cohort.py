@@ -7,11 +7,11 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duologue.common.workspace import materialize
 from duologue.operators import cohorts
 from duologue.operators.interactions import INTERACTION, interaction_table
 from duologue.sinks.exports import write_csv, write_json_items
 from duologue.sources.metadata import Metadata, read_text_csv
-from duologue.workspace import materialize
 
 # The member names of the report file, and the share that each one holds.
 REPORT_SHARES = {

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.workspace import materialize
 from duologue.functions import registry
 from duologue.operators import bundles, catalog
 from duologue.operators.manifest import RECORDING
 from duologue.operators.requests import SELECTOR, listed_keys, selectable, unmatched_keys
 from duologue.sinks.exports import write_reports
 from duologue.sources.stores import Source
-from duologue.workspace import materialize
 
 # Audio, transcript and voice activity: all that the stereo corpus needs.
 SPEECH_OBJECTS = registry.choose_objects(include_video=False, feature_groups=["metadata"])

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.workspace import materialize
 from duologue.functions import registry
 from duologue.operators import bundles
 from duologue.operators.manifest import RECORDING, object_set, served_objects
 from duologue.sinks.keyed_table import KeyedTable
-from duologue.workspace import materialize
 
 # Per recording: fingerprints of the objects last tried and of the media last stored, and the size
 # of the bundle that is there now.

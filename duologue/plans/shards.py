@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import lookup_side
+from duologue.common.workspace import materialize
 from duologue.operators import shards
-from duologue.operators.joins import lookup_side
 from duologue.sinks.exports import write_reports
 from duologue.sources import stores
-from duologue.workspace import materialize
 
 
 def ingest_shards(
@@ -30,8 +30,10 @@ def ingest_shards(
     if existing is None:
         existing = stores.file_tree(wanted.sparkSession, target)
     if extract:
+        transfer, success = shards.extract_shards, "extracted"
         done = shards.occupied_shards(existing)
     else:
+        transfer, success = shards.copy_shards, "copied"
         done = existing.selectExpr("path AS shard_path")
     plan = materialize(wanted.join(done.withColumn("is_done", F.lit(True)), "shard_path", "left"))
 
@@ -40,22 +42,18 @@ def ingest_shards(
         tars = stores.addressed(pending, source)
     else:
         tars = source.join(lookup_side(pending), "path", "left_semi")
-    transfer = shards.extract_shards if extract else shards.copy_shards
     transfers = transfer(tars, target).withColumn("members", F.expr("bigint(size(member_names))"))
 
     status = f"""CASE WHEN is_done THEN 'skipped' WHEN members IS NULL THEN 'missing'
-                      WHEN problem IS NOT NULL THEN 'error'
-                      ELSE '{"extracted" if extract else "copied"}' END"""
+                      WHEN problem IS NOT NULL THEN 'error' ELSE '{success}' END"""
     outcomes = materialize(
         plan.join(materialize(transfers.drop("member_names")), "shard_path", "left")
         .withColumn("status", F.expr(status))
         .fillna(0, ["members", "member_bytes"])
         .drop("is_done")
     )
-    failed = outcomes.where("status IN ('missing', 'error')").select(
-        "shard_path", "status", "problem"
-    )
-    write_reports(report_dir, failed_shards=failed)
+    failed = outcomes.where("status IN ('missing', 'error')")
+    write_reports(report_dir, failed_shards=failed.select("shard_path", "status", "problem"))
     return outcomes
 
 

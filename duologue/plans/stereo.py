@@ -7,20 +7,29 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import lookup_side
+from duologue.common.workspace import materialize
 from duologue.functions import layout
 from duologue.operators import catalog, shards, stereo, takes
-from duologue.operators.joins import lookup_side
 from duologue.plans import cohort, ingest
 from duologue.sinks.exports import write_reports
 from duologue.sinks.files import write_files
 from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources import stores
 from duologue.sources.metadata import Metadata, read_requests
-from duologue.workspace import materialize
+
+
+class _Wave(NamedTuple):
+    """What came of mixing some batches."""
+
+    unsound_shards: DataFrame
+    interactions: DataFrame
+    outcomes: DataFrame
 
 
 def preprocess_pairs(
@@ -42,11 +51,10 @@ def preprocess_pairs(
 def merge_voice_activity(store: DataFrame, target: str, report_dir: str) -> DataFrame:
     """Write only the ``vad`` files, and return each written pair's ``segments`` per channel."""
     pairs = materialize(takes.with_segments(takes.find_pairs(store), takes.read_sidecars(store)))
-    is_bad = "segments_0 IS NULL OR segments_1 IS NULL"
-    good = pairs.where(f"NOT ({is_bad})")
+    good = pairs.where("NOT has_bad_sidecar")
     path = F.expr("concat('vad/', interaction_key, '.json') AS path")
     write_files(good.select(path, takes.vad_document().alias("content")), target)
-    write_reports(report_dir, bad_sidecars=pairs.where(is_bad).select("interaction_key"))
+    write_reports(report_dir, bad_sidecars=pairs.where("has_bad_sidecar").select("interaction_key"))
     return takes.channels(
         good,
         "interaction_key",
@@ -62,12 +70,12 @@ def shards_to_stereo(
 
     Nothing is unpacked. Batches go in waves of about ``wave_bytes``, each large enough to fill
     the cluster. After a wave, ``state_dir`` records its batches, which a restart then skips
-    unless their shards have changed.
+    unless their shards have changed or a transfer failed.
     """
     finished = KeyedTable(tars.sparkSession, state_dir, ["corpus"])
     tars = tars.withColumn("corpus", _batch_folder("path"))
     batches = tars.groupBy("corpus").agg(
-        F.expr("bit_xor(xxhash64(path, size_bytes)) AS contents"),
+        F.expr("bit_xor(xxhash64(path, size_bytes, published_at)) AS contents"),
         F.expr("sum(size_bytes) AS bytes"),
     )
     done = finished.read("corpus string, contents bigint")
@@ -78,12 +86,12 @@ def shards_to_stereo(
     results = []
     for wave in range(waves):
         corpora = pending.where(F.col("wave") == wave)
-        in_wave = tars.join(lookup_side(corpora.select("corpus")), "corpus", "left_semi")
-        results.append(_mix_batches(in_wave, corpora, target))
-        finished.upsert(corpora.select(done.columns))
-    unsound, found, outcomes = (reduce(DataFrame.union, parts) for parts in zip(*results))
-    _report(found, outcomes, report_dir, unsound_shards=unsound)
-    return outcomes
+        results.append(_mix_batches(tars, corpora, target))
+        closed = corpora.join(_interrupted_batches(results[-1]), "corpus", "left_anti")
+        finished.upsert(closed.select(done.columns))
+    run = _Wave(*(reduce(DataFrame.union, parts) for parts in zip(*results)))
+    _report(run.interactions, run.outcomes, report_dir, unsound_shards=run.unsound_shards)
+    return run.outcomes
 
 
 def cohort_to_stereo(metadata: Metadata, source: stores.Source, folder: str) -> DataFrame:
@@ -122,10 +130,13 @@ def _batch_folder(shard_path: str) -> Column:
     return F.regexp_extract(shard_path, "(?s)^.*/", 0)
 
 
-def _mix_batches(
-    tars: DataFrame, corpora: DataFrame, target: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Build the corpora of some batches; return their unsound shards, takes and outcomes."""
+def _interrupted_batches(wave: _Wave) -> DataFrame:
+    by_shard = wave.unsound_shards.where("can_retry").select(_batch_folder("shard_path"))
+    return wave.outcomes.where("can_retry").select("corpus").union(by_shard)
+
+
+def _mix_batches(tars: DataFrame, corpora: DataFrame, target: str) -> _Wave:
+    tars = tars.join(lookup_side(corpora.select("corpus")), "corpus", "left_semi")
     # A first pass lists the members and parses the sidecars; it keeps none of their bytes.
     members = takes.parse_sidecars(shards.member_store(tars, loaded=["json"]))
     index = materialize(members.withColumn("corpus", _batch_folder("shard_path")))
@@ -138,7 +149,7 @@ def _mix_batches(
         outcomes = outcomes.join(homes, f"path_{n}")
     outcomes = materialize(outcomes)
     stereo.write_channel_maps(outcomes, corpora, target)
-    return shards.unsound_shards(index), found, outcomes
+    return _Wave(shards.unsound_shards(index), found, outcomes)
 
 
 def _report(found: DataFrame, outcomes: DataFrame, report_dir: str, **more: DataFrame) -> None:

@@ -7,12 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duologue.common.workspace import materialize
 from duologue.operators import bundles, catalog, sampling
 from duologue.plans import ingest
 from duologue.plans.refresh import refresh_bundles
 from duologue.queries.inputs import new_folders, read_entries
 from duologue.sources.tables import read_table
-from duologue.workspace import materialize
 
 SECOND_QUARTER = datetime(2025, 4, 1, tzinfo=timezone.utc)
 

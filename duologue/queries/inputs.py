@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duologue.common.workspace import scratch_folder
 from duologue.operators import catalog, cohorts, interactions, speech, turns
 from duologue.sources.metadata import read_metadata_tables
 from duologue.sources.tables import read_table
-from duologue.workspace import scratch_folder
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duologue.common.workspace import materialize
 from duologue.models import dominance, face_codebook, pose, speech_timing
 from duologue.queries.inputs import new_folders, read_entries, read_timeline
 from duologue.sources.tables import read_table
-from duologue.workspace import materialize
 
 
 def talk_dominance_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duologue.sinks.staging import Staging
-from duologue.workspace import qualify
+from duologue.common.staging import Staging
+from duologue.common.workspace import qualify
 
 _PART = re.compile(r"part-([0-9]+)\b.*")
 _EXPORTED_PART = re.compile(r"part-[0-9]+\.csv")

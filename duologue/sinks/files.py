@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duologue.sinks.staging import Staging
-from duologue.tasks import Record, spread, write_rows
-from duologue.workspace import materialize
+from duologue.common.staging import Staging
+from duologue.common.tasks import Record, spread, write_rows
+from duologue.common.workspace import materialize
 
 
 def write_files(files: DataFrame, target: str) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duologue.operators.ordering import first_rows
-from duologue.sinks.staging import write_file
+from duologue.common.ordering import first_rows
+from duologue.common.staging import write_file
+from duologue.common.workspace import qualify
 from duologue.sources.transport import ObjectMissing, read_body
-from duologue.workspace import qualify
 
 _POINTER = "_current.json"
 

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duologue.common.ordering import number_rows
+from duologue.common.workspace import qualify
 from duologue.functions.cells import blanks_to_null
 from duologue.functions.documents import is_json, parse_json
-from duologue.operators.ordering import number_rows
 from duologue.sources.tables import CATALOG_COLUMNS, SCHEMAS, read_table
-from duologue.workspace import qualify
 
 
 class MetadataError(ValueError):
@@ -93,8 +93,8 @@ def read_catalog_csv(spark: SparkSession, location: str) -> DataFrame:
 def read_key_lists(spark: SparkSession, location: str) -> DataFrame:
     """Read JSON files that each hold one array of keys, as ``list_file`` and ``key_list``.
 
-    Folders named like ``label=naturalistic/split=test`` give the lists below them their
-    ``label`` and ``split``; elsewhere these are null. A file that is no array fails the job.
+    Folders named like ``label=naturalistic/split=test`` add the columns ``label`` and ``split``.
+    A file that is no array fails the job.
     """
     location = qualify(spark, location)
     try:
@@ -103,16 +103,15 @@ def read_key_lists(spark: SparkSession, location: str) -> DataFrame:
         raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
     scope = [name for name in ("label", "split") if name in files.columns]
     if scope:
+        # Declared, so that a folder name of digits is not taken for a number.
         as_text = ", ".join(f"{name} string" for name in ("value", *scope))
         files = spark.read.schema(as_text).text(location, wholetext=True)
-    name = F.col("_metadata.file_path")
+    path = F.col("_metadata.file_path")
     keys = F.coalesce(
         F.when(is_json("value"), parse_json("value", "array<string>")),
-        F.raise_error(F.concat(name, F.lit(" is not a JSON array"))),
+        F.raise_error(F.concat(path, F.lit(" is not a JSON array"))),
     )
-    listed = files.select(name.alias("list_file"), keys.alias("key_list"), *scope)
-    absent = {name: F.lit(None).cast("string") for name in ("label", "split") if name not in scope}
-    return listed.withColumns(absent) if absent else listed
+    return files.select(path.alias("list_file"), keys.alias("key_list"), *scope)
 
 
 def read_requests(spark: SparkSession, location: str, kind: str, **fields: object) -> DataFrame:

@@ -16,11 +16,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duologue.filesystem import STAGING_PREFIX, is_web, path_of, resolve
+from duologue.common.filesystem import STAGING_PREFIX, is_web, path_of, resolve
+from duologue.common.tasks import Record, map_rows, spread
+from duologue.common.workspace import materialize, qualify
 from duologue.sources import transport
 from duologue.sources.tables import ANY_AGE
-from duologue.tasks import Record, map_rows, spread
-from duologue.workspace import materialize, qualify
 
 # Where objects are fetched from: a store, or the base location that their paths are relative to.
 Source = DataFrame | str

@@ -17,7 +17,7 @@ from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
-from duologue.filesystem import is_web, resolve
+from duologue.common.filesystem import is_web, resolve
 
 Body = bytes | str | None
 Result = TypeVar("Result")
@@ -27,6 +27,8 @@ MISSING_STATUSES = (403, 404)
 TIMEOUT_SECONDS = 10
 RETRY_PAUSES_SECONDS = (0.5, 2.0)
 
+PROBLEM = "problem string, can_retry boolean"
+
 _BLOCK_BYTES = 4 << 20
 _RANGE = re.compile(r"(.*)#bytes=([0-9]+)\+([0-9]+)", re.DOTALL)
 
@@ -47,6 +49,11 @@ class TransferFailed(FetchError):
     """The store may have the object but did not deliver it."""
 
 
+def describe_problem(error: Exception) -> dict[str, object]:
+    """The ``PROBLEM`` fields for an error. Only a failed transfer may go better another time."""
+    return {"problem": str(error), "can_retry": isinstance(error, TransferFailed)}
+
+
 def slice_body(body: bytes | str, offset: int, size: int) -> bytes | str:
     """The body of a file that lies inside another one."""
     if isinstance(body, bytes):

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duologue.common.tasks import PARTITIONS_SETTING, task_count
+from duologue.common.workspace import qualify
 from duologue.sinks.keyed_table import KeyedTable
-from duologue.tasks import PARTITIONS_SETTING, task_count
-from duologue.workspace import qualify
 
 
 def append_rows(

@@ -10,6 +10,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from duologue.cli import main
 from duologue.operators import audio, cohorts, manifest, media, shards
@@ -19,9 +20,9 @@ from duologue.plans.refresh import refresh_bundles
 from duologue.plans.shards import read_samples
 from duologue.sources import stores
 from tests.support import plain
-from tests.support.builders import jsonl, noise, npy, npz, segments, sidecar, tar, wav
+from tests.support.builders import jsonl, noise, npy, npz, segments, sidecar, stored, tar, wav
 from tests.support.compare import read_report, tuples_of
-from tests.support.corpus import read_tree, write_tree
+from tests.support.corpus import frame, read_tree, write_tree
 
 KEY = "V00_S0001_I07"
 LEFT, RIGHT, BROKEN = f"{KEY}_P1", f"{KEY}_P2A", "V00_S0001_I08_P1"
@@ -266,6 +267,13 @@ def test_batches_are_mixed_straight_from_shards_once(spark, site):
     assert _stamps(site / "stereo" / SCOPE / "0003") == before
 
 
+def test_a_batch_with_a_failed_transfer_is_tried_again(spark, site):
+    tars = frame(spark, "shard_archives", stored(read_tree(site / "tars")))
+    lost = tars.withColumn("content", F.expr(f"IF(path = '{FOLDERS[LEFT]}.tar', NULL, content)"))
+    pairs = [stereo.shards_to_stereo(s, "stereo", "state", "reports").count() for s in (lost, tars)]
+    assert pairs == [0, 1]
+
+
 def test_one_command_runs_all_four_stages(run, site):
     assert run("cohort-to-stereo --metadata csv --source store --output all") == 0
     _check_stereo_corpus(site / "all/stereo")

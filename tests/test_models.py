@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from duologue.common.workspace import materialize
 from duologue.models import face_codebook, pose, speech_timing
 from duologue.operators import catalog, speech, turns
-from duologue.workspace import materialize
 from tests.support.builders import catalog_rows, npy, stored
 from tests.support.compare import tuples_of
 from tests.support.corpus import frame

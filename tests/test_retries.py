@@ -7,10 +7,10 @@ import os
 import pytest
 from pyspark import TaskContext
 
-from duologue import tasks
+from duologue.common import tasks
+from duologue.common.staging import Staging
 from duologue.operators import bundles, catalog, shards
 from duologue.plans import stereo
-from duologue.sinks.staging import Staging
 from duologue.sources import stores
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, tuples_of

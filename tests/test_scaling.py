@@ -9,7 +9,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from duologue.operators import acquaintance, bundles, catalog, ordering, stereo
+from duologue.common import ordering
+from duologue.operators import acquaintance, bundles, catalog, stereo
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries

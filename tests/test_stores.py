@@ -6,9 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from duologue.common.workspace import materialize
 from duologue.operators import audio, audits, catalog, documents, local_tree, media, shards, tensors
 from duologue.sources.stores import file_tree
-from duologue.workspace import materialize
 from tests.support.awkward import awkward_tables
 from tests.support.builders import stored
 from tests.support.compare import assert_same_rows, rows_of
