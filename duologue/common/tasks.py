@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duologue.common.staging import Staging
-from duologue.common.workspace import qualify, ship_package
+from duologue.common.workspace import is_local, qualify, ship_package
 
 Record = dict[str, Any]
 
@@ -26,10 +26,8 @@ _BATCH_BYTES = 16 << 20
 
 def task_count(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, but at least one per core."""
-    context = spark.sparkContext
-    unless_set = "1" if context.master.startswith("local") else "200"
-    configured = int(spark.conf.get(PARTITIONS_SETTING, unless_set))
-    return max(configured, context.defaultParallelism)
+    configured = int(spark.conf.get(PARTITIONS_SETTING, "1" if is_local(spark) else "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

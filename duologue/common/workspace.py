@@ -5,19 +5,28 @@ from __future__ import annotations
 import io
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import duologue
 from duologue.common.filesystem import path_of, scheme_of
 from duologue.common.staging import write_file
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PACKAGE = Path(duologue.__file__).absolute().parent
+_shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """Spell a location so that Spark and Python tasks agree on the place it means."""
     location = os.fspath(location).rstrip("/")
@@ -40,7 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or path_of(configured).rstrip("/") + "/" not in current:
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="duologue-"))
     return context.getCheckpointDir()
@@ -60,14 +69,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it already came as an archive."""
     context = spark.sparkContext
-    package = Path(__file__).parent
-    if context.applicationId in _shipped_to or not package.is_dir():
-        return
+    with _shipping:
+        if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
+            return
+        if is_local(spark):
+            known = filter(None, [context.environment.get("PYTHONPATH"), str(_PACKAGE.parent)])
+            context.environment["PYTHONPATH"] = os.pathsep.join(known)
+        else:
+            location = scratch_folder(spark, _PACKAGE.name) + ".zip"
+            write_file(location, package_archive())
+            context.addPyFile(location)
+        _shipped_to.add(context.applicationId)
+
+
+def package_archive() -> bytes:
+    """This package's modules as a zip file that Python can import from."""
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = scratch_folder(spark, package.name) + ".zip"
-    write_file(location, packed.getvalue())
-    context.addPyFile(location)
-    _shipped_to.add(context.applicationId)
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return packed.getvalue()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import contextlib
 import os
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tests.support.corpus import Corpus, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         # The second number allows a task to be tried again.
         "spark.master": "local[*,2]",
@@ -20,7 +21,9 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
     settings |= dict(pair.split("=", 1) for pair in os.environ.get("TEST_SETTINGS", "").split())
-    session = local_session(settings=settings)
+    # Started elsewhere, tasks cannot find the package in their working directory by accident.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
