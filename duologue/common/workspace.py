@@ -66,6 +66,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """The same by way of Parquet, for rows that are far larger than their plan suggests.
+
+    A checkpoint keeps the plan's size estimate. Spark would broadcast a listing of millions of
+    files because it grew from one row, whereas it knows the true size of a table.
+    """
+    location = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it already came as an archive."""
     context = spark.sparkContext

@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.workspace import materialize
+from duologue.common.workspace import materialize, materialize_as_table
 from duologue.functions import layout, registry
 from duologue.functions.keys import DIGITS_ONLY_ID, compose_key, is_valid_key, vendor_of
 from duologue.functions.spans import is_usable, span_columns
 from duologue.operators import media, takes
 from duologue.operators.interactions import clean_metadata
 from duologue.operators.manifest import RECORDING, object_set, registry_objects
+from duologue.operators.series import row_masks
 from duologue.operators.shards import BATCH, index_shards
 from duologue.sources import stores
 from duologue.sources.metadata import Metadata
@@ -46,7 +47,7 @@ def audit_flags(entries: DataFrame, store: DataFrame) -> DataFrame:
 
 def reconcile_shards(shards: DataFrame, entries: DataFrame) -> DataFrame:
     """What each sound shard holds, against what the catalog places in it."""
-    index = materialize(index_shards(shards).where("problem IS NULL"))
+    index = materialize_as_table(index_shards(shards).where("problem IS NULL"))
     sound = index.where("is_shard").select("shard_path")
     held = index.select("shard_path", layout.name_head("member").alias("file_id"))
     bundle_files = index.where(layout.has_extension("member", *layout.BUNDLE_EXTENSIONS)).select(
@@ -76,8 +77,10 @@ def reconcile_shards(shards: DataFrame, entries: DataFrame) -> DataFrame:
 
 def audit_batches(entries: DataFrame) -> DataFrame:
     """Whether each batch holds whole interactions, and how many of its pairs span two shards."""
-    places = entries.groupBy("interaction_key", *BATCH).agg(
-        F.expr("count(*) AS files"), F.expr("min(archive_idx) = max(archive_idx) AS one_shard")
+    places = materialize(
+        entries.groupBy("interaction_key", *BATCH).agg(
+            F.expr("count(*) AS files"), F.expr("min(archive_idx) = max(archive_idx) AS one_shard")
+        )
     )
     homes = places.groupBy("interaction_key").agg(F.expr("sum(files) AS all_files"))
     return (
@@ -125,27 +128,19 @@ def audit_metadata_keys(entries: DataFrame, metadata: Metadata) -> DataFrame:
 
 def vendor_quality(vad: DataFrame, faces: DataFrame, store: DataFrame) -> DataFrame:
     """Each recording site's share of damaged time stamps, untracked frames and off-spec audio."""
-    lines = (
-        vad.where(is_valid_key("file_id"))
-        .withColumns(span_columns())
-        .select("file_id", "pos", is_usable().alias("is_good"))
-        .distinct()
-    )
-    frames = (
-        faces.where(is_valid_key("file_id"))
-        .selectExpr("file_id", "frame_idx", "is_valid AS is_good")
-        .distinct()
-    )
+    lines = row_masks(vad.withColumns(span_columns()), "pos", is_usable())
+    frames = row_masks(faces, "frame_idx", F.col("is_valid"))
     audio = media.describe_files(takes.take_files(store, "wav"), "wav").select(
         F.regexp_extract(layout.file_name("path"), DIGITS_ONLY_ID, 0).alias("file_id"),
-        F.expr(f"channels = 1 AND sample_rate = {media.RECORDED_RATE} AS is_good"),
+        F.expr("1 AS present"),
+        F.expr(f"int(channels <=> 1 AND sample_rate <=> {media.RECORDED_RATE}) AS good"),
     )
     shares = [
-        rows.groupBy(vendor_of("file_id").alias("vendor_id")).agg(
-            F.expr(f"count(*) AS {count}"),
-            F.expr(f"count_if(is_good IS NOT TRUE) / count(*) AS {share}"),
+        masks.groupBy(vendor_of("file_id").alias("vendor_id")).agg(
+            F.expr(f"sum(bit_count(present)) AS {count}"),
+            F.expr(f"sum(bit_count(present & ~good)) / sum(bit_count(present)) AS {share}"),
         )
-        for rows, count, share in (
+        for masks, count, share in (
             (lines, "vad_lines", "bad_span_share"),
             (frames, "frames", "bad_frame_share"),
             (audio, "takes", "off_spec_share"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.ordering import first_rows, number_rows
+from duologue.common.workspace import materialize
 from duologue.functions.aggregates import ordered_list, total
 from duologue.functions.cells import is_filled
 from duologue.functions.keys import KEY_COLUMNS, KEY_PATTERNS, is_valid_key, with_id_fields
@@ -157,19 +158,26 @@ def corpus_counts(entries: DataFrame) -> DataFrame:
     Interactions nest in sessions and people in vendors, so each level adds up the one below;
     only the people of a vendor, who span sessions, need a count of their own.
     """
-    sessions = entries.groupBy("vendor_id", "session_key").agg(
-        F.expr("1L AS vendors"),
-        F.expr("1L AS sessions"),
-        F.expr("count(DISTINCT interaction_id) AS interactions"),
-        F.expr("count(DISTINCT participant_id) AS persons"),
-        F.expr("count(*) AS recordings"),
+    vendor, session, prompt, person = "vendor_id", "session_key", "interaction_id", "participant_id"
+    distinct = [[vendor, session, prompt], [vendor, session, person], [vendor, person]]
+    # The row without a session holds the vendor's number of people.
+    tallies = materialize(
+        entries.groupingSets(distinct, vendor, session, prompt, person)
+        .agg(F.expr("count(*) AS files"))
+        .groupBy(vendor, session)
+        .agg(
+            F.expr(f"count({prompt}) AS interactions"),
+            F.expr(f"count({person}) AS persons"),
+            F.expr(f"sum(IF({prompt} IS NULL, 0, files)) AS recordings"),
+        )
     )
-    people = entries.groupBy("vendor_id").agg(F.expr("count(DISTINCT participant_id) AS persons"))
-    additive = [total(name).alias(name) for name in ("sessions", "interactions", "recordings")]
-    vendors = (
-        sessions.groupBy("vendor_id")
-        .agg(F.expr("1L AS vendors"), *additive)
-        .join(people, "vendor_id")
+    sessions = tallies.dropna().selectExpr("*", "1L AS vendors", "1L AS sessions")
+    vendors = tallies.groupBy(vendor).agg(
+        F.expr("1L AS vendors"),
+        F.expr(f"count({session}) AS sessions"),
+        F.expr("sum(interactions) AS interactions"),
+        F.expr(f"sum(IF({session} IS NULL, persons, 0)) AS persons"),
+        F.expr("sum(recordings) AS recordings"),
     )
     counts = ("vendors", "sessions", "interactions", "persons", "recordings")
     corpus = vendors.agg(*(total(name).alias(name) for name in counts))

@@ -17,12 +17,13 @@ from duologue.functions.cells import finite, finite_sum
 from duologue.functions.keys import interaction_of, is_valid_key
 from duologue.functions.registry import FRAMES_PER_SECOND
 from duologue.operators import speech
+from duologue.operators.series import WORD_BITS, row_masks
 
 # The categories of emotion_scores, in order.
 EMOTIONS = ("Anger", "Contempt", "Disgust", "Fear", "Happiness", "Neutral", "Sadness", "Surprise")
 ACTION_UNITS = 24
 
-_GAP_BLOCK_FRAMES = 1 << 15
+_GAP_BLOCK_WORDS = 512
 _LAG_BLOCK_FRAMES = 32
 
 
@@ -61,19 +62,27 @@ def emotion_summary(faces: DataFrame) -> DataFrame:
 def tracking_gaps(faces: DataFrame) -> DataFrame:
     """The runs of indices without a good frame, up to each recording's last row.
 
-    Absent indices are never generated: the rows that follow the same good frame describe one run.
+    Absent indices are never generated, and good frames between good frames are left out. Of the
+    rest, those that follow the same good frame describe one run.
     """
+    surrounded = "good & shiftleft(good, 1) & shiftrightunsigned(good, 1)"
+    words = materialize(row_masks(faces.where("frame_idx >= 0"), "frame_idx", F.col("is_valid")))
     frames = (
-        faces.where(is_valid_key("file_id") & (F.col("frame_idx") >= 0))
-        .selectExpr("file_id", "frame_idx", "is_valid IS TRUE AS is_good")
-        .distinct()
-        .withColumn("block", F.expr(f"frame_idx DIV {_GAP_BLOCK_FRAMES}"))
+        words.withColumn("bit", F.expr(f"explode(sequence(0, {WORD_BITS - 1}))"))
+        .where(f"bit_get(present & ~({surrounded}), bit) = 1")
+        .selectExpr(
+            "file_id",
+            f"word DIV {_GAP_BLOCK_WORDS} AS block",
+            f"int(word * {WORD_BITS} + bit) AS frame_idx",
+            "bit_get(good, bit) = 1 AS is_good",
+            "bit_get(good & shiftleft(good, 1), bit) = 1 AS stays_good",
+        )
     )
     last_good = {"last_good": F.expr("IF(is_good, frame_idx, NULL)")}
     return (
         look_back(frames, ["file_id"], "block", ["frame_idx"], maxima=last_good)
         .withColumn("first_frame", F.expr("zeroifnull(last_good + 1)"))
-        .where("NOT is_good OR first_frame < frame_idx")
+        .where("NOT stays_good AND (NOT is_good OR first_frame < frame_idx)")
         .groupBy("file_id", "first_frame")
         .agg(
             F.expr("max(frame_idx - int(is_good)) AS last_frame"),
@@ -109,7 +118,7 @@ def expression_by_speech_state(faces: DataFrame, vad: DataFrame) -> DataFrame:
                     WHEN IF(channel = 0, talks_0, talks_1) THEN 'speaking'
                     WHEN talks_0 OR talks_1 THEN 'listening' ELSE 'silent' END AS state"""
     return (
-        events.join(members, "file_id")
+        events.join(lookup_side(materialize(members)), "file_id")
         .withColumns(talking)
         .where("frame_idx IS NOT NULL")
         .groupBy("file_id", F.expr(state))

@@ -68,7 +68,9 @@ def describe_bundles(entries: DataFrame, store: DataFrame) -> DataFrame:
             F.expr(f"int(count_if({damaged})) AS unreadable"),
         )
     )
-    return entries.select("file_id", layout.bundle_path()).join(bundles, "bundle").drop("bundle")
+    # Spark cannot tell how much a decoder returns, so it must not broadcast the result.
+    expected = entries.select("file_id", layout.bundle_path())
+    return expected.join(bundles.hint("merge"), "bundle").drop("bundle")
 
 
 def load_bundles(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import lookup_side
 from duologue.common.ordering import look_back
 from duologue.common.workspace import materialize
 from duologue.functions.aggregates import pearson, value_at_rank
@@ -30,7 +31,7 @@ def floor_timeline(blocks: DataFrame) -> DataFrame:
     """
     blocks = materialize(blocks)
     members = speech.dyad_members(blocks).drop("speech_ms", "partner_speech_ms")
-    stretches = speech.stretches(blocks.join(members, "file_id"))
+    stretches = speech.stretches(blocks.join(lookup_side(materialize(members)), "file_id"))
     # One number that is greatest for the latest end, then the earliest start, then channel 0.
     reach = F.expr(f"(end_ms * {TIME_LIMIT_MS} + {TIME_LIMIT_MS - 1} - start_ms) * 2 + 1 - channel")
     swept = look_back(

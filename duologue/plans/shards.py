@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.joins import lookup_side
-from duologue.common.workspace import materialize
+from duologue.common.workspace import materialize, materialize_as_table
 from duologue.operators import shards
 from duologue.sinks.exports import write_reports
 from duologue.sources import stores
@@ -67,6 +67,6 @@ def read_samples(tars: DataFrame, report_dir: str, values: bool = False) -> Data
     if values:
         checked = shards.index_shards(tars)
     else:
-        checked = samples = materialize(samples)
+        checked = samples = materialize_as_table(samples)
     write_reports(report_dir, unsound_shards=shards.unsound_shards(checked))
     return samples.where("NOT is_shard").drop("is_shard", "problem")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.joins import lookup_side
-from duologue.common.workspace import materialize
+from duologue.common.workspace import materialize, materialize_as_table
 from duologue.functions import layout
 from duologue.operators import catalog, shards, stereo, takes
 from duologue.plans import cohort, ingest
@@ -139,7 +139,7 @@ def _mix_batches(tars: DataFrame, corpora: DataFrame, target: str) -> _Wave:
     tars = tars.join(lookup_side(corpora.select("corpus")), "corpus", "left_semi")
     # A first pass lists the members and parses the sidecars; it keeps none of their bytes.
     members = takes.parse_sidecars(shards.member_store(tars, loaded=["json"]))
-    index = materialize(members.withColumn("corpus", _batch_folder("shard_path")))
+    index = materialize_as_table(members.withColumn("corpus", _batch_folder("shard_path")))
     sidecars = index.where(layout.has_extension("path", "json"))
     audio = shards.member_store(tars, loaded=["wav"]) if stores.is_packed(tars) else index
     found = materialize(takes.count_takes(index, ["corpus"]))

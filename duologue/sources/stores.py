@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from duologue.common.filesystem import STAGING_PREFIX, is_web, path_of, resolve
 from duologue.common.tasks import Record, map_rows, spread
-from duologue.common.workspace import materialize, qualify
+from duologue.common.workspace import materialize_as_table, qualify
 from duologue.sources import transport
 from duologue.sources.tables import ANY_AGE
 
@@ -26,7 +26,7 @@ from duologue.sources.tables import ANY_AGE
 Source = DataFrame | str
 
 _LISTING = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
-_LEVELS_PER_PASS = 2
+_LEVELS_PER_PASS = 3
 
 
 def file_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def file_tree(spark: SparkSession, root: str) -> DataFrame:
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     passes = []
     while True:
-        listed = materialize(map_rows(folders, partial(_list_folder, root=root), _LISTING))
+        listed = materialize_as_table(map_rows(folders, partial(_list_folder, root=root), _LISTING))
         passes.append(listed.where("NOT is_folder"))
         deeper = listed.where("is_folder").select("path")
         if deeper.isEmpty():
@@ -98,7 +98,7 @@ def open_store(spark: SparkSession, location: str, expected: DataFrame | None =
         return file_tree(spark, source)
     if expected is None:
         raise ValueError(f"{location} cannot be listed, so the paths to look for must be given")
-    return materialize(probed(expected, source))
+    return materialize_as_table(probed(expected, source))
 
 
 def is_packed(store: DataFrame) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import uuid
 from itertools import accumulate
 
 import pytest
@@ -14,12 +15,13 @@ from duologue.operators import acquaintance, bundles, catalog, stereo
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries
+from duologue.sources.stores import file_tree
 from duologue.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.builders import catalog_rows
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.corpus import Corpus, frame, read_tree, write_tables
+from tests.support.corpus import Corpus, frame, read_tree, write_tables, write_tree
 
 QUERIES = all_queries()
 
@@ -157,6 +159,13 @@ def test_an_ingest_moves_packed_bytes_once_and_addresses_never(
         assert sum("body#" in columns for columns in _shuffled_columns(plan)) == moves
 
 
+def test_a_large_listing_is_not_mistaken_for_a_small_one(spark, tmp_path, plan_of, configure):
+    files = {uuid.UUID(int=n**16).hex: b"" for n in range(200)}
+    listing = file_tree(spark, write_tree(tmp_path, files))
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1000})
+    assert "Broadcast" not in plan_of(spark.range(10**9).join(listing, F.expr("id = size_bytes")))
+
+
 def test_repeats_and_samples_are_cut_before_their_shuffles(spark, awkward, plan_of):
     plan = plan_of(QUERIES["sample_recordings"](spark, awkward.folder))
     assert "row_number(), 1, Partial" in plan and "row_number(), 100, Partial" in plan
