@@ -12,12 +12,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.common.workspace import materialize
+from duologue.common.workspace import materialize, qualify
 from duologue.functions import registry
-from duologue.operators import catalog, cohorts, manifest, requests, sampling, shards, takes
+from duologue.operators import catalog, cohorts, manifest, sampling, shards, takes
+from duologue.operators.interactions import INTERACTION
 from duologue.plans import cohort, ingest, stereo
 from duologue.plans.catalog import load_catalog, merge_release, open_catalog
 from duologue.plans.refresh import refresh_bundles
+from duologue.plans.selection import choose_entries
 from duologue.plans.shards import ingest_shards
 from duologue.queries.lookup import all_queries
 from duologue.session import get_session, local_session
@@ -55,7 +57,7 @@ _OPTIONS = {
     "no-video": {"action": "store_true"},
     "groups": {"nargs": "*", "choices": list(registry.CHOICES), "help": "default: all"},
     "dry-run": {"action": "store_true", "help": "only report the paths that would be fetched"},
-    "unit": {"choices": ["recordings", "pairs", "sessions"], "default": "recordings"},
+    "unit": {"choices": sampling.UNITS, "default": "recordings"},
     "size": {"type": int, "default": 10},
     "seed": {"type": int, "default": sampling.DEFAULT_SEED},
     "all-vendors": {"action": "store_true", "help": "do not keep to the preferred vendors"},
@@ -71,6 +73,8 @@ _OPTIONS = {
     "save": {"help": "new folder for the result as Parquet; default: show its first rows"},
 }
 _FETCH = ("catalog", "source", "target", "reports")
+_SCOPE = ("label", "split")
+_DRAW = ("unit", "size", "seed", "all-vendors", "files-per-session")
 _MODALITIES = ("no-video", "groups", "dry-run")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -111,17 +115,16 @@ def _load_catalog(spark: SparkSession, options: Options) -> None:
 @_command("merge-release", "input", "catalog", "reports")
 def _merge_release(spark: SparkSession, options: Options) -> None:
     """Upsert a Parquet table of catalog updates into the stored catalog."""
-    updates = spark.read.schema(tables.SCHEMAS["filelist_updates"]).parquet(options.input)
+    reader = spark.read.schema(tables.SCHEMAS["filelist_updates"])
+    updates = reader.parquet(qualify(spark, options.input))
     _show_counts(merge_release(updates, options.catalog, options.reports), "change")
 
 
 @_command("interaction-table", "metadata", "output")
 def _interaction_table(spark: SparkSession, options: Options) -> None:
     """Export one enriched row per interaction as CSV."""
-    table = cohort.export_interactions(
-        metadata.read_metadata_csv(spark, options.metadata), options.output
-    )
-    table.orderBy(table.columns[:3]).show(5)
+    files = metadata.read_metadata_csv(spark, options.metadata)
+    cohort.export_interactions(files, options.output).orderBy(INTERACTION).show(5)
 
 
 @_command("cohort", "input", "output", "where", "all-sessions")
@@ -135,57 +138,32 @@ def _cohort(spark: SparkSession, options: Options) -> None:
 @_command("ingest-recordings", "keys", *_FETCH, *_MODALITIES)
 def _ingest_recordings(spark: SparkSession, options: Options) -> int:
     """Fetch recordings by file id."""
-    asked, entries = _requests(spark, options, "file")
-    return _fetch(spark, options, requests.look_up_files(asked, entries).where("found"), entries)
+    return _fetch(spark, options, _choose(spark, options, "file"))
 
 
-@_command("ingest-pairs", "keys", *_FETCH, "label", "split", "limit", *_MODALITIES)
+@_command("ingest-pairs", "keys", *_FETCH, *_SCOPE, "limit", *_MODALITIES)
 def _ingest_pairs(spark: SparkSession, options: Options) -> int:
     """Fetch both speakers of interactions."""
-    asked, entries = _requests(spark, options, "interaction")
-    return _fetch(spark, options, _pair_files(requests.requested_pairs(asked, entries)), entries)
+    return _fetch(spark, options, _choose(spark, options, "interaction"))
 
 
-@_command(
-    "ingest-sessions", "keys", *_FETCH, "label", "split", "limit", "files-per-session", *_MODALITIES
-)
+@_command("ingest-sessions", "keys", *_FETCH, *_SCOPE, "limit", "files-per-session", *_MODALITIES)
 def _ingest_sessions(spark: SparkSession, options: Options) -> int:
     """Fetch the recordings of sessions. For speech alone, add --no-video --groups metadata."""
-    asked, entries = _requests(spark, options, "session")
-    return _fetch(spark, options, requests.session_files(asked, entries), entries)
-
-
-@_command(
-    "ingest-sample",
-    *_FETCH,
-    "label",
-    "split",
-    "unit",
-    "size",
-    "seed",
-    "all-vendors",
-    "files-per-session",
-    *_MODALITIES,
-)
+    return _fetch(spark, options, _choose(spark, options, "session"))
+
+
+@_command("ingest-sample", *_FETCH, *_SCOPE, *_DRAW, *_MODALITIES)
 def _ingest_sample(spark: SparkSession, options: Options) -> int:
     """Fetch a repeatable sample of recordings, pairs or sessions."""
     vendors = None if options.all_vendors else catalog.PREFERRED_VENDORS
-    entries = catalog.in_scope(
-        open_catalog(spark, options.catalog), options.label, options.split, vendors
-    )
-    if options.unit == "recordings":
-        drawn = sampling.sample_recordings(entries, options.size, options.seed)
-    elif options.unit == "pairs":
-        drawn = _pair_files(sampling.sample_pairs(entries, options.size, options.seed))
-    else:
-        sessions = sampling.sample_sessions(
-            entries, options.size, options.files_per_session, options.seed
-        )
-        drawn = sessions.selectExpr("explode(file_ids) AS file_id")
-    return _fetch(spark, options, drawn, entries)
+    entries = open_catalog(spark, options.catalog)
+    candidates = catalog.in_scope(entries, options.label, options.split, vendors)
+    draw = options.unit, options.size, options.seed, options.files_per_session
+    return _fetch(spark, options, materialize(sampling.sample_entries(candidates, *draw)))
 
 
-@_command("refresh-bundles", *_FETCH[:3], "state")
+@_command("refresh-bundles", "catalog", "source", "target", "state")
 def _refresh_bundles(spark: SparkSession, options: Options) -> None:
     """Rebuild the bundles that have newly published objects."""
     entries = open_catalog(spark, options.catalog)
@@ -193,15 +171,14 @@ def _refresh_bundles(spark: SparkSession, options: Options) -> None:
     _show_counts(refresh_bundles(entries, store, options.target, options.state), "action")
 
 
-@_command("ingest-shards", *_FETCH, "label", "split", "batches", "archives", "keep-tars")
+@_command("ingest-shards", *_FETCH, *_SCOPE, "batches", "archives", "keep-tars")
 def _ingest_shards(spark: SparkSession, options: Options) -> int:
     """Unpack the shards of some batches; the exit status is 1 if any fails."""
     scope = {"label": options.label, "split": options.split}
     lists = {"batch_list": options.batches, "archive_list": options.archives}
     asked = metadata.make_request(spark, "batch", **scope, **lists)
-    return _unpack(
-        spark, options, shards.requested_shards(asked, open_catalog(spark, options.catalog))
-    )
+    wanted = shards.requested_shards(asked, open_catalog(spark, options.catalog))
+    return _unpack(spark, options, wanted)
 
 
 @_command("ingest-all-shards", *_FETCH, "keep-tars")
@@ -247,46 +224,33 @@ def _stream_shards(spark: SparkSession, options: Options) -> None:
 def _stream(spark: SparkSession, options: Options) -> None:
     """Follow a growing corpus table and keep an output table current."""
     table, job = _STREAMS[options.job]
-    rows = tables.stream_table(spark, options.data, table)
+    rows = tables.stream_table(spark, qualify(spark, options.data), table)
     job(rows, options.output, options.state, options.interval).awaitTermination()
 
 
 @_command("query", "name", "data", "save")
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a folder of corpus tables."""
-    result = all_queries()[options.name](spark, options.data)
+    result = all_queries()[options.name](spark, qualify(spark, options.data))
     if options.save:
-        result.write.parquet(options.save)
+        result.write.parquet(qualify(spark, options.save))
     else:
         result.show()
 
 
-def _requests(spark: SparkSession, options: Options, kind: str) -> tuple[DataFrame, DataFrame]:
-    """The request that the options describe and the catalog; reports keys that select nothing."""
+def _choose(spark: SparkSession, options: Options, kind: str) -> DataFrame:
+    """The entries that the keys, scope and limits in the options select."""
     given = vars(options)
-    fields = {name: given.get(name) for name in ("label", "split", "files_per_session")}
+    fields = {name: given.get(name) for name in (*_SCOPE, "files_per_session")}
     fields["max_groups"] = given.get("limit")
     if options.keys[0].endswith(".json"):
         asked = metadata.read_requests(spark, options.keys[0], kind, **fields)
     else:
         asked = metadata.make_request(spark, kind, key_list=options.keys, **fields)
-    entries = open_catalog(spark, options.catalog)
-    known, problem = entries, "unknown"
-    if kind == "interaction":
-        known, problem = catalog.speaker_pairs(entries), "no pair"
-    rejected = requests.unmatched_keys(
-        requests.listed_keys(asked), requests.selectable(known, kind), problem
-    )
-    write_reports(options.reports, rejected_keys=rejected)
-    return asked, entries
-
-
-def _pair_files(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(first_file_id, second_file_id)) AS file_id")
+    return choose_entries(asked, open_catalog(spark, options.catalog), kind, options.reports)
 
 
-def _fetch(spark: SparkSession, options: Options, listed: DataFrame, entries: DataFrame) -> int:
-    chosen = materialize(entries.join(listed.select("file_id").distinct(), "file_id", "left_semi"))
+def _fetch(spark: SparkSession, options: Options, chosen: DataFrame) -> int:
     if chosen.isEmpty():
         return _fail("No recording matches")
     wanted = registry.choose_objects(not options.no_video, options.groups)

@@ -143,6 +143,16 @@ def speaker_pairs(entries: DataFrame) -> DataFrame:
     )
 
 
+def pair_files(pairs: DataFrame) -> DataFrame:
+    """Each speaker pair twice, with either recording as ``file_id``."""
+    return pairs.selectExpr("*", "explode(array(first_file_id, second_file_id)) AS file_id")
+
+
+def entries_of(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries that occur in the ``file_id`` column of any table."""
+    return entries.join(files.select("file_id").distinct(), "file_id", "left_semi")
+
+
 def list_batches(entries: DataFrame) -> DataFrame:
     """The batches of each label and split in numeric order, each with its archives."""
     batches = entries.groupBy(*SCOPE, "batch_idx").agg(

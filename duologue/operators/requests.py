@@ -15,6 +15,7 @@ from duologue.functions.aggregates import ordered_list
 from duologue.functions.keys import FIELD_LETTERS, KEY_COLUMNS, KEY_PATTERNS, key_field
 from duologue.operators.catalog import DEFAULT_LABEL, DEFAULT_SPLIT, SCOPE, speaker_pairs
 
+GROUP_KINDS = ("session", "interaction")
 # The columns on which a listed key meets the entries that it selects.
 SELECTOR = ["kind", "scope_label", "scope_split", "key_text"]
 
@@ -77,10 +78,9 @@ def look_up_files(requests: DataFrame, entries: DataFrame) -> DataFrame:
 
 def resolve_keys(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """Expand session and interaction keys to recordings, in list order and then catalog order."""
-    kinds = ("session", "interaction")
     matches = (
-        listed_keys(requests, *kinds)
-        .join(selectable(entries, *kinds), SELECTOR)
+        listed_keys(requests, *GROUP_KINDS)
+        .join(selectable(entries, *GROUP_KINDS), SELECTOR)
         .select("request_id", "key_pos", "file_id", "line_no")
     )
     numbered = number_rows(matches, ["request_id"], ["key_pos", "line_no"], "result_pos")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from duologue.common.ordering import first_rows
 from duologue.functions.aggregates import ordered_list
-from duologue.operators.catalog import SCOPE, leading_files, speaker_pairs
+from duologue.operators.catalog import SCOPE, entries_of, leading_files, pair_files, speaker_pairs
 
 DEFAULT_SEED = 42
+UNITS = ("recordings", "pairs", "sessions")
 
 
 def draw(candidates: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -49,3 +50,23 @@ def sample_sessions(
         .groupBy(drawn.columns)
         .agg(ordered_list("file_id", "line_no").alias("file_ids"))
     )
+
+
+def sample_entries(
+    entries: DataFrame,
+    unit: str,
+    size: int,
+    seed: int = DEFAULT_SEED,
+    files_per_session: int | None = None,
+) -> DataFrame:
+    """The entries in a draw of ``recordings``, ``pairs`` or ``sessions``, ready to be fetched."""
+    if unit == "recordings":
+        files = sample_recordings(entries, size, seed)
+    elif unit == "pairs":
+        files = pair_files(sample_pairs(entries, size, seed))
+    elif unit == "sessions":
+        sessions = sample_sessions(entries, size, files_per_session, seed)
+        files = sessions.selectExpr("explode(file_ids) AS file_id")
+    else:
+        raise ValueError(f"Unknown unit {unit!r}; choose from {', '.join(UNITS)}")
+    return entries_of(files, entries)

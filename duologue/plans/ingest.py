@@ -13,7 +13,8 @@ from duologue.common.workspace import materialize
 from duologue.functions import registry
 from duologue.operators import bundles, catalog
 from duologue.operators.manifest import RECORDING
-from duologue.operators.requests import SELECTOR, listed_keys, selectable, unmatched_keys
+from duologue.operators.requests import SELECTOR, listed_keys, selectable
+from duologue.plans.selection import report_rejected
 from duologue.sinks.exports import write_reports
 from duologue.sources.stores import Source
 
@@ -50,7 +51,7 @@ def ingest_recordings(
     wanted = keys.groupBy(SELECTOR).agg(F.bit_or("wanted").alias("wanted"))
     matched = selectable(entries, "file").join(wanted, SELECTOR)
     matched = materialize(matched.select(*SELECTOR, *RECORDING, "folder", "wanted"))
-    write_reports(report_dir, rejected_keys=unmatched_keys(keys, matched))
+    report_rejected(keys, matched, report_dir)
     return ingest_selection(matched, source, target, report_dir)
 
 
@@ -66,7 +67,7 @@ def ingest_sessions(
     keys = listed_keys(requests, "session")
     matched = selectable(entries, "session").join(keys.select(SELECTOR).distinct(), SELECTOR)
     matched = materialize(matched.select(*SELECTOR, *RECORDING, "folder"))
-    write_reports(report_dir, rejected_keys=unmatched_keys(keys, matched))
+    report_rejected(keys, matched, report_dir)
     return ingest_entries(matched, source, target, report_dir, wanted)
 
 
@@ -81,13 +82,10 @@ def ingest_pairs(
     """Fetch both speakers of the interactions that requests name; return one row per pair."""
     pair = [*catalog.SCOPE, "interaction_key", "first_file_id", "second_file_id"]
     keys = listed_keys(requests, "interaction")
-    speakers = materialize(
-        selectable(catalog.speaker_pairs(entries), "interaction")
-        .join(keys.select(SELECTOR).distinct(), SELECTOR)
-        .withColumn("file_id", F.expr("explode(array(first_file_id, second_file_id))"))
-        .join(entries.select("file_id", "folder"), "file_id")
-    )
-    write_reports(report_dir, rejected_keys=unmatched_keys(keys, speakers, "no pair"))
+    pairs = selectable(catalog.speaker_pairs(entries), "interaction")
+    matched = catalog.pair_files(pairs.join(keys.select(SELECTOR).distinct(), SELECTOR))
+    speakers = materialize(matched.join(entries.select("file_id", "folder"), "file_id"))
+    report_rejected(keys, speakers, report_dir, "no pair")
     outcomes = ingest_entries(speakers, source, target, report_dir, wanted)
     return (
         speakers.join(outcomes, "file_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duologue.operators import acquaintance, audits, catalog, requests, sampling
+from duologue.plans import selection
 from duologue.plans.catalog import merge_release, store_entries
 from duologue.queries.inputs import new_folders, read_entries
 from duologue.sources.tables import read_table
@@ -82,7 +83,8 @@ def lookup_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recordings behind every requested session and interaction key, in request order."""
-    return requests.resolve_keys(*_requests_and_entries(spark, data_dir))
+    (reports,) = new_folders(spark, "reports")
+    return selection.resolve_keys(*_requests_and_entries(spark, data_dir), reports)
 
 
 def interaction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

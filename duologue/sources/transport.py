@@ -1,7 +1,7 @@
 """Opening the body of a stored file inside a task.
 
 A body is either the bytes themselves or an address: a file system location or an HTTP URL,
-optionally narrowed to a range of bytes.
+optionally narrowed to a range of bytes. Addresses are plain text without percent escapes.
 """
 
 from __future__ import annotations

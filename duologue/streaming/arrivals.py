@@ -44,20 +44,29 @@ def match_arriving_takes(
 ) -> StreamingQuery:
     """Log every two takes of one interaction with different stems that landed close in time.
 
-    There is no watermark, because a file may be reported long after it was written. The join key
-    includes a period of time, so a take is compared only with those of neighbouring periods.
+    There is no watermark, because a file may be reported long after it was written. A take first
+    meets the distinct later stems of its own and the neighbouring periods of time, and only then
+    their files, so copies of one stem are never compared with each other.
     """
     limit = max_wait_seconds * _MICROS_PER_SECOND
     takes = take_files(files, "wav").selectExpr(
         "interaction_key",
+        "file_id AS stem",
         f"floor(unix_micros(modified_at) / {limit}) AS period",
-        "struct(file_id, path, unix_micros(modified_at) AS landed) AS take",
+        "struct(path, unix_micros(modified_at) AS landed) AS take",
+    )
+    firsts = takes.toDF("interaction_key", "first_stem", "first_period", "first")
+    stem = ["interaction_key", "stem", "period"]
+    nearby_stems = (
+        takes.select(stem)
+        .dropDuplicates()
+        .withColumn("first_period", F.expr("explode(array(period - 1, period, period + 1))"))
     )
-    nearby = takes.withColumn("period", F.expr("explode(array(period - 1, period, period + 1))"))
     matches = (
-        takes.withColumnRenamed("take", "first")
-        .join(nearby.withColumnRenamed("take", "second"), ["interaction_key", "period"])
-        .where(f"first.file_id < second.file_id AND abs(first.landed - second.landed) <= {limit}")
+        firsts.join(nearby_stems, ["interaction_key", "first_period"])
+        .where("first_stem < stem")
+        .join(takes.withColumnRenamed("take", "second"), stem)
+        .where(f"abs(first.landed - second.landed) <= {limit}")
         .selectExpr(
             "interaction_key",
             "first.path AS first_path",

@@ -163,8 +163,11 @@ def ingest_pairs(corpus):
         if len(ids) == 2:
             both = [_bundle(corpus, file_id) for file_id in ids]
             yield {
-                **{"label": label, "split": split, "interaction_key": key},
-                **{"first_file_id": ids[0], "second_file_id": ids[1]},
+                "label": label,
+                "split": split,
+                "interaction_key": key,
+                "first_file_id": ids[0],
+                "second_file_id": ids[1],
                 "served": sum(made.served for made in both),
                 "bundles": sum(made.ok for made in both),
                 "files": sum(len(made.extensions) for made in both),
@@ -178,7 +181,9 @@ def json_bundles(corpus):
             made = _bundle(corpus, file_id, lambda item: item.path.endswith(("json", "jsonl")))
             for key, value in made.document.items():
                 yield {
-                    **{"file_id": file_id, "bundle_key": key, "json_type": _json_type(value)},
+                    "file_id": file_id,
+                    "bundle_key": key,
+                    "json_type": _json_type(value),
                     "items": _size(_of_type(value, dict, list)),
                     "value_json": value,
                 }
@@ -189,8 +194,11 @@ def tensor_bundles(corpus):
         tensors = _bundle(corpus, file_id, lambda item: item.path.endswith(".npy")).tensors
         for key, tensor in tensors.items():
             yield {
-                **{"file_id": file_id, "feature_key": key, "key_pos": sorted(tensors).index(key)},
-                **{"dtype": tensor.dtype.name, "shape": list(tensor.shape)},
+                "file_id": file_id,
+                "feature_key": key,
+                "key_pos": sorted(tensors).index(key),
+                "dtype": tensor.dtype.name,
+                "shape": list(tensor.shape),
                 "data_sha256": _sha256(tensor.tobytes("C")),
             }
 
@@ -252,7 +260,10 @@ def ingest_all_shards(corpus):
         statuses = [row["status"] for row in rows]
         failed = statuses.count("missing") + statuses.count("error")
         yield {
-            **{"scope": scope, "shards": len(rows), "failed": failed, "success": not failed},
+            "scope": scope,
+            "shards": len(rows),
+            "failed": failed,
+            "success": not failed,
             **{status: statuses.count(status) for status in ("extracted", "skipped")},
             "members": sum(row["members"] for row in rows),
         }
@@ -277,8 +288,11 @@ def shard_members(corpus):
     for path, members in _sound_shards(corpus).items():
         for name, data in members.items():
             yield {
-                **{"shard_path": path, "member": name, "target_path": f"{path[:-4]}/{name}"},
-                **{"member_bytes": len(data), "sha256": _sha256(data)},
+                "shard_path": path,
+                "member": name,
+                "target_path": f"{path[:-4]}/{name}",
+                "member_bytes": len(data),
+                "sha256": _sha256(data),
             }
 
 
@@ -289,7 +303,9 @@ def shard_samples(corpus):
             sample = {match[2]: members[match[0]] for match in matches}
             audio = plain.read_wav(sample.get("wav"))
             yield {
-                **{"shard_path": path, "sample_key": key, "extensions": sorted(sample)},
+                "shard_path": path,
+                "sample_key": key,
+                "extensions": sorted(sample),
                 "sample_rate": audio and audio.rate,
                 "audio_frames": audio and len(audio.integers),
                 "video_bytes": _size(sample.get("mp4")),
@@ -355,7 +371,9 @@ def merged_vad(corpus):
     for pair in plain.pairs(files(corpus, "local_files")):
         for channel, path in enumerate(pair.paths if None not in pair.segments else []):
             yield {
-                **{"interaction_key": pair.key, "channel": channel, "file_id": plain.stem(path)},
+                "interaction_key": pair.key,
+                "channel": channel,
+                "file_id": plain.stem(path),
                 "segments": [[float(s["start"]), float(s["end"])] for s in pair.segments[channel]],
             }
 
@@ -367,10 +385,11 @@ def stereo_levels(corpus):
             block = stereo[:, first : first + 160]
             levels = 10 * np.log10(np.mean(block**2, axis=1) + 1e-10)
             yield {
-                **{
-                    "interaction_key": pair.key, "block_idx": first // 160, "frames": block.shape[1]
-                },
-                **{"level_0_db": levels[0], "level_1_db": levels[1]},
+                "interaction_key": pair.key,
+                "block_idx": first // 160,
+                "frames": block.shape[1],
+                "level_0_db": levels[0],
+                "level_1_db": levels[1],
             }
 
 
@@ -390,9 +409,12 @@ def speaker_bleed(corpus):
             own = audio.mono[active[channel] & ~active[1 - channel]]
             partner = audio.mono[active[1 - channel] & ~active[channel]]
             yield {
-                **{"interaction_key": pair.key, "channel": channel},
-                **{"own_frames": len(own), "own_rms": plain.rms(own)},
-                **{"partner_frames": len(partner), "partner_rms": plain.rms(partner)},
+                "interaction_key": pair.key,
+                "channel": channel,
+                "own_frames": len(own),
+                "own_rms": plain.rms(own),
+                "partner_frames": len(partner),
+                "partner_rms": plain.rms(partner),
                 "bleed_ratio": (
                     plain.rms(partner) / plain.rms(own) if own.any() and len(partner) else None
                 ),
@@ -408,8 +430,11 @@ def audio_scan(corpus):
     for path, audio in _local_audio(corpus).items():
         samples = audio.integers if audio else np.zeros(0)
         yield {
-            **{"path": path, "readable": bool(audio), "sample_rate": audio and audio.rate},
-            **{"channels": audio and samples.shape[1], "frames": audio and len(samples)},
+            "path": path,
+            "readable": bool(audio),
+            "sample_rate": audio and audio.rate,
+            "channels": audio and samples.shape[1],
+            "frames": audio and len(samples),
             "duration_s": audio and len(samples) / audio.rate,
             "peak": abs(samples).max() / 32768 if samples.size else None,
             "rms": plain.rms(samples / 32768),
@@ -422,7 +447,10 @@ def resample_audio(corpus):
         if audio:
             y = plain.resample(audio)
             yield {
-                **{"path": path, "source_rate": audio.rate, "samples": len(y), "rms": plain.rms(y)},
+                "path": path,
+                "source_rate": audio.rate,
+                "samples": len(y),
+                "rms": plain.rms(y),
                 "peak": abs(y).max() if len(y) else None,
                 "energy_centre": np.average(np.arange(len(y)), weights=y**2) if y.any() else None,
             }
@@ -438,11 +466,13 @@ def load_bundles(corpus):
         audio, hand = decoded["wav"], (decoded["npz"] or {}).get("smplh:right_hand_pose")
         if present:
             yield {
-                **{"file_id": entry.file_id, "video_bytes": _size(present.get("mp4"))},
+                "file_id": entry.file_id,
+                "video_bytes": _size(present.get("mp4")),
                 "audio_samples": audio and math.ceil(
                     Fraction(len(audio.integers) * 48000, audio.rate)
                 ),
-                **{"json_keys": _keys(decoded["json"]), "feature_keys": _keys(decoded["npz"])},
+                "json_keys": _keys(decoded["json"]),
+                "feature_keys": _keys(decoded["npz"]),
                 "right_hand_shape": None if hand is None else list(hand.shape),
                 "unreadable": sum(
                     decoded[ending] is None for ending in decoded if ending in present
@@ -476,11 +506,11 @@ def modality_alignment(corpus):
             spans = (plain.span(s["start"], s["end"]) for s in plain.segments(local, path) or [])
             ends = [end for _, end in filter(None, spans)]
             yield {
-                **{"path": path, "audio_ms": audio_ms, "expected_frames": expected},
-                **{
-                    "min_frames": min(lengths, default=None),
-                    "max_frames": max(lengths, default=None),
-                },
+                "path": path,
+                "audio_ms": audio_ms,
+                "expected_frames": expected,
+                "min_frames": min(lengths, default=None),
+                "max_frames": max(lengths, default=None),
                 "vad_end_ms": max(ends, default=None),
                 "aligned": all(abs(length - expected) <= 1 for length in lengths)
                 and all(end <= audio_ms + 10 for end in ends),
@@ -495,7 +525,8 @@ def corpus_hours(corpus):
         timed = [(entry, len(wav.integers) / wav.rate / 3600) for entry, wav in found if wav]
         interactions = group(timed, lambda item: item[0].interaction_key).values()
         yield dict(zip(("label", "split", "vendor_id"), key)) | {
-            **{"recordings": len(entries), "with_audio": len(timed)},
+            "recordings": len(entries),
+            "with_audio": len(timed),
             "persons": len({entry.person_key for entry, _ in timed}),
             "recording_hours": math.fsum(hours for _, hours in timed),
             "interaction_hours": math.fsum(max(h for _, h in items) for items in interactions),
@@ -550,7 +581,9 @@ def valence_frames(corpus):
         for index, frame in enumerate([] if tensor is None else plain.narrowed(tensor)):
             value = float(np.ravel(frame)[0])
             yield {
-                **{"path": item.path, "file_id": item.file_id, "frame_idx": index},
+                "path": item.path,
+                "file_id": item.file_id,
+                "frame_idx": index,
                 "valence": value if math.isfinite(value) else None,
             }
 
@@ -573,8 +606,11 @@ def movement_version_drift(corpus):
         values = (pair for old, new in alike for pair in zip(old.flat, new.flat))
         gaps = [abs(old - new) for old, new in values if math.isfinite(old) and math.isfinite(new)]
         yield {
-            **{"feature": feature, "matches": len(paths), "same_shape": len(alike)},
-            **{"compared_values": len(gaps), "max_abs_diff": max(gaps, default=None)},
+            "feature": feature,
+            "matches": len(paths),
+            "same_shape": len(alike),
+            "compared_values": len(gaps),
+            "max_abs_diff": max(gaps, default=None),
             "mean_abs_diff": np.mean(gaps) if gaps else None,
         }
 
@@ -584,15 +620,16 @@ def segment_scan(corpus):
         for pos, line in enumerate(map(plain.read_object, plain.split_lines(content))):
             get = (line or {}).get
             yield {
-                **{"path": item.path, "pos": pos, "file_id": item.file_id, "kind": item.feature},
+                "path": item.path,
+                "pos": pos,
+                "file_id": item.file_id,
+                "kind": item.feature,
                 **{
                     f"{t}_s": float(get(t)) if plain.is_number(get(t)) else None
                     for t in ("start", "end")
                 },
-                **{
-                    "text": _of_type(get("text"), str),
-                    "is_speech": _of_type(get("is_speech"), bool),
-                },
+                "text": _of_type(get("text"), str),
+                "is_speech": _of_type(get("is_speech"), bool),
                 "is_object": line is not None,
             }
 
@@ -609,7 +646,9 @@ def annotation_scan(corpus):
         parsed, members = plain.read_json(content), plain.read_object(content) or {}
         annotations = _annotations(content)
         yield {
-            **{"path": item.path, "file_id": item.file_id, "kind": item.feature},
+            "path": item.path,
+            "file_id": item.file_id,
+            "kind": item.feature,
             "json_type": _json_type(parsed.value) if parsed else "unreadable",
             **{
                 key: _of_type(members.get(key), str) for key in ("interaction_id", "participant_id")
@@ -627,7 +666,9 @@ def annotation_stats(corpus):
         spans = filter(None, (plain.span(item.get("start"), item.get("end")) for item in items))
         tokens = [len(re.findall(r"[^ \t\r\n]+", item["text"])) for item in items]
         yield {
-            **{"kind": kind, "documents": len(documents), "annotations": len(items)},
+            "kind": kind,
+            "documents": len(documents),
+            "annotations": len(items),
             "hours": sum(end - start for start, end in spans) / 3_600_000,
             "mean_tokens": np.mean(tokens) if tokens else None,
         }

@@ -18,11 +18,13 @@ from duologue.plans import stereo
 from duologue.plans.catalog import open_catalog
 from duologue.plans.refresh import refresh_bundles
 from duologue.plans.shards import read_samples
+from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources import stores
 from tests.support import plain
+from tests.support.awkward import awkward_tables
 from tests.support.builders import jsonl, noise, npy, npz, segments, sidecar, stored, tar, wav
 from tests.support.compare import read_report, tuples_of
-from tests.support.corpus import frame, read_tree, write_tree
+from tests.support.corpus import frame, read_tree, write_tables, write_tree
 
 KEY = "V00_S0001_I07"
 LEFT, RIGHT, BROKEN = f"{KEY}_P1", f"{KEY}_P2A", "V00_S0001_I08_P1"
@@ -283,6 +285,18 @@ def test_one_command_runs_all_four_stages(run, site):
     assert read_tree(site / "apart").items() < read_tree(site / "all").items()
 
 
+def test_tables_are_loaded_merged_followed_and_queried(spark, run, site):
+    write_tables(site / "data", awkward_tables())
+    assert run("load-catalog --input csv/filelist.csv --output catalog --reports reports") == 0
+    updates = "data/filelist_updates.parquet"
+    assert run(f"merge-release --input {updates} --catalog catalog --reports reports") == 0
+    assert open_catalog(spark, "catalog").count() == len(FOLDERS) + 5
+    assert run("stream --job speaker-totals --data data --output totals --state state") == 0
+    assert KeyedTable(spark, "totals", ["speaker"]).read().count() > 0
+    assert run("query --name pair_discovery --data data --save result") == 0
+    assert spark.read.parquet(str(site / "result")).where("is_pair").count() > 0
+
+
 def test_tars_that_arrive_in_a_folder_are_unpacked_once(spark, run, site):
     command = "stream-shards --input tars --target tree --output log --state state"
     assert run(command) == 0

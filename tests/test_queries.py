@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,6 +58,11 @@ def test_no_query_is_left_out():
     assert set(QUERIES) == {*WITH_SQL, *WITH_BRUTE_FORCE, *by_property}
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 def _check_draws(corpus, rows: list[dict], key: str, size: int, files: int) -> list[list[str]]:
     """Check the size of each scope's sample, and return the leading files of each drawn key."""
     preferred = [entry for entry in term(corpus, "entries") if entry.vendor_id in ("00", "01")]

@@ -9,11 +9,13 @@ import pytest
 
 from duologue.operators.manifest import RECORDING
 from duologue.queries.equivalents import load_sql
+from duologue.queries.streams import stream_pair_arrivals
 from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources.tables import stream_table
 from duologue.streaming import arrivals, progress
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
+from tests.support.builders import stored
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.corpus import Corpus, add_file, read_tree, write_tables
 
@@ -59,6 +61,12 @@ def test_each_match_of_takes_is_logged_once(spark, tmp_path):
     assert_same_rows(rows_of(logged), delivered.sql(load_sql("stream_pair_arrivals")))
 
 
+def test_countless_copies_of_a_take_are_not_compared_with_each_other(spark, tmp_path):
+    copies = {f"{n}/V1_S1_I1_P1.wav": b"" for n in range(30_000)}
+    add_file(tmp_path, "local_files", stored(copies | {"V1_S1_I1_P2.wav": b""}))
+    assert stream_pair_arrivals(spark, tmp_path).count() == len(copies)
+
+
 def test_each_shard_is_stored_and_logged_once(spark, tmp_path):
     def start(tars, *locations):
         return arrivals.ingest_arriving_shards(tars, tmp_path / "tree", *locations)
