@@ -67,10 +67,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """The same by way of Parquet, for rows that are far larger than their plan suggests.
+    """The same by way of Parquet, whose true size Spark knows.
 
-    A checkpoint keeps the plan's size estimate. Spark would broadcast a listing of millions of
-    files because it grew from one row, whereas it knows the true size of a table.
+    A checkpoint keeps the plan's size estimate. So a listing of millions of files that grew from
+    one row would be broadcast, and in a loop of self-joins the estimate is squared in every step
+    until planning stalls.
     """
     location = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(location)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.ordering import sorted_blocks
-from duologue.common.workspace import materialize, ship_package
+from duologue.common.workspace import materialize, materialize_as_table, ship_package
 from duologue.functions.keys import person_of
 from duologue.operators import speech
 
@@ -47,11 +47,8 @@ def talk_dominance(vad: DataFrame, tolerance: float = 1e-9, max_steps: int = 500
 def _solve(state: DataFrame, meetings: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     ship_package(state.sparkSession)
     blocks = state.select("person_key", "_block")
-    inside = materialize(
-        meetings.join(blocks, "person_key").join(
-            blocks.toDF("partner", "_block"), ["partner", "_block"]
-        )
-    )
+    partners = blocks.toDF("partner", "_block")
+    inside = materialize(meetings.join(blocks, "person_key").join(partners, partners.columns))
     columns = state.columns
     with_guess = f"{state.schema.toNullable().toDDL()}, guess double"
     last_energy = None
@@ -64,7 +61,7 @@ def _solve(state: DataFrame, meetings: DataFrame, tolerance: float, max_steps: i
         momentum = energy / last_energy if last_energy else 0.0
         last_energy = energy
         state = state.withColumn("direction", F.col("guess") + momentum * F.col("direction"))
-        state = materialize(_with_product(state, meetings))
+        state = materialize_as_table(_with_product(state, meetings))
         length = energy / _aggregate(state, "sum(direction * product)")
         state = state.withColumns(
             {
@@ -85,9 +82,8 @@ def _with_product(state: DataFrame, meetings: DataFrame) -> DataFrame:
         .groupBy("person_key")
         .agg(F.expr("sum(dyads * direction) AS pull"))
     )
-    return state.join(pulls, "person_key").withColumn(
-        "product", F.expr("(dyads + 1) * direction - pull")
-    )
+    product = F.expr("(dyads + 1) * direction - pull")
+    return state.join(pulls, "person_key").withColumn("product", product)
 
 
 def _aggregate(state: DataFrame, expression: str) -> float | None:

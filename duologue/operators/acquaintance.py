@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.tasks import Record, map_tasks
-from duologue.common.workspace import materialize
+from duologue.common.workspace import materialize, materialize_as_table
 
 
 def participant_components(entries: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
             moved = roots.join(chosen.toDF("root", "new_root"), "root", "left")
             roots = materialize(moved.selectExpr("node", "coalesce(new_root, root) AS root"))
         disputed = local.toDF("node", "a").join(chosen.toDF("node", "b"), "node").where("a != b")
-        links = materialize(disputed.select("a", "b").distinct())
+        links = materialize_as_table(disputed.select("a", "b").distinct())
         if links.isEmpty():
             return roots
 

@@ -27,9 +27,7 @@ def scan_segments(store: DataFrame) -> DataFrame:
     members = parse_json("line", "start variant, end variant, text variant, is_speech variant")
     return (
         files.where("length(content) > 0")
-        .select(
-            "path", "file_id", "feature", F.posexplode(F.split(text, "\n")).alias("pos", "line")
-        )
+        .select("*", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
         .withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
         .withColumn("members", F.when(is_json_object("line"), members))
         .select(

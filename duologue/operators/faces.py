@@ -100,9 +100,8 @@ def expression_by_speech_state(faces: DataFrame, vad: DataFrame) -> DataFrame:
     range join.
     """
     activity = finite_sum("fau_values", ACTION_UNITS).alias("activity")
-    filmed = faces.select(interaction_of("file_id").alias("filmed")).distinct()
-    filmed_vad = vad.join(filmed, interaction_of("file_id") == F.col("filmed"), "left_semi")
-    blocks = materialize(speech.speech_blocks(filmed_vad))
+    filmed = faces.select(interaction_of("file_id").alias("interaction_key"))
+    blocks = materialize(speech.speech_blocks_of(vad, filmed))
     members = speech.dyad_members(blocks).select("file_id", "interaction_key", "channel")
 
     frames = (

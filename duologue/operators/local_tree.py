@@ -69,15 +69,14 @@ def repair_plan(store: DataFrame, entries: DataFrame) -> DataFrame:
 
 def modality_alignment(store: DataFrame) -> DataFrame:
     """Whether each readable take covers the same time as the features and segments beside it."""
+    nearest_frame = f"(frames * {2 * FRAMES_PER_SECOND} + sample_rate) DIV (2L * sample_rate)"
     lengths = "transform(tensors.shape, shape -> bigint(shape[0]))"
     decoded = media.describe_files(takes.take_files(store, "wav", "npz"), "wav", "npz")
     recordings = (
         decoded.groupBy(takes.beside("path", "wav").alias("path"))
         .agg(
             F.expr("max((frames * 1000 + sample_rate - 1) DIV sample_rate) AS audio_ms"),
-            F.expr(
-                f"max((frames * {2 * FRAMES_PER_SECOND} + sample_rate) DIV (2L * sample_rate))"
-            ).alias("expected_frames"),
+            F.expr(f"max({nearest_frame}) AS expected_frames"),
             F.expr(f"min(array_min({lengths})) AS min_frames"),
             F.expr(f"max(array_max({lengths})) AS max_frames"),
         )

@@ -19,6 +19,8 @@ GROUP_KINDS = ("session", "interaction")
 # The columns on which a listed key meets the entries that it selects.
 SELECTOR = ["kind", "scope_label", "scope_split", "key_text"]
 
+_PAGE_FILES = 256
+
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
     """The requests of some kinds, with the default scope filled in."""
@@ -108,14 +110,16 @@ def session_files(requests: DataFrame, entries: DataFrame) -> DataFrame:
     session = [*SCOPE, "session_key"]
     keys = listed_keys(requests, "session").withColumnRenamed("key_text", "session_key")
     wanted = entries.join(keys.select(session).distinct(), session, "left_semi")
-    files = number_rows(
-        wanted.select(*session, "line_no", "file_id", "folder"), session, ["line_no"], "file_pos"
-    )
-    groups = _first_groups(
-        keys.join(files.where("file_pos = 0"), session, "left_semi"), "group_pos"
-    )
+    files = wanted.select(*session, "line_no", "file_id", "folder")
+    files = number_rows(files, session, ["line_no"], "file_pos")
+    sizes = files.groupBy(session).agg(F.expr("count(*) AS size"))
+    # Joining page by page spreads a huge session, and a request meets only the pages it wants.
+    taken = "IF(files_per_session >= 1, least(files_per_session, size), size)"
+    pages = F.expr(f"explode(sequence(0, ({taken} - 1) DIV {_PAGE_FILES}))")
     return (
-        groups.join(files, session)
+        _first_groups(keys.join(sizes, session), "group_pos")
+        .withColumn("page", pages)
+        .join(files.withColumn("page", F.expr(f"file_pos DIV {_PAGE_FILES}")), [*session, "page"])
         .where(_within_limit("file_pos", "files_per_session"))
         .select("request_id", "group_pos", *session, "file_pos", "file_id", "folder")
     )

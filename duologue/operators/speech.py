@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import fits_broadcast
+from duologue.common.workspace import materialize
 from duologue.functions.aggregates import value_at_rank
 from duologue.functions.keys import interaction_of, is_valid_key, person_of, vendor_of
 from duologue.functions.spans import is_usable, may_be_speech, span_columns
@@ -55,6 +57,18 @@ def speech_blocks(vad: DataFrame) -> DataFrame:
     return merged_blocks(speech_lines(vad))
 
 
+def speech_blocks_of(vad: DataFrame, interactions: DataFrame) -> DataFrame:
+    """The same for the interactions in the ``interaction_key`` column of any table.
+
+    Few keys are broadcast to the scan. Many are joined after merging, when rows are fewer.
+    """
+    wanted = materialize(interactions.select("interaction_key").distinct())
+    matches = interaction_of("file_id") == F.col("interaction_key")
+    if fits_broadcast(wanted):
+        return speech_blocks(vad.join(F.broadcast(wanted), matches, "left_semi"))
+    return speech_blocks(vad).join(wanted.hint("merge"), matches, "left_semi")
+
+
 def pieces(blocks: DataFrame) -> DataFrame:
     """One row per piece, with ``start_ms`` and ``end_ms``."""
     return blocks.selectExpr("*", "inline_outer(pieces)").drop("pieces")

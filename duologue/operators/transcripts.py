@@ -29,13 +29,11 @@ def dialogue_turns(transcripts: DataFrame) -> DataFrame:
     in_order = (["interaction_key"], "_block", ["_serial"])
     lines = sorted_blocks(lines, ["interaction_key", *order])
     lines = look_back(lines, *in_order, maxima={"previous": F.struct("_serial", "file_id")})
-    lines = lines.withColumn("interrupts", F.expr("int((previous.file_id != file_id) IS TRUE)"))
-    lines = look_back(
-        materialize(lines.drop("previous")), *in_order, sums={"changes": F.col("interrupts")}
-    )
-    return lines.groupBy(
-        "interaction_key", F.expr("int(changes + interrupts) AS turn_pos"), "file_id"
-    ).agg(
+    is_change = F.expr("int((previous.file_id != file_id) IS TRUE)")
+    lines = materialize(lines.withColumn("is_change", is_change).drop("previous"))
+    lines = look_back(lines, *in_order, sums={"earlier_changes": F.col("is_change")})
+    turn_pos = F.expr("int(earlier_changes + is_change) AS turn_pos")
+    return lines.groupBy("interaction_key", turn_pos, "file_id").agg(
         F.expr("min(start_ms) AS start_ms"),
         F.expr("max(end_ms) AS end_ms"),
         F.expr("int(count(*)) AS lines"),
@@ -54,7 +52,7 @@ def timing_audit(
     shifts = sorted((n * step_ms for n in range(-reach, reach + 1)), key=lambda ms: (abs(ms), ms))
 
     written = materialize(speech.merged_blocks(speech.usable_lines(transcripts)))
-    transcribed = vad.join(written.select("file_id").distinct(), "file_id", "left_semi")
+    transcribed = written.select(interaction_of("file_id").alias("interaction_key"))
     shared_ms = (
         f"greatest(0, least(line.end_ms + {ms}, voice.end_ms)"
         f" - greatest(line.start_ms + {ms}, voice.start_ms))"
@@ -64,7 +62,7 @@ def timing_audit(
     # A line comes once for each voice near it, and its length must count only with the first.
     line_ms = "IF(nth_voice > 0, 0, line.end_ms - line.start_ms)"
     overlaps = (
-        _neighbours(written, speech.speech_blocks(transcribed), max_shift_ms)
+        _neighbours(written, speech.speech_blocks_of(vad, transcribed), max_shift_ms)
         .groupBy("file_id")
         .agg(
             F.expr(f"sum({line_ms}) AS transcript_ms"),
@@ -73,7 +71,7 @@ def timing_audit(
         )
     )
     best = "int(array_position(shared, array_max(shared)))"
-    return overlaps.where("has_speech").selectExpr(
+    return overlaps.where("has_speech AND transcript_ms > 0").selectExpr(
         "file_id",
         "transcript_ms",
         "shared[0] AS overlap_ms",

@@ -13,7 +13,7 @@ from duologue.common.joins import lookup_side
 from duologue.common.ordering import look_back
 from duologue.common.workspace import materialize
 from duologue.functions.aggregates import pearson, value_at_rank
-from duologue.functions.keys import interaction_of, person_of
+from duologue.functions.keys import person_of
 from duologue.functions.spans import TIME_LIMIT_MS
 from duologue.operators import speech
 from duologue.operators.cohorts import TRAITS, trait_scores
@@ -56,21 +56,16 @@ def floor_timeline(blocks: DataFrame) -> DataFrame:
 
 def floor_stats(timeline: DataFrame) -> DataFrame:
     """Each dyad's time by who is speaking, and its backchannels."""
+    overlap = "IF(offset_ms < 0, least(end_ms, floor_end_ms) - start_ms, 0)"
     return (
         timeline.groupBy("interaction_key")
         .agg(
             F.expr("max(end_ms) - min(start_ms) AS duration_ms"),
-            F.expr(
-                "sum(IF(offset_ms < 0, least(end_ms, floor_end_ms) - start_ms, 0)) AS overlap_ms"
-            ),
-            *(
-                F.expr(f"sum(IF(channel = {n}, end_ms - start_ms, 0)) AS speech_{n}")
-                for n in (0, 1)
-            ),
-            *(
-                F.expr(f"count_if(channel = {n} AND is_backchannel) AS backchannels_{n}")
-                for n in (0, 1)
-            ),
+            F.expr(f"sum({overlap}) AS overlap_ms"),
+            F.expr("sum(end_ms - start_ms) FILTER (WHERE channel = 0) AS speech_0"),
+            F.expr("sum(end_ms - start_ms) FILTER (WHERE channel = 1) AS speech_1"),
+            F.expr("count_if(is_backchannel AND channel = 0) AS backchannels_0"),
+            F.expr("count_if(is_backchannel AND channel = 1) AS backchannels_1"),
         )
         .selectExpr(
             "interaction_key",
@@ -111,21 +106,18 @@ def transitions(timeline: DataFrame) -> DataFrame:
 def compare_relationships(vad: DataFrame, cohort: DataFrame) -> DataFrame:
     """Turn-taking per kind of relationship, over the dyads of a cohort."""
     kinds = materialize(cohort.select("interaction_key", "relationship_detail").dropna().distinct())
-    in_cohort = vad.join(kinds, interaction_of("file_id") == F.col("interaction_key"), "left_semi")
     # A dyad lasts as long as its stretches, one after the other, push the floor's end forward.
-    advance = "greatest(end_ms - coalesce(floor_end_ms, start_ms), 0)"
+    minutes = "sum(greatest(end_ms - coalesce(floor_end_ms, start_ms), 0)) / 60000"
     return (
-        floor_timeline(speech.speech_blocks(in_cohort))
-        .join(kinds, "interaction_key")
+        floor_timeline(speech.speech_blocks_of(vad, kinds))
+        .join(lookup_side(kinds), "interaction_key")
         .groupBy("relationship_detail")
         .agg(
             F.expr("count_if(floor_end_ms IS NULL) AS dyads"),
             F.expr("count_if(is_shift) AS shifts"),
             value_at_rank("IF(is_shift, offset_ms, NULL)", 0.5).alias("median_offset_ms"),
             F.expr("avg(IF(is_shift, int(offset_ms < 0), NULL)) AS overlapping_share"),
-            F.expr(
-                f"count_if(is_backchannel) / (sum({advance}) / 60000) AS backchannels_per_minute"
-            ),
+            F.expr(f"count_if(is_backchannel) / ({minutes}) AS backchannels_per_minute"),
         )
     )
 

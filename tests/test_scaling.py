@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duologue.common import ordering
-from duologue.operators import acquaintance, bundles, catalog, stereo
+from duologue.operators import acquaintance, bundles, catalog, requests, stereo
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries
@@ -89,6 +89,16 @@ def test_long_chains_connect_across_tasks(spark, as_if_large):
     assert tuples_of(spans.drop("root"), "*") == [(0, 299, 300), (300, 599, 300), (600, 899, 300)]
 
 
+def test_a_huge_session_is_cut_to_each_request(spark):
+    ids = [f"V1_S1_I{n}_P1" for n in range(700)]
+    entries = catalog.entries(frame(spark, "filelist", catalog_rows(*ids)))
+    limits = [0, 3, 256, 257, 9000]
+    usual = {"kind": "session", "key_list": ["V1_S1"]}
+    asked = [usual | {"request_id": limit, "files_per_session": limit} for limit in limits]
+    groups = requests.session_groups(frame(spark, "fetch_requests", asked), entries)
+    assert tuples_of(groups, "request_id", "file_ids") == [(n, ids[: n or None]) for n in limits]
+
+
 def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     crowd = [f"V1_S1_I1_P{n}" for n in range(60_000)]
     rows = catalog_rows(*crowd, "V1_S2_I1_P0", "V1_S2_I1_P1", "V1_S2_I1_Pguest", "V2_S1_I1_P0")
@@ -101,7 +111,9 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     ]
 
 
-@pytest.mark.parametrize("name", ["dialogue_turns", "session_groups", "turn_transitions"])
+@pytest.mark.parametrize(
+    "name", ["dialogue_turns", "transcript_timing_audit", "turn_transitions", "session_groups"]
+)
 def test_queries_equal_their_sql_without_broadcasts(spark, awkward, as_if_large, name):
     assert_same_rows(rows_of(QUERIES[name](spark, awkward.folder)), awkward.sql(load_sql(name)))
 
