@@ -101,7 +101,7 @@ def expression_by_speech_state(faces: DataFrame, vad: DataFrame) -> DataFrame:
     """
     activity = finite_sum("fau_values", ACTION_UNITS).alias("activity")
     filmed = faces.select(interaction_of("file_id").alias("interaction_key"))
-    blocks = materialize(speech.speech_blocks_of(vad, filmed))
+    blocks = materialize(speech.speech_blocks_of(vad, filmed, "interaction_key"))
     members = speech.dyad_members(blocks).select("file_id", "interaction_key", "channel")
 
     frames = (

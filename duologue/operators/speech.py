@@ -57,13 +57,14 @@ def speech_blocks(vad: DataFrame) -> DataFrame:
     return merged_blocks(speech_lines(vad))
 
 
-def speech_blocks_of(vad: DataFrame, interactions: DataFrame) -> DataFrame:
-    """The same for the interactions in the ``interaction_key`` column of any table.
+def speech_blocks_of(vad: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The same for only those whose ``file_id`` or ``interaction_key`` occurs in ``others``.
 
     Few keys are broadcast to the scan. Many are joined after merging, when rows are fewer.
     """
-    wanted = materialize(interactions.select("interaction_key").distinct())
-    matches = interaction_of("file_id") == F.col("interaction_key")
+    wanted = materialize(others.selectExpr(f"{key} AS wanted").distinct())
+    own_key = {"file_id": F.col("file_id"), "interaction_key": interaction_of("file_id")}[key]
+    matches = own_key == F.col("wanted")
     if fits_broadcast(wanted):
         return speech_blocks(vad.join(F.broadcast(wanted), matches, "left_semi"))
     return speech_blocks(vad).join(wanted.hint("merge"), matches, "left_semi")

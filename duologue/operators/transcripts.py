@@ -12,7 +12,7 @@ from duologue.functions.keys import interaction_of
 from duologue.operators import speech
 
 # Spans are matched within cells of this length, so each meets only its neighbours.
-CELL_MS = 8_000
+CELL_MS = 30_000
 
 
 def dialogue_turns(transcripts: DataFrame) -> DataFrame:
@@ -52,17 +52,17 @@ def timing_audit(
     shifts = sorted((n * step_ms for n in range(-reach, reach + 1)), key=lambda ms: (abs(ms), ms))
 
     written = materialize(speech.merged_blocks(speech.usable_lines(transcripts)))
-    transcribed = written.select(interaction_of("file_id").alias("interaction_key"))
+    heard = speech.speech_blocks_of(vad, written, "file_id")
     shared_ms = (
         f"greatest(0, least(line.end_ms + {ms}, voice.end_ms)"
         f" - greatest(line.start_ms + {ms}, voice.start_ms))"
         for ms in shifts
     )
-    totals = ", ".join(f"sum(IF(is_match, {shared}, 0))" for shared in shared_ms)
+    totals = ", ".join(f"sum(IF(is_near, {shared}, 0))" for shared in shared_ms)
     # A line comes once for each voice near it, and its length must count only with the first.
     line_ms = "IF(nth_voice > 0, 0, line.end_ms - line.start_ms)"
     overlaps = (
-        _neighbours(written, speech.speech_blocks_of(vad, transcribed), max_shift_ms)
+        _neighbours(written, heard, max_shift_ms)
         .groupBy("file_id")
         .agg(
             F.expr(f"sum({line_ms}) AS transcript_ms"),
@@ -71,7 +71,7 @@ def timing_audit(
         )
     )
     best = "int(array_position(shared, array_max(shared)))"
-    return overlaps.where("has_speech AND transcript_ms > 0").selectExpr(
+    return overlaps.where("has_speech").selectExpr(
         "file_id",
         "transcript_ms",
         "shared[0] AS overlap_ms",
@@ -84,6 +84,7 @@ def _neighbours(written: DataFrame, heard: DataFrame, margin_ms: int) -> DataFra
     """Each ``line`` in a cell with each ``voice`` in or near that cell, as a full outer join."""
     lines = speech.cut_at_blocks(speech.pieces(written), CELL_MS)
     voices = speech.cut_at_blocks(speech.pieces(heard), CELL_MS, margin_ms)
+    distance = "greatest(line.start_ms - voice.end_ms, voice.start_ms - line.end_ms)"
     spans = "collect_list(struct(start_ms, end_ms))"
     return (
         lines.withColumn("is_line", F.lit(True))
@@ -95,5 +96,5 @@ def _neighbours(written: DataFrame, heard: DataFrame, margin_ms: int) -> DataFra
         )
         .selectExpr("file_id", "voices", "explode_outer(lines) AS line")
         .selectExpr("file_id", "line", "posexplode_outer(voices) AS (nth_voice, voice)")
-        .withColumn("is_match", F.expr("line IS NOT NULL AND voice IS NOT NULL"))
+        .withColumn("is_near", F.expr(f"{distance} < {margin_ms}"))
     )

@@ -109,7 +109,7 @@ def compare_relationships(vad: DataFrame, cohort: DataFrame) -> DataFrame:
     # A dyad lasts as long as its stretches, one after the other, push the floor's end forward.
     minutes = "sum(greatest(end_ms - coalesce(floor_end_ms, start_ms), 0)) / 60000"
     return (
-        floor_timeline(speech.speech_blocks_of(vad, kinds))
+        floor_timeline(speech.speech_blocks_of(vad, kinds, "interaction_key"))
         .join(lookup_side(kinds), "interaction_key")
         .groupBy("relationship_detail")
         .agg(
