@@ -46,16 +46,13 @@ def key_field(key: Column | str, field: str, kind: str = "file") -> Column:
     return F.nullif(F.regexp_extract(key, "^" + KEY_PATTERNS[kind], group), F.lit(""))
 
 
-def compose_key(kind: str, strict: bool = False, **fields: Column) -> Column:
-    """Build a key from the columns named like its fields, or from those given in their place.
+def compose_key(kind: str, strict: bool = False) -> Column:
+    """Build a key from the columns named like its fields.
 
     A null field gives null, or an error if ``strict``.
     """
-    pieces = []
-    for field in KEY_FIELDS[kind]:
-        prefix = ("_" if pieces else "") + FIELD_LETTERS[field]
-        pieces += [F.lit(prefix), fields.get(field, field)]
-    key = F.concat(*pieces)
+    pieces = ", '_', ".join(f"'{FIELD_LETTERS[field]}', {field}" for field in KEY_FIELDS[kind])
+    key = F.expr(f"concat({pieces})")
     return F.coalesce(key, F.raise_error(f"A {kind} key lacks a field")) if strict else key
 
 

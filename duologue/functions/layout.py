@@ -8,20 +8,20 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duologue.functions.cells import as_column, zero_pad
+from duologue.functions.cells import as_column
 
 # The files that make up one recording on local storage.
 BUNDLE_EXTENSIONS = ("wav", "mp4", "json", "npz")
 
 
 def batch_path() -> Column:
-    """``<label>/<split>/<batch>`` of a catalog row."""
-    return F.concat_ws("/", "label", "split", zero_pad("batch_idx", 4))
+    """``<label>/<split>/<batch>`` of a complete catalog row."""
+    return F.expr("format_string('%s/%s/%04d', label, split, batch_idx)")
 
 
 def folder_path() -> Column:
-    """``<label>/<split>/<batch>/<archive>`` of a catalog row."""
-    return F.concat_ws("/", batch_path(), zero_pad("archive_idx", 4))
+    """``<label>/<split>/<batch>/<archive>`` of a complete catalog row."""
+    return F.expr("format_string('%s/%s/%04d/%04d', label, split, batch_idx, archive_idx)")
 
 
 def bundle_path() -> Column:

@@ -15,6 +15,7 @@ from duologue.functions.aggregates import only_value
 from duologue.functions.keys import compose_key, person_of, session_of
 from duologue.models.linear import fit_probability, fit_value
 from duologue.operators.cohorts import trait_scores
+from duologue.operators.interactions import without_vendor_letter
 
 TRAINING_SPLIT = "train"
 HELD_OUT_SPLITS = ("dev", "test")
@@ -38,10 +39,10 @@ _CHANNEL_0_ID = "IF(channel = 0, file_id, partner_id)"
 def familiarity(timeline: DataFrame, entries: DataFrame, relationships: DataFrame) -> DataFrame:
     """For each held-out dyad, the chance that its two people know each other, and the truth."""
     features = ["response_gap", "early_starts", "backchannel_share", "shift_share"]
-    session_key = compose_key("session", vendor_id=F.regexp_replace("vendor_id", "^V", ""))
     labels = (
-        relationships.where("relationship IN ('stranger', 'familiar')")
-        .groupBy(session_key.alias("session_key"))
+        without_vendor_letter(relationships)
+        .where("relationship IN ('stranger', 'familiar')")
+        .groupBy(compose_key("session").alias("session_key"))
         .agg(only_value(F.expr("relationship = 'familiar'")).alias("is_familiar"))
         .dropna()
     )

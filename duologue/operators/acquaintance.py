@@ -36,7 +36,7 @@ def participant_components(entries: DataFrame) -> DataFrame:
 def connected_groups(links: DataFrame) -> DataFrame:
     """Map each ``node`` of the links ``a``-``b`` to one ``root`` per connected group.
 
-    Every task contracts the links that it holds. Where tasks chose different roots for a node,
+    Every task merges the links that it holds. Where tasks chose different roots for a node,
     those roots form a smaller graph for the next pass. Roots are picked by a fresh hash each time,
     so even a long chain shrinks by a constant factor per pass (Bögeholz et al., ICDE 2020).
     """

@@ -64,8 +64,11 @@ def relationship_counts(marked: DataFrame) -> DataFrame:
 def session_list(rows: DataFrame) -> DataFrame:
     """The sessions of some rows of the interaction table, numbered in text order."""
     padded = {"vendor_id": zero_pad("vendor_id", 2), "session_id": zero_pad("session_id", 4)}
-    session_key = compose_key("session", **padded).alias("session_key")
-    sessions = rows.groupBy(session_key).agg(F.expr(f"count_if({SCORED}) AS scored_rows"))
+    sessions = (
+        rows.withColumns(padded)
+        .groupBy(compose_key("session").alias("session_key"))
+        .agg(F.expr(f"count_if({SCORED}) AS scored_rows"))
+    )
     return number_rows(sessions, [], ["session_key"], "list_pos")
 
 

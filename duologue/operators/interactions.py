@@ -15,10 +15,14 @@ LIST_SEPARATOR = "|"
 
 
 def clean_metadata(metadata: Metadata) -> Metadata:
-    """Read blank cells as null, and spell the vendor of a relationship as an id does."""
+    """Read blank cells as null, and spell all keys as an id does."""
     cleaned = Metadata(*map(blanks_to_null, metadata))
-    vendor = F.regexp_replace("vendor_id", "^V", "")
-    return cleaned._replace(relationships=cleaned.relationships.withColumn("vendor_id", vendor))
+    return cleaned._replace(relationships=without_vendor_letter(cleaned.relationships))
+
+
+def without_vendor_letter(relationships: DataFrame) -> DataFrame:
+    """Drop the ``V`` that most rows of this file, and of no other, put before the vendor."""
+    return relationships.withColumn("vendor_id", F.regexp_replace("vendor_id", "^V", ""))
 
 
 def group_interactions(filelist: DataFrame) -> DataFrame:

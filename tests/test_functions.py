@@ -40,10 +40,10 @@ def test_an_invalid_id_gives_nulls_or_fails_on_request(spark):
 def test_composing_undoes_parsing(spark):
     parsed = keys.with_id_fields(_ids(spark, "V1_S02_I003_P4_b", "V000_S12345_I0_P0042A"))
     assert parsed.where(keys.compose_key("file") == F.col("file_id")).count() == 2
-    nobody = F.lit(None).cast("string")
-    assert parsed.select(keys.compose_key("file", participant_id=nobody)).first()[0] is None
+    nobody = parsed.withColumn("participant_id", F.lit(None).cast("string"))
+    assert nobody.select(keys.compose_key("file")).first()[0] is None
     with pytest.raises(SparkRuntimeException, match="lacks a field"):
-        parsed.select(keys.compose_key("file", strict=True, participant_id=nobody)).collect()
+        nobody.select(keys.compose_key("file", strict=True)).collect()
 
 
 def test_percent_ties_go_to_the_even_digit(spark):
