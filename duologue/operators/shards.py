@@ -29,7 +29,9 @@ BATCH = [*SCOPE, "batch_idx"]
 SHARD = [*BATCH, "archive_idx"]
 
 _MEMBER = "member string, member_bytes bigint"
-_TRANSFER = "shard_path string, problem string, member_names array<string>, member_bytes bigint"
+_TRANSFER = (
+    f"shard_path string, member_names array<string>, member_bytes bigint, {transport.PROBLEM}"
+)
 
 _ShardReader = Callable[[transport.Body, list[Member]], Iterator[Record]]
 
@@ -236,7 +238,7 @@ def _read_samples(
 
 def _transfer(row: Record, staging: Staging) -> Iterator[Record]:
     """Unpack a shard if its row names a folder, else copy it. An absent shard gives no row."""
-    members, problem = [], None
+    members, problem = [], {}
     try:
         with transport.open_body(row["body"]) as stream:
             found = index_members(stream)
@@ -251,10 +253,9 @@ def _transfer(row: Record, staging: Staging) -> Iterator[Record]:
     except transport.ObjectMissing:
         return
     except (transport.TransferFailed, Unreadable, UnsafePath) as error:
-        problem = str(error)
-    yield {
+        problem = transport.describe_problem(error)
+    yield problem | {
         "shard_path": row["path"],
-        "problem": problem,
         "member_names": [member.name for member in members],
         "member_bytes": sum(member.size for member in members),
     }

@@ -10,6 +10,7 @@ from duologue.functions import layout
 from duologue.functions.keys import is_valid_key
 from duologue.operators.shards import extract_shards
 from duologue.operators.takes import take_files
+from duologue.sources import stores
 from duologue.streaming.outputs import append_rows
 
 _MICROS_PER_SECOND = 1_000_000
@@ -20,13 +21,18 @@ def ingest_arriving_shards(
 ) -> StreamingQuery:
     """Unpack each arriving shard under ``target``, and log it as ``ingested`` or ``rejected``.
 
-    A replayed batch finds its folders in place and leaves them alone.
+    A replayed batch finds its folders in place and leaves them alone. A file that cannot be
+    reached fails the query instead of being rejected for good, so a restart takes it up again.
     """
+    status = F.expr("IF(problem IS NULL, 'ingested', 'rejected')")
+    if not stores.is_packed(tars):
+        unreachable = F.raise_error(F.expr("concat('Cannot read ', shard_path, ': ', problem)"))
+        status = F.when(F.col("can_retry"), unreachable).otherwise(status)
     heads = F.array_distinct(F.transform("member_names", lambda name: layout.name_head(name)))
     recordings = F.size(F.filter(heads, lambda head: is_valid_key(head)))
     log = extract_shards(tars, target).select(
         "shard_path",
-        F.expr("IF(problem IS NULL, 'ingested', 'rejected') AS status"),
+        status.alias("status"),
         F.expr("bigint(size(member_names)) AS members"),
         "member_bytes",
         recordings.cast("bigint").alias("recordings"),

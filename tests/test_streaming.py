@@ -6,18 +6,20 @@ import random
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from duologue.operators.manifest import RECORDING
 from duologue.queries.equivalents import load_sql
 from duologue.queries.streams import stream_pair_arrivals
 from duologue.sinks.keyed_table import KeyedTable
+from duologue.sources.stores import addressed
 from duologue.sources.tables import stream_table
 from duologue.streaming import arrivals, progress
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
-from tests.support.builders import stored
+from tests.support.builders import stored, tar
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.corpus import Corpus, add_file, read_tree, write_tables
+from tests.support.corpus import Corpus, add_file, read_tree, write_tables, write_tree
 
 
 def _feed(spark, folder, table: str, start) -> Corpus:
@@ -78,3 +80,17 @@ def test_each_shard_is_stored_and_logged_once(spark, tmp_path):
     assert sizes == {
         m["target_path"]: m["member_bytes"] for m in brute_force.shard_members(delivered)
     }
+
+
+def test_an_unreachable_shard_is_taken_up_again_after_a_restart(spark, tmp_path):
+    add_file(tmp_path, "shard_archives", stored({"a.tar": None}))
+    arrived = stream_table(spark, tmp_path, "shard_archives").drop("content")
+    locations = [tmp_path / name for name in ("tree", "log", "checkpoint")]
+
+    # A folder in the file's place stands in for a broken mount.
+    broken = write_tree(tmp_path / "broken", {"a.tar/inside": b""})
+    with pytest.raises(StreamingQueryException, match="Cannot read a.tar"):
+        arrivals.ingest_arriving_shards(addressed(arrived, broken), *locations).awaitTermination()
+    mended = write_tree(tmp_path / "mended", {"a.tar": tar(("x", b"1"))})
+    arrivals.ingest_arriving_shards(addressed(arrived, mended), *locations).awaitTermination()
+    assert read_tree(tmp_path / "tree") == {"a/x": b"1"}
