@@ -232,17 +232,22 @@ def _block_energies(wav: Wav, _: Record) -> Iterator[Record]:
 
 
 def _solo_energies(wav: Wav, row: Record) -> Iterator[Record]:
-    spans = {side: np.sort(np.array(row[side], np.int64)) for side in ("own", "partner")}
+    # For each side: the frames at which its spans start, and those at which they end, both sorted.
+    spans = [
+        np.sort(-(-np.array(row[side], np.int64) * wav.rate // 1000)) for side in ("own", "partner")
+    ]
+    edges = np.hstack(spans).ravel()
     totals = {"own_frames": 0, "partner_frames": 0, "own_energy": 0.0, "partner_energy": 0.0}
     for first, stop in wav.ranges():
-        squares = np.square(wav.mono(first, stop))
-        times_ms = np.arange(first, stop) * 1000 // wav.rate
+        cuts = np.union1d([first], edges[(first < edges) & (edges < stop)])
+        lengths = np.diff(cuts, append=stop)
+        energies = np.add.reduceat(np.square(wav.mono(first, stop)), cuts - first)
         # A moment is covered if more spans have started by then than have ended.
         own, partner = (
-            starts.searchsorted(times_ms, "right") > ends.searchsorted(times_ms, "right")
-            for starts, ends in spans.values()
+            starts.searchsorted(cuts, "right") > ends.searchsorted(cuts, "right")
+            for starts, ends in spans
         )
         for side, alone in (("own", own & ~partner), ("partner", partner & ~own)):
-            totals[f"{side}_frames"] += np.count_nonzero(alone)
-            totals[f"{side}_energy"] += squares[alone].sum()
+            totals[f"{side}_frames"] += lengths[alone].sum()
+            totals[f"{side}_energy"] += energies[alone].sum()
     yield totals
