@@ -49,9 +49,7 @@ _OPTIONS = {
     "state": {"required": True, "help": "folder in which the job remembers its progress"},
     "label": {"default": catalog.DEFAULT_LABEL},
     "split": {"default": catalog.DEFAULT_SPLIT},
-    "keys": {
-        "required": True, "nargs": "+", "help": "keys, or one JSON file with an array of them"
-    },
+    "keys": {"required": True, "nargs": "+", "help": "keys, or one JSON file that lists them"},
     "limit": {"type": int, "help": "take only the first so many keys that match"},
     "files-per-session": {"type": int, "help": "take only the first so many files of a session"},
     "no-video": {"action": "store_true"},

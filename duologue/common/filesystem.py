@@ -44,6 +44,12 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + path.rstrip("/")
 
 
+def exists(location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    filesystem, path = resolve(location)
+    return filesystem.get_file_info(path).type != fs.FileType.NotFound
+
+
 @cache
 def _connect(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}://{authority}/")

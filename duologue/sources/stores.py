@@ -16,7 +16,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duologue.common.filesystem import STAGING_PREFIX, is_web, path_of, resolve
+from duologue.common.filesystem import STAGING_PREFIX, exists, is_web, path_of, resolve
 from duologue.common.tasks import Record, map_rows, spread
 from duologue.common.workspace import materialize_as_table, qualify
 from duologue.sources import transport
@@ -86,6 +86,9 @@ def probed(paths: DataFrame, base: str) -> DataFrame:
 def open_source(spark: SparkSession, location: str) -> Source:
     """A packed store if the location ends in ``.parquet``, and otherwise a base location."""
     location = qualify(spark, location)
+    # A mistyped source would look like a store in which every object is missing.
+    if not is_web(location) and not exists(location):
+        raise FileNotFoundError(f"There is nothing at {location}")
     return spark.read.parquet(location) if location.endswith(".parquet") else location
 
 

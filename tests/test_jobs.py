@@ -153,8 +153,9 @@ def test_finding_nothing_is_a_failure(run, capsys):
     assert run("ingest-sample --label unheard-of") == 1
     assert run("preprocess --input csv --output stereo --reports reports") == 1
     assert run("load-catalog --input absent.csv --output table --reports reports") == 1
+    assert run("refresh-bundles --catalog csv/filelist.csv --source typo --target t --state s") == 1
     errors = capsys.readouterr().err
-    assert all(text in errors for text in ("No recording", "No pair", "Cannot read"))
+    assert all(text in errors for text in ("No recording", "No pair", "Cannot read", "nothing at"))
 
 
 def test_a_refresh_touches_only_what_is_new(spark, site):
