@@ -1,4 +1,4 @@
-"""Joining a narrow selection to a store whose rows may hold media.
+"""Joins that keep heavy rows out of shuffles and hot keys out of single tasks.
 
 Spark judges a side by its compressed size on disk, so left alone it may broadcast media, or
 shuffle all of it to find a few files. Here the narrow side is measured and decides the method.
@@ -6,11 +6,24 @@ shuffle all of it to find a few files. Here the narrow side is measured and deci
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from duologue.common.workspace import materialize_as_table
 
 BROADCAST_SETTING = "spark.duologue.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+FILTER_SETTING = "spark.duologue.filterWords"
+DEFAULT_FILTER_WORDS = 1 << 20
+
+# A group is hot above this fraction of all rows, so there are fewer hot groups than this number.
+_HOT_GROUPS = 10_000
+_SMALLEST_HOT_GROUP = 64
+
 
 def fits_broadcast(selection: DataFrame) -> bool:
     """Measure materialized rows, with one small job, against the broadcast limit."""
@@ -22,3 +35,75 @@ def fits_broadcast(selection: DataFrame) -> bool:
 def lookup_side(selection: DataFrame) -> DataFrame:
     """Mark materialized rows for a broadcast if they fit, and for a sort-merge join if not."""
     return selection.hint("broadcast" if fits_broadcast(selection) else "merge")
+
+
+def flag_matches(
+    rows: DataFrame, selection: DataFrame, keys: Sequence[str], flag: str
+) -> DataFrame:
+    """Add a ``flag`` that is true for all rows whose keys are in ``selection``, and for few others.
+
+    The test is a Bloom filter with three bits per key in one 64-bit word, and needs no shuffle of
+    ``rows``. The number of words is a setting, which bounds the broadcast however large the
+    selection is; at eight keys per word, one in 25 other rows is flagged. Null keys match each
+    other, and the keys must have the same types on both sides.
+    """
+    words = int(rows.sparkSession.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_WORDS)))
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({digest}, {words})")
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (46, 52, 58))
+    bitmap = selection.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return (
+        rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        .withColumn(flag, F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0"))
+        .drop("_word", "_bits")
+    )
+
+
+def likely_matches(rows: DataFrame, selection: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, right at the scan, nearly all rows that a join with ``selection`` would drop."""
+    return flag_matches(rows, selection, keys, "_likely").where("_likely").drop("_likely")
+
+
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    spread_by: Column | str,
+    sparse: bool = False,
+) -> DataFrame:
+    """Left-join rows to the one row that describes their group. Null keys match each other.
+
+    ``size`` is the column of ``groups`` that counts a group's rows. Hot groups are salted by a
+    hash of ``spread_by``. With ``sparse``, which suits heavy rows of which few have a group,
+    ``rows`` is read twice and only the likely matches are shuffled. A few small groups are
+    simply broadcast.
+    """
+    groups = materialize_as_table(groups)
+    number, total = groups.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    if number <= _HOT_GROUPS and fits_broadcast(groups):
+        return _left_join(rows, F.broadcast(groups), keys)
+    share = max(total // _HOT_GROUPS + 1, _SMALLEST_HOT_GROUP)
+    ways = F.greatest(F.ceil(F.col(size) / share), F.lit(1))
+    if not sparse:
+        return _salted_join(rows, groups, keys, ways, spread_by)
+    flagged = flag_matches(rows, groups, keys, "_likely")
+    joined = _salted_join(flagged.where("_likely"), groups, keys, ways, spread_by)
+    return joined.unionByName(flagged.where("NOT _likely"), True).drop("_likely")
+
+
+def _salted_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], ways: Column, spread_by: Column | str
+) -> DataFrame:
+    hot = groups.select(*keys, ways.alias("_ways")).where("_ways > 1")
+    salt = F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("_ways")), F.lit(0))
+    salted = _left_join(rows, F.broadcast(hot), keys).withColumn("_salt", salt).drop("_ways")
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return _left_join(salted, copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def _left_join(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    twins = {key: f"_other_{key}" for key in keys}
+    equal = (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
+    condition = reduce(lambda left, right: left & right, equal)
+    return rows.join(other.withColumnsRenamed(twins), condition, "left").drop(*twins.values())

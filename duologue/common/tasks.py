@@ -22,6 +22,7 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 16 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def task_count(spark: SparkSession) -> int:
@@ -39,6 +40,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches to two megabytes or one row, since values are far larger as Python objects."""
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > _SLICE_BYTES:
+            half = batch.num_rows // 2
+            yield from slices([batch.slice(0, half), batch.slice(half)])
+        elif batch.num_rows:
+            yield batch
+
+
 def map_tasks(
     rows: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: str
 ) -> DataFrame:
@@ -49,7 +60,8 @@ def map_tasks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, weight = [], 0
-        for result in function(chain.from_iterable(batch.to_pylist() for batch in batches)):
+        records = chain.from_iterable(part.to_pylist() for part in slices(batches))
+        for result in function(records):
             results.append(result)
             weight += _weight(result.values())
             if len(results) >= _BATCH_ROWS or weight >= _BATCH_BYTES:

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.tasks import Record, map_tasks
-from duologue.common.workspace import materialize, materialize_as_table
+from duologue.common.graphs import connected_groups
+from duologue.common.workspace import materialize
 
 
 def participant_components(entries: DataFrame) -> DataFrame:
@@ -34,56 +30,6 @@ def participant_components(entries: DataFrame) -> DataFrame:
     return people.join(components, "root").drop("root")
 
 
-def connected_groups(links: DataFrame, links_per_task: int = 50_000) -> DataFrame:
-    """Map each ``node`` of the links ``a``-``b`` to one ``root`` per connected group.
-
-    Every task merges the links that it holds. Where tasks chose different roots for a node,
-    those roots form a smaller graph for the next pass. Roots are picked by a fresh hash each time,
-    so even a long chain shrinks by a constant factor per pass (Bögeholz et al., ICDE 2020).
-    """
-    links, roots = materialize(links), None
-    remaining = links.count()
-    for step in count():
-        local = _local_roots(links, step, tasks=math.ceil(2 * remaining / links_per_task))
-        chosen = local.groupBy("node").agg(F.expr("min(root) AS root"))
-        if roots is None:
-            roots = chosen
-        else:
-            moved = roots.join(chosen.toDF("root", "new_root"), "root", "left")
-            roots = materialize(moved.selectExpr("node", "coalesce(new_root, root) AS root"))
-        disputed = local.toDF("node", "a").join(chosen.toDF("node", "b"), "node").where("a != b")
-        links = materialize_as_table(disputed.select("a", "b").distinct())
-        if not (remaining := links.count()):
-            return roots
-
-
-def _local_roots(links: DataFrame, step: int, tasks: int) -> DataFrame:
-    """Each ``node`` with the ``root`` that it gets in each task that sees it."""
-    both_ways = links.selectExpr("inline(array((a AS node, b AS peer), (b AS node, a AS peer)))")
-    # Ranges keep a site's people together, and split the links of a hub over several tasks.
-    ranked = both_ways.repartitionByRange(max(tasks, 2), "node", "peer").selectExpr(
-        "*", f"xxhash64({step}, node) AS node_rank", f"xxhash64({step}, peer) AS peer_rank"
-    )
-    return materialize(map_tasks(ranked, _union_find, "node string, root string"))
-
-
-def _union_find(links: Iterator[Record]) -> Iterator[Record]:
-    """Connect one task's links, making the lowest rank of each group its root."""
-    parents: dict[tuple[int, str], tuple[int, str]] = {}
-
-    def find(node: tuple[int, str]) -> tuple[int, str]:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for link in links:
-        ends = find((link["node_rank"], link["node"])), find((link["peer_rank"], link["peer"]))
-        parents[max(ends)] = min(ends)
-    for node in parents:
-        yield {"node": node[1], "root": find(node)[1]}
-
-
 def _count_partners(seats: DataFrame) -> DataFrame:
     """Count distinct partners without listing the pairs of anyone's most crowded interaction.
 

@@ -82,7 +82,7 @@ def test_a_long_channel_map_goes_on_in_further_files(spark, tmp_path):
 
 def test_long_chains_connect_across_tasks(spark):
     links = spark.range(900).where("id % 300 != 299").selectExpr("string(id) a", "string(id + 1) b")
-    groups = acquaintance.connected_groups(links, links_per_task=60).groupBy("root")
+    groups = connected_groups(links, links_per_task=60).groupBy("root")
     spans = groups.agg(
         F.expr("min(int(node)) AS low"), F.expr("max(int(node)) AS high"), F.count("*")
     )
