@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import takewhile
+from itertools import chain, takewhile
 
 import numpy as np
 import tiktoken
@@ -32,6 +33,10 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies in the style of GPT-2 split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The tokenizer's stack overflows on a huge run of one kind of character. So it gets a text in
+# chunks, which end before a space where possible because that changes no token.
+_CHUNK = re.compile(r".{1,20000}(?:(?<=\S)(?= )|\Z)|.{1,20000}", re.DOTALL)
+
 TREE_COLUMNS = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
@@ -124,7 +129,7 @@ class _Tree:
     """Grows by conversations in depth-first order, so only its latest branch can be shared."""
 
     def __init__(self, encoding: tiktoken.Encoding, loss_roles: Sequence[str]):
-        self._encode, self._loss_roles = encoding.encode_ordinary, loss_roles
+        self._encoding, self._loss_roles = encoding, loss_roles
         self._tokens, self._positions, self._mask = [], [], []
         self._nodes, self.members = [], []
         self._branch: list[tuple[Record, int]] = []
@@ -159,6 +164,9 @@ class _Tree:
             "conversations": self.members,
         }
 
+    def _encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _CHUNK.findall(text))))
+
     def _append(self, turn: Record, head: list[int], body: list[int], tail: list[int]) -> None:
         attends, depth = [], 0
         if self._branch:

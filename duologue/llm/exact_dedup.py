@@ -35,7 +35,7 @@ def mark_exact_copies(
     largest. No text is shuffled.
     """
     rows = materialize_as_table(
-        _flag_survivors(docs, keep, prefix_chars).select(
+        refine(docs, keep, prefix_chars).select(
             "row", "doc_id", F.when(F.col("survives"), text_digest()).alias("digest")
         )
     )
@@ -54,13 +54,15 @@ def drop_exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> Data
 
     Only rows that survive refinement are shuffled, at most one per text from each task.
     """
-    rows = _flag_survivors(docs, docs.columns, prefix_chars)
+    rows = refine(docs, docs.columns, prefix_chars)
     hashed = rows.where("survives").select("row", "doc_id", text_digest().alias("digest"))
     staying = first_rows(hashed, ["digest"], [F.desc_nulls_last("doc_id")])
     return unpack(staying.select("row").union(rows.where("NOT survives").select("row")))
 
 
-def _flag_survivors(docs: DataFrame, keep: Sequence[str], prefix_chars: int) -> DataFrame:
+def refine(
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), prefix_chars: int = PREFIX_CHARS
+) -> DataFrame:
     """Each packed ``row`` with id and text. It ``survives`` if it may share length and prefix."""
     rows = docs.select(
         pack(keep),

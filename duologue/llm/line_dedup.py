@@ -29,7 +29,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_RUN_COLUMNS = "line_hash binary, documents bigint, owner bigint, batch int"
+_RUN_COLUMNS = "line_hash binary, documents bigint, owner bigint"
 
 
 def drop_repeated_lines(
@@ -91,7 +91,7 @@ class LineIndex:
     """The line hashes of all batches so far, as levelled sorted runs under one location.
 
     A run is Parquet, bucketed and sorted by hash, with each hash's owner and number of documents.
-    All runs have the same buckets, so joining a batch to them and merging them never shuffles a
+    All runs have the same buckets, so neither joining a batch to them nor merging two shuffles a
     run. A manifest that moves last names the current runs, so a stopped job can simply add its
     batch again. Merged runs stay on disk for readers that still use them. There is one writer.
     """
@@ -134,7 +134,6 @@ class LineIndex:
             .agg(
                 F.expr("count(DISTINCT struct(doc_id)) AS documents"),
                 F.expr("bigint(max(doc_id)) AS owner"),
-                F.lit(len(batches)).alias("batch"),
             )
             .repartition(self._manifest["buckets"], "line_hash")
         )
@@ -157,14 +156,10 @@ class LineIndex:
         return self._merge(list(self.levels)).where(self._is_repeated).select("line_hash", "owner")
 
     def _merge(self, runs: Sequence[str]) -> DataFrame:
+        """Merge runs that are listed from the oldest, beginning with the newest and smallest."""
         if not runs:
             return self._spark.createDataFrame([], _RUN_COLUMNS).limit(0)
-        stacked = reduce(DataFrame.union, map(self._read_run, runs))
-        return stacked.groupBy("line_hash").agg(
-            F.expr("sum(documents) AS documents"),
-            F.expr("min_by(owner, batch) AS owner"),
-            F.expr("min(batch) AS batch"),
-        )
+        return reduce(_merge_runs, map(self._read_run, reversed(runs)))
 
     def _write_run(self, rows: DataFrame) -> str:
         run = f"run-{uuid.uuid4().hex}"
@@ -193,6 +188,17 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _merge_runs(newer: DataFrame, older: DataFrame) -> DataFrame:
+    # Not a grouped union: Spark 4.1 takes a union of bucketed scans to be grouped by bucket, leaves
+    # out the shuffle, and then does not bring the buckets together.
+    older = older.toDF("line_hash", "earlier", "first_owner").hint("merge")
+    return newer.join(older, "line_hash", "full").selectExpr(
+        "line_hash",
+        "zeroifnull(earlier) + zeroifnull(documents) AS documents",
+        "if(earlier IS NULL, owner, first_owner) AS owner",
+    )
+
+
 def _falling_id_ranges(docs: DataFrame, parts: int) -> list[Column]:
     """Conditions that split the ids into ranges of about equal size, the largest ids first."""
     shares = [n / parts for n in range(1, parts)]

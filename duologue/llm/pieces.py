@@ -158,6 +158,7 @@ class PieceCodec:
         for byte, number in enumerate(vocabulary.byte_ids):
             self._spellings[number] = bytes([byte])
         self._added_prefix = " " if processor.normalize("a").startswith(SPACE) else ""
+        self._trimmed = " " if processor.normalize(" a") == processor.normalize("a") else ""
 
     def encode(self, text: str) -> np.ndarray:
         """A text's ids."""
@@ -168,11 +169,13 @@ class PieceCodec:
         """The text that some ids spell."""
         known = (ids >= 0) & (ids < len(self._spellings))
         spelled = self._spellings[np.where(known, ids, self._vocabulary.processor.unk_id())]
-        return b"".join(spelled.tolist()).decode(errors="replace").removeprefix(self._added_prefix)
+        text = b"".join(spelled.tolist()).decode(errors="replace")
+        return text.removeprefix(self._added_prefix).lstrip(self._trimmed)
 
     def _encode_run(self, run: str) -> bytes:
         ids, pending, steps = b"", "", self._steps
-        for more in run if len(run) <= LONGEST_MEMO_KEY else [run]:
+        is_ordinary = len(run) <= LONGEST_MEMO_KEY and self._vocabulary.characters.issuperset(run)
+        for more in run if is_ordinary else [run]:
             committed, pending, ending = steps[pending + more]
             ids += committed
         return ids + ending

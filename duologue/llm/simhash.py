@@ -162,16 +162,17 @@ def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _cells_to_visit(cells: DataFrame, radius: int) -> DataFrame:
-    """Per ``cell`` its ``hosts``: itself and the larger cells in its ball, with ``tile_bits``."""
+    """Per ``cell`` with company its ``hosts``: itself and the larger cells in its Hamming ball."""
     probes = cells.selectExpr("*", f"explode({_ball(_SEGMENT_BITS, radius)}) AS step")
-    table = cells.toDF("host", "residents")
     tile_bits = f"least(greatest(ceil(log2(residents / {_TILE_SIZE})), 0), {_MOST_TILE_BITS})"
+    is_larger = "array(residents, host) >= array(members, cell)"
+    hosts = f"collect_list((host, int({tile_bits}) AS tile_bits)) FILTER (WHERE {is_larger})"
     return (
         probes.selectExpr("cell", "members", "cell ^ step AS host")
-        .join(table, "host")
-        .where("if(host = cell, members > 1, array(members, cell) < array(residents, host))")
+        .join(cells.toDF("host", "residents"), "host")
         .groupBy("cell", "members")
-        .agg(F.expr(f"collect_list((host, int({tile_bits}) AS tile_bits)) AS hosts"))
+        .agg(F.expr(hosts).alias("hosts"), F.expr("sum(residents) AS nearby"))
+        .where("nearby > 1")
     )
 
 

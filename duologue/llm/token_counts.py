@@ -38,7 +38,6 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._runs = Memo(self._count_run)
-        self._characters = {piece for piece in vocabulary.ids if len(piece) == 1}
         self._automaton = ahocorasick.Automaton()
         for piece in vocabulary.ids:
             self._automaton.add_word(piece, piece)
@@ -71,10 +70,10 @@ class TokenCounter:
 
     def _matches(self, run: str) -> Iterator[tuple[int, str]]:
         """All pieces and unknown characters by the place of their last character, longest first."""
-        found = self._automaton.iter(run)
-        if self._characters.issuperset(run):
+        found, characters = self._automaton.iter(run), self._vocabulary.characters
+        if characters.issuperset(run):
             return found
-        unknown = (match for match in enumerate(run) if match[1] not in self._characters)
+        unknown = (match for match in enumerate(run) if match[1] not in characters)
         return heapq.merge(found, unknown, key=itemgetter(0))
 
 

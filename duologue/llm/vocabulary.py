@@ -72,6 +72,7 @@ class Vocabulary:
             processor.id_to_piece(n): n for n in numbers if not any(test(n) for test in special)
         }
         self.scores = {piece: processor.get_score(n) for piece, n in self.ids.items()}
+        self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.prefixes = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
         self.longest = max(map(len, self.ids))
         self.byte_ids = sorted(filter(processor.is_byte, numbers), key=processor.id_to_piece)
@@ -142,7 +143,12 @@ class Vocabulary:
         for character in forest:
             families[forest.find(character)] += re.escape(character)
         run = "".join(f"[{members}]+|" for members in families.values()) + "."
-        return re.compile(f"{SPACE}*(?:{run})" if only_leads else run, re.S)
+        run = f"{SPACE}*(?:{run})" if only_leads else f"(?:{run})"
+        if not self.byte_ids:
+            # Unknown characters in a row share one id, so they are never parted either.
+            unknown = f"[^{re.escape(''.join(self.characters))}]"
+            run = f"{run}(?:(?<={unknown})(?={unknown}){run})*"
+        return re.compile(run, re.DOTALL)
 
 
 def _model_type(model: bytes) -> int:

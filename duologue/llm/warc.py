@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import io
 import struct
 import uuid
 from collections.abc import Iterator, Mapping
@@ -49,6 +48,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _DICTIONARY_BYTES = 110 << 10
 _SAMPLE_BYTES = 16 << 10
+_READ_BYTES = 256 << 10
 
 
 def write_archives(
@@ -108,16 +108,32 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     elif (dictionary := stream.read(size)).startswith(zstandard.FRAME_HEADER):
         dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    text = io.BufferedReader(decompressor.stream_reader(stream, read_across_frames=True))
-    while version := text.readline():
-        lines = []
-        while (line := text.readline()).strip():
-            lines.append(line)
-        fields = _parse_fields(lines)
-        block = text.read(int(fields.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or text.read(len(_BLANK_LINE)) != _BLANK_LINE:
-            raise ValueError("A WARC record is cut or malformed")
-        yield fields, block
+    pending = b""
+    for content in _frames(stream, decompressor):
+        pending += content
+        while (head_end := pending.find(_BLANK_LINE)) >= 0:
+            fields, start = _parse_fields(pending[:head_end]), head_end + len(_BLANK_LINE)
+            end = start + int(fields["content-length"])
+            if not pending.startswith(_BLANK_LINE, end):
+                break
+            yield fields, pending[start:end]
+            pending = pending[end + len(_BLANK_LINE) :]
+    if pending:
+        raise ValueError("A WARC record is cut or malformed")
+
+
+def _frames(stream: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    """The content of each frame. Unlike a stream reader, this notices if the last one is cut."""
+    unused = b""
+    while unused := unused or stream.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unused)]
+        while not frame.eof:
+            if not (more := stream.read(_READ_BYTES)):
+                raise ValueError("The archive is cut within a frame")
+            parts.append(frame.decompress(more))
+        unused = frame.unused_data
+        yield b"".join(parts)
 
 
 def _refer_to_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -214,7 +230,7 @@ def _describe(fields: Mapping[str, str], block: bytes, with_payload: bool) -> Re
     if fields["warc-type"] == "response":
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
     else:
-        size = _number(_parse_fields(http.split(b"\r\n")), "content-length")
+        size = _number(_parse_fields(http), "content-length")
         digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
         payload = None
     return {
@@ -237,8 +253,8 @@ def _header(fields: Mapping[str, object]) -> bytes:
     return "".join([*lines, "\r\n"]).encode()
 
 
-def _parse_fields(lines: list[bytes]) -> dict[str, str]:
-    pairs = (line.decode(errors="replace").partition(":") for line in lines)
+def _parse_fields(head: bytes) -> dict[str, str]:
+    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in pairs}
 
 
