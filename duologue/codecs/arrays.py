@@ -84,8 +84,10 @@ def _parse_header(header: bytes) -> tuple[tuple[int, ...], bool, np.dtype]:
         shape, column_major, dtype = parse(stream)
     except _HEADER_ERRORS as error:
         raise Unreadable("not an NPY file") from error
-    if dtype.kind not in "biuf" or not shape or not all(0 <= n <= _LONGEST_AXIS for n in shape):
+    if dtype.kind not in "biuf" or not shape or min(shape) < 0:
         raise Unreadable("not an array of numbers or booleans")
+    if max(shape) > _LONGEST_AXIS:
+        raise Unreadable("an axis has 2^31 or more items, the limit of a Spark array")
     return shape, column_major, dtype
 
 

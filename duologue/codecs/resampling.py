@@ -9,15 +9,17 @@ from functools import lru_cache
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from duologue.codecs import Unreadable
 from duologue.codecs.wav import Wav
 
 ZERO_CROSSINGS = 10
 KAISER_BETA = 5.0
 BLOCK_SAMPLES = 160_000
 
-# A larger factor takes a corrupt header, and its filter would not fit in memory.
-_LARGEST_FACTOR = 1_000_000
+# Up to these, the whole filter and the frames under a block of output are held in memory. Odd
+# or very high rates go beyond them, and have their taps computed as the frames go by.
+_TABLE_FACTOR = 50_000
+_TABLE_FRAMES_PER_SAMPLE = 32
+_FRAMES_AT_ONCE = 1 << 16
 
 
 def resampled_length(wav: Wav, rate: int) -> int:
@@ -44,6 +46,9 @@ def _resample_into(output: np.ndarray, wav: Wav, ratio: Fraction, first: int) ->
         output[:] = wav.mono(first, first + len(output))
         return
     up, down = ratio.as_integer_ratio()
+    if down > max(up, min(_TABLE_FACTOR, up * _TABLE_FRAMES_PER_SAMPLE)):
+        _decimate_into(output, wav, up, down, first)
+        return
     phases, reach = _filter_phases(up, down)
     width = phases.shape[1]
     newest_for_first = (first * down + reach) // up
@@ -58,13 +63,40 @@ def _resample_into(output: np.ndarray, wav: Wav, ratio: Fraction, first: int) ->
         same_phase[:] = np.einsum("ij,j->i", inputs, phases[phase])
 
 
+def _decimate_into(output: np.ndarray, wav: Wav, up: int, down: int, first: int) -> None:
+    """Add each frame to the few outputs that it reaches, so memory does not depend on the ratio."""
+    stop = first + len(output)
+    low = max((first - ZERO_CROSSINGS) * down // up, 0)
+    high = min((stop + ZERO_CROSSINGS) * down // up, wav.frames)
+    scale = up / (down * _mean_gain(min(down, _TABLE_FACTOR)))
+    for start in range(low, high, _FRAMES_AT_ONCE):
+        frames = np.arange(start, min(start + _FRAMES_AT_ONCE, high))
+        signal = wav.mono(start, start + len(frames)) * scale
+        for step in range(1 - ZERO_CROSSINGS, ZERO_CROSSINGS + 1):
+            samples = frames * up // down + step
+            inside = (first <= samples) & (samples < stop)
+            shares = signal[inside] * _kernel((samples * down - frames * up)[inside] / down)
+            output += np.bincount(samples[inside] - first, shares, len(output))
+
+
 @lru_cache(maxsize=16)
 def _filter_phases(up: int, down: int) -> tuple[np.ndarray, int]:
     """The low-pass filter as one row of taps per phase, oldest frame first, and its half length."""
-    factor = max(up, down)
-    if factor > _LARGEST_FACTOR:
-        raise Unreadable(f"cannot resample by {up}/{down}")
-    reach = ZERO_CROSSINGS * factor
-    taps = np.sinc(np.arange(-reach, reach + 1) / factor) * np.kaiser(2 * reach + 1, KAISER_BETA)
-    taps = np.pad(taps * (up / taps.sum()), (0, -len(taps) % up))
-    return np.ascontiguousarray(taps.reshape(-1, up).T[:, ::-1]), reach
+    taps = _taps(max(up, down))
+    padded = np.pad(taps * (up / taps.sum()), (0, -len(taps) % up))
+    return np.ascontiguousarray(padded.reshape(-1, up).T[:, ::-1]), len(taps) // 2
+
+
+@lru_cache(maxsize=16)
+def _mean_gain(factor: int) -> float:
+    """The sum of the taps over the factor. Past the largest table it changes by under 1e-12."""
+    return _taps(factor).sum() / factor
+
+
+def _taps(factor: int) -> np.ndarray:
+    return _kernel(np.arange(-ZERO_CROSSINGS * factor, ZERO_CROSSINGS * factor + 1) / factor)
+
+
+def _kernel(offsets: np.ndarray) -> np.ndarray:
+    """A sinc under a Kaiser window, not yet scaled, at offsets counted in zero crossings."""
+    return np.sinc(offsets) * np.i0(KAISER_BETA * np.sqrt(1 - (offsets / ZERO_CROSSINGS) ** 2))

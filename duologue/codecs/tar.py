@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tarfile
+from collections import defaultdict
 from typing import BinaryIO, NamedTuple
 
 from duologue.codecs import Unreadable
@@ -42,3 +43,13 @@ def index_members(stream: BinaryIO) -> list[Member]:
         elif not entry.isdir():
             raise Unreadable(f"{entry.name!r} is neither a file nor a directory")
     return sorted(members.values(), key=lambda member: member.offset)
+
+
+def group_samples(members: list[Member]) -> dict[str, dict[str, tuple[int, int]]]:
+    """Offset and size by sample key and extension, which the first dot of a last step divides."""
+    samples = defaultdict(dict)
+    for name, offset, size in members:
+        dot = name.find(".", name.rfind("/") + 1)
+        if dot >= 0:
+            samples[name[:dot]][name[dot + 1 :]] = offset, size
+    return samples

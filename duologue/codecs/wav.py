@@ -1,4 +1,4 @@
-"""16-bit PCM WAV files."""
+"""WAV files: 16-bit PCM and, on request, deeper PCM and floating point."""
 
 from __future__ import annotations
 
@@ -13,40 +13,54 @@ from duologue.codecs import Unreadable
 
 FULL_SCALE = 32768
 
-_PCM, _EXTENSIBLE = 1, 0xFFFE
+_PCM, _FLOAT, _EXTENSIBLE = 1, 3, 0xFFFE
+# By encoding and bits: the type that holds a sample, and the value that stands for 1.
+_FORMATS = {
+    (_PCM, 16): ("<i2", FULL_SCALE),
+    (_PCM, 24): ("<i4", 2**23),
+    (_PCM, 32): ("<i4", 2**31),
+    (_FLOAT, 32): ("<f4", 1),
+    (_FLOAT, 64): ("<f8", 1),
+}
 _BLOCK_SAMPLES = 1 << 20
 
 
 class Wav:
     """A WAV stream whose header has been checked; samples are read on demand."""
 
-    def __init__(self, stream: BinaryIO):
+    def __init__(self, stream: BinaryIO, any_depth: bool = False):
         chunks = _find_chunks(stream)
         stream.seek(chunks[b"fmt "][0])
         layout = stream.read(min(chunks[b"fmt "][1], 26)).ljust(26, b"\0")
         encoding, self.channels, self.rate, bits, inner = struct.unpack("<HHi6xH8xH", layout)
-        is_pcm = encoding == _PCM or (encoding, inner) == (_EXTENSIBLE, _PCM)
-        if not is_pcm or bits != 16 or self.channels < 1 or self.rate < 1:
-            raise Unreadable("not 16-bit PCM")
-        self._stream = stream
+        kind = inner if encoding == _EXTENSIBLE else encoding, bits
+        if kind not in (_FORMATS if any_depth else [(_PCM, 16)]):
+            raise Unreadable("not PCM or floating point" if any_depth else "not 16-bit PCM")
+        if self.channels < 1 or self.rate < 1:
+            raise Unreadable("no channels or no rate")
+        self._stream, self._sample_bytes = stream, bits // 8
+        self._type, self.full_scale = _FORMATS[kind]
         self._offset, data_bytes = chunks[b"data"]
-        self.frames = data_bytes // (2 * self.channels)
+        self.frames = data_bytes // (self._sample_bytes * self.channels)
 
-    def integers(self, first: int, stop: int) -> np.ndarray:
+    def samples(self, first: int, stop: int) -> np.ndarray:
         """The stored samples of a range of frames, one column per channel."""
-        width = 2 * self.channels
+        width = self._sample_bytes * self.channels
         self._stream.seek(self._offset + first * width)
-        samples = np.frombuffer(self._stream.read((stop - first) * width), "<i2")
-        return samples.reshape(-1, self.channels)
+        stored = self._stream.read((stop - first) * width)
+        if self._sample_bytes == 3:
+            widened = np.pad(np.frombuffer(stored, np.uint8).reshape(-1, 3), ((0, 0), (1, 0)))
+            return (widened.view(self._type) >> 8).reshape(-1, self.channels)
+        return np.frombuffer(stored, self._type).reshape(-1, self.channels)
 
     def mono(self, first: int, stop: int) -> np.ndarray:
         """The mean of the channels over a range of frames, which is silent outside the file."""
         signal = np.zeros(stop - first)
         low, high = max(first, 0), min(stop, self.frames)
         if low < high:
-            for channel in self.integers(low, high).T:
+            for channel in self.samples(low, high).T:
                 signal[low - first : high - first] += channel
-        return signal / (FULL_SCALE * self.channels)
+        return signal / (self.full_scale * self.channels)
 
     def ranges(self) -> Iterator[tuple[int, int]]:
         """Ranges of frames that cover the file and each fit in memory."""
@@ -59,7 +73,7 @@ def encode_header(rate: int, channels: int, frames: int) -> bytes:
     """The bytes that precede the samples."""
     width = 2 * channels
     if 36 + frames * width >= 1 << 32:
-        raise Unreadable("too long for a WAV file")
+        raise Unreadable("the output would pass 4 GiB, the limit of the WAV format")
     return (
         struct.pack("<4sI4s", b"RIFF", 36 + frames * width, b"WAVE")
         + struct.pack("<4sIHHIIHH", b"fmt ", 16, _PCM, channels, rate, rate * width, width, 16)

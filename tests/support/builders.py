@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import struct
 import tarfile
 import wave
 from datetime import datetime, timezone
@@ -27,6 +28,20 @@ def wav(samples, rate: int = 48_000, width: int = 2) -> bytes:
     return content.getvalue()
 
 
+def deep_wav(values, kind: str, rate: int = 48_000) -> bytes:
+    """Values between -1 and 1 as ``i3`` or ``i4`` PCM, or as ``f4`` or ``f8`` floating point."""
+    values, width = np.asarray(values).reshape(len(values), -1), int(kind[1])
+    if kind[0] == "f":
+        encoding, data = 3, values.astype(f"<{kind}").tobytes()
+    else:
+        integers = (values * 2 ** (8 * width - 1)).astype(int).ravel().tolist()
+        encoding, data = 1, b"".join(n.to_bytes(width, "little", signed=True) for n in integers)
+    frame = width * values.shape[1]
+    layout = struct.pack("<IHHIIHH", 16, encoding, values.shape[1], rate, rate * frame, frame, 8 * width)
+    body = b"WAVEfmt " + layout + b"data" + struct.pack("<I", len(data)) + data
+    return b"RIFF" + struct.pack("<I", len(body)) + body
+
+
 def npy(values) -> bytes:
     content = io.BytesIO()
     np.save(content, values)

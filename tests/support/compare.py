@@ -57,5 +57,6 @@ def _is_close(got, wanted, tolerance: float) -> bool:
             _is_close(a, b, tolerance) for a, b in zip(got, wanted)
         )
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 1e-3)
     return got == wanted

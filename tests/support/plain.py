@@ -6,6 +6,7 @@ import io
 import json
 import math
 import re
+import struct
 import tarfile
 import wave
 from collections import defaultdict
@@ -52,6 +53,22 @@ def read_wav(content) -> Audio:
         )
 
 
+@_none_if_broken
+def read_deep_wav(content) -> Audio:
+    """Any PCM or floating-point file, with its values scaled like those of a 16-bit one."""
+    at = content.index(b"fmt ") + 8
+    is_float = content[at] == 3 or (content[at], content[at + 24 : at + 25]) == (0xFE, b"\3")
+    with wave.open(io.BytesIO(content[:at] + b"\1\0" + content[at + 2 :])) as reader:
+        channels, width, rate, frames = reader.getparams()[:4]
+        cells = [cell for (cell,) in struct.iter_unpack(f"{width}s", reader.readframes(frames))]
+    assert width in ((4, 8) if is_float else (2, 3, 4))
+    if is_float:
+        values = np.frombuffer(b"".join(cells), f"<f{width}").astype(float) * 32768
+    else:
+        values = np.array([int.from_bytes(c, "little", signed=True) for c in cells]) / 256 ** (width - 2)
+    return Audio(rate, values.reshape(frames, channels))
+
+
 @_none_if_broken
 def read_npy(content) -> np.ndarray:
     tensor = np.load(io.BytesIO(content))
