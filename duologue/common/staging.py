@@ -5,13 +5,15 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
 from pyarrow import fs
 
 from duologue.common.filesystem import STAGING_PREFIX, resolve
 
+WITHDRAWN = "withdrawn"
+
 _LONGEST_NAME_BYTES = 255
 
 
@@ -22,14 +24,10 @@ class UnsafePath(ValueError):
 def check_contained(relative: str) -> None:
     """Refuse a path that leaves its folder or that no file system can hold."""
     steps = relative.split("/")
-    if (
-        steps[0] == ""
-        or steps[-1] in ("", ".")
-        or ".." in steps
-        or "\0" in relative
-        or any(len(step.encode()) > _LONGEST_NAME_BYTES for step in steps)
-    ):
+    if steps[0] == "" or steps[-1] in ("", ".") or ".." in steps or "\0" in relative:
         raise UnsafePath(f"cannot write {relative!r} inside the target")
+    if any(len(step.encode()) > _LONGEST_NAME_BYTES for step in steps):
+        raise UnsafePath(f"{relative!r} has a name of over 255 bytes, the limit of file systems")
 
 
 class Staging:
@@ -86,15 +84,11 @@ class Staging:
         """Forget the staged files."""
         self._pending.clear()
 
-    def publish_folder(self, relative: str, files: dict[str, Iterable[bytes]]) -> None:
-        """Make a whole folder appear by one rename. A folder that has files already is kept."""
-        for path in (relative, *files):
-            check_contained(path)
-        names = {posixpath.normpath(name) for name in files}
-        if any(name[:at] in names for name in names for at, c in enumerate(name) if c == "/"):
-            raise UnsafePath("a name is used for both a file and a folder")
-        if not files or self._has_files(relative):
-            return
+    def publish_folder(self, relative: str, files: dict[str, Iterable[bytes]]) -> bool:
+        """Make a whole folder appear by one rename; false if one with files is there and stays."""
+        _check_folder(relative, files)
+        if not files or self.is_occupied(relative):
+            return not files
         staged = self.reserve()
         for name, blocks in files.items():
             path = posixpath.normpath(f"{staged}/{name}")
@@ -103,13 +97,54 @@ class Staging:
                 for block in blocks:
                     stream.write(block)
         # Another attempt at the same task may have finished in the meantime.
-        if not self._has_files(relative):
-            self._move(staged, relative)
+        if self.is_occupied(relative):
+            return False
+        self._move(staged, relative)
+        return True
+
+    def publish_into(self, relative: str, files: dict[str, Iterable[bytes]]) -> None:
+        """Add or replace files in a folder, in the given order, once all of them are finished."""
+        _check_folder(relative, files)
+        paths = {posixpath.normpath(f"{relative}/{name}"): data for name, data in files.items()}
+        obstacles = dict.fromkeys(_ancestors(paths), fs.FileType.File)
+        obstacles |= dict.fromkeys(paths, fs.FileType.Directory)
+        for path, kind in obstacles.items():
+            if self._info(path).type == kind:
+                raise UnsafePath(f"{path!r} is in the way")
+        self.discard()
+        for path, blocks in paths.items():
+            with self.create(path) as stream:
+                stream.writelines(blocks)
+        self.publish()
+
+    def withdraw(self, *relatives: str) -> None:
+        """Take files out of use, if they exist, but keep them in a new folder in ``withdrawn``."""
+        for relative in relatives:
+            with suppress(UnsafePath):
+                if self.has_file(relative):
+                    attempt = self.name.removeprefix(STAGING_PREFIX)
+                    self._move(relative, f"{WITHDRAWN}/{attempt}/{relative}")
+
+    def holds(self, relative: str, blocks: Iterable[bytes]) -> bool:
+        """Whether a file is in place with exactly this content."""
+        if not self.has_file(relative):
+            return False
+        with self.filesystem.open_input_file(f"{self.root}/{relative}") as stored:
+            return all(stored.read(len(block)) == block for block in blocks) and not stored.read(1)
+
+    def has_file(self, relative: str) -> bool:
+        """Whether a file is in place."""
+        check_contained(relative)
+        return self._info(relative).is_file
 
-    def _has_files(self, relative: str) -> bool:
+    def is_occupied(self, relative: str) -> bool:
+        """Whether a folder has a file at any depth."""
         inside = fs.FileSelector(f"{self.root}/{relative}", allow_not_found=True, recursive=True)
         return any(entry.is_file for entry in self.filesystem.get_file_info(inside))
 
+    def _info(self, relative: str) -> fs.FileInfo:
+        return self.filesystem.get_file_info(f"{self.root}/{relative}")
+
     def _open(self, staged: str) -> BinaryIO:
         return self.filesystem.open_output_stream(f"{self.root}/{staged}", compression=None)
 
@@ -125,3 +160,15 @@ def write_file(location: str, content: bytes) -> None:
     with Staging(folder) as staging:
         staging.write(name, content)
         staging.publish()
+
+
+def _check_folder(relative: str, files: Iterable[str]) -> None:
+    for path in (relative, *files):
+        check_contained(path)
+    names = {posixpath.normpath(name) for name in files}
+    if names & _ancestors(names):
+        raise UnsafePath("a name is used for both a file and a folder")
+
+
+def _ancestors(paths: Iterable[str]) -> set[str]:
+    return {path[:at] for path in paths for at, letter in enumerate(path) if letter == "/"}

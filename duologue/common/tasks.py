@@ -50,6 +50,19 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
+def record_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather records into batches of bounded size."""
+    held, weight = [], 0
+    for record in records:
+        held.append(record)
+        weight += _weight(record.values())
+        if len(held) >= _BATCH_ROWS or weight >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema=schema)
+            held, weight = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema=schema)
+
+
 def map_tasks(
     rows: DataFrame, function: Callable[[Iterator[Record]], Iterable[Record]], schema: str
 ) -> DataFrame:
@@ -59,16 +72,8 @@ def map_tasks(
     arrow_schema = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, weight = [], 0
         records = chain.from_iterable(part.to_pylist() for part in slices(batches))
-        for result in function(records):
-            results.append(result)
-            weight += _weight(result.values())
-            if len(results) >= _BATCH_ROWS or weight >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
-                results, weight = [], 0
-        if results:
-            yield pa.RecordBatch.from_pylist(results, schema=arrow_schema)
+        yield from record_batches(function(records), arrow_schema)
 
     return rows.mapInArrow(run, columns)
 

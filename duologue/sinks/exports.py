@@ -6,8 +6,8 @@ import csv
 import io
 import posixpath
 import re
-import shutil
 from collections.abc import Iterable
+from operator import itemgetter
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from duologue.common.staging import Staging
 from duologue.common.workspace import qualify
+from duologue.sinks.files import write_sorted_files
 
 _PART = re.compile(r"part-([0-9]+)\b.*")
 _EXPORTED_PART = re.compile(r"part-[0-9]+\.csv")
@@ -65,22 +66,21 @@ def write_json_items(
 ) -> None:
     """Write one JSON file around a list of any length.
 
-    ``item`` is an array or map with one entry, and ``position`` numbers the rows from 0. Tasks
-    encode and sort the entries; their parts are then strung together without being parsed.
+    ``item`` is an array or map with one entry, and ``position`` numbers the rows from 0.
     """
     folder, name = posixpath.split(qualify(rows.sparkSession, location))
     entry = F.regexp_extract(F.to_json(item), r"(?s)^.(.*).\z", 1)
-    line = F.concat(F.when(F.col(position) == 0, "  ").otherwise(", "), entry)
-    with Staging(folder) as staging:
-        staged = staging.reserve()
-        rows.orderBy(position).select(line).write.text(f"{folder}/{staged}", compression="none")
-        with staging.create(name) as document:
-            document.write(f"{opening}\n".encode())
-            for part in _parts(staging, staged):
-                with staging.filesystem.open_input_file(f"{staging.root}/{staged}/{part}") as text:
-                    shutil.copyfileobj(text, document)
-            document.write(f"{closing}\n".encode())
-        staging.publish()
+    line = F.concat(F.when(F.col(position) == 0, "  ").otherwise(", "), entry, F.lit("\n"))
+    path = F.lit(name).alias("path")
+    write_sorted_files(
+        rows.select(path, position, line.cast("binary").alias("line")),
+        rows.sparkSession.range(1, numPartitions=1).select(path),
+        [position],
+        itemgetter("line"),
+        folder,
+        f"{opening}\n".encode(),
+        f"{closing}\n".encode(),
+    )
 
 
 def _parts(staging: Staging, *steps: str) -> list[str]:

@@ -1,15 +1,22 @@
-"""One named file per row, for formats whose file names carry meaning."""
+"""Files with given names, for formats whose file names carry meaning."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.filesystem import resolve
 from duologue.common.staging import Staging
-from duologue.common.tasks import Record, spread, write_rows
-from duologue.common.workspace import materialize
+from duologue.common.tasks import Record, map_tasks, spread, write_rows
+from duologue.common.workspace import materialize, qualify
+from duologue.sources import transport
 
 
 def write_files(files: DataFrame, target: str) -> DataFrame:
@@ -18,7 +25,57 @@ def write_files(files: DataFrame, target: str) -> DataFrame:
     return materialize(write_rows(rows, target, _write, "path string, size_bytes bigint"))
 
 
+def write_sorted_files(
+    rows: DataFrame,
+    paths: DataFrame,
+    order: Sequence[str],
+    encode: Callable[[Record], bytes],
+    target: str,
+    opening: bytes = b"",
+    closing: bytes = b"",
+) -> None:
+    """Write each of ``paths`` under ``target`` as one file, with the rows that have its ``path``.
+
+    However many rows a file has, all tasks sort and encode them. One task per file then only
+    strings the finished parts together.
+    """
+    root = qualify(rows.sparkSession, target)
+    ordered = rows.repartitionByRange("path", *order).sortWithinPartitions("path", *order)
+    with Staging(root) as staging:
+        write_parts = partial(_write_parts, prefix=f"{root}/{staging.reserve()}", encode=encode)
+        parts = map_tasks(ordered, write_parts, "path string, block int, part string")
+        parts = parts.unionByName(paths.select("path"), allowMissingColumns=True)
+        join = partial(_join_parts, opening=opening, closing=closing)
+        written = write_rows(parts, root, join, "path string", ["path"], ["block"])
+        written.write.format("noop").mode("append").save()
+
+
 def _write(row: Record, staging: Staging) -> Iterator[Record]:
     staging.write(row["path"], row["content"])
     staging.publish()
     yield {"path": row["path"], "size_bytes": len(row["content"])}
+
+
+def _write_parts(
+    rows: Iterator[Record], prefix: str, encode: Callable[[Record], bytes]
+) -> Iterator[Record]:
+    for path, group in groupby(rows, itemgetter("path")):
+        part = f"{prefix}-{uuid.uuid4().hex}"
+        filesystem, location = resolve(part)
+        with filesystem.open_output_stream(location, None, buffer_size=1 << 20) as stream:
+            stream.writelines(map(encode, group))
+        yield {"path": path, "block": TaskContext.get().partitionId(), "part": part}
+
+
+def _join_parts(
+    parts: Iterator[Record], staging: Staging, opening: bytes, closing: bytes
+) -> Iterator[Record]:
+    first = next(parts)
+    with staging.create(first["path"]) as output:
+        output.write(opening)
+        for part in filter(None, (row["part"] for row in chain([first], parts))):
+            with transport.open_body(part) as stream:
+                output.writelines(transport.read_blocks(stream))
+        output.write(closing)
+    staging.publish()
+    yield first

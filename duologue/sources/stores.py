@@ -8,6 +8,7 @@ may also have ``http_status`` and a time. All operators accept both kinds.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -29,6 +30,10 @@ _LISTING = "path string, is_folder boolean, size_bytes bigint, modified_us bigin
 _LEVELS_PER_PASS = 3
 
 
+class CannotList(ValueError):
+    """A job has to list a store that only answers requests for known paths."""
+
+
 def file_tree(spark: SparkSession, root: str) -> DataFrame:
     """List a folder at any depth as an addressed store; a folder that is not there is empty.
 
@@ -100,7 +105,7 @@ def open_store(spark: SparkSession, location: str, expected: DataFrame | None =
     if not is_web(source):
         return file_tree(spark, source)
     if expected is None:
-        raise ValueError(f"{location} cannot be listed, so the paths to look for must be given")
+        raise CannotList(f"{location} cannot be listed, so the paths to look for must be given")
     return materialize_as_table(probed(expected, source))
 
 
@@ -138,6 +143,18 @@ def contents(store: DataFrame, *columns: str) -> DataFrame:
     return map_rows(bodies(store, *columns), _load, f"{schema}, content binary")
 
 
+def checksums(store: DataFrame) -> DataFrame:
+    """Each file's ``path`` and ``sha256``, which is null if it has no content."""
+    if is_packed(store):
+        return store.selectExpr("path", "sha2(content, 256) AS sha256")
+    return map_rows(bodies(store, "path"), _digest, "path string, sha256 string")
+
+
+def _digest(row: Record) -> Iterator[Record]:
+    with transport.open_listed(row["body"]) as stream:
+        yield row | {"sha256": stream and hashlib.file_digest(stream, "sha256").hexdigest()}
+
+
 def _list_folder(row: Record, root: str, levels: int = _LEVELS_PER_PASS) -> Iterator[Record]:
     filesystem, base = resolve(root)
     selector = fs.FileSelector(f"{base}/{row['path']}".rstrip("/"), allow_not_found=True)
