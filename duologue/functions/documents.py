@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from duologue.codecs import Unreadable
+from duologue.codecs.documents import decode_json
+from duologue.common.workspace import ship_package
 from duologue.functions.cells import as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JVM's parser refuses over 1,000 levels or digits, and loses strings of 20 million characters.
+_ALWAYS_ACCEPTED_BYTES = 1000
+_ALWAYS_WHOLE_BYTES = 8 << 20
+
 # How the description of a variant's type starts, for the JSON values that each SQL type accepts.
 _VARIANT_TYPES = {"double": "^(BIGINT|DECIMAL|DOUBLE)", "string": "^STRING", "boolean": "^BOOLEAN"}
 
@@ -39,3 +50,35 @@ def typed_value(variant: Column, sql_type: str) -> Column:
     """A JSON number, string or boolean; null instead of a conversion if it is something else."""
     matches = F.schema_of_variant(variant).rlike(_VARIANT_TYPES[sql_type])
     return F.when(matches, F.try_variant_get(variant, "$", sql_type))
+
+
+def parse_objects(
+    rows: DataFrame, text: str, name: str, value: Column, fallback: Callable[[dict], object]
+) -> DataFrame:
+    """Add the column ``name``: ``value`` where ``text`` is exactly one JSON object, else null.
+
+    The few texts that may be beyond the limits of the JVM's parser are parsed again in Python,
+    where ``fallback`` gives the same value from the object. No other text leaves the JVM.
+    """
+    ship_package(rows.sparkSession)
+    rows = rows.withColumn(name, F.when(is_json_object(text), value))
+    kind = rows.schema.toNullable()[name].dataType
+    arrow_type = to_arrow_type(kind)
+
+    def parse(content: bytes | None) -> object:
+        try:
+            parsed = None if content is None else decode_json(content).value
+        except Unreadable:
+            return None
+        return fallback(parsed) if isinstance(parsed, dict) else None
+
+    @F.arrow_udf(kind)
+    def parse_again(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return pa.nulls(len(texts), arrow_type)
+        return pa.array(map(parse, texts.to_pylist()), arrow_type)
+
+    trusted_bytes = F.when(F.isnull(name), _ALWAYS_ACCEPTED_BYTES).otherwise(_ALWAYS_WHOLE_BYTES)
+    in_doubt = F.octet_length(text) > trusted_bytes
+    second = parse_again(F.when(in_doubt, F.col(text).cast("binary")))
+    return rows.withColumn(name, F.when(in_doubt, second).otherwise(F.col(name)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,9 @@ def usable_spans(segments: Column | str) -> Column:
         ),
     )
     return F.filter(spans, lambda span: is_usable(span.start_ms, span.end_ms))
+
+
+def is_covered(moments: ArrayLike, starts: ArrayLike, ends: ArrayLike) -> np.ndarray:
+    """Within a task: which moments lie in a span, as more have started by then than have ended."""
+    started, ended = (np.sort(edges).searchsorted(moments, "right") for edges in (starts, ends))
+    return started > ended

@@ -11,7 +11,7 @@ from duologue.codecs import Unreadable
 from duologue.codecs.documents import as_number, as_text, decode_json
 from duologue.common.tasks import Record, map_rows
 from duologue.functions.aggregates import total
-from duologue.functions.documents import is_json_object, parse_json, typed_value
+from duologue.functions.documents import parse_json, parse_objects, typed_value
 from duologue.functions.spans import is_usable, span_columns
 from duologue.operators.manifest import served_objects
 from duologue.sources import stores, transport
@@ -25,23 +25,43 @@ def scan_segments(store: DataFrame) -> DataFrame:
     # Latin-1 carries each byte through the split unchanged, so bad UTF-8 spoils only its own line.
     text = F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\n\z", "")
     members = parse_json("line", "start variant, end variant, text variant, is_speech variant")
-    return (
+    lines = (
         files.where("length(content) > 0")
         .select("*", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
         .withColumn("line", F.encode("line", "ISO-8859-1").cast("string"))
-        .withColumn("members", F.when(is_json_object("line"), members))
-        .select(
-            "path",
-            "pos",
-            "file_id",
-            F.col("feature").alias("kind"),
-            F.col("members").isNotNull().alias("is_object"),
-            typed_value(F.col("members.start"), "double").alias("start_s"),
-            typed_value(F.col("members.end"), "double").alias("end_s"),
-            typed_value(F.col("members.text"), "string").alias("text"),
-            typed_value(F.col("members.is_speech"), "boolean").alias("is_speech"),
-        )
+        .withColumn("members", members)
     )
+    segment = typed_segment(F.col("members")).withField(
+        "text", typed_value(F.col("members.text"), "string")
+    )
+    return parse_objects(lines, "line", "segment", segment, read_segment).selectExpr(
+        "path",
+        "pos",
+        "file_id",
+        "feature AS kind",
+        "segment IS NOT NULL AS is_object",
+        *(f"segment.{name}" for name in ("start_s", "end_s", "text", "is_speech")),
+    )
+
+
+def typed_segment(members: Column) -> Column:
+    """The times and the speech flag in a struct of variants, each null if of another type."""
+    return F.struct(
+        typed_value(members["start"], "double").alias("start_s"),
+        typed_value(members["end"], "double").alias("end_s"),
+        typed_value(members["is_speech"], "boolean").alias("is_speech"),
+    )
+
+
+def read_segment(members: dict) -> Record:
+    """The same, and the text, for an object that was parsed in Python."""
+    flag = members.get("is_speech")
+    return {
+        "start_s": as_number(members.get("start")),
+        "end_s": as_number(members.get("end")),
+        "is_speech": flag if isinstance(flag, bool) else None,
+        "text": as_text(members.get("text")),
+    }
 
 
 def scan_annotations(store: DataFrame) -> DataFrame:
@@ -55,7 +75,7 @@ def scan_annotations(store: DataFrame) -> DataFrame:
     schema = (
         "path string, file_id string, kind string, json_type string, interaction_id string, "
         "participant_id string, document string, "
-        "annotations array<struct<text: string, start_s: double, end_s: double>>"
+        "annotations array<struct<pos: int, text: string, start_s: double, end_s: double>>"
     )
     return map_rows(files, _parse_annotations, schema)
 
@@ -64,14 +84,14 @@ def annotation_stats(documents: DataFrame) -> DataFrame:
     """Per kind: the readable documents, their annotations, annotated hours and mean length."""
     annotations = (
         documents.where("json_type != 'unreadable'")
-        .selectExpr("kind", "posexplode_outer(annotations) AS (pos, annotation)")
-        .select("kind", "pos", "annotation.*")
+        .selectExpr("kind", "posexplode_outer(annotations) AS (nth, annotation)")
+        .select("kind", "nth", "annotation.*")
         .withColumns(span_columns())
     )
     annotated_ms = total(F.when(is_usable(), F.expr("end_ms - start_ms")))
     return annotations.groupBy("kind").agg(
-        F.expr("count_if(pos IS NULL OR pos = 0) AS documents"),
-        F.expr("count(pos) AS annotations"),
+        F.expr("count_if(nth IS NULL OR nth = 0) AS documents"),
+        F.expr("count(nth) AS annotations"),
         (annotated_ms / _MS_PER_HOUR).alias("hours"),
         F.avg(F.regexp_count("text", F.lit(r"[^ \t\r\n]+"))).alias("mean_tokens"),
     )
@@ -93,8 +113,8 @@ def _parse_annotations(row: Record) -> Iterator[Record]:
         if isinstance(items, list):
             objects = (item if isinstance(item, dict) else {"text": item} for item in items)
             row["annotations"] = [
-                (as_text(item["text"]), as_number(item.get("start")), as_number(item.get("end")))
-                for item in objects
+                read_segment(item) | {"pos": pos}
+                for pos, item in enumerate(objects)
                 if isinstance(item.get("text"), str)
             ]
     yield row

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from duologue.functions import layout
 from duologue.functions.aggregates import ordered_list, value_where
-from duologue.functions.documents import is_json_object, parse_json, typed_value
+from duologue.functions.documents import parse_json, parse_objects
 from duologue.functions.keys import DIGITS_ONLY_ID, interaction_of
+from duologue.functions.spans import usable_spans
+from duologue.operators.documents import read_segment, typed_segment
 from duologue.sources import stores
 
 # Which of two takes goes to channel 0: the first when sorted by these columns.
@@ -98,25 +100,15 @@ def parse_sidecars(files: DataFrame) -> DataFrame:
     objects with a numeric start and end.
     """
     schema = f"`{_VAD_KEY}` array<struct<start: variant, end: variant, is_speech: variant>>"
-    items = F.transform(
-        parse_json("text", schema)[_VAD_KEY],
-        lambda item: F.struct(
-            typed_value(item["start"], "double").alias("start_s"),
-            typed_value(item["end"], "double").alias("end_s"),
-            typed_value(item["is_speech"], "boolean").alias("is_speech"),
-        ),
-    )
+    items = F.transform(parse_json("text", schema)[_VAD_KEY], typed_segment)
     segments = F.expr(
         f"""CASE WHEN forall(items, item -> item.start_s IS NOT NULL AND item.end_s IS NOT NULL)
                  THEN items
                  WHEN NOT array_contains(json_object_keys(text), '{_VAD_KEY}') THEN array() END"""
     )
-    return (
-        files.withColumn("text", F.col("content").cast("string"))
-        .withColumn("items", items)
-        .withColumn("segments", F.when(is_json_object("text"), segments))
-        .drop("content", "text", "items")
-    )
+    texts = files.withColumn("text", F.col("content").cast("string")).withColumn("items", items)
+    parsed = parse_objects(texts, "text", "segments", segments, _read_segments)
+    return parsed.drop("content", "text", "items")
 
 
 def beside(path: str, extension: str) -> Column:
@@ -137,7 +129,23 @@ def with_segments(pairs: DataFrame, sidecars: DataFrame) -> DataFrame:
     )
 
 
+def with_speech(pairs: DataFrame) -> DataFrame:
+    """Add ``speech_0`` and ``speech_1``: the starts, and the ends, of the usable speech spans."""
+    for n in (0, 1):
+        spans = F.filter(usable_spans(f"segments_{n}"), lambda span: span.is_speech)
+        pairs = pairs.withColumn(f"speech_{n}", F.array(spans.start_ms, spans.end_ms))
+    return pairs
+
+
 def vad_document() -> Column:
     """Both channels' segments as the JSON text ``[channel][segment][start, end]``."""
     lists = (f"transform(segments_{n}, s -> array(s.start_s, s.end_s))" for n in (0, 1))
     return F.expr(f"to_json(array({', '.join(lists)}))")
+
+
+def _read_segments(sidecar: dict) -> list[dict] | None:
+    items = sidecar.get(_VAD_KEY, [])
+    if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
+        return None
+    segments = [read_segment(item) for item in items]
+    return None if any(None in (s["start_s"], s["end_s"]) for s in segments) else segments
