@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from duologue.codecs import Unreadable
 from duologue.codecs.resampling import resampled_blocks, resampled_length
 from duologue.codecs.wav import FULL_SCALE, Wav
-from duologue.common.joins import lookup_side
+from duologue.common.joins import likely_matches
 from duologue.common.tasks import Record, map_rows
 from duologue.common.workspace import materialize
 from duologue.functions import layout, registry
 from duologue.functions.aggregates import value_where
-from duologue.functions.spans import usable_spans
+from duologue.functions.spans import is_covered
 from duologue.operators import media, takes
 from duologue.operators.catalog import SCOPE
 from duologue.operators.manifest import object_path, served_objects
@@ -74,12 +74,7 @@ def stereo_levels(store: DataFrame) -> DataFrame:
     Each take is reduced to one energy per block before the two meet, so no audio is shuffled.
     """
     wanted = takes.channels(takes.find_pairs(store), "interaction_key", path="take_{own}.path")
-    energies = _map_audio(
-        _with_audio(wanted, store),
-        _block_energies,
-        "interaction_key string, channel int",
-        "frames bigint, energies array<double>",
-    )
+    energies = _reduce_takes(wanted, store, _block_energies, "frames bigint, energies array<double>")
     by_channel = (value_where("energies", f"channel = {n}").alias(f"e{n}") for n in (0, 1))
     size = LEVEL_BLOCK_FRAMES
     return (
@@ -101,24 +96,27 @@ def stereo_levels(store: DataFrame) -> DataFrame:
 
 
 def speaker_bleed(store: DataFrame) -> DataFrame:
-    """How loud each microphone is while only the partner speaks, against only its own speaker."""
+    """How loud each microphone is while only the partner speaks, against only its own speaker.
+
+    Each take is reduced to one energy per millisecond before it meets the spans of speech.
+    """
     pairs = takes.with_segments(takes.find_pairs(store), takes.read_sidecars(store))
-    speech = {
-        f"speech_{n}": F.filter(usable_spans(f"segments_{n}"), lambda span: span.is_speech)
-        for n in (0, 1)
-    }
     wanted = takes.channels(
-        pairs.where("NOT has_bad_sidecar").withColumns(speech),
+        takes.with_speech(pairs.where("NOT has_bad_sidecar")),
         "interaction_key",
         path="take_{own}.path",
-        own="array(speech_{own}.start_ms, speech_{own}.end_ms)",
-        partner="array(speech_{other}.start_ms, speech_{other}.end_ms)",
+        own="speech_{own}",
+        partner="speech_{other}",
     )
-    energies = _map_audio(
-        _with_audio(wanted, store),
+    per_ms = "ms array<bigint>, frames array<int>, energy array<double>"
+    solo = "own_frames bigint, partner_frames bigint, own_energy double, partner_energy double"
+    parts = map_rows(
+        _reduce_takes(wanted, store, _millisecond_energies, per_ms),
         _solo_energies,
-        "interaction_key string, channel int",
-        "own_frames bigint, partner_frames bigint, own_energy double, partner_energy double",
+        f"interaction_key string, channel int, readable boolean, {solo}",
+    )
+    energies = parts.groupBy(parts.columns[:3]).agg(
+        *(F.sum(name).alias(name) for name in parts.columns[3:])
     )
     both_readable = F.every("readable").over(Window.partitionBy("interaction_key"))
     return (
@@ -163,10 +161,15 @@ def corpus_hours(entries: DataFrame, store: DataFrame) -> DataFrame:
     return totals.join(by_interaction, group)
 
 
-def _with_audio(wanted: DataFrame, store: DataFrame) -> DataFrame:
-    """Give each row the ``body`` of the WAV file at its ``path``."""
-    files = store.where(layout.has_extension("path", "wav"))
-    return stores.bodies(files.join(lookup_side(materialize(wanted)), "path"), *wanted.columns)
+def _reduce_takes(
+    wanted: DataFrame, store: DataFrame, function: _AudioFunction, added: str
+) -> DataFrame:
+    """Join each row to what ``function`` makes, at the scan, of the WAV file at its ``path``."""
+    wanted = materialize(wanted)
+    files = likely_matches(store.where(layout.has_extension("path", "wav")), wanted, ["path"])
+    reduced = _map_audio(stores.bodies(files, "path"), function, "path string", added)
+    # Spark cannot tell how much a decoder returns, so it must not broadcast the result.
+    return wanted.join(reduced.hint("merge"), "path")
 
 
 def _map_audio(files: DataFrame, function: _AudioFunction, kept: str, added: str) -> DataFrame:
@@ -189,7 +192,7 @@ def _apply(row: Record, function: _AudioFunction) -> Iterator[Record]:
 def _measure(wav: Wav, _: Record) -> Iterator[Record]:
     peak = squares = clipped = 0
     for first, stop in wav.ranges():
-        samples = wav.integers(first, stop).ravel().astype(np.int64)
+        samples = wav.samples(first, stop).ravel().astype(np.int64)
         peak = max(peak, int(np.abs(samples).max()))
         squares += int(samples @ samples)
         clipped += np.count_nonzero((samples == -FULL_SCALE) | (samples == FULL_SCALE - 1))
@@ -231,23 +234,24 @@ def _block_energies(wav: Wav, _: Record) -> Iterator[Record]:
     }
 
 
-def _solo_energies(wav: Wav, row: Record) -> Iterator[Record]:
-    # For each side: the frames at which its spans start, and those at which they end, both sorted.
-    spans = [
-        np.sort(-(-np.array(row[side], np.int64) * wav.rate // 1000)) for side in ("own", "partner")
-    ]
-    edges = np.hstack(spans).ravel()
-    totals = {"own_frames": 0, "partner_frames": 0, "own_energy": 0.0, "partner_energy": 0.0}
+def _millisecond_energies(wav: Wav, _: Record) -> Iterator[Record]:
+    if not wav.frames:
+        yield {"ms": [], "frames": [], "energy": []}
     for first, stop in wav.ranges():
-        cuts = np.union1d([first], edges[(first < edges) & (edges < stop)])
-        lengths = np.diff(cuts, append=stop)
-        energies = np.add.reduceat(np.square(wav.mono(first, stop)), cuts - first)
-        # A moment is covered if more spans have started by then than have ended.
-        own, partner = (
-            starts.searchsorted(cuts, "right") > ends.searchsorted(cuts, "right")
-            for starts, ends in spans
-        )
+        ms = np.arange(first, stop) * 1000 // wav.rate
+        cuts = np.flatnonzero(np.diff(ms, prepend=-1))
+        yield {
+            "ms": ms[cuts],
+            "frames": np.diff(cuts, append=len(ms)).astype(np.int32),
+            "energy": np.add.reduceat(np.square(wav.mono(first, stop)), cuts),
+        }
+
+
+def _solo_energies(row: Record) -> Iterator[Record]:
+    totals = {name: row[name] for name in ("interaction_key", "channel", "readable")}
+    if row["readable"]:
+        own, partner = (is_covered(row["ms"], *row[side]) for side in ("own", "partner"))
         for side, alone in (("own", own & ~partner), ("partner", partner & ~own)):
-            totals[f"{side}_frames"] += lengths[alone].sum()
-            totals[f"{side}_energy"] += energies[alone].sum()
+            totals[f"{side}_frames"] = np.array(row["frames"], np.int64)[alone].sum()
+            totals[f"{side}_energy"] = np.array(row["energy"])[alone].sum()
     yield totals

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
@@ -19,15 +18,14 @@ from pyspark.sql import functions as F
 from duologue.codecs import Unreadable
 from duologue.codecs.resampling import resampled_blocks, resampled_length
 from duologue.codecs.wav import Wav, encode_header, quantize
-from duologue.common.joins import lookup_side
-from duologue.common.ordering import number_rows
+from duologue.common.joins import likely_matches
 from duologue.common.staging import Staging, UnsafePath
 from duologue.common.tasks import Record, spread, write_rows
 from duologue.common.workspace import materialize
-from duologue.functions import layout
 from duologue.operators import takes
 from duologue.operators.audio import TARGET_RATE
 from duologue.sinks.exports import csv_line
+from duologue.sinks.files import write_sorted_files
 from duologue.sources import stores, transport
 
 PAIR = ["corpus", "interaction_key"]
@@ -50,15 +48,11 @@ def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target:
     """Write ``wavs/<key>.wav`` and ``vad/<key>.json`` now, and return one row per pair.
 
     ``audio`` is the store that holds the takes, and ``sidecars`` are already parsed. ``problem``
-    is null for a written pair. A pair with an unreadable take or a bad sidecar leaves no file.
+    is null for a written pair. A pair with an unreadable take or a bad sidecar has no files
+    afterwards: any that an earlier run wrote for it are withdrawn.
     """
     pairs = materialize(takes.with_segments(pairs, sidecars))
-    ready = pairs.where("NOT has_bad_sidecar")
-    wanted = lookup_side(takes.channels(ready, *PAIR, path="take_{own}.path"))
-    files = audio.where(layout.has_extension("path", "wav")).select("path", stores.body(audio))
-    voice_activity = spread(ready.select(*PAIR, takes.vad_document().alias("vad")), *PAIR)
-    rows = spread(files.join(wanted, "path"), *PAIR).join(voice_activity.hint("shuffle_hash"), PAIR)
-    mixed = materialize(write_rows(rows, target, _write_pair, _MIXED, PAIR, ["channel"]))
+    mixed = materialize(mix_pairs(pairs, audio, target))
 
     per_channel = [
         sql.format(n=n)
@@ -71,44 +65,60 @@ def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target:
             "size(segments_{n}) AS segments_{n}",
         )
     ]
-    problem = """CASE WHEN has_bad_sidecar THEN 'bad sidecar'
-                      WHEN frames IS NULL THEN coalesce(problem, 'both takes have gone') END"""
-    return pairs.join(mixed, PAIR, "left").selectExpr(
-        *PAIR, f"{problem} AS problem", "can_retry", "frames", *per_channel
-    )
+    return pairs.join(mixed, PAIR).selectExpr(*PAIR, "problem", "can_retry", "frames", *per_channel)
 
 
-def write_channel_maps(
-    outcomes: DataFrame, corpora: DataFrame, target: str, rows_per_file: int = 1_000_000
-) -> None:
-    """Write ``channel_map.csv`` for each ``corpus``, also for one without a written pair.
+def mix_pairs(pairs: DataFrame, audio: DataFrame, target: str) -> DataFrame:
+    """The lazy step that writes the files of pairs that have their segments.
 
-    A longer map goes on in ``channel_map.00001.csv`` and so on, each written by its own task.
+    A take's path tells its pair, so audio is filtered at the scan and shuffled just once.
     """
-    rows = outcomes.where("problem IS NULL").selectExpr("corpus", *CHANNEL_MAP, "0L AS part")
-    if rows.count() > rows_per_file:
-        rows = number_rows(rows, ["corpus"], ["interaction_key"], "position")
-        rows = rows.withColumn("part", F.expr(f"position DIV {rows_per_file}"))
-    rows = rows.unionByName(corpora.selectExpr("corpus", "0L AS part"), allowMissingColumns=True)
-    file = ["corpus", "part"]
-    written = write_rows(rows, target, _write_map, "corpus string", file, ["interaction_key"])
-    written.write.format("noop").mode("append").save()
-
-
-def _write_pair(channels: Iterator[Record], staging: Staging) -> Iterator[Record]:
-    channels = list(channels)
-    corpus, key = (channels[0][name] for name in PAIR)
+    wanted = takes.channels(pairs.where("NOT has_bad_sidecar"), path="take_{own}.path")
+    files = likely_matches(takes.take_files(audio, "wav"), wanted, ["path"])
+    files = spread(files.select(*PAIR, "path", stores.body(audio)), *PAIR)
+    plans = pairs.select(
+        *PAIR,
+        "has_bad_sidecar",
+        F.array("take_0.path", "take_1.path").alias("paths"),
+        takes.vad_document().alias("vad"),
+    )
+    rows = spread(plans, *PAIR).join(files.hint("merge"), PAIR, "left")
+    return write_rows(rows, target, _write_pair, _MIXED, PAIR)
+
+
+def write_channel_maps(outcomes: DataFrame, corpora: DataFrame, target: str) -> None:
+    """Write one whole ``channel_map.csv`` per ``corpus``, also for one without a written pair."""
+    path = "concat(corpus, 'channel_map.csv') AS path"
+    write_sorted_files(
+        outcomes.where("problem IS NULL").selectExpr(path, *CHANNEL_MAP),
+        corpora.selectExpr(path),
+        ["interaction_key"],
+        lambda row: csv_line(row[name] for name in CHANNEL_MAP),
+        target,
+        opening=csv_line(CHANNEL_MAP),
+    )
+
+
+def _write_pair(rows: Iterator[Record], staging: Staging) -> Iterator[Record]:
+    rows = list(rows)
+    pair, bodies = rows[0], {row["path"]: row["body"] for row in rows}
+    corpus, key = (pair[name] for name in PAIR)
+    wav_path, vad_path = f"{corpus}wavs/{key}.wav", f"{corpus}vad/{key}.json"
     try:
-        if len(channels) != 2:
+        if pair["has_bad_sidecar"]:
+            raise Unreadable("bad sidecar")
+        if not bodies.keys() >= set(pair["paths"]):
             raise Unreadable("a take has gone")
         with ExitStack() as stack:
-            wavs = [Wav(stack.enter_context(transport.open_body(row["body"]))) for row in channels]
-            with staging.create(f"{corpus}wavs/{key}.wav") as output:
+            streams = (transport.open_body(bodies[path]) for path in pair["paths"])
+            wavs = [Wav(stack.enter_context(stream)) for stream in streams]
+            with staging.create(wav_path) as output:
                 outcome = _mix(wavs, output)
-        staging.write(f"{corpus}vad/{key}.json", channels[0]["vad"].encode())
+        staging.write(vad_path, pair["vad"].encode())
         staging.publish()
     except (Unreadable, UnsafePath, transport.FetchError) as problem:
         staging.discard()
+        staging.withdraw(wav_path, vad_path)
         outcome = transport.describe_problem(problem)
     yield {"corpus": corpus, "interaction_key": key, **outcome}
 

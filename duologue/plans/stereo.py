@@ -5,17 +5,20 @@ A corpus is ``wavs/<interaction_key>.wav``, ``vad/<interaction_key>.json`` and `
 
 from __future__ import annotations
 
-import math
+import uuid
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.joins import lookup_side
-from duologue.common.workspace import materialize, materialize_as_table
+from duologue.common.joins import likely_matches
+from duologue.common.ordering import look_back, sorted_blocks
+from duologue.common.tasks import spread
+from duologue.common.workspace import materialize, materialize_as_table, qualify
 from duologue.functions import layout
 from duologue.operators import catalog, shards, stereo, takes
+from duologue.operators.interactions import INTERACTION
 from duologue.plans import cohort, ingest
 from duologue.sinks.exports import write_reports
 from duologue.sinks.files import write_files
@@ -23,6 +26,9 @@ from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources import stores
 from duologue.sources.metadata import Metadata, read_requests
 
+# Per batch: its latest attempt, and a fingerprint of its shards if that attempt finished it.
+_STATE = "corpus string, attempt string, contents bigint"
+
 
 class _Wave(NamedTuple):
     """What came of mixing some batches."""
@@ -69,29 +75,44 @@ def shards_to_stereo(
     """Write one stereo corpus per batch straight from its shards; return this run's outcomes.
 
     Nothing is unpacked. Batches go in waves of about ``wave_bytes``, each large enough to fill
-    the cluster. After a wave, ``state_dir`` records its batches, which a restart then skips
-    unless their shards have changed or a transfer failed.
+    the cluster and each a range of paths, so that a scan skips the rest. After a wave,
+    ``state_dir`` records what went wrong and then its batches, which a restart skips unless their
+    shards have changed or a transfer failed. The reports cover the batches of earlier runs too.
     """
-    finished = KeyedTable(tars.sparkSession, state_dir, ["corpus"])
+    spark = tars.sparkSession
+    state = KeyedTable(spark, state_dir, ["corpus"])
+    findings_dir = f"{qualify(spark, state_dir)}/findings"
     tars = tars.withColumn("corpus", _batch_folder("path"))
     batches = tars.groupBy("corpus").agg(
         F.expr("bit_xor(xxhash64(path, size_bytes, published_at)) AS contents"),
-        F.expr("sum(size_bytes) AS bytes"),
+        F.expr("zeroifnull(sum(size_bytes)) AS bytes"),
+        F.expr("min(path) AS first_path"),
+        F.expr("max(path) AS last_path"),
     )
-    done = finished.read("corpus string, contents bigint")
-    pending = materialize(batches.join(done, ["corpus", "contents"], "left_anti"))
-    waves = max(1, math.ceil(pending.selectExpr("zeroifnull(sum(bytes))").first()[0] / wave_bytes))
-    pending = pending.withColumn("wave", F.pmod(F.xxhash64("corpus"), waves))
-
-    results = []
-    for wave in range(waves):
-        corpora = pending.where(F.col("wave") == wave)
-        results.append(_mix_batches(tars, corpora, target))
-        closed = corpora.join(_interrupted_batches(results[-1]), "corpus", "left_anti")
-        finished.upsert(closed.select(done.columns))
-    run = _Wave(*(reduce(DataFrame.union, parts) for parts in zip(*results)))
-    _report(run.interactions, run.outcomes, report_dir, unsound_shards=run.unsound_shards)
-    return run.outcomes
+    pending = batches.join(state.read(_STATE), ["corpus", "contents"], "left_anti")
+    pending = _assign_waves(materialize(pending), wave_bytes)
+    ranges = pending.groupBy("wave").agg(F.min("first_path"), F.max("last_path")).collect()
+
+    outcomes = []
+    for wave, first_path, last_path in sorted(ranges) or [(0, "", "")]:
+        corpora, attempt = pending.where(F.col("wave") == wave), F.lit(uuid.uuid4().hex)
+        shards_in_range = tars.where(F.col("path").between(first_path, last_path))
+        result = _mix_batches(shards_in_range, corpora, target)
+        findings = _findings(result).withColumn("attempt", attempt)
+        findings.write.parquet(findings_dir, mode="append")
+        interrupted = findings.where("can_retry").select("corpus", "can_retry").distinct()
+        state.upsert(
+            corpora.join(interrupted, "corpus", "left").select(
+                "corpus", attempt.alias("attempt"), F.expr("IF(can_retry, NULL, contents) contents")
+            )
+        )
+        outcomes.append(result.outcomes)
+
+    stored = spark.read.schema(findings.schema).parquet(findings_dir)
+    current = materialize(stored.join(state.read(), ["corpus", "attempt"], "left_semi"))
+    unsound = current.where("shard_path IS NOT NULL").select("shard_path", "problem", "can_retry")
+    _report(current, current.where("takes = 2"), report_dir, unsound_shards=unsound)
+    return reduce(DataFrame.union, outcomes)
 
 
 def cohort_to_stereo(metadata: Metadata, source: stores.Source, folder: str) -> DataFrame:
@@ -104,16 +125,16 @@ def cohort_to_stereo(metadata: Metadata, source: stores.Source, folder: str) ->
         f"{folder}/{name}" for name in ("interactions", "sessions.json", "bundles", "reports")
     )
     cohort.export_interactions(metadata, table)
-    marked = cohort.read_cohort(spark, table)
+    needed = [*INTERACTION, "relationship_detail", "in_cohort", "has_all_scores"]
+    marked = materialize(cohort.read_cohort(spark, table).select(needed))
     cohort.write_report(marked, f"{folder}/cohort_report.json")
     cohort.write_session_list(marked, sessions)
 
     entries = materialize(catalog.in_scope(catalog.entries(metadata.filelist), "naturalistic"))
     # The list does not say which split a session is in, so it is asked for wherever it occurs.
+    listed = read_requests(spark, sessions, "session").withColumn("session_key", F.explode("key_list"))
     requests = (
-        read_requests(spark, sessions, "session")
-        .withColumn("session_key", F.explode("key_list"))
-        .drop(*catalog.SCOPE)
+        spread(listed.drop("key_list", *catalog.SCOPE), "session_key")
         .join(entries.select(*catalog.SCOPE, "session_key").distinct(), "session_key", "left")
         .withColumn("key_list", F.array("session_key"))
     )
@@ -130,18 +151,35 @@ def _batch_folder(shard_path: str) -> Column:
     return F.regexp_extract(shard_path, "(?s)^.*/", 0)
 
 
-def _interrupted_batches(wave: _Wave) -> DataFrame:
-    by_shard = wave.unsound_shards.where("can_retry").select(_batch_folder("shard_path"))
-    return wave.outcomes.where("can_retry").select("corpus").union(by_shard)
+def _assign_waves(batches: DataFrame, wave_bytes: int) -> DataFrame:
+    """Number each batch's ``wave`` by the bytes of all batches whose paths come before it."""
+    if batches.selectExpr("zeroifnull(sum(bytes))").first()[0] <= wave_bytes:
+        return batches.withColumn("wave", F.lit(0))
+    ordered = sorted_blocks(batches, ["first_path"]).withColumn("all", F.lit(0))
+    summed = look_back(ordered, ["all"], "_block", ["_serial"], sums={"before": F.col("bytes")})
+    return materialize(summed.selectExpr(*batches.columns, f"before DIV {wave_bytes} AS wave"))
+
+
+def _findings(wave: _Wave) -> DataFrame:
+    """All that the reports need: a row per pair, per skipped interaction and per unsound shard."""
+    pairs = wave.outcomes.selectExpr(*stereo.PAIR, "2L AS takes", "problem", "can_retry")
+    skipped = wave.interactions.where("takes != 2").select(*stereo.PAIR, "takes")
+    unsound = wave.unsound_shards.withColumn("corpus", _batch_folder("shard_path"))
+    return pairs.unionByName(skipped, True).unionByName(unsound, True)
 
 
 def _mix_batches(tars: DataFrame, corpora: DataFrame, target: str) -> _Wave:
-    tars = tars.join(lookup_side(corpora.select("corpus")), "corpus", "left_semi")
+    tars = likely_matches(tars, corpora, ["corpus"])
+
+    def members(extension: str) -> DataFrame:
+        loaded = shards.member_store(tars, loaded=[extension])
+        return loaded.withColumn("corpus", _batch_folder("shard_path"))
+
     # A first pass lists the members and parses the sidecars; it keeps none of their bytes.
-    members = takes.parse_sidecars(shards.member_store(tars, loaded=["json"]))
-    index = materialize_as_table(members.withColumn("corpus", _batch_folder("shard_path")))
+    index = takes.parse_sidecars(members("json")).join(corpora, "corpus", "left_semi")
+    index = materialize_as_table(index)
     sidecars = index.where(layout.has_extension("path", "json"))
-    audio = shards.member_store(tars, loaded=["wav"]) if stores.is_packed(tars) else index
+    audio = members("wav") if stores.is_packed(tars) else index
     found = materialize(takes.count_takes(index, ["corpus"]))
     outcomes = stereo.write_pairs(found.where("takes = 2"), audio, sidecars, target)
     for n in (0, 1):
