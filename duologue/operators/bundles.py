@@ -2,7 +2,8 @@
 
 ``<folder>/<file_id>.wav`` and ``.mp4`` are copies. ``.json`` holds the id, the metadata and the
 annotations, and ``.npz`` holds the tensors. An object that is missing or fails to arrive is left
-out. One that arrives unreadable fails its recording, which then changes no file.
+out, but an existing file is never replaced by one that lacks an object for a failed transfer. An
+object that arrives unreadable fails its recording, which then changes no file.
 
 A *selection* has one row per recording: ``label``, ``split``, ``file_id``, ``folder`` and the mask
 of its ``wanted`` objects.
@@ -18,11 +19,11 @@ from itertools import chain
 from typing import BinaryIO
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable, arrays, documents
-from duologue.common.joins import fits_broadcast
+from duologue.common.joins import fits_broadcast, likely_matches
 from duologue.common.staging import Staging, UnsafePath
 from duologue.common.tasks import Record, spread, write_rows
 from duologue.common.workspace import materialize
@@ -30,6 +31,10 @@ from duologue.functions import registry
 from duologue.operators.manifest import RECORDING, object_path, registry_objects, served_objects
 from duologue.sources import stores, transport
 
+_IS_WANTED = "bit_get(wanted, ordinal) = 1"
+# The bundle file that objects of these extensions go into.
+_STORED_IN = {"npy": "npz", "jsonl": "json"}
+
 _OUTCOME = (
     "file_id string, folder string, status string, problem string, wanted int, served int, "
     "missing int, failed int, extensions array<string>, "
@@ -53,7 +58,8 @@ def write_bundles(
 ) -> DataFrame:
     """Write the selected bundles now, and return one row per recording on how that went.
 
-    ``status`` is ``ok`` or ``error``; the columns that describe files are null after an error.
+    ``status`` is ``ok`` or ``error``; the columns that describe files are null after an error,
+    and cover only what arrived in this run; ``problem`` names the earlier files that were kept.
     With ``require_all``, a wanted object that does not arrive is an error too.
     """
     return _write(selection, source, target, _describe_outcome, _OUTCOME, require_all=require_all)
@@ -77,28 +83,40 @@ def wanted_bodies(selection: DataFrame, source: stores.Source) -> DataFrame:
     """The selection's objects, partitioned by ``recording``; one without any gets a null row.
 
     From a base location, addresses are derived after the only shuffle. From a packed store, the
-    bytes are shuffled once, and for a selection that is small enough to broadcast only its own.
+    bytes are filtered at the scan and shuffled once.
     """
-    recording = F.concat_ws("/", *RECORDING).alias("recording")
-    is_wanted = "bit_get(wanted, ordinal) = 1"
     if isinstance(source, str):
-        recordings = spread(selection.select("*", recording), "recording")
-        objects = recordings.select("*", registry.each_object()).where(is_wanted)
+        recordings = spread(selection.select("*", _recording()), "recording")
+        objects = recordings.select("*", registry.each_object()).where(_IS_WANTED)
         objects = stores.addressed(objects.select("*", object_path()), source)
         return objects.selectExpr(
             "recording", "file_id", "folder", "wanted", "ordinal", "200 AS answer", "uri AS body"
         )
 
-    recordings = materialize(selection.select(recording, "file_id", "folder", "wanted"))
-    answer = stores.status(source).alias("answer")
-    objects = registry_objects(source).select(recording, "ordinal", answer, stores.body(source))
+    recordings = materialize(selection.select(_recording(), "file_id", "folder", "wanted"))
+    objects = spread(filter_at_scan(source, recordings), "recording").hint("merge")
+    return spread(recordings, "recording").join(objects, "recording", "left")
+
+
+def filter_at_scan(store: DataFrame, recordings: DataFrame) -> DataFrame:
+    """The objects of a packed store that some materialized ``recording`` may have ``wanted``.
+
+    A selection that is too large to broadcast is sent as a Bloom filter, which lets a few other
+    recordings through.
+    """
+    answer = stores.status(store).alias("answer")
+    objects = registry_objects(store).select(_recording(), "ordinal", answer, stores.body(store))
     masks = recordings.select("recording", "wanted")
     if fits_broadcast(masks):
         objects = objects.join(F.broadcast(masks), "recording")
     else:
+        objects = likely_matches(objects, masks, ["recording"])
         objects = objects.withColumn("wanted", masks.selectExpr("bit_or(wanted)").scalar())
-    objects = spread(objects.where(is_wanted).drop("wanted"), "recording").hint("merge")
-    return spread(recordings, "recording").join(objects, "recording", "left")
+    return objects.where(_IS_WANTED).drop("wanted")
+
+
+def _recording() -> Column:
+    return F.concat_ws("/", *RECORDING).alias("recording")
 
 
 class _Bundle:
@@ -108,6 +126,8 @@ class _Bundle:
         self.file_id, self.folder = recording["file_id"], recording["folder"]
         self.wanted, self.served = recording["wanted"], 0
         self.transfer_problems: list[str] = []
+        self.incomplete: set[str] = set()
+        self.kept: list[str] = []
         self.error: str | None = None
         self.members = {"id": documents.Document(self.file_id, json.dumps(self.file_id))}
         self.tensors: dict[str, np.ndarray] = {}
@@ -124,6 +144,7 @@ class _Bundle:
             return
         except transport.TransferFailed as problem:
             self.transfer_problems.append(f"{kind.key}: {problem}")
+            self.incomplete.add(_STORED_IN.get(kind.extension, kind.extension))
             return
         except (Unreadable, UnsafePath) as problem:
             self.error = f"{kind.key}: {problem}"
@@ -134,9 +155,11 @@ class _Bundle:
         if require_all and self.served < self.wanted.bit_count():
             self.error = self.error or "not all objects arrived"
         try:
-            if self.error is None and self.tensors:
+            earlier = (e for e in self.incomplete if self._staging.has_file(self._path(e)))
+            self.kept = sorted(earlier)
+            if self.error is None and self.tensors and "npz" not in self.kept:
                 self._staging.write(self._path("npz"), arrays.encode_npz(self.tensors))
-            if self.error is None and with_json:
+            if self.error is None and with_json and "json" not in self.kept:
                 self._staging.write(self._path("json"), documents.encode_object(self.members))
         except UnsafePath as problem:
             self.error = str(problem)
@@ -199,11 +222,12 @@ def _build(
 def _describe_outcome(bundle: _Bundle) -> Iterator[Record]:
     wanted, served = bundle.wanted.bit_count(), bundle.served
     failed = len(bundle.transfer_problems)
+    notes = [*bundle.transfer_problems, *(f"kept the earlier {name} file" for name in bundle.kept)]
     outcome = {
         "file_id": bundle.file_id,
         "folder": bundle.folder,
         "status": "error" if bundle.error else "ok",
-        "problem": "; ".join(filter(None, [bundle.error, *bundle.transfer_problems])) or None,
+        "problem": "; ".join(filter(None, [bundle.error, *notes])) or None,
         "wanted": wanted,
         "served": served,
         "missing": wanted - served - failed,
