@@ -7,15 +7,16 @@ not sound contributes no member to any result. Each task handles whole shards, o
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable
-from duologue.codecs.tar import Member, index_members
+from duologue.codecs.tar import Member, group_samples, index_members
+from duologue.common.joins import likely_matches, lookup_side
 from duologue.common.staging import Staging, UnsafePath
 from duologue.common.tasks import Record, map_rows, write_rows
 from duologue.functions import layout
@@ -34,6 +35,7 @@ _TRANSFER = (
 )
 
 _ShardReader = Callable[[transport.Body, list[Member]], Iterator[Record]]
+_Store = Callable[[Record, BinaryIO, list[Member], Staging], None]
 
 
 def catalog_shards(entries: DataFrame) -> DataFrame:
@@ -54,6 +56,13 @@ def requested_shards(requests: DataFrame, entries: DataFrame) -> DataFrame:
     return shards.select(layout.shard_of(layout.folder_path()).alias("shard_path"), *SHARD)
 
 
+def tars_of(wanted: DataFrame, source: stores.Source) -> DataFrame:
+    """A store of only the shards at the materialized rows' ``path``, with those rows' columns."""
+    if isinstance(source, str):
+        return stores.addressed(wanted, source)
+    return likely_matches(source, wanted, ["path"]).join(lookup_side(wanted), "path")
+
+
 def occupied_shards(files: DataFrame) -> DataFrame:
     """The ``shard_path`` of every folder that has a file in it, at any depth."""
     steps = files.select(F.split(layout.directory("path"), "/").alias("steps")).distinct()
@@ -62,7 +71,7 @@ def occupied_shards(files: DataFrame) -> DataFrame:
     return ancestors.select(layout.shard_of("folder").alias("shard_path")).distinct()
 
 
-def pending_shards(entries: DataFrame, files: DataFrame, shards: DataFrame) -> DataFrame:
+def unfinished_shards(entries: DataFrame, files: DataFrame) -> DataFrame:
     """The shards with a recording that lacks one of its four files, or has an empty one."""
     whole_bundles = (
         files.where(layout.has_extension("path", *layout.BUNDLE_EXTENSIONS))
@@ -77,12 +86,17 @@ def pending_shards(entries: DataFrame, files: DataFrame, shards: DataFrame) -> D
         .agg(F.expr("count(*) AS recordings"), F.expr("count_if(is_whole) AS present_recordings"))
         .where("present_recordings < recordings")
         .join(occupied_shards(files).selectExpr("*", "'partial' AS state"), "shard_path", "left")
-        .join(shards.selectExpr("path AS shard_path", "size_bytes"), "shard_path", "left")
         .fillna({"state": "absent"})
-        .select("shard_path", "state", "recordings", "present_recordings", "size_bytes")
+        .select("shard_path", "state", "recordings", "present_recordings")
     )
 
 
+def pending_shards(entries: DataFrame, files: DataFrame, shards: DataFrame) -> DataFrame:
+    """The ``unfinished_shards`` with the size at which each is listed."""
+    sizes = shards.selectExpr("path AS shard_path", "size_bytes")
+    return unfinished_shards(entries, files).join(sizes, "shard_path", "left")
+
+
 def shard_sizes(entries: DataFrame, source: stores.Source) -> DataFrame:
     """The download size of each shard and of its batch, in units of 1024 ** 3 bytes."""
     shards = catalog_shards(entries)
@@ -103,11 +117,16 @@ def index_shards(shards: DataFrame) -> DataFrame:
     return _scan(shards, partial(_read_members, endings=()), _MEMBER)
 
 
+def scan_checksums(shards: DataFrame) -> DataFrame:
+    """A scan of members with the ``target_path`` and ``sha256`` that each has once extracted."""
+    members = _scan(shards, _read_checksums, f"{_MEMBER}, sha256 string")
+    return members.withColumn("target_path", _unpacked_path())
+
+
 def member_checksums(shards: DataFrame) -> DataFrame:
-    """Each member with the path and SHA-256 that it has once it is extracted."""
-    members = _scan(shards, _read_checksums, f"{_MEMBER}, sha256 string").where("NOT is_shard")
-    target = _unpacked_path().alias("target_path")
-    return members.select("shard_path", "member", target, "member_bytes", "sha256")
+    """Only the members of that scan."""
+    members = scan_checksums(shards).where("NOT is_shard")
+    return members.select("shard_path", "member", "target_path", "member_bytes", "sha256")
 
 
 def member_store(shards: DataFrame, loaded: Sequence[str]) -> DataFrame:
@@ -138,18 +157,28 @@ def unsound_shards(scan: DataFrame) -> DataFrame:
     return scan.where("problem IS NOT NULL").select("shard_path", "problem", "can_retry")
 
 
-def extract_shards(shards: DataFrame, target: str) -> DataFrame:
+def extract_shards(shards: DataFrame, target: str, complete: bool = False) -> DataFrame:
     """Unpack each sound shard into its folder under ``target``, which appears whole or not at all.
 
-    The result is lazy, so that it serves streams too. ``problem`` is null on success.
+    A folder that has files already is left alone or, with ``complete``, gets the members that are
+    absent or differ. The result is lazy, so that it serves streams too. ``problem`` is null on
+    success.
     """
-    folder = layout.folder_of("path").alias("folder")
-    return write_rows(stores.bodies(shards, "path", folder), target, _transfer, _TRANSFER)
+    rows = stores.bodies(shards, "path", layout.folder_of("path").alias("folder"))
+    store = _complete if complete else _unpack
+    return write_rows(rows, target, partial(_transfer, store=store), _TRANSFER)
+
+
+def restore_members(shards: DataFrame, target: str) -> DataFrame:
+    """Like ``extract_shards``, but write just the members in each row's ``names``, in order."""
+    rows = stores.bodies(shards, "path", "names", layout.folder_of("path").alias("folder"))
+    return write_rows(rows, target, partial(_transfer, store=_restore), _TRANSFER)
 
 
 def copy_shards(shards: DataFrame, target: str) -> DataFrame:
     """Like ``extract_shards``, but keep each sound shard as a tar file."""
-    return write_rows(stores.bodies(shards, "path"), target, _transfer, _TRANSFER)
+    copy = partial(_transfer, store=_copy)
+    return write_rows(stores.bodies(shards, "path"), target, copy, _TRANSFER)
 
 
 def run_summary(outcomes: DataFrame) -> DataFrame:
@@ -184,8 +213,9 @@ def _unpacked_path() -> Column:
 
 
 def _scan(shards: DataFrame, read: _ShardReader, fields: str) -> DataFrame:
-    schema = f"shard_path string, is_shard boolean, {transport.PROBLEM}, {fields}"
-    return map_rows(stores.bodies(shards, "path"), partial(_scan_shard, read=read), schema)
+    schema = f"shard_path string, is_shard boolean, is_missing boolean, {transport.PROBLEM}"
+    scan = partial(_scan_shard, read=read)
+    return map_rows(stores.bodies(shards, "path"), scan, f"{schema}, {fields}")
 
 
 def _scan_shard(row: Record, read: _ShardReader) -> Iterator[Record]:
@@ -195,6 +225,7 @@ def _scan_shard(row: Record, read: _ShardReader) -> Iterator[Record]:
             members = index_members(stream)
     except (transport.FetchError, Unreadable) as error:
         problem = transport.describe_problem(error)
+        problem["is_missing"] = isinstance(error, transport.ObjectMissing)
     yield {"shard_path": row["path"], "is_shard": True, **problem}
     for result in read(row["body"], members):
         yield {"shard_path": row["path"], "is_shard": False, **result}
@@ -223,12 +254,7 @@ def _read_checksums(shard: transport.Body, members: list[Member]) -> Iterator[Re
 def _read_samples(
     shard: transport.Body, members: list[Member], extensions: tuple[str, ...], values: bool
 ) -> Iterator[Record]:
-    samples = defaultdict(dict)
-    for name, offset, size in members:
-        dot = name.find(".", name.rfind("/") + 1)
-        if dot >= 0:
-            samples[name[:dot]][name[dot + 1 :]] = offset, size
-    for key, places in samples.items():
+    for key, places in group_samples(members).items():
         sample = {"sample_key": key, "extensions": sorted(places)}
         for extension in places.keys() & extensions:
             body = transport.slice_body(shard, *places[extension])
@@ -236,19 +262,41 @@ def _read_samples(
         yield sample
 
 
-def _transfer(row: Record, staging: Staging) -> Iterator[Record]:
-    """Unpack a shard if its row names a folder, else copy it. An absent shard gives no row."""
+def _unpack(row: Record, tar: BinaryIO, members: list[Member], staging: Staging) -> None:
+    staging.publish_folder(row["folder"], _contents(tar, members))
+
+
+def _restore(row: Record, tar: BinaryIO, members: list[Member], staging: Staging) -> None:
+    contents = _contents(tar, members)
+    if not contents.keys() >= set(row["names"]):
+        raise transport.TransferFailed("the shard has changed since it was compared")
+    staging.publish_into(row["folder"], {name: contents[name] for name in row["names"]})
+
+
+def _complete(row: Record, tar: BinaryIO, members: list[Member], staging: Staging) -> None:
+    if not staging.publish_folder(row["folder"], _contents(tar, members)):
+        contents = _contents(tar, members).items()
+        names = [name for name, data in contents if not staging.holds(f"{row['folder']}/{name}", data)]
+        _restore(row | {"names": names}, tar, members, staging)
+
+
+def _copy(row: Record, tar: BinaryIO, _: list[Member], staging: Staging) -> None:
+    with staging.create(row["path"]) as copy:
+        copy.writelines(transport.read_blocks(tar))
+    staging.publish()
+
+
+def _contents(tar: BinaryIO, members: list[Member]) -> dict[str, Iterator[bytes]]:
+    return {name: transport.read_blocks(tar, offset, size) for name, offset, size in members}
+
+
+def _transfer(row: Record, staging: Staging, store: _Store) -> Iterator[Record]:
+    """Store a shard if it is sound. An absent shard gives no row."""
     members, problem = [], {}
     try:
         with transport.open_body(row["body"]) as stream:
             found = index_members(stream)
-            if "folder" in row:
-                files = {m.name: transport.read_blocks(stream, m.offset, m.size) for m in found}
-                staging.publish_folder(row["folder"], files)
-            else:
-                with staging.create(row["path"]) as copy:
-                    copy.writelines(transport.read_blocks(stream))
-                staging.publish()
+            store(row, stream, found, staging)
         members = found
     except transport.ObjectMissing:
         return

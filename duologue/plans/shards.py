@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.joins import lookup_side
+from duologue.common.joins import likely_matches
 from duologue.common.workspace import materialize, materialize_as_table
+from duologue.functions import layout
+from duologue.functions.aggregates import ordered_list
 from duologue.operators import shards
 from duologue.sinks.exports import write_reports
 from duologue.sources import stores
@@ -38,10 +40,7 @@ def ingest_shards(
     plan = materialize(wanted.join(done.withColumn("is_done", F.lit(True)), "shard_path", "left"))
 
     pending = plan.where("is_done IS NULL").selectExpr("shard_path AS path")
-    if isinstance(source, str):
-        tars = stores.addressed(pending, source)
-    else:
-        tars = source.join(lookup_side(pending), "path", "left_semi")
+    tars = shards.tars_of(pending, source)
     transfers = transfer(tars, target).withColumn("members", F.expr("bigint(size(member_names))"))
 
     status = f"""CASE WHEN is_done THEN 'skipped' WHEN members IS NULL THEN 'missing'
@@ -57,6 +56,63 @@ def ingest_shards(
     return outcomes
 
 
+def repair_shards(
+    entries: DataFrame,
+    source: stores.Source,
+    target: str,
+    report_dir: str,
+    existing: DataFrame | None = None,
+) -> DataFrame:
+    """Complete the half-extracted folders, writing only the members that are absent or differ.
+
+    Each such shard comes back as ``missing``, ``error`` or ``restored``, with its members
+    ``added``, ``replaced`` and ``kept``, the ``written_bytes``, and the ``pending_recordings`` that
+    still lack a file. Files that no member is named like always stay. ``existing`` is the state of
+    the target as a store, if one is at hand.
+    """
+    if existing is None:
+        existing = stores.file_tree(entries.sparkSession, target)
+    entries = materialize(entries.select("shard_path", "folder", "file_id"))
+    partial = shards.unfinished_shards(entries, existing).where("state = 'partial'")
+    partial = materialize(partial.select("shard_path"))
+    scan = materialize_as_table(shards.scan_checksums(shards.tars_of(partial.toDF("path"), source)))
+    bundle_files = _bundle_files(entries.join(partial, "shard_path", "left_semi"), existing)
+    members = materialize(_compare(scan.where("NOT is_shard"), existing, bundle_files))
+
+    changes = members.where("action != 'kept'")
+    # Files that a recording still waits for go last, so a folder counts as finished only when it is.
+    orders = changes.groupBy(F.col("shard_path").alias("path")).agg(
+        ordered_list("member", "is_awaited").alias("names")
+    )
+    writes = materialize(shards.restore_members(shards.tars_of(materialize(orders), source), target))
+    status = """CASE WHEN is_shard IS NULL OR is_missing THEN 'missing'
+                     WHEN problem IS NOT NULL THEN 'error'
+                     WHEN names IS NOT NULL AND write IS NULL THEN 'missing' ELSE 'restored' END"""
+    outcomes = materialize(
+        partial.join(scan.where("is_shard"), "shard_path", "left")
+        .join(orders.withColumnRenamed("path", "shard_path"), "shard_path", "left")
+        .join(writes.selectExpr("shard_path", "struct(problem) AS write"), "shard_path", "left")
+        .withColumn("problem", F.coalesce("problem", "write.problem"))
+        .selectExpr("shard_path", f"{status} AS status", "problem")
+    )
+    write_reports(report_dir, failed_shards=outcomes.where("status != 'restored'"))
+
+    done = members.join(outcomes.where("status = 'restored'"), "shard_path", "left_semi")
+    counts = done.groupBy("shard_path").agg(
+        *(F.expr(f"count_if(action = '{a}') AS {a}") for a in ("added", "replaced", "kept")),
+        F.expr("sum(IF(action = 'kept', 0, member_bytes)) AS written_bytes"),
+    )
+    written = done.where("action != 'kept'").select("path", "member_bytes")
+    pending = (
+        bundle_files.join(written, "path", "left")
+        .where("coalesce(member_bytes, size_bytes, 0) <= 0")
+        .groupBy("shard_path")
+        .agg(F.expr("count(DISTINCT file_id) AS pending_recordings"))
+    )
+    summary = outcomes.join(counts, "shard_path", "left").join(pending, "shard_path", "left")
+    return summary.drop("problem").fillna(0)
+
+
 def read_samples(tars: DataFrame, report_dir: str, values: bool = False) -> DataFrame:
     """Decode shards into one row per recording without unpacking them; report unsound shards.
 
@@ -69,4 +125,27 @@ def read_samples(tars: DataFrame, report_dir: str, values: bool = False) -> Data
     else:
         checked = samples = materialize_as_table(samples)
     write_reports(report_dir, unsound_shards=shards.unsound_shards(checked))
-    return samples.where("NOT is_shard").drop("is_shard", "problem")
+    return samples.where("NOT is_shard").drop("is_shard", "is_missing", "problem", "can_retry")
+
+
+def _bundle_files(entries: DataFrame, existing: DataFrame) -> DataFrame:
+    """The ``path`` of each entry's four files, and the ``size_bytes`` of those that exist."""
+    paths = (F.concat(layout.bundle_path(), F.lit(f".{e}")) for e in layout.BUNDLE_EXTENSIONS)
+    expected = entries.select("shard_path", "file_id", F.explode(F.array(*paths)).alias("path"))
+    return materialize(expected.join(existing.select("path", "size_bytes"), "path", "left"))
+
+
+def _compare(members: DataFrame, existing: DataFrame, bundle_files: DataFrame) -> DataFrame:
+    """Give each member its ``action``, and say whether it ``is_awaited`` by a recording."""
+    members = members.selectExpr(
+        "shard_path", "member", "member_bytes", "target_path AS path", "sha256 AS wanted"
+    )
+    stored = stores.checksums(likely_matches(existing, members, ["path"]))
+    awaited = bundle_files.selectExpr("path", "coalesce(size_bytes, 0) <= 0 AS is_awaited")
+    action = "IF(is_there, IF(sha256 = wanted, 'kept', 'replaced'), 'added')"
+    return (
+        members.join(stored.withColumn("is_there", F.lit(True)), "path", "left")
+        .join(awaited, "path", "left")
+        .withColumn("action", F.expr(action))
+        .drop("wanted", "sha256", "is_there")
+    )

@@ -21,8 +21,9 @@ def ingest_arriving_shards(
 ) -> StreamingQuery:
     """Unpack each arriving shard under ``target``, and log it as ``ingested`` or ``rejected``.
 
-    A replayed batch finds its folders in place and leaves them alone. A file that cannot be
-    reached fails the query instead of being rejected for good, so a restart takes it up again.
+    In a folder that has files already, only the members that are absent or differ are written,
+    so a replayed batch changes nothing. A file that cannot be reached fails the query instead of
+    being rejected for good, so a restart takes it up again.
     """
     status = F.expr("IF(problem IS NULL, 'ingested', 'rejected')")
     if not stores.is_packed(tars):
@@ -30,7 +31,7 @@ def ingest_arriving_shards(
         status = F.when(F.col("can_retry"), unreachable).otherwise(status)
     heads = F.array_distinct(F.transform("member_names", lambda name: layout.name_head(name)))
     recordings = F.size(F.filter(heads, lambda head: is_valid_key(head)))
-    log = extract_shards(tars, target).select(
+    log = extract_shards(tars, target, complete=True).select(
         "shard_path",
         status.alias("status"),
         F.expr("bigint(size(member_names)) AS members"),
@@ -47,12 +48,14 @@ def match_arriving_takes(
     checkpoint: str,
     interval: str | None = None,
     max_wait_seconds: int = 24 * 3600,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Log every two takes of one interaction with different stems that landed close in time.
 
     There is no watermark, because a file may be reported long after it was written. A take first
     meets the distinct later stems of its own and the neighbouring periods of time, and only then
-    their files, so copies of one stem are never compared with each other.
+    their files, so copies of one stem are never compared with each other. The takes of one
+    interaction are dealt over ``salts`` keys, a number that must not change across restarts.
     """
     limit = max_wait_seconds * _MICROS_PER_SECOND
     takes = take_files(files, "wav").selectExpr(
@@ -61,17 +64,21 @@ def match_arriving_takes(
         f"floor(unix_micros(modified_at) / {limit}) AS period",
         "struct(path, unix_micros(modified_at) AS landed) AS take",
     )
-    firsts = takes.toDF("interaction_key", "first_stem", "first_period", "first")
-    stem = ["interaction_key", "stem", "period"]
-    nearby_stems = (
-        takes.select(stem)
-        .dropDuplicates()
-        .withColumn("first_period", F.expr("explode(array(period - 1, period, period + 1))"))
+    firsts = takes.selectExpr(
+        "interaction_key",
+        "stem AS first_stem",
+        "explode(array(period - 1, period, period + 1)) AS period",
+        f"int(pmod(xxhash64(take.path), {salts})) AS salt",
+        "take AS first",
     )
+    stem = ["interaction_key", "stem", "period", "salt"]
+    every_salt = F.expr(f"explode(sequence(0, {salts - 1}))")
+    stems = takes.drop("take").dropDuplicates().withColumn("salt", every_salt)
+    seconds = takes.withColumnRenamed("take", "second").withColumn("salt", every_salt)
     matches = (
-        firsts.join(nearby_stems, ["interaction_key", "first_period"])
+        firsts.join(stems, ["interaction_key", "period", "salt"])
         .where("first_stem < stem")
-        .join(takes.withColumnRenamed("take", "second"), stem)
+        .join(seconds, stem)
         .where(f"abs(first.landed - second.landed) <= {limit}")
         .selectExpr(
             "interaction_key",
