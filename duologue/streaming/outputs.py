@@ -1,4 +1,4 @@
-"""The three ways in which a stream keeps a table. All survive restarts and replayed batches.
+"""The two ways in which a stream keeps a table. Both survive restarts and replayed batches.
 
 Each function starts a query. Without an ``interval`` such as ``"1 minute"``, the query works off
 what has arrived and ends, which suits a scheduled job.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duologue.common.tasks import PARTITIONS_SETTING, task_count
@@ -40,32 +40,6 @@ def keep_current(
     return _start(aggregates.sparkSession, writer, checkpoint, interval)
 
 
-def keep_totals(
-    details: DataFrame,
-    detail_keys: Sequence[str],
-    keys: Sequence[str],
-    totals: Sequence[Column],
-    output: str,
-    checkpoint: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep ``totals`` per ``keys`` over a streaming aggregate by the finer ``detail_keys``.
-
-    Spark cannot chain two aggregations in update mode, which exact distinct counts would need.
-    So the details are kept as a table, and each batch adds up anew the keys that it touched.
-    """
-
-    def roll_up(changes: DataFrame, _: int) -> None:
-        spark = changes.sparkSession
-        stored = KeyedTable(spark, f"{checkpoint}/details", detail_keys)
-        touched = stored.upsert(changes).select(*keys).distinct()
-        current = stored.read().join(touched, list(keys), "left_semi").groupBy(*keys).agg(*totals)
-        KeyedTable(spark, output, keys).upsert(current)
-
-    writer = details.writeStream.outputMode("update").foreachBatch(roll_up)
-    return _start(details.sparkSession, writer, checkpoint, interval)
-
-
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

@@ -1,12 +1,13 @@
 """Running totals of what has been published and loaded.
 
-Rows count however late they come, so there are no watermarks. State is kept per recording rather
-than per row, which keeps it small and spreads a hot day or speaker over all tasks.
+Rows count however late they come, so there are no watermarks. A batch looks up only the keys that
+it brings, so its cost follows the arrivals and not the history. Distinct counts add up first
+sightings, whose state is keyed finely enough to spread a hot day or speaker over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,13 +15,12 @@ from duologue.functions import registry
 from duologue.functions.aggregates import total
 from duologue.functions.spans import is_usable, may_be_speech, span_columns
 from duologue.operators.manifest import RECORDING, object_set, served_objects
-from duologue.streaming.outputs import keep_current, keep_totals
+from duologue.streaming.outputs import keep_current
 
 DAY_AND_GROUP = ["published_day", "object_group"]
 SPEAKER = ["speaker"]
 
-# A state row remembers the lines seen in one such page of a recording.
-_PAGE_LINES = 512
+_SALTS = 8
 
 
 def track_recordings(
@@ -58,45 +58,36 @@ def track_rollout(
 ) -> StreamingQuery:
     """Keep the objects, bytes and recordings published per UTC day and group."""
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(published_at) / 86400)))")
-    detail_keys = [*DAY_AND_GROUP, "file_id"]
-    details = (
-        served_objects(objects)
-        .withColumn("published_day", day)
-        .groupBy(detail_keys)
-        .agg(F.expr("count(*) AS objects"), total("size_bytes").alias("total_bytes"))
+    published = served_objects(objects).withColumn("published_day", day)
+    published = published.select(*DAY_AND_GROUP, "file_id", "size_bytes")
+    totals = _with_first_sightings(published, published, DAY_AND_GROUP).agg(
+        F.expr("count_if(is_sighting IS NULL) AS objects"),
+        total("size_bytes").alias("total_bytes"),
+        F.expr("count(is_sighting) AS recordings"),
     )
-    totals = [
-        F.expr("sum(objects) AS objects"),
-        F.expr("sum(total_bytes) AS total_bytes"),
-        F.expr("count(*) AS recordings"),
-    ]
-    return keep_totals(details, detail_keys, DAY_AND_GROUP, totals, output, checkpoint, interval)
+    return keep_current(totals, DAY_AND_GROUP, output, checkpoint, interval)
 
 
 def track_speakers(
     vad: DataFrame, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each speaker's recordings, lines and time of speech, counting a repeated line once."""
-    speech_ms = F.when(is_usable() & may_be_speech(), F.expr("end_ms - start_ms")).otherwise(0)
-    detail_keys = [*SPEAKER, "file_id", "page"]
-    # A line is remembered as one number: its length of speech, and its place on the page.
-    line = speech_ms * _PAGE_LINES + F.pmod("pos", F.lit(_PAGE_LINES))
-    details = (
-        vad.where("speaker IS NOT NULL")
-        .withColumns({**span_columns(), "page": F.expr(f"floor(pos / {_PAGE_LINES})")})
-        .groupBy(detail_keys)
-        .agg(F.collect_set(line).alias("seen"))
-        .selectExpr(
-            *detail_keys,
-            "size(seen) AS lines",
-            f"size(filter(seen, line -> line >= {_PAGE_LINES})) AS speech_lines",
-            f"aggregate(seen, 0L, (sum, line) -> sum + line DIV {_PAGE_LINES}) AS speech_ms",
-        )
+    speech_ms = F.when(is_usable() & may_be_speech(), F.expr("end_ms - start_ms"))
+    delivered = vad.where("speaker IS NOT NULL").withColumns(span_columns())
+    lines = delivered.select(*SPEAKER, "file_id", "pos", speech_ms.alias("speech_ms"))
+    totals = _with_first_sightings(lines.dropDuplicates(["file_id", "pos"]), lines, SPEAKER).agg(
+        F.expr("count(is_sighting) AS recordings"),
+        F.expr("count_if(is_sighting IS NULL) AS lines"),
+        F.expr("count(speech_ms) AS speech_lines"),
+        total("speech_ms").alias("speech_ms"),
     )
-    totals = [
-        F.expr("count(DISTINCT file_id) AS recordings"),
-        F.expr("sum(lines) AS lines"),
-        F.expr("sum(speech_lines) AS speech_lines"),
-        F.expr("sum(speech_ms) AS speech_ms"),
-    ]
-    return keep_totals(details, detail_keys, SPEAKER, totals, output, checkpoint, interval)
+    return keep_current(totals, SPEAKER, output, checkpoint, interval)
+
+
+def _with_first_sightings(rows: DataFrame, seen: DataFrame, keys: list[str]) -> GroupedData:
+    """Group ``rows`` and, marked ``is_sighting``, one more row when a key gets a new recording."""
+    recording = [*keys, "file_id"]
+    # A stream cannot combine on the map side, so a salted pass thins out a hot recording first.
+    salted = seen.select(*recording, F.pmod(F.xxhash64("*"), F.lit(_SALTS)).alias("salt"))
+    sightings = salted.dropDuplicates().select(recording).dropDuplicates()
+    return rows.unionByName(sightings.withColumn("is_sighting", F.lit(True)), True).groupBy(keys)

@@ -7,6 +7,7 @@ import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from duologue.operators.manifest import RECORDING
 from duologue.queries.equivalents import load_sql
@@ -18,7 +19,7 @@ from duologue.streaming import arrivals, progress
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
 from tests.support.builders import stored, tar
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.corpus import Corpus, add_file, read_tree, write_tables, write_tree
 
 
@@ -94,3 +95,46 @@ def test_an_unreachable_shard_is_taken_up_again_after_a_restart(spark, tmp_path)
     mended = write_tree(tmp_path / "mended", {"a.tar": tar(("x", b"1"))})
     arrivals.ingest_arriving_shards(addressed(arrived, mended), *locations).awaitTermination()
     assert read_tree(tmp_path / "tree") == {"a/x": b"1"}
+
+
+def test_a_folder_with_leftovers_or_half_its_members_ends_up_whole(spark, tmp_path):
+    members = {"x": b"1", "y": b"22", "deep/z": b"333"}
+    add_file(tmp_path, "shard_archives", stored({f"{n}.tar": tar(*members.items()) for n in "abc"}))
+    earlier = {"a/leftover.tmp": b"", "b/x": b"1", "b/y": b"222", "c/deep": b"in the way"}
+    tree = tmp_path / "tree"
+    write_tree(tree, earlier)
+
+    def ingest(run: str) -> dict:
+        tars, log = stream_table(spark, tmp_path, "shard_archives"), tmp_path / run / "log"
+        arrivals.ingest_arriving_shards(tars, tree, log, tmp_path / run / "state").awaitTermination()
+        statuses = tuples_of(spark.read.parquet(str(log)), "shard_path", "status")
+        assert statuses == [("a.tar", "ingested"), ("b.tar", "ingested"), ("c.tar", "rejected")]
+        return {path: (tree / path).stat().st_ino for path in read_tree(tree)}
+
+    whole = (tree / "b/x").stat().st_ino
+    files = ingest("first")
+    assert read_tree(tree) == earlier | {f"{n}/{m}": members[m] for n in "ab" for m in members}
+    assert files["b/x"] == whole and ingest("replay") == files
+
+
+def test_the_matches_of_one_interaction_come_from_several_tasks(spark, tmp_path):
+    add_file(tmp_path, "local_files", stored({f"V1_S1_I1_P{n}.wav": b"" for n in range(200)}))
+    matches = stream_pair_arrivals(spark, tmp_path).withColumn("part", F.input_file_name())
+    assert matches.count() == matches.distinct().count() == 200 * 199 // 2
+    assert matches.where("second_path = 'V1_S1_I1_P99.wav'").select("part").distinct().count() > 2
+
+
+def test_a_batch_of_totals_touches_only_its_own_keys(spark, tmp_path):
+    def lines(files: range) -> list[dict]:
+        usual = {"speaker": "hot", "pos": 0, "start_s": 0.0, "end_s": 1.0}
+        return [usual | {"file_id": str(n)} for n in files]
+
+    locations = tmp_path / "totals", tmp_path / "state"
+    for files in (range(5000), range(4999, 5001)):
+        add_file(tmp_path, "vad_segments", lines(files))
+        query = progress.track_speakers(stream_table(spark, tmp_path, "vad_segments"), *locations)
+        query.awaitTermination()
+    assert {state.numRowsUpdated for state in query.recentProgress[0].stateOperators} == {1}
+    assert not list(locations[1].rglob("*.parquet"))
+    totals = KeyedTable(spark, locations[0], progress.SPEAKER).read()
+    assert tuples_of(totals, "*") == [("hot", 5001, 5001, 5001, 5_001_000)]
