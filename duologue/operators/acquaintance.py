@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from duologue.common.graphs import connected_groups
 from duologue.common.workspace import materialize
 
+# An interaction with more people than this is a crowd, whose pairs are never listed.
+_CROWD = 16
+
 
 def participant_components(entries: DataFrame) -> DataFrame:
     """Each person's number of partners, and their linked group, named after its lowest key."""
@@ -31,27 +34,55 @@ def participant_components(entries: DataFrame) -> DataFrame:
 
 
 def _count_partners(seats: DataFrame) -> DataFrame:
-    """Count distinct partners without listing the pairs of anyone's most crowded interaction.
-
-    Everyone in that one is a partner, so its size is enough. Only the people met elsewhere, and
-    not there as well, are listed.
-    """
-    largest = (
-        seats.groupBy("person_key")
-        .agg(F.expr("max(struct(room_size, interaction_key)) AS room"))
-        .selectExpr(
-            "person_key", "room.room_size - 1 AS known", "room.interaction_key AS main_room"
+    """Count everyone in a person's crowds, and then those met only in smaller interactions."""
+    circles = materialize(
+        seats.where(f"room_size > {_CROWD}")
+        .groupBy("person_key")
+        .agg(
+            F.expr("sort_array(collect_list(interaction_key)) AS crowds"),
+            F.expr("max(struct(room_size, interaction_key)) AS largest"),
         )
+        .withColumn("circle", F.expr("unhex(sha2(array_join(crowds, ' '), 256))"))
     )
-    guests = seats.selectExpr("interaction_key", "person_key AS partner")
-    others = (
-        seats.join(largest, "person_key")
-        .where("interaction_key != main_room")
-        .join(guests, "interaction_key")
-        .join(guests.toDF("main_room", "partner"), ["main_room", "partner"], "left_anti")
+    small = seats.where(f"room_size <= {_CROWD}").select("interaction_key", "person_key")
+    crowds = circles.select("person_key", "crowds")
+    elsewhere = (
+        small.join(small.toDF("interaction_key", "partner"), "interaction_key")
+        .where("person_key != partner")
+        .join(crowds, "person_key", "left")
+        .join(crowds.toDF("partner", "partner_crowds"), "partner", "left")
+        .where("arrays_overlap(crowds, partner_crowds) IS NOT TRUE")
         .groupBy("person_key")
-        .agg(F.expr("count(DISTINCT partner) AS others"))
+        .agg(F.expr("count(DISTINCT partner) AS elsewhere"))
+    )
+    in_crowds = circles.join(_count_in_crowds(circles), "circle")
+    return (
+        seats.select("person_key")
+        .distinct()
+        .join(in_crowds, "person_key", "left")
+        .join(elsewhere, "person_key", "left")
+        .selectExpr("person_key", "zeroifnull(reached - 1) + zeroifnull(elsewhere) AS partners")
+    )
+
+
+def _count_in_crowds(circles: DataFrame) -> DataFrame:
+    """The people ``reached`` by each ``circle``, which is all who were in the very same crowds.
+
+    For its largest crowd the size is enough. Only the circles met in its other crowds, and not in
+    that one as well, are listed.
+    """
+    sized = circles.groupBy("circle", "crowds", "largest").agg(F.expr("count(*) AS people"))
+    visits = sized.selectExpr("*", "largest.interaction_key AS main", "explode(crowds) AS crowd")
+    guests = visits.selectExpr("crowd", "circle AS guest", "people AS guests")
+    others = (
+        visits.where("crowd != main")
+        .join(guests, "crowd")
+        .join(guests.selectExpr("crowd AS main", "guest"), ["main", "guest"], "left_anti")
+        .select("circle", "guest", "guests")
+        .distinct()
+        .groupBy("circle")
+        .agg(F.expr("sum(guests) AS others"))
     )
-    return largest.join(others, "person_key", "left").selectExpr(
-        "person_key", "known + zeroifnull(others) AS partners"
+    return sized.join(others, "circle", "left").selectExpr(
+        "circle", "largest.room_size + zeroifnull(others) AS reached"
     )

@@ -12,6 +12,8 @@ from duologue.operators.catalog import SCOPE, entries_of, leading_files, pair_fi
 DEFAULT_SEED = 42
 UNITS = ("recordings", "pairs", "sessions")
 
+_SESSION = [*SCOPE, "session_key"]
+
 
 def draw(candidates: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly ``size`` rows from each scope, or all if there are fewer.
@@ -43,10 +45,9 @@ def sample_sessions(
     if files_per_session:
         sessions = leading_files(entries, "session_key", files_per_session)
         return draw(sessions, "session_key", size, seed)
-    session = [*SCOPE, "session_key"]
-    drawn = draw(entries.select(session).distinct(), "session_key", size, seed)
+    drawn = _draw_sessions(entries, size, seed)
     return (
-        entries.join(drawn, session)
+        entries.join(drawn, _SESSION)
         .groupBy(drawn.columns)
         .agg(ordered_list("file_id", "line_no").alias("file_ids"))
     )
@@ -64,9 +65,15 @@ def sample_entries(
         files = sample_recordings(entries, size, seed)
     elif unit == "pairs":
         files = pair_files(sample_pairs(entries, size, seed))
-    elif unit == "sessions":
+    elif unit == "sessions" and files_per_session:
         sessions = sample_sessions(entries, size, files_per_session, seed)
         files = sessions.selectExpr("explode(file_ids) AS file_id")
+    elif unit == "sessions":
+        files = entries.join(_draw_sessions(entries, size, seed), _SESSION, "left_semi")
     else:
         raise ValueError(f"Unknown unit {unit!r}; choose from {', '.join(UNITS)}")
     return entries_of(files, entries)
+
+
+def _draw_sessions(entries: DataFrame, size: int, seed: int) -> DataFrame:
+    return draw(entries.select(_SESSION).distinct(), "session_key", size, seed)

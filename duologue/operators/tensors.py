@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from duologue.functions.registry import TENSOR_GROUPS
 from duologue.operators.manifest import RECORDING, served_objects
 from duologue.sources import stores, transport
 
+_BLOCK_VALUES = 1 << 14
+
 
 def load_tensor(body: transport.Body) -> np.ndarray | None:
     """The tensor in a file, as stored; None if the file is not readable."""
@@ -36,11 +40,22 @@ def scan_tensors(store: DataFrame) -> DataFrame:
     return map_rows(files, _describe, schema)
 
 
-def feature_frames(store: DataFrame, group: str, feature: str) -> DataFrame:
-    """One feature as rows of ``file_id``, ``frame_idx`` and the frame's flattened ``values``."""
-    files = served_objects(store, group).where(F.col("feature") == feature)
-    schema = "path string, file_id string, frame_idx int, values array<double>"
-    return map_rows(stores.bodies(files, "path", "file_id"), _split_frames, schema)
+def feature_frames(store: DataFrame, group: str, *features: str, narrow: bool = True) -> DataFrame:
+    """Some features as one row per file and ``frame_idx``, with the flattened ``values``.
+
+    With ``narrow`` they are rounded to single precision, as in a bundle. Python hands over whole
+    blocks of frames, which the JVM cuts into rows.
+    """
+    files = served_objects(store, group).where(F.col("feature").isin(*features))
+    file = ["path", "file_id", "feature"]
+    schema = (
+        "path string, file_id string, feature string, first int, frames int, width int, "
+        "flat array<double>"
+    )
+    blocks = map_rows(stores.bodies(files, *file), partial(_split_blocks, narrow=narrow), schema)
+    return blocks.withColumn("n", F.expr("explode(sequence(0, frames - 1))")).selectExpr(
+        *file, "first + n AS frame_idx", "slice(flat, n * width + 1, width) AS values"
+    )
 
 
 def version_drift(store: DataFrame, old: str = "movement", new: str = "movement_v4") -> DataFrame:
@@ -88,11 +103,15 @@ def _describe(row: Record) -> Iterator[Record]:
     }
 
 
-def _split_frames(row: Record) -> Iterator[Record]:
+def _split_blocks(row: Record, narrow: bool) -> Iterator[Record]:
     stored = load_tensor(row.pop("body"))
-    if stored is not None:
-        for frame_idx, frame in enumerate(arrays.narrow(stored).astype(float)):
-            yield row | {"frame_idx": frame_idx, "values": np.ravel(frame)}
+    if stored is None:
+        return
+    tensor, width = arrays.narrow(stored) if narrow else stored, math.prod(stored.shape[1:])
+    step = _BLOCK_VALUES // (width + 1) + 1
+    for first in range(0, len(stored), step):
+        block = tensor[first : first + step].astype(float)
+        yield row | {"first": first, "frames": len(block), "width": width, "flat": block.ravel()}
 
 
 def _compare(row: Record) -> Iterator[Record]:

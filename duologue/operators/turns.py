@@ -35,7 +35,7 @@ def floor_timeline(blocks: DataFrame) -> DataFrame:
     # One number that is greatest for the latest end, then the earliest start, then channel 0.
     reach = F.expr(f"(end_ms * {TIME_LIMIT_MS} + {TIME_LIMIT_MS - 1} - start_ms) * 2 + 1 - channel")
     swept = look_back(
-        stretches.withColumn("part", F.expr(f"start_ms DIV {PART_MS}")),
+        materialize(stretches.withColumn("part", F.expr(f"start_ms DIV {PART_MS}"))),
         ["interaction_key"],
         "part",
         ["start_ms", F.desc("end_ms"), "channel"],

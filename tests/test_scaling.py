@@ -10,8 +10,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from duologue.common import ordering
-from duologue.operators import acquaintance, bundles, catalog, requests, stereo
+from duologue.common import joins, ordering
+from duologue.common.graphs import connected_groups
+from duologue.common.workspace import materialize_as_table
+from duologue.operators import acquaintance, bundles, catalog, requests, stereo, takes
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries
@@ -19,7 +21,7 @@ from duologue.sources.stores import file_tree
 from duologue.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
-from tests.support.builders import catalog_rows
+from tests.support.builders import catalog_rows, stored
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.corpus import Corpus, frame, read_tree, write_tables, write_tree
 
@@ -68,16 +70,34 @@ def test_running_values_carry_across_blocks(spark):
     assert tuples_of(swept, "n", "sum", "top") == list(expected)
 
 
-def test_a_long_channel_map_goes_on_in_further_files(spark, tmp_path):
+def test_a_channel_map_is_one_file_however_many_tasks_sort_it(spark, tmp_path, as_if_large):
     names = [f"string(id) AS {column}" for column in stereo.CHANNEL_MAP]
-    outcomes = spark.range(5).selectExpr("'a/' AS corpus", "NULL AS problem", *names)
-    stereo.write_channel_maps(outcomes, spark.sql("SELECT 'b/' AS corpus"), tmp_path, 3)
-    files = read_tree(tmp_path)
-    assert {path: re.findall(rb"\n(\d)", text) for path, text in files.items()} == {
-        "a/channel_map.csv": [b"0", b"1", b"2"],
-        "a/channel_map.00001.csv": [b"3", b"4"],
-        "b/channel_map.csv": [],
-    }
+    for size in (1_000_003, 2):
+        outcomes = spark.range(size).selectExpr("'a/' AS corpus", "NULL AS problem", *names)
+        stereo.write_channel_maps(outcomes, spark.sql("SELECT 'b/' AS corpus"), tmp_path)
+        files = read_tree(tmp_path)
+        assert {path: re.findall(r"\n(\d+)", text.decode()) for path, text in files.items()} == {
+            "a/channel_map.csv": sorted(map(str, range(size))),
+            "b/channel_map.csv": [],
+        }
+
+
+@pytest.mark.parametrize("sparse", [False, True])
+def test_a_hot_group_meets_its_row_in_many_tasks(spark, as_if_large, sparse):
+    rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, NULL, id % 1000) AS key")
+    groups = rows.where("key IS NULL OR key < 100").groupBy("key").count()
+    joined = joins.join_groups(rows, groups, ["key"], "count", "id", sparse)
+    plainly = "CASE WHEN key IS NULL THEN 3000 WHEN key < 100 THEN 6 END"
+    assert tuples_of(joined, "*") == tuples_of(rows.selectExpr("*", plainly), "*")
+    tasks = {task for key, task in tuples_of(joined, "key", F.spark_partition_id()) if key is None}
+    assert len(tasks) > 4
+
+
+def test_a_key_filter_loses_no_match_and_lets_few_others_through(spark, configure):
+    configure({joins.FILTER_SETTING: 1000})
+    passed = joins.likely_matches(spark.range(108_000), spark.range(8000), ["id"])
+    matches, others = passed.selectExpr("count_if(id < 8000)", "count_if(id >= 8000)").first()
+    assert matches == 8000 and 0 < others < 4500
 
 
 def test_long_chains_connect_across_tasks(spark):
@@ -111,6 +131,24 @@ def test_a_crowd_is_counted_without_listing_its_pairs(spark):
     ]
 
 
+def test_two_crowds_of_the_same_people_are_counted_without_listing_pairs(spark):
+    seats = [*((1, n) for n in range(60_001)), *((2, n) for n in range(1, 60_003))]
+    rows = catalog_rows(*(f"V1_S1_I{room}_P{person}" for room, person in seats))
+    people = acquaintance.participant_components(catalog.entries(frame(spark, "filelist", rows)))
+    counts = tuples_of(people.groupBy("partners").count(), "*")
+    assert counts == [(60_000, 1), (60_001, 2), (60_002, 60_000)]
+
+
+def test_partners_are_exact_where_crowds_and_small_rooms_overlap(spark):
+    draw = random.Random(0)
+    rooms = [draw.sample(range(150), size) for size in [1, 2, 3, 16, 17, 30, 45] * 3]
+    rows = catalog_rows(*(f"V1_S1_I{n}_P{person}" for n, room in enumerate(rooms) for person in room))
+    people = acquaintance.participant_components(catalog.entries(frame(spark, "filelist", rows)))
+    met = {p: set().union(*(room for room in rooms if p in room)) for p in set().union(*rooms)}
+    expected = {f"V1_P{person}": len(others) - 1 for person, others in met.items()}
+    assert dict(tuples_of(people, "person_key", "partners")) == expected
+
+
 @pytest.mark.parametrize(
     "name", ["dialogue_turns", "transcript_timing_audit", "turn_transitions", "session_groups"]
 )
@@ -133,7 +171,6 @@ def test_queries_equal_brute_force_without_broadcasts(spark, awkward, as_if_larg
         "object_manifest",
         "request_dry_run",
         "sample_pairs",
-        "segment_scan",
         "shard_plan",
         "speaker_profiles",
         "tracking_gaps",
@@ -144,6 +181,13 @@ def test_relational_queries_stay_in_the_jvm_and_join_on_keys(spark, awkward, pla
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_only_oversized_lines_leave_the_jvm_and_none_is_shuffled(spark, awkward, plan_of):
+    plan = plan_of(QUERIES["segment_scan"](spark, awkward.folder))
+    (argument,) = re.findall(r"Arguments: \[parse_again\((.{24})", plan)
+    assert argument.startswith("CASE WHEN (octet_length(")
+    assert not re.search("MapIn|Pandas|Exchange", plan) and plan.count("ReadSchema") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["classify_objects", "feature_availability", "modality_status", "pending_shards"]
 )
@@ -156,7 +200,7 @@ def test_listings_never_read_content(spark, awkward, plan_of, name):
         "load_bundles", "local_repair_plan", "speaker_bleed", "stereo_levels", "vendor_quality"
     ]
 )
-def test_files_are_decoded_before_any_shuffle(spark, awkward, plan_of, name):
+def test_files_are_decoded_before_any_shuffle(spark, awkward, plan_of, as_if_large, name):
     shuffles = _shuffled_columns(plan_of(QUERIES[name](spark, awkward.folder)))
     assert shuffles and not any(re.search("content#|body#", columns) for columns in shuffles)
 
@@ -171,6 +215,23 @@ def test_an_ingest_moves_packed_bytes_once_and_addresses_never(
         assert sum("body#" in columns for columns in _shuffled_columns(plan)) == moves
 
 
+def test_a_large_selection_drops_other_recordings_before_the_shuffle(spark, as_if_large, plan_of):
+    ids = [f"V1_S1_I{n}_P1" for n in range(2000)]
+    store = frame(spark, "remote_objects", stored({f"a/b/audio/{n}.wav": b"sound" for n in ids}))
+    selected = spark.createDataFrame([(f"a/b/{n}", 1) for n in ids[:50]], ["recording", "wanted"])
+    to_shuffle = bundles.filter_at_scan(store, selected)
+    assert not any("body#" in columns for columns in _shuffled_columns(plan_of(to_shuffle)))
+    passed = set(tuples_of(to_shuffle, "recording"))
+    assert passed >= set(tuples_of(selected, "recording")) and len(passed) <= 55
+
+
+def test_mixing_moves_audio_once(spark, awkward, plan_of, as_if_large, tmp_path):
+    store = read_table(spark, awkward.folder, "local_files").selectExpr("*", "left(path, 0) corpus")
+    pairs = takes.with_segments(takes.count_takes(store, ["corpus"]), takes.read_sidecars(store))
+    plan = plan_of(stereo.mix_pairs(materialize_as_table(pairs), store, tmp_path))
+    assert sum(bool(re.search("content#|body#", row)) for row in _shuffled_columns(plan)) == 1
+
+
 def test_a_large_listing_is_not_mistaken_for_a_small_one(spark, tmp_path, plan_of, configure):
     files = {uuid.UUID(int=n**16).hex: b"" for n in range(200)}
     listing = file_tree(spark, write_tree(tmp_path, files))
