@@ -16,11 +16,11 @@ from duologue.common.workspace import materialize, qualify
 from duologue.functions import registry
 from duologue.operators import catalog, cohorts, manifest, sampling, shards, takes
 from duologue.operators.interactions import INTERACTION
-from duologue.plans import cohort, ingest, stereo
+from duologue.plans import cohort, decoding, frames, ingest, stereo
 from duologue.plans.catalog import load_catalog, merge_release, open_catalog
 from duologue.plans.refresh import refresh_bundles
 from duologue.plans.selection import choose_entries
-from duologue.plans.shards import ingest_shards
+from duologue.plans.shards import ingest_shards, repair_shards
 from duologue.queries.lookup import all_queries
 from duologue.session import get_session, local_session
 from duologue.sinks.exports import write_reports
@@ -61,6 +61,7 @@ _OPTIONS = {
     "all-vendors": {"action": "store_true", "help": "do not keep to the preferred vendors"},
     "batches": {"type": int, "nargs": "+", "help": "default: all of the label and split"},
     "archives": {"type": int, "nargs": "+", "help": "default: all of each batch"},
+    "listed-in": {"help": "catalog that names the shards, if the input is an HTTP address"},
     "keep-tars": {"action": "store_true", "help": "copy the shards instead of unpacking them"},
     "where": {"default": cohorts.DEFAULT_COHORT, "help": "SQL condition for the cohort"},
     "all-sessions": {"action": "store_true", "help": "list every session, not only the cohort's"},
@@ -92,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = local_session() if options.local else get_session()
     try:
         return options.command(spark, options) or 0
-    except (metadata.MetadataError, FileNotFoundError) as error:
+    except (metadata.MetadataError, stores.CannotList, FileNotFoundError) as error:
         return _fail(str(error))
 
 
@@ -172,11 +173,7 @@ def _refresh_bundles(spark: SparkSession, options: Options) -> None:
 @_command("ingest-shards", *_FETCH, *_SCOPE, "batches", "archives", "keep-tars")
 def _ingest_shards(spark: SparkSession, options: Options) -> int:
     """Unpack the shards of some batches; the exit status is 1 if any fails."""
-    scope = {"label": options.label, "split": options.split}
-    lists = {"batch_list": options.batches, "archive_list": options.archives}
-    asked = metadata.make_request(spark, "batch", **scope, **lists)
-    wanted = shards.requested_shards(asked, open_catalog(spark, options.catalog))
-    return _unpack(spark, options, wanted)
+    return _unpack(spark, options, _chosen_shards(spark, options))
 
 
 @_command("ingest-all-shards", *_FETCH, "keep-tars")
@@ -185,6 +182,30 @@ def _ingest_all_shards(spark: SparkSession, options: Options) -> int:
     return _unpack(spark, options, shards.catalog_shards(open_catalog(spark, options.catalog)))
 
 
+@_command("repair-shards", *_FETCH)
+def _repair_shards(spark: SparkSession, options: Options) -> int:
+    """Complete half-extracted folders; the exit status is 1 if any shard fails."""
+    entries, source = open_catalog(spark, options.catalog), stores.open_source(spark, options.source)
+    outcomes = repair_shards(entries, source, options.target, options.reports)
+    _show_counts(outcomes, "status")
+    return 0 if outcomes.where("status != 'restored'").isEmpty() else 1
+
+
+@_command("decode-shards", "catalog", "source", "output", "reports", *_SCOPE, "batches", "archives")
+def _decode_shards(spark: SparkSession, options: Options) -> int:
+    """Write the audio, tensors and JSON of shards as Parquet; the exit status is 1 if any fails."""
+    wanted, source = _chosen_shards(spark, options), stores.open_source(spark, options.source)
+    failures = decoding.decode_shards(wanted, source, options.output, options.reports)
+    return 0 if failures.where("member IS NULL").isEmpty() else _fail("Some shards were not read")
+
+
+@_command("align-frames", "input", "output", "reports")
+def _align_frames(spark: SparkSession, options: Options) -> None:
+    """Decode the pairs in a tree of bundles into one table of 30 Hz frames."""
+    store = stores.open_store(spark, options.input)
+    _show_counts(frames.align_pairs(store, options.output, options.reports), "channel")
+
+
 @_command("preprocess", "input", "output", "reports", "channel-order")
 def _preprocess(spark: SparkSession, options: Options) -> int:
     """Mix the pairs in a tree of bundles into a stereo corpus."""
@@ -194,10 +215,13 @@ def _preprocess(spark: SparkSession, options: Options) -> int:
     )
 
 
-@_command("shards-to-stereo", "input", "output", "state", "reports")
+@_command("shards-to-stereo", "input", "output", "state", "reports", "listed-in")
 def _shards_to_stereo(spark: SparkSession, options: Options) -> None:
     """Build a stereo corpus for each batch of shards, without unpacking them."""
-    tars = stores.open_store(spark, options.input).where("endswith(path, '.tar')")
+    expected = None
+    if options.listed_in:
+        expected = open_catalog(spark, options.listed_in).selectExpr("shard_path AS path")
+    tars = stores.open_store(spark, options.input, expected).where("endswith(path, '.tar')")
     outcomes = stereo.shards_to_stereo(tars, options.output, options.state, options.reports)
     stereo.count_pairs(outcomes).show()
 
@@ -248,17 +272,26 @@ def _choose(spark: SparkSession, options: Options, kind: str) -> DataFrame:
     return choose_entries(asked, open_catalog(spark, options.catalog), kind, options.reports)
 
 
+def _chosen_shards(spark: SparkSession, options: Options) -> DataFrame:
+    scope = {"label": options.label, "split": options.split}
+    lists = {"batch_list": options.batches, "archive_list": options.archives}
+    asked = metadata.make_request(spark, "batch", **scope, **lists)
+    return shards.requested_shards(asked, open_catalog(spark, options.catalog))
+
+
 def _fetch(spark: SparkSession, options: Options, chosen: DataFrame) -> int:
     if chosen.isEmpty():
         return _fail("No recording matches")
     wanted = registry.choose_objects(not options.no_video, options.groups)
     if options.dry_run:
         write_reports(options.reports, manifest=manifest.object_manifest(chosen, wanted))
-    else:
-        source = stores.open_source(spark, options.source)
-        outcomes = ingest.ingest_entries(chosen, source, options.target, options.reports, wanted)
-        _show_counts(outcomes, "status")
-    return 0
+        return 0
+    source = stores.open_source(spark, options.source)
+    outcomes = ingest.ingest_entries(chosen, source, options.target, options.reports, wanted)
+    _show_counts(outcomes, "status")
+    if outcomes.where("failed > 0").isEmpty():
+        return 0
+    return _fail("Some objects did not arrive; run the command again")
 
 
 def _unpack(spark: SparkSession, options: Options, wanted: DataFrame) -> int:

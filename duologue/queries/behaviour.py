@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.operators import audits, cohorts, faces, speech, transcripts, turns
-from duologue.queries.inputs import read_marked_interactions, read_timeline
+from duologue.operators import audits, cohorts, faces, prompt_fit, speech, transcripts, turns
+from duologue.queries.inputs import read_entries, read_marked_interactions, read_timeline
 from duologue.sources.tables import read_table
 
 
@@ -78,6 +78,12 @@ def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.vendor_quality(_vad(spark, data_dir), _faces(spark, data_dir), files)
 
 
+def prompt_transcript_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether what was said in an interaction fits another prompt of its session better."""
+    lines, prompts = (read_table(spark, data_dir, t) for t in ("transcript_lines", "prompts"))
+    return prompt_fit.audit_prompts(lines, prompts, read_entries(spark, data_dir))
+
+
 def _vad(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vad_segments")
 

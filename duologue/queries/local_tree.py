@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duologue.operators import audio, local_tree, media, takes
+from duologue.plans.frames import align_pairs
 from duologue.queries.inputs import new_folders, read_entries
 from duologue.sources.tables import read_table
 
@@ -67,5 +68,11 @@ def speaker_bleed(spark: SparkSession, data_dir: str) -> DataFrame:
     return audio.speaker_bleed(_files(spark, data_dir))
 
 
+def aligned_pair_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each pair's audio, voice activity, pose and action units as one 30 Hz table."""
+    folders = new_folders(spark, "frames", "reports")
+    return align_pairs(_files(spark, data_dir), *folders).drop("audio")
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "local_files")

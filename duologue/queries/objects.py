@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duologue.functions.cells import finite
-from duologue.operators import audio, audits, documents, manifest, tensors
+from duologue.operators import audio, audits, documents, manifest, moments, tensors
 from duologue.queries.inputs import read_entries
 from duologue.sources.tables import read_table
 
@@ -81,5 +81,10 @@ def annotation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.annotation_stats(documents.scan_annotations(_store(spark, data_dir)))
 
 
+def annotated_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each timed annotation with what both speakers said, and the person's valence and arousal."""
+    return moments.annotated_moments(read_entries(spark, data_dir), _store(spark, data_dir))
+
+
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "remote_objects")

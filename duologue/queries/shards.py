@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duologue.operators import audits, shards
+from duologue.plans import decoding
 from duologue.plans import shards as jobs
 from duologue.queries.inputs import new_folders, read_entries
 from duologue.sources.tables import read_table
@@ -70,6 +71,20 @@ def ingest_all_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.run_summary(_ingest(spark, data_dir, everything))
 
 
+def repair_partial_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the members that half-extracted folders of the local tree lack or hold damaged."""
+    existing = read_table(spark, data_dir, "local_files")
+    entries, folders = read_entries(spark, data_dir), new_folders(spark, "corpus", "reports")
+    return jobs.repair_shards(entries, _tars(spark, data_dir), *folders, existing)
+
+
+def shards_to_decoded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audio samples, tensor values and JSON of the requested shards, a second per row."""
+    table, reports = new_folders(spark, "decoded", "reports")
+    decoding.decode_shards(shard_plan(spark, data_dir), _tars(spark, data_dir), table, reports)
+    return decoding.read_decoded(spark, table)
+
+
 def _ingest(
     spark: SparkSession, data_dir: str, wanted: DataFrame, extract: bool = True
 ) -> DataFrame:

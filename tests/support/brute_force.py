@@ -6,9 +6,11 @@ import hashlib
 import json
 import math
 import re
+import unicodedata
 from datetime import datetime, timezone
 from fractions import Fraction
 from functools import cache
+from itertools import groupby
 from types import SimpleNamespace
 
 import numpy as np
@@ -691,3 +693,163 @@ def talk_dominance_scores(corpus):
     for key, n in people.items():
         dyads = int(np.count_nonzero(design[:, n]))
         yield {"person_key": key, "dyads": dyads, "dominance": math.exp(ratings[n])}
+
+
+def repair_partial_shards(corpus):
+    sound, stored = _sound_shards(corpus), files(corpus, "local_files")
+    sizes = {row["path"]: row["size_bytes"] for row in corpus.rows("local_files")}
+    entries = group(term(corpus, "entries"), lambda entry: entry.shard_path)
+    pending = corpus.sql(load_sql("pending_shards"))
+    for path in (row["shard_path"] for row in pending if row["state"] == "partial"):
+        members = {f"{path[:-4]}/{name}": data for name, data in sound.get(path, {}).items()}
+        written = {name: len(data) for name, data in members.items() if stored.get(name) != data}
+        bundles = ([f"{e.folder}/{e.file_id}.{end}" for end in _BUNDLE] for e in entries[path])
+        is_listed = path in files(corpus, "shard_archives")
+        yield {
+            "shard_path": path,
+            "status": "restored" if path in sound else "error" if is_listed else "missing",
+            "added": len(written.keys() - stored.keys()),
+            "replaced": len(written.keys() & stored.keys()),
+            "kept": len(members) - len(written),
+            "written_bytes": sum(written.values()),
+            "pending_recordings": sum(
+                any(written.get(name, sizes.get(name, 0)) <= 0 for name in names) for names in bundles
+            ),
+        }
+
+
+def _seconds(item: str, values: np.ndarray, rate: int, dtype: str | None):
+    for number, block in enumerate(np.split(values, range(rate, len(values), rate))):
+        numbers = block.astype(float).ravel().tolist()
+        yield dict(item=item, block_idx=number, rate=rate, shape=list(block.shape)) | {
+            "dtype": dtype,
+            "numbers": numbers,
+        }
+
+
+def shards_to_decoded_tables(corpus):
+    sound, blank = _sound_shards(corpus), dict.fromkeys(("rate", "shape", "dtype", "numbers"))
+    for path in (row["shard_path"] for row in corpus.sql(load_sql("shard_plan"))):
+        for name, content in sound.get(path, {}).items():
+            key, ending = re.fullmatch(r"((?:.*/)?[^/.]*)\.?([^/]*)", name).groups()
+            row = {"shard_path": path, "sample_key": key, "json_text": None}
+            if ending == "json" and plain.read_json(content):
+                yield row | blank | {"item": "json", "block_idx": 0, "json_text": content.decode()}
+            if ending == "wav" and (audio := plain.read_deep_wav(content)):
+                blocks = _seconds("wav", audio.integers / 32768, audio.rate, None)
+                yield from (row | block for block in blocks)
+            for feature, tensor in (ending == "npz" and plain.read_npz(content) or {}).items():
+                blocks = _seconds(f"npz:{feature}", tensor, 30, tensor.dtype.name)
+                yield from (row | block for block in blocks)
+
+
+def _frame_of(tensors: dict, key: str, at: int) -> list[float] | None:
+    flags = tensors.get(key.split(":")[0] + ":is_valid", [])
+    if at >= len(tensors.get(key, [])) or at < len(flags) and not np.all(flags[at]):
+        return None
+    return np.ravel(plain.narrowed(tensors[key][at : at + 1].astype(float))).tolist()
+
+
+def aligned_pair_frames(corpus):
+    stored = files(corpus, "local_files")
+    columns = {name: f"smplh:{name}" for name in ("body_pose", "left_hand_pose", "right_hand_pose")}
+    columns["fau_values"] = "movement:FAUValue"
+    for pair in plain.pairs(stored):
+        takes = [plain.read_deep_wav(stored[path]) for path in pair.paths]
+        if not all(takes) or None in pair.segments:
+            continue
+        signals = [plain.resample(audio, 48_000) for audio in takes]
+        for channel, (path, signal, segments) in enumerate(zip(pair.paths, signals, pair.segments)):
+            tensors = plain.read_npz(stored.get(path[:-3] + "npz")) or {}
+            speech = (item for item in segments if item.get("is_speech") is not False)
+            spans = list(filter(None, (plain.span(item["start"], item["end"]) for item in speech)))
+            for at in range(math.ceil(max(map(len, signals)) / 1600)):
+                power = np.square(signal[1600 * at : 1600 * at + 1600]).sum() / 1600
+                yield {
+                    "interaction_key": pair.key,
+                    "channel": channel,
+                    "frame_idx": at,
+                    "file_id": plain.stem(path),
+                    "level_db": 10 * math.log10(power + 1e-10),
+                    "speaking": any(start <= at * 1000 // 30 < end for start, end in spans),
+                    **{name: _frame_of(tensors, key, at) for name, key in columns.items()},
+                }
+
+
+def _timed_texts(items) -> list[tuple[int, int, int, str]]:
+    return [
+        (pos, *span, item["text"])
+        for pos, item in enumerate(items if type(items) is list else [])
+        if type(item) is dict and type(item.get("text")) is str
+        if (span := plain.span(item.get("start"), item.get("end")))
+    ]
+
+
+def _mean_affect(objects: dict, feature: str, start: int, end: int) -> float | None:
+    flags, values = (plain.read_npy(objects.get(("movement", f))) for f in ("is_valid", feature))
+    if flags is None or values is None:
+        return None
+    frames = (f for at, f in enumerate(zip(flags, values)) if start <= at * 1000 // 30 < end)
+    numbers = [float(n) for flag, frame in frames if np.all(flag) for n in np.ravel(frame)]
+    finite = list(filter(math.isfinite, numbers))
+    return sum(finite) / len(finite) if finite else None
+
+
+def annotated_moments(corpus):
+    entries = _entries(corpus)
+    objects, lines = {file_id: {} for file_id in entries}, {}
+    for item, content in served(corpus, ""):
+        entry = entries.get(item.file_id)
+        if entry and item.path.startswith(f"{entry.label}/{entry.split}/"):
+            objects[item.file_id][item.object_group, item.feature] = content
+            if item.feature == "transcript" and (parsed := plain.read_jsonl(content)):
+                lines[item.file_id] = _timed_texts(parsed.value)
+    rooms = group(sorted(entries), lambda file_id: entries[file_id].interaction_key)
+    for file_id, own in objects.items():
+        for kind in (feature for name, feature in own if name == "annotations"):
+            document = plain.read_object(own["annotations", kind]) or {}
+            for pos, start, end, text in _timed_texts(document.get("annotations")):
+                said = {
+                    speaker: [t for _, a, b, t in lines.get(speaker, []) if a < end and start < b]
+                    for speaker in rooms[entries[file_id].interaction_key]
+                }
+                yield dict(file_id=file_id, kind=kind, item_pos=pos, start_ms=start, end_ms=end) | {
+                    "annotation": text,
+                    "own_lines": said.pop(file_id),
+                    "partner_lines": sum(said.values(), []),
+                    "valence": _mean_affect(own, "emotion_valence", start, end),
+                    "arousal": _mean_affect(own, "emotion_arousal", start, end),
+                }
+
+
+def _word_set(texts) -> set[str]:
+    text = unicodedata.normalize("NFC", " ".join(filter(None, texts)).lower())
+    runs = groupby(text, lambda letter: unicodedata.category(letter).startswith(("L", "M", "Nd")))
+    return {"".join(run) for is_word, run in runs if is_word}
+
+
+def prompt_transcript_audit(corpus):
+    prompts = group(corpus.rows("prompts"), lambda row: row["prompt_hash"])
+    prompts.pop(None, None)
+    asked = {key: _word_set(row["prompt_text"] for row in rows) for key, rows in prompts.items()}
+    uses = group((word for words in asked.values() for word in words), str)
+    squares = {word: math.log(len(asked) / len(found)) ** 2 for word, found in uses.items()}
+    sessions = group(term(corpus, "entries"), lambda entry: entry.session_key)
+
+    def cosine(a: set[str], b: set[str]) -> float:
+        shared, left, right = (sum(squares.get(w, 0.0) for w in words) for words in (a & b, a, b))
+        return shared / math.sqrt(left * right) if shared else 0.0
+
+    lines = (row for row in corpus.rows("transcript_lines") if plain.VALID_ID.match(row["file_id"]))
+    for key, rows in group(lines, lambda row: "_".join(row["file_id"].split("_")[:3])).items():
+        said, (session, own) = _word_set(row["text"] for row in rows), key.split("_I")
+        rivals = [own, *sorted(entry.interaction_id for entry in sessions.get(session, []))]
+        scores = {prompt: cosine(said, asked.get(prompt, set())) for prompt in rivals}
+        best = next(prompt for prompt in scores if max(scores.values()) - scores[prompt] <= 1e-9)
+        yield {
+            "interaction_key": key,
+            "own_score": scores[own],
+            "best_prompt": best,
+            "best_score": scores[best],
+            "suspect": best != own,
+        }

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duologue.cli import main
 from duologue.operators import audio, cohorts, manifest, media, shards
-from duologue.plans import stereo
+from duologue.plans import decoding, frames, stereo
 from duologue.plans.catalog import open_catalog
 from duologue.plans.refresh import refresh_bundles
 from duologue.plans.shards import read_samples
@@ -22,7 +23,18 @@ from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources import stores
 from tests.support import plain
 from tests.support.awkward import awkward_tables
-from tests.support.builders import jsonl, noise, npy, npz, segments, sidecar, stored, tar, wav
+from tests.support.builders import (
+    deep_wav,
+    jsonl,
+    noise,
+    npy,
+    npz,
+    segments,
+    sidecar,
+    stored,
+    tar,
+    wav,
+)
 from tests.support.compare import read_report, tuples_of
 from tests.support.corpus import frame, read_tree, write_tables, write_tree
 
@@ -311,3 +323,111 @@ def test_tars_that_arrive_in_a_folder_are_unpacked_once(spark, run, site):
     }
     assert before.items() < _stamps(site / "tree").items()
     assert (site / "tree/à part/1 #/x.wav").read_bytes() == b"late"
+
+
+def test_an_outage_leaves_good_bundles_as_they_are_and_fails_the_command(run, site):
+    assert run(f"ingest-recordings --keys {LEFT}") == 0
+    files = read_tree(site / "tree")
+    objects = stored(read_tree(site / "store"))
+    down = [row | {"http_status": 200 if "is_valid" in row["path"] else 503} for row in objects]
+    write_tables(site / "data", {"remote_objects": down})
+    places = "--catalog csv/filelist.csv --source data/remote_objects.parquet --target tree"
+    assert main(f"ingest-recordings --keys {LEFT} {places} --reports reports".split()) == 1
+    assert read_tree(site / "tree") == files
+    (problem,) = read_report(site / "reports/recording_problems")
+    assert "kept the earlier npz file" in problem["problem"]
+
+
+@pytest.mark.parametrize("ending", ["wav", "json"])
+def test_a_pair_that_fails_on_a_rerun_is_withdrawn(run, site, ending):
+    write_tree(site / "tree", {f"{name}.wav": AUDIO[name] for name in (LEFT, RIGHT)})
+    write_tree(site / "stereo", {"wavs/mine.wav": b"not from this job"})
+    command = "preprocess --input tree --output stereo --reports reports"
+    run(command)
+    written = {path: data for path, data in read_tree(site / "stereo").items() if KEY in path}
+    write_tree(site / "tree", {f"{LEFT}.{ending}": b"damaged"})
+    run(command)
+    (attempt,) = (site / "stereo/withdrawn").iterdir()
+    assert len(written) == 2 and read_tree(attempt) == written
+    assert {*read_tree(site / "stereo/wavs"), *read_tree(site / "stereo/vad")} == {"mine.wav"}
+    assert KEY not in (site / "stereo/channel_map.csv").read_text()
+
+
+def test_waves_scan_ranges_and_a_stop_between_them_loses_no_report(spark, site, monkeypatch, capsys):
+    failing = tar(("V1_S1_I1_P1.wav", b""), ("V1_S1_I1_P2.wav", b""), ("V1_S1_I2_P1.wav", b""))
+    shard_rows = stored(read_tree(site / "tars") | {"a/0.tar": failing, "a/1.tar": b"junk"})
+    write_tables(site / "data", {"shard_archives": shard_rows})
+    tars, mix, waves = stores.open_store(spark, "data/shard_archives.parquet"), stereo._mix_batches, []
+
+    def stop_once(in_range, *arguments):
+        waves.append(in_range)
+        if len(waves) == 2:
+            raise KeyboardInterrupt
+        return mix(in_range, *arguments)
+
+    monkeypatch.setattr(stereo, "_mix_batches", stop_once)
+    with pytest.raises(KeyboardInterrupt):
+        stereo.shards_to_stereo(tars, "stereo", "state", "reports", wave_bytes=1)
+    waves[0].explain("formatted")
+    pushed = r"PushedFilters: .*GreaterThanOrEqual\(path,a/0.tar\), LessThanOrEqual\(path,a/1.tar\)"
+    assert re.search(pushed, capsys.readouterr().out)
+    for new_pairs in (1, 0):
+        assert stereo.shards_to_stereo(tars, "stereo", "state", "reports").count() == new_pairs
+        assert read_report(site / "reports/pair_counts") == [{"found": "2", "written": "1"}]
+        names = ("unsound_shards", "failed_pairs", "skipped_interactions")
+        assert [len(read_report(site / "reports" / name)) for name in names] == [2, 1, 1]
+
+
+def test_half_extracted_folders_are_repaired_once(run, site):
+    left = f"{FOLDERS[LEFT]}/{LEFT}"
+    others = {f"{FOLDERS[LEFT]}/notes.txt": b"mine", f"{FOLDERS[BROKEN]}/leftover.tmp": b""}
+    write_tree(site / "tree", {f"{left}.wav": AUDIO[LEFT][:50], f"{left}.mp4": b"v", **others})
+    before = _stamps(site / "tree")
+    command = "repair-shards --catalog csv/filelist.csv --source tars --target tree --reports reports"
+    assert run(command) == 1
+    members = plain.read_tar(read_tree(site / "tars")[f"{FOLDERS[LEFT]}.tar"]).items()
+    assert read_tree(site / "tree") == others | {f"{FOLDERS[LEFT]}/{n}": d for n, d in members}
+    after = _stamps(site / "tree")
+    assert [path for path in before if before[path] != after[path]] == [f"{left}.wav"]
+    assert [row["status"] for row in read_report(site / "reports/failed_shards")] == ["error"]
+    assert run(command) == 1 and _stamps(site / "tree") == after
+
+
+def test_chosen_shards_become_a_table_of_values(spark, run, site):
+    deep = tar(("x.wav", deep_wav([0.5, -0.25, 2**-23], "i3", rate=2)), ("x.npz", b"damaged"))
+    write_tree(site / "tars", {f"{SCOPE}/0003/0002.tar": deep})
+    command = (
+        "decode-shards --catalog csv/filelist.csv --source tars --output values --reports reports "
+        "--label naturalistic --split test --batches 3 --archives"
+    )
+    assert run(f"{command} 1 2") == 0 and run(f"{command} 2 9") == 1
+    table = decoding.read_decoded(spark, "values")
+    assert tuples_of(table, "sample_key", "item", "block_idx", "shape", "numbers") == [
+        (LEFT, "json", 0, None, None),
+        (LEFT, "npz:a:b", 0, [2, 3], POSE.ravel().tolist()),
+        (LEFT, "wav", 0, [900, 1], plain.read_wav(AUDIO[LEFT]).mono.tolist()),
+        ("x", "wav", 0, [2, 1], [0.5, -0.25]),
+        ("x", "wav", 1, [1, 1], [2**-23]),
+    ]
+    assert [row["member"] for row in read_report(site / "reports/unreadable_members")] == ["x.npz"]
+    assert len(read_report(site / "reports/failed_shards")) == 1
+
+
+def test_a_web_address_without_a_catalog_is_refused(run, capsys):
+    assert run("shards-to-stereo --input https://store.invalid --output o --state s --reports r") == 1
+    assert "cannot be listed" in capsys.readouterr().err
+
+
+def test_pairs_are_aligned_across_blocks_and_a_rerun_replaces_them(spark, run, site):
+    signal, pose = noise(170_000).ravel() / 32768, np.arange(204.0).reshape(102, 2)
+    tensors = npz({"smplh:body_pose": pose, "smplh:is_valid": np.arange(101) != 100})
+    files = {f"{LEFT}.wav": deep_wav(signal, "f4"), f"{LEFT}.npz": tensors, f"{RIGHT}.npz": b"cut"}
+    write_tree(site / "tree", files | {f"{RIGHT}.wav": AUDIO[RIGHT]})
+    for _ in range(2):
+        assert run("align-frames --input tree --output frames --reports reports") == 0
+    table = KeyedTable(spark, "frames", frames.FRAME).read()
+    numbers, poses, sound = zip(*tuples_of(table.where("channel = 0"), "frame_idx", "body_pose", "audio"))
+    assert numbers == tuple(range(107)) and table.count() == 2 * 107
+    assert poses[99:103] == ([198, 199], None, [202, 203], None)
+    np.testing.assert_array_equal(np.concatenate(sound), np.pad(signal, (0, 1200)))
+    assert [row["path"] for row in read_report(site / "reports/unreadable_tensors")] == [f"{RIGHT}.npz"]

@@ -6,9 +6,13 @@ import io
 from urllib.error import HTTPError
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from duologue.codecs.tar import index_members
+from duologue.common.staging import Staging
+from duologue.plans import decoding
 from duologue.sources import transport
 from tests.support import builders
 
@@ -91,3 +95,15 @@ def test_probing_asks_only_for_headers(web):
     answers = [transport.probe(f"{BASE}/{name}") for name in ("there", "absent", "busy", "slow")]
     assert answers == [(200, 5), (403, None), (500, None), (None, None)]
     assert {request.get_method() for request in web.requests} == {"HEAD"}
+
+
+def test_a_remote_shard_is_decoded_in_place_and_an_outage_keeps_its_rows(web, tmp_path):
+    schema = pa.schema({"item": pa.string(), "numbers": pa.list_(pa.float64())})
+    shard = {"path": "0.tar", "body": f"{BASE}/0.tar"}
+    content = builders.tar(("a.mp4", bytes(300_000)), ("a.wav", builders.wav([16384, -8192])))
+    for answer, fails in ((content, False), (503, True)):
+        web.answers["0.tar"] = answer
+        with Staging(str(tmp_path)) as staging:
+            (outcome,) = decoding._write_shard(shard, staging, schema)
+        assert ("problem" in outcome) == fails
+        assert pq.read_table(tmp_path).to_pylist() == [{"item": "wav", "numbers": [0.5, -0.25]}]
