@@ -74,7 +74,8 @@ def stereo_levels(store: DataFrame) -> DataFrame:
     Each take is reduced to one energy per block before the two meet, so no audio is shuffled.
     """
     wanted = takes.channels(takes.find_pairs(store), "interaction_key", path="take_{own}.path")
-    energies = _reduce_takes(wanted, store, _block_energies, "frames bigint, energies array<double>")
+    per_block = "frames bigint, energies array<double>"
+    energies = _reduce_takes(wanted, store, _block_energies, per_block)
     by_channel = (value_where("energies", f"channel = {n}").alias(f"e{n}") for n in (0, 1))
     size = LEVEL_BLOCK_FRAMES
     return (

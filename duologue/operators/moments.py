@@ -72,7 +72,8 @@ def _speech(moments: DataFrame, entries: DataFrame, store: DataFrame) -> DataFra
     return (
         _in_cells(moments)
         .join(lines.hint("merge"), ["interaction_key", "cell"])
-        .where(f"{shared_from} < least(end_ms, line.end_ms) AND {shared_from} DIV {_CELL_MS} = cell")
+        .where(f"{shared_from} < least(end_ms, line.end_ms)")
+        .where(f"{shared_from} DIV {_CELL_MS} = cell")
         .groupBy(MOMENT)
         .agg(F.expr(listed.format("=", "own_lines")), F.expr(listed.format("!=", "partner_lines")))
     )

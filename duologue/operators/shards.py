@@ -275,8 +275,8 @@ def _restore(row: Record, tar: BinaryIO, members: list[Member], staging: Staging
 
 def _complete(row: Record, tar: BinaryIO, members: list[Member], staging: Staging) -> None:
     if not staging.publish_folder(row["folder"], _contents(tar, members)):
-        contents = _contents(tar, members).items()
-        names = [name for name, data in contents if not staging.holds(f"{row['folder']}/{name}", data)]
+        folder, contents = row["folder"], _contents(tar, members).items()
+        names = [name for name, data in contents if not staging.holds(f"{folder}/{name}", data)]
         _restore(row | {"names": names}, tar, members, staging)
 
 

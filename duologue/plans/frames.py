@@ -137,7 +137,11 @@ def _blocks(take: Record) -> Iterator[Record]:
 
 
 def _load_tensors(body: transport.Body) -> dict[str, np.ndarray]:
-    used = {f"{group}:{f}" for group, feature in TENSOR_COLUMNS.values() for f in (feature, "is_valid")}
+    used = {
+        f"{group}:{name}"
+        for group, feature in TENSOR_COLUMNS.values()
+        for name in (feature, "is_valid")
+    }
     with transport.open_listed(body) as stream:
         try:
             return {key: t for key, t in arrays.decode_npz(stream) if key in used} if stream else {}

@@ -80,11 +80,10 @@ def repair_shards(
     members = materialize(_compare(scan.where("NOT is_shard"), existing, bundle_files))
 
     changes = members.where("action != 'kept'")
-    # Files that a recording still waits for go last, so a folder counts as finished only when it is.
-    orders = changes.groupBy(F.col("shard_path").alias("path")).agg(
-        ordered_list("member", "is_awaited").alias("names")
-    )
-    writes = materialize(shards.restore_members(shards.tars_of(materialize(orders), source), target))
+    # Files that a recording waits for go last, so a folder counts as finished only when it is.
+    names = ordered_list("member", "is_awaited").alias("names")
+    orders = materialize(changes.groupBy(F.col("shard_path").alias("path")).agg(names))
+    writes = materialize(shards.restore_members(shards.tars_of(orders, source), target))
     status = """CASE WHEN is_shard IS NULL OR is_missing THEN 'missing'
                      WHEN problem IS NOT NULL THEN 'error'
                      WHEN names IS NOT NULL AND write IS NULL THEN 'missing' ELSE 'restored' END"""

@@ -132,7 +132,8 @@ def cohort_to_stereo(metadata: Metadata, source: stores.Source, folder: str) ->
 
     entries = materialize(catalog.in_scope(catalog.entries(metadata.filelist), "naturalistic"))
     # The list does not say which split a session is in, so it is asked for wherever it occurs.
-    listed = read_requests(spark, sessions, "session").withColumn("session_key", F.explode("key_list"))
+    listed = read_requests(spark, sessions, "session")
+    listed = listed.withColumn("session_key", F.explode("key_list"))
     requests = (
         spread(listed.drop("key_list", *catalog.SCOPE), "session_key")
         .join(entries.select(*catalog.SCOPE, "session_key").distinct(), "session_key", "left")

@@ -713,7 +713,7 @@ def repair_partial_shards(corpus):
             "kept": len(members) - len(written),
             "written_bytes": sum(written.values()),
             "pending_recordings": sum(
-                any(written.get(name, sizes.get(name, 0)) <= 0 for name in names) for names in bundles
+                any(written.get(n, sizes.get(n, 0)) <= 0 for n in names) for names in bundles
             ),
         }
 

@@ -36,8 +36,8 @@ def deep_wav(values, kind: str, rate: int = 48_000) -> bytes:
     else:
         integers = (values * 2 ** (8 * width - 1)).astype(int).ravel().tolist()
         encoding, data = 1, b"".join(n.to_bytes(width, "little", signed=True) for n in integers)
-    frame = width * values.shape[1]
-    layout = struct.pack("<IHHIIHH", 16, encoding, values.shape[1], rate, rate * frame, frame, 8 * width)
+    channels, frame = values.shape[1], width * values.shape[1]
+    layout = struct.pack("<IHHIIHH", 16, encoding, channels, rate, rate * frame, frame, 8 * width)
     body = b"WAVEfmt " + layout + b"data" + struct.pack("<I", len(data)) + data
     return b"RIFF" + struct.pack("<I", len(body)) + body
 

@@ -65,7 +65,8 @@ def read_deep_wav(content) -> Audio:
     if is_float:
         values = np.frombuffer(b"".join(cells), f"<f{width}").astype(float) * 32768
     else:
-        values = np.array([int.from_bytes(c, "little", signed=True) for c in cells]) / 256 ** (width - 2)
+        values = np.array([int.from_bytes(c, "little", signed=True) for c in cells])
+        values = values / 256 ** (width - 2)
     return Audio(rate, values.reshape(frames, channels))
 
 

@@ -7,7 +7,16 @@ from math import nan
 
 import pytest
 
-from duologue.operators import catalog, documents, faces, manifest, moments, prompt_fit, takes, turns
+from duologue.operators import (
+    catalog,
+    documents,
+    faces,
+    manifest,
+    moments,
+    prompt_fit,
+    takes,
+    turns,
+)
 from tests.support.builders import catalog_rows, jsonl, npy, stored
 from tests.support.compare import tuples_of
 from tests.support.corpus import frame

@@ -92,7 +92,7 @@ def run(spark, site):
     """Run a command line, with the usual locations for those that fetch."""
 
     def command(line: str) -> int:
-        if line.startswith("ingest"):
+        if line.startswith(("ingest", "repair")):
             source = "tars" if "shards" in line else "store"
             line += f" --catalog csv/filelist.csv --source {source}"
             line += " --target tree --reports reports"
@@ -353,11 +353,12 @@ def test_a_pair_that_fails_on_a_rerun_is_withdrawn(run, site, ending):
     assert KEY not in (site / "stereo/channel_map.csv").read_text()
 
 
-def test_waves_scan_ranges_and_a_stop_between_them_loses_no_report(spark, site, monkeypatch, capsys):
+def test_waves_scan_ranges_and_a_stop_loses_no_report(spark, site, monkeypatch, capsys):
     failing = tar(("V1_S1_I1_P1.wav", b""), ("V1_S1_I1_P2.wav", b""), ("V1_S1_I2_P1.wav", b""))
     shard_rows = stored(read_tree(site / "tars") | {"a/0.tar": failing, "a/1.tar": b"junk"})
     write_tables(site / "data", {"shard_archives": shard_rows})
-    tars, mix, waves = stores.open_store(spark, "data/shard_archives.parquet"), stereo._mix_batches, []
+    tars = stores.open_store(spark, "data/shard_archives.parquet")
+    mix, waves = stereo._mix_batches, []
 
     def stop_once(in_range, *arguments):
         waves.append(in_range)
@@ -383,7 +384,7 @@ def test_half_extracted_folders_are_repaired_once(run, site):
     others = {f"{FOLDERS[LEFT]}/notes.txt": b"mine", f"{FOLDERS[BROKEN]}/leftover.tmp": b""}
     write_tree(site / "tree", {f"{left}.wav": AUDIO[LEFT][:50], f"{left}.mp4": b"v", **others})
     before = _stamps(site / "tree")
-    command = "repair-shards --catalog csv/filelist.csv --source tars --target tree --reports reports"
+    command = "repair-shards"
     assert run(command) == 1
     members = plain.read_tar(read_tree(site / "tars")[f"{FOLDERS[LEFT]}.tar"]).items()
     assert read_tree(site / "tree") == others | {f"{FOLDERS[LEFT]}/{n}": d for n, d in members}
@@ -414,7 +415,8 @@ def test_chosen_shards_become_a_table_of_values(spark, run, site):
 
 
 def test_a_web_address_without_a_catalog_is_refused(run, capsys):
-    assert run("shards-to-stereo --input https://store.invalid --output o --state s --reports r") == 1
+    places = "--input https://store.invalid --output stereo --state state --reports reports"
+    assert run(f"shards-to-stereo {places}") == 1
     assert "cannot be listed" in capsys.readouterr().err
 
 
@@ -426,8 +428,10 @@ def test_pairs_are_aligned_across_blocks_and_a_rerun_replaces_them(spark, run, s
     for _ in range(2):
         assert run("align-frames --input tree --output frames --reports reports") == 0
     table = KeyedTable(spark, "frames", frames.FRAME).read()
-    numbers, poses, sound = zip(*tuples_of(table.where("channel = 0"), "frame_idx", "body_pose", "audio"))
+    left = table.where("channel = 0")
+    numbers, poses, sound = zip(*tuples_of(left, "frame_idx", "body_pose", "audio"))
     assert numbers == tuple(range(107)) and table.count() == 2 * 107
     assert poses[99:103] == ([198, 199], None, [202, 203], None)
     np.testing.assert_array_equal(np.concatenate(sound), np.pad(signal, (0, 1200)))
-    assert [row["path"] for row in read_report(site / "reports/unreadable_tensors")] == [f"{RIGHT}.npz"]
+    (unreadable,) = read_report(site / "reports/unreadable_tensors")
+    assert unreadable["path"] == f"{RIGHT}.npz"

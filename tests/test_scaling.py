@@ -142,7 +142,7 @@ def test_two_crowds_of_the_same_people_are_counted_without_listing_pairs(spark):
 def test_partners_are_exact_where_crowds_and_small_rooms_overlap(spark):
     draw = random.Random(0)
     rooms = [draw.sample(range(150), size) for size in [1, 2, 3, 16, 17, 30, 45] * 3]
-    rows = catalog_rows(*(f"V1_S1_I{n}_P{person}" for n, room in enumerate(rooms) for person in room))
+    rows = catalog_rows(*(f"V1_S1_I{n}_P{p}" for n, room in enumerate(rooms) for p in room))
     people = acquaintance.participant_components(catalog.entries(frame(spark, "filelist", rows)))
     met = {p: set().union(*(room for room in rooms if p in room)) for p in set().union(*rooms)}
     expected = {f"V1_P{person}": len(others) - 1 for person, others in met.items()}

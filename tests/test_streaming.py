@@ -106,7 +106,7 @@ def test_a_folder_with_leftovers_or_half_its_members_ends_up_whole(spark, tmp_pa
 
     def ingest(run: str) -> dict:
         tars, log = stream_table(spark, tmp_path, "shard_archives"), tmp_path / run / "log"
-        arrivals.ingest_arriving_shards(tars, tree, log, tmp_path / run / "state").awaitTermination()
+        arrivals.ingest_arriving_shards(tars, tree, log, log.with_name("state")).awaitTermination()
         statuses = tuples_of(spark.read.parquet(str(log)), "shard_path", "status")
         assert statuses == [("a.tar", "ingested"), ("b.tar", "ingested"), ("c.tar", "rejected")]
         return {path: (tree / path).stat().st_ino for path in read_tree(tree)}

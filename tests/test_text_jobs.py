@@ -41,7 +41,8 @@ def test_the_loaded_catalog_holds_the_entries(spark, corpus, csv_folder, tmp_pat
     lines = catalog.load_catalog(spark, csv_folder / "filelist.csv", table, reports)
     assert lines.count() == len(corpus.rows("filelist"))
     columns = ["line_no", "file_id", "session_key", "person_key", "folder"]
-    expected = [{name: row[name] for name in columns} for row in corpus.sql(load_sql("terms/entries"))]
+    entries = corpus.sql(load_sql("terms/entries"))
+    expected = [{name: row[name] for name in columns} for row in entries]
     assert_same_rows(rows_of(catalog.open_catalog(spark, table).select(columns)), expected)
 
 
@@ -55,7 +56,8 @@ def test_listed_sessions_are_ingested_as_by_brute_force(spark, corpus, tmp_path)
         for path, rows in (lists or {"label=a/split=b/k.json": []}).items()
     }
     requests = read_requests(spark, write_tree(tmp_path / "lists", files), "session")
-    entries, store = read_entries(spark, corpus.folder), read_table(spark, corpus.folder, "remote_objects")
+    entries = read_entries(spark, corpus.folder)
+    store = read_table(spark, corpus.folder, "remote_objects")
     outcomes = ingest.ingest_sessions(requests, entries, store, tmp_path / "tree", tmp_path / "out")
     expected = list(brute_force.ingest_sessions(corpus))
     assert_same_rows(rows_of(outcomes.select(*next(iter(expected), ["file_id"]))), expected)
