@@ -33,7 +33,10 @@ _RUN_COLUMNS = "line_hash binary, documents bigint, owner bigint"
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, batches: int = 3
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
+    batches: int = 3,
 ) -> DataFrame:
     """All rows with ``text`` cleaned, ``n_lines`` before that and ``n_dropped``.
 

@@ -80,7 +80,7 @@ def signatures(
     def of_words(words: Column) -> Column:
         places = F.transform(words, lambda word, at: F.when(~word.isin(common), at))
         spots = let(F.filter(places, F.isnotnull), lambda content: anchored(words, content))
-        return let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(unanchored(words)))
+        return let(spots, lambda own: F.when(F.size(own) > 0, own).otherwise(unanchored(words)))
 
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.sort_array(F.array_distinct(let(words, of_words)))

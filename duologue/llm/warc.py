@@ -75,7 +75,7 @@ def write_archives(
         prefix=uuid.uuid4().hex[:12],
         dictionary=_build_dictionary(pages, date, dictionary_records),
         date=date,
-        archive_bytes=archive_bytes,
+        limit=archive_bytes,
     )
     records = _refer_to_originals(pages, min_revisit_bytes)
     return materialize_as_table(map_tasks(records, write, "path string, records bigint"))
@@ -171,7 +171,7 @@ def _build_dictionary(pages: DataFrame, date: str, records: int) -> bytes:
 
 
 def _write_task(
-    pages: Iterator[Record], root: str, prefix: str, dictionary: bytes, date: str, archive_bytes: int
+    pages: Iterator[Record], root: str, prefix: str, dictionary: bytes, date: str, limit: int
 ) -> Iterator[Record]:
     compress = zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True
@@ -185,7 +185,7 @@ def _write_task(
                 stream.write(compress(_info_record(name, date)))
                 for records, page in enumerate(chain([first], pages), 1):
                     stream.write(compress(_page_record(page, date)))
-                    if stream.tell() >= archive_bytes:
+                    if stream.tell() >= limit:
                         break
             staging.publish()
             yield {"path": f"{root}/{name}", "records": records}

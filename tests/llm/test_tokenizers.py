@@ -43,8 +43,8 @@ def _tools(kind: str) -> tuple[SentencePieceProcessor, PieceCodec, TokenCounter]
         "unigram": _unigram_model(UNIGRAM_SCORES),
         "across words": _unigram_model(UNIGRAM_SCORES | {"a▁b": -3, "b▁": -3}),
     }[kind]
-    vocabulary = Vocabulary(model)
-    return SentencePieceProcessor(model_proto=model), PieceCodec(vocabulary), TokenCounter(vocabulary)
+    library, vocabulary = SentencePieceProcessor(model_proto=model), Vocabulary(model)
+    return library, PieceCodec(vocabulary), TokenCounter(vocabulary)
 
 
 @pytest.mark.parametrize("kind", ["bpe", "unigram", "across words"])
