@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from duologue.common.ordering import first_rows
@@ -66,21 +66,7 @@ def train_language_model(
     depend on partitioning. Without such rows the model knows no language. Dozens of languages
     need more ``filters`` and ``steps``.
     """
-    languages = docs.select("lang").dropna().distinct().limit(MOST_LANGUAGES + 1)
-    if languages.count() > MOST_LANGUAGES:
-        raise ValueError(f"There are more than {MOST_LANGUAGES} values of lang")
-    start = f"int(pmod(xxhash64(draw, n), greatest(length(bytes) - {_WINDOW} + 1, 1)))"
-    window = f"substring(bytes, 1 + {start}, {_WINDOW})"
-    examples = (
-        docs.where(F.isnotnull("lang") & _has_letter())
-        .selectExpr("lang", "binary(text) AS bytes", f"xxhash64({seed}L, text) AS draw")
-        .selectExpr(
-            "lang",
-            "draw",
-            f"transform(sequence(1, {_WINDOWS_PER_DOCUMENT}), n -> {window}) AS windows",
-        )
-    )
-    sample = sorted(first_rows(examples, ["lang"], ["draw"], documents_per_language).collect())
+    sample = _sample_windows(docs.where("lang IS NOT NULL"), documents_per_language, seed)
     names, labels = np.unique([row.lang for row in sample], return_inverse=True)
     network = ByteNetwork(len(names), widths, filters, seed)
     if sample:
@@ -123,6 +109,28 @@ def keep_identified(
     return unpack(judged.where(wanted & (F.col("score") >= min_score)))
 
 
+def _sample_windows(docs: DataFrame, limit: int, seed: int) -> list[Row]:
+    """The ``windows`` of the ``limit`` distinct texts with the lowest hashes in each ``lang``."""
+    sizes = docs.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"There are more than {MOST_LANGUAGES} values of lang")
+    if not sizes:
+        return []
+    # Only a few times the limit pass the scan, so the shuffle does not grow with the corpus.
+    shares = F.create_map(*(F.lit(x) for name, size in sizes for x in (name, 3 * limit / size)))
+    start = f"int(pmod(xxhash64(draw, n), greatest(length(bytes) - {_WINDOW} + 1, 1)))"
+    window = f"substring(bytes, 1 + {start}, {_WINDOW})"
+    windows = f"transform(sequence(1, {_WINDOWS_PER_DOCUMENT}), n -> {window}) AS windows"
+    examples = (
+        docs.where(_has_letter())
+        .selectExpr("lang", "binary(text) AS bytes", f"xxhash64({seed}L, text) AS draw")
+        .where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")])
+        .selectExpr("lang", "draw", windows)
+        .distinct()
+    )
+    return sorted(first_rows(examples, ["lang"], ["draw"], limit).collect())
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
