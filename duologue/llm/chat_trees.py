@@ -7,7 +7,8 @@ A tree is one row. Its ``token_ids`` list the turns depth-first, each shared tur
 * ``nodes`` has one item per turn: its tokens from ``start`` up to ``end``, the number of
   conversations through it as a loss ``weight``, and ``attends``, the token intervals of its
   ancestors. A token may attend to those and to its own turn up to itself.
-* ``conversations`` gives each ``conv_id`` the ``node`` at which it ends.
+* ``conversations`` gives each ``conv_id`` the ``node`` at which it ends, and says which ``part``
+  of how many ``parts`` this is. All but conversations of very many turns have one part.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import join_groups
+from duologue.common.ordering import number_rows
 from duologue.common.tasks import Record, map_rows, map_tasks
 from duologue.llm.chat_template import parse_turns, render_turn, unescape
 from duologue.llm.vocabulary import read_tokenizer_file
@@ -37,12 +40,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # chunks, which end before a space where possible because that changes no token.
 _CHUNK = re.compile(r".{1,20000}(?:(?<=\S)(?= )|\Z)|.{1,20000}", re.DOTALL)
 
+_PART = ("conv_id", "part", "parts")
+
 TREE_COLUMNS = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, weight: int, attends: array<struct<start: int, end: int>>
     >>,
-    conversations array<struct<conv_id: bigint, node: int>>
+    conversations array<struct<conv_id: bigint, part: bigint, parts: bigint, node: int>>
 """
 
 
@@ -51,34 +56,37 @@ def build_trees(
     ranks_path: str | os.PathLike | None = None,
     max_tokens: int = 16_384,
     max_conversations: int = 1024,
+    max_turns: int = 1024,
     loss_roles: Sequence[str] = ("assistant",),
 ) -> DataFrame:
     """Format, tokenize and merge the rows ``conv_id``, ``turn``, ``role``, ``text`` into trees.
 
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows are repeated
     turns. A null role or text is empty, the rows with a null id are one conversation, and other
-    columns are ignored. Like a document, one conversation has to fit in a task's memory.
+    columns are ignored. No task gathers more than ``max_turns`` turns of a conversation: it then
+    goes on in further parts, each a sequence of its own.
 
     Sorting conversations by the hashes of their turns puts them in depth-first order and spreads a
-    common opening over many tasks. A tree that would pass either limit is closed, and the next one
+    common opening over many tasks. A tree that would pass its limits is closed, and the next one
     repeats the shared turns. Nothing is cut: a longer conversation is a tree of its own. Where
     trees are divided depends on partitioning, but what each conversation sees does not.
     """
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
-    turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     conversations = (
-        turns.groupBy("conv_id")
-        .agg(F.expr(f"sort_array(collect_list({turn})) AS turns"))
-        .selectExpr("conv_id", "transform(turns, t -> (t.role AS role, t.text AS text)) AS turns")
+        _number_parts(turns, max_turns)
+        .groupBy(*_PART)
+        .agg(F.expr("sort_array(collect_list(turn)) AS turns"))
+        .withColumn("turns", F.expr("transform(turns, t -> (t.role AS role, t.text AS text))"))
         .withColumn("path", F.expr("transform(turns, t -> xxhash64(t))"))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
+        .repartitionByRange("path", *_PART)
+        .sortWithinPartitions("path", *_PART)
     )
 
     def merge(ordered: Iterator[Record]) -> Iterator[Record]:
         tree = None
         for conversation in ordered:
-            if tree and len(tree.members) < max_conversations and tree.add(conversation, max_tokens):
+            has_room = tree and len(tree.members) < max_conversations
+            if has_room and tree.add(conversation, max_tokens):
                 continue
             if tree:
                 yield tree.as_record()
@@ -93,7 +101,8 @@ def build_trees(
 def read_conversations(trees: DataFrame, ranks_path: str | os.PathLike | None = None) -> DataFrame:
     """Recover each conversation from the tokens that its last turn may attend to.
 
-    Gives ``conv_id``, the ``formatted`` text, its ``turns``, and the unescaped ``loss_text``.
+    Gives ``conv_id``, ``part`` and ``parts``, the ``formatted`` text, its ``turns``, and the
+    unescaped ``loss_text``.
     """
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
 
@@ -105,15 +114,16 @@ def read_conversations(trees: DataFrame, ranks_path: str | os.PathLike | None =
             spans = [np.arange(span["start"], span["end"]) for span in (*node["attends"], node)]
             visible = np.concatenate(spans)
             formatted = decode(tokens[visible].tolist())
-            yield {
-                "conv_id": member["conv_id"],
+            yield member | {
                 "formatted": formatted,
                 "turns": parse_turns(formatted),
                 "loss_text": unescape(decode(tokens[visible[mask[visible]]].tolist())),
             }
 
-    turns = "array<struct<role: string, text: string>>"
-    schema = f"conv_id bigint, formatted string, turns {turns}, loss_text string"
+    schema = (
+        "conv_id bigint, part bigint, parts bigint, formatted string, "
+        "turns array<struct<role: string, text: string>>, loss_text string"
+    )
     return map_rows(trees.select("token_ids", "loss_mask", "nodes", "conversations"), read, schema)
 
 
@@ -122,7 +132,24 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     """The tokenizer of a rank file, which a Python worker keeps from task to task."""
     pairs = map(bytes.split, ranks.splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding(
+        "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}
+    )
+
+
+def _number_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Each sortable ``turn`` with its part. Only very long conversations have to be ranked."""
+    turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
+    rows = turns.selectExpr("conv_id", f"{turn} AS turn")
+    long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
+    rows = join_groups(rows, long, ["conv_id"], "count", "turn", sparse=True)
+    divided = rows.where("count IS NOT NULL").withColumn("key", F.struct("conv_id"))
+    parts = f"place DIV {max_turns} AS part", f"(count - 1) DIV {max_turns} + 1 AS parts"
+    return (
+        number_rows(divided, ["key"], ["turn"], "place")
+        .selectExpr("conv_id", *parts, "turn")
+        .union(rows.where("count IS NULL").selectExpr("conv_id", "0L", "1L", "turn"))
+    )
 
 
 class _Tree:
@@ -151,7 +178,8 @@ class _Tree:
             self._append(turn, head, body, tail)
         for _, node in self._branch:
             self._nodes[node]["weight"] += 1
-        self.members.append({"conv_id": conversation["conv_id"], "node": self._branch[-1][1]})
+        member = {name: conversation[name] for name in _PART}
+        self.members.append(member | {"node": self._branch[-1][1]})
         return True
 
     def as_record(self) -> Record:
