@@ -22,7 +22,7 @@ from duologue.common.joins import join_groups
 from duologue.common.staging import write_file
 from duologue.common.tasks import task_count
 from duologue.common.workspace import materialize_as_table, qualify, scratch_folder
-from duologue.llm.columns import let, lower_ascii, pack, unpack, whole_text
+from duologue.llm.columns import let, lower_ascii, pack, unpack
 from duologue.sources.transport import ObjectMissing, read_body
 
 MIN_CHARS = 40
