@@ -134,15 +134,3 @@ def _mix(wavs: list[Wav], output: BinaryIO) -> Record:
         output.write(samples.tobytes("F"))
     levels = {f"rms_{n}": math.sqrt(total / frames) for n, total in enumerate(squares) if frames}
     return {"frames": frames, **levels}
-
-
-def _write_map(rows: Iterator[Record], staging: Staging) -> Iterator[Record]:
-    first = next(rows)
-    number = f".{first['part']:05d}" if first["part"] else ""
-    with staging.create(f"{first['corpus']}channel_map{number}.csv") as output:
-        output.write(csv_line(CHANNEL_MAP))
-        for row in chain([first], rows):
-            if row["interaction_key"] is not None:
-                output.write(csv_line(row[name] for name in CHANNEL_MAP))
-    staging.publish()
-    yield first
