@@ -94,13 +94,18 @@ class StreamingSearch:
         self._vocabulary = vocabulary
         self.settled = self._head = _Boundary(0, 0.0, "", None)
         self.window: list[tuple[_Boundary, str]] = []
+        self._next_look = 0
 
     def feed(self, characters: Iterable[str]) -> Iterator[int]:
         """Take more characters, and yield each id as soon as no later character can change it."""
         for character in characters:
             self._advance(character)
+            if (position := self._head.position) < self._next_look:
+                continue
             if (meeting := self._meeting_point()) is not self.settled:
                 yield from self._commit(meeting)
+            # Tied paths over one repeated character may never meet, so long ones are seldom traced.
+            self._next_look = position + (position - meeting.position) // self._vocabulary.longest
 
     def finish(self) -> list[int]:
         """The remaining ids, now that the text has ended."""
@@ -154,11 +159,11 @@ class PieceCodec:
         self._spellings = np.full(processor.vocab_size(), b"", object)
         self._spellings[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
         for piece, number in vocabulary.ids.items():
-            self._spellings[number] = piece.replace(SPACE, " ").encode()
+            self._spellings[number] = piece.encode()
         for byte, number in enumerate(vocabulary.byte_ids):
             self._spellings[number] = bytes([byte])
-        self._added_prefix = " " if processor.normalize("a").startswith(SPACE) else ""
-        self._trimmed = " " if processor.normalize(" a") == processor.normalize("a") else ""
+        self._added_prefix = SPACE if processor.normalize("a").startswith(SPACE) else ""
+        self._trimmed = SPACE if processor.normalize(" a") == processor.normalize("a") else ""
 
     def encode(self, text: str) -> np.ndarray:
         """A text's ids."""
@@ -170,7 +175,7 @@ class PieceCodec:
         known = (ids >= 0) & (ids < len(self._spellings))
         spelled = self._spellings[np.where(known, ids, self._vocabulary.processor.unk_id())]
         text = b"".join(spelled.tolist()).decode(errors="replace")
-        return text.removeprefix(self._added_prefix).lstrip(self._trimmed)
+        return text.removeprefix(self._added_prefix).lstrip(self._trimmed).replace(SPACE, " ")
 
     def _encode_run(self, run: str) -> bytes:
         ids, pending, steps = b"", "", self._steps

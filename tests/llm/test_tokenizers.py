@@ -72,6 +72,11 @@ def test_the_search_commits_as_it_goes_and_keeps_a_bounded_window():
     assert ids + search.finish() == vocabulary.processor.encode(text)
 
 
+def test_paths_that_never_meet_take_linear_time():
+    library, codec, _ = _tools("unigram")
+    assert codec.encode("a" * 90_001).tolist() == library.encode("a" * 90_001)
+
+
 def test_a_model_with_user_defined_pieces_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
         Vocabulary(_unigram_model(UNIGRAM_SCORES, piece_type=4))
