@@ -56,7 +56,7 @@ def drop_exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> Data
     """
     rows = refine(docs, docs.columns, prefix_chars)
     hashed = rows.where("survives").select("row", "doc_id", text_digest().alias("digest"))
-    staying = first_rows(hashed, ["digest"], [F.desc_nulls_last("doc_id")])
+    staying = first_rows(hashed, ["digest"], [F.desc_nulls_last("doc_id"), F.xxhash64("row.text")])
     return unpack(staying.select("row").union(rows.where("NOT survives").select("row")))
 
 

@@ -61,13 +61,13 @@ def plan_mix(
     """Per row ``keep``, ``size``, its source's ``source_size`` and ``target``, and its ``copies``.
 
     ``weights`` gives each ``source`` its weight, 0 if it is not named, or is a list that is dealt
-    round to the sources in code point order, null last. The sources share ``total_share`` of all
+    in turn to the sources in code point order, null last. The sources share ``total_share`` of all
     sizes by weight. A target stops at ``max_copies`` times its source's size, and the excess is
     shared again. Size is the number of words unless a whole-number column is given.
 
     Null is a source like any other. A null or negative size is 0, and such a row gets only the
     certain copies. The draw depends on ``seed``, id and size alone, so reruns agree and rows that
-    repeat both fare alike. Sources may be many: only totals reach the driver.
+    repeat both fare alike. Sources may be many, as only totals are collected.
     """
     size = word_count(whole_text()) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     rows = docs.select(pack(keep), "doc_id", "source", size.alias("size")).selectExpr(
