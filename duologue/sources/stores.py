@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -27,7 +28,7 @@ from duologue.sources.tables import ANY_AGE
 Source = DataFrame | str
 
 _LISTING = "path string, is_folder boolean, size_bytes bigint, modified_us bigint"
-_LEVELS_PER_PASS = 3
+_ENTRIES_PER_PASS = 2000
 
 
 class CannotList(ValueError):
@@ -155,15 +156,21 @@ def _digest(row: Record) -> Iterator[Record]:
         yield row | {"sha256": stream and hashlib.file_digest(stream, "sha256").hexdigest()}
 
 
-def _list_folder(row: Record, root: str, levels: int = _LEVELS_PER_PASS) -> Iterator[Record]:
+def _list_folder(row: Record, root: str) -> Iterator[Record]:
+    """List level by level. Once that has given many entries, leave the rest to other tasks."""
     filesystem, base = resolve(root)
-    selector = fs.FileSelector(f"{base}/{row['path']}".rstrip("/"), allow_not_found=True)
-    for entry in filesystem.get_file_info(selector):
-        found = {"path": entry.path[len(base) + 1 :], "is_folder": not entry.is_file}
-        if entry.is_file:
-            yield {**found, "size_bytes": entry.size, "modified_us": entry.mtime_ns // 1000}
-        elif entry.type == fs.FileType.Directory and not entry.base_name.startswith(STAGING_PREFIX):
-            yield from _list_folder(found, root, levels - 1) if levels > 1 else [found]
+    folders, listed = deque([row["path"]]), 0
+    while folders and listed < _ENTRIES_PER_PASS:
+        selector = fs.FileSelector(f"{base}/{folders.popleft()}".rstrip("/"), allow_not_found=True)
+        for entry in filesystem.get_file_info(selector):
+            path, listed = entry.path[len(base) + 1 :], listed + 1
+            is_finished = not entry.base_name.startswith(STAGING_PREFIX)
+            if entry.is_file:
+                details = {"size_bytes": entry.size, "modified_us": entry.mtime_ns // 1000}
+                yield {"path": path, "is_folder": False, **details}
+            elif entry.type == fs.FileType.Directory and is_finished:
+                folders.append(path)
+    yield from ({"path": path, "is_folder": True} for path in folders)
 
 
 def _probe(row: Record) -> Iterator[Record]:
