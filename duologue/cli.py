@@ -66,6 +66,7 @@ _OPTIONS = {
     "where": {"default": cohorts.DEFAULT_COHORT, "help": "SQL condition for the cohort"},
     "all-sessions": {"action": "store_true", "help": "list every session, not only the cohort's"},
     "channel-order": {"choices": list(takes.CHANNEL_ORDERS), "default": "stem"},
+    "any-depth": {"action": "store_true", "help": "also read 24-bit, 32-bit and float WAV files"},
     "interval": {"help": 'keep running, such as every "1 minute"; default: catch up and end'},
     "job": {"required": True, "choices": list(_STREAMS)},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
@@ -207,13 +208,12 @@ def _align_frames(spark: SparkSession, options: Options) -> None:
     _show_counts(frames.align_pairs(store, options.output, options.reports), "channel")
 
 
-@_command("preprocess", "input", "output", "reports", "channel-order")
+@_command("preprocess", "input", "output", "reports", "channel-order", "any-depth")
 def _preprocess(spark: SparkSession, options: Options) -> int:
     """Mix the pairs in a tree of bundles into a stereo corpus."""
     store = stores.open_store(spark, options.input)
-    return _show_pairs(
-        stereo.preprocess_pairs(store, options.output, options.reports, options.channel_order)
-    )
+    choices = options.channel_order, options.any_depth
+    return _show_pairs(stereo.preprocess_pairs(store, options.output, options.reports, *choices))
 
 
 @_command("shards-to-stereo", "input", "output", "state", "reports", "listed-in")

@@ -82,8 +82,9 @@ def encode_header(rate: int, channels: int, frames: int) -> bytes:
 
 
 def quantize(signal: np.ndarray) -> np.ndarray:
-    """Scale values between -1 and 1 to the nearest 16-bit integer, clipping the rest."""
-    return np.clip(np.rint(signal * FULL_SCALE), -FULL_SCALE, FULL_SCALE - 1).astype("<i2")
+    """Scale values between -1 and 1 to the nearest 16-bit integer, clipping the rest. NaN is 0."""
+    scaled = np.clip(np.rint(signal * FULL_SCALE), -FULL_SCALE, FULL_SCALE - 1)
+    return np.where(np.isnan(scaled), 0, scaled).astype("<i2")
 
 
 def _find_chunks(stream: BinaryIO) -> dict[bytes, tuple[int, int]]:

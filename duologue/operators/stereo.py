@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -44,15 +45,18 @@ _MIXED = (
 )
 
 
-def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target: str) -> DataFrame:
+def write_pairs(
+    pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target: str, any_depth: bool = False
+) -> DataFrame:
     """Write ``wavs/<key>.wav`` and ``vad/<key>.json`` now, and return one row per pair.
 
     ``audio`` is the store that holds the takes, and ``sidecars`` are already parsed. ``problem``
     is null for a written pair. A pair with an unreadable take or a bad sidecar has no files
-    afterwards: any that an earlier run wrote for it are withdrawn.
+    afterwards: any that an earlier run wrote for it are withdrawn. With ``any_depth``, takes of 24
+    or 32 bits and of floating point are readable too.
     """
     pairs = materialize(takes.with_segments(pairs, sidecars))
-    mixed = materialize(mix_pairs(pairs, audio, target))
+    mixed = materialize(mix_pairs(pairs, audio, target, any_depth))
 
     per_channel = [
         sql.format(n=n)
@@ -68,7 +72,9 @@ def write_pairs(pairs: DataFrame, audio: DataFrame, sidecars: DataFrame, target:
     return pairs.join(mixed, PAIR).selectExpr(*PAIR, "problem", "can_retry", "frames", *per_channel)
 
 
-def mix_pairs(pairs: DataFrame, audio: DataFrame, target: str) -> DataFrame:
+def mix_pairs(
+    pairs: DataFrame, audio: DataFrame, target: str, any_depth: bool = False
+) -> DataFrame:
     """The lazy step that writes the files of pairs that have their segments.
 
     A take's path tells its pair, so audio is filtered at the scan and shuffled just once.
@@ -83,7 +89,7 @@ def mix_pairs(pairs: DataFrame, audio: DataFrame, target: str) -> DataFrame:
         takes.vad_document().alias("vad"),
     )
     rows = spread(plans, *PAIR).join(files.hint("merge"), PAIR, "left")
-    return write_rows(rows, target, _write_pair, _MIXED, PAIR)
+    return write_rows(rows, target, partial(_write_pair, any_depth=any_depth), _MIXED, PAIR)
 
 
 def write_channel_maps(outcomes: DataFrame, corpora: DataFrame, target: str) -> None:
@@ -99,7 +105,7 @@ def write_channel_maps(outcomes: DataFrame, corpora: DataFrame, target: str) ->
     )
 
 
-def _write_pair(rows: Iterator[Record], staging: Staging) -> Iterator[Record]:
+def _write_pair(rows: Iterator[Record], staging: Staging, any_depth: bool) -> Iterator[Record]:
     rows = list(rows)
     pair, bodies = rows[0], {row["path"]: row["body"] for row in rows}
     corpus, key = (pair[name] for name in PAIR)
@@ -111,7 +117,7 @@ def _write_pair(rows: Iterator[Record], staging: Staging) -> Iterator[Record]:
             raise Unreadable("a take has gone")
         with ExitStack() as stack:
             streams = (transport.open_body(bodies[path]) for path in pair["paths"])
-            wavs = [Wav(stack.enter_context(stream)) for stream in streams]
+            wavs = [Wav(stack.enter_context(stream), any_depth) for stream in streams]
             with staging.create(wav_path) as output:
                 outcome = _mix(wavs, output)
         staging.write(vad_path, pair["vad"].encode())

@@ -39,7 +39,11 @@ class _Wave(NamedTuple):
 
 
 def preprocess_pairs(
-    store: DataFrame, target: str, report_dir: str, channel_order: str = "stem"
+    store: DataFrame,
+    target: str,
+    report_dir: str,
+    channel_order: str = "stem",
+    any_depth: bool = False,
 ) -> DataFrame:
     """Write the stereo corpus of a tree of bundles, and return one outcome per pair found.
 
@@ -47,8 +51,8 @@ def preprocess_pairs(
     """
     store = store.withColumn("corpus", F.lit(""))
     found = materialize(takes.count_takes(store, ["corpus"], channel_order))
-    sidecars = takes.read_sidecars(store)
-    outcomes = materialize(stereo.write_pairs(found.where("takes = 2"), store, sidecars, target))
+    pairs, sidecars = found.where("takes = 2"), takes.read_sidecars(store)
+    outcomes = materialize(stereo.write_pairs(pairs, store, sidecars, target, any_depth))
     stereo.write_channel_maps(outcomes, store.sparkSession.sql("SELECT '' AS corpus"), target)
     _report(found, outcomes, report_dir)
     return outcomes

@@ -353,6 +353,18 @@ def test_a_pair_that_fails_on_a_rerun_is_withdrawn(run, site, ending):
     assert KEY not in (site / "stereo/channel_map.csv").read_text()
 
 
+def test_deeper_audio_is_mixed_on_request(run, site):
+    left, right = (plain.read_wav(AUDIO[name]) for name in (LEFT, RIGHT))
+    files = {
+        f"{LEFT}.wav": deep_wav(left.integers / 32768, "i3", left.rate),
+        f"{LEFT}.json": sidecar((0.5, 0.25), (0, 1)),
+        f"{RIGHT}.wav": deep_wav(right.integers / 32768, "f4", right.rate),
+    }
+    write_tree(site / "tree", files)
+    assert run("preprocess --input tree --output stereo --reports reports --any-depth") == 0
+    _check_stereo_corpus(site / "stereo")
+
+
 def test_waves_scan_ranges_and_a_stop_loses_no_report(spark, site, monkeypatch, capsys):
     failing = tar(("V1_S1_I1_P1.wav", b""), ("V1_S1_I1_P2.wav", b""), ("V1_S1_I2_P1.wav", b""))
     shard_rows = stored(read_tree(site / "tars") | {"a/0.tar": failing, "a/1.tar": b"junk"})
