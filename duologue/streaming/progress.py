@@ -75,7 +75,9 @@ def track_speakers(
     speech_ms = F.when(is_usable() & may_be_speech(), F.expr("end_ms - start_ms"))
     delivered = vad.where("speaker IS NOT NULL").withColumns(span_columns())
     lines = delivered.select(*SPEAKER, "file_id", "pos", speech_ms.alias("speech_ms"))
-    totals = _with_first_sightings(lines.dropDuplicates(["file_id", "pos"]), lines, SPEAKER).agg(
+    # A stream drops duplicates only after the shuffle, so a salted pass thins out a hot recording.
+    seen = lines.selectExpr(*SPEAKER, "file_id", f"pos % {_SALTS} AS salt").dropDuplicates()
+    totals = _with_first_sightings(lines.dropDuplicates(["file_id", "pos"]), seen, SPEAKER).agg(
         F.expr("count(is_sighting) AS recordings"),
         F.expr("count_if(is_sighting IS NULL) AS lines"),
         F.expr("count(speech_ms) AS speech_lines"),
@@ -86,8 +88,5 @@ def track_speakers(
 
 def _with_first_sightings(rows: DataFrame, seen: DataFrame, keys: list[str]) -> GroupedData:
     """Group ``rows`` and, marked ``is_sighting``, one more row when a key gets a new recording."""
-    recording = [*keys, "file_id"]
-    # A stream cannot combine on the map side, so a salted pass thins out a hot recording first.
-    salted = seen.select(*recording, F.pmod(F.xxhash64("*"), F.lit(_SALTS)).alias("salt"))
-    sightings = salted.dropDuplicates().select(recording).dropDuplicates()
+    sightings = seen.select(*keys, "file_id").dropDuplicates()
     return rows.unionByName(sightings.withColumn("is_sighting", F.lit(True)), True).groupBy(keys)
