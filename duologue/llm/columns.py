@@ -6,13 +6,16 @@ import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duologue.common.tasks import slices
 from duologue.common.workspace import ship_package
 
+# By default a batch for Python has up to 64 MB, and each task holds several copies off the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def whole_text() -> Column:
     """The column ``text``, with null as empty."""
@@ -50,6 +53,13 @@ def unpack(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has a size for Arrow batches, set a small one."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_column(
     rows: DataFrame,
     column: Column,
@@ -61,7 +71,7 @@ def map_column(
 
     A slice has about two megabytes or one row, which bounds the function's working memory.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     results = StructType.fromDDL(schema)
     kept = _other_than(keep, results.names)
     inputs = [*map(named, kept), column]

@@ -6,6 +6,7 @@ The ids equal those of the model's own tokenizer. Rows are independent, so nothi
 from __future__ import annotations
 
 import os
+import sys
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -116,7 +117,7 @@ class StreamingSearch:
         starts, self.window = [*self.window, (self._head, "")], []
         self._head = head = _Boundary(self._head.position + 1, IMPOSSIBLE, "", None)
         for start, begun in starts:
-            piece = begun + character
+            piece = sys.intern(begun + character)
             # Of equal scores the first one wins, which has the longest last piece.
             if piece in vocabulary.ids or not begun:
                 if (score := vocabulary.extend(start.score, start.piece, piece)) > head.score:
@@ -154,7 +155,8 @@ class PieceCodec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._runs, self._steps = Memo(self._encode_run), Memo(self._search)
+        self._runs, self._steps = Memo(self._encode_run), Memo(self._search, entries=340_000)
+        self._shared = Memo(lambda value: value)
         processor = vocabulary.processor
         self._spellings = np.full(processor.vocab_size(), b"", object)
         self._spellings[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
@@ -190,7 +192,9 @@ class PieceCodec:
         search = StreamingSearch(self._vocabulary)
         committed = array("i", search.feed(characters)).tobytes()
         pending = characters[search.settled.position :]
-        return committed, pending, array("i", search.finish()).tobytes()
+        step = committed, pending, array("i", search.finish()).tobytes()
+        # Many steps have equal parts, of which one copy is enough.
+        return tuple(map(self._shared.__getitem__, step))
 
 
 @lru_cache(maxsize=1)

@@ -35,7 +35,7 @@ _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 
-_MEMO_ENTRIES = 300_000
+_PAIRS_REMEMBERED = 200_000
 LONGEST_MEMO_KEY = 48
 
 
@@ -47,14 +47,14 @@ def read_tokenizer_file(path: str | os.PathLike | None, default_name: str) -> by
 class Memo(dict):
     """Results for short strings, computed on first use and forgotten when there are too many."""
 
-    def __init__(self, compute: Callable[[str], object]):
+    def __init__(self, compute: Callable[[str], object], entries: int = 150_000):
         super().__init__()
-        self._compute = compute
+        self._compute, self._entries = compute, entries
 
     def __missing__(self, key: str) -> object:
         value = self._compute(key)
         if len(key) <= LONGEST_MEMO_KEY:
-            if len(self) >= _MEMO_ENTRIES:
+            if len(self) >= self._entries:
                 self.clear()
             self[key] = value
         return value
@@ -79,7 +79,7 @@ class Vocabulary:
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self._independent = self._independent_runs()
         self._history = lru_cache(2 * len(self.ids))(self._merge_history)
-        self._may_follow = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
+        self._may_follow = lru_cache(_PAIRS_REMEMBERED)(self._stay_apart)
 
     def runs(self, text: str) -> list[str]:
         """The normalized text, cut at places that no piece can span: roughly into words."""
