@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 
 from duologue.llm import queries, warc
 from tests.llm.support import LONG_TEXT, frame, run_sql, table_folder, with_clashes
@@ -78,6 +79,21 @@ def test_each_record_is_a_frame_that_needs_only_the_embedded_dictionary(spark, t
             list(warc.read_records(io.BytesIO(content[:-missing])))
 
 
+def test_a_task_that_dies_halfway_loses_and_repeats_no_record(spark, tmp_path, monkeypatch):
+    def die_once(pages, **options):
+        # This runs in a Python worker, whose module is not patched.
+        for archive in warc._write_task(pages, **options):
+            if TaskContext.get().attemptNumber() == 0 and archive["path"].endswith("001.warc.zst"):
+                raise OSError("made-up loss of an executor")
+            yield archive
+
+    pages = frame(spark, [(n, "http://a.invalid", str(n)) for n in range(12)], PAGE)
+    monkeypatch.setattr(warc, "_write_task", die_once)
+    archives = warc.write_archives(pages, tmp_path, archive_bytes=1)
+    assert sorted(row.page_id for row in warc.read_archives(archives).collect()) == list(range(12))
+    assert len(list(tmp_path.glob("*.warc.zst"))) == 12
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     archives = warc.write_archives(frame(spark, [], PAGE), tmp_path)
     assert warc.read_archives(archives).count() == 0 and not list(tmp_path.iterdir())
