@@ -21,14 +21,18 @@ from functools import lru_cache
 from itertools import chain, takewhile
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from duologue.common.joins import join_groups
+from duologue.common.joins import flag_matches, join_groups
 from duologue.common.ordering import number_rows
-from duologue.common.tasks import Record, map_rows, map_tasks
+from duologue.common.tasks import Record, map_tasks, record_batches
 from duologue.llm.chat_template import parse_turns, render_turn, unescape
+from duologue.llm.columns import prepare_tasks
 from duologue.llm.vocabulary import read_tokenizer_file
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -49,6 +53,10 @@ TREE_COLUMNS = """
     >>,
     conversations array<struct<conv_id: bigint, part: bigint, parts: bigint, node: int>>
 """
+CONVERSATION_COLUMNS = """
+    conv_id bigint, part bigint, parts bigint, formatted string,
+    turns array<struct<role: string, text: string>>, loss_text string
+"""
 
 
 def build_trees(
@@ -72,14 +80,13 @@ def build_trees(
     trees are divided depends on partitioning, but what each conversation sees does not.
     """
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
+    turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
+    rows = turns.selectExpr("conv_id", f"{turn} AS turn")
     conversations = (
-        _number_parts(turns, max_turns)
+        _number_parts(rows, max_turns)
         .groupBy(*_PART)
         .agg(F.expr("sort_array(collect_list(turn)) AS turns"))
         .withColumn("turns", F.expr("transform(turns, t -> (t.role AS role, t.text AS text))"))
-        .withColumn("path", F.expr("transform(turns, t -> xxhash64(t))"))
-        .repartitionByRange("path", *_PART)
-        .sortWithinPartitions("path", *_PART)
     )
 
     def merge(ordered: Iterator[Record]) -> Iterator[Record]:
@@ -95,7 +102,7 @@ def build_trees(
         if tree:
             yield tree.as_record()
 
-    return map_tasks(conversations.drop("path"), merge, TREE_COLUMNS)
+    return map_tasks(_depth_first(conversations, rows), merge, TREE_COLUMNS)
 
 
 def read_conversations(trees: DataFrame, ranks_path: str | os.PathLike | None = None) -> DataFrame:
@@ -105,26 +112,16 @@ def read_conversations(trees: DataFrame, ranks_path: str | os.PathLike | None =
     unescaped ``loss_text``.
     """
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_COLUMNS))
 
-    def read(tree: Record) -> Iterator[Record]:
-        decode = load_encoding(ranks).decode
-        tokens, mask = np.array(tree["token_ids"]), np.array(tree["loss_mask"])
-        for member in tree["conversations"]:
-            node = tree["nodes"][member["node"]]
-            spans = [np.arange(span["start"], span["end"]) for span in (*node["attends"], node)]
-            visible = np.concatenate(spans)
-            formatted = decode(tokens[visible].tolist())
-            yield member | {
-                "formatted": formatted,
-                "turns": parse_turns(formatted),
-                "loss_text": unescape(decode(tokens[visible[mask[visible]]].tolist())),
-            }
-
-    schema = (
-        "conv_id bigint, part bigint, parts bigint, formatted string, "
-        "turns array<struct<role: string, text: string>>, loss_text string"
-    )
-    return map_rows(trees.select("token_ids", "loss_mask", "nodes", "conversations"), read, schema)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tree for batch in batches for tree in batch.to_struct_array())
+        found = chain.from_iterable(_read_tree(tree, load_encoding(ranks)) for tree in rows)
+        return record_batches(found, arrow_schema)
+
+    prepare_tasks(trees.sparkSession)
+    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
+    return needed.mapInArrow(read, CONVERSATION_COLUMNS)
 
 
 @lru_cache(maxsize=1)
@@ -137,10 +134,36 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
-def _number_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _read_tree(tree: pa.StructScalar, encoding: tiktoken.Encoding) -> Iterator[Record]:
+    tokens, mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
+    for member in tree["conversations"].as_py():
+        node = tree["nodes"][member["node"]].as_py()
+        spans = [np.arange(span["start"], span["end"]) for span in (*node["attends"], node)]
+        visible = np.concatenate(spans)
+        formatted = encoding.decode(tokens[visible].tolist())
+        yield member | {
+            "formatted": formatted,
+            "turns": parse_turns(formatted),
+            "loss_text": unescape(encoding.decode(tokens[visible[mask[visible]]].tolist())),
+        }
+
+
+def _depth_first(conversations: DataFrame, rows: DataFrame) -> DataFrame:
+    """Sort the conversations whose first turn is said more than once; leave the rest in place."""
+    said = rows.groupBy(F.xxhash64("turn.role", "turn.text").alias("opening")).count()
+    opened = conversations.withColumn("opening", F.expr("xxhash64(turns[0])"))
+    flagged = flag_matches(opened, said.where("count > 1"), ["opening"], "may_share")
+    sharing = (
+        flagged.where("may_share")
+        .withColumn("path", F.expr("transform(turns, t -> xxhash64(t))"))
+        .repartitionByRange("path", *_PART)
+        .sortWithinPartitions("path", *_PART)
+    )
+    return sharing.drop("path").union(flagged.where("NOT may_share")).select(*_PART, "turns")
+
+
+def _number_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     """Each sortable ``turn`` with its part. Only very long conversations have to be ranked."""
-    turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    rows = turns.selectExpr("conv_id", f"{turn} AS turn")
     long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
     rows = join_groups(rows, long, ["conv_id"], "count", "turn", sparse=True)
     divided = rows.where("count IS NOT NULL").withColumn("key", F.struct("conv_id"))
