@@ -49,7 +49,8 @@ def flag_matches(
     """
     words = int(rows.sparkSession.conf.get(FILTER_SETTING, str(DEFAULT_FILTER_WORDS)))
     digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod({digest}, {words})")
+    # If the word could be null, Spark would compute the keys once more at the scan to test that.
+    word = F.expr(f"coalesce(pmod({digest}, {words}), 0L)")
     bits = " | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (46, 52, 58))
     bitmap = selection.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return (
