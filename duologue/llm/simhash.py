@@ -167,9 +167,16 @@ def _cells_to_visit(cells: DataFrame, radius: int) -> DataFrame:
     tile_bits = f"least(greatest(ceil(log2(residents / {_TILE_SIZE})), 0), {_MOST_TILE_BITS})"
     is_larger = "array(residents, host) >= array(members, cell)"
     hosts = f"collect_list((host, int({tile_bits}) AS tile_bits)) FILTER (WHERE {is_larger})"
-    return (
+    # Two neighbours lie in each other's ball, so only the higher one has to look for the other.
+    matches = (
         probes.selectExpr("cell", "members", "cell ^ step AS host")
+        .where("host < cell")
         .join(cells.toDF("host", "residents"), "host")
+    )
+    mirrored = "(host AS cell, residents AS members, cell AS host, members AS residents)"
+    return (
+        matches.selectExpr(f"inline(array((cell, members, host, residents), {mirrored}))")
+        .union(cells.select("*", "*"))
         .groupBy("cell", "members")
         .agg(F.expr(hosts).alias("hosts"), F.expr("sum(residents) AS nearby"))
         .where("nearby > 1")
