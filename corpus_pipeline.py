@@ -6,11 +6,14 @@ tables. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duologue.common.workspace import materialize_as_table
 from duologue.llm import exact_dedup, language, mixing, pieces, simhash
 from duologue.llm.queries import MIX, held_out, read_table
+from duologue.session import get_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, directly or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenized training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result as Parquet")
+    options = parser.parse_args()
+    run(get_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
