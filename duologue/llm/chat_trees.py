@@ -82,12 +82,7 @@ def build_trees(
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
     turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     rows = turns.selectExpr("conv_id", f"{turn} AS turn")
-    conversations = (
-        _number_parts(rows, max_turns)
-        .groupBy(*_PART)
-        .agg(F.expr("sort_array(collect_list(turn)) AS turns"))
-        .withColumn("turns", F.expr("transform(turns, t -> (t.role AS role, t.text AS text))"))
-    )
+    conversations = _assemble(rows, max_turns)
 
     def merge(ordered: Iterator[Record]) -> Iterator[Record]:
         tree = None
@@ -162,17 +157,17 @@ def _depth_first(conversations: DataFrame, rows: DataFrame) -> DataFrame:
     return sharing.drop("path").union(flagged.where("NOT may_share")).select(*_PART, "turns")
 
 
-def _number_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Each sortable ``turn`` with its part. Only very long conversations have to be ranked."""
+def _assemble(rows: DataFrame, max_turns: int) -> DataFrame:
+    """One row per part with its ``turns``. Only very long conversations have to be ranked."""
     long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
     rows = join_groups(rows, long, ["conv_id"], "count", "turn", sparse=True)
     divided = rows.where("count IS NOT NULL").withColumn("key", F.struct("conv_id"))
     parts = f"place DIV {max_turns} AS part", f"(count - 1) DIV {max_turns} + 1 AS parts"
-    return (
-        number_rows(divided, ["key"], ["turn"], "place")
-        .selectExpr("conv_id", *parts, "turn")
-        .union(rows.where("count IS NULL").selectExpr("conv_id", "0L", "1L", "turn"))
-    )
+    divided = number_rows(divided, ["key"], ["turn"], "place").selectExpr("*", *parts)
+    whole = rows.where("count IS NULL").selectExpr("*", "0L AS part", "1L AS parts")
+    said = "transform(sort_array(collect_list(turn)), t -> (t.role AS role, t.text AS text))"
+    turns = F.expr(said).alias("turns")
+    return whole.groupBy(*_PART).agg(turns).union(divided.groupBy(*_PART).agg(turns))
 
 
 class _Tree:
