@@ -42,14 +42,20 @@ METADATA_FILES = {
 def read_text_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a CSV file or a folder of parts with every cell as untrimmed text."""
     location = qualify(spark, location)
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
     try:
-        rows = spark.read.csv(
-            location, header=True, multiLine=True, escape='"', enforceSchema=False
-        )
+        rows = spark.read.csv(location, **options)
     except AnalysisException as error:
         raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
     if missing := [name for name in required if name not in rows.columns]:
         raise MetadataError(f"{location} lacks the columns {', '.join(missing)}")
+    if len(rows.inputFiles()) != 1 or not _starts_with_crlf_line(spark, location):
+        return rows
+    # Unless it is told the line end, Spark turns CRLF inside cells into LF.
+    rows = spark.read.csv(location, lineSep="\r\n", **options)
+    by_line_feed = spark.read.csv(location, lineSep="\n", **options)
+    if by_line_feed.where(r"NOT array(*)[0] <=> '\r'").count() > rows.count():
+        raise MetadataError(f"{location} mixes CRLF and LF line ends, so records would be lost")
     return rows
 
 
@@ -125,6 +131,10 @@ def make_request(spark: SparkSession, kind: str, **fields: object) -> DataFrame:
     return _as_requests(spark.range(1, numPartitions=1).toDF("request_id"), kind=kind, **fields)
 
 
+def _starts_with_crlf_line(spark: SparkSession, location: str) -> bool:
+    return any(line.endswith("\r") for (line,) in spark.read.text(location, lineSep="\n").take(1))
+
+
 def _as_requests(rows: DataFrame, **fields: object) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS["fetch_requests"])
     if unknown := sorted(fields.keys() - set(schema.names)):
