@@ -37,7 +37,7 @@ class TokenCounter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._runs = Memo(self._count_run)
+        self._runs = Memo(self._count_run, entries=1_000_000)
         self._automaton = ahocorasick.Automaton()
         for piece in vocabulary.ids:
             self._automaton.add_word(piece, piece)
