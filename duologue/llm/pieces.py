@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import sys
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,6 +29,8 @@ from duologue.llm.vocabulary import (
     read_tokenizer_file,
 )
 
+_STEPS_REMEMBERED = 450_000
+
 
 def encode_pieces(
     docs: DataFrame,
@@ -155,8 +158,9 @@ class PieceCodec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._runs, self._steps = Memo(self._encode_run), Memo(self._search, entries=340_000)
-        self._shared = Memo(lambda value: value)
+        self._runs = Memo(self._encode_run, entries=80_000)
+        self._steps, self._steps_known = defaultdict(dict), 0
+        self._endings: dict[str, bytes] = {}
         processor = vocabulary.processor
         self._spellings = np.full(processor.vocab_size(), b"", object)
         self._spellings[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
@@ -180,21 +184,30 @@ class PieceCodec:
         return text.removeprefix(self._added_prefix).lstrip(self._trimmed).replace(SPACE, " ")
 
     def _encode_run(self, run: str) -> bytes:
+        if len(run) > LONGEST_MEMO_KEY or not self._vocabulary.characters.issuperset(run):
+            search = StreamingSearch(self._vocabulary)
+            return _packed(search.feed(run)) + _packed(search.finish())
         ids, pending, steps = b"", "", self._steps
-        is_ordinary = len(run) <= LONGEST_MEMO_KEY and self._vocabulary.characters.issuperset(run)
-        for more in run if is_ordinary else [run]:
-            committed, pending, ending = steps[pending + more]
+        for character in run:
+            committed, pending = steps[character].get(pending) or self._step(pending, character)
             ids += committed
-        return ids + ending
-
-    def _search(self, characters: str) -> tuple[bytes, str, bytes]:
-        """The packed ids that are settled, the characters left, and their ids if none follow."""
+        return ids + self._endings[pending]
+
+    def _step(self, pending: str, character: str) -> tuple[bytes, str]:
+        """Find the ids that a character settles, what stays open, and its ids if none follows."""
+        self._steps_known = (self._steps_known + 1) % _STEPS_REMEMBERED
+        if not self._steps_known:
+            self._steps.clear()
+            self._endings.clear()
         search = StreamingSearch(self._vocabulary)
-        committed = array("i", search.feed(characters)).tobytes()
-        pending = characters[search.settled.position :]
-        step = committed, pending, array("i", search.finish()).tobytes()
-        # Many steps have equal parts, of which one copy is enough.
-        return tuple(map(self._shared.__getitem__, step))
+        committed = _packed(search.feed(pending + character))
+        still_open = sys.intern((pending + character)[search.settled.position :])
+        self._endings[still_open] = _packed(search.finish())
+        return self._steps[character].setdefault(pending, (committed, still_open))
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 @lru_cache(maxsize=1)

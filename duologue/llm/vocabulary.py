@@ -35,7 +35,7 @@ _TRAINER_SPEC, _MODEL_TYPE = 2, 3
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 
-_PAIRS_REMEMBERED = 200_000
+_PAIRS_REMEMBERED = 400_000
 LONGEST_MEMO_KEY = 48
 
 
@@ -45,9 +45,12 @@ def read_tokenizer_file(path: str | os.PathLike | None, default_name: str) -> by
 
 
 class Memo(dict):
-    """Results for short strings, computed on first use and forgotten when there are too many."""
+    """Results for short strings, computed on first use.
 
-    def __init__(self, compute: Callable[[str], object], entries: int = 150_000):
+    When it is full the newer half goes, since frequent words tend to be met early.
+    """
+
+    def __init__(self, compute: Callable[[str], object], entries: int):
         super().__init__()
         self._compute, self._entries = compute, entries
 
@@ -55,7 +58,8 @@ class Memo(dict):
         value = self._compute(key)
         if len(key) <= LONGEST_MEMO_KEY:
             if len(self) >= self._entries:
-                self.clear()
+                for _ in range(self._entries // 2):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -79,7 +83,7 @@ class Vocabulary:
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self._independent = self._independent_runs()
         self._history = lru_cache(2 * len(self.ids))(self._merge_history)
-        self._may_follow = lru_cache(_PAIRS_REMEMBERED)(self._stay_apart)
+        self._may_follow, self._pairs_known = defaultdict(dict), 0
 
     def runs(self, text: str) -> list[str]:
         """The normalized text, cut at places that no piece can span: roughly into words."""
@@ -87,8 +91,10 @@ class Vocabulary:
 
     def extend(self, score: float, last: str, piece: str) -> float:
         """The score of a path that ends in ``last``, once a piece or unknown character follows."""
-        if self.merges and not self._may_follow(last, piece):
-            return IMPOSSIBLE
+        if self.merges:
+            allowed = self._may_follow[last].get(piece)
+            if not (self._learn_pair(last, piece) if allowed is None else allowed):
+                return IMPOSSIBLE
         return score + self.scores.get(piece, self._unknown_score)
 
     def ids_of(self, last: str, piece: str) -> list[int]:
@@ -99,6 +105,12 @@ class Vocabulary:
             return [self.byte_ids[byte] for byte in piece.encode()]
         return [] if last and last not in self.ids else [self.processor.unk_id()]
 
+    def _learn_pair(self, left: str, right: str) -> bool:
+        self._pairs_known = (self._pairs_known + 1) % _PAIRS_REMEMBERED
+        if not self._pairs_known:
+            self._may_follow.clear()
+        return self._may_follow[left].setdefault(right, self._stay_apart(left, right))
+
     def _stay_apart(self, left: str, right: str) -> bool:
         """Replay the merges within both pieces and see that none across them comes first."""
         lefts, rights = self._history(left), self._history(right)

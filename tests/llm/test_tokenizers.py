@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from duologue.llm import queries
 from duologue.llm.pieces import PieceCodec, StreamingSearch, decode_pieces, encode_pieces
 from duologue.llm.token_counts import TokenCounter, count_tokens
-from duologue.llm.vocabulary import DEFAULT_MODEL, Vocabulary, read_tokenizer_file
+from duologue.llm.vocabulary import DEFAULT_MODEL, Memo, Vocabulary, read_tokenizer_file
 from tests.llm.support import LONG_TEXT, ODD_ROWS, frame, table_folder, table_rows, with_clashes
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
@@ -72,6 +72,17 @@ def test_the_search_commits_as_it_goes_and_keeps_a_bounded_window():
     assert ids + search.finish() == vocabulary.processor.encode(text)
 
 
+def test_full_memos_change_no_result(monkeypatch):
+    monkeypatch.setattr("duologue.llm.pieces._STEPS_REMEMBERED", 7)
+    monkeypatch.setattr("duologue.llm.vocabulary._PAIRS_REMEMBERED", 5)
+    codec = PieceCodec(Vocabulary(read_tokenizer_file(None, DEFAULT_MODEL)))
+    text = "Unbelievably, the interlocutors misunderstood each other's intentions."
+    assert codec.encode(text).tolist() == _tools("bpe")[0].encode(text)
+    memo = Memo(len, entries=4)
+    assert [memo[word] for word in text.split() * 2] == list(map(len, text.split() * 2))
+    assert len(memo) <= 4
+
+
 def test_paths_that_never_meet_take_linear_time():
     library, codec, _ = _tools("unigram")
     assert codec.encode("a" * 90_001).tolist() == library.encode("a" * 90_001)
