@@ -40,12 +40,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches to two megabytes or one row, since values are far larger as Python objects."""
+def slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to ``max_bytes`` or one row, since values are far larger as Python objects."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > _SLICE_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > max_bytes:
             half = batch.num_rows // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)])
+            yield from slices([batch.slice(0, half), batch.slice(half)], max_bytes)
         elif batch.num_rows:
             yield batch
 
