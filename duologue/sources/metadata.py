@@ -38,9 +38,16 @@ METADATA_FILES = {
     "participants": ("participants.csv", ("vendor_id", "participant_id")),
 }
 
+# Below this size one task parses a file sooner than a job could find out whether it can be split.
+_SPLIT_BYTES = 16 << 20
+_CELL = r'(?:"(?:[^"\r]|"")*+"|[^",\r]*+)'
+
 
 def read_text_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read a CSV file or a folder of parts with every cell as untrimmed text."""
+    """Read a CSV file or a folder of parts with every cell as untrimmed text.
+
+    A large file is split over tasks if each of its lines is a whole record.
+    """
     location = qualify(spark, location)
     options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
     try:
@@ -49,7 +56,14 @@ def read_text_csv(spark: SparkSession, location: str, required: Sequence[str] =
         raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
     if missing := [name for name in required if name not in rows.columns]:
         raise MetadataError(f"{location} lacks the columns {', '.join(missing)}")
-    if len(rows.inputFiles()) != 1 or not _starts_with_crlf_line(spark, location):
+    if len(rows.inputFiles()) != 1 or not rows.columns:
+        return rows
+    lines = spark.read.text(location, lineSep="\n")
+    first_line, size = lines.select("value", "_metadata.file_size").first()
+    line_end = "\r\n" if first_line.endswith("\r") else "\n"
+    if size > _SPLIT_BYTES and _has_one_record_per_line(lines, line_end):
+        return spark.read.csv(location, rows.schema, **options | {"multiLine": False})
+    if line_end == "\n":
         return rows
     # Unless it is told the line end, Spark turns CRLF inside cells into LF.
     rows = spark.read.csv(location, lineSep="\r\n", **options)
@@ -86,8 +100,12 @@ def read_catalog_csv(spark: SparkSession, location: str) -> DataFrame:
     declared = StructType.fromDDL(CATALOG_COLUMNS)
     rows = read_text_csv(spark, location, declared.names)
     if "line_no" not in rows.columns:
-        # Files with quoted line breaks are never split, so the ids rise along each file.
-        place = {"_file": F.col("_metadata.file_path"), "_row": F.monotonically_increasing_id()}
+        # One task reads each block of a file in order, so the ids rise along it.
+        place = {
+            "_file": F.col("_metadata.file_path"),
+            "_start": F.col("_metadata.file_block_start"),
+            "_row": F.monotonically_increasing_id(),
+        }
         rows = number_rows(rows.withColumns(place), [], list(place), "line_no").drop(*place)
         rows = rows.withColumn("line_no", F.col("line_no") + 1)
     types = {"line_no": "bigint"} | {field.name: field.dataType for field in declared}
@@ -131,8 +149,11 @@ def make_request(spark: SparkSession, kind: str, **fields: object) -> DataFrame:
     return _as_requests(spark.range(1, numPartitions=1).toDF("request_id"), kind=kind, **fields)
 
 
-def _starts_with_crlf_line(spark: SparkSession, location: str) -> bool:
-    return any(line.endswith("\r") for (line,) in spark.read.text(location, lineSep="\n").take(1))
+def _has_one_record_per_line(lines: DataFrame, line_end: str) -> bool:
+    """Whether all quotes close on their line. Lines of mere white space would be skipped."""
+    ending = line_end.removesuffix("\n") + r"\z"
+    record = rf"\A(?![\x00-\x20]+{ending}){_CELL}(?:,{_CELL})*+{ending}"
+    return not lines.where(~F.col("value").rlike(record)).count()
 
 
 def _as_requests(rows: DataFrame, **fields: object) -> DataFrame:
