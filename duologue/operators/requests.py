@@ -1,16 +1,17 @@
 """Turning what users ask for into catalog entries.
 
 A request has a ``kind``, a scope (label and split) and an ordered ``key_list``. Keys are compared
-whole, so a session key never selects a longer session that merely starts with it. Since a list
-arrives in one row, a window over one request's keys is never larger than that row.
+whole, so a session key never selects a longer session that merely starts with it. A long list is
+ranked page by page, so its matches never meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.ordering import number_rows
+from duologue.common.ordering import look_back, number_rows
+from duologue.common.workspace import materialize
 from duologue.functions.aggregates import ordered_list
 from duologue.functions.keys import FIELD_LETTERS, KEY_COLUMNS, KEY_PATTERNS, key_field
 from duologue.operators.catalog import DEFAULT_LABEL, DEFAULT_SPLIT, SCOPE, speaker_pairs
@@ -20,6 +21,7 @@ GROUP_KINDS = ("session", "interaction")
 SELECTOR = ["kind", "scope_label", "scope_split", "key_text"]
 
 _PAGE_FILES = 256
+_PAGE_KEYS = 4096
 
 
 def of_kind(requests: DataFrame, *kinds: str) -> DataFrame:
@@ -155,5 +157,11 @@ def _within_limit(position: str, limit: str) -> str:
 
 
 def _first_groups(groups: DataFrame, position: str) -> DataFrame:
-    in_list_order = F.row_number().over(Window.partitionBy("request_id").orderBy("key_pos")) - 1
-    return groups.withColumn(position, in_list_order).where(_within_limit(position, "max_groups"))
+    """Number each request's groups from 0 in list order, and keep the first ``max_groups``."""
+    paged = materialize(groups.withColumn("key_page", F.expr(f"key_pos DIV {_PAGE_KEYS}")))
+    return (
+        look_back(paged, ["request_id"], "key_page", ["key_pos"], {position: F.lit(1)})
+        .where(_within_limit(position, "max_groups"))
+        .withColumn(position, F.col(position).cast("int"))
+        .drop("key_page")
+    )

@@ -17,6 +17,7 @@ from duologue.operators import acquaintance, bundles, catalog, requests, stereo,
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries
+from duologue.sources.metadata import make_request
 from duologue.sources.stores import file_tree
 from duologue.sources.tables import read_table
 from tests.support import brute_force
@@ -70,6 +71,18 @@ def test_running_values_carry_across_blocks(spark):
     assert tuples_of(swept, "n", "sum", "top") == list(expected)
 
 
+def test_a_long_request_is_ranked_page_by_page(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(requests, "_PAGE_KEYS", 7)
+    keys = [f"V00_S{n:04d}_I1" for n in reversed(range(90))]
+    known = keys[::2]
+    ids = [f"{key}_P{person}" for key in known for person in (1, 2)]
+    entries = catalog.entries(frame(spark, "filelist", catalog_rows(*ids)))
+    asked = make_request(spark, "interaction", key_list=keys, max_groups=40)
+    pairs = requests.requested_pairs(asked, entries)
+    assert re.search(r"windowspecdefinition\(request_id#\w+, key_page#", plan_of(pairs))
+    assert tuples_of(pairs, "pair_pos", "interaction_key") == list(enumerate(known[:40]))
+
+
 def test_a_channel_map_is_one_file_however_many_tasks_sort_it(spark, tmp_path, as_if_large):
     names = [f"string(id) AS {column}" for column in stereo.CHANNEL_MAP]
     for size in (1_000_003, 2):
