@@ -9,6 +9,8 @@ A tree is one row. Its ``token_ids`` list the turns depth-first, each shared tur
   ancestors. A token may attend to those and to its own turn up to itself.
 * ``conversations`` gives each ``conv_id`` the ``node`` at which it ends, and says which ``part``
   of how many ``parts`` this is. All but conversations of very many turns have one part.
+  ``earlier_tokens`` counts the tokens of the conversation in its earlier parts. Position ids go on
+  from there, and all those tokens are ancestors too, though they lie in other rows.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duologue.common.joins import flag_matches, join_groups
-from duologue.common.ordering import number_rows
-from duologue.common.tasks import Record, map_tasks, record_batches
+from duologue.common.ordering import look_back, number_rows
+from duologue.common.tasks import Record, map_rows, map_tasks, record_batches
+from duologue.common.workspace import materialize_as_table
 from duologue.llm.chat_template import parse_turns, render_turn, unescape
 from duologue.llm.columns import prepare_tasks
 from duologue.llm.vocabulary import read_tokenizer_file
@@ -44,14 +47,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # chunks, which end before a space where possible because that changes no token.
 _CHUNK = re.compile(r".{1,20000}(?:(?<=\S)(?= )|\Z)|.{1,20000}", re.DOTALL)
 
-_PART = ("conv_id", "part", "parts")
+_PART = ("conv_id", "part", "parts", "earlier_tokens")
+_PARTS_PER_BLOCK = 4096
 
 TREE_COLUMNS = """
-    token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
+    token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
     nodes array<struct<
         start: int, end: int, weight: int, attends: array<struct<start: int, end: int>>
     >>,
-    conversations array<struct<conv_id: bigint, part: bigint, parts: bigint, node: int>>
+    conversations array<struct<
+        conv_id: bigint, part: bigint, parts: bigint, earlier_tokens: bigint, node: int
+    >>
 """
 CONVERSATION_COLUMNS = """
     conv_id bigint, part bigint, parts bigint, formatted string,
@@ -72,7 +78,7 @@ def build_trees(
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows are repeated
     turns. A null role or text is empty, the rows with a null id are one conversation, and other
     columns are ignored. No task gathers more than ``max_turns`` turns of a conversation: it then
-    goes on in further parts, each a sequence of its own.
+    goes on in further parts, with the same tokens, positions and ancestors as if it were whole.
 
     Sorting conversations by the hashes of their turns puts them in depth-first order and spreads a
     common opening over many tasks. A tree that would pass its limits is closed, and the next one
@@ -82,7 +88,7 @@ def build_trees(
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
     turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     rows = turns.selectExpr("conv_id", f"{turn} AS turn")
-    conversations = _assemble(rows, max_turns)
+    conversations = _assemble(rows, max_turns, ranks)
 
     def merge(ordered: Iterator[Record]) -> Iterator[Record]:
         tree = None
@@ -148,6 +154,7 @@ def _depth_first(conversations: DataFrame, rows: DataFrame) -> DataFrame:
     said = rows.groupBy(F.xxhash64("turn.role", "turn.text").alias("opening")).count()
     opened = conversations.withColumn("opening", F.expr("xxhash64(turns[0])"))
     flagged = flag_matches(opened, said.where("count > 1"), ["opening"], "may_share")
+    flagged = flagged.withColumn("may_share", F.expr("may_share AND part = 0"))
     sharing = (
         flagged.where("may_share")
         .withColumn("path", F.expr("transform(turns, t -> xxhash64(t))"))
@@ -157,17 +164,49 @@ def _depth_first(conversations: DataFrame, rows: DataFrame) -> DataFrame:
     return sharing.drop("path").union(flagged.where("NOT may_share")).select(*_PART, "turns")
 
 
-def _assemble(rows: DataFrame, max_turns: int) -> DataFrame:
+def _assemble(rows: DataFrame, max_turns: int, ranks: bytes) -> DataFrame:
     """One row per part with its ``turns``. Only very long conversations have to be ranked."""
     long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
     rows = join_groups(rows, long, ["conv_id"], "count", "turn", sparse=True)
+    said = "transform(sort_array(collect_list(turn)), t -> (t.role AS role, t.text AS text))"
+    turns = F.expr(said).alias("turns")
+    whole = rows.where("count IS NULL").groupBy("conv_id").agg(turns)
+    whole = whole.selectExpr("*", "0L AS part", "1L AS parts", "0L AS earlier_tokens")
+    # Within a struct, a null id matches itself in joins.
     divided = rows.where("count IS NOT NULL").withColumn("key", F.struct("conv_id"))
     parts = f"place DIV {max_turns} AS part", f"(count - 1) DIV {max_turns} + 1 AS parts"
     divided = number_rows(divided, ["key"], ["turn"], "place").selectExpr("*", *parts)
-    whole = rows.where("count IS NULL").selectExpr("*", "0L AS part", "1L AS parts")
-    said = "transform(sort_array(collect_list(turn)), t -> (t.role AS role, t.text AS text))"
-    turns = F.expr(said).alias("turns")
-    return whole.groupBy(*_PART).agg(turns).union(divided.groupBy(*_PART).agg(turns))
+    continued = (
+        divided.groupBy("key", "part", "parts")
+        .agg(turns)
+        .join(_earlier_tokens(divided, ranks), ["key", "part"])
+    )
+    return whole.unionByName(continued.withColumn("conv_id", F.col("key.conv_id")).drop("key"))
+
+
+def _earlier_tokens(divided: DataFrame, ranks: bytes) -> DataFrame:
+    """Per ``key`` and ``part`` of a long conversation, how many tokens the parts before it have."""
+
+    def measure(row: Record) -> Iterator[Record]:
+        tokens = sum(map(len, _tokenize(row["turn"], load_encoding(ranks))))
+        yield {"key": row["key"], "part": row["part"], "tokens": tokens}
+
+    schema = f"key {divided.schema['key'].dataType.simpleString()}, part bigint, tokens bigint"
+    sizes = materialize_as_table(
+        map_rows(divided.select("key", "part", "turn"), measure, schema)
+        .groupBy("key", "part")
+        .agg(F.expr("sum(tokens) AS tokens"), F.expr(f"part DIV {_PARTS_PER_BLOCK} AS block"))
+    )
+    summed = look_back(sizes, ["key"], "block", ["part"], {"earlier_tokens": F.col("tokens")})
+    return summed.select("key", "part", "earlier_tokens")
+
+
+def _tokenize(turn: Record, encoding: tiktoken.Encoding) -> list[list[int]]:
+    """The ids of what stands before a turn's text, of the text, and of what stands after it."""
+    return [
+        list(chain.from_iterable(map(encoding.encode_ordinary, _CHUNK.findall(text))))
+        for text in render_turn(turn["role"], turn["text"])
+    ]
 
 
 class _Tree:
@@ -180,14 +219,19 @@ class _Tree:
         self._branch: list[tuple[Record, int]] = []
 
     def add(self, conversation: Record, max_tokens: int) -> bool:
-        """Take a conversation if it is the first, or shares a turn and fits."""
+        """Take a conversation if it is the first, or shares a turn and fits.
+
+        A later part has ancestors outside the tree, so it shares nothing however it begins.
+        """
+        if self.members and (conversation["part"] or self.members[0]["part"]):
+            return False
         turns = conversation["turns"]
         pairs = takewhile(lambda pair: pair[0][0] == pair[1], zip(self._branch, turns))
         shared = [step for step, _ in pairs]
         if self.members and not shared:
             return False
         fresh = turns[len(shared) :]
-        parts = [[self._encode(part) for part in render_turn(**turn)] for turn in fresh]
+        parts = [_tokenize(turn, self._encoding) for turn in fresh]
         growth = sum(len(ids) for turn in parts for ids in turn)
         if self.members and growth and len(self._tokens) + growth > max_tokens:
             return False
@@ -204,15 +248,12 @@ class _Tree:
         """The tree as a row."""
         return {
             "token_ids": np.array(self._tokens, np.int32),
-            "position_ids": np.array(self._positions, np.int32),
+            "position_ids": np.array(self._positions, np.int64) + self.members[0]["earlier_tokens"],
             "loss_mask": np.array(self._mask),
             "nodes": self._nodes,
             "conversations": self.members,
         }
 
-    def _encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _CHUNK.findall(text))))
-
     def _append(self, turn: Record, head: list[int], body: list[int], tail: list[int]) -> None:
         attends, depth = [], 0
         if self._branch:
