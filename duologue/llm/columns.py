@@ -15,6 +15,7 @@ from duologue.common.workspace import ship_package
 
 # By default a batch for Python has up to 64 MB, and each task holds several copies off the heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+_SLICE_BYTES = 600 << 10
 
 
 def whole_text() -> Column:
@@ -69,7 +70,7 @@ def map_column(
 ) -> DataFrame:
     """The columns ``keep``, and those that ``function`` computes from slices of ``column``.
 
-    A slice has about two megabytes or one row, which bounds the function's working memory.
+    A slice has about half a megabyte or one row, which bounds the function's working memory.
     """
     prepare_tasks(rows.sparkSession)
     results = StructType.fromDDL(schema)
@@ -79,7 +80,7 @@ def map_column(
     output = StructType([*source.schema.fields[:-1], *results.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, _SLICE_BYTES):
             *carried, values = part.columns
             yield pa.RecordBatch.from_arrays([*carried, *function(values)], output.names)
 

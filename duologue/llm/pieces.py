@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import sys
 from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,16 +19,26 @@ from pyspark.sql import functions as F
 
 from duologue.llm.columns import map_column, whole_text
 from duologue.llm.vocabulary import (
+    CODE_POINTS,
     DEFAULT_MODEL,
     IMPOSSIBLE,
     LONGEST_MEMO_KEY,
     SPACE,
-    Memo,
     Vocabulary,
     read_tokenizer_file,
+    spell,
+    sums_between,
 )
 
-_STEPS_REMEMBERED = 450_000
+_END_OF_RUN = CODE_POINTS
+_SYMBOLS = CODE_POINTS + 1
+
+_SLOT_BITS = 20
+_RUNS_AT_ONCE = 8000
+# Leaves a free slot in the table even if every step of the next runs is new.
+_STEPS_REMEMBERED = (1 << _SLOT_BITS) - _RUNS_AT_ONCE * (LONGEST_MEMO_KEY + 1) - 1
+# 2^64 divided by the golden ratio, for Fibonacci hashing.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def encode_pieces(
@@ -48,10 +57,11 @@ def encode_pieces(
 
     def encode(column: pa.Array) -> list[pa.Array]:
         codec, texts = load_codec(model), column.to_pylist()
-        ids = [codec.encode(text) for text in texts]
-        results = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64())]
+        ids = codec.encode(texts)
+        results = [ids, ids.value_lengths().cast(pa.int64())]
         if verify:
-            results.append(pa.array([codec.decode(row) == text for row, text in zip(ids, texts)]))
+            decoded = (codec.decode(row.values.to_numpy()) for row in ids)
+            results.append(pa.array([again == text for again, text in zip(decoded, texts)]))
         return results
 
     schema = "piece_ids array<int>, n_pieces bigint" + (", round_trip boolean" if verify else "")
@@ -149,18 +159,97 @@ class StreamingSearch:
         return backwards[::-1]
 
 
-class PieceCodec:
-    """Turns one text into ids and back.
+class _StepTable:
+    """The steps that searches have taken, in a hash table of fixed size.
 
-    What a search does next depends only on the characters that it has not settled yet. Its steps
-    are therefore remembered by those characters, and so are the results for whole words.
+    What a search does next depends only on its state: the characters that it has not settled yet.
+    So ``StreamingSearch`` works each step out once, and many runs then take theirs side by side.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._runs = Memo(self._encode_run, entries=80_000)
-        self._steps, self._steps_known = defaultdict(dict), 0
-        self._endings: dict[str, bytes] = {}
+        self._keys = np.empty(1 << _SLOT_BITS, np.int64)
+        # The next state, and the start and end in ``_ids`` of what the step commits.
+        self._steps = np.empty((1 << _SLOT_BITS, 3), np.int32)
+        self._forget()
+
+    def encode(self, codes: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+        """The ids of the runs that lie in ``codes`` from each of ``starts`` up to the next."""
+        if self._size > _STEPS_REMEMBERED:
+            self._forget()
+        # Long runs would flood the table, and an unknown character's id depends on settled ones.
+        unknown = sums_between(self._vocabulary.is_unknown[codes], starts)
+        alone = (np.diff(starts) > LONGEST_MEMO_KEY) | (unknown > 0)
+        symbols, bounds = np.insert(codes, starts[1:], _END_OF_RUN), starts + np.arange(len(starts))
+        spans = self._walk(symbols, bounds[:-1][~alone])
+        remembered = len(self._ids)
+        for run in np.flatnonzero(alone):
+            spans[bounds[run]] = self._search(spell(codes[starts[run] : starts[run + 1]]), True)[1:]
+        counts = spans[:, 1] - spans[:, 0]
+        offsets = np.append(0, counts.cumsum())
+        places = np.arange(offsets[-1]) + (spans[:, 0] - offsets[:-1]).repeat(counts)
+        ids = np.frombuffer(self._ids, np.int32)[places]
+        del self._ids[remembered:]
+        return pa.ListArray.from_arrays(offsets[bounds], ids)
+
+    def _forget(self) -> None:
+        self._keys.fill(-1)
+        self._size, self._ids = 0, array("i")
+        self._unsettled, self._states = [""], {"": 0}
+
+    def _walk(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Per symbol the span of ``_ids`` that it commits, for runs that begin at ``places``."""
+        spans, states = np.zeros((len(symbols), 2), np.int32), np.zeros(len(places), np.int32)
+        while len(places):
+            steps = self._look_up(states.astype(np.int64) * _SYMBOLS + symbols[places])
+            spans[places] = steps[:, 1:]
+            going = symbols[places] != _END_OF_RUN
+            places, states = places[going] + 1, steps[going, 0]
+        return spans
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        slots = self._slots(keys)
+        while (missing := self._keys[slots] != keys).any():
+            # Of new keys that want the same slot, one gets it and the others look again.
+            free, first = np.unique(slots[missing], return_index=True)
+            self._keys[free] = new = keys[missing][first]
+            self._steps[free] = [self._learn(*divmod(key, _SYMBOLS)) for key in new.tolist()]
+            self._size += len(new)
+            slots[missing] = self._slots(keys[missing])
+        return self._steps[slots]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is, or else the free slot at which linear probing for it ends."""
+        slots = (keys.view(np.uint64) * _SCATTER >> 64 - _SLOT_BITS).view(np.int64)
+        probing = np.flatnonzero(self._keys[slots] != keys)
+        while len(probing):
+            held = self._keys[slots[probing]]
+            probing = probing[(held != keys[probing]) & (held >= 0)]
+            slots[probing] = (slots[probing] + 1) % len(self._keys)
+        return slots
+
+    def _learn(self, state: int, symbol: int) -> tuple[int, int, int]:
+        ends = symbol == _END_OF_RUN
+        return self._search(self._unsettled[state] + ("" if ends else chr(symbol)), ends)
+
+    def _search(self, characters: str, ends: bool) -> tuple[int, int, int]:
+        """Search some characters; give the state after them and the span of the ids committed."""
+        search, start = StreamingSearch(self._vocabulary), len(self._ids)
+        self._ids.extend(search.feed(characters))
+        if ends:
+            self._ids.extend(search.finish())
+        unsettled = characters[search.settled.position :]
+        if unsettled not in self._states:
+            self._states[unsettled] = len(self._unsettled)
+            self._unsettled.append(unsettled)
+        return self._states[unsettled], start, len(self._ids)
+
+
+class PieceCodec:
+    """Turns a slice of texts into ids, and ids back into a text."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._steps = vocabulary, _StepTable(vocabulary)
         processor = vocabulary.processor
         self._spellings = np.full(processor.vocab_size(), b"", object)
         self._spellings[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
@@ -171,10 +260,16 @@ class PieceCodec:
         self._added_prefix = SPACE if processor.normalize("a").startswith(SPACE) else ""
         self._trimmed = SPACE if processor.normalize(" a") == processor.normalize("a") else ""
 
-    def encode(self, text: str) -> np.ndarray:
-        """A text's ids."""
-        runs = map(self._runs.__getitem__, self._vocabulary.runs(text))
-        return np.frombuffer(b"".join(runs), np.int32)
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """Each text's ids. Runs that recur, such as words, are searched only once."""
+        runs = self._vocabulary.runs(texts)
+        blocks = []
+        for first in range(0, len(runs.starts), _RUNS_AT_ONCE):
+            starts = runs.starts[first : first + _RUNS_AT_ONCE + 1]
+            codes = runs.codes[starts[0] : starts[-1]]
+            blocks.append(self._steps.encode(codes, starts - starts[0]))
+        in_order = pa.concat_arrays(blocks).take(runs.sequence)
+        return pa.ListArray.from_arrays(in_order.offsets.take(runs.bounds), in_order.values)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that some ids spell."""
@@ -183,32 +278,6 @@ class PieceCodec:
         text = b"".join(spelled.tolist()).decode(errors="replace")
         return text.removeprefix(self._added_prefix).lstrip(self._trimmed).replace(SPACE, " ")
 
-    def _encode_run(self, run: str) -> bytes:
-        if len(run) > LONGEST_MEMO_KEY or not self._vocabulary.characters.issuperset(run):
-            search = StreamingSearch(self._vocabulary)
-            return _packed(search.feed(run)) + _packed(search.finish())
-        ids, pending, steps = b"", "", self._steps
-        for character in run:
-            committed, pending = steps[character].get(pending) or self._step(pending, character)
-            ids += committed
-        return ids + self._endings[pending]
-
-    def _step(self, pending: str, character: str) -> tuple[bytes, str]:
-        """Find the ids that a character settles, what stays open, and its ids if none follows."""
-        self._steps_known = (self._steps_known + 1) % _STEPS_REMEMBERED
-        if not self._steps_known:
-            self._steps.clear()
-            self._endings.clear()
-        search = StreamingSearch(self._vocabulary)
-        committed = _packed(search.feed(pending + character))
-        still_open = sys.intern((pending + character)[search.settled.position :])
-        self._endings[still_open] = _packed(search.finish())
-        return self._steps[character].setdefault(pending, (committed, still_open))
-
-
-def _packed(ids: Iterable[int]) -> bytes:
-    return array("i", ids).tobytes()
-
 
 @lru_cache(maxsize=1)
 def load_codec(model: bytes) -> PieceCodec:

@@ -9,11 +9,19 @@ from functools import lru_cache
 from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duologue.llm.columns import map_column, whole_text
-from duologue.llm.vocabulary import DEFAULT_MODEL, IMPOSSIBLE, Memo, Vocabulary, read_tokenizer_file
+from duologue.llm.vocabulary import (
+    DEFAULT_MODEL,
+    IMPOSSIBLE,
+    Memo,
+    Vocabulary,
+    read_tokenizer_file,
+    sums_between,
+)
 
 
 def count_tokens(
@@ -27,13 +35,13 @@ def count_tokens(
     model = read_tokenizer_file(model_path, DEFAULT_MODEL)
 
     def count(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(map(load_counter(model).count, texts.to_pylist()), pa.int64())]
+        return [pa.array(load_counter(model).count(texts.to_pylist()))]
 
     return map_column(docs, whole_text(), count, "n_tokens bigint", keep)
 
 
 class TokenCounter:
-    """Counts the tokens of one text."""
+    """Counts the tokens of a slice of texts."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -43,9 +51,11 @@ class TokenCounter:
             self._automaton.add_word(piece, piece)
         self._automaton.make_automaton()
 
-    def count(self, text: str) -> int:
-        """The number of tokens. Runs that recur, such as words, are searched only once."""
-        return sum(map(self._runs.__getitem__, self._vocabulary.runs(text)))
+    def count(self, texts: Sequence[str]) -> np.ndarray:
+        """Each text's number of tokens. Runs that recur, such as words, are searched only once."""
+        runs = self._vocabulary.runs(texts)
+        counts = np.fromiter(map(self._runs.__getitem__, runs.distinct()), np.int64)
+        return sums_between(counts[runs.sequence], runs.bounds)
 
     def _count_run(self, run: str) -> int:
         """Carry score, count and last piece of the best path in a ring as long as a piece."""

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from duologue.common.graphs import Forest
@@ -28,6 +30,7 @@ from duologue.common.graphs import Forest
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 IMPOSSIBLE = -math.inf
+CODE_POINTS = 0x110000
 
 # From the SentencePiece model format: two field numbers, two model types, and how much worse than
 # the rarest piece an unknown character scores.
@@ -38,6 +41,8 @@ _UNKNOWN_PENALTY = 10.0
 _PAIRS_REMEMBERED = 400_000
 LONGEST_MEMO_KEY = 48
 
+_FIXED_WIDTH, _CHARACTER_BYTES = "utf-32-le", 4
+
 
 def read_tokenizer_file(path: str | os.PathLike | None, default_name: str) -> bytes:
     """The file at ``path``, or else the one of that name in the folder ``TOKENIZER_DIR``."""
@@ -64,6 +69,34 @@ class Memo(dict):
         return value
 
 
+class Runs(NamedTuple):
+    """Some texts cut into runs, with each distinct run spelled only once.
+
+    Run ``n`` has the code points ``codes[starts[n] : starts[n + 1]]``, and text ``t`` consists of
+    the runs ``sequence[bounds[t] : bounds[t + 1]]``.
+    """
+
+    codes: np.ndarray
+    starts: np.ndarray
+    sequence: np.ndarray
+    bounds: np.ndarray
+
+    def distinct(self) -> Iterator[str]:
+        """The distinct runs in the order of their numbers."""
+        joined = spell(self.codes)
+        return (joined[start:end] for start, end in pairwise(self.starts.tolist()))
+
+
+def spell(codes: np.ndarray) -> str:
+    """The text with these 32-bit code points."""
+    return codes.tobytes().decode(_FIXED_WIDTH)
+
+
+def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the values from each bound up to the next, which is 0 where they are equal."""
+    return np.diff(np.append(0, values.cumsum())[bounds])
+
+
 class Vocabulary:
     """A unigram or BPE model. The SentencePiece library only lists its pieces and normalizes."""
 
@@ -81,13 +114,27 @@ class Vocabulary:
         self.longest = max(map(len, self.ids))
         self.byte_ids = sorted(filter(processor.is_byte, numbers), key=processor.id_to_piece)
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
-        self._independent = self._independent_runs()
+        self.is_unknown = np.ones(CODE_POINTS, bool)
+        self.is_unknown[list(map(ord, self.characters))] = False
+        self._families, self._space_only_leads = self._find_families()
         self._history = lru_cache(2 * len(self.ids))(self._merge_history)
         self._may_follow, self._pairs_known = defaultdict(dict), 0
 
-    def runs(self, text: str) -> list[str]:
-        """The normalized text, cut at places that no piece can span: roughly into words."""
-        return self._independent.findall(self.processor.normalize(text))
+    def runs(self, texts: Sequence[str]) -> Runs:
+        """The normalized texts, cut at places that no piece can span: roughly into words."""
+        normalized = list(map(self.processor.normalize, texts))
+        codes = np.frombuffer("".join(normalized).encode(_FIXED_WIDTH), np.int32)
+        edges = np.cumsum([0, *map(len, normalized)])
+        is_cut = np.empty(len(codes) + 1, bool)
+        is_cut[1:-1] = ~self._may_join(codes)
+        is_cut[edges] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts * _CHARACTER_BYTES), pa.py_buffer(codes)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        _, offsets, spellings = runs.dictionary.buffers()
+        starts = np.frombuffer(offsets, np.int64, len(runs.dictionary) + 1) // _CHARACTER_BYTES
+        distinct = np.frombuffer(spellings, np.int32, starts[-1])
+        return Runs(distinct, starts, runs.indices.to_numpy(), cuts.searchsorted(edges))
 
     def extend(self, score: float, last: str, piece: str) -> float:
         """The score of a path that ends in ``last``, once a piece or unknown character follows."""
@@ -144,23 +191,31 @@ class Vocabulary:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return [*steps, (IMPOSSIBLE, piece, piece)]
 
-    def _independent_runs(self) -> re.Pattern:
-        """Match runs of characters from one family, where no piece mixes two families."""
+    def _find_families(self) -> tuple[np.ndarray, bool]:
+        """Each code point's family, where no piece mixes two, or -1 if it joins nothing.
+
+        Also tells whether spaces stand only at the start of pieces. They then unite no families.
+        """
         neighbours = dict.fromkeys(pair for piece in self.ids for pair in pairwise(piece))
         only_leads = all(a == SPACE for a, b in neighbours if b == SPACE)
-        forest, families = Forest(), defaultdict(str)
+        forest, families = Forest(), np.full(CODE_POINTS, -1, np.int32)
         for a, b in neighbours:
             if not (only_leads and a == SPACE):
-                forest.link(a, b)
-        for character in forest:
-            families[forest.find(character)] += re.escape(character)
-        run = "".join(f"[{members}]+|" for members in families.values()) + "."
-        run = f"{SPACE}*(?:{run})" if only_leads else f"(?:{run})"
+                forest.link(ord(a), ord(b))
+        for code in forest:
+            families[code] = forest.find(code)
+        return families, only_leads
+
+    def _may_join(self, codes: np.ndarray) -> np.ndarray:
+        """For every two neighbouring characters, whether one id could stand for both."""
+        families = self._families[codes]
+        joined = (families[:-1] == families[1:]) & (families[1:] >= 0)
+        if self._space_only_leads:
+            joined |= codes[:-1] == ord(SPACE)
         if not self.byte_ids:
-            # Unknown characters in a row share one id, so they are never parted either.
-            unknown = f"[^{re.escape(''.join(self.characters))}]"
-            run = f"{run}(?:(?<={unknown})(?={unknown}){run})*"
-        return re.compile(run, re.DOTALL)
+            unknown = self.is_unknown[codes]
+            joined |= unknown[:-1] & unknown[1:]
+        return joined
 
 
 def _model_type(model: bytes) -> int:

@@ -55,12 +55,24 @@ def _tools(kind: str) -> tuple[SentencePieceProcessor, PieceCodec, TokenCounter]
 @example("zzazzbzz 😀😀")
 def test_ids_counts_and_decoding_equal_the_library(kind, text):
     library, codec, counter = _tools(kind)
-    ids = codec.encode(text)
+    ids = codec.encode([text]).values.to_numpy()
     assert ids.tolist() == library.encode(text)
-    assert counter.count(text) == len(ids)
+    assert counter.count([text]).tolist() == [len(ids)]
     assert codec.decode(ids) == library.decode(ids.tolist())
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram", "across words"])
+@settings(deadline=None, database=None, derandomize=True, max_examples=100)
+@given(st.lists(TEXTS))
+@example([])
+@example(["", "a ", "", "z", "z", "ab" * 40, ""])
+def test_the_texts_of_a_slice_do_not_affect_each_other(kind, texts):
+    library, codec, counter = _tools(kind)
+    expected = [library.encode(text) for text in texts]
+    assert codec.encode(texts).to_pylist() == expected
+    assert counter.count(texts).tolist() == list(map(len, expected))
+
+
 def test_the_search_commits_as_it_goes_and_keeps_a_bounded_window():
     vocabulary = Vocabulary(read_tokenizer_file(None, DEFAULT_MODEL))
     text = "internationalization" * 200
@@ -74,10 +86,12 @@ def test_the_search_commits_as_it_goes_and_keeps_a_bounded_window():
 
 def test_full_memos_change_no_result(monkeypatch):
     monkeypatch.setattr("duologue.llm.pieces._STEPS_REMEMBERED", 7)
+    monkeypatch.setattr("duologue.llm.pieces._RUNS_AT_ONCE", 2)
+    monkeypatch.setattr("duologue.llm.pieces._SLOT_BITS", 6)
     monkeypatch.setattr("duologue.llm.vocabulary._PAIRS_REMEMBERED", 5)
     codec = PieceCodec(Vocabulary(read_tokenizer_file(None, DEFAULT_MODEL)))
     text = "Unbelievably, the interlocutors misunderstood each other's intentions."
-    assert codec.encode(text).tolist() == _tools("bpe")[0].encode(text)
+    assert codec.encode([text]).to_pylist() == [_tools("bpe")[0].encode(text)]
     memo = Memo(len, entries=4)
     assert [memo[word] for word in text.split() * 2] == list(map(len, text.split() * 2))
     assert len(memo) <= 4
@@ -85,7 +99,7 @@ def test_full_memos_change_no_result(monkeypatch):
 
 def test_paths_that_never_meet_take_linear_time():
     library, codec, _ = _tools("unigram")
-    assert codec.encode("a" * 90_001).tolist() == library.encode("a" * 90_001)
+    assert codec.encode(["a" * 90_001]).to_pylist() == [library.encode("a" * 90_001)]
 
 
 def test_a_model_with_user_defined_pieces_is_refused():
