@@ -67,10 +67,11 @@ def map_column(
     function: Callable[[pa.Array], Sequence[pa.Array]],
     schema: str,
     keep: Sequence[str],
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """The columns ``keep``, and those that ``function`` computes from slices of ``column``.
 
-    A slice has about half a megabyte or one row, which bounds the function's working memory.
+    A slice has at most ``slice_bytes`` or one row, which bounds the function's working memory.
     """
     prepare_tasks(rows.sparkSession)
     results = StructType.fromDDL(schema)
@@ -80,7 +81,7 @@ def map_column(
     output = StructType([*source.schema.fields[:-1], *results.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, _SLICE_BYTES):
+        for part in slices(batches, slice_bytes):
             *carried, values = part.columns
             yield pa.RecordBatch.from_arrays([*carried, *function(values)], output.names)
 

@@ -32,9 +32,10 @@ SPACE = "▁"
 IMPOSSIBLE = -math.inf
 CODE_POINTS = 0x110000
 
-# From the SentencePiece model format: two field numbers, two model types, and how much worse than
+# From the SentencePiece model format: some field numbers, two model types, and how much worse than
 # the rarest piece an unknown character scores.
-_TRAINER_SPEC, _MODEL_TYPE = 2, 3
+_TRAINER_SPEC, _MODEL_TYPE, _BYTE_FALLBACK = 2, 3, 35
+_NORMALIZER_SPEC, _CHARACTER_MAP, _LEADING_SPACE, _TRIM_SPACES = 3, 2, 3, 4
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
 
@@ -218,6 +219,21 @@ class Vocabulary:
         return joined
 
 
+def merges_plain_text(model: bytes) -> bool:
+    """Whether a serialized model is BPE with byte fallback, and changes no character beforehand."""
+    specs = dict(_fields(model))
+    trainer, normalizer = (
+        dict(_fields(specs.get(number, b""))) for number in (_TRAINER_SPEC, _NORMALIZER_SPEC)
+    )
+    normalizes = normalizer.get(_CHARACTER_MAP) or normalizer.get(_TRIM_SPACES, True)
+    return trainer.get(_MODEL_TYPE) == _BPE and bool(trainer.get(_BYTE_FALLBACK)) and not normalizes
+
+
+def without_leading_space(model: bytes) -> bytes:
+    """A serialized model that puts no space before a text. A field given again overrides."""
+    return model + bytes([_NORMALIZER_SPEC << 3 | 2, 2, _LEADING_SPACE << 3, False])
+
+
 def _model_type(model: bytes) -> int:
     """The type of a serialized model, after refusing what the lattice does not cover."""
     kind = _UNIGRAM

@@ -30,7 +30,7 @@ def _field(number: int, body: bytes) -> bytes:
     return bytes([number << 3 | 2, len(body)]) + body
 
 
-def _unigram_model(scores: dict[str, float], piece_type: int = 1) -> bytes:
+def unigram_model(scores: dict[str, float], piece_type: int = 1) -> bytes:
     pieces = [("<unk>", 0, 2), *((piece, score, piece_type) for piece, score in scores.items())]
     messages = (_field(1, p.encode()) + struct.pack("<BfBB", 21, s, 24, t) for p, s, t in pieces)
     return b"".join(_field(1, message) for message in messages) + _field(3, _field(1, b"identity"))
@@ -40,8 +40,8 @@ def _unigram_model(scores: dict[str, float], piece_type: int = 1) -> bytes:
 def _tools(kind: str) -> tuple[SentencePieceProcessor, PieceCodec, TokenCounter]:
     model = {
         "bpe": read_tokenizer_file(None, DEFAULT_MODEL),
-        "unigram": _unigram_model(UNIGRAM_SCORES),
-        "across words": _unigram_model(UNIGRAM_SCORES | {"a▁b": -3, "b▁": -3}),
+        "unigram": unigram_model(UNIGRAM_SCORES),
+        "across words": unigram_model(UNIGRAM_SCORES | {"a▁b": -3, "b▁": -3}),
     }[kind]
     library, vocabulary = SentencePieceProcessor(model_proto=model), Vocabulary(model)
     return library, PieceCodec(vocabulary), TokenCounter(vocabulary)
@@ -104,7 +104,7 @@ def test_paths_that_never_meet_take_linear_time():
 
 def test_a_model_with_user_defined_pieces_is_refused():
     with pytest.raises(ValueError, match="user-defined"):
-        Vocabulary(_unigram_model(UNIGRAM_SCORES, piece_type=4))
+        Vocabulary(unigram_model(UNIGRAM_SCORES, piece_type=4))
 
 
 def test_the_queries_equal_the_library_on_a_corpus(spark):
