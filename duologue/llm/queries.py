@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duologue.common.workspace import materialize_as_table, scratch_folder
-from duologue.llm import exact_dedup, language, line_dedup, mixing, pieces, simhash, warc
+from duologue.llm import (
+    alignment,
+    exact_dedup,
+    language,
+    line_dedup,
+    mixing,
+    packing,
+    pieces,
+    simhash,
+    warc,
+)
 from duologue.llm.columns import whole_text, word_count
 from duologue.llm.token_counts import count_tokens
 
@@ -118,3 +128,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir).withColumn("held_out", held_out())
     model = language.train_language_model(docs.where("NOT held_out"))
     return language.identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    cut = packing.cut_pieces(read_table(spark, data_dir))
+    checked = cut.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return packing.place_pieces(checked, order=["doc_id", "piece", "ids_crc32"])
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are in the corpus."""
+    docs, tokenizers = read_table(spark, data_dir), alignment.TokenizerPair.read()
+    counts = alignment.count_pairs(docs, tokenizers)
+    aligned = alignment.align_documents(docs, tokenizers, counts, as_text=True)
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
