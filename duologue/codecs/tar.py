@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tarfile
 from collections import defaultdict
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO, NamedTuple, TypeVar
 
 from duologue.codecs import Unreadable
 
-_END_MARKER = bytes(2 * tarfile.BLOCKSIZE)
+END_MARKER = bytes(2 * tarfile.BLOCKSIZE)
+
+Value = TypeVar("Value")
 
 
 class Member(NamedTuple):
@@ -19,37 +22,73 @@ class Member(NamedTuple):
     size: int
 
 
-def index_members(stream: BinaryIO) -> list[Member]:
-    """List the files of a sound tar from its headers alone; of equal names the last counts.
+def walk_members(stream: BinaryIO) -> Iterator[Member]:
+    """Go through a tar front to back, and stop at each file so that the caller can read it.
 
     A sound tar reaches its end marker, holds only regular files and directories, and has no name
-    that could lead out of the folder it is unpacked in.
+    that could lead out of the folder it is unpacked in. Any other raises ``Unreadable``, possibly
+    after its last file, so nothing may be given out before the walk has ended.
     """
+    headers = _Watched(stream)
     try:
-        with tarfile.open(fileobj=stream, mode="r:", encoding="utf-8", errors="replace") as tar:
-            entries = tar.getmembers()
-            stream.seek(tar.offset)
+        with tarfile.open(fileobj=headers, mode="r:", encoding="utf-8", errors="replace") as tar:
+            for entry in tar:
+                if entry.name.startswith("/") or ".." in entry.name.split("/"):
+                    raise Unreadable(f"{entry.name!r} leads out of the folder")
+                if entry.isreg() and not entry.issparse() and entry.size >= 0:
+                    yield Member(entry.name.removeprefix("./"), entry.offset_data, entry.size)
+                elif not entry.isdir():
+                    raise Unreadable(f"{entry.name!r} is neither a file nor a directory")
+    except Unreadable:
+        raise
     except (tarfile.TarError, ValueError, OverflowError) as error:
         raise Unreadable(f"not a whole tar file: {error}") from error
-    if stream.read(len(_END_MARKER)) != _END_MARKER:
+    ending = headers.last_read + stream.read(tarfile.BLOCKSIZE)
+    if ending != END_MARKER or stream.tell() != tar.offset + len(END_MARKER):
         raise Unreadable("not a whole tar file: no end marker")
-    members = {}
-    for entry in entries:
-        if entry.name.startswith("/") or ".." in entry.name.split("/"):
-            raise Unreadable(f"{entry.name!r} leads out of the folder")
-        if entry.isreg() and not entry.issparse():
-            name = entry.name.removeprefix("./")
-            members[name] = Member(name, entry.offset_data, entry.size)
-        elif not entry.isdir():
-            raise Unreadable(f"{entry.name!r} is neither a file nor a directory")
-    return sorted(members.values(), key=lambda member: member.offset)
-
-
-def group_samples(members: list[Member]) -> dict[str, dict[str, tuple[int, int]]]:
-    """Offset and size by sample key and extension, which the first dot of a last step divides."""
+
+
+def last_of_each_name(members: Iterable[Member]) -> list[Member]:
+    """The members that count, in the order of the tar."""
+    return sorted({member.name: member for member in members}.values(), key=lambda m: m.offset)
+
+
+def index_members(stream: BinaryIO) -> list[Member]:
+    """List the files of a sound tar from its headers alone; of equal names the last counts."""
+    return last_of_each_name(walk_members(stream))
+
+
+def encode_member(name: str, size: int, blocks: Iterable[bytes]) -> Iterator[bytes]:
+    """A file as a tar holds it, without a time or an owner. ``END_MARKER`` follows the last."""
+    entry = tarfile.TarInfo(name)
+    entry.size = size
+    yield entry.tobuf(tarfile.PAX_FORMAT, "utf-8")
+    yield from blocks
+    yield bytes(-size % tarfile.BLOCKSIZE)
+
+
+def sample_parts(name: str) -> tuple[str, str | None]:
+    """A member's sample key and extension, which the first dot of its last step divides."""
+    dot = name.find(".", name.rfind("/") + 1)
+    return (name[:dot], name[dot + 1 :]) if dot >= 0 else (name, None)
+
+
+def group_samples(values: Mapping[Member, Value]) -> dict[str, dict[str, Value]]:
+    """The value of each member that has an extension, by sample key and extension."""
     samples = defaultdict(dict)
-    for name, offset, size in members:
-        dot = name.find(".", name.rfind("/") + 1)
-        if dot >= 0:
-            samples[name[:dot]][name[dot + 1 :]] = offset, size
+    for member, value in values.items():
+        key, extension = sample_parts(member.name)
+        if extension is not None:
+            samples[key][extension] = value
     return samples
+
+
+class _Watched:
+    """Remembers the block that ended a walk, since a stream may not be able to go back to it."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self.seek, self.tell, self.last_read = stream, stream.seek, stream.tell, b""
+
+    def read(self, size: int) -> bytes:
+        self.last_read = self._stream.read(size)
+        return self.last_read

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Container
 from functools import cache
 
 from pyarrow import fs
 
 # Folders with this prefix hold files that are still being written; listings skip them.
 STAGING_PREFIX = ".staging-"
+# Where a folder cannot be renamed into place, these are its first and its last file. Listings skip
+# a folder that has only the first.
+STARTED, MANIFEST = ".folder-started", ".folder-manifest.json"
 
 _ADDRESS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def is_uncommitted(names: Container[str]) -> bool:
+    """Whether a folder with these entries is still being filled, or was when its job stopped."""
+    return STARTED in names and MANIFEST not in names
+
+
 def scheme_of(location: str) -> str | None:
     """The URI scheme of a location, or None for a plain path."""
     match = _ADDRESS.fullmatch(location)

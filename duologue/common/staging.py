@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 
-from duologue.common.filesystem import STAGING_PREFIX, resolve
+from duologue.common.filesystem import MANIFEST, STAGING_PREFIX, STARTED, is_uncommitted, resolve
 
 WITHDRAWN = "withdrawn"
 
 _LONGEST_NAME_BYTES = 255
+_BLOCK_BYTES = 4 << 20
 
 
 class UnsafePath(ValueError):
     """A path taken from data cannot be written inside the target folder."""
 
 
+class StagedFolder(NamedTuple):
+    """A private folder at ``path``, and the size of each file in it by name."""
+
+    path: str
+    sizes: dict[str, int]
+
+
 def check_contained(relative: str) -> None:
     """Refuse a path that leaves its folder or that no file system can hold."""
     steps = relative.split("/")
@@ -37,6 +46,7 @@ class Staging:
     """
 
     def __init__(self, root: str):
+        self.location = root
         self.filesystem, self.root = resolve(root)
         self.name = STAGING_PREFIX + uuid.uuid4().hex
         self._reserved = 0
@@ -69,6 +79,13 @@ class Staging:
             yield stream
         self.adopt(staged, relative)
 
+    def keep(self, blocks: Iterable[bytes]) -> str:
+        """Put bytes aside until the private folder goes, and give the address to read them at."""
+        staged = self.reserve()
+        with self._open(staged) as stream:
+            stream.writelines(blocks)
+        return f"{self.location}/{staged}"
+
     def write(self, relative: str, content: bytes) -> None:
         """Stage a file whose content is at hand."""
         with self.create(relative) as stream:
@@ -84,39 +101,68 @@ class Staging:
         """Forget the staged files."""
         self._pending.clear()
 
-    def publish_folder(self, relative: str, files: dict[str, Iterable[bytes]]) -> bool:
-        """Make a whole folder appear by one rename; false if one with files is there and stays."""
-        _check_folder(relative, files)
-        if not files or self.is_occupied(relative):
-            return not files
-        staged = self.reserve()
-        for name, blocks in files.items():
-            path = posixpath.normpath(f"{staged}/{name}")
-            self.filesystem.create_dir(posixpath.dirname(f"{self.root}/{path}"))
-            with self._open(path) as stream:
-                for block in blocks:
-                    stream.write(block)
-        # Another attempt at the same task may have finished in the meantime.
-        if self.is_occupied(relative):
-            return False
-        self._move(staged, relative)
+    @contextmanager
+    def stage_folder(self, files: Iterable[tuple[str, Iterable[bytes]]]) -> Iterator[StagedFolder]:
+        """Write named files as they come, the last of equal names counting, for publishing.
+
+        What has not been published on exit is removed.
+        """
+        staged, folders = StagedFolder(self.reserve(), {}), set()
+        self.filesystem.create_dir(f"{self.root}/{staged.path}")
+        try:
+            for name, blocks in files:
+                check_contained(name)
+                name = posixpath.normpath(name)
+                folders |= (parents := _ancestors([name]))
+                if name in folders or not parents.isdisjoint(staged.sizes):
+                    raise UnsafePath("a name is used for both a file and a folder")
+                if posixpath.basename(name) in (STARTED, MANIFEST):
+                    raise UnsafePath(f"{name!r} is a name that marks the state of a folder")
+                if parents:
+                    self.filesystem.create_dir(f"{self.root}/{staged.path}/{max(parents)}")
+                with self._open(f"{staged.path}/{name}") as stream:
+                    staged.sizes[name] = sum(map(stream.write, blocks))
+            yield staged
+        finally:
+            if self._info(staged.path).type == fs.FileType.Directory:
+                self.filesystem.delete_dir(f"{self.root}/{staged.path}")
+
+    def publish_folder(self, staged: StagedFolder, relative: str, rename: bool = True) -> bool:
+        """Make a whole folder appear in one step; false if a finished one is there and stays.
+
+        That step is a rename. Object stores refuse it, and then, or without ``rename``, the folder
+        is marked as started, gets its files one by one, and is committed by a manifest of them.
+        """
+        check_contained(relative)
+        if not staged.sizes or self.is_occupied(relative):
+            return not staged.sizes
+        if rename and not self.has_file(f"{relative}/{STARTED}"):
+            try:
+                self._move(staged.path, relative)
+                return True
+            except (OSError, NotImplementedError):
+                # Another attempt at the same task may have finished in the meantime.
+                if self.is_occupied(relative):
+                    return False
+        self.discard()
+        self.write(f"{relative}/{STARTED}", b"")
+        self._adopt_all(staged, relative, staged.sizes)
+        self.write(f"{relative}/{MANIFEST}", json.dumps(staged.sizes).encode())
+        self.publish()
         return True
 
-    def publish_into(self, relative: str, files: dict[str, Iterable[bytes]]) -> None:
-        """Add or replace files in a folder, in the given order, once all of them are finished."""
-        _check_folder(relative, files)
-        paths = {posixpath.normpath(f"{relative}/{name}"): data for name, data in files.items()}
-        obstacles = dict.fromkeys(_ancestors(paths), fs.FileType.File)
-        obstacles |= dict.fromkeys(paths, fs.FileType.Directory)
-        for path, kind in obstacles.items():
-            if self._info(path).type == kind:
-                raise UnsafePath(f"{path!r} is in the way")
+    def publish_into(self, staged: StagedFolder, relative: str, names: Iterable[str]) -> None:
+        """Add or replace some of the staged files in a folder, in the given order."""
+        check_contained(relative)
         self.discard()
-        for path, blocks in paths.items():
-            with self.create(path) as stream:
-                stream.writelines(blocks)
+        self._adopt_all(staged, relative, map(posixpath.normpath, names))
         self.publish()
 
+    def differing(self, staged: StagedFolder, relative: str) -> list[str]:
+        """The staged files that a folder lacks, or holds with another content."""
+        paths = {name: (f"{staged.path}/{name}", f"{relative}/{name}") for name in staged.sizes}
+        return [name for name, both in paths.items() if not self._are_equal(*both)]
+
     def withdraw(self, *relatives: str) -> None:
         """Take files out of use, if they exist, but keep them in a new folder in ``withdrawn``."""
         for relative in relatives:
@@ -125,22 +171,35 @@ class Staging:
                     attempt = self.name.removeprefix(STAGING_PREFIX)
                     self._move(relative, f"{WITHDRAWN}/{attempt}/{relative}")
 
-    def holds(self, relative: str, blocks: Iterable[bytes]) -> bool:
-        """Whether a file is in place with exactly this content."""
-        if not self.has_file(relative):
-            return False
-        with self.filesystem.open_input_file(f"{self.root}/{relative}") as stored:
-            return all(stored.read(len(block)) == block for block in blocks) and not stored.read(1)
-
     def has_file(self, relative: str) -> bool:
         """Whether a file is in place."""
         check_contained(relative)
         return self._info(relative).is_file
 
     def is_occupied(self, relative: str) -> bool:
-        """Whether a folder has a file at any depth."""
+        """Whether a folder has a file at any depth, and is not waiting for its manifest."""
         inside = fs.FileSelector(f"{self.root}/{relative}", allow_not_found=True, recursive=True)
-        return any(entry.is_file for entry in self.filesystem.get_file_info(inside))
+        names = {file.base_name for file in self.filesystem.get_file_info(inside) if file.is_file}
+        return bool(names) and not is_uncommitted(names)
+
+    def _adopt_all(self, staged: StagedFolder, relative: str, names: Iterable[str]) -> None:
+        paths = {posixpath.normpath(f"{relative}/{name}"): name for name in names}
+        obstacles = dict.fromkeys(_ancestors(paths), fs.FileType.File)
+        obstacles |= dict.fromkeys(paths, fs.FileType.Directory)
+        for path, kind in obstacles.items():
+            if self._info(path).type == kind:
+                self.discard()
+                raise UnsafePath(f"{path!r} is in the way")
+        for path, name in paths.items():
+            self.adopt(f"{staged.path}/{name}", path)
+
+    def _are_equal(self, staged: str, relative: str) -> bool:
+        if not self.has_file(relative) or self._info(relative).size != self._info(staged).size:
+            return False
+        read = self.filesystem.open_input_file
+        with read(f"{self.root}/{staged}") as new, read(f"{self.root}/{relative}") as old:
+            blocks = iter(lambda: new.read(_BLOCK_BYTES), b"")
+            return all(old.read(len(block)) == block for block in blocks)
 
     def _info(self, relative: str) -> fs.FileInfo:
         return self.filesystem.get_file_info(f"{self.root}/{relative}")
@@ -154,6 +213,15 @@ class Staging:
         self.filesystem.move(f"{self.root}/{staged}", destination)
 
 
+@contextmanager
+def create_unique(prefix: str) -> Iterator[tuple[str, BinaryIO]]:
+    """The address and stream of a new file, for tasks that write into their job's ``Staging``."""
+    address = f"{prefix}-{uuid.uuid4().hex}"
+    filesystem, path = resolve(address)
+    with filesystem.open_output_stream(path, None, buffer_size=1 << 20) as stream:
+        yield address, stream
+
+
 def write_file(location: str, content: bytes) -> None:
     """Create or replace one small file in a single step."""
     folder, name = posixpath.split(location)
@@ -162,13 +230,5 @@ def write_file(location: str, content: bytes) -> None:
         staging.publish()
 
 
-def _check_folder(relative: str, files: Iterable[str]) -> None:
-    for path in (relative, *files):
-        check_contained(path)
-    names = {posixpath.normpath(name) for name in files}
-    if names & _ancestors(names):
-        raise UnsafePath("a name is used for both a file and a folder")
-
-
 def _ancestors(paths: Iterable[str]) -> set[str]:
     return {path[:at] for path in paths for at, letter in enumerate(path) if letter == "/"}

@@ -1,41 +1,49 @@
 """Tar shards: which ones to fetch, what they hold, and unpacking them.
 
 A shard is *sound* if it reads whole and nothing in it could lead out of its folder. A shard that is
-not sound contributes no member to any result. Each task handles whole shards, one at a time.
+not sound contributes no member to any result. A task goes through a shard once, front to back, so
+a source needs no byte ranges. Rows and files are given out only once the end marker has been read.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
-from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable
-from duologue.codecs.tar import Member, group_samples, index_members
+from duologue.codecs.tar import Member, group_samples, last_of_each_name, walk_members
+from duologue.common.filesystem import MANIFEST, STARTED
 from duologue.common.joins import likely_matches, lookup_side
-from duologue.common.staging import Staging, UnsafePath
+from duologue.common.staging import StagedFolder, Staging, UnsafePath
 from duologue.common.tasks import Record, map_rows, write_rows
+from duologue.common.workspace import shared_folder
 from duologue.functions import layout
 from duologue.functions.aggregates import total
 from duologue.operators import media
 from duologue.operators.catalog import SCOPE
 from duologue.operators.requests import of_kind
 from duologue.sources import stores, transport
+from duologue.sources.archives import member_bodies
 
 BATCH = [*SCOPE, "batch_idx"]
 SHARD = [*BATCH, "archive_idx"]
 
-_MEMBER = "member string, member_bytes bigint"
-_TRANSFER = (
+# Set this to false for a mounted object store that renames a folder by moving file after file.
+RENAME_SETTING = "spark.duologue.renameFolders"
+
+TRANSFER = (
     f"shard_path string, member_names array<string>, member_bytes bigint, {transport.PROBLEM}"
 )
 
-_ShardReader = Callable[[transport.Body, list[Member]], Iterator[Record]]
-_Store = Callable[[Record, BinaryIO, list[Member], Staging], None]
+_MEMBER = "member string, member_bytes bigint"
+
+_ShardReader = Callable[[transport.Body, Staging], Iterable[Record]]
+_Store = Callable[[Record, Staging], list[Member]]
 
 
 def catalog_shards(entries: DataFrame) -> DataFrame:
@@ -64,11 +72,19 @@ def tars_of(wanted: DataFrame, source: stores.Source) -> DataFrame:
 
 
 def occupied_shards(files: DataFrame) -> DataFrame:
-    """The ``shard_path`` of every folder that has a file in it, at any depth."""
-    steps = files.select(F.split(layout.directory("path"), "/").alias("steps")).distinct()
+    """The ``shard_path`` of every folder with a file at any depth that awaits no manifest."""
+    name = layout.file_name("path")
+    awaited = F.when(name == STARTED, 1).when(name == MANIFEST, -1).otherwise(0)
+    steps = files.groupBy(F.split(layout.directory("path"), "/").alias("steps"))
     folders = "transform(steps, (step, n) -> array_join(slice(steps, 1, n + 1), '/'))"
-    ancestors = steps.selectExpr(f"explode({folders}) AS folder")
-    return ancestors.select(layout.shard_of("folder").alias("shard_path")).distinct()
+    return (
+        steps.agg(F.sum(awaited).alias("awaited"))
+        .selectExpr("*", f"posexplode({folders}) AS (depth, folder)")
+        .groupBy(layout.shard_of("folder").alias("shard_path"))
+        .agg(F.expr("any(awaited > 0 AND depth + 1 = size(steps)) AS is_uncommitted"))
+        .where("NOT is_uncommitted")
+        .select("shard_path")
+    )
 
 
 def unfinished_shards(entries: DataFrame, files: DataFrame) -> DataFrame:
@@ -161,24 +177,35 @@ def extract_shards(shards: DataFrame, target: str, complete: bool = False) -> Da
     """Unpack each sound shard into its folder under ``target``, which appears whole or not at all.
 
     A folder that has files already is left alone or, with ``complete``, gets the members that are
-    absent or differ. The result is lazy, so that it serves streams too. ``problem`` is null on
-    success.
+    absent or differ. On a target that cannot rename folders, a manifest commits each of them. The
+    result is lazy, so that it serves streams too. ``problem`` is null on success.
     """
     rows = stores.bodies(shards, "path", layout.folder_of("path").alias("folder"))
-    store = _complete if complete else _unpack
-    return write_rows(rows, target, partial(_transfer, store=store), _TRANSFER)
+    rename = shards.sparkSession.conf.get(RENAME_SETTING, "true").lower() == "true"
+    unpack = partial(_unpack, complete=complete, rename=rename)
+    return write_rows(rows, target, partial(transfer, store=unpack), TRANSFER)
 
 
 def restore_members(shards: DataFrame, target: str) -> DataFrame:
     """Like ``extract_shards``, but write just the members in each row's ``names``, in order."""
     rows = stores.bodies(shards, "path", "names", layout.folder_of("path").alias("folder"))
-    return write_rows(rows, target, partial(_transfer, store=_restore), _TRANSFER)
+    return write_rows(rows, target, partial(transfer, store=_restore), TRANSFER)
 
 
-def copy_shards(shards: DataFrame, target: str) -> DataFrame:
-    """Like ``extract_shards``, but keep each sound shard as a tar file."""
-    copy = partial(_transfer, store=_copy)
-    return write_rows(stores.bodies(shards, "path"), target, copy, _TRANSFER)
+def transfer(row: Record, staging: Staging, store: _Store) -> Iterator[Record]:
+    """Within a task: store a shard, and give its ``TRANSFER`` row. An absent shard gives none."""
+    members, problem = [], {}
+    try:
+        members = store(row, staging)
+    except transport.ObjectMissing:
+        return
+    except (transport.TransferFailed, Unreadable, UnsafePath) as error:
+        problem = transport.describe_problem(error)
+    yield problem | {
+        "shard_path": row["path"],
+        "member_names": [member.name for member in members],
+        "member_bytes": sum(member.size for member in members),
+    }
 
 
 def run_summary(outcomes: DataFrame) -> DataFrame:
@@ -214,96 +241,93 @@ def _unpacked_path() -> Column:
 
 def _scan(shards: DataFrame, read: _ShardReader, fields: str) -> DataFrame:
     schema = f"shard_path string, is_shard boolean, is_missing boolean, {transport.PROBLEM}"
-    scan = partial(_scan_shard, read=read)
+    scan = partial(_scan_shard, read=read, scratch=shared_folder(shards.sparkSession))
     return map_rows(stores.bodies(shards, "path"), scan, f"{schema}, {fields}")
 
 
-def _scan_shard(row: Record, read: _ShardReader) -> Iterator[Record]:
-    members, problem = [], {}
-    try:
-        with transport.open_body(row["body"]) as stream:
-            members = index_members(stream)
-    except (transport.FetchError, Unreadable) as error:
-        problem = transport.describe_problem(error)
-        problem["is_missing"] = isinstance(error, transport.ObjectMissing)
-    yield {"shard_path": row["path"], "is_shard": True, **problem}
-    for result in read(row["body"], members):
-        yield {"shard_path": row["path"], "is_shard": False, **result}
+def _scan_shard(row: Record, read: _ShardReader, scratch: str) -> Iterator[Record]:
+    """``read`` goes through the whole shard before it returns, and may decode lazily after that."""
+    results, problem = [], {}
+    with Staging(scratch) as aside:
+        try:
+            results = read(row["body"], aside)
+        except (transport.FetchError, Unreadable) as error:
+            problem = transport.describe_problem(error)
+            problem["is_missing"] = isinstance(error, transport.ObjectMissing)
+        yield {"shard_path": row["path"], "is_shard": True, **problem}
+        for result in results:
+            yield {"shard_path": row["path"], "is_shard": False, **result}
 
 
 def _read_members(
-    shard: transport.Body, members: list[Member], endings: tuple[str, ...]
+    shard: transport.Body, aside: Staging, endings: tuple[str, ...]
 ) -> Iterator[Record]:
-    for name, offset, size in members:
-        body = transport.slice_body(shard, offset, size)
-        yield {
-            "member": name,
-            "member_bytes": size,
-            "uri": body if isinstance(body, str) else None,
-            "content": transport.read_body(body) if name.endswith(endings) else None,
+    def describe(member: Member, body: transport.Body) -> Record:
+        return {
+            "member": member.name,
+            "member_bytes": member.size,
+            "uri": transport.slice_body(shard, *member[1:]) if isinstance(shard, str) else None,
+            "content": transport.read_body(body) if member.name.endswith(endings) else None,
         }
 
+    bodies = member_bodies(shard, lambda name: name.endswith(endings), aside)
+    return map(describe, bodies, bodies.values())
 
-def _read_checksums(shard: transport.Body, members: list[Member]) -> Iterator[Record]:
-    for name, offset, size in members:
-        with transport.open_body(transport.slice_body(shard, offset, size)) as stream:
-            digest = hashlib.file_digest(stream, "sha256")
-        yield {"member": name, "member_bytes": size, "sha256": digest.hexdigest()}
+
+def _read_checksums(shard: transport.Body, _: Staging) -> Iterable[Record]:
+    found = {}
+    with transport.open_body(shard) as stream:
+        for name, offset, size in walk_members(stream):
+            digest = hashlib.sha256()
+            for block in transport.read_blocks(stream, offset, size):
+                digest.update(block)
+            found[name] = {"member": name, "member_bytes": size, "sha256": digest.hexdigest()}
+    return found.values()
 
 
 def _read_samples(
-    shard: transport.Body, members: list[Member], extensions: tuple[str, ...], values: bool
+    shard: transport.Body, aside: Staging, extensions: tuple[str, ...], values: bool
 ) -> Iterator[Record]:
-    for key, places in group_samples(members).items():
-        sample = {"sample_key": key, "extensions": sorted(places)}
-        for extension in places.keys() & extensions:
-            body = transport.slice_body(shard, *places[extension])
-            sample |= media.decode_body(extension, body, values) or {}
-        yield sample
-
-
-def _unpack(row: Record, tar: BinaryIO, members: list[Member], staging: Staging) -> None:
-    staging.publish_folder(row["folder"], _contents(tar, members))
-
-
-def _restore(row: Record, tar: BinaryIO, members: list[Member], staging: Staging) -> None:
-    contents = _contents(tar, members)
-    if not contents.keys() >= set(row["names"]):
-        raise transport.TransferFailed("the shard has changed since it was compared")
-    staging.publish_into(row["folder"], {name: contents[name] for name in row["names"]})
-
-
-def _complete(row: Record, tar: BinaryIO, members: list[Member], staging: Staging) -> None:
-    if not staging.publish_folder(row["folder"], _contents(tar, members)):
-        folder, contents = row["folder"], _contents(tar, members).items()
-        names = [name for name, data in contents if not staging.holds(f"{folder}/{name}", data)]
-        _restore(row | {"names": names}, tar, members, staging)
-
-
-def _copy(row: Record, tar: BinaryIO, _: list[Member], staging: Staging) -> None:
-    with staging.create(row["path"]) as copy:
-        copy.writelines(transport.read_blocks(tar))
-    staging.publish()
-
-
-def _contents(tar: BinaryIO, members: list[Member]) -> dict[str, Iterator[bytes]]:
-    return {name: transport.read_blocks(tar, offset, size) for name, offset, size in members}
-
-
-def _transfer(row: Record, staging: Staging, store: _Store) -> Iterator[Record]:
-    """Store a shard if it is sound. An absent shard gives no row."""
-    members, problem = [], {}
-    try:
-        with transport.open_body(row["body"]) as stream:
-            found = index_members(stream)
-            store(row, stream, found, staging)
-        members = found
-    except transport.ObjectMissing:
-        return
-    except (transport.TransferFailed, Unreadable, UnsafePath) as error:
-        problem = transport.describe_problem(error)
-    yield problem | {
-        "shard_path": row["path"],
-        "member_names": [member.name for member in members],
-        "member_bytes": sum(member.size for member in members),
-    }
+    def decode(key: str, bodies: dict[str, transport.Body]) -> Record:
+        sample = {"sample_key": key, "extensions": sorted(bodies)}
+        for extension in bodies.keys() & extensions:
+            sample |= media.decode_body(extension, bodies[extension], values) or {}
+        return sample
+
+    # Without values, a video is only measured, and its header tells its size.
+    endings = tuple(f".{extension}" for extension in extensions if values or extension != "mp4")
+    samples = group_samples(member_bodies(shard, lambda name: name.endswith(endings), aside))
+    return map(decode, samples, samples.values())
+
+
+@contextmanager
+def _staged(
+    shard: transport.Body, staging: Staging, names: Container[str] | None = None
+) -> Iterator[tuple[StagedFolder, list[Member]]]:
+    """All members of a sound shard, and a private folder with some or all of them."""
+    seen = []
+
+    def files() -> Iterator[tuple[str, Iterator[bytes]]]:
+        with transport.open_body(shard) as stream:
+            for member in walk_members(stream):
+                seen.append(member)
+                if names is None or member.name in names:
+                    yield member.name, transport.read_blocks(stream, member.offset, member.size)
+
+    with staging.stage_folder(files()) as folder:
+        yield folder, last_of_each_name(seen)
+
+
+def _unpack(row: Record, staging: Staging, complete: bool, rename: bool) -> list[Member]:
+    with _staged(row["body"], staging) as (staged, members):
+        if not staging.publish_folder(staged, row["folder"], rename) and complete:
+            staging.publish_into(staged, row["folder"], staging.differing(staged, row["folder"]))
+    return members
+
+
+def _restore(row: Record, staging: Staging) -> list[Member]:
+    with _staged(row["body"], staging, set(row["names"])) as (staged, members):
+        if not {member.name for member in members}.issuperset(row["names"]):
+            raise transport.TransferFailed("the shard has changed since it was compared")
+        staging.publish_into(staged, row["folder"], row["names"])
+    return members

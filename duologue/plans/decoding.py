@@ -29,6 +29,7 @@ from duologue.functions.registry import FRAMES_PER_SECOND
 from duologue.operators.shards import tars_of
 from duologue.sinks.exports import write_reports
 from duologue.sources import stores, transport
+from duologue.sources.archives import member_bodies
 
 VALUE_COLUMNS = (
     "shard_path string, sample_key string, item string, block_idx int, rate int, "
@@ -70,12 +71,12 @@ def read_decoded(spark: SparkSession, location: str) -> DataFrame:
 def _write_shard(row: Record, staging: Staging, schema: pa.Schema) -> Iterator[Record]:
     shard, unreadable = {"shard_path": row["path"]}, []
 
-    def blocks(members: list[tar.Member]) -> Iterator[Record]:
-        for key, places in tar.group_samples(members).items():
-            for extension in filter(_DECODERS.get, places):
-                body = transport.slice_body(row["body"], *places[extension])
+    def blocks(aside: Staging) -> Iterator[Record]:
+        members = member_bodies(row["body"], lambda n: tar.sample_parts(n)[1] in _DECODERS, aside)
+        for key, bodies in tar.group_samples(members).items():
+            for extension in filter(_DECODERS.get, bodies):
                 try:
-                    with transport.open_body(body) as stream:
+                    with transport.open_body(bodies[extension]) as stream:
                         for block in _DECODERS[extension](stream):
                             yield shard | block | {"sample_key": key}
                 except Unreadable as error:
@@ -83,10 +84,12 @@ def _write_shard(row: Record, staging: Staging, schema: pa.Schema) -> Iterator[R
 
     name = f"shard-{hashlib.sha256(row['path'].encode()).hexdigest()[:32]}.parquet"
     try:
-        with transport.open_body(row["body"]) as stream:
-            members = tar.index_members(stream)
-        with staging.create(name) as file, pq.ParquetWriter(file, schema) as writer:
-            for batch in record_batches(blocks(members), schema):
+        with (
+            Staging(staging.location) as aside,
+            staging.create(name) as file,
+            pq.ParquetWriter(file, schema) as writer,
+        ):
+            for batch in record_batches(blocks(aside), schema):
                 writer.write_batch(batch)
         staging.publish()
     except (transport.FetchError, Unreadable) as error:

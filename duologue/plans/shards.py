@@ -9,7 +9,7 @@ from duologue.common.joins import likely_matches
 from duologue.common.workspace import materialize, materialize_as_table
 from duologue.functions import layout
 from duologue.functions.aggregates import ordered_list
-from duologue.operators import shards
+from duologue.operators import downloads, shards
 from duologue.sinks.exports import write_reports
 from duologue.sources import stores
 
@@ -26,8 +26,8 @@ def ingest_shards(
 
     That is ``skipped``, ``missing``, ``error`` or ``extracted``, or ``copied`` if ``extract`` is
     off and tars are kept as they are. A shard is read straight from the source, and its folder
-    appears in one step, so a restart skips exactly the finished ones. ``existing`` is a listing of
-    the target, if one is at hand.
+    appears in one step, also on an object store, so a restart skips exactly the finished ones.
+    ``existing`` is a listing of the target, if one is at hand.
     """
     if existing is None:
         existing = stores.file_tree(wanted.sparkSession, target)
@@ -35,7 +35,7 @@ def ingest_shards(
         transfer, success = shards.extract_shards, "extracted"
         done = shards.occupied_shards(existing)
     else:
-        transfer, success = shards.copy_shards, "copied"
+        transfer, success = downloads.copy_shards, "copied"
         done = existing.selectExpr("path AS shard_path")
     plan = materialize(wanted.join(done.withColumn("is_done", F.lit(True)), "shard_path", "left"))
 

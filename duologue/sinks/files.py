@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
@@ -12,8 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.filesystem import resolve
-from duologue.common.staging import Staging
+from duologue.common.staging import Staging, create_unique
 from duologue.common.tasks import Record, map_tasks, spread, write_rows
 from duologue.common.workspace import materialize, qualify
 from duologue.sources import transport
@@ -60,9 +58,7 @@ def _write_parts(
     rows: Iterator[Record], prefix: str, encode: Callable[[Record], bytes]
 ) -> Iterator[Record]:
     for path, group in groupby(rows, itemgetter("path")):
-        part = f"{prefix}-{uuid.uuid4().hex}"
-        filesystem, location = resolve(part)
-        with filesystem.open_output_stream(location, None, buffer_size=1 << 20) as stream:
+        with create_unique(prefix) as (part, stream):
             stream.writelines(map(encode, group))
         yield {"path": path, "block": TaskContext.get().partitionId(), "part": part}
 

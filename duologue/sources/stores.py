@@ -18,7 +18,16 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duologue.common.filesystem import STAGING_PREFIX, exists, is_web, path_of, resolve
+from duologue.common.filesystem import (
+    MANIFEST,
+    STAGING_PREFIX,
+    STARTED,
+    exists,
+    is_uncommitted,
+    is_web,
+    path_of,
+    resolve,
+)
 from duologue.common.tasks import Record, map_rows, spread
 from duologue.common.workspace import materialize_as_table, qualify
 from duologue.sources import transport
@@ -40,6 +49,7 @@ def file_tree(spark: SparkSession, root: str) -> DataFrame:
 
     Tasks do the listing, and the folders they find are spread over all tasks again. Unlike
     Spark's file index this keeps empty and hidden files, and no machine holds the whole list.
+    Only what a job has not finished writing is left out.
     """
     root = qualify(spark, root)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
@@ -162,10 +172,13 @@ def _list_folder(row: Record, root: str) -> Iterator[Record]:
     folders, listed = deque([row["path"]]), 0
     while folders and listed < _ENTRIES_PER_PASS:
         selector = fs.FileSelector(f"{base}/{folders.popleft()}".rstrip("/"), allow_not_found=True)
-        for entry in filesystem.get_file_info(selector):
+        entries = filesystem.get_file_info(selector)
+        if is_uncommitted({entry.base_name for entry in entries}):
+            continue
+        for entry in entries:
             path, listed = entry.path[len(base) + 1 :], listed + 1
             is_finished = not entry.base_name.startswith(STAGING_PREFIX)
-            if entry.is_file:
+            if entry.is_file and entry.base_name not in (STARTED, MANIFEST):
                 details = {"size_bytes": entry.size, "modified_us": entry.mtime_ns // 1000}
                 yield {"path": path, "is_folder": False, **details}
             elif entry.type == fs.FileType.Directory and is_finished:

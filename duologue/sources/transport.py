@@ -7,29 +7,33 @@ optionally narrowed to a range of bytes. Addresses are plain text without percen
 from __future__ import annotations
 
 import io
+import random
 import re
-import time
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, nullcontext
+from email.utils import mktime_tz, parsedate_tz
+from http import HTTPStatus
 from http.client import HTTPException
-from typing import BinaryIO, TypeVar
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import Request, urlopen
+from time import sleep, time
+from typing import BinaryIO, NamedTuple, TypeVar
 
 from duologue.common.filesystem import is_web, resolve
+from duologue.sources import web
 
 Body = bytes | str | None
 Result = TypeVar("Result")
 
 # A store answers 403 as well as 404 for an optional object that was never published.
 MISSING_STATUSES = (403, 404)
-TIMEOUT_SECONDS = 10
 RETRY_PAUSES_SECONDS = (0.5, 2.0)
+# How long in all one request waits for a server that asks it to slow down.
+PATIENCE_SECONDS = 900
 
 PROBLEM = "problem string, can_retry boolean"
 
 _BLOCK_BYTES = 4 << 20
+# Reading through a gap this short is cheaper than giving up a connection.
+_GAP_BYTES = 1 << 20
 _RANGE = re.compile(r"(.*)#bytes=([0-9]+)\+([0-9]+)", re.DOTALL)
 
 
@@ -49,6 +53,32 @@ class TransferFailed(FetchError):
     """The store may have the object but did not deliver it."""
 
 
+class _Refused(HTTPException):
+    """An answer without the content. ``wait`` is set if the server only asks to come back later."""
+
+    def __init__(self, response: web.Response):
+        super().__init__(f"status {response.status}")
+        self.status, self.wait = response.status, None
+        told = response.headers.get("Retry-After", "").strip()
+        if told.isdecimal():
+            self.wait = float(told)
+        elif date := parsedate_tz(told):
+            self.wait = mktime_tz(date) - time()
+        elif self.status == HTTPStatus.TOO_MANY_REQUESTS:
+            self.wait = 0.0
+
+
+class Description(NamedTuple):
+    """An object's ``size``, a ``version`` that changes with it, and whether parts can be asked for.
+
+    The first two are None if the store does not tell.
+    """
+
+    size: int | None
+    version: str | None
+    has_ranges: bool
+
+
 def describe_problem(error: Exception) -> dict[str, object]:
     """The ``PROBLEM`` fields for an error. Only a failed transfer may go better another time."""
     return {"problem": str(error), "can_retry": isinstance(error, TransferFailed)}
@@ -61,6 +91,11 @@ def slice_body(body: bytes | str, offset: int, size: int) -> bytes | str:
     return f"{body}#bytes={offset}+{size}"
 
 
+def whole_body(sliced: str) -> str:
+    """The address that ``slice_body`` has narrowed."""
+    return _RANGE.fullmatch(sliced)[1]
+
+
 def open_body(body: Body, status: int | None = 200) -> BinaryIO:
     """A seekable stream over a body, for which the store answered ``status``."""
     if status in MISSING_STATUSES:
@@ -101,25 +136,35 @@ def read_blocks(stream: BinaryIO, offset: int = 0, size: int | None = None) -> I
         yield block
 
 
+def describe(address: str) -> Description:
+    """What the store says about an object, without fetching it."""
+    return _with_retries(lambda: _describe(address))
+
+
 def probe(address: str) -> tuple[int | None, int | None]:
     """An object's HTTP status (None for no answer) and size, without fetching it."""
     try:
-        stream, size = _with_retries(lambda: _connect(address, 0, "HEAD"))
+        return 200, describe(address).size
     except FetchError as error:
         return error.status, None
-    stream.close()
-    return 200, size
 
 
 class _Addressed(io.RawIOBase):
-    """Reads on one connection for as long as reads follow each other, and resumes after a break."""
+    """Reads forward on one request, and resumes after a break.
+
+    Only a step back, or a long step forward on a server with byte ranges, makes a new request. A
+    server without ranges starts again at the beginning, and the bytes not wanted are dropped.
+    """
 
     _stream = None
 
     def __init__(self, address: str, start: int, size: int | None):
-        self._address, self._start, self._position = address, start, 0
-        self._stream, remaining = _with_retries(lambda: _connect(address, start))
-        self._size = remaining if size is None else size
+        self._address, self._start, self._size = address, start, size
+        self._end = None if size is None else start + size
+        self._position, self._stream_at, self._object = 0, 0, None
+        if size is None:
+            _with_retries(self._connect)
+            self._size = self._object.size
 
     def readable(self) -> bool:
         return True
@@ -131,9 +176,7 @@ class _Addressed(io.RawIOBase):
         origin = (0, self._position, self._size)[whence]
         if origin is None:
             raise TransferFailed("the server does not tell the size")
-        if origin + offset != self._position:
-            self._disconnect()
-            self._position = origin + offset
+        self._position = origin + offset
         return self._position
 
     def readinto(self, buffer) -> int:
@@ -153,51 +196,95 @@ class _Addressed(io.RawIOBase):
         super().close()
 
     def _read(self, size: int) -> bytes:
-        if self._stream is None:
-            self._stream, _ = _connect(self._address, self._start + self._position)
+        wanted = self._start + self._position
         try:
-            block = self._stream.read(size)
-            if not block and self._size is not None:
-                raise ConnectionError("the transfer ended early")
+            if not self._can_reach(wanted):
+                self._connect()
+            if not isinstance(self._stream, web.Response):
+                self._stream_at = self._stream.seek(wanted)
+            while gap := wanted - self._stream_at:
+                if not self._take(min(gap, _GAP_BYTES)):
+                    break
+            return self._take(size)
         except (OSError, HTTPException):
             self._disconnect()
             raise
+
+    def _take(self, size: int) -> bytes:
+        block = self._stream.read(size)
+        if not block and self._size is not None:
+            raise ConnectionError("the transfer ended early")
+        self._stream_at += len(block)
         return block
 
+    def _can_reach(self, offset: int) -> bool:
+        if not isinstance(self._stream, web.Response):
+            return self._stream is not None
+        gap = offset - self._stream_at
+        return gap >= 0 and (gap <= _GAP_BYTES or not self._object.has_ranges)
+
+    def _connect(self) -> None:
+        self._disconnect()
+        offset, earlier = self._start + self._position, self._object
+        self._stream, self._stream_at, self._object = _open(self._address, offset, self._end)
+        if earlier and earlier.version != self._object.version:
+            raise TransferFailed("the object changed during the transfer")
+
     def _disconnect(self) -> None:
         if self._stream is not None:
             self._stream.close()
             self._stream = None
 
 
-def _connect(address: str, offset: int, method: str = "GET") -> tuple[BinaryIO, int | None]:
-    """A stream that starts at ``offset``, and how many bytes it has if that is known."""
+def _open(
+    address: str, start: int = 0, end: int | None = None, method: str = "GET"
+) -> tuple[BinaryIO, int, Description]:
+    """A stream that stands at or before ``start``, where it stands, and what it reads from."""
     if not is_web(address):
         filesystem, path = resolve(address)
         file = filesystem.open_input_file(path)
-        file.seek(offset)
-        return file, file.size() - offset
-    headers = {"Range": f"bytes={offset}-"} if offset else {}
-    request = Request(quote(address, safe=":/@[]"), headers=headers, method=method)
-    response = urlopen(request, timeout=TIMEOUT_SECONDS)
-    if response.status != (206 if offset else 200):
+        return file, 0, Description(file.size(), None, True)
+    headers = {"Range": f"bytes={start}-{end - 1 if end else ''}"} if start or end else {}
+    response = web.request(method, address, headers)
+    told = response.headers
+    part = re.fullmatch(r"bytes ([0-9]+)-[0-9]+/(?:([0-9]+)|\*)", told.get("Content-Range", ""))
+    is_part = response.status == HTTPStatus.PARTIAL_CONTENT and part and int(part[1]) == start
+    if response.status != HTTPStatus.OK and not is_part:
         response.close()
-        raise TransferFailed(f"status {response.status} for byte {offset}", response.status)
-    length = response.headers.get("Content-Length")
-    return response, None if length is None else int(length)
+        raise _Refused(response)
+    size = part[2] if is_part else told.get("Content-Length")
+    has_ranges = bool(is_part) or told.get("Accept-Ranges") == "bytes" and not headers
+    found = Description(size and int(size), told.get("ETag", told.get("Last-Modified")), has_ranges)
+    return response, start if is_part else 0, found
+
+
+def _describe(address: str) -> Description:
+    stream, _, found = _open(address, method="HEAD")
+    stream.close()
+    if is_web(address):
+        return found
+    filesystem, path = resolve(address)
+    return found._replace(version=str(filesystem.get_file_info(path).mtime_ns))
 
 
 def _with_retries(attempt: Callable[[], Result]) -> Result:
-    pauses = list(RETRY_PAUSES_SECONDS)
+    """Try again after a failure a few times, and after "come back later" for much longer."""
+    pauses, waited = list(RETRY_PAUSES_SECONDS), 0.0
     while True:
         try:
             return attempt()
         except (FileNotFoundError, NotADirectoryError) as error:
             raise ObjectMissing("no such file", 404) from error
         except (OSError, HTTPException, ValueError) as error:
-            status = error.code if isinstance(error, HTTPError) else None
+            status, wait = getattr(error, "status", None), getattr(error, "wait", None)
             if status in MISSING_STATUSES:
                 raise ObjectMissing(f"status {status}", status) from error
-            if not pauses:
+            if wait is not None and waited + wait < PATIENCE_SECONDS:
+                # Pauses grow, and differ so that the tasks do not all come back together.
+                pause = max(wait, min(waited, 30), 0.5) * random.uniform(1, 1.5)
+                waited += pause
+            elif wait is None and pauses and status != HTTPStatus.UNAUTHORIZED:
+                pause = pauses.pop(0)
+            else:
                 raise TransferFailed(str(error), status) from error
-        time.sleep(pauses.pop(0))
+        sleep(pause)

@@ -9,6 +9,7 @@ import pytest
 from duologue.session import local_session
 from tests.support.awkward import awkward_tables
 from tests.support.corpus import Corpus, write_tables
+from tests.support.web import Site
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +73,23 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def website(tmp_path_factory, monkeypatch) -> Site:
+    """A stand-in that answers all HTTP requests of the test and of its jobs."""
+    site = Site(tmp_path_factory.mktemp("website"))
+    site.connect(monkeypatch)
+    return site
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """A function that starts to record the first argument of every call of another."""
+
+    def start(owner: object, name: str) -> list:
+        original, seen = getattr(owner, name), []
+        monkeypatch.setattr(owner, name, lambda *given: seen.append(given[0]) or original(*given))
+        return seen
+
+    return start

@@ -1,10 +1,9 @@
-"""Fetching over HTTP, against a stand-in for the network. The host name is made up."""
+"""Fetching over HTTP, against a stand-in for the network. Host names and tokens are made up."""
 
 from __future__ import annotations
 
-import io
-from urllib.error import HTTPError
-from urllib.parse import unquote
+import time
+from email.utils import formatdate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,97 +12,143 @@ import pytest
 from duologue.codecs.tar import index_members
 from duologue.common.staging import Staging
 from duologue.plans import decoding
-from duologue.sources import transport
+from duologue.sources import archives, transport, web
 from tests.support import builders
+from tests.support.web import BASE
 
-BASE = "https://store.invalid"
 
-
-class FakeWeb:
-    """Answers requests from a dictionary; a number is a status and an exception is raised."""
-
-    def __init__(self):
-        self.answers, self.requests = {}, []
-        self.cut_after, self.honours_ranges = None, True
-
-    def __call__(self, request, timeout):
-        self.requests.append(request)
-        answer = self.answers.get(unquote(request.full_url).removeprefix(f"{BASE}/"), 403)
-        if isinstance(answer, Exception):
-            raise answer
-        if isinstance(answer, int):
-            raise HTTPError(request.full_url, answer, "refused", {}, None)
-        start = int(request.get_header("Range", "bytes=0-")[6:-1]) if self.honours_ranges else 0
-        response = io.BytesIO(answer[start:][: self.cut_after])
-        response.status = 206 if start else 200
-        response.headers = {"Content-Length": str(len(answer) - start)}
-        return response
+def _values(site, field: str) -> list:
+    return [request.get(field) for request in site.requests()]
 
 
 @pytest.fixture
-def web(monkeypatch):
-    fake = FakeWeb()
-    monkeypatch.setattr(transport, "urlopen", fake)
-    monkeypatch.setattr(transport, "RETRY_PAUSES_SECONDS", (0, 0))
-    return fake
+def pauses(monkeypatch) -> list[float]:
+    taken = []
+    monkeypatch.setattr(transport, "sleep", taken.append)
+    return taken
 
 
-def test_odd_characters_are_escaped(web):
-    web.answers["a b/é#1?.wav"] = b"sound"
+def test_odd_characters_are_escaped(website):
+    website.publish({"a b/é#1?.wav": b"sound"})
     assert transport.read_body(f"{BASE}/a b/é#1?.wav") == b"sound"
-    assert web.requests[0].full_url == f"{BASE}/a%20b/%C3%A9%231%3F.wav"
+    assert _values(website, "target") == ["/a%20b/%C3%A9%231%3F.wav"]
 
 
 @pytest.mark.parametrize(
     ("answer", "error", "attempts"),
     [
+        (401, transport.TransferFailed, 1),
         (403, transport.ObjectMissing, 1),
         (404, transport.ObjectMissing, 1),
         (503, transport.TransferFailed, 3),
-        (TimeoutError("timed out"), transport.TransferFailed, 3),
+        ("timeout", transport.TransferFailed, 3),
     ],
 )
-def test_only_failures_are_retried(web, answer, error, attempts):
-    web.answers["x"] = answer
+def test_only_failures_are_retried(website, answer, error, attempts):
+    website.publish({}, answers={"x": (answer, {})})
     with pytest.raises(error):
         transport.read_body(f"{BASE}/x")
-    assert len(web.requests) == attempts
+    assert len(website.requests()) == attempts
 
 
-def test_a_broken_transfer_resumes_where_it_stopped(web):
-    web.answers["x"], web.cut_after = bytes(range(250)), 100
+def test_a_broken_transfer_resumes_where_it_stopped(website):
+    website.publish({"x": bytes(range(250))}, cut_after=100)
     assert transport.read_body(f"{BASE}/x") == bytes(range(250))
-    assert [r.get_header("Range") for r in web.requests] == [None, "bytes=100-", "bytes=200-"]
+    assert _values(website, "Range") == [None, "bytes=100-", "bytes=200-"]
 
 
-def test_a_transfer_that_cannot_resume_is_never_taken_for_the_whole(web):
-    web.answers["x"], web.cut_after, web.honours_ranges = bytes(250), 100, False
+def test_a_transfer_that_cannot_resume_is_never_taken_for_the_whole(website):
+    website.publish({"x": bytes(250)}, cut_after=100, ranges=False)
     with pytest.raises(transport.TransferFailed):
         transport.read_body(f"{BASE}/x")
 
 
-def test_a_member_of_a_remote_shard_is_read_by_its_range(web):
-    web.answers["0.tar"] = builders.tar(("a.mp4", bytes(300_000)), ("a.wav", b"sound"))
+def test_two_versions_of_an_object_are_never_spliced(website):
+    website.publish({"x": bytes(250)}, cut_after=100)
+    with transport.open_body(f"{BASE}/x") as stream:
+        website.publish({"x": bytes(range(250))})
+        with pytest.raises(transport.TransferFailed, match="changed"):
+            stream.read()
+
+
+@pytest.mark.parametrize("ranges", [True, False])
+def test_a_member_of_a_remote_shard_is_read_by_its_range(website, ranges):
+    content = builders.tar(("a.mp4", bytes(3_000_000)), ("a.wav", b"sound"))
+    website.publish({"0.tar": content}, ranges=ranges)
     with transport.open_body(f"{BASE}/0.tar") as stream:
         _, audio = index_members(stream)
+    assert len(website.requests()) == (2 if ranges else 1)
     assert transport.read_body(transport.slice_body(f"{BASE}/0.tar", *audio[1:])) == b"sound"
-    assert web.requests[-1].get_header("Range") == f"bytes={audio.offset}-"
+    assert _values(website, "Range")[-1] == f"bytes={audio.offset}-{audio.offset + 4}"
 
 
-def test_probing_asks_only_for_headers(web):
-    web.answers |= {"there": b"12345", "busy": 500, "slow": TimeoutError()}
+def test_probing_asks_only_for_headers(website):
+    website.publish({"there": b"12345"}, answers={"busy": (500, {}), "slow": ("timeout", {})})
     answers = [transport.probe(f"{BASE}/{name}") for name in ("there", "absent", "busy", "slow")]
     assert answers == [(200, 5), (403, None), (500, None), (None, None)]
-    assert {request.get_method() for request in web.requests} == {"HEAD"}
+    assert set(_values(website, "method")) == {"HEAD"}
+
+
+@pytest.mark.parametrize(("lifetime", "connections"), [(1000, 1), (10, 6)])
+def test_a_connection_is_kept_until_the_server_closes_it(website, pauses, lifetime, connections):
+    website.publish({str(n): b"x" * n for n in range(20)}, requests_per_connection=lifetime)
+    for n in range(20):
+        assert transport.read_body(f"{BASE}/{n}") == b"x" * n
+        assert transport.probe(f"{BASE}/{n}") == (200, n)
+        with pytest.raises(transport.ObjectMissing):
+            transport.read_body(f"{BASE}/absent")
+    assert len(set(_values(website, "connection"))) == connections and pauses == []
+
+
+@pytest.mark.parametrize(("told", "least"), [("7", 7), ("date", 50), ("soon", 0.5)])
+def test_a_server_that_asks_for_patience_gets_it(website, pauses, told, least):
+    in_a_minute = formatdate(time.time() + 60, usegmt=True)
+    website.publish({"x": b"sound"}, busy=8, retry_after=in_a_minute if told == "date" else told)
+    assert transport.read_body(f"{BASE}/x") == b"sound"
+    assert len(pauses) == 8 and min(pauses) >= least and pauses[-1] >= 30
+
+
+def test_patience_has_an_end(website, pauses):
+    website.publish({"x": b"sound"}, busy=1000, retry_after="100")
+    assert transport.probe(f"{BASE}/x") == (429, None)
+    assert 800 <= sum(pauses) <= 1000
+
+
+def test_credentials_do_not_follow_a_redirect_to_another_host(spark, configure, website):
+    configure({web.HEADERS_SETTING: "{}"})
+    web.authorize(spark, f"{BASE}/corpus", {"Authorization": "Bearer made-up"})
+    moves = {"a": (302, {"Location": "/b"}), "b": (307, {"Location": "//cdn.invalid/c%20d?sig=1"})}
+    website.publish({"c d": b"sound"}, answers=moves)
+    assert transport.read_body(f"{BASE}/a") == b"sound"
+    assert _values(website, "Authorization") == ["Bearer made-up", "Bearer made-up", None]
+    assert _values(website, "target")[-1] == "/c%20d?sig=1"
+
+
+@pytest.mark.parametrize("location", ["/a", "file:///etc/hostname"])
+def test_redirects_in_a_circle_or_off_the_web_fail(website, location):
+    website.publish({}, answers={"a": (302, {"Location": location})})
+    with pytest.raises(transport.TransferFailed, match="redirect"):
+        transport.read_body(f"{BASE}/a")
+
+
+def test_members_beyond_the_memory_limit_are_put_aside(website, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "_HELD_BYTES", 5)
+    members = {"a.wav": b"1234", "a.mp4": b"moving", "b.wav": b"5678"}
+    website.publish({"0.tar": builders.tar(*members.items())}, ranges=False)
+    with Staging(str(tmp_path)) as aside:
+        bodies = archives.member_bodies(f"{BASE}/0.tar", lambda name: "wav" in name, aside)
+        held, _, kept = bodies.values()
+        assert (held, transport.read_body(kept)) == (b"1234", b"5678") and isinstance(kept, str)
+    assert len(website.requests()) == 1 and not list(tmp_path.iterdir())
 
 
-def test_a_remote_shard_is_decoded_in_place_and_an_outage_keeps_its_rows(web, tmp_path):
+def test_a_remote_shard_is_decoded_in_place_and_an_outage_keeps_its_rows(website, tmp_path):
     schema = pa.schema({"item": pa.string(), "numbers": pa.list_(pa.float64())})
     shard = {"path": "0.tar", "body": f"{BASE}/0.tar"}
     content = builders.tar(("a.mp4", bytes(300_000)), ("a.wav", builders.wav([16384, -8192])))
-    for answer, fails in ((content, False), (503, True)):
-        web.answers["0.tar"] = answer
+    for answers in ({}, {"0.tar": (503, {})}):
+        website.publish({"0.tar": content}, answers=answers)
         with Staging(str(tmp_path)) as staging:
             (outcome,) = decoding._write_shard(shard, staging, schema)
-        assert ("problem" in outcome) == fails
+        assert ("problem" in outcome) == bool(answers)
         assert pq.read_table(tmp_path).to_pylist() == [{"item": "wav", "numbers": [0.5, -0.25]}]
