@@ -19,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def exactly(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_filled(cell: Column | str) -> Column:
     """True for a cell that holds a value, and false or null for a blank one."""
     return ~F.array_contains(F.expr(f"array{BLANK_CELLS}"), as_column(cell))

@@ -2,7 +2,8 @@
 
 A request has a ``kind``, a scope (label and split) and an ordered ``key_list``. Keys are compared
 whole, so a session key never selects a longer session that merely starts with it. A long list is
-ranked page by page, so its matches never meet in one task.
+ranked page by page, so its matches never meet in one task. It may also come in several rows, each
+with the ``first_key_pos`` of its part.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ def listed_keys(requests: DataFrame, *kinds: str) -> DataFrame:
     """One row per list item, as ``key_pos`` and ``key_text``, with the ``SELECTOR`` columns."""
     items = F.posexplode("key_list").alias("key_pos", "key_text")
     keys = of_kind(requests, *(kinds or KEY_COLUMNS)).select("*", items).drop("key_list")
+    if "first_key_pos" in keys.columns:
+        keys = keys.withColumn("key_pos", F.expr("first_key_pos + key_pos")).drop("first_key_pos")
     return keys.withColumns(_selector_scope())
 
 

@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duologue.common.ordering import number_rows
-from duologue.common.workspace import qualify
 from duologue.functions.cells import blanks_to_null
-from duologue.functions.documents import is_json, parse_json
+from duologue.sources.csv_files import scan_csv
+from duologue.sources.key_lists import read_key_lists
 from duologue.sources.tables import CATALOG_COLUMNS, SCHEMAS, read_table
 
 
-class MetadataError(ValueError):
-    """A metadata file is unreadable or lacks a column."""
-
-
 class Metadata(NamedTuple):
     """The four tables that describe a corpus."""
 
@@ -38,39 +34,10 @@ METADATA_FILES = {
     "participants": ("participants.csv", ("vendor_id", "participant_id")),
 }
 
-# Below this size one task parses a file sooner than a job could find out whether it can be split.
-_SPLIT_BYTES = 16 << 20
-_CELL = r'(?:"(?:[^"\r]|"")*+"|[^",\r]*+)'
-
 
 def read_text_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read a CSV file or a folder of parts with every cell as untrimmed text.
-
-    A large file is split over tasks if each of its lines is a whole record.
-    """
-    location = qualify(spark, location)
-    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-    try:
-        rows = spark.read.csv(location, **options)
-    except AnalysisException as error:
-        raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
-    if missing := [name for name in required if name not in rows.columns]:
-        raise MetadataError(f"{location} lacks the columns {', '.join(missing)}")
-    if len(rows.inputFiles()) != 1 or not rows.columns:
-        return rows
-    lines = spark.read.text(location, lineSep="\n")
-    first_line, size = lines.select("value", "_metadata.file_size").first()
-    line_end = "\r\n" if first_line.endswith("\r") else "\n"
-    if size > _SPLIT_BYTES and _has_one_record_per_line(lines, line_end):
-        return spark.read.csv(location, rows.schema, **options | {"multiLine": False})
-    if line_end == "\n":
-        return rows
-    # Unless it is told the line end, Spark turns CRLF inside cells into LF.
-    rows = spark.read.csv(location, lineSep="\r\n", **options)
-    by_line_feed = spark.read.csv(location, lineSep="\n", **options)
-    if by_line_feed.where(r"NOT array(*)[0] <=> '\r'").count() > rows.count():
-        raise MetadataError(f"{location} mixes CRLF and LF line ends, so records would be lost")
-    return rows
+    """Read a CSV file or a folder of parts with every cell as untrimmed text."""
+    return scan_csv(spark, location, required).table()
 
 
 def read_metadata_csv(spark: SparkSession, folder: str, typed_catalog: bool = False) -> Metadata:
@@ -78,13 +45,17 @@ def read_metadata_csv(spark: SparkSession, folder: str, typed_catalog: bool = Fa
 
     With ``typed_catalog`` the catalog is read by ``read_catalog_csv``, as its entries require.
     """
-    tables = {}
-    for table, (name, required) in METADATA_FILES.items():
+
+    @inheritable_thread_target(spark)
+    def read(table: str) -> DataFrame:
+        name, required = METADATA_FILES[table]
         if typed_catalog and table == "filelist":
-            tables[table] = read_catalog_csv(spark, f"{folder}/{name}")
-        else:
-            tables[table] = read_text_csv(spark, f"{folder}/{name}", required)
-    return Metadata(**tables)
+            return read_catalog_csv(spark, f"{folder}/{name}")
+        return read_text_csv(spark, f"{folder}/{name}", required)
+
+    # Finding a file's records is a job, and a small file's job would leave most cores idle.
+    with ThreadPoolExecutor(len(METADATA_FILES)) as jobs:
+        return Metadata(*jobs.map(read, Metadata._fields))
 
 
 def read_metadata_tables(spark: SparkSession, data_dir: str) -> Metadata:
@@ -98,50 +69,22 @@ def read_catalog_csv(spark: SparkSession, location: str) -> DataFrame:
     ``line_no`` is the order in the file, from 1, unless the file has a column of that name.
     """
     declared = StructType.fromDDL(CATALOG_COLUMNS)
-    rows = read_text_csv(spark, location, declared.names)
-    if "line_no" not in rows.columns:
-        # One task reads each block of a file in order, so the ids rise along it.
-        place = {
-            "_file": F.col("_metadata.file_path"),
-            "_start": F.col("_metadata.file_block_start"),
-            "_row": F.monotonically_increasing_id(),
-        }
-        rows = number_rows(rows.withColumns(place), [], list(place), "line_no").drop(*place)
-        rows = rows.withColumn("line_no", F.col("line_no") + 1)
+    scan = scan_csv(spark, location, declared.names)
+    is_numbered = "line_no" in map(str.lower, scan.column_names)
+    rows = scan.table() if is_numbered else scan.table(F.expr("record_pos + 1 AS line_no"))
     types = {"line_no": "bigint"} | {field.name: field.dataType for field in declared}
     return blanks_to_null(rows).withColumns(
         {name: F.col(name).try_cast(kind) for name, kind in types.items()}
     )
 
 
-def read_key_lists(spark: SparkSession, location: str) -> DataFrame:
-    """Read JSON files that each hold one array of keys, as ``list_file`` and ``key_list``.
+def read_requests(spark: SparkSession, location: str, kind: str, **fields: object) -> DataFrame:
+    """One request per key list under ``location``; ``fields`` fill in its other columns.
 
-    Folders named like ``label=naturalistic/split=test`` add the columns ``label`` and ``split``.
-    A file that is no array fails the job.
+    A long list takes several rows with one ``request_id``, which ``first_key_pos`` puts in order.
     """
-    location = qualify(spark, location)
-    try:
-        files = spark.read.schema("value string").text(location, wholetext=True)
-    except AnalysisException as error:
-        raise MetadataError(f"Cannot read {location}: {error.getCondition()}") from error
-    scope = [name for name in ("label", "split") if name in files.columns]
-    if scope:
-        # Declared, so that a folder name of digits is not taken for a number.
-        as_text = ", ".join(f"{name} string" for name in ("value", *scope))
-        files = spark.read.schema(as_text).text(location, wholetext=True)
-    path = F.col("_metadata.file_path")
-    keys = F.coalesce(
-        F.when(is_json("value"), parse_json("value", "array<string>")),
-        F.raise_error(F.concat(path, F.lit(" is not a JSON array"))),
-    )
-    return files.select(path.alias("list_file"), keys.alias("key_list"), *scope)
-
-
-def read_requests(spark: SparkSession, location: str, kind: str, **fields: object) -> DataFrame:
-    """One request per key list under ``location``; ``fields`` fill in its other columns."""
-    lists = read_key_lists(spark, location).withColumn("request_id", F.xxhash64("list_file"))
-    return _as_requests(lists, kind=kind, **fields)
+    pages = read_key_lists(spark, location).withColumn("request_id", F.xxhash64("list_file"))
+    return _as_requests(pages, "first_key_pos", kind=kind, **fields)
 
 
 def make_request(spark: SparkSession, kind: str, **fields: object) -> DataFrame:
@@ -149,14 +92,7 @@ def make_request(spark: SparkSession, kind: str, **fields: object) -> DataFrame:
     return _as_requests(spark.range(1, numPartitions=1).toDF("request_id"), kind=kind, **fields)
 
 
-def _has_one_record_per_line(lines: DataFrame, line_end: str) -> bool:
-    """Whether all quotes close on their line. Lines of mere white space would be skipped."""
-    ending = line_end.removesuffix("\n") + r"\z"
-    record = rf"\A(?![\x00-\x20]+{ending}){_CELL}(?:,{_CELL})*+{ending}"
-    return not lines.where(~F.col("value").rlike(record)).count()
-
-
-def _as_requests(rows: DataFrame, **fields: object) -> DataFrame:
+def _as_requests(rows: DataFrame, *kept: str, **fields: object) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS["fetch_requests"])
     if unknown := sorted(fields.keys() - set(schema.names)):
         raise TypeError(f"A request has no field {', '.join(unknown)}")
@@ -165,4 +101,4 @@ def _as_requests(rows: DataFrame, **fields: object) -> DataFrame:
         given = F.lit(fields.get(field.name)).cast(field.dataType)
         value = F.coalesce(field.name, given) if field.name in rows.columns else given
         columns.append(value.alias(field.name))
-    return rows.select(*columns)
+    return rows.select(*columns, *kept)
