@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,19 +23,35 @@ _TABLE_FRAMES_PER_SAMPLE = 32
 _FRAMES_AT_ONCE = 1 << 16
 
 
+class Share(NamedTuple):
+    """One of so many consecutive parts of a signal, which different tasks can work on."""
+
+    number: int = 0
+    of: int = 1
+
+    def block_starts(self, samples: int) -> range:
+        """Where this share's blocks start in a signal of that length."""
+        starts = range(0, samples, BLOCK_SAMPLES)
+        first, end = (len(starts) * n // self.of for n in (self.number, self.number + 1))
+        return starts[first:end]
+
+
 def resampled_length(wav: Wav, rate: int) -> int:
     """How many samples cover the file at another rate."""
     return -(-wav.frames * rate // wav.rate)
 
 
-def resampled_blocks(wav: Wav, rate: int, padded_to: int = 0) -> Iterator[np.ndarray]:
+def resampled_blocks(
+    wav: Wav, rate: int, padded_to: int = 0, share: Share = Share()
+) -> Iterator[np.ndarray]:
     """The file as mono at ``rate``, followed by silence up to ``padded_to`` samples.
 
-    Each block reads only the frames under its filter, so memory does not grow with the file.
+    Each block reads only the frames under its filter, which reach a little into its neighbours. So
+    memory does not grow with the file, and a block is the same whichever ``share`` it is made in.
     """
     length = resampled_length(wav, rate)
     total = max(length, padded_to)
-    for first in range(0, total, BLOCK_SAMPLES):
+    for first in share.block_starts(total):
         block = np.zeros(min(BLOCK_SAMPLES, total - first))
         if first < length:
             _resample_into(block[: length - first], wav, Fraction(rate, wav.rate), first)

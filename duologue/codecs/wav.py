@@ -1,4 +1,7 @@
-"""WAV files: 16-bit PCM and, on request, deeper PCM and floating point."""
+"""WAV files: 16-bit PCM and, on request, deeper PCM and floating point.
+
+Past 4 GiB they take the form RF64 (EBU Tech 3306), which keeps the sizes in a chunk of their own.
+"""
 
 from __future__ import annotations
 
@@ -24,6 +27,10 @@ _FORMATS = {
 }
 _BLOCK_SAMPLES = 1 << 20
 
+# In RF64, this in a 32-bit size says that the true one is in the ds64 chunk.
+_SEE_DS64 = 0xFFFFFFFF
+_LARGEST_RIFF = _SEE_DS64 - 1
+
 
 class Wav:
     """A WAV stream whose header has been checked; samples are read on demand."""
@@ -40,8 +47,8 @@ class Wav:
             raise Unreadable("no channels or no rate")
         self._stream, self._sample_bytes = stream, bits // 8
         self._type, self.full_scale = _FORMATS[kind]
-        self._offset, data_bytes = chunks[b"data"]
-        self.frames = data_bytes // (self._sample_bytes * self.channels)
+        self._offset, self.data_bytes = chunks[b"data"]
+        self.frames = self.data_bytes // (self._sample_bytes * self.channels)
 
     def samples(self, first: int, stop: int) -> np.ndarray:
         """The stored samples of a range of frames, one column per channel."""
@@ -72,13 +79,13 @@ class Wav:
 def encode_header(rate: int, channels: int, frames: int) -> bytes:
     """The bytes that precede the samples."""
     width = 2 * channels
-    if 36 + frames * width >= 1 << 32:
-        raise Unreadable("the output would pass 4 GiB, the limit of the WAV format")
-    return (
-        struct.pack("<4sI4s", b"RIFF", 36 + frames * width, b"WAVE")
-        + struct.pack("<4sIHHIIHH", b"fmt ", 16, _PCM, channels, rate, rate * width, width, 16)
-        + struct.pack("<4sI", b"data", frames * width)
-    )
+    layout = struct.pack("<4sIHHIIHH", b"fmt ", 16, _PCM, channels, rate, rate * width, width, 16)
+    size = frames * width
+    if 36 + size <= _LARGEST_RIFF:
+        return struct.pack("<4sI4s24s4sI", b"RIFF", 36 + size, b"WAVE", layout, b"data", size)
+    sizes = struct.pack("<4sIQQQI", b"ds64", 28, 72 + size, size, frames, 0)
+    opening = struct.pack("<4sI4s", b"RF64", _SEE_DS64, b"WAVE")
+    return opening + sizes + layout + struct.pack("<4sI", b"data", _SEE_DS64)
 
 
 def quantize(signal: np.ndarray) -> np.ndarray:
@@ -90,15 +97,22 @@ def quantize(signal: np.ndarray) -> np.ndarray:
 def _find_chunks(stream: BinaryIO) -> dict[bytes, tuple[int, int]]:
     """Offset and length of each chunk, up to the format and the data."""
     head = stream.read(12)
-    if head[:4] != b"RIFF" or head[8:] != b"WAVE":
+    if head[:4] not in (b"RIFF", b"RF64") or head[8:] != b"WAVE":
         raise Unreadable("not a WAV file")
-    chunks, position = {}, 12
+    chunks, position, data_bytes = {}, 12, _SEE_DS64
+    if head[:4] == b"RF64":
+        sizes = stream.read(24)
+        if sizes[:4] != b"ds64":
+            raise Unreadable("an RF64 file without its sizes")
+        data_bytes = int.from_bytes(sizes[16:], "little")
     while not {b"fmt ", b"data"} <= chunks.keys():
         stream.seek(position)
         head = stream.read(8)
         if len(head) < 8:
             raise Unreadable("no format or no data")
         name, length = struct.unpack("<4sI", head)
+        if (name, length) == (b"data", _SEE_DS64):
+            length = min(data_bytes, 1 << 62)
         chunks.setdefault(name, (position + 8, length))
         position += 8 + length + length % 2
     if sum(chunks[b"data"]) > stream.seek(0, io.SEEK_END):

@@ -7,14 +7,14 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable
-from duologue.codecs.resampling import resampled_blocks, resampled_length
+from duologue.codecs.resampling import Share, resampled_blocks, resampled_length
 from duologue.codecs.wav import FULL_SCALE, Wav
 from duologue.common.joins import likely_matches
-from duologue.common.tasks import Record, map_rows
+from duologue.common.tasks import Record, map_rows, spread
 from duologue.common.workspace import materialize
 from duologue.functions import layout, registry
 from duologue.functions.aggregates import value_where
@@ -30,9 +30,18 @@ LEVEL_BLOCK_FRAMES = TARGET_RATE // 100
 # Added to the mean square before the logarithm, so that silence reads as -100 dB.
 SILENCE_FLOOR = 1e-10
 
+# The bytes of addressed audio that one task resamples; a longer recording is shared out.
+SHARE_SETTING = "spark.duologue.audioBytesPerTask"
+DEFAULT_SHARE_BYTES = 256 << 20
+
 _AudioFunction = Callable[[Wav, Record], Iterator[Record]]
 
 
+def share_bytes(spark: SparkSession) -> int:
+    """The session's value of ``SHARE_SETTING``."""
+    return int(spark.conf.get(SHARE_SETTING, str(DEFAULT_SHARE_BYTES)))
+
+
 def scan_audio(store: DataFrame) -> DataFrame:
     """The format, length and level of every WAV file, or that it is not readable."""
     files = store.where(layout.has_extension("path", "wav"))
@@ -48,8 +57,19 @@ def resample(store: DataFrame, rate: int = TARGET_RATE) -> DataFrame:
 
     ``first_sample`` places a row in its file, and a file without frames gets one empty row. The
     row's ``energy``, ``moment`` and ``peak`` are taken before narrowing to single precision.
+    The rows of a long addressed file come from several tasks, with the same values as from one.
     """
-    files = stores.bodies(store.where(layout.has_extension("path", "wav")), "path")
+    files = store.where(layout.has_extension("path", "wav"))
+    if stores.is_packed(files) or "size_bytes" not in files.columns:
+        files = stores.bodies(files, "path")
+    else:
+        shares = f"greatest(ceil(size_bytes / {share_bytes(store.sparkSession)}), 1) AS of"
+        numbered = files.selectExpr("path", "uri", shares).selectExpr(
+            "*", "explode(sequence(0, of - 1)) AS number"
+        )
+        files = spread(numbered, "uri", "number").selectExpr(
+            "path", "uri AS body", "(number, of) AS share"
+        )
     schema = (
         "source_rate int, first_sample bigint, sample_count int, energy double, moment double, "
         "peak double, samples array<float>"
@@ -209,9 +229,11 @@ def _measure(wav: Wav, _: Record) -> Iterator[Record]:
     }
 
 
-def _resample(wav: Wav, _: Record, rate: int) -> Iterator[Record]:
-    first = 0
-    for block in resampled_blocks(wav, rate) if wav.frames else [np.zeros(0)]:
+def _resample(wav: Wav, row: Record, rate: int) -> Iterator[Record]:
+    share = Share(**row.get("share", {}))
+    starts = share.block_starts(max(resampled_length(wav, rate), 1))
+    blocks = resampled_blocks(wav, rate, share=share) if wav.frames else [np.zeros(0)]
+    for first, block in zip(starts, blocks):
         squares = np.square(block)
         yield {
             "source_rate": wav.rate,
@@ -222,7 +244,6 @@ def _resample(wav: Wav, _: Record, rate: int) -> Iterator[Record]:
             "peak": np.abs(block).max() if len(block) else None,
             "samples": block.astype(np.float32),
         }
-        first += len(block)
 
 
 def _block_energies(wav: Wav, _: Record) -> Iterator[Record]:

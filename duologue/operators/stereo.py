@@ -7,24 +7,24 @@ a pair goes to, with its final slash, and takes of different corpora never pair.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import BinaryIO
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.codecs import Unreadable
-from duologue.codecs.resampling import resampled_blocks, resampled_length
+from duologue.codecs.resampling import Share, resampled_blocks, resampled_length
 from duologue.codecs.wav import Wav, encode_header, quantize
 from duologue.common.joins import likely_matches
-from duologue.common.staging import Staging, UnsafePath
-from duologue.common.tasks import Record, spread, write_rows
-from duologue.common.workspace import materialize
+from duologue.common.staging import Staging, UnsafePath, create_unique
+from duologue.common.tasks import Record, map_rows, spread, write_rows
+from duologue.common.workspace import materialize, qualify
 from duologue.operators import takes
-from duologue.operators.audio import TARGET_RATE
+from duologue.operators.audio import TARGET_RATE, share_bytes
 from duologue.sinks.exports import csv_line
 from duologue.sinks.files import write_sorted_files
 from duologue.sources import stores, transport
@@ -39,10 +39,18 @@ CHANNEL_MAP = (
     "channel_1_participant",
 )
 
+# What fails one pair, and no other.
+PAIR_PROBLEMS = (Unreadable, UnsafePath, transport.FetchError)
+
 _MIXED = (
     f"corpus string, interaction_key string, {transport.PROBLEM}, frames bigint, "
     "rms_0 double, rms_1 double"
 )
+_POSTPONED = "postponed struct<bodies: array<string>, vad: string, frames: bigint, shares: int>"
+_SEGMENT = (
+    f"corpus string, interaction_key string, {transport.PROBLEM}, frames bigint, vad string, "
+    "share int, segment string, squares array<double>"
+)
 
 
 def write_pairs(
@@ -53,10 +61,15 @@ def write_pairs(
     ``audio`` is the store that holds the takes, and ``sidecars`` are already parsed. ``problem``
     is null for a written pair. A pair with an unreadable take or a bad sidecar has no files
     afterwards: any that an earlier run wrote for it are withdrawn. With ``any_depth``, takes of 24
-    or 32 bits and of floating point are readable too.
+    or 32 bits and of floating point are readable too. A very long addressed pair is mixed by
+    several tasks, into the same bytes as by one.
     """
     pairs = materialize(takes.with_segments(pairs, sidecars))
     mixed = materialize(mix_pairs(pairs, audio, target, any_depth))
+    long = mixed.where("postponed IS NOT NULL").select(*PAIR, "postponed.*")
+    if not stores.is_packed(audio) and long.count():
+        finished = _mix_in_shares(long, target, any_depth)
+        mixed = mixed.where("postponed IS NULL").unionByName(finished, allowMissingColumns=True)
 
     per_channel = [
         sql.format(n=n)
@@ -75,21 +88,63 @@ def write_pairs(
 def mix_pairs(
     pairs: DataFrame, audio: DataFrame, target: str, any_depth: bool = False
 ) -> DataFrame:
-    """The lazy step that writes the files of pairs that have their segments.
+    """The lazy step that writes pairs that have their segments, or leaves them ``postponed``."""
+    rows = with_takes(pairs, audio, takes.vad_document().alias("vad"))
+    most_bytes = math.inf if stores.is_packed(audio) else share_bytes(pairs.sparkSession)
+    write = partial(_write_pair, any_depth=any_depth, most_bytes=most_bytes)
+    return write_rows(rows, target, write, f"{_MIXED}, {_POSTPONED}", PAIR)
+
+
+def with_takes(
+    pairs: DataFrame, audio: DataFrame, *details: Column, others: DataFrame | None = None
+) -> DataFrame:
+    """Rows for ``gather_pair``: each materialized pair with its ``details``, once for each take.
 
     A take's path tells its pair, so audio is filtered at the scan and shuffled just once.
+    ``others`` are more files with the columns ``PAIR``, which come along in that shuffle.
     """
     wanted = takes.channels(pairs.where("NOT has_bad_sidecar"), path="take_{own}.path")
     files = likely_matches(takes.take_files(audio, "wav"), wanted, ["path"])
-    files = spread(files.select(*PAIR, "path", stores.body(audio)), *PAIR)
-    plans = pairs.select(
-        *PAIR,
-        "has_bad_sidecar",
-        F.array("take_0.path", "take_1.path").alias("paths"),
-        takes.vad_document().alias("vad"),
-    )
-    rows = spread(plans, *PAIR).join(files.hint("merge"), PAIR, "left")
-    return write_rows(rows, target, partial(_write_pair, any_depth=any_depth), _MIXED, PAIR)
+    files = files.select(*PAIR, "path", stores.body(audio))
+    files = spread(files if others is None else files.unionByName(others, True), *PAIR)
+    paths = F.array("take_0.path", "take_1.path").alias("paths")
+    plans = pairs.select(*PAIR, "has_bad_sidecar", paths, *details)
+    return spread(plans, *PAIR).join(files.hint("merge"), PAIR, "left")
+
+
+def gather_pair(rows: Iterable[Record]) -> Record:
+    """Within a task: one pair with the ``bodies`` of those of its takes that are still there."""
+    rows = list(rows)
+    bodies = {row["path"]: row["body"] for row in rows}
+    return rows[0] | {"bodies": [bodies[path] for path in rows[0]["paths"] if path in bodies]}
+
+
+@contextmanager
+def open_takes(pair: Record, any_depth: bool = False) -> Iterator[list[Wav]]:
+    """Both takes of a gathered pair, in channel order; raises one of ``PAIR_PROBLEMS``."""
+    if pair.get("has_bad_sidecar"):
+        raise Unreadable("bad sidecar")
+    if len(pair["bodies"]) < 2:
+        raise Unreadable("a take has gone")
+    with ExitStack() as stack:
+        streams = (stack.enter_context(transport.open_body(body)) for body in pair["bodies"])
+        yield [Wav(stream, any_depth) for stream in streams]
+
+
+def wav_path(pair: Record) -> str:
+    """Where a pair's stereo file lies in the target."""
+    return f"{pair['corpus']}wavs/{pair['interaction_key']}.wav"
+
+
+def mixed_length(wavs: list[Wav]) -> int:
+    """The frames of the stereo signal."""
+    return max(resampled_length(wav, TARGET_RATE) for wav in wavs)
+
+
+def mixed_blocks(wavs: list[Wav], share: Share = Share()) -> Iterator[np.ndarray]:
+    """Blocks with a row per channel, in which silence pads the end of the shorter take."""
+    channels = (resampled_blocks(wav, TARGET_RATE, mixed_length(wavs), share) for wav in wavs)
+    return map(np.stack, zip(*channels))
 
 
 def write_channel_maps(outcomes: DataFrame, corpora: DataFrame, target: str) -> None:
@@ -105,38 +160,87 @@ def write_channel_maps(outcomes: DataFrame, corpora: DataFrame, target: str) ->
     )
 
 
-def _write_pair(rows: Iterator[Record], staging: Staging, any_depth: bool) -> Iterator[Record]:
-    rows = list(rows)
-    pair, bodies = rows[0], {row["path"]: row["body"] for row in rows}
-    corpus, key = (pair[name] for name in PAIR)
-    wav_path, vad_path = f"{corpus}wavs/{key}.wav", f"{corpus}vad/{key}.json"
+def _mix_in_shares(long: DataFrame, target: str, any_depth: bool) -> DataFrame:
+    """Let any tasks mix segments of long pairs; one task per pair only strings them together."""
+    root = qualify(long.sparkSession, target)
+    shares = long.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+    shares = spread(shares.withColumn("vad", F.expr("IF(share = 0, vad, NULL)")), *PAIR, "share")
+    with Staging(root) as staging:
+        mix = partial(_mix_segment, prefix=f"{root}/{staging.reserve()}", any_depth=any_depth)
+        segments = map_rows(shares, mix, _SEGMENT)
+        return materialize(write_rows(segments, root, _join_segments, _MIXED, PAIR, ["share"]))
+
+
+def _write_pair(
+    rows: Iterator[Record], staging: Staging, any_depth: bool, most_bytes: float
+) -> Iterator[Record]:
+    pair = gather_pair(rows)
+    try:
+        with open_takes(pair, any_depth) as wavs:
+            pair["frames"] = mixed_length(wavs)
+            if (shares := math.ceil(sum(wav.data_bytes for wav in wavs) / most_bytes)) > 1:
+                outcome = {"postponed": pair | {"shares": shares}}
+            else:
+                outcome = _publish(pair, partial(_write_samples, wavs), staging)
+    except PAIR_PROBLEMS as problem:
+        outcome = _give_up(pair, transport.describe_problem(problem), staging)
+    yield {name: pair[name] for name in PAIR} | outcome
+
+
+def _mix_segment(pair: Record, prefix: str, any_depth: bool) -> Iterator[Record]:
     try:
-        if pair["has_bad_sidecar"]:
-            raise Unreadable("bad sidecar")
-        if not bodies.keys() >= set(pair["paths"]):
-            raise Unreadable("a take has gone")
-        with ExitStack() as stack:
-            streams = (transport.open_body(bodies[path]) for path in pair["paths"])
-            wavs = [Wav(stack.enter_context(stream), any_depth) for stream in streams]
-            with staging.create(wav_path) as output:
-                outcome = _mix(wavs, output)
-        staging.write(vad_path, pair["vad"].encode())
-        staging.publish()
-    except (Unreadable, UnsafePath, transport.FetchError) as problem:
-        staging.discard()
-        staging.withdraw(wav_path, vad_path)
-        outcome = transport.describe_problem(problem)
-    yield {"corpus": corpus, "interaction_key": key, **outcome}
-
-
-def _mix(wavs: list[Wav], output: BinaryIO) -> Record:
-    """Interleave the takes block by block, padding the end of the shorter with silence."""
-    frames = max(resampled_length(wav, TARGET_RATE) for wav in wavs)
-    output.write(encode_header(TARGET_RATE, len(wavs), frames))
+        with open_takes(pair, any_depth) as wavs, create_unique(prefix) as (segment, output):
+            if mixed_length(wavs) != pair["frames"]:
+                raise transport.TransferFailed("a take has changed since it was measured")
+            squares = _write_samples(wavs, output, Share(pair["share"], pair["shares"]))
+    except PAIR_PROBLEMS as problem:
+        yield pair | transport.describe_problem(problem)
+    else:
+        yield pair | {"segment": segment, "squares": squares}
+
+
+def _join_segments(segments: Iterator[Record], staging: Staging) -> Iterator[Record]:
+    pair, *_ = segments = list(segments)
+
+    def copy_samples(output: BinaryIO) -> np.ndarray:
+        for segment in segments:
+            with transport.open_body(segment["segment"]) as stream:
+                output.writelines(transport.read_blocks(stream))
+        return np.sum([segment["squares"] for segment in segments], axis=0)
+
+    failure = next((segment for segment in segments if segment["problem"]), None)
+    try:
+        outcome = failure or _publish(pair, copy_samples, staging)
+    except UnsafePath as problem:
+        failure = transport.describe_problem(problem)
+    yield pair | (_give_up(pair, failure, staging) if failure else outcome)
+
+
+def _write_samples(wavs: list[Wav], output: BinaryIO, share: Share = Share()) -> np.ndarray:
+    """Interleave the takes block by block, and give each channel's sum of squared samples."""
     squares = np.zeros(len(wavs))
-    for blocks in zip(*(resampled_blocks(wav, TARGET_RATE, frames) for wav in wavs)):
-        samples = quantize(np.stack(blocks))
+    for samples in map(quantize, mixed_blocks(wavs, share)):
         squares += np.square(samples, dtype=float).sum(axis=1)
         output.write(samples.tobytes("F"))
+    return squares
+
+
+def _publish(pair: Record, write: Callable[[BinaryIO], np.ndarray], staging: Staging) -> Record:
+    frames = pair["frames"]
+    with staging.create(wav_path(pair)) as output:
+        output.write(encode_header(TARGET_RATE, 2, frames))
+        squares = write(output)
+    staging.write(_vad_path(pair), pair["vad"].encode())
+    staging.publish()
     levels = {f"rms_{n}": math.sqrt(total / frames) for n, total in enumerate(squares) if frames}
     return {"frames": frames, **levels}
+
+
+def _give_up(pair: Record, failure: Record, staging: Staging) -> Record:
+    staging.discard()
+    staging.withdraw(wav_path(pair), _vad_path(pair))
+    return failure | {"frames": None}
+
+
+def _vad_path(pair: Record) -> str:
+    return f"{pair['corpus']}vad/{pair['interaction_key']}.json"

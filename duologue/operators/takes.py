@@ -137,6 +137,12 @@ def with_speech(pairs: DataFrame) -> DataFrame:
     return pairs
 
 
+def speech_and_ids() -> list[Column]:
+    """For pairs ``with_speech``: their ``speech`` and their takes' ``ids``, each by channel."""
+    ids = F.array("take_0.file_id", "take_1.file_id")
+    return [F.array("speech_0", "speech_1").alias("speech"), ids.alias("ids")]
+
+
 def vad_document() -> Column:
     """Both channels' segments as the JSON text ``[channel][segment][start, end]``."""
     lists = (f"transform(segments_{n}, s -> array(s.start_s, s.end_s))" for n in (0, 1))
