@@ -5,38 +5,22 @@ A corpus is ``wavs/<interaction_key>.wav``, ``vad/<interaction_key>.json`` and `
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.joins import likely_matches
-from duologue.common.ordering import look_back, sorted_blocks
 from duologue.common.tasks import spread
-from duologue.common.workspace import materialize, materialize_as_table, qualify
+from duologue.common.workspace import materialize, materialize_as_table
 from duologue.functions import layout
 from duologue.operators import catalog, shards, stereo, takes
 from duologue.operators.interactions import INTERACTION
 from duologue.plans import cohort, ingest
+from duologue.plans.waves import WAVE_BYTES, Wave, batch_folder, run_waves
 from duologue.sinks.exports import write_reports
 from duologue.sinks.files import write_files
-from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources import stores
 from duologue.sources.metadata import Metadata, read_requests
 
-# Per batch: its latest attempt, and a fingerprint of its shards if that attempt finished it.
-_STATE = "corpus string, attempt string, contents bigint"
-
-
-class _Wave(NamedTuple):
-    """What came of mixing some batches."""
-
-    unsound_shards: DataFrame
-    interactions: DataFrame
-    outcomes: DataFrame
-
 
 def preprocess_pairs(
     store: DataFrame,
@@ -54,7 +38,7 @@ def preprocess_pairs(
     pairs, sidecars = found.where("takes = 2"), takes.read_sidecars(store)
     outcomes = materialize(stereo.write_pairs(pairs, store, sidecars, target, any_depth))
     stereo.write_channel_maps(outcomes, store.sparkSession.sql("SELECT '' AS corpus"), target)
-    _report(found, outcomes, report_dir)
+    report_pairs(found, outcomes, report_dir)
     return outcomes
 
 
@@ -74,49 +58,17 @@ def merge_voice_activity(store: DataFrame, target: str, report_dir: str) -> Data
 
 
 def shards_to_stereo(
-    tars: DataFrame, target: str, state_dir: str, report_dir: str, wave_bytes: int = 4 << 40
+    tars: DataFrame, target: str, state_dir: str, report_dir: str, wave_bytes: int = WAVE_BYTES
 ) -> DataFrame:
     """Write one stereo corpus per batch straight from its shards; return this run's outcomes.
 
-    Nothing is unpacked. Batches go in waves of about ``wave_bytes``, each large enough to fill
-    the cluster and each a range of paths, so that a scan skips the rest. After a wave,
-    ``state_dir`` records what went wrong and then its batches, which a restart skips unless their
-    shards have changed or a transfer failed. The reports cover the batches of earlier runs too.
+    Nothing is unpacked. Batches go in waves of about ``wave_bytes``, and a restart skips those that
+    ``state_dir`` records as finished. The reports cover the batches of earlier runs too.
     """
-    spark = tars.sparkSession
-    state = KeyedTable(spark, state_dir, ["corpus"])
-    findings_dir = f"{qualify(spark, state_dir)}/findings"
-    tars = tars.withColumn("corpus", _batch_folder("path"))
-    batches = tars.groupBy("corpus").agg(
-        F.expr("bit_xor(xxhash64(path, size_bytes, published_at)) AS contents"),
-        F.expr("zeroifnull(sum(size_bytes)) AS bytes"),
-        F.expr("min(path) AS first_path"),
-        F.expr("max(path) AS last_path"),
-    )
-    pending = batches.join(state.read(_STATE), ["corpus", "contents"], "left_anti")
-    pending = _assign_waves(materialize(pending), wave_bytes)
-    ranges = pending.groupBy("wave").agg(F.min("first_path"), F.max("last_path")).collect()
-
-    outcomes = []
-    for wave, first_path, last_path in sorted(ranges) or [(0, "", "")]:
-        corpora, attempt = pending.where(F.col("wave") == wave), F.lit(uuid.uuid4().hex)
-        shards_in_range = tars.where(F.col("path").between(first_path, last_path))
-        result = _mix_batches(shards_in_range, corpora, target)
-        findings = _findings(result).withColumn("attempt", attempt)
-        findings.write.parquet(findings_dir, mode="append")
-        interrupted = findings.where("can_retry").select("corpus", "can_retry").distinct()
-        state.upsert(
-            corpora.join(interrupted, "corpus", "left").select(
-                "corpus", attempt.alias("attempt"), F.expr("IF(can_retry, NULL, contents) contents")
-            )
-        )
-        outcomes.append(result.outcomes)
-
-    stored = spark.read.schema(findings.schema).parquet(findings_dir)
-    current = materialize(stored.join(state.read(), ["corpus", "attempt"], "left_semi"))
-    unsound = current.where("shard_path IS NOT NULL").select("shard_path", "problem", "can_retry")
-    _report(current, current.where("takes = 2"), report_dir, unsound_shards=unsound)
-    return reduce(DataFrame.union, outcomes)
+    outcomes, findings = run_waves(tars, state_dir, lambda *w: _mix_batches(*w, target), wave_bytes)
+    unsound = shards.unsound_shards(findings.where("shard_path IS NOT NULL"))
+    report_pairs(findings, findings.where("takes = 2"), report_dir, unsound_shards=unsound)
+    return outcomes
 
 
 def cohort_to_stereo(metadata: Metadata, source: stores.Source, folder: str) -> DataFrame:
@@ -152,33 +104,31 @@ def count_pairs(outcomes: DataFrame) -> DataFrame:
     return outcomes.selectExpr("count(*) AS found", "count_if(problem IS NULL) AS written")
 
 
-def _batch_folder(shard_path: str) -> Column:
-    return F.regexp_extract(shard_path, "(?s)^.*/", 0)
-
-
-def _assign_waves(batches: DataFrame, wave_bytes: int) -> DataFrame:
-    """Number each batch's ``wave`` by the bytes of all batches whose paths come before it."""
-    if batches.selectExpr("zeroifnull(sum(bytes))").first()[0] <= wave_bytes:
-        return batches.withColumn("wave", F.lit(0))
-    ordered = sorted_blocks(batches, ["first_path"]).withColumn("all", F.lit(0))
-    summed = look_back(ordered, ["all"], "_block", ["_serial"], sums={"before": F.col("bytes")})
-    return materialize(summed.selectExpr(*batches.columns, f"before DIV {wave_bytes} AS wave"))
+def report_pairs(found: DataFrame, outcomes: DataFrame, report_dir: str, **more: DataFrame) -> None:
+    """List the interactions that are no pair and the pairs that failed, and count the pairs."""
+    write_reports(
+        report_dir,
+        skipped_interactions=found.where("takes != 2").select(*stereo.PAIR, "takes"),
+        failed_pairs=outcomes.where("problem IS NOT NULL").select(*stereo.PAIR, "problem"),
+        pair_counts=count_pairs(outcomes),
+        **more,
+    )
 
 
-def _findings(wave: _Wave) -> DataFrame:
+def _findings(index: DataFrame, found: DataFrame, outcomes: DataFrame) -> DataFrame:
     """All that the reports need: a row per pair, per skipped interaction and per unsound shard."""
-    pairs = wave.outcomes.selectExpr(*stereo.PAIR, "2L AS takes", "problem", "can_retry")
-    skipped = wave.interactions.where("takes != 2").select(*stereo.PAIR, "takes")
-    unsound = wave.unsound_shards.withColumn("corpus", _batch_folder("shard_path"))
+    pairs = outcomes.selectExpr(*stereo.PAIR, "2L AS takes", "problem", "can_retry")
+    skipped = found.where("takes != 2").select(*stereo.PAIR, "takes")
+    unsound = shards.unsound_shards(index).withColumn("corpus", batch_folder("shard_path"))
     return pairs.unionByName(skipped, True).unionByName(unsound, True)
 
 
-def _mix_batches(tars: DataFrame, corpora: DataFrame, target: str) -> _Wave:
+def _mix_batches(tars: DataFrame, corpora: DataFrame, target: str) -> Wave:
     tars = likely_matches(tars, corpora, ["corpus"])
 
     def members(extension: str) -> DataFrame:
         loaded = shards.member_store(tars, loaded=[extension])
-        return loaded.withColumn("corpus", _batch_folder("shard_path"))
+        return loaded.withColumn("corpus", batch_folder("shard_path"))
 
     # A first pass lists the members and parses the sidecars; it keeps none of their bytes.
     index = takes.parse_sidecars(members("json")).join(corpora, "corpus", "left_semi")
@@ -192,14 +142,4 @@ def _mix_batches(tars: DataFrame, corpora: DataFrame, target: str) -> _Wave:
         outcomes = outcomes.join(homes, f"path_{n}")
     outcomes = materialize(outcomes)
     stereo.write_channel_maps(outcomes, corpora, target)
-    return _Wave(shards.unsound_shards(index), found, outcomes)
-
-
-def _report(found: DataFrame, outcomes: DataFrame, report_dir: str, **more: DataFrame) -> None:
-    write_reports(
-        report_dir,
-        skipped_interactions=found.where("takes != 2").select(*stereo.PAIR, "takes"),
-        failed_pairs=outcomes.where("problem IS NOT NULL").select(*stereo.PAIR, "problem"),
-        pair_counts=count_pairs(outcomes),
-        **more,
-    )
+    return Wave(outcomes, _findings(index, found, outcomes))

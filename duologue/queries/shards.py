@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duologue.operators import audits, shards
-from duologue.plans import decoding
+from duologue.plans import decoding, repacking
 from duologue.plans import shards as jobs
 from duologue.queries.inputs import new_folders, read_entries
 from duologue.sources.tables import read_table
@@ -85,6 +85,12 @@ def shards_to_decoded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.read_decoded(spark, table)
 
 
+def repack_shards_by_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repack every batch into shards of 250 kB that hold whole interactions, and list them."""
+    folders = new_folders(spark, "shards", "state", "reports")
+    return repacking.repack_shards(_tars(spark, data_dir), *folders, shard_bytes=250_000).results
+
+
 def _ingest(
     spark: SparkSession, data_dir: str, wanted: DataFrame, extract: bool = True
 ) -> DataFrame:
