@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duologue.operators.stereo import CHANNEL_MAP
-from duologue.plans import stereo
+from duologue.plans import cleaning, stereo
 from duologue.queries.inputs import new_folders
 from duologue.sources.metadata import read_metadata_tables
 from duologue.sources.tables import read_table
@@ -35,6 +35,13 @@ def merged_vad(spark: SparkSession, data_dir: str) -> DataFrame:
     return stereo.merge_voice_activity(files, *new_folders(spark, "stereo", "reports"))
 
 
+def remove_speaker_bleed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each local pair as stereo without the partner's leak, and give its cleaned values."""
+    files, folders = read_table(spark, data_dir, "local_files"), ("stereo", "reports")
+    _, blocks = cleaning.remove_bleed(files, *new_folders(spark, *folders), samples=True)
+    return blocks
+
+
 def shards_to_stereo_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stereo corpus for each batch of shards without unpacking it."""
     tars = read_table(spark, data_dir, "shard_archives")

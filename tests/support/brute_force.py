@@ -398,16 +398,7 @@ def stereo_levels(corpus):
 def speaker_bleed(corpus):
     for pair in plain.pairs(files(corpus, "local_files")):
         for channel, audio in enumerate(pair.audio if pair.is_writable else []):
-            times = np.arange(len(audio.mono)) * 1000 // audio.rate
-            active = np.zeros((2, len(times)), bool)
-            for side, segments in enumerate(pair.segments):
-                spans = (
-                    plain.span(s["start"], s["end"])
-                    for s in segments
-                    if s.get("is_speech") is not False
-                )
-                for start, end in filter(None, spans):
-                    active[side] |= (start <= times) & (times < end)
+            active = pair.activity(np.arange(len(audio.mono)) * 1000 // audio.rate)
             own = audio.mono[active[channel] & ~active[1 - channel]]
             partner = audio.mono[active[1 - channel] & ~active[channel]]
             yield {

@@ -188,6 +188,14 @@ class Pair(NamedTuple):
     def is_writable(self) -> bool:
         return all(self.audio) and None not in self.segments
 
+    def activity(self, times_ms: np.ndarray) -> np.ndarray:
+        active = np.zeros((2, len(times_ms)), bool)
+        for side, items in enumerate(self.segments):
+            spans = (span(s["start"], s["end"]) for s in items if s.get("is_speech") is not False)
+            for start, end in filter(None, spans):
+                active[side] |= (start <= times_ms) & (times_ms < end)
+        return active
+
     @property
     def stereo(self) -> np.ndarray:
         signals = [resample(audio) for audio in self.audio]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from bisect import bisect_left, bisect_right
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -105,6 +108,54 @@ def test_ingest_sample(run, corpus):
         assert row["candidates"] == len(ids)
 
 
+def test_repack_shards_by_interaction(run, corpus):
+    expected = {}
+    for path, content in sorted(brute_force.files(corpus, "shard_archives").items()):
+        for name, data in sorted((plain.read_tar(content) or {}).items()):
+            batch, member = path.rpartition("/")[0], name.rpartition("/")[2]
+            if plain.VALID_ID.match(member) and re.fullmatch(r"[^.]*\.(wav|mp4|json|npz)", member):
+                copy = member.split("_P")[0], path, len(data), hashlib.sha256(data).hexdigest()
+                expected.setdefault((batch, member), copy)
+    rows = sorted(run("repack_shards_by_interaction"), key=lambda row: row["member_pos"])
+    named = "batch_path", "member", "interaction_key", "source_shard", "member_bytes", "sha256"
+    described = [tuple(row[name] for name in named) for row in rows]
+    assert sorted(described) == sorted((*key, *copy) for key, copy in expected.items())
+
+    for members in group(rows, lambda row: row["batch_path"]).values():
+        by_shard = group(members, lambda row: row["archive_idx"])
+        shards = [by_shard[number] for number in range(len(by_shard))]
+        sizes = [sum(row["member_bytes"] for row in shard) for shard in shards]
+        assert all(a + b > 250_000 for a, b in pairwise(sizes))
+        for unit in (lambda row: row["interaction_key"], lambda row: row["member"].split(".")[0]):
+            runs = [name for shard in shards for name, _ in groupby(shard, unit)]
+            assert len(runs) == len(set(runs))
+        for shard, size in zip(shards, sizes):
+            assert [row["member_pos"] for row in shard] == list(range(len(shard)))
+            assert size <= 250_000 or len({row["interaction_key"] for row in shard}) == 1
+
+
+def test_remove_speaker_bleed(run, corpus):
+    rows = sorted(run("remove_speaker_bleed"), key=lambda row: row["block_idx"])
+    channels, halved, spared = group(rows, lambda r: (r["interaction_key"], r["channel"])), [], []
+    for pair in plain.pairs(brute_force.files(corpus, "local_files")):
+        for n, before in enumerate(pair.stereo if pair.is_writable else []):
+            blocks, starts = channels.pop((pair.key, n), []), range(0, len(before), 16_000)
+            assert [(row["block_idx"], row["file_id"], row["frames"]) for row in blocks] == [
+                (at // 16_000, plain.stem(pair.paths[n]), len(before[at : at + 16_000]))
+                for at in starts
+            ]
+            after = np.array([value for row in blocks for value in row["samples"]])
+            assert after.shape == before.shape and np.isfinite(after).all()
+            active = pair.activity(np.arange(len(before)) // 16)
+            own, partner = active[n] & ~active[1 - n], active[1 - n] & ~active[n]
+            if partner.any() and (level := plain.rms(before[own])):
+                spared.append(plain.rms((after - before)[own]) <= 0.2 * level)
+                if (leak := plain.rms(before[partner])) > 0.05 * level:
+                    halved.append(plain.rms(after[partner]) <= leak / 2)
+    assert not channels and all(spared)
+    assert len(halved) < 10 or np.mean(halved) >= 0.6
+
+
 def test_approx_corpus_counts(run, corpus):
     objects = term(corpus, "served")
     groups = group(objects, lambda item: item.object_group) | group(objects, lambda _: "all")
