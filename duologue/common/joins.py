@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.tasks import spread
 from duologue.common.workspace import materialize_as_table
 
 BROADCAST_SETTING = "spark.duologue.broadcastBytes"
@@ -23,6 +24,7 @@ DEFAULT_FILTER_WORDS = 1 << 20
 # A group is hot above this fraction of all rows, so there are fewer hot groups than this number.
 _HOT_GROUPS = 10_000
 _SMALLEST_HOT_GROUP = 64
+_TILE_ROWS = 128
 
 
 def fits_broadcast(selection: DataFrame) -> bool:
@@ -93,6 +95,29 @@ def join_groups(
     return joined.unionByName(flagged.where("NOT _likely"), True).drop("_likely")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join materialized rows, although a key may have very many on both sides.
+
+    The matches of such a key are cut into tiles of about a hundred rows by a hundred, which any
+    tasks work on. A row is copied once per tile that it is in, and so those of other keys never.
+    """
+    keys = list(keys)
+    rows, columns = (
+        side.groupBy(keys).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(name))
+        for side, name in ((left, "_rows"), (right, "_columns"))
+    )
+    hot = lookup_side(materialize_as_table(rows.join(columns, keys).where("_rows * _columns > 1")))
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.zeroifnull(F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+        everywhere = F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))")
+        tiled = side.join(hot, keys, "left").withColumn(own, place).withColumn(other, everywhere)
+        return spread(tiled.drop("_rows", "_columns"), *keys, "_row", "_column")
+
+    sides = in_tiles(left, "_row", "_column"), in_tiles(right, "_column", "_row").hint("merge")
+    return DataFrame.join(*sides, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def _salted_join(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], ways: Column, spread_by: Column | str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import join_in_tiles
 from duologue.common.workspace import materialize, materialize_as_table
 from duologue.functions.keys import interaction_of, is_valid_key, key_field, session_of
 
@@ -30,20 +31,19 @@ def audit_prompts(transcripts: DataFrame, prompts: DataFrame, entries: DataFrame
     said = lines.select("interaction_key", _words("text")).distinct()
     said = materialize_as_table(said.join(weights, "word"))
 
-    own = lines.select("interaction_key").distinct().select(
-        "interaction_key",
-        session_of("interaction_key").alias("session_key"),
-        key_field("interaction_key", "interaction_id", "interaction").alias("own_prompt"),
-    )
-    # A prompt that is not known scores 0 and cannot win, so a session has few rivals.
-    rivals = entries.selectExpr("session_key", "interaction_id AS prompt").join(known, "prompt")
-    candidates = own.join(rivals.distinct(), "session_key").where("prompt != own_prompt")
-    candidates = materialize(candidates.unionByName(own.withColumn("prompt", F.col("own_prompt"))))
+    own = lines.select("interaction_key").distinct().withColumns(_session_and_prompt())
+    # A rival without a weighted word in common scores 0 and cannot win, so it is never looked at.
+    rivals = entries.selectExpr("session_key", "interaction_id AS prompt").distinct()
+    postings = rivals.join(own, "session_key", "left_semi").join(asked, "prompt")
+    telling = said.where("square > 0").withColumns(_session_and_prompt())
+    in_common = join_in_tiles(telling, materialize_as_table(postings), ["session_key", "word"])
+    with_own = telling.withColumn("prompt", F.col("own_prompt")).join(asked, ["prompt", "word"])
+    always = own.withColumns({"prompt": F.col("own_prompt"), "square": F.lit(0.0)})
+    shared = in_common.where("prompt != own_prompt").unionByName(with_own).unionByName(always, True)
 
     pair = ["interaction_key", "prompt"]
-    shared = candidates.join(asked, "prompt").join(said, ["interaction_key", "word"])
     scores = materialize(
-        candidates.join(_sum_squares(shared, pair, "shared"), pair, "left")
+        _sum_squares(shared, [*pair, "own_prompt"], "shared")
         .join(_sum_squares(said, pair[:1], "said"), "interaction_key", "left")
         .join(_sum_squares(asked.join(weights, "word"), pair[1:], "asked"), "prompt", "left")
         .selectExpr(
@@ -70,6 +70,13 @@ def audit_prompts(transcripts: DataFrame, prompts: DataFrame, entries: DataFrame
     )
 
 
+def _session_and_prompt() -> dict[str, Column]:
+    return {
+        "session_key": session_of("interaction_key"),
+        "own_prompt": key_field("interaction_key", "interaction_id", "interaction"),
+    }
+
+
 def _words(text: str) -> Column:
     """Each distinct ``word``: a run of letters, marks and digits, lower-cased and in NFC."""
 
@@ -77,7 +84,11 @@ def _words(text: str) -> Column:
     def composed(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFC")
 
-    normalized = composed(F.lower(F.coalesce(text, F.lit(""))))
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    # ASCII is in NFC as it is, so such a text stays in the JVM.
+    is_ascii = F.octet_length(lowered) == F.length(lowered)
+    others = composed(F.when(is_ascii, "").otherwise(lowered))
+    normalized = F.when(is_ascii, lowered).otherwise(others)
     words = F.regexp_extract_all(normalized, F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
     return F.explode(F.array_distinct(words)).alias("word")
 

@@ -2,30 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
+import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duologue.codecs import Unreadable, arrays
 from duologue.codecs.resampling import resampled_blocks, resampled_length
 from duologue.codecs.wav import Wav
+from duologue.common.filesystem import resolve
 from duologue.common.joins import likely_matches
-from duologue.common.tasks import Record, map_rows, spread
-from duologue.common.workspace import materialize, materialize_as_table
-from duologue.functions import layout
-from duologue.functions.aggregates import value_where
+from duologue.common.staging import Staging
+from duologue.common.tasks import Record, map_rows, write_rows
+from duologue.common.workspace import materialize, qualify
 from duologue.functions.registry import FRAMES_PER_SECOND
 from duologue.functions.spans import is_covered
-from duologue.operators import takes
+from duologue.operators import stereo, takes
 from duologue.operators.audio import SILENCE_FLOOR
 from duologue.operators.media import RECORDED_RATE
 from duologue.sinks.exports import write_reports
-from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources import stores, transport
 
-FRAME = ["interaction_key", "channel", "frame_idx"]
 FRAME_SAMPLES = RECORDED_RATE // FRAMES_PER_SECOND
 
 # The columns that come from tensors, each with its group and feature.
@@ -35,128 +42,148 @@ TENSOR_COLUMNS = {
     "right_hand_pose": ("smplh", "right_hand_pose"),
     "fau_values": ("movement", "FAUValue"),
 }
+FRAME_COLUMNS = (
+    "interaction_key string, channel int, frame_idx int, file_id string, level_db double, "
+    f"speaking boolean, {' array<float>, '.join(TENSOR_COLUMNS)} array<float>, audio array<float>"
+)
+
+_USED_TENSORS = {
+    f"{group}:{name}"
+    for group, feature in TENSOR_COLUMNS.values()
+    for name in (feature, "is_valid")
+}
+_SLIM = "corpus string, interaction_key string, path string, used binary, problem string"
+_PAIR_FILE = r"^pair-[0-9a-f]{32}\.parquet\z"
+_BLOCKS_PER_ROW_GROUP = 32
 
 
 def align_pairs(store: DataFrame, target: str, report_dir: str) -> DataFrame:
-    """Replace the keyed table ``target`` with one row per pair, channel and frame, and return it.
+    """Replace the Parquet table ``target`` with one row per pair, channel and frame; return it.
 
     Both takes are made mono at 48 kHz and padded with silence to the same whole number of frames.
     A row has its 1600 ``audio`` samples, their ``level_db``, whether the person is ``speaking``,
     and the ``TENSOR_COLUMNS``, which are null where they are absent or marked as not valid. Pairs
     with a bad sidecar or an unreadable take are left out and reported.
+
+    Each pair is one file, which a rerun replaces, or withdraws if the pair is left out then.
     """
-    found = materialize(takes.count_takes(store))
+    spark, store = store.sparkSession, store.withColumn("corpus", F.lit(""))
+    filesystem, folder = resolve(qualify(spark, target))
+    filesystem.create_dir(folder)
+    found = materialize(takes.count_takes(store, ["corpus"]))
     pairs = takes.with_segments(found.where("takes = 2"), takes.read_sidecars(store))
-    fields = {"file_id": "take_{own}.file_id", "path": "take_{own}.path", "speech": "speech_{own}"}
-    channels = takes.channels(takes.with_speech(pairs), FRAME[0], "has_bad_sidecar", **fields)
-    channels = materialize(channels.withColumn("stem", layout.without_extension("path")))
-
-    files = store.where(layout.has_extension("path", "wav", "npz"))
-    files = files.withColumn("stem", layout.without_extension("path"))
-    files = likely_matches(files, channels, ["stem"])
-    schema = "path string, stem string, frames int, problem string"
-    checked = materialize_as_table(map_rows(stores.bodies(files, "path", "stem"), _check, schema))
-    outcomes = materialize(
-        channels.join(checked, "path")
-        .groupBy("interaction_key")
-        .agg(
-            F.expr("max(frames) AS frames"),
-            F.expr("max(IF(has_bad_sidecar, 'bad sidecar', problem)) AS problem"),
-        )
-    )
-    bad_tensors = checked.where("endswith(path, '.npz') AND problem IS NOT NULL")
+    pairs = materialize(takes.with_speech(pairs))
+    outcomes = materialize(write_frames(pairs, store, target))
+
+    written = outcomes.where("problem IS NULL").select("path")
+    files = stores.file_tree(spark, target).where(F.col("path").rlike(_PAIR_FILE))
+    stale = files.select("path").join(written, "path", "left_anti")
+    materialize(write_rows(stale, target, _withdraw, "path string"))
     write_reports(
         report_dir,
         skipped_interactions=found.where("takes != 2").select("interaction_key", "takes"),
-        failed_pairs=outcomes.where("problem IS NOT NULL").drop("frames"),
-        unreadable_tensors=bad_tensors.join(channels, "stem", "semi").select("path", "problem"),
-    )
-    ready = channels.join(outcomes.where("problem IS NULL"), "interaction_key")
-    return KeyedTable(store.sparkSession, target, FRAME).replace(_frames(ready, files))
-
-
-def _frames(channels: DataFrame, files: DataFrame) -> DataFrame:
-    """Bring each take's two files together, decode them in blocks, and cut these in the JVM."""
-    kinds = (value_where("body", f"endswith(path, '.{e}')").alias(e) for e in ("wav", "npz"))
-    bodies = spread(files.select("stem", "path", stores.body(files)), "stem")
-    rows = spread(channels, "stem").join(bodies.groupBy("stem").agg(*kinds).hint("merge"), "stem")
-    tensor = "struct<width: int, flat: array<float>, valid: array<boolean>>"
-    schema = (
-        "interaction_key string, channel int, file_id string, first int, level_db array<double>, "
-        "speaking array<boolean>, audio array<float>, "
-    ) + ", ".join(f"{name} {tensor}" for name in TENSOR_COLUMNS)
-    cut = "IF(get({0}.valid, n), slice({0}.flat, n * {0}.width + 1, {0}.width), NULL) AS {0}"
-    return (
-        map_rows(rows, _blocks, schema)
-        .selectExpr("*", "posexplode(level_db) AS (n, level)")
-        .selectExpr(
-            "interaction_key",
-            "channel",
-            "first + n AS frame_idx",
-            "file_id",
-            "level AS level_db",
-            "speaking[n] AS speaking",
-            *map(cut.format, TENSOR_COLUMNS),
-            f"slice(audio, n * {FRAME_SAMPLES} + 1, {FRAME_SAMPLES}) AS audio",
-        )
+        failed_pairs=outcomes.where("problem IS NOT NULL").select("interaction_key", "problem"),
+        unreadable_tensors=outcomes.selectExpr("inline(unreadable)"),
     )
+    return read_frames(spark, target)
+
+
+def read_frames(spark: SparkSession, location: str) -> DataFrame:
+    """The table that ``align_pairs`` has written."""
+    return spark.read.schema(FRAME_COLUMNS).parquet(qualify(spark, location))
+
 
+def write_frames(pairs: DataFrame, store: DataFrame, target: str) -> DataFrame:
+    """The lazy step that writes each pair's file. Unused tensors are dropped at the scan."""
+    wanted = takes.channels(pairs.where("NOT has_bad_sidecar"), take="take_{own}.path")
+    wanted = wanted.select(takes.beside("take", "npz").alias("path"))
+    archives = likely_matches(takes.take_files(store, "npz"), wanted, ["path"])
+    slim = map_rows(stores.bodies(archives, *stereo.PAIR, "path"), _slim, _SLIM)
+    rows = stereo.with_takes(pairs, store, *takes.speech_and_ids(), others=slim)
+    write = partial(_write_pair, schema=to_arrow_schema(StructType.fromDDL(FRAME_COLUMNS)))
+    unreadable = "unreadable array<struct<path: string, problem: string>>"
+    outcome = f"interaction_key string, path string, problem string, {unreadable}"
+    return write_rows(rows, target, write, outcome, stereo.PAIR)
 
-def _check(file: Record) -> Iterator[Record]:
+
+def _slim(archive: Record) -> Iterator[Record]:
+    """An NPZ file of only the tensors ``used``. One bad tensor makes the whole file unreadable."""
     try:
-        with transport.open_listed(file.pop("body")) as stream:
+        with transport.open_listed(archive.pop("body")) as stream:
             if stream is None:
                 raise Unreadable("no content")
-            if file["path"].endswith(".wav"):
-                samples = resampled_length(Wav(stream, any_depth=True), RECORDED_RATE)
-                file["frames"] = -(-samples // FRAME_SAMPLES)
-            else:
-                file["frames"] = max((len(t) for _, t in arrays.decode_npz(stream)), default=0)
+            tensors = arrays.decode_npz(stream)
+            used = {key: np.ascontiguousarray(t) for key, t in tensors if key in _USED_TENSORS}
     except Unreadable as error:
-        file["problem"] = str(error)
-    yield file
-
-
-def _blocks(take: Record) -> Iterator[Record]:
-    tensors, first = _load_tensors(take["npz"]), 0
-    with transport.open_body(take["wav"]) as stream:
-        wav = Wav(stream, any_depth=True)
-        for signal in resampled_blocks(wav, RECORDED_RATE, take["frames"] * FRAME_SAMPLES):
-            power = np.square(signal).reshape(-1, FRAME_SAMPLES).mean(axis=1)
-            stop = first + len(power)
-            moments = np.arange(first, stop) * 1000 // FRAMES_PER_SECOND
-            yield {
-                **{name: take[name] for name in ("interaction_key", "channel", "file_id")},
-                **{name: _cut(tensors, *key, first, stop) for name, key in TENSOR_COLUMNS.items()},
-                "first": first,
-                "level_db": 10 * np.log10(power + SILENCE_FLOOR),
-                "speaking": is_covered(moments, *take["speech"]),
-                "audio": signal.astype(np.float32),
-            }
-            first = stop
-
-
-def _load_tensors(body: transport.Body) -> dict[str, np.ndarray]:
-    used = {
-        f"{group}:{name}"
-        for group, feature in TENSOR_COLUMNS.values()
-        for name in (feature, "is_valid")
+        yield archive | {"problem": str(error)}
+    else:
+        yield archive | {"used": arrays.encode_npz(used)}
+
+
+def _write_pair(rows: Iterator[Record], staging: Staging, schema: pa.Schema) -> Iterator[Record]:
+    files = {row["path"]: row for row in rows}
+    pair = stereo.gather_pair(files.values())
+    key = pair["interaction_key"]
+    archives = [files.get(path.removesuffix("wav") + "npz", {}) for path in pair["paths"]]
+    outcome = {
+        "interaction_key": key,
+        "path": f"pair-{hashlib.sha256(key.encode()).hexdigest()[:32]}.parquet",
+        "unreadable": [archive for archive in archives if archive.get("problem")],
     }
-    with transport.open_listed(body) as stream:
-        try:
-            return {key: t for key, t in arrays.decode_npz(stream) if key in used} if stream else {}
-        except Unreadable:
-            return {}
-
-
-def _cut(
-    tensors: dict[str, np.ndarray], group: str, feature: str, first: int, stop: int
-) -> Record | None:
-    values = tensors.get(f"{group}:{feature}", np.zeros(0))[first:stop]
-    if not len(values):
-        return None
-    flags = tensors.get(f"{group}:is_valid", np.zeros(0))[first : first + len(values)]
-    valid = np.ones(len(values), bool)
-    valid[: len(flags)] = flags.all(axis=tuple(range(1, flags.ndim)))
+    used = [archive.get("used") for archive in archives]
+    try:
+        with (
+            stereo.open_takes(pair, any_depth=True) as wavs,
+            staging.create(outcome["path"]) as file,
+            pq.ParquetWriter(file, schema, use_dictionary=["interaction_key", "file_id"]) as writer,
+        ):
+            blocks = (b for n in (0, 1) for b in _blocks(pair, wavs, n, used[n], schema))
+            for group in batched(blocks, _BLOCKS_PER_ROW_GROUP):
+                writer.write_table(pa.Table.from_batches(group))
+        staging.publish()
+    except stereo.PAIR_PROBLEMS as problem:
+        outcome["problem"] = str(problem)
+    yield outcome
+
+
+def _blocks(
+    pair: Record, wavs: list[Wav], channel: int, used: bytes | None, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    tensors, first = dict(arrays.decode_npz(io.BytesIO(used))) if used else {}, 0
+    longest = max(resampled_length(wav, RECORDED_RATE) for wav in wavs)
+    padded = -(-longest // FRAME_SAMPLES) * FRAME_SAMPLES
+    for signal in resampled_blocks(wavs[channel], RECORDED_RATE, padded):
+        frames = signal.reshape(-1, FRAME_SAMPLES)
+        numbers, first = first + np.arange(len(frames)), first + len(frames)
+        columns = {
+            "interaction_key": [pair["interaction_key"]] * len(frames),
+            "channel": [channel] * len(frames),
+            "frame_idx": numbers,
+            "file_id": [pair["ids"][channel]] * len(frames),
+            "level_db": 10 * np.log10(np.square(frames).mean(axis=1) + SILENCE_FLOOR),
+            "speaking": is_covered(numbers * 1000 // FRAMES_PER_SECOND, *pair["speech"][channel]),
+            **{name: _cut(tensors, *key, numbers) for name, key in TENSOR_COLUMNS.items()},
+            "audio": _as_lists(frames, np.ones(len(frames), bool)),
+        }
+        yield pa.record_batch(columns, schema=schema)
+
+
+def _cut(tensors: dict[str, np.ndarray], group: str, feature: str, frames: np.ndarray) -> pa.Array:
+    values = tensors.get(f"{group}:{feature}", np.zeros(0))
+    flags = tensors.get(f"{group}:is_valid", np.zeros(0))[frames[0] : frames[-1] + 1]
+    is_given = frames < len(values)
+    is_given[: len(flags)] &= flags.all(axis=tuple(range(1, flags.ndim)))
+    return _as_lists(values[frames[is_given]], is_given)
+
+
+def _as_lists(values: np.ndarray, is_given: np.ndarray) -> pa.Array:
+    """The flattened ``values`` in single precision for the rows that have some, and else null."""
     with np.errstate(over="ignore"):
-        return {"width": values[0].size, "flat": values.astype(np.float32).ravel(), "valid": valid}
+        flat = values.astype(np.float32).ravel()
+    offsets = np.append(0, is_given.cumsum()) * math.prod(values.shape[1:])
+    return pa.ListArray.from_arrays(offsets, flat, mask=pa.array(~is_given))
+
+
+def _withdraw(file: Record, staging: Staging) -> Iterator[Record]:
+    staging.withdraw(file["path"])
+    yield file

@@ -24,7 +24,7 @@ def stream_pair_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = new_folders(spark, "output", "checkpoint")
     files = stream_table(spark, data_dir, "local_files")
     arrivals.match_arriving_takes(files, output, checkpoint).awaitTermination()
-    return spark.read.parquet(output)
+    return KeyedTable(spark, output, arrivals.MATCH).read()
 
 
 def stream_recording_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from duologue.common.joins import join_in_tiles
+from duologue.common.ordering import first_rows
+from duologue.common.workspace import materialize_as_table
 from duologue.functions import layout
 from duologue.functions.keys import is_valid_key
 from duologue.operators.shards import extract_shards
 from duologue.operators.takes import take_files
+from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources import stores
-from duologue.streaming.outputs import append_rows
+from duologue.streaming.outputs import append_rows, for_each_batch
+
+MATCH = ["first_path", "second_path"]
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -48,44 +54,62 @@ def match_arriving_takes(
     checkpoint: str,
     interval: str | None = None,
     max_wait_seconds: int = 24 * 3600,
-    salts: int = 8,
 ) -> StreamingQuery:
-    """Log every two takes of one interaction with different stems that landed close in time.
+    """Add every two takes of one interaction with different stems that landed close in time.
 
-    There is no watermark, because a file may be reported long after it was written. A take first
-    meets the distinct later stems of its own and the neighbouring periods of time, and only then
-    their files, so copies of one stem are never compared with each other. The takes of one
-    interaction are dealt over ``salts`` keys, a number that must not change across restarts.
+    ``output`` is a keyed table with the keys ``MATCH``. A file may be reported long after it was
+    written, so every take is kept, once, in the table ``takes`` inside it. A batch pairs only its
+    new takes with the kept ones, and replaying it changes no row.
     """
     limit = max_wait_seconds * _MICROS_PER_SECOND
     takes = take_files(files, "wav").selectExpr(
-        "interaction_key",
-        "file_id AS stem",
-        f"floor(unix_micros(modified_at) / {limit}) AS period",
-        "struct(path, unix_micros(modified_at) AS landed) AS take",
+        "path", "interaction_key", "file_id AS stem", "unix_micros(modified_at) AS landed"
+    )
+
+    def match(batch: DataFrame) -> None:
+        kept = KeyedTable(batch.sparkSession, f"{output}/takes", ["path"])
+        new = kept.upsert(first_rows(batch, ["path"], [F.desc("landed")]))
+        KeyedTable(batch.sparkSession, output, MATCH).upsert(_matches(new, kept.read(), limit))
+
+    return for_each_batch(takes, match, checkpoint, interval)
+
+
+def _matches(new: DataFrame, kept: DataFrame, limit: int) -> DataFrame:
+    """The matches of new takes with kept ones, which include the new.
+
+    A take first meets the distinct other stems of its own and the neighbouring periods of time, and
+    only then their files, so copies of one stem are never compared with each other.
+    """
+    period = f"floor(landed / {limit})"
+    is_new = new.selectExpr("path", "true AS is_new")
+    others = kept.join(new.select("interaction_key").distinct(), "interaction_key")
+    others = materialize_as_table(
+        others.join(is_new, "path", "left").selectExpr(
+            "interaction_key",
+            f"{period} AS period",
+            "stem",
+            "is_new IS NOT NULL AS is_new",
+            "(stem, path, landed) AS other",
+        )
     )
-    firsts = takes.selectExpr(
+    seeking = new.selectExpr(
         "interaction_key",
-        "stem AS first_stem",
-        "explode(array(period - 1, period, period + 1)) AS period",
-        f"int(pmod(xxhash64(take.path), {salts})) AS salt",
-        "take AS first",
+        f"explode(sequence({period} - 1, {period} + 1)) AS period",
+        "(stem, path, landed) AS own",
     )
-    stem = ["interaction_key", "stem", "period", "salt"]
-    every_salt = F.expr(f"explode(sequence(0, {salts - 1}))")
-    stems = takes.drop("take").dropDuplicates().withColumn("salt", every_salt)
-    seconds = takes.withColumnRenamed("take", "second").withColumn("salt", every_salt)
-    matches = (
-        firsts.join(stems, ["interaction_key", "period", "salt"])
-        .where("first_stem < stem")
-        .join(seconds, stem)
-        .where(f"abs(first.landed - second.landed) <= {limit}")
+    stems = others.drop("other").distinct()
+    met = join_in_tiles(seeking, stems, ["interaction_key", "period"])
+    # Two new takes would find each other, so the one with the lower stem speaks for both.
+    met = materialize_as_table(met.where("own.stem < stem OR own.stem > stem AND NOT is_new"))
+    wait = "abs(own.landed - other.landed)"
+    return (
+        join_in_tiles(met, others, stems.columns)
+        .where(f"{wait} <= {limit}")
         .selectExpr(
             "interaction_key",
-            "first.path AS first_path",
-            "second.path AS second_path",
-            "timestamp_micros(greatest(first.landed, second.landed)) AS ready_at",
-            f"abs(first.landed - second.landed) DIV {_MICROS_PER_SECOND} AS wait_seconds",
+            "least(own, other).path AS first_path",
+            "greatest(own, other).path AS second_path",
+            "timestamp_micros(greatest(own.landed, other.landed)) AS ready_at",
+            f"{wait} DIV {_MICROS_PER_SECOND} AS wait_seconds",
         )
     )
-    return append_rows(matches, output, checkpoint, interval)

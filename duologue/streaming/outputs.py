@@ -1,4 +1,4 @@
-"""The two ways in which a stream keeps a table. Both survive restarts and replayed batches.
+"""The ways in which a stream keeps a table. All survive restarts and replayed batches.
 
 Each function starts a query. Without an ``interval`` such as ``"1 minute"``, the query works off
 what has arrived and ends, which suits a scheduled job.
@@ -6,7 +6,7 @@ what has arrived and ends, which suits a scheduled job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +40,14 @@ def keep_current(
     return _start(aggregates.sparkSession, writer, checkpoint, interval)
 
 
+def for_each_batch(
+    rows: DataFrame, job: Callable[[DataFrame], None], checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Give each batch of new rows to a job, which must do no harm if it gets one again."""
+    writer = rows.writeStream.foreachBatch(lambda batch, _: job(batch))
+    return _start(rows.sparkSession, writer, checkpoint, interval)
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

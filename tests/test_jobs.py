@@ -437,9 +437,11 @@ def test_pairs_are_aligned_across_blocks_and_a_rerun_replaces_them(spark, run, s
     tensors = npz({"smplh:body_pose": pose, "smplh:is_valid": np.arange(101) != 100})
     files = {f"{LEFT}.wav": deep_wav(signal, "f4"), f"{LEFT}.npz": tensors, f"{RIGHT}.npz": b"cut"}
     write_tree(site / "tree", files | {f"{RIGHT}.wav": AUDIO[RIGHT]})
-    for _ in range(2):
+    for partner in (AUDIO[BROKEN], b"damaged"):
+        write_tree(site / "tree", {f"{BROKEN}.wav": AUDIO[BROKEN], f"{BROKEN}2.wav": partner})
         assert run("align-frames --input tree --output frames --reports reports") == 0
-    table = KeyedTable(spark, "frames", frames.FRAME).read()
+    assert sorted(path.startswith("withdrawn/") for path in read_tree(site / "frames")) == [0, 1]
+    table = frames.read_frames(spark, "frames")
     left = table.where("channel = 0")
     numbers, poses, sound = zip(*tuples_of(left, "frame_idx", "body_pose", "audio"))
     assert numbers == tuple(range(107)) and table.count() == 2 * 107

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from duologue.common import joins, ordering
 from duologue.common.graphs import connected_groups
 from duologue.common.workspace import materialize_as_table
-from duologue.operators import acquaintance, bundles, catalog, requests, stereo, takes
+from duologue.operators import acquaintance, bundles, catalog, prompt_fit, requests, stereo, takes
+from duologue.plans import frames
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries
@@ -255,3 +256,32 @@ def test_a_large_listing_is_not_mistaken_for_a_small_one(spark, tmp_path, plan_o
 def test_repeats_and_samples_are_cut_before_their_shuffles(spark, awkward, plan_of):
     plan = plan_of(QUERIES["sample_recordings"](spark, awkward.folder))
     assert "row_number(), 1, Partial" in plan and "row_number(), 100, Partial" in plan
+
+
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, as_if_large):
+    left = spark.range(700).selectExpr("IF(id < 600, 0, id) AS key", "id AS a")
+    right = spark.range(300, 650).selectExpr("IF(id < 600, 0, id) AS key", "id AS b")
+    joined = joins.join_in_tiles(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+    summary = "count(*)", "count(DISTINCT a, b)", "count(DISTINCT task) FILTER (WHERE key = 0) > 4"
+    assert joined.selectExpr(*summary).first() == (600 * 300 + 50, 600 * 300 + 50, True)
+
+
+def test_a_session_of_many_prompts_scores_only_those_with_shared_words(spark, watch):
+    numbers = spark.range(1200).selectExpr("string(id) AS n", "'word' || IF(id = 5, 6, id) AS text")
+    lines = numbers.selectExpr("'V1_S1_I' || n || '_P1' AS file_id", "'the ' || text AS text")
+    prompts = numbers.selectExpr("n AS prompt_hash", "'The word' || n AS prompt_text")
+    entries = numbers.selectExpr("'V1_S1' AS session_key", "n AS interaction_id")
+    scored = watch(prompt_fit, "materialize")
+    suspects = prompt_fit.audit_prompts(lines, prompts, entries).where("suspect")
+    assert tuples_of(suspects, "interaction_key", "best_prompt") == [("V1_S1_I5", "6")]
+    assert [rows.count() for rows in scored] == [1201]
+
+
+def test_aligning_frames_shuffles_audio_once_and_no_whole_archive(
+    spark, awkward, plan_of, as_if_large, tmp_path
+):
+    store = read_table(spark, awkward.folder, "local_files").withColumn("corpus", F.lit(""))
+    pairs = takes.with_segments(takes.count_takes(store, ["corpus"]), takes.read_sidecars(store))
+    pairs = materialize_as_table(takes.with_speech(pairs))
+    shuffled = _shuffled_columns(plan_of(frames.write_frames(pairs, store, tmp_path)))
+    assert sum(bool(re.search("content#|body#", row)) for row in shuffled) == 1

@@ -16,7 +16,7 @@ from duologue.sinks.keyed_table import KeyedTable
 from duologue.sources.stores import addressed
 from duologue.sources.tables import stream_table
 from duologue.streaming import arrivals, progress
-from tests.support import brute_force
+from tests.support import brute_force, plain
 from tests.support.awkward import awkward_tables
 from tests.support.builders import stored, tar
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -60,8 +60,11 @@ def test_running_totals(spark, tmp_path, query, table, start, keys):
 
 def test_each_match_of_takes_is_logged_once(spark, tmp_path):
     delivered = _feed(spark, tmp_path, "local_files", arrivals.match_arriving_takes)
-    logged = spark.read.parquet(str(tmp_path / "output"))
+    logged = KeyedTable(spark, tmp_path / "output", arrivals.MATCH).read()
     assert_same_rows(rows_of(logged), delivered.sql(load_sql("stream_pair_arrivals")))
+    takes = plain.takes(brute_force.files(delivered, "local_files")).values()
+    kept = KeyedTable(spark, tmp_path / "output/takes", ["path"]).read()
+    assert tuples_of(kept, "path") == sorted((path,) for paths in takes for path in paths)
 
 
 def test_countless_copies_of_a_take_are_not_compared_with_each_other(spark, tmp_path):
@@ -118,9 +121,9 @@ def test_a_folder_with_leftovers_or_half_its_members_ends_up_whole(spark, tmp_pa
 
 
 def test_the_matches_of_one_interaction_come_from_several_tasks(spark, tmp_path):
-    add_file(tmp_path, "local_files", stored({f"V1_S1_I1_P{n}.wav": b"" for n in range(200)}))
+    add_file(tmp_path, "local_files", stored({f"V1_S1_I1_P{n}.wav": b"" for n in range(900)}))
     matches = stream_pair_arrivals(spark, tmp_path).withColumn("part", F.input_file_name())
-    assert matches.count() == matches.distinct().count() == 200 * 199 // 2
+    assert matches.count() == matches.distinct().count() == 900 * 899 // 2
     assert matches.where("second_path = 'V1_S1_I1_P99.wav'").select("part").distinct().count() > 2
 
 
