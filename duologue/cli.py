@@ -9,14 +9,15 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duologue.common.workspace import materialize, qualify
-from duologue.functions import registry
+from duologue.functions import layout, registry
 from duologue.operators import catalog, cohorts, manifest, sampling, shards, takes
 from duologue.operators.interactions import INTERACTION
-from duologue.plans import cohort, decoding, frames, ingest, stereo
+from duologue.plans import cleaning, cohort, decoding, frames, imports, ingest, repacking, stereo
 from duologue.plans.catalog import load_catalog, merge_release, open_catalog
 from duologue.plans.refresh import refresh_bundles
 from duologue.plans.selection import choose_entries
@@ -24,7 +25,8 @@ from duologue.plans.shards import ingest_shards, repair_shards
 from duologue.queries.lookup import all_queries
 from duologue.session import get_session, local_session
 from duologue.sinks.exports import write_reports
-from duologue.sources import metadata, stores, tables
+from duologue.sources import metadata, stores, tables, web
+from duologue.sources.ranges import MetadataError
 from duologue.streaming import arrivals, progress
 
 Options = argparse.Namespace
@@ -61,7 +63,7 @@ _OPTIONS = {
     "all-vendors": {"action": "store_true", "help": "do not keep to the preferred vendors"},
     "batches": {"type": int, "nargs": "+", "help": "default: all of the label and split"},
     "archives": {"type": int, "nargs": "+", "help": "default: all of each batch"},
-    "listed-in": {"help": "catalog that names the shards, if the input is an HTTP address"},
+    "listed-in": {"help": "catalog that names the shards, if they are at an HTTP address"},
     "keep-tars": {"action": "store_true", "help": "copy the shards instead of unpacking them"},
     "where": {"default": cohorts.DEFAULT_COHORT, "help": "SQL condition for the cohort"},
     "all-sessions": {"action": "store_true", "help": "list every session, not only the cohort's"},
@@ -70,11 +72,17 @@ _OPTIONS = {
     "interval": {"help": 'keep running, such as every "1 minute"; default: catch up and end'},
     "job": {"required": True, "choices": list(_STREAMS)},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
+    "files": {"required": True, "nargs": "+", "help": "CSV files, or folders of parts"},
+    "shard-bytes": {"type": int, "default": repacking.SHARD_BYTES, "help": "limit of a new shard"},
+    "batch-paths": {"nargs": "+", "help": "such as improvised/dev/0000; default: all"},
+    "headers-file": {"help": 'lines such as "Authorization: Bearer <token>" for an HTTP source'},
     "save": {"help": "new folder for the result as Parquet; default: show its first rows"},
 }
-_FETCH = ("catalog", "source", "target", "reports")
+_SOURCE = ("source", "headers-file")
+_FETCH = ("catalog", *_SOURCE, "target", "reports")
 _SCOPE = ("label", "split")
 _DRAW = ("unit", "size", "seed", "all-vendors", "files-per-session")
+_REPACKING = ("listed-in", "batch-paths", "shard-bytes")
 _MODALITIES = ("no-video", "groups", "dry-run")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -93,8 +101,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     spark = local_session() if options.local else get_session()
     try:
+        _authorize(spark, options)
         return options.command(spark, options) or 0
-    except (metadata.MetadataError, stores.CannotList, FileNotFoundError) as error:
+    except (MetadataError, stores.CannotList, FileNotFoundError) as error:
         return _fail(str(error))
 
 
@@ -120,6 +129,16 @@ def _merge_release(spark: SparkSession, options: Options) -> None:
     _show_counts(merge_release(updates, options.catalog, options.reports), "change")
 
 
+@_command("import-csv", "files", "output")
+def _import_csv(spark: SparkSession, options: Options) -> int | None:
+    """Store any CSV files as Parquet tables that are named after them."""
+    sources = {Path(file).stem: file for file in options.files}
+    if len(sources) < len(options.files):
+        return _fail("Two of the files have the same name")
+    for source, table in imports.import_csv_files(spark, sources, options.output).items():
+        print(f"{source}: {table.count()} records")
+
+
 @_command("interaction-table", "metadata", "output")
 def _interaction_table(spark: SparkSession, options: Options) -> None:
     """Export one enriched row per interaction as CSV."""
@@ -163,7 +182,7 @@ def _ingest_sample(spark: SparkSession, options: Options) -> int:
     return _fetch(spark, options, materialize(sampling.sample_entries(candidates, *draw)))
 
 
-@_command("refresh-bundles", "catalog", "source", "target", "state")
+@_command("refresh-bundles", "catalog", *_SOURCE, "target", "state")
 def _refresh_bundles(spark: SparkSession, options: Options) -> None:
     """Rebuild the bundles that have newly published objects."""
     entries = open_catalog(spark, options.catalog)
@@ -193,7 +212,7 @@ def _repair_shards(spark: SparkSession, options: Options) -> int:
     return 0 if outcomes.where("status != 'restored'").isEmpty() else 1
 
 
-@_command("decode-shards", "catalog", "source", "output", "reports", *_SCOPE, "batches", "archives")
+@_command("decode-shards", "catalog", *_SOURCE, "output", "reports", *_SCOPE, "batches", "archives")
 def _decode_shards(spark: SparkSession, options: Options) -> int:
     """Write the audio, tensors and JSON of shards as Parquet; the exit status is 1 if any fails."""
     wanted, source = _chosen_shards(spark, options), stores.open_source(spark, options.source)
@@ -201,6 +220,18 @@ def _decode_shards(spark: SparkSession, options: Options) -> int:
     return 0 if failures.where("member IS NULL").isEmpty() else _fail("Some shards were not read")
 
 
+@_command("repack-shards", *_SOURCE, "output", "state", "reports", *_REPACKING)
+def _repack_shards(spark: SparkSession, options: Options) -> int:
+    """Repack batches so that an interaction is in one shard; the exit status is 1 if any fails."""
+    if qualify(spark, options.output) == qualify(spark, options.source):
+        return _fail("The new shards would replace the source")
+    tars = _list_shards(spark, options.source, options.listed_in, options.batch_paths)
+    locations = options.output, options.state, options.reports
+    members, findings = repacking.repack_shards(tars, *locations, options.shard_bytes)
+    print(f"{members.count()} members written")
+    return 0 if shards.unsound_shards(findings).isEmpty() else _fail("Some shards were not read")
+
+
 @_command("align-frames", "input", "output", "reports")
 def _align_frames(spark: SparkSession, options: Options) -> None:
     """Decode the pairs in a tree of bundles into one table of 30 Hz frames."""
@@ -216,18 +247,22 @@ def _preprocess(spark: SparkSession, options: Options) -> int:
     return _show_pairs(stereo.preprocess_pairs(store, options.output, options.reports, *choices))
 
 
-@_command("shards-to-stereo", "input", "output", "state", "reports", "listed-in")
+@_command("remove-bleed", "input", "output", "reports")
+def _remove_bleed(spark: SparkSession, options: Options) -> int:
+    """Write the pairs in a tree of bundles as stereo, each side without the other's voice."""
+    store = stores.open_store(spark, options.input)
+    return _show_pairs(cleaning.remove_bleed(store, options.output, options.reports)[0])
+
+
+@_command("shards-to-stereo", "input", "output", "state", "reports", "listed-in", "headers-file")
 def _shards_to_stereo(spark: SparkSession, options: Options) -> None:
     """Build a stereo corpus for each batch of shards, without unpacking them."""
-    expected = None
-    if options.listed_in:
-        expected = open_catalog(spark, options.listed_in).selectExpr("shard_path AS path")
-    tars = stores.open_store(spark, options.input, expected).where("endswith(path, '.tar')")
+    tars = _list_shards(spark, options.input, options.listed_in)
     outcomes = stereo.shards_to_stereo(tars, options.output, options.state, options.reports)
     stereo.count_pairs(outcomes).show()
 
 
-@_command("cohort-to-stereo", "metadata", "source", "output")
+@_command("cohort-to-stereo", "metadata", *_SOURCE, "output")
 def _cohort_to_stereo(spark: SparkSession, options: Options) -> int:
     """Run all four stages from the metadata files to the cohort's stereo corpus."""
     files = metadata.read_metadata_csv(spark, options.metadata, typed_catalog=True)
@@ -261,6 +296,28 @@ def _query(spark: SparkSession, options: Options) -> None:
         result.show()
 
 
+def _authorize(spark: SparkSession, options: Options) -> None:
+    """Headers come from a file, because others can read the arguments of a process."""
+    given = vars(options)
+    if given.get("headers_file"):
+        text = Path(options.headers_file).read_text(encoding="utf-8")
+        lines = (line.partition(":") for line in text.splitlines())
+        headers = {name.strip(): value.strip() for name, colon, value in lines if colon}
+        web.authorize(spark, given.get("source") or given["input"], headers)
+
+
+def _list_shards(
+    spark: SparkSession, location: str, listed_in: str | None, batches: Sequence[str] | None = None
+) -> DataFrame:
+    is_chosen = layout.has_extension("path", "tar")
+    if batches:
+        is_chosen &= layout.directory("path").isin([batch.strip("/") for batch in batches])
+    expected = None
+    if listed_in:
+        expected = open_catalog(spark, listed_in).selectExpr("shard_path AS path").where(is_chosen)
+    return stores.open_store(spark, location, expected).where(is_chosen)
+
+
 def _choose(spark: SparkSession, options: Options, kind: str) -> DataFrame:
     """The entries that the keys, scope and limits in the options select."""
     given = vars(options)
