@@ -23,7 +23,9 @@ from duologue.llm.vocabulary import (
     DEFAULT_MODEL,
     IMPOSSIBLE,
     LONGEST_MEMO_KEY,
+    SCORE_RANGE,
     SPACE,
+    Runs,
     Vocabulary,
     read_tokenizer_file,
     spell,
@@ -94,6 +96,7 @@ class _Boundary:
     score: float
     piece: str
     parent: _Boundary | None
+    zero: float = 0.0
 
 
 class StreamingSearch:
@@ -128,15 +131,19 @@ class StreamingSearch:
     def _advance(self, character: str) -> None:
         vocabulary = self._vocabulary
         starts, self.window = [*self.window, (self._head, "")], []
-        self._head = head = _Boundary(self._head.position + 1, IMPOSSIBLE, "", None)
+        head = _Boundary(self._head.position + 1, IMPOSSIBLE, "", None, self._head.zero)
+        self._head = head
         for start, begun in starts:
             piece = sys.intern(begun + character)
             # Of equal scores the first one wins, which has the longest last piece.
             if piece in vocabulary.ids or not begun:
-                if (score := vocabulary.extend(start.score, start.piece, piece)) > head.score:
+                score = vocabulary.extend(start.score, start.piece, piece, start.zero)
+                if score > head.score:
                     head.score, head.piece, head.parent = score, piece, start
             if piece in vocabulary.prefixes:
                 self.window.append((start, piece))
+        if abs(head.score - head.zero) > SCORE_RANGE:
+            head.zero = head.score
 
     def _meeting_point(self) -> _Boundary:
         """The last boundary that lies on all surviving paths."""
@@ -177,9 +184,11 @@ class _StepTable:
         """The ids of the runs that lie in ``codes`` from each of ``starts`` up to the next."""
         if self._size > _STEPS_REMEMBERED:
             self._forget()
-        # Long runs would flood the table, and an unknown character's id depends on settled ones.
+        # Long runs would flood the table. Unknown characters and near ties depend on settled steps.
         unknown = sums_between(self._vocabulary.is_unknown[codes], starts)
         alone = (np.diff(starts) > LONGEST_MEMO_KEY) | (unknown > 0)
+        each = np.arange(len(starts))
+        alone |= self._vocabulary.near_ties(Runs(codes, starts, each[:-1], each))
         symbols, bounds = np.insert(codes, starts[1:], _END_OF_RUN), starts + np.arange(len(starts))
         spans = self._walk(symbols, bounds[:-1][~alone])
         remembered = len(self._ids)

@@ -17,6 +17,7 @@ from duologue.llm.columns import map_column, whole_text
 from duologue.llm.vocabulary import (
     DEFAULT_MODEL,
     IMPOSSIBLE,
+    SCORE_RANGE,
     Memo,
     Vocabulary,
     read_tokenizer_file,
@@ -61,18 +62,19 @@ class TokenCounter:
         """Carry score, count and last piece of the best path in a ring as long as a piece."""
         vocabulary = self._vocabulary
         pieces, extend, size = vocabulary.ids, vocabulary.extend, vocabulary.longest + 1
-        ring = [(0.0, 0, "")] * size
+        ring = [(0.0, 0, "", 0.0)] * size
         reached = decided = -1
         for end, piece in self._matches(run):
             if end == decided:
                 continue
             if end > reached:
-                reached, best = end, IMPOSSIBLE
-            before, count, last = ring[(end - len(piece)) % size]
+                reached, best, zero = end, IMPOSSIBLE, ring[reached % size][3]
+            before, count, last, its_zero = ring[(end - len(piece)) % size]
             # Of equal scores the first one wins, which has the longest last piece.
-            if (score := extend(before, last, piece)) > best:
+            if (score := extend(before, last, piece, its_zero)) > best:
                 count += 1 if piece in pieces else len(vocabulary.ids_of(last, piece))
-                best, ring[end % size] = score, (score, count, piece)
+                new_zero = zero if abs(score - zero) <= SCORE_RANGE else score
+                best, ring[end % size] = score, (score, count, piece, new_zero)
                 # Merging allows only one step to each place.
                 if vocabulary.merges:
                     decided = end

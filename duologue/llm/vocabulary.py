@@ -3,8 +3,8 @@
 Both kinds of model are searched as one lattice, whose edges are the pieces that match the text.
 
 * A unigram model takes the path with the best sum of scores, and of equals the one with the
-  longest last piece. Sums are exact here, whereas the SentencePiece library rounds its running
-  total to single precision and so may prefer a path that is worse by a rounding error.
+  longest last piece. As in the SentencePiece library, the running sum is rounded to single
+  precision, so a near tie can depend on all the text before it.
 * A BPE model's scores are merge priorities, so the best sum is not what its tokenizer returns.
   That is the one path on which every two neighbours, merged on their own, come out as those same
   two pieces (Berglund and van der Merwe, NCMA 2023). All other steps score minus infinity.
@@ -16,6 +16,7 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from ctypes import c_float
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -38,6 +39,8 @@ _TRAINER_SPEC, _MODEL_TYPE, _BYTE_FALLBACK = 2, 3, 35
 _NORMALIZER_SPEC, _CHARACTER_MAP, _LEADING_SPACE, _TRIM_SPACES = 3, 2, 3, 4
 _UNIGRAM, _BPE = 1, 2
 _UNKNOWN_PENALTY = 10.0
+# Once its running score is this far from zero, the library counts on from zero again.
+SCORE_RANGE = 100_000.0
 
 _PAIRS_REMEMBERED = 400_000
 LONGEST_MEMO_KEY = 48
@@ -82,6 +85,16 @@ class Runs(NamedTuple):
     sequence: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def between(cls, codes: np.ndarray, cuts: np.ndarray, edges: np.ndarray) -> Runs:
+        """The runs between ``cuts``, which include the ``edges`` of the texts."""
+        buffers = [None, pa.py_buffer(cuts * _CHARACTER_BYTES), pa.py_buffer(codes)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        _, offsets, spellings = runs.dictionary.buffers()
+        starts = np.frombuffer(offsets, np.int64, len(runs.dictionary) + 1) // _CHARACTER_BYTES
+        distinct = np.frombuffer(spellings, np.int32, starts[-1])
+        return cls(distinct, starts, runs.indices.to_numpy(), cuts.searchsorted(edges))
+
     def distinct(self) -> Iterator[str]:
         """The distinct runs in the order of their numbers."""
         joined = spell(self.codes)
@@ -114,15 +127,16 @@ class Vocabulary:
         self.prefixes = {piece[:n] for piece in self.ids for n in range(1, len(piece))}
         self.longest = max(map(len, self.ids))
         self.byte_ids = sorted(filter(processor.is_byte, numbers), key=processor.id_to_piece)
-        self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
+        self._unknown_score = c_float(min(self.scores.values()) - _UNKNOWN_PENALTY).value
         self.is_unknown = np.ones(CODE_POINTS, bool)
         self.is_unknown[list(map(ord, self.characters))] = False
         self._families, self._space_only_leads = self._find_families()
         self._history = lru_cache(2 * len(self.ids))(self._merge_history)
         self._may_follow, self._pairs_known = defaultdict(dict), 0
+        self._wins = Memo(self._best_and_margin, entries=200_000)
 
     def runs(self, texts: Sequence[str]) -> Runs:
-        """The normalized texts, cut at places that no piece can span: roughly into words."""
+        """The normalized texts, cut into runs that can be searched apart: roughly into words."""
         normalized = list(map(self.processor.normalize, texts))
         codes = np.frombuffer("".join(normalized).encode(_FIXED_WIDTH), np.int32)
         edges = np.cumsum([0, *map(len, normalized)])
@@ -130,20 +144,21 @@ class Vocabulary:
         is_cut[1:-1] = ~self._may_join(codes)
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts * _CHARACTER_BYTES), pa.py_buffer(codes)]
-        runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        _, offsets, spellings = runs.dictionary.buffers()
-        starts = np.frombuffer(offsets, np.int64, len(runs.dictionary) + 1) // _CHARACTER_BYTES
-        distinct = np.frombuffer(spellings, np.int32, starts[-1])
-        return Runs(distinct, starts, runs.indices.to_numpy(), cuts.searchsorted(edges))
+        runs = Runs.between(codes, cuts, edges)
+        if not self.merges and (undone := self._before_near_ties(runs)).any():
+            return Runs.between(codes, cuts[~undone], edges)
+        return runs
+
+    def extend(self, score: float, last: str, piece: str, zero: float = 0.0) -> float:
+        """The score of a path that ends in ``last``, once a piece or unknown character follows.
 
-    def extend(self, score: float, last: str, piece: str) -> float:
-        """The score of a path that ends in ``last``, once a piece or unknown character follows."""
+        ``zero`` is the score from which the library was counting at the path's end.
+        """
         if self.merges:
             allowed = self._may_follow[last].get(piece)
-            if not (self._learn_pair(last, piece) if allowed is None else allowed):
-                return IMPOSSIBLE
-        return score + self.scores.get(piece, self._unknown_score)
+            is_step = self._learn_pair(last, piece) if allowed is None else allowed
+            return score if is_step else IMPOSSIBLE
+        return zero + c_float(score - zero + self.scores.get(piece, self._unknown_score)).value
 
     def ids_of(self, last: str, piece: str) -> list[int]:
         """A piece's id. Unknown characters give their bytes or, failing that, one id per run."""
@@ -153,6 +168,36 @@ class Vocabulary:
             return [self.byte_ids[byte] for byte in piece.encode()]
         return [] if last and last not in self.ids else [self.processor.unk_id()]
 
+    def near_ties(self, runs: Runs) -> np.ndarray:
+        """For each run of the sequence, whether rounding its text's score could decide it."""
+        if self.merges:
+            return np.zeros(len(runs.sequence), bool)
+        wins = np.array([self._wins[run] for run in runs.distinct()]).reshape(-1, 2)
+        (best, margins), sizes = wins[runs.sequence].T, np.diff(runs.starts)[runs.sequence]
+        sums = np.append(0, np.abs(best).cumsum())
+        before = sums[:-1] - sums[runs.bounds[:-1].repeat(np.diff(runs.bounds))]
+        reach = np.minimum(before, SCORE_RANGE) - sizes * self._unknown_score
+        return margins <= sizes * reach * np.finfo(np.float32).eps
+
+    def _before_near_ties(self, runs: Runs) -> np.ndarray:
+        """For each cut, whether it lies inside a text and before one of its ``near_ties``."""
+        firsts, ends = np.repeat([runs.bounds[:-1], runs.bounds[1:]], np.diff(runs.bounds), axis=1)
+        ties = np.append(0, self.near_ties(runs).cumsum())
+        return np.append((np.arange(len(firsts)) > firsts) & (ties[ends] > ties[:-1]), False)
+
+    def _best_and_margin(self, run: str) -> tuple[float, float]:
+        """The best exact score, and the least by which any step of that path beats its rivals."""
+        paths = [(0.0, math.inf)]
+        for end in range(1, len(run) + 1):
+            steps = [(IMPOSSIBLE, 0.0)]
+            for start in range(max(end - self.longest, 0), end):
+                fallback = self._unknown_score if start == end - 1 else IMPOSSIBLE
+                score, margin = paths[start]
+                steps.append((score + self.scores.get(run[start:end], fallback), margin))
+            (second, _), (best, margin) = sorted(steps)[-2:]
+            paths.append((best, min(margin, best - second)))
+        return paths[-1]
+
     def _learn_pair(self, left: str, right: str) -> bool:
         self._pairs_known = (self._pairs_known + 1) % _PAIRS_REMEMBERED
         if not self._pairs_known:

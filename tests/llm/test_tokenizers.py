@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import struct
 from functools import cache
 
@@ -23,6 +24,9 @@ UNIGRAM_SCORES = {
     "▁": -1, "a": -1, "b": -2, "c": -3, "aa": -2, "aaa": -3, "ab": -3, "ba": -2, "bc": -4,
     "abc": -5, "▁a": -2, "▁ab": -5, "cab": -7, "az": -4, "zb": -9,
 }
+# Sums of these tie on paper, but not in single precision.
+FRACTIONAL_SCORES = {"▁": -1.1, "a": -1.1, "b": -2.2, "ab": -3.3, "aa": -1.7, "aaa": -2.9}
+FRACTIONAL_SCORES |= {"ba": -3.1}
 TEXTS = st.lists(st.sampled_from([*"aaabbcz   \n\r.-=é😀中\0▁", "the", "ing", "<s>"])).map("".join)
 
 
@@ -41,13 +45,14 @@ def _tools(kind: str) -> tuple[SentencePieceProcessor, PieceCodec, TokenCounter]
     model = {
         "bpe": read_tokenizer_file(None, DEFAULT_MODEL),
         "unigram": unigram_model(UNIGRAM_SCORES),
+        "fractions": unigram_model(FRACTIONAL_SCORES),
         "across words": unigram_model(UNIGRAM_SCORES | {"a▁b": -3, "b▁": -3}),
     }[kind]
     library, vocabulary = SentencePieceProcessor(model_proto=model), Vocabulary(model)
     return library, PieceCodec(vocabulary), TokenCounter(vocabulary)
 
 
-@pytest.mark.parametrize("kind", ["bpe", "unigram", "across words"])
+@pytest.mark.parametrize("kind", ["bpe", "unigram", "across words", "fractions"])
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(TEXTS | st.text())
 @example("a" * 301)
@@ -61,7 +66,7 @@ def test_ids_counts_and_decoding_equal_the_library(kind, text):
     assert codec.decode(ids) == library.decode(ids.tolist())
 
 
-@pytest.mark.parametrize("kind", ["bpe", "unigram", "across words"])
+@pytest.mark.parametrize("kind", ["bpe", "unigram", "across words", "fractions"])
 @settings(deadline=None, database=None, derandomize=True, max_examples=100)
 @given(st.lists(TEXTS))
 @example([])
@@ -73,6 +78,20 @@ def test_the_texts_of_a_slice_do_not_affect_each_other(kind, texts):
     assert counter.count(texts).tolist() == list(map(len, expected))
 
 
+def test_near_ties_are_rounded_as_in_the_library_at_any_length():
+    library, codec, counter = _tools("fractions")
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aaaaaabbb  z", k=size)) for size in [20, 60] * 300 + [90_000]]
+    expected = [library.encode(text) for text in texts]
+    assert codec.encode(texts).to_pylist() == expected
+    assert counter.count(texts).tolist() == list(map(len, expected))
+
+
+def test_only_the_words_up_to_a_near_tie_are_searched_together():
+    runs = Vocabulary(unigram_model(FRACTIONAL_SCORES)).runs(["aa ba ab ba aa", "ba aa"])
+    assert list(runs.distinct()) == ["▁aa▁ba▁ab", "▁ba", "▁aa"]
+
+
 def test_the_search_commits_as_it_goes_and_keeps_a_bounded_window():
     vocabulary = Vocabulary(read_tokenizer_file(None, DEFAULT_MODEL))
     text = "internationalization" * 200
