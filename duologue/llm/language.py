@@ -12,18 +12,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from duologue.common.ordering import first_rows
+from duologue.common.workspace import materialize_as_table
 from duologue.llm.byte_network import PADDING, ByteNetwork
 from duologue.llm.columns import map_column, pack, unpack
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 500
 
 _WINDOW = 128
 _WINDOWS_PER_DOCUMENT = 4
+_PROBABILITIES_AT_ONCE = 1 << 20
 
 # Bytes that may belong to a letter. Windows of digits or symbols say little about a language.
 _LETTER_BYTES = np.array([chr(code).isalpha() or code > 127 for code in range(PADDING)] + [False])
@@ -45,7 +46,9 @@ class LanguageModel:
         windows, owners = _cut_windows([text or b"" for text in texts], stride)
         weights = _LETTER_BYTES[windows].sum(axis=1, keepdims=True)
         votes = np.zeros((len(texts), len(self.languages)))
-        np.add.at(votes, owners, self.network.predict(windows) * weights)
+        step = _PROBABILITIES_AT_ONCE // len(self.languages) + 1
+        for some in (slice(first, first + step) for first in range(0, len(windows), step)):
+            np.add.at(votes, owners[some], self.network.predict(windows[some]) * weights[some])
         scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
         best = zip(votes.argmax(axis=1), scores)
         return [self.languages[at] if score else UNDETERMINED for at, score in best], scores
@@ -58,15 +61,16 @@ def train_language_model(
     widths: Sequence[int] = (2, 3, 4),
     filters: int = 16,
     seed: int = 0,
+    documents_in_all: int = 50_000,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
-    The sample is four windows each from at most ``documents_per_language`` documents of each of at
-    most ``MOST_LANGUAGES`` languages. It is chosen by a hash of the text, so the model does not
-    depend on partitioning. Without such rows the model knows no language. Dozens of languages
-    need more ``filters`` and ``steps``.
+    The sample is four windows each from the ``documents_per_language`` distinct texts with the
+    lowest hashes in each language, so the model does not depend on partitioning. If those are more
+    than ``documents_in_all``, every language gives up the same share of its texts. Without such
+    rows the model knows no language. Dozens of languages need more ``filters`` and ``steps``.
     """
-    sample = _sample_windows(docs.where("lang IS NOT NULL"), documents_per_language, seed)
+    sample = sample_windows(docs, documents_per_language, documents_in_all, seed)
     names, labels = np.unique([row.lang for row in sample], return_inverse=True)
     network = ByteNetwork(len(names), widths, filters, seed)
     if sample:
@@ -109,26 +113,24 @@ def keep_identified(
     return unpack(judged.where(wanted & (F.col("score") >= min_score)))
 
 
-def _sample_windows(docs: DataFrame, limit: int, seed: int) -> list[Row]:
-    """The ``windows`` of the ``limit`` distinct texts with the lowest hashes in each ``lang``."""
-    sizes = docs.groupBy("lang").count().take(MOST_LANGUAGES + 1)
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"There are more than {MOST_LANGUAGES} values of lang")
-    if not sizes:
-        return []
-    # Only a few times the limit pass the scan, so the shuffle does not grow with the corpus.
-    shares = F.create_map(*(F.lit(x) for name, size in sizes for x in (name, 3 * limit / size)))
+def sample_windows(docs: DataFrame, per_language: int, in_all: int, seed: int = 0) -> list[Row]:
+    """The training sample: ``lang``, the hash ``draw`` of the text, and its ``windows``.
+
+    The texts are chosen on their hashes alone, and only then read again for their windows.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & _has_letter())
+    usable = usable.selectExpr("lang", f"xxhash64({seed}L, text) AS draw", "binary(text) AS bytes")
+    lowest = first_rows(usable.drop("bytes").distinct(), ["lang"], ["draw"], per_language, "place")
+    chosen = materialize_as_table(
+        lowest.withColumn("texts", F.count("*").over(Window.partitionBy("lang")))
+        .orderBy(F.expr("(place + 1) / texts"), F.desc("texts"), "draw", "lang")
+        .limit(in_all)
+    )
     start = f"int(pmod(xxhash64(draw, n), greatest(length(bytes) - {_WINDOW} + 1, 1)))"
     window = f"substring(bytes, 1 + {start}, {_WINDOW})"
     windows = f"transform(sequence(1, {_WINDOWS_PER_DOCUMENT}), n -> {window}) AS windows"
-    examples = (
-        docs.where(_has_letter())
-        .selectExpr("lang", "binary(text) AS bytes", f"xxhash64({seed}L, text) AS draw")
-        .where(F.col("draw") / 2.0**64 + 0.5 <= shares[F.col("lang")])
-        .selectExpr("lang", "draw", windows)
-        .distinct()
-    )
-    return sorted(first_rows(examples, ["lang"], ["draw"], limit).collect())
+    examples = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
+    return sorted(examples.selectExpr("lang", "draw", windows).distinct().collect())
 
 
 def _has_letter() -> Column:

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from duologue.llm import language, queries
 from duologue.llm.byte_network import ByteNetwork
@@ -54,6 +55,41 @@ def test_gradients_equal_finite_differences():
         assert (losses[0] - losses[1]) / 2e-3 == pytest.approx(gradient[at], rel=0.02)
 
 
+def test_the_forward_pass_equals_plain_loops():
+    network = ByteNetwork(classes=3, widths=(1, 3), filters=2)
+    window = np.random.default_rng(0).integers(257, size=9)
+    features = [
+        max(0, *(sum(kernel[n, window[at + n], f] for n in range(len(kernel))) for at in places))
+        for kernel, places in zip(network.kernels, (range(9), range(7)))
+        for f in range(2)
+    ]
+    odds = np.exp(np.dot(features, network.dense) + network.bias)
+    np.testing.assert_allclose(network.predict(window[None])[0], odds / odds.sum(), rtol=1e-5)
+
+
+def test_of_equally_likely_languages_the_first_wins():
+    network = ByteNetwork(classes=2, widths=(1,), filters=1)
+    network.dense[:] = 0
+    assert language.LanguageModel(["a", "b"], network).predict([b"text"]) == (["a"], [0.5])
+
+
+def test_junk_and_copies_do_not_crowd_a_language_out_of_the_sample(spark, training):
+    junk = spark.range(2_000_000).selectExpr("IF(id % 2 = 0, '404', 'жо') AS text", "'zo' AS lang")
+    docs = training.select("text", "lang").union(junk)
+    hashed = tuples_of(docs.distinct(), "lang", F.expr("xxhash64(0L, text)"), "text")
+    usable = [row[:2] for row in hashed if any(map(str.isalpha, row[2] or ""))]
+    lowest = [row for name in SYLLABLES for row in [r for r in usable if r[0] == name][:15]]
+    assert [row[:2] for row in language.sample_windows(docs, 15, 1000)] == lowest
+
+
+def test_a_dirty_label_column_neither_stops_nor_displaces_real_languages(spark, training):
+    dirt = spark.range(600).selectExpr("'some text ' || id AS text", "'label ' || id AS lang")
+    docs = training.select("text", "lang").union(dirt)
+    assert len(language.train_language_model(docs, steps=1).languages) == 602
+    sample = language.sample_windows(docs, 1000, in_all=30)
+    assert [row.lang for row in sample] == ["ka"] * 15 + ["zo"] * 15
+
+
 def test_the_model_does_not_depend_on_partitioning(training, model):
     again = language.train_language_model(training.repartition(7), 10, steps=60)
     assert again.languages == model.languages == ["ka", "zo"]
