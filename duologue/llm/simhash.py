@@ -6,16 +6,15 @@ compared only with the cells in that small Hamming ball around it. No link is mi
 
 Copies share one fingerprint and are searched once. Near copies crowd a cell, which is then split
 into *tiles* by parities of the bits. Changing a bit changes one parity, so a fingerprint again has
-to visit only a Hamming ball of tiles. Tasks verify whole distances and return only enough links to
-connect what they found, never all pairs.
+to visit only a Hamming ball of tiles. A tile with many visitors is compared in *pieces*, which any
+tasks take. They verify whole distances and return only enough links to connect what they found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, combinations, groupby, repeat
-from operator import itemgetter
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.graphs import Forest, connected_groups
+from duologue.common.graphs import connected_groups
 from duologue.common.joins import join_groups
 from duologue.common.ordering import first_rows
-from duologue.common.tasks import Record, map_tasks
 from duologue.common.workspace import materialize_as_table
-from duologue.llm.columns import map_column, pack, unpack, whole_text
+from duologue.llm.columns import map_column, pack, prepare_tasks, unpack, whole_text
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -38,7 +36,7 @@ _SHINGLES_AT_ONCE = 50_000
 _SEGMENT_BITS = 32
 _TILE_SIZE = 64
 _MOST_TILE_BITS = 16
-_BLOCK = 512
+_PIECE_VISITORS, _PIECE_RESIDENTS = 64, 256
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -132,10 +130,39 @@ def spanning_links(nodes: DataFrame, max_distance: int) -> DataFrame:
         visits.withColumn("step", F.explode(steps))
         .where("NOT own_cell OR home ^ step <= home")
         .selectExpr("host", "home ^ step AS tile", "own_cell AND step = 0 AS resident", "node")
-        .repartition("host", "tile")
-        .sortWithinPartitions("host", "tile", F.desc("resident"))
     )
-    return map_tasks(placed, partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+    prepare_tasks(nodes.sparkSession)
+    verify = partial(_verify, max_distance=max_distance)
+    return _in_pieces(materialize_as_table(placed)).mapInArrow(verify, "a bigint, b bigint")
+
+
+def _in_pieces(placed: DataFrame) -> DataFrame:
+    """Bounded lists of ``visitors`` and ``residents`` that cover all comparisons of each tile.
+
+    Residents visit their own tile too. Each list of either kind meets each one of the other.
+    """
+    tile, piece = ["host", "tile"], ["host", "tile", "across", "down"]
+    tiles = placed.groupBy(tile).agg(
+        F.expr("count(*) AS visits"),
+        F.expr(f"ceil(count(*) / {_PIECE_VISITORS}) AS wide"),
+        F.expr(f"ceil(count_if(resident) / {_PIECE_RESIDENTS}) AS high"),
+    )
+    as_visitor = "(pmod(xxhash64(node), wide) AS across, n AS down, false AS hosts)"
+    as_resident = "(n AS across, pmod(xxhash64(node), high) AS down, true AS hosts)"
+    roles = f"""transform(sequence(0, high - 1), n -> {as_visitor})
+                || IF(resident, transform(sequence(0, wide - 1), n -> {as_resident}), array())"""
+    return (
+        join_groups(placed, tiles.where("high > 0 AND visits > 1"), tile, "visits", "node")
+        .where("visits IS NOT NULL")
+        .selectExpr(*tile, "node", f"inline({roles})")
+        .repartitionByRange(*piece)
+        .groupBy(piece)
+        .agg(
+            F.expr("collect_list(node) FILTER (WHERE NOT hosts) AS visitors"),
+            F.expr("collect_list(node) FILTER (WHERE hosts) AS residents"),
+        )
+        .select("visitors", "residents")
+    )
 
 
 def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
@@ -189,18 +216,23 @@ def _ball(bits: int, radius: int) -> str:
     return f"array({', '.join(f'{sum(1 << at for at in places)}L' for places in chosen)})"
 
 
-def _verify(visits: Iterator[Record], max_distance: int) -> Iterator[Record]:
-    """Compare all who visit a tile with its residents, who come first, in bounded blocks."""
-    for _, tile in groupby(visits, itemgetter("host", "tile")):
-        forest, residents = Forest(), []
-        for block in batched(tile, _BLOCK):
-            residents += [visit["node"] for visit in block if visit["resident"]]
-            guests = np.array([visit["node"] for visit in block])
-            for hosts in map(np.array, batched(residents, _BLOCK)):
-                distances = np.bitwise_count((guests[:, None] ^ hosts).view(np.uint64))
-                near_guests, near_hosts = np.nonzero(distances <= max_distance)
-                for a, b in zip(guests[near_guests].tolist(), hosts[near_hosts].tolist()):
-                    forest.link(a, b)
-        for node in forest:
-            if (root := forest.find(node)) != node:
-                yield {"a": node, "b": root}
+def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        links = []
+        for piece in zip(*batch.columns):
+            visitors, residents = (side.values.to_numpy() for side in piece)
+            distances = np.bitwise_count((visitors[:, None] ^ residents).view(np.uint64))
+            rows, columns = np.nonzero(distances <= max_distance)
+            links.append(_thin_out(np.stack([visitors[rows], residents[columns]])))
+        yield pa.record_batch(list(_thin_out(np.hstack(links))), ["a", "b"])
+
+
+def _thin_out(links: np.ndarray) -> np.ndarray:
+    """Replace links, a column each, with one from every node to the lowest that it can reach."""
+    nodes, ends = np.unique(links.ravel(), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.not_equal(*(tops := roots[ends].reshape(2, -1))).any():
+        np.minimum.at(roots, tops.max(axis=0), tops.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]

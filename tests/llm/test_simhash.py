@@ -63,6 +63,15 @@ def test_a_dense_crowd_gives_far_fewer_links_than_it_has_pairs(spark):
     assert 2047 <= links.count() < pairs / 5
 
 
+def test_a_tile_with_many_visitors_is_compared_by_many_tasks(spark, as_if_large):
+    placed = spark.range(8000).selectExpr("0L AS host", "0L AS tile", "id < 9 resident", "id node")
+    pieces = simhash._in_pieces(placed).selectExpr("*", "spark_partition_id()").collect()
+    visitors, residents, tasks = zip(*pieces)
+    assert sorted(node for some in visitors for node in some) == list(range(8000))
+    assert all(sorted(some) == list(range(9)) for some in residents)
+    assert max(map(len, visitors)) < 128 and len(set(tasks)) > 4
+
+
 def test_odd_rows_get_their_fingerprints(spark):
     rows = [*ODD_ROWS, (7, "one"), (8, "one\vtwo"), (9, "a tie in\xa0two shingles")]
     result = simhash.fingerprint_texts(with_clashes(frame(spark, rows)), keep=["text"])
