@@ -15,6 +15,7 @@ from duologue.llm import (
     packing,
     pieces,
     simhash,
+    spot_signatures,
     warc,
 )
 from duologue.llm.columns import whole_text, word_count
@@ -123,6 +124,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 
 
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, going by the signatures of their running prose."""
+    return spot_signatures.match_documents(read_table(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out documents."""
     docs = read_table(spark, data_dir).withColumn("held_out", held_out())

@@ -2,19 +2,21 @@
 
 Articles and auxiliary verbs mark running prose, as opposed to menus and advertisements. Each such
 anchor, with the chain of content words after it, is a signature, and a document's fingerprint is
-the set of them. Two sets are compared only if their sizes allow them to be alike.
+the set of them. Far from any anchor, as in tables, code and other languages, every word starts a
+chain, so no stretch of a text goes unseen. Two sets are compared only if their sizes allow them to
+be alike.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.joins import join_groups
+from duologue.common.joins import join_groups, join_in_tiles
 from duologue.common.workspace import materialize_as_table
 from duologue.llm.columns import let
 
@@ -34,16 +36,11 @@ OTHER_COMMON_WORDS = """
     y o del al por con para se lo no su
 """.split()
 
+ANCHOR_REACH = 12
+
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _SLACK = 1e-9
-_TILE_SETS = 256
-
-
-class Matches(NamedTuple):
-    """``members``: each ``doc_id`` with its ``class_id``. ``links``: alike pairs of classes."""
-
-    members: DataFrame
-    links: DataFrame
+_BUCKET = ["spot", "size_class"]
 
 
 def signatures(
@@ -56,8 +53,9 @@ def signatures(
     """A text's distinct signatures, as a sorted array of 64-bit hashes that is never empty.
 
     Words are runs of letters, marks and digits, in lower case. A chain takes every
-    ``spot_distance``-th content word and may be cut short by the end of the text. Without anchors
-    every word starts a chain, and without words the text itself, null as empty, is the signature.
+    ``spot_distance``-th content word and may be cut short by the end of the text. A word with no
+    anchor within ``ANCHOR_REACH`` words starts a chain too. A text that still has no signature is
+    its own: by its words or, if it has none, by its characters, null counting as empty.
     """
     text = F.coalesce(text, F.lit(""))
     common = sorted({*anchors, *skipped})
@@ -73,14 +71,25 @@ def signatures(
 
         return F.flatten(F.transform(content, before))
 
-    def unanchored(words: Column) -> Column:
-        chains = F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, chain_length)))
-        return F.when(F.size(words) > 0, chains).otherwise(F.array(F.xxhash64(text)))
+    def unanchored(words: Column, places: Column) -> Column:
+        def out_of_reach(before: Column, after: Column) -> Column:
+            first = F.coalesce(before + ANCHOR_REACH + 1, F.lit(0))
+            last = F.coalesce(after - ANCHOR_REACH, F.size(words)) - 1
+            return F.when(first <= last, F.sequence(first, last))
+
+        gaps = F.zip_with(F.concat(F.array(F.lit(None)), places), places, out_of_reach)
+        starts = F.flatten(F.array_compact(gaps))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at + 1, chain_length)))
 
     def of_words(words: Column) -> Column:
-        places = F.transform(words, lambda word, at: F.when(~word.isin(common), at))
-        spots = let(F.filter(places, F.isnotnull), lambda content: anchored(words, content))
-        return let(spots, lambda own: F.when(F.size(own) > 0, own).otherwise(unanchored(words)))
+        content = F.array_compact(F.transform(words, lambda w, at: F.when(~w.isin(common), at)))
+        places = F.array_compact(F.transform(words, lambda w, at: F.when(w.isin(*anchors), at)))
+        spots = F.concat(
+            let(content, lambda at: anchored(words, at)),
+            let(places, lambda at: unanchored(words, at)),
+        )
+        whole = F.array(F.when(F.size(words) > 0, F.xxhash64(words)).otherwise(F.xxhash64(text)))
+        return let(spots, lambda own: F.when(F.size(own) > 0, own).otherwise(whole))
 
     words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.sort_array(F.array_distinct(let(words, of_words)))
@@ -91,7 +100,7 @@ def fingerprint(spots: Column) -> Column:
     return F.md5(spots.cast("string"))
 
 
-def likeness(left: Column, right: Column, threshold: float) -> Column:
+def likeness(left: Column, right: Column, threshold: float = 0.0) -> Column:
     """The Jaccard similarity of two sets of signatures, or 0 if that is below ``threshold``.
 
     Sets are intersected only if their size classes are neighbours and their sizes close enough.
@@ -111,75 +120,105 @@ def likeness(left: Column, right: Column, threshold: float) -> Column:
     return F.coalesce(F.when(may_reach, measured), F.lit(0.0))
 
 
-def match_documents(docs: DataFrame, threshold: float = 0.8) -> Matches:
-    """Find all documents whose signatures have a Jaccard similarity of at least ``threshold``.
+def match_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Give every row's ``doc_id`` its ``class_id``, the smallest id that links lead to.
+
+    Rows are linked if their signatures have a Jaccard similarity of at least ``threshold``. Every
+    row gets a result, also a repeated one; a class has a null id only if all its rows have.
 
-    Rows with equal sets form a class, named by its smallest ``doc_id``. The links join classes
-    ``class_a`` < ``class_b`` and give their ``likeness``. Rows without an id are left out, and rows
-    that repeat an id and its set count once.
+    Equal sets are compared once. Of the rest, each is first compared with one leader per bucket,
+    which unites a crowd of near copies in linear time. A second pass then compares all that share a
+    bucket and are still in different classes, so no link that matters is missed.
     """
-    identified = docs.where("doc_id IS NOT NULL")
-    rows = identified.select("doc_id", signatures(F.col("text")).alias("spots"))
-    rows = materialize_as_table(rows.withColumn("set_key", fingerprint(F.col("spots"))))
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    rows = docs.select("doc_id", signatures(F.col("text")).alias("spots"))
+    rows = materialize_as_table(rows.withColumn("node", F.unhex(fingerprint(F.col("spots")))))
     sets = materialize_as_table(
-        rows.groupBy("set_key").agg(
-            F.expr("min(doc_id) AS class_id"),
+        rows.groupBy("node").agg(
+            F.expr("min(doc_id) AS first_id"),
             F.expr("count(*) AS copies"),
             F.expr("any_value(spots) AS spots"),
         )
     )
-    members = join_groups(rows.drop("spots"), sets.drop("spots"), ["set_key"], "copies", "doc_id")
-    named = sets.select("set_key", "class_id", "spots")
-    links = (
-        _candidates(sets, threshold)
-        .join(named.toDF("key_a", "a", "spots_a"), "key_a")
-        .join(named.toDF("key_b", "b", "spots_b"), "key_b")
-        .select(
-            F.least("a", "b").alias("class_a"),
-            F.greatest("a", "b").alias("class_b"),
-            likeness(F.col("spots_a"), F.col("spots_b"), threshold).alias("likeness"),
-        )
-    )
-    return Matches(members.select("doc_id", "class_id").distinct(), links.where("likeness > 0"))
+    postings = materialize_as_table(_rarest_signatures(sets, threshold))
+    leaders = postings.groupBy(_BUCKET).agg(F.expr("min(node) AS leader"), F.expr("count(*) AS n"))
+    postings = join_groups(postings, leaders.where("n > 1"), _BUCKET, "n", "node").where("n > 1")
+    postings = materialize_as_table(postings)
+    likely = materialize_as_table(_verify(postings.select("leader", "node"), sets, threshold))
+    missed = _verify(_across_classes(_with_roots(postings, likely), threshold), sets, threshold)
+
+    nodes = materialize_as_table(_with_roots(sets.drop("spots"), likely.union(missed)))
+    classes = nodes.groupBy("root").agg(F.expr("min(first_id) AS class_id"), F.expr("count(*) n"))
+    nodes = join_groups(nodes, classes, ["root"], "n", "node")
+    members = join_groups(rows.drop("spots"), nodes, ["node"], "copies", "doc_id")
+    return members.select("doc_id", "class_id")
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets in the same or the next size class that share one of their rarest signatures.
+def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set in the buckets of its rarest signatures, for its own and the next size class.
 
-    Alike sets share so much that the rarest ``1 - threshold`` of each must overlap. The list of a
-    frequent signature is cut into tiles, so that no task compares all of it.
+    Alike sets share so much that the rarest ``1 - threshold`` of each must overlap.
     """
-    postings = sets.selectExpr("set_key", "size(spots) AS size", "explode(spots) AS spot")
-    frequencies = postings.groupBy("spot").agg(F.expr("count(*) AS holders"))
-    needed = f"size - ceil({threshold - _SLACK}D * size) + 1"
-    rarest = materialize_as_table(
-        join_groups(postings, frequencies, ["spot"], "holders", "set_key")
-        .groupBy("set_key", "size")
-        .agg(F.expr("sort_array(collect_list(struct(holders, spot))) AS ranked"))
-        .selectExpr("set_key", "size", f"inline(slice(ranked, 1, int({needed})))")
+    postings = sets.selectExpr("node", "size(spots) AS size", "explode(spots) AS spot")
+    shared = postings.groupBy("spot").agg(F.expr("count(*) AS holders")).where("holders > 1")
+    # The signatures that no other set has are the very rarest, and need no bucket.
+    needed = f"greatest(size(ranked) - ceil({threshold - _SLACK}D * size) + 1, 0)"
+    own_class = _size_class(F.col("size"), threshold)
+    return (
+        join_groups(postings, shared, ["spot"], "holders", "node", sparse=True)
         .where("holders > 1")
-        .withColumn("size_class", _size_class(F.col("size"), threshold))
-        .withColumn("tiles", F.ceil(F.col("holders") / _TILE_SETS))
-    )
-    index = rarest.selectExpr(
-        "spot", "size_class", "pmod(xxhash64(set_key), tiles) AS tile", "(size, set_key) AS b"
-    )
-    probes = rarest.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))")).selectExpr(
-        "spot",
-        "explode(array(size_class, size_class + 1)) AS size_class",
-        "tile",
-        "(size, set_key) AS a",
+        .groupBy("node", "size")
+        .agg(F.expr("sort_array(collect_list(struct(holders, spot))).spot AS ranked"))
+        .selectExpr("node", "size", f"explode(slice(ranked, 1, int({needed}))) AS spot")
+        .withColumn("size_class", F.explode(F.array(own_class, own_class + 1)))
     )
+
+
+def _across_classes(postings: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets in one bucket with different roots. Sets with one root never meet."""
+    postings = materialize_as_table(postings.selectExpr(*_BUCKET, "root", "(node, size) AS own"))
+    others = postings.withColumnsRenamed({"root": "other_root", "own": "other"})
+    rivals = materialize_as_table(others.drop("other").distinct())
+    seeking = join_in_tiles(postings, rivals, _BUCKET).where("root < other_root")
     return (
-        probes.join(index, ["spot", "size_class", "tile"])
-        .where(f"a < b AND a.size >= {threshold - _SLACK}D * b.size")
-        .selectExpr("a.set_key AS key_a", "b.set_key AS key_b")
-        .distinct()
+        join_in_tiles(materialize_as_table(seeking), others, rivals.columns)
+        .where(f"least(own.size / other.size, other.size / own.size) >= {threshold - _SLACK}D")
+        .select("own.node", "other.node")
     )
 
 
+def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a``-``b`` of different sets that are alike."""
+    pairs = candidates.toDF("a", "b").where("a != b").distinct()
+    for side in pairs.columns:
+        own = sets.select("node", "spots").toDF(side, f"{side}_spots")
+        pairs = pairs.join(own.hint("merge"), side)
+    return pairs.where(likeness(F.col("a_spots"), F.col("b_spots"), threshold) > 0).select("a", "b")
+
+
+def _with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the ``root`` that a row's ``node`` shares with all that the links ``a``-``b`` lead to.
+
+    In each round a node moves to the neighbour with the lowest fresh hash, which shrinks any graph
+    by a constant factor (Bögeholz et al., ICDE 2020).
+    """
+    roots = links.select("a", "b").toDF("node", "root").limit(0)
+    for step in count():
+        links = materialize_as_table(links)
+        if links.isEmpty():
+            return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        ranked = ", ".join(f"(xxhash64({step}, {side}) AS rank, {side} AS id)" for side in "ab")
+        ends = links.selectExpr("explode(array(a, b)) AS root", f"least({ranked}) AS lower")
+        moves = ends.groupBy("root").agg(F.expr("min(lower).id AS moved"))
+        if step:
+            roots = roots.join(moves, "root", "left").selectExpr("node", "coalesce(moved, root)")
+        roots = materialize_as_table((roots if step else moves).toDF("node", "root"))
+        for side in links.columns:
+            links = links.join(moves.toDF(side, f"new_{side}"), side)
+        links = links.selectExpr("new_a AS a", "new_b AS b").where("a != b").distinct()
+
+
 def _size_class(size: Column, threshold: float) -> Column:
     """Classes grow by the factor ``1 / threshold``, so alike sets are at most one class apart."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    return F.floor(F.ln(size) / (_SLACK - math.log(threshold)))
+    return F.floor(F.ln(size) / (_SLACK - math.log(max(threshold, _SLACK**2))))

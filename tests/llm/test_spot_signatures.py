@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -21,8 +22,10 @@ def plain_signatures(text: str | None, length: int = 2, distance: int = 1) -> fr
             later = [other for other in words[at : at + 60] if other not in common]
             if later:
                 found.add((word, *later[distance - 1 :: distance][:length]))
-    chains = {tuple(words[at : at + length]) for at in range(len(words))}
-    return frozenset(found or chains or {text or ""})
+        around = words[max(at - spots.ANCHOR_REACH, 0) : at + spots.ANCHOR_REACH + 1]
+        if set(around).isdisjoint(spots.ANCHORS):
+            found.add(tuple(words[at : at + length]))
+    return frozenset(found or {tuple(words) or text or ""})
 
 
 def jaccard(left: frozenset, right: frozenset) -> float:
@@ -50,24 +53,42 @@ def test_likeness_equals_brute_force(spark, capsys, length, distance):
     assert exact[0] == 1 and not re.search("Python|Arrow|Pandas", plan_of(result, capsys))
 
 
+def test_a_footer_does_not_decide_over_a_text_without_anchors(spark):
+    first, second = (" ".join(f"{stem}{n}" for n in range(2000)) for stem in ("слово", "буква"))
+    footer = " Powered by the example engine"
+    pairs = [(0, first + footer, second + footer), (1, first + footer, first)]
+    near = spots.likeness(*(spots.signatures(F.col(name)) for name in "ab"))
+    rows = frame(spark, pairs, "n bigint, a string, b string")
+    (_, unrelated), (_, alike) = tuples_of(rows, "n", near)
+    assert 0 < unrelated < 0.001 and alike > 0.99
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_link(spark, monkeypatch, threshold):
-    monkeypatch.setattr(spots, "_TILE_SETS", 4)
-    variants = [prose(seed, words) for seed in range(3) for words in range(20, 200, 9)]
-    rows = [*enumerate(variants * 2, 100), *(row for row in ODD_ROWS if row[0] != 5)]
-    classes = {}
-    for key, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
-        classes.setdefault(plain_signatures(text), key)
-    matches = spots.match_documents(with_clashes(frame(spark, rows)), threshold)
-    members = {(key, classes[plain_signatures(text)]) for key, text in rows if key is not None}
-    assert tuples_of(matches.members, "*") == sorted(members)
-    links = [
-        {"class_a": classes[a], "class_b": classes[b], "likeness": jaccard(a, b)}
-        for a, b in combinations(classes, 2)
-        if jaccard(a, b) >= threshold
-    ]
-    assert len(links) > 50
-    assert_same_rows(rows_of(matches.links), links)
+    monkeypatch.setattr("duologue.common.joins._TILE_ROWS", 4)
+    draw, words = random.Random(0), prose(0, 4000).split()
+    starts = (draw.randrange(3800) for _ in range(200))
+    excerpts = [" ".join(words[start : start + draw.randrange(90, 130)]) for start in starts]
+    rows = [*enumerate(excerpts * 2, 100), *ODD_ROWS]
+    sets, classes = [plain_signatures(text) for _, text in rows], []
+    for own in set(sets):
+        linked = [c for c in classes if any(jaccard(own, other) >= threshold for other in c)]
+        classes = [c for c in classes if c not in linked] + [{own}.union(*linked)]
+    assert 20 < len(classes) < 170
+    expected = []
+    for members in classes:
+        ids = [key for (key, _), own in zip(rows, sets) if own in members]
+        first = min((key for key in ids if key is not None), default=None)
+        expected += [{"doc_id": key, "class_id": first} for key in ids]
+    matched = spots.match_documents(with_clashes(frame(spark, rows)), threshold)
+    assert_same_rows(rows_of(matched), expected)
+
+
+def test_a_crowd_of_near_copies_is_united_without_comparing_its_pairs(spark, watch):
+    compared = watch(spots, "_verify")
+    docs = frame(spark, [(n, f"{prose(0)} the copy{n} of{n}") for n in range(600)])
+    assert tuples_of(spots.match_documents(docs), "*") == [(n, 0) for n in range(600)]
+    assert [pairs.distinct().count() for pairs in compared] == [600, 0]
 
 
 def test_a_long_run_of_anchors_takes_linear_time(spark):
@@ -76,4 +97,4 @@ def test_a_long_run_of_anchors_takes_linear_time(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert [part.count() for part in spots.match_documents(frame(spark, []))] == [0, 0]
+    assert spots.match_documents(frame(spark, [])).count() == 0
