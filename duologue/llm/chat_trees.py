@@ -1,36 +1,36 @@
 """Conversations as prefix trees for training, so that shared opening turns are computed once.
 
-A tree is one row. Its ``token_ids`` list the turns depth-first, each shared turn once.
+A tree lists its turns depth-first, each shared turn once. It is one row, or several ``parts`` if it
+has very many turns. A row has the ``tree_id``, its ``part`` from 0, and the ``token_ids`` from
+the tree's ``first_token`` on. All intervals count the tokens of the whole tree, so they mean the
+same however it is divided.
 
 * ``position_ids`` count from the root, as if each conversation stood alone.
 * ``loss_mask`` is true on exactly the tokens of the texts to learn from.
 * ``nodes`` has one item per turn: its tokens from ``start`` up to ``end``, the number of
   conversations through it as a loss ``weight``, and ``attends``, the token intervals of its
   ancestors. A token may attend to those and to its own turn up to itself.
-* ``conversations`` gives each ``conv_id`` the ``node`` at which it ends, and says which ``part``
-  of how many ``parts`` this is. All but conversations of very many turns have one part.
-  ``earlier_tokens`` counts the tokens of the conversation in its earlier parts. Position ids go on
-  from there, and all those tokens are ancestors too, though they lie in other rows.
+* ``conversations`` gives each ``conv_id`` its last ``node`` in this row.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, takewhile
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from duologue.common.joins import flag_matches, join_groups
+from duologue.common.joins import fits_broadcast, join_groups, likely_matches
 from duologue.common.ordering import look_back, number_rows
 from duologue.common.tasks import Record, map_rows, map_tasks, record_batches
 from duologue.common.workspace import materialize_as_table
@@ -43,21 +43,19 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies in the style of GPT-2 split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The tokenizer's stack overflows on a huge run of one kind of character. So it gets a text in
-# chunks, which end before a space where possible because that changes no token.
-_CHUNK = re.compile(r".{1,20000}(?:(?<=\S)(?= )|\Z)|.{1,20000}", re.DOTALL)
+# The tokenizer's stack overflows on a huge run of one kind of character, so a longer one is cut.
+LONGEST_RUN = 100_000
+_RUN = regex.compile(SPLIT_PATTERN)
 
-_PART = ("conv_id", "part", "parts", "earlier_tokens")
 _PARTS_PER_BLOCK = 4096
 
 TREE_COLUMNS = """
+    tree_id bigint, part bigint, parts bigint, first_token bigint,
     token_ids array<int>, position_ids array<bigint>, loss_mask array<boolean>,
     nodes array<struct<
-        start: int, end: int, weight: int, attends: array<struct<start: int, end: int>>
+        start: bigint, end: bigint, weight: int, attends: array<struct<start: bigint, end: bigint>>
     >>,
-    conversations array<struct<
-        conv_id: bigint, part: bigint, parts: bigint, earlier_tokens: bigint, node: int
-    >>
+    conversations array<struct<conv_id: bigint, node: int>>
 """
 CONVERSATION_COLUMNS = """
     conv_id bigint, part bigint, parts bigint, formatted string,
@@ -77,40 +75,40 @@ def build_trees(
 
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows are repeated
     turns. A null role or text is empty, the rows with a null id are one conversation, and other
-    columns are ignored. No task gathers more than ``max_turns`` turns of a conversation: it then
-    goes on in further parts, with the same tokens, positions and ancestors as if it were whole.
+    columns are ignored. A tree is named by its first conversation.
 
-    Sorting conversations by the hashes of their turns puts them in depth-first order and spreads a
-    common opening over many tasks. A tree that would pass its limits is closed, and the next one
-    repeats the shared turns. Nothing is cut: a longer conversation is a tree of its own. Where
-    trees are divided depends on partitioning, but what each conversation sees does not.
+    Conversations with one opening are ranked depth-first by the hashes of their turns, and dealt
+    to tasks ``max_conversations`` at a time. A tree that would pass ``max_tokens`` is closed, and
+    the next one repeats the shared turns. Nothing is cut: a conversation with more tokens or more
+    than ``max_turns`` turns is a tree of its own, with that many turns per part. The trees do not
+    depend on partitioning.
     """
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
     turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     rows = turns.selectExpr("conv_id", f"{turn} AS turn")
-    conversations = _assemble(rows, max_turns, ranks)
+    long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
+    rows = join_groups(rows, long, ["conv_id"], "count", "turn", sparse=True)
+    whole = _depth_first(rows.where("count IS NULL").drop("count"), max_conversations)
+    conversations = whole.unionByName(_in_parts(rows.where("count > 0"), max_turns, ranks), True)
 
     def merge(ordered: Iterator[Record]) -> Iterator[Record]:
         tree = None
         for conversation in ordered:
-            has_room = tree and len(tree.members) < max_conversations
-            if has_room and tree.add(conversation, max_tokens):
-                continue
-            if tree:
-                yield tree.as_record()
-            tree = _Tree(load_encoding(ranks), loss_roles)
-            tree.add(conversation, max_tokens)
+            if not (tree and tree.add(conversation, max_tokens)):
+                if tree:
+                    yield tree.as_record()
+                tree = _Tree(conversation, load_encoding(ranks), loss_roles)
         if tree:
             yield tree.as_record()
 
-    return map_tasks(_depth_first(conversations, rows), merge, TREE_COLUMNS)
+    return map_tasks(conversations, merge, TREE_COLUMNS)
 
 
 def read_conversations(trees: DataFrame, ranks_path: str | os.PathLike | None = None) -> DataFrame:
     """Recover each conversation from the tokens that its last turn may attend to.
 
-    Gives ``conv_id``, ``part`` and ``parts``, the ``formatted`` text, its ``turns``, and the
-    unescaped ``loss_text``.
+    Gives ``conv_id``, ``part`` and ``parts``, and of that part the ``formatted`` text, its
+    ``turns``, and the unescaped ``loss_text``.
     """
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
     arrow_schema = to_arrow_schema(StructType.fromDDL(CONVERSATION_COLUMNS))
@@ -121,8 +119,7 @@ def read_conversations(trees: DataFrame, ranks_path: str | os.PathLike | None =
         return record_batches(found, arrow_schema)
 
     prepare_tasks(trees.sparkSession)
-    needed = trees.select("token_ids", "loss_mask", "nodes", "conversations")
-    return needed.mapInArrow(read, CONVERSATION_COLUMNS)
+    return trees.drop("position_ids").mapInArrow(read, CONVERSATION_COLUMNS)
 
 
 @lru_cache(maxsize=1)
@@ -137,51 +134,66 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
 
 def _read_tree(tree: pa.StructScalar, encoding: tiktoken.Encoding) -> Iterator[Record]:
     tokens, mask = (np.asarray(tree[name].values) for name in ("token_ids", "loss_mask"))
+    first, place = tree["first_token"].as_py(), {n: tree[n].as_py() for n in ("part", "parts")}
     for member in tree["conversations"].as_py():
         node = tree["nodes"][member["node"]].as_py()
-        spans = [np.arange(span["start"], span["end"]) for span in (*node["attends"], node)]
-        visible = np.concatenate(spans)
+        spans = [np.arange(max(s["start"], first), s["end"]) for s in (*node["attends"], node)]
+        visible = np.concatenate(spans) - first
         formatted = encoding.decode(tokens[visible].tolist())
-        yield member | {
+        yield member | place | {
             "formatted": formatted,
             "turns": parse_turns(formatted),
             "loss_text": unescape(encoding.decode(tokens[visible[mask[visible]]].tolist())),
         }
 
 
-def _depth_first(conversations: DataFrame, rows: DataFrame) -> DataFrame:
-    """Sort the conversations whose first turn is said more than once; leave the rest in place."""
-    said = rows.groupBy(F.xxhash64("turn.role", "turn.text").alias("opening")).count()
-    opened = conversations.withColumn("opening", F.expr("xxhash64(turns[0])"))
-    flagged = flag_matches(opened, said.where("count > 1"), ["opening"], "may_share")
-    flagged = flagged.withColumn("may_share", F.expr("may_share AND part = 0"))
-    sharing = (
-        flagged.where("may_share")
-        .withColumn("path", F.expr("transform(turns, t -> xxhash64(t))"))
-        .repartitionByRange("path", *_PART)
-        .sortWithinPartitions("path", *_PART)
+def _depth_first(rows: DataFrame, batch_size: int) -> DataFrame:
+    """Whole conversations, those of each ``batch`` with one opening adjacent and in order.
+
+    Batches are planned on hashes. If the plan can be broadcast, all texts are shuffled once, and
+    otherwise those of conversations that share an opening a second time.
+    """
+    hashed = "(turn.last, turn.turn, xxhash64(turn.role, turn.text) AS said)"
+    paths = rows.groupBy("conv_id").agg(F.expr(f"sort_array(collect_list({hashed})).said AS path"))
+    paths = materialize_as_table(paths.withColumn("opening", F.expr("path[0]")))
+    shared = likely_matches(paths, paths.groupBy("opening").count().where("count > 1"), ["opening"])
+    plan = materialize_as_table(
+        number_rows(shared, ["opening"], ["path", "conv_id"], "rank").selectExpr(
+            "conv_id", f"(opening, rank DIV {batch_size} AS page) AS batch", "rank", "size(path) n"
+        )
+    )
+    if fits_broadcast(plan):
+        planned = F.broadcast(plan.withColumnRenamed("conv_id", "planned_id"))
+        rows = rows.join(planned, F.expr("conv_id <=> planned_id"), "left")
+    else:
+        rows = join_groups(rows, plan, ["conv_id"], "n", "turn", sparse=True)
+    return (
+        rows.withColumn("home", F.expr("IF(batch IS NULL, xxhash64(conv_id), xxhash64(batch))"))
+        .repartition("home")
+        .groupBy("home", "batch", "rank", "conv_id")
+        .agg(_ordered_turns())
+        .sortWithinPartitions("batch", "rank")
+        .selectExpr("batch", "conv_id", "turns", "0L AS part", "1L AS parts", "0L AS first_token")
     )
-    return sharing.drop("path").union(flagged.where("NOT may_share")).select(*_PART, "turns")
 
 
-def _assemble(rows: DataFrame, max_turns: int, ranks: bytes) -> DataFrame:
-    """One row per part with its ``turns``. Only very long conversations have to be ranked."""
-    long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
-    rows = join_groups(rows, long, ["conv_id"], "count", "turn", sparse=True)
-    said = "transform(sort_array(collect_list(turn)), t -> (t.role AS role, t.text AS text))"
-    turns = F.expr(said).alias("turns")
-    whole = rows.where("count IS NULL").groupBy("conv_id").agg(turns)
-    whole = whole.selectExpr("*", "0L AS part", "1L AS parts", "0L AS earlier_tokens")
+def _in_parts(rows: DataFrame, max_turns: int, ranks: bytes) -> DataFrame:
+    """One row per part of the conversations of very many turns, which no task gathers whole."""
     # Within a struct, a null id matches itself in joins.
-    divided = rows.where("count IS NOT NULL").withColumn("key", F.struct("conv_id"))
+    keyed = rows.withColumn("key", F.struct("conv_id"))
     parts = f"place DIV {max_turns} AS part", f"(count - 1) DIV {max_turns} + 1 AS parts"
-    divided = number_rows(divided, ["key"], ["turn"], "place").selectExpr("*", *parts)
-    continued = (
+    divided = number_rows(keyed, ["key"], ["turn"], "place").selectExpr("*", *parts)
+    return (
         divided.groupBy("key", "part", "parts")
-        .agg(turns)
+        .agg(_ordered_turns())
         .join(_earlier_tokens(divided, ranks), ["key", "part"])
+        .selectExpr("key.conv_id", "turns", "part", "parts", "earlier_tokens AS first_token")
     )
-    return whole.unionByName(continued.withColumn("conv_id", F.col("key.conv_id")).drop("key"))
+
+
+def _ordered_turns() -> Column:
+    said = "transform(sort_array(collect_list(turn)), t -> (t.role AS role, t.text AS text))"
+    return F.expr(said).alias("turns")
 
 
 def _earlier_tokens(divided: DataFrame, ranks: bytes) -> DataFrame:
@@ -203,67 +215,70 @@ def _earlier_tokens(divided: DataFrame, ranks: bytes) -> DataFrame:
 
 def _tokenize(turn: Record, encoding: tiktoken.Encoding) -> list[list[int]]:
     """The ids of what stands before a turn's text, of the text, and of what stands after it."""
-    return [
-        list(chain.from_iterable(map(encoding.encode_ordinary, _CHUNK.findall(text))))
-        for text in render_turn(turn["role"], turn["text"])
-    ]
+    return [_encode(text, encoding) for text in render_turn(turn["role"], turn["text"])]
+
+
+def _encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    if len(text) <= LONGEST_RUN:
+        return encoding.encode_ordinary(text)
+    runs = (match[0] for match in _RUN.finditer(text))
+    cut = (run[at : at + LONGEST_RUN] for run in runs for at in range(0, len(run), LONGEST_RUN))
+    return list(chain.from_iterable(map(encoding.encode_ordinary, cut)))
 
 
 class _Tree:
     """Grows by conversations in depth-first order, so only its latest branch can be shared."""
 
-    def __init__(self, encoding: tiktoken.Encoding, loss_roles: Sequence[str]):
-        self._encoding, self._loss_roles = encoding, loss_roles
+    def __init__(self, first: Record, encoding: tiktoken.Encoding, loss_roles: Sequence[str]):
+        self._first, self._encoding, self._loss_roles = first, encoding, loss_roles
         self._tokens, self._positions, self._mask = [], [], []
-        self._nodes, self.members = [], []
+        self._nodes, self._members = [], []
         self._branch: list[tuple[Record, int]] = []
+        self._grow(first, [_tokenize(turn, encoding) for turn in first["turns"]])
 
     def add(self, conversation: Record, max_tokens: int) -> bool:
-        """Take a conversation if it is the first, or shares a turn and fits.
-
-        A later part has ancestors outside the tree, so it shares nothing however it begins.
-        """
-        if self.members and (conversation["part"] or self.members[0]["part"]):
+        """Take a conversation if it is of the same batch, shares a turn and fits."""
+        if conversation["batch"] is None or conversation["batch"] != self._first["batch"]:
             return False
         turns = conversation["turns"]
-        pairs = takewhile(lambda pair: pair[0][0] == pair[1], zip(self._branch, turns))
-        shared = [step for step, _ in pairs]
-        if self.members and not shared:
-            return False
-        fresh = turns[len(shared) :]
-        parts = [_tokenize(turn, self._encoding) for turn in fresh]
-        growth = sum(len(ids) for turn in parts for ids in turn)
-        if self.members and growth and len(self._tokens) + growth > max_tokens:
+        shared = len(list(takewhile(lambda pair: pair[0][0] == pair[1], zip(self._branch, turns))))
+        fresh = [_tokenize(turn, self._encoding) for turn in turns[shared:]]
+        growth = sum(len(ids) for turn in fresh for ids in turn)
+        if not shared or (growth and len(self._tokens) + growth > max_tokens):
             return False
-        self._branch = shared
-        for turn, (head, body, tail) in zip(fresh, parts):
-            self._append(turn, head, body, tail)
-        for _, node in self._branch:
-            self._nodes[node]["weight"] += 1
-        member = {name: conversation[name] for name in _PART}
-        self.members.append(member | {"node": self._branch[-1][1]})
+        del self._branch[shared:]
+        self._grow(conversation, fresh)
         return True
 
     def as_record(self) -> Record:
-        """The tree as a row."""
-        return {
+        """The tree, or this part of it, as a row."""
+        return {name: self._first[name] for name in ("part", "parts", "first_token")} | {
+            "tree_id": self._first["conv_id"],
             "token_ids": np.array(self._tokens, np.int32),
-            "position_ids": np.array(self._positions, np.int64) + self.members[0]["earlier_tokens"],
+            "position_ids": np.array(self._positions, np.int64),
             "loss_mask": np.array(self._mask),
             "nodes": self._nodes,
-            "conversations": self.members,
+            "conversations": self._members,
         }
 
+    def _grow(self, conversation: Record, fresh: list[list[list[int]]]) -> None:
+        for turn, ids in zip(conversation["turns"][len(self._branch) :], fresh):
+            self._append(turn, *ids)
+        for _, node in self._branch:
+            self._nodes[node]["weight"] += 1
+        self._members.append({"conv_id": conversation["conv_id"], "node": self._branch[-1][1]})
+
     def _append(self, turn: Record, head: list[int], body: list[int], tail: list[int]) -> None:
-        attends, depth = [], 0
+        earlier = self._first["first_token"]
+        attends = [{"start": 0, "end": earlier}] if earlier else []
         if self._branch:
             parent = self._nodes[self._branch[-1][1]]
             attends, first = list(parent["attends"]), parent["start"]
             if attends and attends[-1]["end"] == first:
                 first = attends.pop()["start"]
             attends.append({"start": first, "end": parent["end"]})
-            depth = self._positions[parent["end"] - 1] + 1
-        start, size = len(self._tokens), len(head) + len(body) + len(tail)
+        depth = sum(span["end"] - span["start"] for span in attends)
+        start, size = earlier + len(self._tokens), len(head) + len(body) + len(tail)
         self._tokens += head + body + tail
         self._positions += range(depth, depth + size)
         learned = turn["role"] in self._loss_roles
