@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from duologue.common.tasks import slices
 from duologue.common.workspace import ship_package
+from duologue.functions.cells import exactly
 
 # By default a batch for Python has up to 64 MB, and each task holds several copies off the heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -38,14 +39,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def pack(names: Iterable[str]) -> Column:
     """Put columns into one struct, ``row``, where no working column can clash with them."""
-    return F.struct(*map(named, names)).alias("row")
+    return F.struct(*map(exactly, names)).alias("row")
 
 
 def unpack(rows: DataFrame, *results: str) -> DataFrame:
@@ -76,7 +72,7 @@ def map_column(
     prepare_tasks(rows.sparkSession)
     results = StructType.fromDDL(schema)
     kept = _other_than(keep, results.names)
-    inputs = [*map(named, kept), column]
+    inputs = [*map(exactly, kept), column]
     source = rows.select(*(value.alias(f"_{at}") for at, value in enumerate(inputs)))
     output = StructType([*source.schema.fields[:-1], *results.fields])
 

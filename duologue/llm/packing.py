@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from duologue.common.ordering import number_rows
 from duologue.common.workspace import materialize_as_table
-from duologue.llm.columns import map_column, named, pack, unpack, whole_text
+from duologue.functions.cells import exactly
+from duologue.llm.columns import map_column, pack, unpack, whole_text
 from duologue.llm.encoders import SLICE_BYTES, between, load_json_encoder
 from duologue.llm.vocabulary import read_tokenizer_file
 
@@ -101,7 +102,7 @@ def place_pieces(
     that each get one. A row whose length is null or not from 1 to ``capacity`` gets nulls.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    ties = F.struct(*map(named, order)).alias("order")
+    ties = F.struct(*map(exactly, order)).alias("order")
     rows = materialize_as_table(pieces.select(pack(pieces.columns), length.alias("length"), ties))
     counts = dict(rows.where("length > 0").groupBy("length").count().collect())
     table = np.array(list(_slots(plan_sequences(counts, capacity))), np.int64).reshape(-1, 6)

@@ -16,7 +16,15 @@ from duologue.llm import alignment, pair_counts, queries
 from duologue.llm.chat_trees import DEFAULT_RANKS, load_encoding
 from duologue.llm.perfect_hash import PerfectHash
 from duologue.llm.vocabulary import read_tokenizer_file
-from tests.llm.support import CLASHING, ODD_ROWS, frame, prose, table_folder, table_rows, with_clashes
+from tests.llm.support import (
+    CLASHING,
+    ODD_ROWS,
+    frame,
+    prose,
+    table_folder,
+    table_rows,
+    with_clashes,
+)
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
 TRICKY_ROWS = [
@@ -40,10 +48,10 @@ def _libraries():
 def _groups(text: str | None) -> list[dict]:
     a, entries, b = _libraries()
     ids = {"a": a.encode(f" {text}", add_special_tokens=False).ids, "b": b.encode(text or "")}
-    pieces = ((n, b.id_to_piece(n)) for n in ids["b"])
+    pieces = ((n, b.id_to_piece(n).replace("▁", " ")) for n in ids["b"])
     spelled = {
         "a": entries.decode_tokens_bytes(ids["a"]),
-        "b": [bytes.fromhex(p[3:5]) if b.is_byte(n) else p.replace("▁", " ").encode() for n, p in pieces],
+        "b": [bytes.fromhex(p[3:5]) if b.is_byte(n) else p.encode() for n, p in pieces],
     }
     if not text or any(b"".join(tokens) != f" {text}".encode() for tokens in spelled.values()):
         return []
@@ -85,7 +93,8 @@ def _expected(rows, counts: Counter):
 
 @pytest.mark.parametrize("size", [0, 1, 2, 63, 50_000])
 def test_the_hash_is_minimal_and_perfect(size):
-    keys = np.random.default_rng(size).permutation(np.arange(size) // 200 << 32 | np.arange(size) % 200)
+    numbers = np.random.default_rng(size).permutation(size)
+    keys = numbers // 200 << 32 | numbers % 200
     perfect = PerfectHash(PerfectHash.build(np.tile(keys, 2)).levels)
     assert sorted(perfect.slots(keys)) == list(range(size))
     assert 8 * sum(map(len, perfect.levels)) <= 4 * size + 256
@@ -132,4 +141,4 @@ def test_tables_without_tokens(spark, rows):
     counts = alignment.count_pairs(docs, tokenizers)
     aligned = alignment.align_documents(docs, tokenizers, counts, as_text=True)
     assert tuples_of(aligned, "*") == [(key, 0, 0, 0, 0, 0, 0, "") for key, _ in rows]
-    assert alignment.align_documents(docs, tokenizers).where("size(groups) = 0").count() == len(rows)
+    assert tuples_of(alignment.align_documents(docs, tokenizers), "groups") == [([],)] * len(rows)

@@ -55,13 +55,12 @@ def test_ids_equal_those_of_the_whole_text(name, texts):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_words_are_remembered_in_bounded_memory(name, monkeypatch):
+def test_words_are_remembered_in_bounded_memory(name, monkeypatch, watch):
     monkeypatch.setattr(encoders, "_REMEMBERED_BYTES", 200_000)
     encoder, encode_whole = _pair(name)
-    texts, seen, encode_runs = [" " + row["text"] for row in table_rows()], [], encoder._encode_runs
-    monkeypatch.setattr(encoder, "_encode_runs", lambda runs: seen.extend(runs) or encode_runs(runs))
+    texts, calls = [" " + row["text"] for row in table_rows()], watch(encoder, "_encode_runs")
     for first in range(0, 300, 30):
         some = texts[first : first + 30]
         assert encoder.encode(pa.array(some)).to_pylist() == list(map(encode_whole, some))
         assert encoder._runs.nbytes + encoder._ids.nbytes <= 200_000
-    assert sum(map(len, seen)) < 0.6 * sum(map(len, texts[:300]))
+    assert sum(len(run) for runs in calls for run in runs) < 0.6 * sum(map(len, texts[:300]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from duologue.llm import queries
@@ -13,14 +14,24 @@ from tests.llm.support import (
     plan_of,
     run_sql,
     table_folder,
+    table_rows,
     with_clashes,
 )
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.plain import group
 
 
-def test_the_query_equals_its_sql(spark, as_if_large):
+def _plain_copies(docs: list[dict]):
+    for text, copies in group(docs, lambda doc: (doc["text"] or "").encode().lower()).items():
+        ids, digest = [doc["doc_id"] for doc in copies], hashlib.sha256(text).hexdigest()
+        shared = {"keep_id": max(ids), "group_size": len(ids), "text_sha256": digest}
+        yield from (shared | {"doc_id": key, "kept": key == max(ids)} for key in ids)
+
+
+def test_the_query_equals_its_sql_and_brute_force(spark, as_if_large):
     rows = rows_of(queries.exact_copies(spark, table_folder()))
     assert_same_rows(rows, run_sql(queries.EXACT_COPIES_SQL, table_folder()))
+    assert_same_rows(rows, list(_plain_copies(table_rows())))
     assert not all(row["kept"] for row in rows)
 
 

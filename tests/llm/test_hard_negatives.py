@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ ROW = "vec_id bigint, label bigint, vector array<bigint>"
 def _triplets(rows, every: int, positives: int = 5, negatives: int = 10):
     anchors = {key: rest for key, *rest in sorted(rows, reverse=True) if key % every == 0}
     for anchor, (label, vector) in anchors.items():
-        scored = [(-math.sumprod(*zip((0, 0), *zip(vector, v))), key, kind) for key, kind, v in rows]
+        scored = [(-sum(map(mul, vector, other)), key, kind) for key, kind, other in rows]
         ranked = [(key, kind, -score) for score, key, kind in sorted(scored) if key != anchor]
         for positive, _, high in [row for row in ranked if row[1] == label][:positives]:
             near = [r for r in ranked if r[1] != label and 30 * high <= 100 * r[2] <= 90 * high]

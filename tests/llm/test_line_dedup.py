@@ -2,23 +2,47 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from duologue.llm import queries
 from duologue.llm.line_dedup import LineIndex, drop_repeated_lines, hash_lines, strip_lines
-from tests.llm.support import ODD_ROWS, frame, plan_of, run_sql, table_folder, with_clashes
+from tests.llm.support import (
+    ODD_ROWS,
+    frame,
+    plan_of,
+    run_sql,
+    table_folder,
+    table_rows,
+    with_clashes,
+)
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 
 BANNER = "Subscribe to our newsletter for more 😀😀😀"
 
 
-def test_the_query_equals_its_sql(spark, as_if_large, capsys):
+def _plain_cleaning(docs: list[dict]):
+    texts = {doc["doc_id"]: (doc["text"] or "").encode().split(b"\n") for doc in docs}
+    holders = defaultdict(set)
+    for key, lines in texts.items():
+        for line in lines:
+            holders[line.strip().lower()].add(key)
+    owners = {k: max(ids) for k, ids in holders.items() if len(k.decode()) >= 40 and len(ids) >= 5}
+    for key, lines in texts.items():
+        kept = [line for line in lines if owners.get(line.strip().lower(), key) == key]
+        counts = {"doc_id": key, "n_lines": len(lines), "n_dropped": len(lines) - len(kept)}
+        yield counts | {"kept_sha256": hashlib.sha256(b"\n".join(kept)).hexdigest()}
+
+
+def test_the_query_equals_its_sql_and_brute_force(spark, as_if_large, capsys):
     result = queries.repeated_lines(spark, table_folder())
     rows = rows_of(result)
     assert_same_rows(rows, run_sql(queries.REPEATED_LINES_SQL, table_folder()))
+    assert_same_rows(rows, list(_plain_cleaning(table_rows())))
     assert any(row["n_dropped"] for row in rows)
     assert not re.search("Python|Arrow|Pandas", plan_of(result, capsys))
 

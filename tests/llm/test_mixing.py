@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
+from functools import reduce
 from itertools import cycle
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from duologue.llm import queries
@@ -47,6 +50,23 @@ def test_every_source_comes_near_its_target(spark):
         assert abs(sum(row["taken"] for row in rows) - target) <= max(r["size"] for r in rows) / 2
 
 
+def test_the_sample_is_that_of_the_lowest_pareto_ranks(spark):
+    sizes = {key: 102 + key * 7 % 26 for key in range(300)}
+    total, squares = sum(sizes.values()), sum(size**2 for size in sizes.values())
+    quota = round(0.4 * total / (squares / total))
+
+    def rank(key: int) -> float:
+        fields = (struct.pack("<q", value) for value in (0, key, sizes[key]))
+        draw = reduce(lambda seed, data: xxhash.xxh64_intdigest(data, seed), fields, 42) / 2**64
+        inclusion = quota * sizes[key] / total
+        return (draw / (1 - draw)) / (inclusion / (1 - inclusion))
+
+    docs = frame(spark, [(key, "word " * size, "web") for key, size in sizes.items()], DOCUMENT)
+    drawn = set(sorted(sizes, key=rank)[:quota])
+    planned = tuples_of(plan_mix(docs, [1], total_share=1.4), "doc_id", "copies")
+    assert planned == [(key, 1 + (key in drawn)) for key in sizes]
+
+
 def test_a_hot_source_is_sampled_evenly_however_it_is_partitioned(spark, as_if_large):
     docs = spark.range(30_000).selectExpr(
         "id AS doc_id", "if(id % 10 = 0, 'unnamed', 'hot') AS source", "1 + id % 997 AS tokens"

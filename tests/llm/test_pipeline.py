@@ -55,6 +55,17 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
     assert _ids(encoded) == _ids(mixed) and all(row["round_trip"] for row in encoded)
 
 
+def test_labelled_odd_rows_leave_each_stage_in_the_right_numbers(spark, tmp_path):
+    labelled = [{"doc_id": k, "text": text, "lang": "en", "source": "web"} for k, text in ODD_ROWS]
+    docs, kept = read_table(spark, _write(tmp_path, labelled)), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize_as_table(stage(spark, docs, str(tmp_path)))
+        kept.append(_ids(rows_of(docs)))
+    distinct = Counter([None, -6, 5, 5, 2**63 - 1])
+    assert kept[:3] == [distinct + Counter([None, 4, 4]), distinct, distinct]
+    assert distinct <= kept[3] <= distinct + distinct and kept[4] == kept[3]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_unusual_tables_pass_through(spark, tmp_path, rows):
     folder = _write(tmp_path, [{"doc_id": key, "text": text} for key, text in rows])

@@ -12,15 +12,31 @@ import zstandard
 from pyspark import TaskContext
 
 from duologue.llm import queries, warc
-from tests.llm.support import LONG_TEXT, frame, run_sql, table_folder, with_clashes
+from tests.llm.support import LONG_TEXT, frame, run_sql, table_folder, table_rows, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plain import group
 
 PAGE = "page_id bigint, url string, html string"
 
 
-def test_the_query_equals_its_sql(spark):
+def _plain_records(pages: list[dict]):
+    for payload, copies in group(pages, lambda page: (page["html"] or "").encode()).items():
+        last = max(page["page_id"] for page in copies)
+        for page in copies:
+            is_revisit = len(payload) >= 1000 and page["page_id"] != last
+            yield {
+                "page_id": page["page_id"],
+                "payload_bytes": len(payload),
+                "payload_digest": hashlib.sha1(payload).hexdigest(),
+                "record_type": "revisit" if is_revisit else "response",
+                "refers_to": last if is_revisit else None,
+            }
+
+
+def test_the_query_equals_its_sql_and_brute_force(spark):
     rows = rows_of(queries.archived_pages(spark, table_folder()))
     assert_same_rows(rows, run_sql(queries.ARCHIVED_PAGES_SQL, table_folder()))
+    assert_same_rows(rows, list(_plain_records(table_rows("pages"))))
 
 
 def test_odd_pages_and_revisits_make_the_round_trip(spark, tmp_path, as_if_large):
