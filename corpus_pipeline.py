@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns of the documents.
+
+In every stage, texts of any length are read whole, an empty table gives an empty result, and
+further columns may have any name.
 """
 
 from __future__ import annotations
@@ -17,27 +20,45 @@ from duologue.session import get_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are not clearly in one of them."""
+    """Learn the labelled languages, and drop the documents that are not clearly in one of them.
+
+    A text that is null, empty or without a letter goes, and if no row has a label, only those go.
+    A null id, language or source is no reason to go. Repeated rows all stay or all go.
+    """
     return language.keep_identified(docs, language.train_language_model(docs.where(~held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, keep the document with the largest id."""
+    """Of equal texts, keep the document with the largest id.
+
+    A null text equals an empty one, and a null id is the smallest. Of repeated rows, one stays.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash component, keep the document with the smallest id."""
+    """Of each SimHash component, keep the document with the smallest id.
+
+    Texts without words, null ones too, are one component. A row with a null id stays only if its
+    component has no other id. Of repeated rows, one stays.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source comes to its share of the words."""
+    """Leave out or repeat documents so that each source comes to its share of the words.
+
+    Null is a source like any other. A text without words gets only the copies that all of its
+    source get, and repeated rows fare alike.
+    """
     return mixing.mix_sources(docs, **MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its SentencePiece ids, and check that they decode to its text."""
+    """Give every row of the mix its SentencePiece ids, and check that they decode to its text.
+
+    A null or empty text has no ids. Every row gets a result, with its id, language and source.
+    """
     return pieces.encode_pieces(docs, keep=["doc_id", "lang", "source"], verify=True)
 
 
