@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +29,8 @@ SLICE_BYTES = 5 << 20
 _IDS = pa.large_list(pa.int32())
 _REMEMBERED_BYTES = 32 << 20
 _RUNS_AT_ONCE = 4096
+# The end of the Latin, Greek and Cyrillic letters, no two of which combine in normalization.
+_SIMPLE_LETTERS_END = 0x530
 
 # Normalizers and pre-tokenizers that never look across the end of a word, by their settings.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -128,10 +131,6 @@ def load_json_encoder(definition: bytes, specials_as_text: bool = False) -> Enco
     tokenizer.no_truncation()
     tokenizer.encode_special_tokens = specials_as_text
     added = {n: token.content.encode() for n, token in tokenizer.get_added_tokens_decoder().items()}
-
-    def encode_runs(runs: list[str]) -> list[list[int]]:
-        return [run.ids for run in tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
-
     stands_for = _byte_level_alphabet()
 
     def spell(number: int) -> bytes:
@@ -139,6 +138,7 @@ def load_json_encoder(definition: bytes, specials_as_text: bool = False) -> Enco
         return added.get(number) or b"".join(stands_for.get(c) or c.encode() for c in entry)
 
     numbers = range(max(tokenizer.get_vocab().values()) + 1)
+    encode_runs = _with_word_shortcut(tokenizer) if may_cut.any() else partial(_encode, tokenizer)
     return Encoder(encode_runs, may_cut & ~_spanned(added.values()), map(spell, numbers))
 
 
@@ -163,6 +163,39 @@ def load_piece_encoder(model: bytes) -> Encoder:
     return Encoder(as_given.encode, may_cut, spellings)
 
 
+def _encode(tokenizer: Tokenizer, runs: list[str]) -> list[list[int]]:
+    return [run.ids for run in tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+
+
+def _with_word_shortcut(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Give a space and some letters straight to the tokenizer's model, as the one word they are.
+
+    Normalizing and splitting take most of the library's time, and for such a word they only
+    replace each letter. The library tells once for all what with.
+    """
+
+    def prepared(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    letters = filter(str.isalpha, map(chr, range(_SIMPLE_LETTERS_END)))
+    letters = [letter for letter in letters if len(prepared(f" a{letter}a")) == 1]
+    table = {ord(letter): prepared(letter)[0] for letter in letters}
+    table[ord(" ")] = prepared(" a")[0].removesuffix("a")
+    is_word, tokenize = re.compile(f" ?[{''.join(letters)}]+").fullmatch, tokenizer.model.tokenize
+    if any(is_word(f"{token.content}a") for token in tokenizer.get_added_tokens_decoder().values()):
+        return partial(_encode, tokenizer)
+
+    def encode_runs(runs: list[str]) -> list[list[int]]:
+        others = iter(_encode(tokenizer, [run for run in runs if not is_word(run)]))
+        return [
+            [token.id for token in tokenize(run.translate(table))] if is_word(run) else next(others)
+            for run in runs
+        ]
+
+    return encode_runs
+
+
 def _word_ends() -> np.ndarray:
     """For two bytes in a row, whether the first ends a word, before white space or punctuation."""
     ends = np.zeros((256, 256), bool)
