@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.common.workspace import materialize_as_table
+from duologue.common.workspace import materialize_as_table, scratch_folder, scratch_scope
 from duologue.llm import exact_dedup, language, mixing, pieces, simhash
 from duologue.llm.queries import MIX, held_out, read_table
 from duologue.session import get_session
@@ -72,11 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table ``documents``, storing each result as Parquet for the next.
+
+    Only the last result outlives the run.
+    """
+    *earlier, (_, last) = STAGES
+    docs, location = read_table(spark, sf_dir), scratch_folder(spark, "tokens")
+    with scratch_scope():
+        for _, stage in earlier:
+            docs = materialize_as_table(stage(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def main() -> None:

@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.common.workspace import materialize, qualify
+from duologue.common.workspace import materialize, qualify, scratch_scope
 from duologue.functions import layout, registry
 from duologue.operators import catalog, cohorts, manifest, sampling, shards, takes
 from duologue.operators.interactions import INTERACTION
@@ -102,7 +102,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = local_session() if options.local else get_session()
     try:
         _authorize(spark, options)
-        return options.command(spark, options) or 0
+        with scratch_scope():
+            return options.command(spark, options) or 0
     except (MetadataError, stores.CannotList, FileNotFoundError) as error:
         return _fail(str(error))
 

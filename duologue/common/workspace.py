@@ -8,18 +8,22 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 import duologue
-from duologue.common.filesystem import path_of, scheme_of
+from duologue.common.filesystem import path_of, resolve, scheme_of
 from duologue.common.staging import write_file
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PACKAGE = Path(duologue.__file__).absolute().parent
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -75,9 +79,25 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     location = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(location)
+    _scoped_tables.get([]).append(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On exit, remove the tables that ``materialize_as_table`` has made in this thread since.
+
+    DataFrames that read them are of no use after that, so results must have been written elsewhere.
+    """
+    entered = _scoped_tables.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(entered)
+        for filesystem, path in map(resolve, made):
+            filesystem.delete_dir(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it already came as an archive."""
     context = spark.sparkContext

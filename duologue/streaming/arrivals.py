@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duologue.common.joins import join_in_tiles
 from duologue.common.ordering import first_rows
-from duologue.common.workspace import materialize_as_table
+from duologue.common.workspace import materialize_as_table, scratch_scope
 from duologue.functions import layout
 from duologue.functions.keys import is_valid_key
 from duologue.operators.shards import extract_shards
@@ -66,6 +66,7 @@ def match_arriving_takes(
         "path", "interaction_key", "file_id AS stem", "unix_micros(modified_at) AS landed"
     )
 
+    @scratch_scope()
     def match(batch: DataFrame) -> None:
         kept = KeyedTable(batch.sparkSession, f"{output}/takes", ["path"])
         new = kept.upsert(first_rows(batch, ["path"], [F.desc("landed")]))
