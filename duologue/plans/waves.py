@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from duologue.common.ordering import look_back, sorted_blocks
 from duologue.common.workspace import materialize, qualify
 from duologue.sinks.keyed_table import KeyedTable
+from duologue.sources import stores, transport
 
 WAVE_BYTES = 4 << 40
 
@@ -53,13 +54,18 @@ def run_waves(
     findings_dir = f"{qualify(spark, state_dir)}/findings"
     tars = tars.withColumn("corpus", batch_folder("path"))
     shard = F.xxhash64("path", "size_bytes", "published_at", F.lit(settings))
+    has_answer = stores.status(tars).isin(200, *transport.MISSING_STATUSES)
     batches = tars.groupBy("corpus").agg(
         F.bit_xor(shard).alias("contents"),
+        F.every(has_answer.eqNullSafe(True)).alias("is_reachable"),
         F.expr("zeroifnull(sum(size_bytes)) AS bytes"),
         F.expr("min(path) AS first_path"),
         F.expr("max(path) AS last_path"),
     )
-    pending = batches.join(state.read(_STATE), ["corpus", "contents"], "left_anti")
+    finished = state.read(_STATE).selectExpr("corpus", "contents AS finished")
+    # An outage is no change: it must not replace a finished batch with a poorer one.
+    is_due = "finished IS NULL OR finished != contents AND is_reachable"
+    pending = batches.join(finished, "corpus", "left").where(is_due)
     pending = _assign_waves(materialize(pending), wave_bytes)
     ranges = pending.groupBy("wave").agg(F.min("first_path"), F.max("last_path")).collect()
 

@@ -188,6 +188,11 @@ def test_remote_batches_are_repacked_with_one_request_per_shard(
         "old/V1_S1_I1_P1.wav": "repeated in the batch",
     }
 
+    finished = read_tree(tmp_path / "new")
+    website.publish({}, answers={"a/b/0000/0001.tar": (503, {})})
+    assert main(command.split()) == 0
+    assert read_tree(tmp_path / "new") == finished and not website.requests("GET")
+
 
 def test_a_repack_goes_on_after_a_stop_and_follows_a_new_limit(spark, tmp_path, monkeypatch):
     tars, target = frame(spark, "shard_archives", stored(SHARDS)), tmp_path / "new"
