@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.common.filesystem import resolve
+from duologue.common.filesystem import is_web, resolve
 from duologue.common.tasks import Record, map_rows, task_count
 from duologue.sources import transport
 
@@ -52,12 +52,15 @@ class Dialect(NamedTuple):
 
 def list_files(location: str, recursive: bool = False) -> dict[str, int]:
     """The size of a file, or of each file in a folder but those hidden by ``.`` or ``_``."""
-    filesystem, path = resolve(location)
     try:
+        if is_web(location):
+            with transport.open_body(location) as stream:
+                return {location: stream.seek(0, io.SEEK_END)}
+        filesystem, path = resolve(location)
         if (single := filesystem.get_file_info(path)).is_file:
             return {location: single.size}
         entries = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
-    except OSError as error:
+    except (OSError, transport.FetchError) as error:
         raise MetadataError(f"Cannot read {location}: {error}") from error
     sizes = {entry.path[len(path) :]: entry.size for entry in entries if entry.is_file}
     return {location + name: sizes[name] for name in sizes if not re.search("/[._]", name)}

@@ -23,6 +23,7 @@ from duologue.plans.imports import read_imported
 from duologue.sources import csv_files, key_lists, metadata, ranges
 from tests.support.compare import read_report, tuples_of
 from tests.support.corpus import write_tree
+from tests.support.web import BASE
 
 examples = settings(deadline=None, database=None, derandomize=True, max_examples=400)
 CSV_PARTS = st.sampled_from(["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n"])
@@ -117,6 +118,14 @@ def test_no_cell_is_lost_or_misplaced_in_silence(spark, tmp_path, second, messag
         metadata.read_text_csv(spark, folder).collect()
 
 
+@pytest.mark.parametrize("has_ranges", [True, False])
+def test_a_file_on_a_web_server_is_split_too(spark, website, configure, has_ranges):
+    website.publish({"a.csv": b"note\n" + b'"two\nlines"\r\n' * 20}, ranges=has_ranges)
+    configure({ranges.RANGE_SETTING: 64})
+    records = csv_files.scan_csv(spark, f"{BASE}/a.csv").records
+    assert tuples_of(records, "*") == [(n, ["two\nlines"]) for n in range(20)]
+
+
 def test_an_import_keeps_cells_and_order_and_a_rerun_replaces_it(spark, tmp_path):
     for content in (b"old\n1", b',record_pos,`a.b`\r\n007, NA,NA\n\n"",z,"1\r\n2"\r\n'):
         write_tree(tmp_path, {"notes.csv": content})
