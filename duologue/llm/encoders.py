@@ -59,7 +59,7 @@ class Encoder:
         self.spellings = pa.array(spellings, pa.large_binary())
         self._encode_runs, self._may_cut = encode_runs, may_cut.ravel()
         self._runs, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-        self._uses = np.zeros(0, np.int32)
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text, which must not be null."""
@@ -99,7 +99,8 @@ class Encoder:
         by_use = np.argsort(-self._uses, kind="stable")
         kept = by_use[sizes[by_use].cumsum() <= _REMEMBERED_BYTES * 2 // 3]
         self._runs, self._ids = self._runs.take(kept), self._ids.take(kept)
-        self._uses = self._uses[kept]
+        # Old uses fade, so that the words of another language or source can take over.
+        self._uses = self._uses[kept] * 0.9
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from functools import cache
 
 import pyarrow as pa
@@ -54,6 +55,14 @@ def test_ids_equal_those_of_the_whole_text(name, texts):
     assert encoded.to_pylist() == list(map(encode_whole, spaced))
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_words_of_any_letters_get_the_ids_of_the_whole_text(name):
+    encoder, encode_whole = _pair(name)
+    draw, letters = random.Random(0), [chr(code) for code in range(0x600) if chr(code).isalpha()]
+    text = "".join(f" {letter}{''.join(draw.choices(letters, k=2))}" for letter in letters * 3)
+    assert encoder.encode(pa.array([text])).to_pylist() == [encode_whole(text)]
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_words_are_remembered_in_bounded_memory(name, monkeypatch, watch):
     monkeypatch.setattr(encoders, "_REMEMBERED_BYTES", 200_000)
