@@ -31,8 +31,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duologue.common.joins import fits_broadcast, join_groups, likely_matches
-from duologue.common.ordering import look_back, number_rows
-from duologue.common.tasks import Record, map_rows, map_tasks, record_batches
+from duologue.common.ordering import look_back, number_rows, sorted_blocks
+from duologue.common.tasks import Record, map_rows, map_tasks, record_batches, task_count
 from duologue.common.workspace import materialize_as_table
 from duologue.llm.chat_template import parse_turns, render_turn, unescape
 from duologue.llm.columns import prepare_tasks
@@ -78,17 +78,17 @@ def build_trees(
     columns are ignored. A tree is named by its first conversation.
 
     Conversations with one opening are ranked depth-first by the hashes of their turns, and dealt
-    to tasks ``max_conversations`` at a time. A tree that would pass ``max_tokens`` is closed, and
-    the next one repeats the shared turns. Nothing is cut: a conversation with more tokens or more
-    than ``max_turns`` turns is a tree of its own, with that many turns per part. The trees do not
-    depend on partitioning.
+    into trees of at most ``max_conversations`` and ``max_tokens``, each of which repeats the shared
+    turns. Nothing is cut: a conversation with more tokens or more than ``max_turns`` turns is a
+    tree of its own, with that many turns per part. The trees do not depend on partitioning.
     """
     ranks = read_tokenizer_file(ranks_path, DEFAULT_RANKS)
     turn = "(isnull(turn) AS last, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     rows = turns.selectExpr("conv_id", f"{turn} AS turn")
     long = rows.groupBy("conv_id").count().where(F.col("count") > max_turns)
     rows = join_groups(rows, long, ["conv_id"], "count", "turn", sparse=True)
-    whole = _depth_first(rows.where("count IS NULL").drop("count"), max_conversations)
+    short = rows.where("count IS NULL").drop("count")
+    whole = _depth_first(short, _plan_batches(short, max_tokens, max_conversations))
     conversations = whole.unionByName(_in_parts(rows.where("count > 0"), max_turns, ranks), True)
 
     def merge(ordered: Iterator[Record]) -> Iterator[Record]:
@@ -147,29 +147,51 @@ def _read_tree(tree: pa.StructScalar, encoding: tiktoken.Encoding) -> Iterator[R
         }
 
 
-def _depth_first(rows: DataFrame, batch_size: int) -> DataFrame:
-    """Whole conversations, those of each ``batch`` with one opening adjacent and in order.
+def _plan_batches(rows: DataFrame, max_tokens: int, max_conversations: int) -> DataFrame:
+    """The ``batch`` and depth-first ``rank`` of each conversation that may share its opening.
 
-    Batches are planned on hashes. If the plan can be broadcast, all texts are shuffled once, and
-    otherwise those of conversations that share an opening a second time.
+    A conversation costs the bytes of the turns that the one before it lacks. No token is shorter
+    than a byte, so a batch that costs ``max_tokens`` is about one tree.
     """
-    hashed = "(turn.last, turn.turn, xxhash64(turn.role, turn.text) AS said)"
-    paths = rows.groupBy("conv_id").agg(F.expr(f"sort_array(collect_list({hashed})).said AS path"))
-    paths = materialize_as_table(paths.withColumn("opening", F.expr("path[0]")))
+    hashed = "xxhash64(turn.role, turn.text) AS said, octet_length(turn.text) AS bytes"
+    outline = F.expr(f"sort_array(collect_list((turn.last, turn.turn, {hashed}))) AS turns")
+    paths = materialize_as_table(
+        rows.groupBy("conv_id")
+        .agg(outline)
+        .selectExpr("conv_id", "turns[0].said AS opening", "turns.said AS path", "turns.bytes")
+    )
     shared = likely_matches(paths, paths.groupBy("opening").count().where("count > 1"), ["opening"])
-    plan = materialize_as_table(
-        number_rows(shared, ["opening"], ["path", "conv_id"], "rank").selectExpr(
-            "conv_id", f"(opening, rank DIV {batch_size} AS page) AS batch", "rank", "size(path) n"
+    in_order = ["opening"], "_block", ["_serial"]
+    blocks = sorted_blocks(shared, ["path", "conv_id"])
+    first_new = "array_position(zip_with(path, coalesce(last, array()), (a, b) -> a <=> b), false)"
+    new = f"slice(bytes, int(nullif({first_new}, 0)), size(bytes))"
+    cost = f"aggregate({new}, 0L, (sum, size) -> sum + size) * {max_conversations}"
+    costs = materialize_as_table(
+        look_back(blocks, *in_order, maxima={"last": F.col("path")}).selectExpr(
+            "* EXCEPT (path, last, bytes)", "size(path) AS n", f"{cost} AS cost"
         )
     )
+    sums = {"rank": F.lit(1), "spent": F.greatest("cost", F.lit(max_tokens))}
+    batch = f"(opening, spent DIV {max_tokens * max_conversations} AS page) AS batch"
+    return look_back(costs, *in_order, sums).selectExpr("conv_id", batch, "rank", "n")
+
+
+def _depth_first(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Whole conversations, those of each ``batch`` adjacent and in order.
+
+    If the plan can be broadcast, all texts are shuffled once, and otherwise those that it names a
+    second time. The batches of one opening go to the tasks in turn.
+    """
+    plan, tasks = materialize_as_table(plan), task_count(rows.sparkSession)
     if fits_broadcast(plan):
         planned = F.broadcast(plan.withColumnRenamed("conv_id", "planned_id"))
         rows = rows.join(planned, F.expr("conv_id <=> planned_id"), "left")
     else:
         rows = join_groups(rows, plan, ["conv_id"], "n", "turn", sparse=True)
+    home = f"int(pmod(coalesce((batch.opening >> 1) + batch.page, xxhash64(conv_id)), {tasks}))"
     return (
-        rows.withColumn("home", F.expr("IF(batch IS NULL, xxhash64(conv_id), xxhash64(batch))"))
-        .repartition("home")
+        rows.withColumn("home", F.expr(home))
+        .repartitionById(tasks, "home")
         .groupBy("home", "batch", "rank", "conv_id")
         .agg(_ordered_turns())
         .sortWithinPartitions("batch", "rank")
