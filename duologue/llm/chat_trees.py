@@ -34,6 +34,7 @@ from duologue.common.joins import fits_broadcast, join_groups, likely_matches
 from duologue.common.ordering import look_back, number_rows, sorted_blocks
 from duologue.common.tasks import Record, map_rows, map_tasks, record_batches, task_count
 from duologue.common.workspace import materialize_as_table
+from duologue.functions.aggregates import ordered_list
 from duologue.llm.chat_template import parse_turns, render_turn, unescape
 from duologue.llm.columns import prepare_tasks
 from duologue.llm.vocabulary import read_tokenizer_file
@@ -151,14 +152,17 @@ def _plan_batches(rows: DataFrame, max_tokens: int, max_conversations: int) -> D
     """The ``batch`` and depth-first ``rank`` of each conversation that may share its opening.
 
     A conversation costs the bytes of the turns that the one before it lacks. No token is shorter
-    than a byte, so a batch that costs ``max_tokens`` is about one tree.
+    than a byte, so a batch that costs ``max_tokens`` is about one tree. Of the equal
+    conversations in a batch only the first has ``ids``, which names them all.
     """
-    hashed = "xxhash64(turn.role, turn.text) AS said, octet_length(turn.text) AS bytes"
+    digest = "unhex(sha2(length(turn.role) || ' ' || turn.role || turn.text, 256))"
+    hashed = f"{digest} AS said, octet_length(turn.text) AS bytes"
     outline = F.expr(f"sort_array(collect_list((turn.last, turn.turn, {hashed}))) AS turns")
     paths = materialize_as_table(
         rows.groupBy("conv_id")
         .agg(outline)
-        .selectExpr("conv_id", "turns[0].said AS opening", "turns.said AS path", "turns.bytes")
+        .selectExpr("conv_id", "turns.turn AS numbers", "turns.said AS path", "turns.bytes")
+        .withColumn("opening", F.expr("xxhash64(path[0])"))
     )
     shared = likely_matches(paths, paths.groupBy("opening").count().where("count > 1"), ["opening"])
     in_order = ["opening"], "_block", ["_serial"]
@@ -168,19 +172,25 @@ def _plan_batches(rows: DataFrame, max_tokens: int, max_conversations: int) -> D
     cost = f"aggregate({new}, 0L, (sum, size) -> sum + size) * {max_conversations}"
     costs = materialize_as_table(
         look_back(blocks, *in_order, maxima={"last": F.col("path")}).selectExpr(
-            "* EXCEPT (path, last, bytes)", "size(path) AS n", f"{cost} AS cost"
+            "* EXCEPT (last, bytes)", "size(path) AS n", f"{cost} AS cost"
         )
     )
     sums = {"rank": F.lit(1), "spent": F.greatest("cost", F.lit(max_tokens))}
     batch = f"(opening, spent DIV {max_tokens * max_conversations} AS page) AS batch"
-    return look_back(costs, *in_order, sums).selectExpr("conv_id", batch, "rank", "n")
+    return (
+        look_back(costs, *in_order, sums)
+        .groupBy(F.expr(batch), "path", "numbers", "n")
+        .agg(F.expr("min(rank) AS rank"), ordered_list("conv_id", "rank").alias("ids"))
+        .selectExpr("batch", "rank", "n", "ids", "posexplode(ids) AS (copy, conv_id)")
+        .selectExpr("conv_id", "batch", "rank", "n", "IF(copy = 0, ids, NULL) AS ids")
+    )
 
 
 def _depth_first(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Whole conversations, those of each ``batch`` adjacent and in order.
 
-    If the plan can be broadcast, all texts are shuffled once, and otherwise those that it names a
-    second time. The batches of one opening go to the tasks in turn.
+    If the plan can be broadcast, texts are shuffled once, and those of copies not at all. Otherwise
+    the ones that it names are shuffled to meet it. An opening's batches go to the tasks in turn.
     """
     plan, tasks = materialize_as_table(plan), task_count(rows.sparkSession)
     if fits_broadcast(plan):
@@ -190,11 +200,13 @@ def _depth_first(rows: DataFrame, plan: DataFrame) -> DataFrame:
         rows = join_groups(rows, plan, ["conv_id"], "n", "turn", sparse=True)
     home = f"int(pmod(coalesce((batch.opening >> 1) + batch.page, xxhash64(conv_id)), {tasks}))"
     return (
-        rows.withColumn("home", F.expr(home))
+        rows.where("batch IS NULL OR ids IS NOT NULL")
+        .withColumn("home", F.expr(home))
         .repartitionById(tasks, "home")
         .groupBy("home", "batch", "rank", "conv_id")
-        .agg(_ordered_turns())
+        .agg(_ordered_turns(), F.expr("coalesce(any_value(ids), array(conv_id)) AS ids"))
         .sortWithinPartitions("batch", "rank")
+        .withColumn("conv_id", F.explode("ids"))
         .selectExpr("batch", "conv_id", "turns", "0L AS part", "1L AS parts", "0L AS first_token")
     )
 
