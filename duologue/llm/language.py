@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from duologue.common.joins import likely_matches
 from duologue.common.ordering import first_rows
 from duologue.common.workspace import materialize_as_table
 from duologue.llm.byte_network import PADDING, ByteNetwork
@@ -120,7 +121,7 @@ def sample_windows(docs: DataFrame, per_language: int, in_all: int, seed: int =
     """
     usable = docs.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.selectExpr("lang", f"xxhash64({seed}L, text) AS draw", "binary(text) AS bytes")
-    lowest = first_rows(usable.drop("bytes").distinct(), ["lang"], ["draw"], per_language, "place")
+    lowest = _lowest_draws(usable.drop("bytes").distinct(), per_language)
     chosen = materialize_as_table(
         lowest.withColumn("texts", F.count("*").over(Window.partitionBy("lang")))
         .orderBy(F.expr("(place + 1) / texts"), F.desc("texts"), "draw", "lang")
@@ -133,6 +134,19 @@ def sample_windows(docs: DataFrame, per_language: int, in_all: int, seed: int =
     return sorted(examples.selectExpr("lang", "draw", windows).distinct().collect())
 
 
+def _lowest_draws(draws: DataFrame, limit: int) -> DataFrame:
+    """The lowest of each language, with their ``place``. Hardly more than those meet in a task.
+
+    Counts on a logarithmic scale tell exactly how far up the scale each language has to go.
+    """
+    level = F.expr("floor(4 * log2(draw + pow(2, 63) + 1))")
+    draws = materialize_as_table(draws.withColumn("level", level))
+    below = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+    levels = draws.groupBy("lang", "level").count().withColumn("below", below)
+    low = likely_matches(draws, levels.where(F.col("below") < limit), ["lang", "level"])
+    return first_rows(low, ["lang"], ["draw"], limit, "place")
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
