@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duologue.functions.aggregates import only_value
 from duologue.functions.cells import blanks_to_null, exactly
 from duologue.functions.keys import KEY_FIELDS, is_valid_key, with_id_fields
-from duologue.sources.csv_files import distinct_names
+from duologue.sources.csv_files import UNNAMED, distinct_names
 from duologue.sources.metadata import Metadata
+from duologue.sources.ranges import MetadataError
 
 INTERACTION = list(KEY_FIELDS["interaction"])
 LIST_SEPARATOR = "|"
@@ -48,9 +49,9 @@ def group_interactions(filelist: DataFrame) -> DataFrame:
 def interaction_table(metadata: Metadata) -> DataFrame:
     """Join all metadata columns to the interactions. A repeated metadata key multiplies rows.
 
-    A column name that an earlier file has used too is suffixed ``.1`` and so on. Sessions and
-    people grow with the corpus, so no broadcast is forced: Spark broadcasts a side that it finds
-    small, and otherwise splits the partitions of a hot prompt or person.
+    Two files must not add the same column, except unnamed ones, which are suffixed like repeats.
+    Sessions and people grow with the corpus, so no broadcast is forced: Spark broadcasts a side
+    that it finds small, and otherwise splits the partitions of a hot prompt or person.
     """
     filelist, relationships, prompts, participants = clean_metadata(metadata)
     table = _enrich(group_interactions(filelist), relationships, ["vendor_id", "session_id"])
@@ -88,6 +89,8 @@ def prompt_usage(entries: DataFrame, prompts: DataFrame) -> DataFrame:
 
 def _enrich(table: DataFrame, details: DataFrame, keys: list[str]) -> DataFrame:
     added = [name for name in details.columns if name not in keys]
+    if clashes := [n for n in added if n in table.columns and not n.startswith(UNNAMED)]:
+        raise MetadataError(f"More than one metadata file has the columns {', '.join(clashes)}")
     names = distinct_names([*table.columns, *added])
     renamed = (exactly(old).alias(new) for old, new in zip(added, names[len(table.columns) :]))
     return table.join(details.select(*keys, *renamed), keys, "left").select(*map(exactly, names))

@@ -24,6 +24,8 @@ from duologue.common.workspace import qualify
 from duologue.sources import transport
 from duologue.sources.ranges import Dialect, MetadataError, list_files, read_range, record_ranges
 
+UNNAMED = "Unnamed: "
+
 _DIALECT = Dialect(b"\n", re.compile(rb'"(?<![^,\n]")([^"]*+(?:""[^"]*+)*+)("?)'), blank=b"\r")
 
 # Bytes that UTF-8 never holds, so they can mark the structure once the quotes are gone.
@@ -69,7 +71,7 @@ def distinct_names(header: Sequence[str]) -> list[str]:
 
     Names that differ only in case are repeats, because Spark cannot tell them apart.
     """
-    given = [name or f"Unnamed: {at}" for at, name in enumerate(header)]
+    given = [name or f"{UNNAMED}{at}" for at, name in enumerate(header)]
     reserved, names = {name.lower() for name in given}, {}
     for name in given:
         if name.lower() in names:
