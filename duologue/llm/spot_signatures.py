@@ -158,32 +158,45 @@ def match_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     """Each set in the buckets of its rarest signatures, for its own and the next size class.
 
-    Alike sets share so much that the rarest ``1 - threshold`` of each must overlap.
+    Alike sets share so much that the rarest ``1 - threshold`` of each must overlap. If a
+    signature is the rarest that two sets share, their overlap is at most what is left of either
+    from there on. ``room`` is the largest set with which that would be enough.
     """
     postings = sets.selectExpr("node", "size(spots) AS size", "explode(spots) AS spot")
     shared = postings.groupBy("spot").agg(F.expr("count(*) AS holders")).where("holders > 1")
     # The signatures that no other set has are the very rarest, and need no bucket.
     needed = f"greatest(size(ranked) - ceil({threshold - _SLACK}D * size) + 1, 0)"
+    per_shared = 1 + 1 / (threshold - _SLACK)
     own_class = _size_class(F.col("size"), threshold)
     return (
         join_groups(postings, shared, ["spot"], "holders", "node", sparse=True)
         .where("holders > 1")
         .groupBy("node", "size")
         .agg(F.expr("sort_array(collect_list(struct(holders, spot))).spot AS ranked"))
-        .selectExpr("node", "size", f"explode(slice(ranked, 1, int({needed}))) AS spot")
+        .withColumn("n_shared", F.size("ranked"))
+        .selectExpr("*", f"posexplode(slice(ranked, 1, int({needed}))) AS (place, spot)")
+        .selectExpr("node", "size", "spot", f"(n_shared - place) * {per_shared}D - size AS room")
         .withColumn("size_class", F.explode(F.array(own_class, own_class + 1)))
     )
 
 
 def _across_classes(postings: DataFrame, threshold: float) -> DataFrame:
     """Pairs of sets in one bucket with different roots. Sets with one root never meet."""
-    postings = materialize_as_table(postings.selectExpr(*_BUCKET, "root", "(node, size) AS own"))
-    others = postings.withColumnsRenamed({"root": "other_root", "own": "other"})
-    rivals = materialize_as_table(others.drop("other").distinct())
-    seeking = join_in_tiles(postings, rivals, _BUCKET).where("root < other_root")
+    own = "(node, size, room) AS own"
+    postings = materialize_as_table(postings.selectExpr(*_BUCKET, "root", own))
+    # The smaller set of a pair seeks, so it has room for its own size. The larger one stays home.
+    smaller = postings.where("own.room >= own.size")
+    larger = postings.where(F.col("size_class") == _size_class(F.col("own.size"), threshold))
+    larger = larger.withColumnsRenamed({"root": "other_root", "own": "other"})
+    rival = [*_BUCKET, "other_root"]
+    rivals = materialize_as_table(
+        larger.groupBy(rival).agg(F.expr("min(other.size) AS size"), F.expr("max(other.room) room"))
+    )
+    may_link = "root != other_root AND size <= own.room AND own.size <= room"
+    seeking = join_in_tiles(smaller, rivals, _BUCKET).where(may_link).drop("size", "room")
     return (
-        join_in_tiles(materialize_as_table(seeking), others, rivals.columns)
-        .where(f"least(own.size / other.size, other.size / own.size) >= {threshold - _SLACK}D")
+        join_in_tiles(materialize_as_table(seeking), larger, rival)
+        .where("other.size BETWEEN own.size AND own.room AND own.size <= other.room")
         .select("own.node", "other.node")
     )
 
