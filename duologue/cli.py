@@ -27,6 +27,7 @@ from duologue.session import get_session, local_session
 from duologue.sinks.exports import write_reports
 from duologue.sources import metadata, stores, tables, web
 from duologue.sources.ranges import MetadataError
+from duologue.sources.text_files import plain_name
 from duologue.streaming import arrivals, progress
 
 Options = argparse.Namespace
@@ -72,7 +73,7 @@ _OPTIONS = {
     "interval": {"help": 'keep running, such as every "1 minute"; default: catch up and end'},
     "job": {"required": True, "choices": list(_STREAMS)},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
-    "files": {"required": True, "nargs": "+", "help": "CSV files, or folders of parts"},
+    "files": {"required": True, "nargs": "+", "help": "CSV files, also compressed, or folders"},
     "shard-bytes": {"type": int, "default": repacking.SHARD_BYTES, "help": "limit of a new shard"},
     "batch-paths": {"nargs": "+", "help": "such as improvised/dev/0000; default: all"},
     "headers-file": {"help": 'lines such as "Authorization: Bearer <token>" for an HTTP source'},
@@ -133,7 +134,7 @@ def _merge_release(spark: SparkSession, options: Options) -> None:
 @_command("import-csv", "files", "output")
 def _import_csv(spark: SparkSession, options: Options) -> int | None:
     """Store any CSV files as Parquet tables that are named after them."""
-    sources = {Path(file).stem: file for file in options.files}
+    sources = {Path(plain_name(file)).stem: file for file in options.files}
     if len(sources) < len(options.files):
         return _fail("Two of the files have the same name")
     for source, table in imports.import_csv_files(spark, sources, options.output).items():

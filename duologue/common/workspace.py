@@ -64,6 +64,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scoped_folder(spark: SparkSession, purpose: str) -> str:
+    """Make an empty ``scratch_folder`` that goes when the current ``scratch_scope`` ends."""
+    location = scratch_folder(spark, purpose)
+    filesystem, path = resolve(location)
+    filesystem.create_dir(path)
+    _scoped_tables.get([]).append(location)
+    return location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -85,7 +94,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On exit, remove the tables that ``materialize_as_table`` has made in this thread since.
+    """On exit, remove what ``materialize_as_table`` and ``scoped_folder`` have made in this scope.
 
     DataFrames that read them are of no use after that, so results must have been written elsewhere.
     """

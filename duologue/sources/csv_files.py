@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from duologue.common.workspace import qualify
 from duologue.sources import transport
-from duologue.sources.ranges import Dialect, MetadataError, list_files, read_range, record_ranges
+from duologue.sources.ranges import Dialect, MetadataError, read_range, record_ranges
+from duologue.sources.text_files import find_text_files
 
 UNNAMED = "Unnamed: "
 
@@ -49,14 +50,15 @@ class CsvScan(NamedTuple):
 def scan_csv(spark: SparkSession, location: str, required: Sequence[str] = ()) -> CsvScan:
     """Read a UTF-8 file with a header, or a folder of such parts in the order of their names.
 
+    The location may be a pattern, and files may be compressed, as ``find_text_files`` describes.
     Raises ``MetadataError`` if a file is unreadable or ends inside quotes, if there is no header,
     or if that lacks a ``required`` name. A part with another header, or a record with a value
     beyond the header's columns, fails the job that reads the rows.
     """
     location = qualify(spark, location)
-    files = list_files(location)
+    files = find_text_files(spark, location)
     ranges = record_ranges(spark, files, _DIALECT)
-    header = next(filter(None, map(_read_header, sorted(files))), [])
+    header = next(filter(None, (_read_header(files[uri].body) for uri in sorted(files))), [])
     names = distinct_names(header)
     if missing := [name for name in required if name not in names]:
         raise MetadataError(f"{location} lacks the columns {', '.join(missing)}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duologue.codecs.documents import as_text
 from duologue.common.tasks import Record, map_rows
 from duologue.common.workspace import qualify
-from duologue.sources.ranges import Dialect, MetadataError, list_files, read_range, record_ranges
+from duologue.sources.ranges import Dialect, MetadataError, read_range, record_ranges
+from duologue.sources.text_files import find_text_files
 
 _STRING = re.compile(rb'"([^"\\]*+(?:\\.?[^"\\]*+)*+)("?)', re.DOTALL)
 _DIALECT = Dialect(b",", _STRING, blank=b"[] \t\r\n")
@@ -25,13 +27,14 @@ def read_key_lists(spark: SparkSession, location: str) -> DataFrame:
 
     No row holds more than a few thousand keys. Folders named like ``label=naturalistic/split=test``
     fill the columns ``label`` and ``split``. Numbers and booleans become text and null stays null.
-    A file that is not one flat array fails the job.
+    A file that is not one flat array fails the job. Patterns and compressed files are read too.
     """
     location = qualify(spark, location)
-    ranges = record_ranges(spark, list_files(location, recursive=True), _DIALECT)
+    ranges = record_ranges(spark, find_text_files(spark, location, recursive=True), _DIALECT)
 
     def read_pages(entry: Record) -> Iterator[Record]:
-        keys, folders = _parse(entry), _SCOPE_FOLDER.findall(entry["uri"], len(location))
+        spelled_out = commonprefix([f"{location}/", entry["uri"]]).rfind("/")
+        keys, folders = _parse(entry), _SCOPE_FOLDER.findall(entry["uri"], spelled_out)
         for first in range(0, len(keys), _PAGE_KEYS):
             yield {name: unquote(value) for name, value in folders} | {
                 "list_file": entry["uri"],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duologue.common.workspace import qualify
 from duologue.functions.cells import blanks_to_null
 from duologue.sources.csv_files import scan_csv
 from duologue.sources.key_lists import read_key_lists
 from duologue.sources.tables import CATALOG_COLUMNS, SCHEMAS, read_table
+from duologue.sources.text_files import as_stored
 
 
 class Metadata(NamedTuple):
@@ -44,18 +47,22 @@ def read_metadata_csv(spark: SparkSession, folder: str, typed_catalog: bool = Fa
     """Read the four CSV files of a corpus as text, with all columns that they happen to have.
 
     With ``typed_catalog`` the catalog is read by ``read_catalog_csv``, as its entries require.
+    A file that is there only in compressed form, such as ``filelist.csv.gz``, is read as that.
     """
+    folder = qualify(spark, folder)
 
     @inheritable_thread_target(spark)
     def read(table: str) -> DataFrame:
         name, required = METADATA_FILES[table]
+        location = as_stored(f"{folder}/{name}")
         if typed_catalog and table == "filelist":
-            return read_catalog_csv(spark, f"{folder}/{name}")
-        return read_text_csv(spark, f"{folder}/{name}", required)
+            return read_catalog_csv(spark, location)
+        return read_text_csv(spark, location, required)
 
     # Finding a file's records is a job, and a small file's job would leave most cores idle.
     with ThreadPoolExecutor(len(METADATA_FILES)) as jobs:
-        return Metadata(*jobs.map(read, Metadata._fields))
+        started = [jobs.submit(copy_context().run, read, table) for table in Metadata._fields]
+        return Metadata(*(job.result() for job in started))
 
 
 def read_metadata_tables(spark: SparkSession, data_dir: str) -> Metadata:

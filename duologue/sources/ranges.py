@@ -18,10 +18,8 @@ from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from duologue.common.filesystem import is_web, resolve
 from duologue.common.tasks import Record, map_rows, task_count
 from duologue.sources import transport
 
@@ -30,7 +28,8 @@ DEFAULT_RANGE_BYTES = 16 << 20
 
 _RANGES_PER_TASK = 8
 _RANGE = pa.schema(
-    {"uri": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_last": pa.bool_()}
+    {"uri": pa.string(), "body": pa.string()}
+    | {"start": pa.int64(), "end": pa.int64(), "is_last": pa.bool_()}
     | {"first_record": pa.int64(), "earlier_files": pa.int64(), "earlier_records": pa.int64()}
 )
 
@@ -50,23 +49,16 @@ class Dialect(NamedTuple):
     blank: bytes
 
 
-def list_files(location: str, recursive: bool = False) -> dict[str, int]:
-    """The size of a file, or of each file in a folder but those hidden by ``.`` or ``_``."""
-    try:
-        if is_web(location):
-            with transport.open_body(location) as stream:
-                return {location: stream.seek(0, io.SEEK_END)}
-        filesystem, path = resolve(location)
-        if (single := filesystem.get_file_info(path)).is_file:
-            return {location: single.size}
-        entries = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
-    except (OSError, transport.FetchError) as error:
-        raise MetadataError(f"Cannot read {location}: {error}") from error
-    sizes = {entry.path[len(path) :]: entry.size for entry in entries if entry.is_file}
-    return {location + name: sizes[name] for name in sizes if not re.search("/[._]", name)}
-
-
-def record_ranges(spark: SparkSession, files: Mapping[str, int], dialect: Dialect) -> DataFrame:
+class TextFile(NamedTuple):
+    """The address at which a file's plain text can be read by ranges, and the size of that text."""
+
+    body: str
+    size: int
+
+
+def record_ranges(
+    spark: SparkSession, files: Mapping[str, TextFile], dialect: Dialect
+) -> DataFrame:
     """Ranges of whole records, spread over tasks: ``uri``, ``start``, ``end`` and ``is_last``.
 
     ``first_record`` counts the records before the range in its file. ``earlier_files`` counts the
@@ -75,8 +67,8 @@ def record_ranges(spark: SparkSession, files: Mapping[str, int], dialect: Dialec
     """
     step = int(spark.conf.get(RANGE_SETTING, str(DEFAULT_RANGE_BYTES)))
     even = [
-        {"uri": uri, "start": start, "end": start + step}
-        for uri, size in files.items()
+        {"uri": uri, "body": body, "start": start, "end": start + step}
+        for uri, (body, size) in files.items()
         for start in range(0, max(size, 1), step)
     ]
     case = "struct<first: bigint, records: bigint, ends_inside: boolean>"
@@ -87,7 +79,7 @@ def record_ranges(spark: SparkSession, files: Mapping[str, int], dialect: Dialec
     ranges, before = [], {"earlier_files": 0, "earlier_records": 0}
     for uri, own in groupby(ordered, itemgetter("uri")):
         found, records = _scan_file(uri, own)
-        ranges += [entry | before for entry in found]
+        ranges += [entry | before | {"body": files[uri].body} for entry in found]
         before["earlier_files"] += records > 0
         before["earlier_records"] += records
     return _as_tasks(spark, ranges)
@@ -96,7 +88,7 @@ def record_ranges(spark: SparkSession, files: Mapping[str, int], dialect: Dialec
 def read_range(entry: Record) -> bytes:
     """The bytes of one of the ``record_ranges``, without a byte-order mark at the file's start."""
     size = entry["end"] - entry["start"]
-    text = transport.read_body(transport.slice_body(entry["uri"], entry["start"], size))
+    text = transport.read_body(transport.slice_body(entry["body"], entry["start"], size))
     return text if entry["start"] else text.removeprefix(codecs.BOM_UTF8)
 
 
@@ -112,7 +104,7 @@ def _as_tasks(spark: SparkSession, ranges: list[Record]) -> DataFrame:
 def _summarize(entry: Record, dialect: Dialect) -> Iterator[Record]:
     """Move both ends of a range on to just after a delimiter, and sum up what lies between."""
     try:
-        with transport.open_body(entry["uri"]) as stream:
+        with transport.open_body(entry["body"]) as stream:
             start, end = (_next_cut(stream, entry[e], dialect.delimiter) for e in ("start", "end"))
         text = read_range(entry | {"start": start, "end": end})
         text.decode()

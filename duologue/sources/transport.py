@@ -121,6 +121,11 @@ def open_listed(body: Body) -> AbstractContextManager[BinaryIO | None]:
         return nullcontext()
 
 
+def has_ranges(stream: BinaryIO) -> bool:
+    """Whether any part of an opened whole body can be had without all that precedes it."""
+    return isinstance(stream, io.BytesIO) or stream.raw.has_ranges()
+
+
 def read_body(body: Body, status: int | None = 200) -> bytes:
     """All bytes of a body."""
     with open_body(body, status) as stream:
@@ -166,6 +171,9 @@ class _Addressed(io.RawIOBase):
             _with_retries(self._connect)
             self._size = self._object.size
 
+    def has_ranges(self) -> bool:
+        return self._object.has_ranges and self._size is not None
+
     def readable(self) -> bool:
         return True
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
 import io
 import json
+import lzma
 import random
+from functools import partial
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +21,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duologue.cli import main
+from duologue.common.filesystem import path_of
 from duologue.common.staging import write_file
+from duologue.common.workspace import scratch_scope, shared_folder
 from duologue.operators.requests import listed_keys
 from duologue.plans.catalog import open_catalog
 from duologue.plans.imports import read_imported
@@ -27,15 +34,22 @@ from tests.support.web import BASE
 
 examples = settings(deadline=None, database=None, derandomize=True, max_examples=400)
 CSV_PARTS = st.sampled_from(["a", "é", " ", ",", ",", '"', '"', '""', "\n", "\r\n"])
+COMPRESSORS = {
+    "gz": gzip.compress,
+    "bz2": bz2.compress,
+    "xz": lzma.compress,
+    "zst": partial(pa.compress, codec="zstd", asbytes=True),
+}
 
 
 def _record_ranges(content: bytes, dialect: ranges.Dialect, step: int) -> list[dict]:
     """Both passes and the scan between them, without Spark."""
     write_file(uri := "mock://bucket/text", content)
-    even = ({"uri": uri, "start": at, "end": at + step} for at in range(0, len(content) or 1, step))
+    file = {"uri": uri, "body": uri}
+    even = (file | {"start": at, "end": at + step} for at in range(0, len(content) or 1, step))
     summaries = [row for entry in even for row in ranges._summarize(entry, dialect)]
     found, _ = ranges._scan_file(uri, summaries)
-    return [entry | {"earlier_files": 0, "earlier_records": 0} for entry in found]
+    return [entry | file | {"earlier_files": 0, "earlier_records": 0} for entry in found]
 
 
 @examples
@@ -124,6 +138,58 @@ def test_a_file_on_a_web_server_is_split_too(spark, website, configure, has_rang
     configure({ranges.RANGE_SETTING: 64})
     records = csv_files.scan_csv(spark, f"{BASE}/a.csv").records
     assert tuples_of(records, "*") == [(n, ["two\nlines"]) for n in range(20)]
+    fetches = sum(request["task"] is not None for request in website.requests())
+    assert fetches > 4 if has_ranges else fetches == 1
+
+
+def test_compressed_parts_are_split_like_plain_ones_and_leave_no_copy(spark, tmp_path, configure):
+    def lines(kind: str) -> bytes:
+        return "".join(f'{kind},"two\nlines {n}"\r\n' for n in range(30)).encode()
+
+    # Each file is two streams in a row, as appending to a compressed file makes it.
+    parts = {f"{k}.csv.{k}": pack(b"a,b\n") + pack(lines(k)) for k, pack in COMPRESSORS.items()}
+    folder = write_tree(tmp_path, parts | {"plain.csv": b"a,b\n" + lines("plain")})
+    configure({ranges.RANGE_SETTING: 100})
+    scratch = Path(path_of(shared_folder(spark)))
+    before = set(scratch.glob("texts-*"))
+    with scratch_scope():
+        table = csv_files.scan_csv(spark, folder).table("record_pos", F.spark_partition_id())
+        rows = table.orderBy("record_pos").collect()
+        assert set(scratch.glob("texts-*")) > before
+    kinds = sorted([*COMPRESSORS, "plain"])
+    assert [row[:2] for row in rows] == [(k, f"two\nlines {n}") for k in kinds for n in range(30)]
+    assert len({row[3] for row in rows if row.a == "gz"}) > 1
+    assert set(scratch.glob("texts-*")) == before
+
+
+@pytest.mark.parametrize("kind", COMPRESSORS)
+def test_a_cut_or_misnamed_compressed_file_is_refused_by_name(spark, tmp_path, kind):
+    text = b"a\n" + b"1\n" * 500
+    for name, content in {"cut": COMPRESSORS[kind](text)[:-3], "plain": text}.items():
+        write_tree(tmp_path, {f"{name}.csv.{kind}": content})
+        with pytest.raises(ranges.MetadataError, match=f"Cannot read .*{name}.csv.{kind}"):
+            csv_files.scan_csv(spark, tmp_path / f"{name}.csv.{kind}")
+
+
+def test_a_pattern_selects_files_unless_it_is_a_name_itself(spark, tmp_path):
+    names = "1/a.csv", "1/_b.csv", "1/c.txt", "2/d.csv", "2/deep/e.csv", "3", "[12]/f.csv"
+    write_tree(tmp_path, {name: f"name\n{name}".encode() for name in names})
+
+    def read(pattern: str) -> list[str]:
+        table = metadata.read_text_csv(spark, tmp_path / pattern)
+        return [name for (name,) in tuples_of(table, "*")]
+
+    assert read("?/*.csv") == ["1/a.csv", "2/d.csv"]
+    assert read("*/deep") == ["2/deep/e.csv"]
+    assert read("[12]/*.csv") == ["[12]/f.csv"]
+    with pytest.raises(ranges.MetadataError, match="no such file"):
+        read("*/*.tsv")
+
+
+def test_compressed_key_lists_keep_the_scope_of_their_folders(spark, tmp_path):
+    lists = {"label=a/split=b/k.json.gz": gzip.compress(b'["V0_S1"]'), "label=a/notes.txt": b"?"}
+    pages = key_lists.read_key_lists(spark, f"{write_tree(tmp_path, lists)}/label=*/*/*.gz")
+    assert tuples_of(pages, "label", "split", "key_list") == [("a", "b", ["V0_S1"])]
 
 
 def test_an_import_keeps_cells_and_order_and_a_rerun_replaces_it(spark, tmp_path):
@@ -135,8 +201,10 @@ def test_an_import_keeps_cells_and_order_and_a_rerun_replaces_it(spark, tmp_path
     assert tuples_of(table, "*") == [(None, "z", "1\r\n2", 1), ("007", " NA", None, 0)]
 
 
-@pytest.mark.parametrize("range_bytes", [20, 1 << 20])
-def test_exported_and_edited_files_go_through_the_jobs(spark, tmp_path, configure, range_bytes):
+@pytest.mark.parametrize(("range_bytes", "end"), [(20, "csv"), (1 << 20, "csv"), (20, "csv.gz")])
+def test_exported_and_edited_files_go_through_the_jobs(
+    spark, tmp_path, configure, range_bytes, end
+):
     flags = "has_annotation_1p,has_annotation_3p,has_imitator_movement"
     texts = {
         "filelist": f",label,split,batch_idx,archive_idx,{flags},note,note,file_id\n"
@@ -145,14 +213,16 @@ def test_exported_and_edited_files_go_through_the_jobs(spark, tmp_path, configur
         "interactions": ',prompt_hash,text,text\r\n5,2,"a\r\nb",NA\n6,9,,\r\n',
         "participants": "vendor_id,participant_id,score\n0,3,Undisclosed\r\n0,4,02\r\n",
     }
-    folder = write_tree(tmp_path, {f"{n}.csv": t.encode("utf-8-sig") for n, t in texts.items()})
+    pack = gzip.compress if end == "csv.gz" else bytes
+    files = {f"{name}.{end}": pack(text.encode("utf-8-sig")) for name, text in texts.items()}
+    folder = write_tree(tmp_path, files)
     configure({ranges.RANGE_SETTING: range_bytes})
     assert main(f"interaction-table --metadata {folder} --output {folder}/out".split()) == 0
     (row,) = read_report(tmp_path / "out")
     wanted = {"Unnamed: 0": "0", "Unnamed: 0.1": "5", "text": "a\r\nb", "text.1": ""}
     assert row == row | wanted | {"participant_1_score": "Undisclosed", "participant_2_score": "02"}
 
-    places = f"--input {folder}/filelist.csv --output {folder}/table --reports {folder}/reports"
+    places = f"--input {folder}/filelist.{end} --output {folder}/table --reports {folder}/reports"
     assert main(f"load-catalog {places}".split()) == 0
     entries = open_catalog(spark, tmp_path / "table")
     assert tuples_of(entries, "line_no", "file_id", "`note.1`") == [
