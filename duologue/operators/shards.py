@@ -28,7 +28,7 @@ from duologue.operators import media
 from duologue.operators.catalog import SCOPE
 from duologue.operators.requests import of_kind
 from duologue.sources import stores, transport
-from duologue.sources.archives import member_bodies
+from duologue.sources.archives import ForLater, member_bodies
 
 BATCH = [*SCOPE, "batch_idx"]
 SHARD = [*BATCH, "archive_idx"]
@@ -145,13 +145,16 @@ def member_checksums(shards: DataFrame) -> DataFrame:
     return members.select("shard_path", "member", "target_path", "member_bytes", "sha256")
 
 
-def member_store(shards: DataFrame, loaded: Sequence[str]) -> DataFrame:
+def member_store(
+    shards: DataFrame, loaded: Sequence[str], later: ForLater = ForLater()
+) -> DataFrame:
     """A scan of members with the ``path`` that unpacking would give each of them.
 
     Only those with a ``loaded`` extension have ``content``. Members of addressed shards all have a
     ``uri`` for their range of bytes, so without ``content`` the result is an addressed store.
+    Where a server has no byte ranges, the ``uri`` of a member for ``later`` is that of a copy.
     """
-    read = partial(_read_members, endings=tuple(f".{extension}" for extension in loaded))
+    read = partial(_read_members, endings=tuple(f".{end}" for end in loaded), later=later)
     members = _scan(shards, read, f"{_MEMBER}, content binary, uri string")
     return members.withColumn("path", _unpacked_path())
 
@@ -260,17 +263,21 @@ def _scan_shard(row: Record, read: _ShardReader, scratch: str) -> Iterator[Recor
 
 
 def _read_members(
-    shard: transport.Body, aside: Staging, endings: tuple[str, ...]
+    shard: transport.Body, aside: Staging, endings: tuple[str, ...], later: ForLater = ForLater()
 ) -> Iterator[Record]:
+    def address(member: Member, body: transport.Body) -> str:
+        is_lasting = member.name.endswith(later.endings)
+        return body if is_lasting else transport.slice_body(shard, member.offset, member.size)
+
     def describe(member: Member, body: transport.Body) -> Record:
         return {
             "member": member.name,
             "member_bytes": member.size,
-            "uri": transport.slice_body(shard, *member[1:]) if isinstance(shard, str) else None,
+            "uri": address(member, body) if isinstance(shard, str) else None,
             "content": transport.read_body(body) if member.name.endswith(endings) else None,
         }
 
-    bodies = member_bodies(shard, lambda name: name.endswith(endings), aside)
+    bodies = member_bodies(shard, lambda name: name.endswith(endings), aside, later)
     return map(describe, bodies, bodies.values())
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.joins import likely_matches
+from duologue.common.staging import Staging
 from duologue.common.tasks import spread
-from duologue.common.workspace import materialize, materialize_as_table
+from duologue.common.workspace import materialize, materialize_as_table, qualify
 from duologue.functions import layout
 from duologue.operators import catalog, shards, stereo, takes
 from duologue.operators.interactions import INTERACTION
@@ -19,6 +20,7 @@ from duologue.plans.waves import WAVE_BYTES, Wave, batch_folder, run_waves
 from duologue.sinks.exports import write_reports
 from duologue.sinks.files import write_files
 from duologue.sources import stores
+from duologue.sources.archives import ForLater
 from duologue.sources.metadata import Metadata, read_requests
 
 
@@ -63,7 +65,8 @@ def shards_to_stereo(
     """Write one stereo corpus per batch straight from its shards; return this run's outcomes.
 
     Nothing is unpacked. Batches go in waves of about ``wave_bytes``, and a restart skips those that
-    ``state_dir`` records as finished. The reports cover the batches of earlier runs too.
+    ``state_dir`` records as finished. The reports cover the batches of earlier runs too. A server
+    without byte ranges sends each shard once, and its takes wait in the target until the wave ends.
     """
     outcomes, findings = run_waves(tars, state_dir, lambda *w: _mix_batches(*w, target), wave_bytes)
     unsound = shards.unsound_shards(findings.where("shard_path IS NOT NULL"))
@@ -126,17 +129,20 @@ def _findings(index: DataFrame, found: DataFrame, outcomes: DataFrame) -> DataFr
 def _mix_batches(tars: DataFrame, corpora: DataFrame, target: str) -> Wave:
     tars = likely_matches(tars, corpora, ["corpus"])
 
-    def members(extension: str) -> DataFrame:
-        loaded = shards.member_store(tars, loaded=[extension])
+    def members(extension: str, later: ForLater = ForLater()) -> DataFrame:
+        loaded = shards.member_store(tars, [extension], later)
         return loaded.withColumn("corpus", batch_folder("shard_path"))
 
-    # A first pass lists the members and parses the sidecars; it keeps none of their bytes.
-    index = takes.parse_sidecars(members("json")).join(corpora, "corpus", "left_semi")
-    index = materialize_as_table(index)
-    sidecars = index.where(layout.has_extension("path", "json"))
-    audio = members("wav") if stores.is_packed(tars) else index
-    found = materialize(takes.count_takes(index, ["corpus"]))
-    outcomes = stereo.write_pairs(found.where("takes = 2"), audio, sidecars, target)
+    with Staging(qualify(tars.sparkSession, target)) as aside:
+        # A first pass lists the members and parses the sidecars. It keeps only those takes that
+        # their server could not send again without all that precedes them.
+        listed = members("json", ForLater((".wav",), f"{aside.location}/{aside.reserve()}"))
+        index = takes.parse_sidecars(listed).join(corpora, "corpus", "left_semi")
+        index = materialize_as_table(index)
+        sidecars = index.where(layout.has_extension("path", "json"))
+        audio = members("wav") if stores.is_packed(tars) else index
+        found = materialize(takes.count_takes(index, ["corpus"]))
+        outcomes = stereo.write_pairs(found.where("takes = 2"), audio, sidecars, target)
     for n in (0, 1):
         homes = index.selectExpr(f"path AS path_{n}", f"shard_path AS shard_{n}")
         outcomes = outcomes.join(homes, f"path_{n}")

@@ -3,29 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from duologue.codecs.tar import Member, last_of_each_name, walk_members
 from duologue.common.filesystem import is_web
-from duologue.common.staging import Staging
+from duologue.common.staging import Staging, create_unique
 from duologue.sources import transport
 
 _HELD_BYTES = 64 << 20
 
 
+class ForLater(NamedTuple):
+    """The ``endings`` of members that other tasks will read, and a ``prefix`` for copies."""
+
+    endings: tuple[str, ...] = ()
+    prefix: str = ""
+
+
 def member_bodies(
-    shard: transport.Body, is_needed: Callable[[str], bool], aside: Staging
+    shard: transport.Body,
+    is_needed: Callable[[str], bool],
+    aside: Staging,
+    later: ForLater = ForLater(),
 ) -> dict[Member, transport.Body]:
     """The body of each member of a sound shard, after one pass from its front to its end marker.
 
     Bytes at hand and files can be read again, so their members are slices of them. A web server
     may not serve slices, so there the members that are needed are kept as they go by: the first
-    megabytes in memory, and the rest ``aside``.
+    megabytes in memory, and the rest ``aside``. Those for ``later`` are copied only if the server
+    has no byte ranges, and outlive this task.
     """
     is_fleeting, room, bodies = isinstance(shard, str) and is_web(shard), _HELD_BYTES, {}
     with transport.open_body(shard) as stream:
         for member in walk_members(stream):
             blocks = transport.read_blocks(stream, member.offset, member.size)
-            if not (is_fleeting and is_needed(member.name)):
+            if member.name.endswith(later.endings) and not transport.has_ranges(stream):
+                with create_unique(later.prefix) as (address, output):
+                    output.writelines(blocks)
+                bodies[member] = address
+            elif not (is_fleeting and is_needed(member.name)):
                 bodies[member] = transport.slice_body(shard, member.offset, member.size)
             elif member.size <= room:
                 bodies[member], room = b"".join(blocks), room - member.size

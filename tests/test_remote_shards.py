@@ -20,6 +20,7 @@ from duologue.common.staging import Staging
 from duologue.operators import downloads, shards
 from duologue.plans import repacking
 from duologue.plans.shards import ingest_shards
+from duologue.plans.stereo import shards_to_stereo
 from duologue.sources import stores, web
 from duologue.sources.tables import CATALOG_COLUMNS
 from duologue.streaming.arrivals import ingest_arriving_shards
@@ -79,6 +80,24 @@ def test_one_request_per_shard_gives_the_rows_of_a_local_scan(spark, website):
     assert sorted(request["target"][1:] for request in website.requests()) == list(SHARDS)
 
 
+@pytest.mark.parametrize("has_ranges", [True, False])
+def test_a_web_server_gives_the_stereo_corpus_of_local_shards(spark, website, tmp_path, has_ranges):
+    def build(name: str, tars) -> dict[str, bytes]:
+        shards_to_stereo(tars, *(tmp_path / name / part for part in ("out", "state", "reports")))
+        return read_tree(tmp_path / name / "out")
+
+    website.publish(SHARDS, ranges=has_ranges)
+    remote = build("remote", stores.probed(_paths(spark, SHARDS), BASE))
+    assert remote == build("local", frame(spark, "shard_archives", stored(SHARDS)))
+    # The first interaction has a third take, and so is no pair.
+    written = {path for path in remote if path.endswith(".wav")}
+    assert written == {"a/b/0000/wavs/V1_S1_I2.wav", "a/b/0001/wavs/V1_S1_I3.wav"}
+    assert [path.name for path in (tmp_path / "remote/out").iterdir()] == ["a"]
+    whole = [request["target"][1:] for request in website.requests("GET") if "Range" not in request]
+    assert sorted(whole) == list(SHARDS)
+    assert (len(website.requests("GET")) > len(whole)) == has_ranges
+
+
 def test_tasks_keep_their_connection_and_sit_out_a_burst_of_refusals(spark, website, configure):
     configure({web.HEADERS_SETTING: "{}"})
     web.authorize(spark, BASE, {"Authorization": "Bearer made-up"})
