@@ -28,13 +28,14 @@ from duologue.common.tasks import slices
 from duologue.common.workspace import materialize_as_table
 from duologue.llm import encoders
 from duologue.llm.columns import map_column, pack, prepare_tasks, unpack
-from duologue.llm.pair_counts import ID_BITS, PairCounts, WholeTable, sum_tallies
+from duologue.llm.pair_counts import ID_BITS, FrequentPairs, PairCounts, sum_tallies
 from duologue.llm.vocabulary import DEFAULT_MODEL, read_tokenizer_file, sums_between
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _GROUP_LISTS = "array<struct<a: array<int>, b: array<int>>>"
+_RARE_PAIRS = "rare array<struct<pair: bigint, links: bigint>>"
 # What follows an id: within a side, after the A side, after the B side, and at the end.
 _SEPARATORS = (",", "|", ";", "")
 
@@ -74,10 +75,13 @@ def align_documents(
     counts: PairCounts | None = None,
     keep: Sequence[str] = ("doc_id",),
     as_text: bool = False,
+    condense: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The columns ``keep``, ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and the ``groups``.
 
     A group is its lists of ids ``a`` and ``b``; ``as_text`` writes them as ``a1,a2|b1;a3|b2,b3``.
+    ``condense`` replaces the groups, by a digest for example, before any step has to carry them.
+
     With ``counts``, ``count_sum`` adds up the counts of all links, and ``n_best`` is the number of
     links whose count is the highest of their A id, ties included. A pair that ``counts`` lacks
     has the count 0 and is never best. A text without tokens has zeros and no groups. Every row
@@ -95,17 +99,17 @@ def align_documents(
 
         groups = f"groups {'string' if as_text else _GROUP_LISTS}"
         schema = ", ".join([*(f"{name} bigint" for name in _SIZES), groups, *fields])
-        return map_column(rows, _spaced_text(), describe, schema, ["row"], encoders.SLICE_BYTES)
+        aligned = map_column(rows, _spaced_text(), describe, schema, ["row"], encoders.SLICE_BYTES)
+        return aligned.withColumn("groups", condense(F.col("groups"))) if condense else aligned
 
     if counts is None:
         return unpack(aligned_with(lambda _: ()), *_SIZES, "groups")
-    if table := counts.whole():
-        shared = docs.sparkSession.sparkContext.broadcast(table)
-        scores = "n_best bigint", "count_sum bigint"
-        scored = aligned_with(lambda part: part.links().score(shared.value), *scores)
-    else:
-        pairs = "pairs array<struct<pair: bigint, links: bigint>>"
-        scored = _score_at_shards(aligned_with(lambda part: [part.links().listed()], pairs), counts)
+    frequent = counts.frequent()
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    scores = ["n_best bigint", "count_sum bigint", *([] if frequent.is_whole else [_RARE_PAIRS])]
+    scored = aligned_with(lambda part: part.links().score(shared.value), *scores)
+    if not frequent.is_whole:
+        scored = _add_rare_pairs(scored, counts)
     return unpack(scored, *_SIZES, "n_best", "count_sum", "groups")
 
 
@@ -160,12 +164,21 @@ class Links(NamedTuple):
         distinct = holdings[np.diff(holdings, prepend=-1) > 0]
         return pa.table({"pair": coded.dictionary, "count": np.bincount(distinct % (1 << ID_BITS))})
 
-    def score(self, table: WholeTable) -> list[pa.Array]:
-        """Each text's number of best links, and the sum of the counts of all its links."""
+    def score(self, table: FrequentPairs) -> list[pa.Array]:
+        """Each text's number of best links, and the sum of the counts of its links.
+
+        Unless the table is whole, the pairs that it lacks are left out and ``listed`` in addition.
+        """
         coded = pa.array(self.pairs).dictionary_encode()
-        counts, is_best = table.look_up(coded.dictionary.to_numpy())
-        per_link = (values[coded.indices.to_numpy()] * self.weights for values in (is_best, counts))
-        return [pa.array(sums_between(values, self.bounds)) for values in per_link]
+        found = table.look_up(coded.dictionary.to_numpy())
+        counts, is_best = (values[coded.indices.to_numpy()] for values in found)
+        per_link = (values * self.weights for values in (is_best, counts))
+        scores = [pa.array(sums_between(values, self.bounds)) for values in per_link]
+        if table.is_whole:
+            return scores
+        rare = np.flatnonzero(counts == 0)
+        lacking = Links(self.pairs[rare], self.weights[rare], rare.searchsorted(self.bounds))
+        return [*scores, lacking.listed()]
 
     def listed(self) -> pa.ListArray:
         """Each text's distinct pairs, with the number of its links that each has."""
@@ -262,18 +275,19 @@ def _add_up(tallies: list[pa.Table]) -> pa.Table:
     return grouped.aggregate([("count", "sum")]).rename_columns(["pair", "count"])
 
 
-def _score_at_shards(aligned: DataFrame, counts: PairCounts) -> DataFrame:
-    """The scores of rows that list their ``pairs``, for counts that are too many to broadcast."""
-    aligned = materialize_as_table(aligned.withColumn("key", F.monotonically_increasing_id()))
-    scores = (
-        counts.look_up(aligned.selectExpr("key", "inline(pairs)"))
+def _add_rare_pairs(scored: DataFrame, counts: PairCounts) -> DataFrame:
+    """Complete the rows' scores by sending the ``rare`` pairs that they list to their shards."""
+    scored = materialize_as_table(scored.withColumn("key", F.monotonically_increasing_id()))
+    more = (
+        counts.look_up(scored.selectExpr("key", "inline(rare)"))
         .groupBy("key")
         .agg(
-            F.expr("sum(if(is_best, links, 0)) AS n_best"),
-            F.expr("sum(count * links) AS count_sum"),
+            F.expr("sum(if(is_best, links, 0)) AS more_n_best"),
+            F.expr("sum(count * links) AS more_count_sum"),
         )
     )
-    return aligned.join(scores, "key", "left").fillna(0, ["n_best", "count_sum"])
+    totals = {name: F.col(name) + F.zeroifnull(f"more_{name}") for name in ("n_best", "count_sum")}
+    return scored.join(more, "key", "left").withColumns(totals)
 
 
 @lru_cache

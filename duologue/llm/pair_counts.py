@@ -2,7 +2,8 @@
 
 A ``pair`` is one number with the first id in its upper 32 bits. Pairs are dealt into *shards* by
 their first id, so no task builds or holds more than a bounded part of the table, and each shard
-knows the highest count of its first ids.
+knows the highest count of its first ids. A few pairs make up most links of any corpus, so tasks get
+a copy of the most frequent ones, and ask the shards only for the rest.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ _BYTES_PER_PAIR = 17
 _PAIRS_PER_SHARD = 250_000
 _ROWS_PER_GROUP = 1_000_000
 _FAN_IN = 8
+_CLASSES_PER_DOUBLING = 8
+
+_HASHED = "shard bigint, levels array<binary>, pairs array<bigint>"
 
 
 class Shard:
@@ -48,11 +52,14 @@ class Shard:
         return self._counts[slots] * is_known, self._is_best[slots] & is_known
 
 
-class WholeTable:
-    """All shards in one process."""
+class FrequentPairs:
+    """All pairs from some count on, in one process. ``is_whole`` if the table has no others.
+
+    A first id that has any pair here has its most frequent one here too, so ``is_best`` is exact.
+    """
 
-    def __init__(self, rows: pa.Table, n_shards: int):
-        self._n_shards = n_shards
+    def __init__(self, rows: pa.Table, n_shards: int, is_whole: bool):
+        self._n_shards, self.is_whole = n_shards, is_whole
         numbers = rows["shard"].to_pylist()
         self._shards = {number: Shard(rows.slice(at, 1)) for at, number in enumerate(numbers)}
 
@@ -82,12 +89,23 @@ class PairCounts:
             "counts AS count",
         )
 
-    def whole(self) -> WholeTable | None:
-        """The table in memory, if it is small enough to be broadcast."""
+    def frequent(self) -> FrequentPairs:
+        """The most frequent pairs in memory, as many as the limit for a broadcast allows."""
         setting = self.shards.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        if self.n_pairs * _BYTES_PER_PAIR > int(setting):
-            return None
-        return WholeTable(self.shards.toArrow(), self.n_shards)
+        room = int(setting) // _BYTES_PER_PAIR
+        if self.n_pairs <= room:
+            return FrequentPairs(self.shards.toArrow(), self.n_shards, is_whole=True)
+        pairs = self.shards.selectExpr("inline(arrays_zip(pairs, counts)) AS (pair, count)")
+        # Counts have 63 bits, so there are at most some 500 classes.
+        classes = pairs.groupBy(F.floor(F.log2("count") * _CLASSES_PER_DOUBLING))
+        least, n_pairs = None, 0
+        for _, lowest, size in sorted(classes.agg(F.min("count"), F.count("*")).collect())[::-1]:
+            if n_pairs + size > room:
+                break
+            least, n_pairs = lowest, n_pairs + size
+        kept, n_shards = pairs.where(F.col("count") >= F.lit(least)), _shards_for(n_pairs)
+        shards = _hash_shards(kept, n_shards, f"{_HASHED}, counts array<bigint>")
+        return FrequentPairs(shards.toArrow(), n_shards, is_whole=False)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add ``count`` and ``is_best`` to materialized rows by sending each to its shard."""
@@ -113,12 +131,8 @@ def sum_tallies(tallies: DataFrame) -> PairCounts:
     tallies = materialize_as_table(tallies)
     pairs = materialize_as_table(tallies.select("pair").distinct())
     n_pairs = pairs.count()
-    n_shards = max(math.ceil(n_pairs / _PAIRS_PER_SHARD), 1)
-    hashes = materialize_as_table(
-        pairs.withColumn("shard", _shard(n_shards))
-        .groupBy("shard")
-        .applyInArrow(_build_hash, "shard bigint, levels array<binary>, pairs array<bigint>")
-    )
+    n_shards = _shards_for(n_pairs)
+    hashes = materialize_as_table(_hash_shards(pairs, n_shards, _HASHED))
     vector = "shard bigint, way bigint, counts array<bigint>"
     vectors = _at_shards(tallies, hashes, n_shards, _scatter_counts, vector)
     add = "(sums, more) -> zip_with(sums, more, (x, y) -> coalesce(x, 0) + y)"
@@ -131,6 +145,15 @@ def sum_tallies(tallies: DataFrame) -> PairCounts:
     return PairCounts(materialize_as_table(shards), n_shards, n_pairs)
 
 
+def _shards_for(n_pairs: int) -> int:
+    return max(math.ceil(n_pairs / _PAIRS_PER_SHARD), 1)
+
+
+def _hash_shards(pairs: DataFrame, n_shards: int, schema: str) -> DataFrame:
+    dealt = pairs.withColumn("shard", _shard(n_shards))
+    return dealt.groupBy("shard").applyInArrow(_build_hash, schema)
+
+
 def _shard(n_shards: int) -> Column:
     return F.expr(f"(pair >> {ID_BITS}) % {n_shards}")
 
@@ -155,10 +178,12 @@ def _at_shards(
 
 
 def _build_hash(rows: pa.Table) -> pa.Table:
+    """One shard's hash, and in the order of its slots the pairs and any counts that they have."""
     pairs = rows["pair"].to_numpy()
-    perfect, by_slot = PerfectHash.build(pairs), np.empty_like(pairs)
-    by_slot[perfect.slots(pairs)] = pairs
-    return pa.table({"shard": rows["shard"][:1], "levels": [perfect.levels], "pairs": [by_slot]})
+    perfect = PerfectHash.build(pairs)
+    by_slot = rows.drop_columns("shard").take(np.argsort(perfect.slots(pairs)))
+    vectors = {f"{name}s": [by_slot[name].to_numpy()] for name in by_slot.column_names}
+    return pa.table({"shard": rows["shard"][:1], "levels": [perfect.levels], **vectors})
 
 
 def _scatter_counts(tallies: pa.Table, shard: pa.Table) -> pa.Table:

@@ -147,6 +147,9 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers line up on each document, and how usual its links are in the corpus."""
     docs, tokenizers = read_table(spark, data_dir), alignment.TokenizerPair.read()
     counts = alignment.count_pairs(docs, tokenizers)
-    aligned = alignment.align_documents(docs, tokenizers, counts, as_text=True)
-    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    aligned = alignment.align_documents(docs, tokenizers, counts, as_text=True, condense=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")

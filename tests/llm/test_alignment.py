@@ -111,7 +111,7 @@ def test_the_corpus_aligns_as_the_plain_version_says(spark):
     assert_same_rows(rows_of(queries.aligned_documents(spark, table_folder("sf0.001"))), expected)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 30, -1])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 30, 10_000, -1])
 def test_odd_rows_over_many_shards_and_levels(spark, configure, monkeypatch, broadcast_bytes):
     configure({"spark.duologue.broadcastBytes": broadcast_bytes})
     for name, value in {"_PAIRS_PER_SHARD": 700, "_ROWS_PER_GROUP": 250, "_FAN_IN": 3}.items():
@@ -128,6 +128,22 @@ def test_odd_rows_over_many_shards_and_levels(spark, configure, monkeypatch, bro
     assert_same_rows(rows_of(aligned), expected)
 
 
+def test_only_the_pairs_that_are_too_rare_to_broadcast_travel(spark, configure, monkeypatch):
+    rows, asked, look_up = TRICKY_ROWS[-20:], [], pair_counts.PairCounts.look_up
+    docs, tokenizers, known = frame(spark, rows), alignment.TokenizerPair.read(), _counts(rows)
+    recurring = sum(count > 1 for count in known.values())
+    configure({"spark.duologue.broadcastBytes": recurring * pair_counts._BYTES_PER_PAIR})
+
+    def watched(counts, pairs):
+        asked.extend(divmod(row.pair, 1 << pair_counts.ID_BITS) for row in pairs.collect())
+        return look_up(counts, pairs)
+
+    monkeypatch.setattr(pair_counts.PairCounts, "look_up", watched)
+    aligned = alignment.align_documents(docs, tokenizers, alignment.count_pairs(docs, tokenizers))
+    assert_same_rows(rows_of(aligned), list(_expected(rows, known)))
+    assert recurring and sorted(asked) == sorted(pair for pair, n in known.items() if n == 1)
+
+
 def test_a_group_without_end_is_not_spelled_out_link_by_link():
     side = alignment.Side(np.tile(np.array([5, 6], np.int32), 500_000), np.array([0, 1_000_000]))
     links = alignment.Aligned(side, side, np.array([0, 0, 1])).links()
