@@ -106,18 +106,7 @@ def likeness(left: Column, right: Column, threshold: float = 0.0) -> Column:
     Sets are intersected only if their size classes are neighbours and their sizes close enough.
     Null is like nothing.
     """
-    sizes = F.array_size(left), F.array_size(right)
-    classes = [_size_class(size, threshold) for size in sizes]
-    may_reach = (F.abs(classes[0] - classes[1]) <= 1) & (
-        F.least(*sizes) >= (threshold - _SLACK) * F.greatest(*sizes)
-    )
-
-    def jaccard(shared: Column) -> Column:
-        similarity = shared / (sizes[0] + sizes[1] - shared)
-        return F.when(similarity >= threshold - _SLACK, similarity)
-
-    measured = let(F.size(F.array_intersect(left, right)), jaccard)
-    return F.coalesce(F.when(may_reach, measured), F.lit(0.0))
+    return _pruned_jaccard(left, right, (F.array_size(left), F.array_size(right)), threshold)
 
 
 def match_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -126,9 +115,9 @@ def match_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows are linked if their signatures have a Jaccard similarity of at least ``threshold``. Every
     row gets a result, also a repeated one; a class has a null id only if all its rows have.
 
-    Equal sets are compared once. Of the rest, each is first compared with one leader per bucket,
-    which unites a crowd of near copies in linear time. A second pass then compares all that share a
-    bucket and are still in different classes, so no link that matters is missed.
+    A signature that only one set has adds to its size and to nothing else. So *twins*, sets of one
+    size with the same shared signatures, are equally like every other set, and are compared as one.
+    All of them join the class of whatever one of them links to.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -141,18 +130,62 @@ def match_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             F.expr("any_value(spots) AS spots"),
         )
     )
+    cores = materialize_as_table(_shared_signatures(sets))
+    roots = _unite_twins(cores, threshold)
+    roots = join_groups(cores.select("node", "kind"), roots, ["kind"], "twins", "node")
+    nodes = sets.drop("spots").join(roots.select("node", "root"), "node", "left")
+    nodes = materialize_as_table(nodes.withColumn("root", F.coalesce("root", "node")))
+    classes = nodes.groupBy("root").agg(F.expr("min(first_id) AS class_id"), F.expr("count(*) n"))
+    nodes = join_groups(nodes, classes, ["root"], "n", "node")
+    members = join_groups(rows.drop("spots"), nodes, ["node"], "copies", "doc_id")
+    return members.select("doc_id", "class_id")
+
+
+def _shared_signatures(sets: DataFrame) -> DataFrame:
+    """Each set's signatures that others have too, ``ranked`` by rarity. Twins have one ``kind``."""
+    postings = sets.selectExpr("node", "size(spots) AS size", "explode(spots) AS spot")
+    shared = postings.groupBy("spot").agg(F.expr("count(*) AS holders")).where("holders > 1")
+    return (
+        join_groups(postings, shared, ["spot"], "holders", "node", sparse=True)
+        .where("holders > 1")
+        .groupBy("node", "size")
+        .agg(F.expr("sort_array(collect_list(struct(holders, spot))).spot AS ranked"))
+        .withColumn("kind", F.unhex(F.md5(F.struct("size", "ranked").cast("string"))))
+    )
+
+
+def _unite_twins(cores: DataFrame, threshold: float) -> DataFrame:
+    """The ``root`` of each ``kind`` whose ``twins`` are like each other or like some other set."""
+    kinds = materialize_as_table(
+        cores.groupBy(F.col("kind").alias("node")).agg(
+            F.expr("count(*) AS twins"),
+            F.expr("any_value(size) AS size"),
+            F.expr("any_value(ranked) AS ranked"),
+        )
+    )
+    links = materialize_as_table(_spanning_links(kinds, threshold))
+    among_twins = _pruned_jaccard(kinds.ranked, kinds.ranked, [kinds["size"]] * 2, threshold)
+    linked = kinds.where((kinds.twins > 1) & (among_twins > 0)).select("node")
+    linked = linked.union(links.selectExpr("explode(array(a, b))")).distinct()
+    united = kinds.select("node", "twins").join(linked, "node")
+    return _with_roots(united, links).withColumnRenamed("node", "kind")
+
+
+def _spanning_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """Enough links ``a``-``b`` to connect all sets that any links do.
+
+    Each set is first compared with one leader per bucket, the set with the most to share, which
+    unites a crowd of near copies in linear time. A second pass then compares all that share a
+    bucket and are still in different classes.
+    """
     postings = materialize_as_table(_rarest_signatures(sets, threshold))
-    leaders = postings.groupBy(_BUCKET).agg(F.expr("min(node) AS leader"), F.expr("count(*) AS n"))
+    leader = F.expr("max_by(node, (room - size, node)) AS leader")
+    leaders = postings.groupBy(_BUCKET).agg(leader, F.expr("count(*) AS n"))
     postings = join_groups(postings, leaders.where("n > 1"), _BUCKET, "n", "node").where("n > 1")
     postings = materialize_as_table(postings)
     likely = materialize_as_table(_verify(postings.select("leader", "node"), sets, threshold))
     missed = _verify(_across_classes(_with_roots(postings, likely), threshold), sets, threshold)
-
-    nodes = materialize_as_table(_with_roots(sets.drop("spots"), likely.union(missed)))
-    classes = nodes.groupBy("root").agg(F.expr("min(first_id) AS class_id"), F.expr("count(*) n"))
-    nodes = join_groups(nodes, classes, ["root"], "n", "node")
-    members = join_groups(rows.drop("spots"), nodes, ["node"], "copies", "doc_id")
-    return members.select("doc_id", "class_id")
+    return likely.union(missed)
 
 
 def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
@@ -162,18 +195,12 @@ def _rarest_signatures(sets: DataFrame, threshold: float) -> DataFrame:
     signature is the rarest that two sets share, their overlap is at most what is left of either
     from there on. ``room`` is the largest set with which that would be enough.
     """
-    postings = sets.selectExpr("node", "size(spots) AS size", "explode(spots) AS spot")
-    shared = postings.groupBy("spot").agg(F.expr("count(*) AS holders")).where("holders > 1")
     # The signatures that no other set has are the very rarest, and need no bucket.
     needed = f"greatest(size(ranked) - ceil({threshold - _SLACK}D * size) + 1, 0)"
     per_shared = 1 + 1 / (threshold - _SLACK)
     own_class = _size_class(F.col("size"), threshold)
     return (
-        join_groups(postings, shared, ["spot"], "holders", "node", sparse=True)
-        .where("holders > 1")
-        .groupBy("node", "size")
-        .agg(F.expr("sort_array(collect_list(struct(holders, spot))).spot AS ranked"))
-        .withColumn("n_shared", F.size("ranked"))
+        sets.withColumn("n_shared", F.size("ranked"))
         .selectExpr("*", f"posexplode(slice(ranked, 1, int({needed}))) AS (place, spot)")
         .selectExpr("node", "size", "spot", f"(n_shared - place) * {per_shared}D - size AS room")
         .withColumn("size_class", F.explode(F.array(own_class, own_class + 1)))
@@ -205,9 +232,27 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     """The pairs ``a``-``b`` of different sets that are alike."""
     pairs = candidates.toDF("a", "b").where("a != b").distinct()
     for side in pairs.columns:
-        own = sets.select("node", "spots").toDF(side, f"{side}_spots")
+        own = sets.select("node", "size", "ranked").toDF(side, f"{side}_size", f"{side}_spots")
         pairs = pairs.join(own.hint("merge"), side)
-    return pairs.where(likeness(F.col("a_spots"), F.col("b_spots"), threshold) > 0).select("a", "b")
+    near = _pruned_jaccard(pairs.a_spots, pairs.b_spots, (pairs.a_size, pairs.b_size), threshold)
+    return pairs.where(near > 0).select("a", "b")
+
+
+def _pruned_jaccard(
+    left: Column, right: Column, sizes: Sequence[Column], threshold: float
+) -> Column:
+    """The ``likeness`` of two sets of these sizes, given all signatures that they may share."""
+    classes = [_size_class(size, threshold) for size in sizes]
+    may_reach = (F.abs(classes[0] - classes[1]) <= 1) & (
+        F.least(*sizes) >= (threshold - _SLACK) * F.greatest(*sizes)
+    )
+
+    def jaccard(shared: Column) -> Column:
+        similarity = shared / (sizes[0] + sizes[1] - shared)
+        return F.when(similarity >= threshold - _SLACK, similarity)
+
+    measured = let(F.size(F.array_intersect(left, right)), jaccard)
+    return F.coalesce(F.when(may_reach, measured), F.lit(0.0))
 
 
 def _with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:

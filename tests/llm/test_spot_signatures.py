@@ -88,7 +88,26 @@ def test_a_crowd_of_near_copies_is_united_without_comparing_its_pairs(spark, wat
     compared = watch(spots, "_verify")
     docs = frame(spark, [(n, f"{prose(0)} the copy{n} of{n}") for n in range(600)])
     assert tuples_of(spots.match_documents(docs), "*") == [(n, 0) for n in range(600)]
-    assert [pairs.distinct().count() for pairs in compared] == [600, 0]
+    assert [pairs.distinct().count() for pairs in compared] == [0, 0]
+
+
+def test_a_crowd_without_twins_is_united_through_its_leaders(spark, watch):
+    compared = watch(spots, "_verify")
+    docs = frame(spark, [(n, f"{prose(0)} the copy{n} x the copy{n + 1} x") for n in range(600)])
+    assert tuples_of(spots.match_documents(docs), "*") == [(n, 0) for n in range(600)]
+    with_leaders, across_classes = (pairs.distinct().count() for pairs in compared)
+    assert 600 <= with_leaders <= 3 * 600 and across_classes == 0
+
+
+def test_twins_that_miss_each_other_are_united_only_through_a_third(spark):
+    def text(topic: str, *own: str) -> str:
+        return " ".join(f"the {word} x" for word in [*(f"{topic}{n}" for n in range(8)), *own])
+
+    # With two signatures of its own, a text is 8/12 like its twins and 8/10 like the bare topic.
+    rows = [(n, text("first" if n < 3 else "second", f"p{n}", f"q{n}")) for n in range(6)]
+    rows += [(6, text("second")), (7, text("second", "p", "q", "r"))]
+    classes = tuples_of(spots.match_documents(frame(spark, rows)), "*")
+    assert classes == list(enumerate([0, 1, 2, 3, 3, 3, 3, 7]))
 
 
 def test_a_long_run_of_anchors_takes_linear_time(spark):
