@@ -27,16 +27,21 @@ def text_digest() -> Column:
 
 
 def mark_exact_copies(
-    docs: DataFrame, keep: Sequence[str] = ("doc_id",), prefix_chars: int = PREFIX_CHARS
+    docs: DataFrame,
+    keep: Sequence[str] = ("doc_id",),
+    prefix_chars: int = PREFIX_CHARS,
+    digest_column: str | None = None,
 ) -> DataFrame:
     """For every row the columns ``keep``, and ``keep_id``, ``group_size`` and ``kept``.
 
     Repeated rows all count towards the size, and all are marked as kept if their id is the
-    largest. No text is shuffled.
+    largest. No text is shuffled. If one of ``keep`` holds the ``text_digest`` already, naming it as
+    ``digest_column`` saves hashing the surviving texts again.
     """
+    digest = F.col("row")[digest_column] if digest_column else text_digest()
     rows = materialize_as_table(
         refine(docs, keep, prefix_chars).select(
-            "row", "doc_id", F.when(F.col("survives"), text_digest()).alias("digest")
+            "row", "doc_id", F.when(F.col("survives"), digest).alias("digest")
         )
     )
     hashed = rows.where("digest IS NOT NULL")

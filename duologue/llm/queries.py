@@ -98,7 +98,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and which of them stays."""
     docs = read_table(spark, data_dir).withColumn("text_sha256", exact_dedup.text_digest())
-    marked = exact_dedup.mark_exact_copies(docs, keep=["doc_id", "text_sha256"])
+    keep = ["doc_id", "text_sha256"]
+    marked = exact_dedup.mark_exact_copies(docs, keep, digest_column="text_sha256")
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
