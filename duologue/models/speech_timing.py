@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import join_by_block
 from duologue.common.workspace import materialize
 from duologue.functions.aggregates import only_value
 from duologue.functions.keys import compose_key, person_of, session_of
@@ -50,7 +51,8 @@ def familiarity(timeline: DataFrame, entries: DataFrame, relationships: DataFram
         *_timing(features)
     )
     dyads = materialize(
-        _with_role(dyads, entries)
+        dyads.join(_roles(entries), "channel_0_id")
+        .drop("channel_0_id")
         .withColumn("session_key", session_of("interaction_key"))
         .join(labels, "session_key")
     )
@@ -91,26 +93,27 @@ def turn_shifts(timeline: DataFrame, entries: DataFrame) -> DataFrame:
     millisecond. A backchannel that ends with it counts, as it cannot yet be told from a takeover.
     """
     features = ["log_length", "partner_audible"]
-    endings = (
-        timeline.where("end_ms >= floor_end_ms")
-        .groupBy(
-            F.expr(f"{_CHANNEL_0_ID} AS channel_0_id"),
-            F.expr("IF(channel = floor_channel, file_id, partner_id) AS speaker_id"),
-            "floor_start_ms",
+    # Each floor stretch but the first describes the one before it, and what came of its end.
+    endings = materialize(
+        timeline.where("end_ms > floor_end_ms").selectExpr(
+            f"{_CHANNEL_0_ID} AS channel_0_id",
+            "part",
+            "IF(is_shift, partner_id, file_id) AS speaker_id",
             "floor_end_ms",
+            "rint(10 * ln(floor_end_ms - floor_start_ms)) / 10 AS log_length",
+            "int(offset_ms < 0 OR ended_together) AS partner_audible",
+            "is_shift",
         )
-        .agg(
-            F.expr("int(any(offset_ms < 0)) AS partner_audible"),
-            F.expr("any(is_shift) FILTER (WHERE NOT is_backchannel) AS is_shift"),
-        )
-        .where("is_shift IS NOT NULL")
-        .withColumn("log_length", F.expr("rint(10 * ln(floor_end_ms - floor_start_ms)) / 10"))
     )
-    endings = materialize(_with_role(endings, entries))
+    roles, size = materialize(_roles(entries)), endings.count()
+    training, held_out = (
+        join_by_block(endings, roles.where(role), ["channel_0_id"], "part", size)
+        for role in ("is_training", "NOT is_training")
+    )
     # The features take few values, so the optimizer iterates over counts and not over the corpus.
-    counts = endings.where("is_training").groupBy(*features, "is_shift").count()
+    counts = training.groupBy(*features, "is_shift").count()
     probability = fit_probability(materialize(counts), features, "is_shift", "`count`")
-    return endings.where("NOT is_training").select(
+    return held_out.select(
         F.col("speaker_id").alias("file_id"),
         F.col("floor_end_ms").alias("end_ms"),
         "is_shift",
@@ -122,9 +125,8 @@ def _timing(features: Sequence[str]) -> list[Column]:
     return [F.expr(f"{_TIMING[name]} AS {name}") for name in features]
 
 
-def _with_role(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Replace ``channel_0_id`` with ``is_training``; dyads that the catalog lacks are left out."""
-    roles = entries.selectExpr(
+def _roles(entries: DataFrame) -> DataFrame:
+    """``is_training`` by ``channel_0_id``; a join leaves out the dyads that the catalog lacks."""
+    return entries.selectExpr(
         "file_id AS channel_0_id", f"split = '{TRAINING_SPLIT}' AS is_training"
     )
-    return rows.join(roles, "channel_0_id").drop("channel_0_id")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.joins import fits_broadcast
+from duologue.common.tasks import spread_by_size
 from duologue.common.workspace import materialize
 from duologue.functions.aggregates import value_at_rank
 from duologue.functions.keys import interaction_of, is_valid_key, person_of, vendor_of
@@ -49,7 +50,8 @@ def cut_at_blocks(spans: DataFrame, block_ms: int, margin_ms: int = 0) -> DataFr
 def merged_blocks(spans: DataFrame) -> DataFrame:
     """One row per ``file_id`` and ``block`` with its ``pieces``. Copies of a span fall away."""
     clipped = cut_at_blocks(spans.select("file_id", "start_ms", "end_ms"), BLOCK_MS)
-    return _merge(clipped, ["file_id", "block"])
+    keys = ["file_id", "block"]
+    return _merge(spread_by_size(clipped, clipped.count(), *keys), keys)
 
 
 def speech_blocks(vad: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duologue.common.joins import lookup_side
+from duologue.common.joins import join_by_block, lookup_side
 from duologue.common.ordering import look_back
 from duologue.common.workspace import materialize
-from duologue.functions.aggregates import pearson, value_at_rank
+from duologue.functions.aggregates import pearson, total, value_at_rank
 from duologue.functions.keys import person_of
 from duologue.functions.spans import TIME_LIMIT_MS
 from duologue.operators import speech
@@ -27,25 +27,29 @@ def floor_timeline(blocks: DataFrame) -> DataFrame:
 
     That stretch is ``floor_start_ms``, ``floor_end_ms`` and ``floor_channel``, and is simply the
     earlier stretch that reaches furthest. From it follow ``is_backchannel``, ``is_shift`` and
-    ``offset_ms``, the gap since its end.
+    ``offset_ms``, the gap since its end. ``ended_together`` says that a backchannel ended with it.
     """
     blocks = materialize(blocks)
     members = speech.dyad_members(blocks).drop("speech_ms", "partner_speech_ms")
-    stretches = speech.stretches(blocks.join(lookup_side(materialize(members)), "file_id"))
+    pieces = blocks.select(total(F.size("pieces"))).first()[0]
+    in_dyads = join_by_block(blocks, materialize(members), ["file_id"], "block", pieces)
+    stretches = speech.stretches(in_dyads)
     # One number that is greatest for the latest end, then the earliest start, then channel 0.
     reach = F.expr(f"(end_ms * {TIME_LIMIT_MS} + {TIME_LIMIT_MS - 1} - start_ms) * 2 + 1 - channel")
+    ends = {f"end_{n}": F.expr(f"IF(channel = {n}, end_ms, NULL)") for n in (0, 1)}
     swept = look_back(
         materialize(stretches.withColumn("part", F.expr(f"start_ms DIV {PART_MS}"))),
         ["interaction_key"],
         "part",
         ["start_ms", F.desc("end_ms"), "channel"],
-        maxima={"reach": reach},
+        maxima={"reach": reach, **ends},
     )
     return swept.selectExpr(
-        "* EXCEPT (reach)",
+        "* EXCEPT (reach, end_0, end_1)",
         f"reach DIV {2 * TIME_LIMIT_MS} AS floor_end_ms",
         f"{TIME_LIMIT_MS - 1} - reach DIV 2 % {TIME_LIMIT_MS} AS floor_start_ms",
         "int(1 - reach % 2) AS floor_channel",
+        "(end_0 = end_1) IS TRUE AS ended_together",
     ).selectExpr(
         "*",
         "(end_ms <= floor_end_ms) IS TRUE AS is_backchannel",
