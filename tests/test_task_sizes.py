@@ -79,3 +79,8 @@ def test_a_backchannel_that_ends_with_the_floor_is_known_in_a_later_part(spark):
     timeline = turns.floor_timeline(speech.speech_blocks(frame(spark, "vad_segments", lines)))
     endings = tuples_of(timeline.where("end_ms > floor_end_ms"), "floor_end_ms", "ended_together")
     assert endings == [(10_000, True), (710_000, False), (730_000, True)]
+
+
+def test_transitions_are_numbered_in_tasks_of_bounded_size(vad, in_small_tasks):
+    timeline = turns.floor_timeline(speech.speech_blocks(vad))
+    assert _is_spread(in_small_tasks(lambda: turns.transitions(timeline)))
