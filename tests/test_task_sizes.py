@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import io
+import re
+from contextlib import redirect_stdout
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +64,14 @@ def _is_spread(rows) -> bool:
     return len(sizes) >= 4 and max(sizes) <= (2 * ROWS_PER_TASK,)
 
 
+def _sweeping_tasks(rows) -> int:
+    """The fewest tasks to which a plan deals the parts of a timeline."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    shuffle = r"hashpartitioning\(interaction_key#\w+, part#\w+, (\d+)\)"
+    return min(map(int, re.findall(shuffle, plan.getvalue())))
+
+
 def test_a_timeline_is_swept_in_tasks_of_bounded_size(vad, in_small_tasks):
     assert _is_spread(in_small_tasks(lambda: turns.floor_timeline(speech.speech_blocks(vad))))
     assert _is_spread(speech.speech_blocks(vad))
@@ -84,3 +96,20 @@ def test_a_backchannel_that_ends_with_the_floor_is_known_in_a_later_part(spark):
 def test_transitions_are_numbered_in_tasks_of_bounded_size(vad, in_small_tasks):
     timeline = turns.floor_timeline(speech.speech_blocks(vad))
     assert _is_spread(in_small_tasks(lambda: turns.transitions(timeline)))
+
+
+def test_familiarity_features_are_summed_in_tasks_of_bounded_size(
+    spark, vad, entries, in_small_tasks, watch
+):
+    kinds = ("stranger", "familiar")
+    rows = [
+        {"vendor_id": "V1", "session_id": str(n), "relationship": kinds[n % 2]} for n in SESSIONS
+    ]
+
+    def classify():
+        timeline = turns.floor_timeline(speech.speech_blocks(vad))
+        return speech_timing.familiarity(timeline, entries, frame(spark, "relationships", rows))
+
+    features = watch(speech_timing, "materialize")
+    in_small_tasks(classify)
+    assert _sweeping_tasks(features[-1]) >= vad.count() / ROWS_PER_TASK
