@@ -12,18 +12,22 @@ from pyspark.sql import functions as F
 from duologue.functions.cells import finite_sum
 from duologue.operators.faces import ACTION_UNITS, good_frames
 
+# K-means caches each frame as objects, which take the room of about this many narrow rows.
+_FRAME_WEIGHT = 3
+_BUCKETS_PER_VECTOR = 16
+
 
 def expression_frames(faces: DataFrame) -> DataFrame:
     """The good frames that have a finite value for every action unit, each once."""
     whole = faces.where(finite_sum("fau_values", ACTION_UNITS).isNotNull())
-    return good_frames(whole, F.col("fau_values"))
+    return good_frames(whole, F.col("fau_values"), weight=_FRAME_WEIGHT)
 
 
 def fit_codebook(frames: DataFrame, size: int = 16, seed: int = 42) -> np.ndarray:
     """Distinct centres by k-means over materialized frames; fewer only if the vectors are fewer."""
     vectors = frames.select("fau_values")
     # One more vector than there are centres settles whether clustering is needed at all.
-    some = [tuple(row.fau_values) for row in vectors.distinct().take(size + 1)]
+    some = _distinct_vectors(vectors, size + 1)
     centres = []
     if len(some) > size:
         points = vectors.select(array_to_vector(F.col("fau_values")).alias("features"))
@@ -59,6 +63,18 @@ def describe_codebook(tokens: DataFrame, centres: np.ndarray) -> DataFrame:
     )
 
 
+def _distinct_vectors(vectors: DataFrame, wanted: int) -> list[tuple[float, ...]]:
+    """Any ``wanted`` distinct vectors, or all if there are fewer.
+
+    One per hash bucket nearly always suffices. If not, the vectors are few enough to list.
+    """
+    bucket = F.expr(f"pmod(xxhash64(fau_values), {wanted * _BUCKETS_PER_VECTOR})")
+    some = vectors.groupBy(bucket).agg(F.expr("min(fau_values) AS fau_values")).take(wanted)
+    if len(some) < wanted:
+        some = vectors.distinct().take(wanted)
+    return [tuple(row.fau_values) for row in some]
+
+
 def _nearest(centres: np.ndarray) -> Column:
     @F.arrow_udf("token int, squared_error double")
     def nearest(vectors: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from duologue.functions.cells import finite, finite_sum
 from duologue.functions.keys import interaction_of, is_valid_key
 from duologue.functions.registry import FRAMES_PER_SECOND
 from duologue.operators import speech
-from duologue.operators.series import WORD_BITS, row_masks
+from duologue.operators.series import WORD_BITS, row_masks, without_repeats
 
 # The categories of emotion_scores, in order.
 EMOTIONS = ("Anger", "Contempt", "Disgust", "Fear", "Happiness", "Neutral", "Sadness", "Surprise")
@@ -27,10 +27,13 @@ _GAP_BLOCK_WORDS = 512
 _LAG_BLOCK_FRAMES = 32
 
 
-def good_frames(faces: DataFrame, *values: Column) -> DataFrame:
-    """``file_id``, ``frame_idx`` and ``values`` of each good frame, once."""
+def good_frames(faces: DataFrame, *values: Column, weight: int = 1) -> DataFrame:
+    """``file_id``, ``frame_idx`` and ``values`` of each good frame, once.
+
+    In sizing the tasks, a frame with its values counts as ``weight`` narrow rows.
+    """
     good = faces.where(F.col("is_valid") & is_valid_key("file_id"))
-    return good.select("file_id", "frame_idx", *values).distinct()
+    return without_repeats(good.select("file_id", "frame_idx", *values), "frame_idx", weight)
 
 
 def emotion_summary(faces: DataFrame) -> DataFrame:

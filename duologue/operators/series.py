@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.tasks import spread_by_size
 from duologue.functions.keys import is_valid_key
 
 WORD_BITS = 64
@@ -24,3 +25,13 @@ def row_masks(rows: DataFrame, number: str, is_good: Column) -> DataFrame:
             F.bit_or(F.when(is_good, bit).otherwise(0)).alias("good"),
         )
     )
+
+
+def without_repeats(rows: DataFrame, number: str, weight: int = 1) -> DataFrame:
+    """The distinct rows, in tasks of bounded size; one counts as ``weight`` narrow rows.
+
+    The rows of a word travel together and so compress well, yet a long recording is shared out.
+    """
+    in_words = rows.withColumn("_word", F.expr(f"{number} DIV {WORD_BITS}"))
+    dealt = spread_by_size(in_words, rows.count() * weight, "file_id", "_word")
+    return dealt.distinct().drop("_word")

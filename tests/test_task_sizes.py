@@ -9,7 +9,8 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from duologue.models import speech_timing
+from duologue.common.workspace import materialize
+from duologue.models import face_codebook, speech_timing
 from duologue.operators import catalog, speech, turns
 from tests.support.builders import catalog_rows
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -113,3 +114,14 @@ def test_familiarity_features_are_summed_in_tasks_of_bounded_size(
     features = watch(speech_timing, "materialize")
     in_small_tasks(classify)
     assert _sweeping_tasks(features[-1]) >= vad.count() / ROWS_PER_TASK
+
+
+def test_a_codebook_is_learnt_from_tasks_of_few_frames(spark, in_small_tasks):
+    rows = [
+        {"file_id": IDS[0], "frame_idx": 50 * n, "is_valid": True, "fau_values": [n] * 24}
+        for n in range(600)
+    ]
+    faces = frame(spark, "face_frames", rows * 2)
+    frames = in_small_tasks(lambda: materialize(face_codebook.expression_frames(faces)))
+    assert frames.count() == len(rows) and _is_spread(frames)
+    assert len(face_codebook.fit_codebook(frames, size=2)) == 2
