@@ -125,3 +125,20 @@ def test_a_codebook_is_learnt_from_tasks_of_few_frames(spark, in_small_tasks):
     frames = in_small_tasks(lambda: materialize(face_codebook.expression_frames(faces)))
     assert frames.count() == len(rows) and _is_spread(frames)
     assert len(face_codebook.fit_codebook(frames, size=2)) == 2
+
+
+def test_personality_features_are_summed_in_tasks_of_bounded_size(
+    spark, vad, entries, in_small_tasks, watch
+):
+    rows = [
+        {"vendor_id": "1", "participant_id": i.split("_P")[1], "extraversion_raw": str(1 + n % 4)}
+        for n, i in enumerate(IDS)
+    ]
+
+    def estimate():
+        timeline = turns.floor_timeline(speech.speech_blocks(vad))
+        return speech_timing.personality(timeline, entries, frame(spark, "participants", rows))
+
+    features = watch(speech_timing, "materialize")
+    in_small_tasks(estimate)
+    assert _sweeping_tasks(features[-1]) >= vad.count() / ROWS_PER_TASK
