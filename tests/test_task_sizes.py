@@ -142,3 +142,9 @@ def test_personality_features_are_summed_in_tasks_of_bounded_size(
     features = watch(speech_timing, "materialize")
     in_small_tasks(estimate)
     assert _sweeping_tasks(features[-1]) >= vad.count() / ROWS_PER_TASK
+
+
+def test_floor_time_is_summed_in_tasks_of_bounded_size(vad, in_small_tasks):
+    blocks = speech.speech_blocks(vad)
+    stats = in_small_tasks(lambda: turns.floor_stats(turns.floor_timeline(blocks)))
+    assert _sweeping_tasks(stats) >= vad.count() / ROWS_PER_TASK
