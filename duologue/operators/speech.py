@@ -21,6 +21,7 @@ from duologue.common.workspace import materialize
 from duologue.functions.aggregates import value_at_rank
 from duologue.functions.keys import interaction_of, is_valid_key, person_of, vendor_of
 from duologue.functions.spans import is_usable, may_be_speech, span_columns
+from duologue.operators.series import without_repeats
 
 BLOCK_MS = 120_000
 
@@ -132,10 +133,9 @@ def segment_quantiles(
 ) -> DataFrame:
     """Estimate each site's span lengths at some percentiles, to a rank error of n / accuracy."""
     fractions = [percentile / 100 for percentile in percentiles]
+    lengths = speech_lines(vad).selectExpr("file_id", "pos", "end_ms - start_ms AS length_ms")
     return (
-        speech_lines(vad)
-        .selectExpr("file_id", "pos", "end_ms - start_ms AS length_ms")
-        .distinct()
+        without_repeats(lengths, "pos")
         .groupBy(vendor_of("file_id").alias("vendor_id"))
         .agg(
             F.expr("count(*) AS segments"),

@@ -148,3 +148,12 @@ def test_floor_time_is_summed_in_tasks_of_bounded_size(vad, in_small_tasks):
     blocks = speech.speech_blocks(vad)
     stats = in_small_tasks(lambda: turns.floor_stats(turns.floor_timeline(blocks)))
     assert _sweeping_tasks(stats) >= vad.count() / ROWS_PER_TASK
+
+
+def test_repeated_lines_are_dropped_in_tasks_of_bounded_size(vad, in_small_tasks, capsys):
+    quantiles = in_small_tasks(lambda: speech.segment_quantiles(vad.union(vad), accuracy=10**5))
+    assert set(tuples_of(quantiles, "segments")) == {(vad.count(),)}
+    quantiles.select("*").explain()
+    shuffle = r"hashpartitioning\(file_id#.*, (\d+)\), [A-Z_]+"
+    _, tasks, at_scan = re.split(shuffle, capsys.readouterr().out)
+    assert int(tasks) >= 2 * vad.count() / ROWS_PER_TASK and "Aggregate" not in at_scan
