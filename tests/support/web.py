@@ -20,7 +20,7 @@ from urllib.parse import unquote
 from pyspark import TaskContext
 
 from duologue.common import tasks
-from duologue.sources import transport, web
+from duologue.sources import csv_files, transport, web
 from tests.support.corpus import write_tree
 
 BASE = "https://store.invalid"
@@ -55,16 +55,26 @@ class Site:
         monkeypatch.setattr(web, "getproxies", dict)
         monkeypatch.setattr(transport, "RETRY_PAUSES_SECONDS", (0, 0))
         monkeypatch.setattr(tasks, "record_batches", partial(_connected_task, self.folder))
+        monkeypatch.setattr(csv_files, "_read_records", partial(_connected_scan, self.folder))
         web._idle.clear()
 
 
-def _connected_task(folder: Path, *arguments):
+def _connect_worker(folder: Path) -> None:
     web.CONNECTIONS, web.getproxies = {"https": partial(_Connection, folder)}, dict
     transport.RETRY_PAUSES_SECONDS = (0, 0)
     web._idle.clear()
+
+
+def _connected_task(folder: Path, *arguments):
+    _connect_worker(folder)
     return tasks.record_batches(*arguments)
 
 
+def _connected_scan(folder: Path, batches, header: list[str]):
+    _connect_worker(folder)
+    return csv_files._read_records(batches, header)
+
+
 def _log(folder: Path) -> list[dict]:
     return [json.loads(line) for line in (folder / "log").read_text().split("\n")[:-1]]
 
