@@ -28,10 +28,5 @@ def row_masks(rows: DataFrame, number: str, is_good: Column) -> DataFrame:
 
 
 def without_repeats(rows: DataFrame, number: str, weight: int = 1) -> DataFrame:
-    """The distinct rows, in tasks of bounded size; one counts as ``weight`` narrow rows.
-
-    The rows of a word travel together and so compress well, yet a long recording is shared out.
-    """
-    in_words = rows.withColumn("_word", F.expr(f"{number} DIV {WORD_BITS}"))
-    dealt = spread_by_size(in_words, rows.count() * weight, "file_id", "_word")
-    return dealt.distinct().drop("_word")
+    """The distinct rows, in tasks of bounded size; one counts as ``weight`` narrow rows."""
+    return spread_by_size(rows, rows.count() * weight, "file_id", number).distinct()
