@@ -50,11 +50,12 @@ def familiarity(timeline: DataFrame, entries: DataFrame, relationships: DataFram
     dyads = timeline.groupBy("interaction_key", F.expr(f"{_CHANNEL_0_ID} AS channel_0_id")).agg(
         *_timing(features)
     )
+    # Both lookups grow with the corpus, but compress so well that Spark would broadcast them.
     dyads = materialize(
-        dyads.join(_roles(entries), "channel_0_id")
+        dyads.join(_roles(entries).hint("merge"), "channel_0_id")
         .drop("channel_0_id")
         .withColumn("session_key", session_of("interaction_key"))
-        .join(labels, "session_key")
+        .join(labels.hint("merge"), "session_key")
     )
     probability = fit_probability(dyads.where("is_training"), features, "is_familiar")
     return dyads.where("NOT is_training").select(

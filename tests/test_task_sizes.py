@@ -116,6 +116,21 @@ def test_familiarity_features_are_summed_in_tasks_of_bounded_size(
     assert _sweeping_tasks(features[-1]) >= vad.count() / ROWS_PER_TASK
 
 
+def test_familiarity_gives_no_task_the_whole_catalog_or_all_labels(
+    spark, vad, entries, configure, watch, capsys
+):
+    rows = [{"vendor_id": "V1", "session_id": str(n), "relationship": "familiar"} for n in SESSIONS]
+    timeline = turns.floor_timeline(speech.speech_blocks(vad))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    examples = watch(speech_timing, "materialize")
+    held_out = speech_timing.familiarity(timeline, entries, frame(spark, "relationships", rows))
+    predictions = tuples_of(held_out, "interaction_key", "probability")
+    assert predictions == [("V1_S0_I1", 0.75), ("V1_S1_I1", 0.75)]
+    examples[-1].explain()
+    joins = re.findall(r"(\w+Join) \[(channel_0_id|session_key)#", capsys.readouterr().out)
+    assert set(joins) == {("SortMergeJoin", "channel_0_id"), ("SortMergeJoin", "session_key")}
+
+
 def test_a_codebook_is_learnt_from_tasks_of_few_frames(spark, in_small_tasks):
     rows = [
         {"file_id": IDS[0], "frame_idx": 50 * n, "is_valid": True, "fau_values": [n] * 24}
