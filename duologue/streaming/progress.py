@@ -21,6 +21,7 @@ DAY_AND_GROUP = ["published_day", "object_group"]
 SPEAKER = ["speaker"]
 
 _SALTS = 8
+_LINES_PER_SALT = 1024
 
 
 def track_recordings(
@@ -76,7 +77,9 @@ def track_speakers(
     delivered = vad.where("speaker IS NOT NULL").withColumns(span_columns())
     lines = delivered.select(*SPEAKER, "file_id", "pos", speech_ms.alias("speech_ms"))
     # A stream drops duplicates only after the shuffle, so a salted pass thins out a hot recording.
-    seen = lines.selectExpr(*SPEAKER, "file_id", f"pos % {_SALTS} AS salt").dropDuplicates()
+    # Neighbouring lines share a salt, so their rows compress well and most recordings leave one.
+    salt = f"int(pos DIV {_LINES_PER_SALT} % {_SALTS}) AS salt"
+    seen = lines.selectExpr(*SPEAKER, "file_id", salt).dropDuplicates()
     totals = _with_first_sightings(lines.dropDuplicates(["file_id", "pos"]), seen, SPEAKER).agg(
         F.expr("count(is_sighting) AS recordings"),
         F.expr("count_if(is_sighting IS NULL) AS lines"),

@@ -141,3 +141,36 @@ def test_a_batch_of_totals_touches_only_its_own_keys(spark, tmp_path):
     assert not list(locations[1].rglob("*.parquet"))
     totals = KeyedTable(spark, locations[0], progress.SPEAKER).read()
     assert tuples_of(totals, "*") == [("hot", 5001, 5001, 5001, 5_001_000)]
+
+
+def _track_speakers(spark, folder, lines: list[dict]):
+    """Deliver more lines, and return the rows of each state and the totals so far."""
+    add_file(folder, "vad_segments", [{"start_s": 0.0, "end_s": 1.0} | line for line in lines])
+    vad = stream_table(spark, folder, "vad_segments")
+    query = progress.track_speakers(vad, folder / "totals", folder / "state")
+    query.awaitTermination()
+    states = sorted(state.numRowsTotal for state in query.recentProgress[0].stateOperators)
+    return states, tuples_of(KeyedTable(spark, folder / "totals", progress.SPEAKER).read(), "*")
+
+
+def test_only_a_long_recording_is_sighted_in_several_tasks(spark, tmp_path):
+    short = [{"speaker": "a", "file_id": str(n // 50), "pos": n % 50} for n in range(500)]
+    states, _ = _track_speakers(spark, tmp_path, short)
+    assert states == [1, 10, 10, 500]
+
+    long = [{"speaker": "a", "file_id": "long", "pos": pos} for pos in range(20_000)]
+    states, totals = _track_speakers(spark, tmp_path, long)
+    assert states == [1, 11, 10 + 8, 20_500]
+    assert totals == [("a", 11, 20_500, 20_500, 20_500_000)]
+
+
+def test_speaker_totals_count_odd_and_repeated_lines_once(spark, tmp_path):
+    lines = [
+        *({"speaker": "a", "file_id": "x", "pos": pos} for pos in (None, -(2**31), 0, 2**31 - 1)),
+        {"speaker": "a", "file_id": None, "pos": 0},
+        {"speaker": "", "file_id": "", "pos": 0, "end_s": None},
+        {"speaker": None, "file_id": "y", "pos": 0},
+    ]
+    for _ in range(2):
+        _, totals = _track_speakers(spark, tmp_path, lines * 2)
+        assert totals == [("", 1, 1, 0, 0), ("a", 2, 5, 5, 5000)]
