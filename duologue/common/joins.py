turn_transitions: move speech to its conversation once, as lists

Symptom: Listing changes of speaker shuffled 247 MB for 30 MB of input.
Evidence: After merging, 5.0 million stretches were shuffled a row each for the sweep (94 MB). Their shifts were shuffled again by the same keys for numbering (42 MB), because a checkpoint of an adaptive plan forgets its partitioning.
Fix: Stretches travel as one list per recording and block. The timeline's checkpoints now keep their partitioning, so the partner lookup, the sweep and the numbering work in place. Keys are as before, and no broadcast is added.
Effect: at 1 GB of input CPU 1083 -> 970 s, shuffle 3.57 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 152 -> 151 MB; at 6 GB of input CPU 4331 -> 4070 s, shuffle 21.43 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 826 -> 990 s, shuffle 3.57 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 152 -> 151 MB.

@@ -40,18 +40,26 @@ def lookup_side(selection: DataFrame) -> DataFrame:
 
 
 def join_by_block(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], block: str, size: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    block: str,
+    size: int,
+    min_tasks: int = 0,
 ) -> DataFrame:
     """Inner-join materialized rows, as large as ``size`` narrow ones, to a materialized lookup.
 
     A lookup too large to broadcast is copied to each ``block`` of its keys. So the join takes as
-    many tasks as the rows need, and those of a hot key still go to many.
+    many tasks as the rows need, and those of a hot key still go to many. If the rows are in
+    ``min_tasks`` partitions by ``keys`` and ``block``, and these are enough, they stay there.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys))
     place = [*keys, block]
     copies = rows.select(place).distinct().join(lookup.hint("merge"), list(keys))
-    rows, copies = (spread_by_size(side, size, *place) for side in (rows, copies))
+    rows, copies = (
+        spread_by_size(side, size, *place, min_tasks=min_tasks) for side in (rows, copies)
+    )
     return rows.join(copies.hint("merge"), place)
 
 

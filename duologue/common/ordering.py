@@ -68,12 +68,14 @@ def look_back(
     order: Order,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    min_tasks: int = 0,
 ) -> DataFrame:
     """Add sums (0 at first) and maxima (null at first) over all earlier rows of each group.
 
     The column ``block`` must never fall along ``order``. A task sees one block of a group, or one
     row for each of its blocks, and more rows get more tasks. ``rows`` is read twice, so it should
-    be cheap or materialized.
+    be cheap or materialized. If it is in ``min_tasks`` partitions by ``keys`` and ``block``, and
+    these are enough, only the summaries of its blocks are shuffled.
     """
     sums, maxima = sums or {}, maxima or {}
     folds = {name: (F.sum, value) for name, value in sums.items()}
@@ -89,7 +91,9 @@ def look_back(
         .withColumns({name: fold(name).over(earlier_blocks) for name, (fold, _) in folds.items()})
     )
     size = carried.selectExpr("zeroifnull(sum(_rows))").first()[0]
-    rows, carried = (spread_by_size(side, size, *keys, block) for side in (rows, carried))
+    rows, carried = (
+        spread_by_size(side, size, *keys, block, min_tasks=min_tasks) for side in (rows, carried)
+    )
 
     inside = {f"_{name}": fold(value).over(earlier_rows) for name, (fold, value) in folds.items()}
     combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_{name}") for name in sums}

@@ -44,17 +44,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread_by_size(rows: DataFrame, size: int, *keys: Column | str) -> DataFrame:
+def spread_by_size(
+    rows: DataFrame, size: int, *keys: Column | str, min_tasks: int = 0
+) -> DataFrame:
     """Repartition to as many tasks as ``size`` narrow rows need; what fits one is left as it is.
 
     A task sorts and hashes its rows uncompressed. Adaptive execution goes by their compressed size
     and by the configured number of partitions, so its tasks would grow with the input.
+
+    Rows that are in enough partitions by these keys stay there if ``min_tasks`` is their number.
     """
     spark = rows.sparkSession
     tasks = ceil(size / int(spark.conf.get(ROWS_SETTING, str(DEFAULT_ROWS_PER_TASK))))
     if tasks <= 1:
         return rows
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+    least = min_tasks or spark.sparkContext.defaultParallelism
+    return rows.repartition(max(tasks, least), *keys)
 
 
 def slices(

@@ -20,6 +20,7 @@ from duologue.common.filesystem import path_of, resolve, scheme_of
 from duologue.common.staging import write_file
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _PACKAGE = Path(duologue.__file__).absolute().parent
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -79,8 +80,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_in_place(rows: DataFrame) -> DataFrame:
+    """The same, but a later step by the keys of the last shuffle does not shuffle again.
+
+    A checkpoint remembers its partitioning only if it was planned without adaptive execution. So
+    this is for rows whose tasks are sized already, and whose joins have no hot keys to split.
+    """
+    conf = rows.sparkSession.conf
+    earlier = conf.get(_ADAPTIVE_SETTING)
+    conf.set(_ADAPTIVE_SETTING, "false")
+    try:
+        return materialize(rows.select("*"))
+    finally:
+        conf.set(_ADAPTIVE_SETTING, earlier)
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """The same by way of Parquet, whose true size Spark knows.
+    """Materialize by way of Parquet, whose true size Spark knows.
 
     A checkpoint keeps the plan's size estimate. So a listing of millions of files that grew from
     one row would be broadcast, and in a loop of self-joins the estimate is squared in every step

@@ -10,9 +10,9 @@ block's two edges joined to their neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duologue.common.joins import fits_broadcast
@@ -78,13 +78,39 @@ def pieces(blocks: DataFrame) -> DataFrame:
     return blocks.selectExpr("*", "inline_outer(pieces)").drop("pieces")
 
 
-def stretches(blocks: DataFrame) -> DataFrame:
-    """One row per whole stretch. Columns that describe the recording are kept."""
+def stretches(
+    blocks: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda lists: lists
+) -> DataFrame:
+    """One row per whole stretch. Columns that describe the recording are kept.
+
+    ``arrange`` gets the stretches while they are still listed by the ``block`` that they start in,
+    and so are cheap to shuffle or store. Columns that it adds are kept too.
+    """
     recording = [name for name in blocks.columns if name not in ("block", "pieces")]
-    at_edge = f"start_ms = block * {BLOCK_MS} OR end_ms = (block + 1) * {BLOCK_MS}"
-    rows = pieces(blocks)
-    inner = rows.where(f"NOT ({at_edge})").drop("block")
-    return inner.unionByName(pieces(_merge(rows.where(at_edge), recording)))
+
+    def at_edge(piece: Column) -> Column:
+        opening = F.col("block") * BLOCK_MS
+        return (piece["start_ms"] == opening) | (piece["end_ms"] == opening + BLOCK_MS)
+
+    inner = blocks.withColumn("pieces", F.filter("pieces", lambda piece: ~at_edge(piece)))
+    edges = pieces(blocks).where(at_edge(F.struct("start_ms", "end_ms")))
+    joined = pieces(_merge(edges, recording)).selectExpr(
+        *recording,
+        f"start_ms DIV {BLOCK_MS} AS block",
+        "array(struct(start_ms, end_ms)) AS pieces",
+    )
+    # Usable times fit 32 bits, and two arrays of those take a quarter of the room of the structs.
+    lists = inner.unionByName(joined).selectExpr(
+        *recording,
+        "block",
+        "CAST(pieces.start_ms AS array<int>) AS start_ms",
+        "CAST(pieces.end_ms AS array<int>) AS end_ms",
+    )
+    return (
+        arrange(lists)
+        .selectExpr("* EXCEPT (block, start_ms, end_ms)", "inline(arrays_zip(start_ms, end_ms))")
+        .withColumns({name: F.col(name).cast("bigint") for name in ("start_ms", "end_ms")})
+    )
 
 
 def dyads(blocks: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from duologue.common.joins import join_by_block, lookup_side
 from duologue.common.ordering import look_back
-from duologue.common.workspace import materialize
+from duologue.common.tasks import spread_by_size
+from duologue.common.workspace import materialize, materialize_in_place
 from duologue.functions.aggregates import pearson, total, value_at_rank
 from duologue.functions.keys import person_of
 from duologue.functions.spans import TIME_LIMIT_MS
@@ -29,20 +30,27 @@ def floor_timeline(blocks: DataFrame) -> DataFrame:
     earlier stretch that reaches furthest. From it follow ``is_backchannel``, ``is_shift`` and
     ``offset_ms``, the gap since its end. ``ended_together`` says that a backchannel ended with it.
     """
-    blocks = materialize(blocks)
+    blocks = materialize_in_place(blocks)
     members = speech.dyad_members(blocks).drop("speech_ms", "partner_speech_ms")
     pieces = blocks.select(total(F.size("pieces"))).first()[0]
-    in_dyads = join_by_block(blocks, materialize(members), ["file_id"], "block", pieces)
-    stretches = speech.stretches(in_dyads)
+    tasks = blocks.rdd.getNumPartitions()
+    in_dyads = join_by_block(blocks, materialize(members), ["file_id"], "block", pieces, tasks)
+
+    def by_part(lists: DataFrame) -> DataFrame:
+        lists = lists.withColumn("part", F.expr(f"block * {speech.BLOCK_MS} DIV {PART_MS}"))
+        return materialize_in_place(spread_by_size(lists, pieces, "interaction_key", "part"))
+
+    stretches = speech.stretches(materialize(in_dyads), by_part)
     # One number that is greatest for the latest end, then the earliest start, then channel 0.
     reach = F.expr(f"(end_ms * {TIME_LIMIT_MS} + {TIME_LIMIT_MS - 1} - start_ms) * 2 + 1 - channel")
     ends = {f"end_{n}": F.expr(f"IF(channel = {n}, end_ms, NULL)") for n in (0, 1)}
     swept = look_back(
-        materialize(stretches.withColumn("part", F.expr(f"start_ms DIV {PART_MS}"))),
+        stretches,
         ["interaction_key"],
         "part",
         ["start_ms", F.desc("end_ms"), "channel"],
         maxima={"reach": reach, **ends},
+        min_tasks=stretches.rdd.getNumPartitions(),
     )
     return swept.selectExpr(
         "* EXCEPT (reach, end_0, end_1)",
@@ -94,8 +102,15 @@ def transitions(timeline: DataFrame) -> DataFrame:
         "start_ms AS at_ms",
         "offset_ms",
     )
+    # The sweep has left each part in one task, so its shifts are numbered where they are.
+    shifts = materialize_in_place(shifts)
     numbered = look_back(
-        materialize(shifts), ["interaction_key"], "part", ["at_ms"], sums={"shift_pos": F.lit(1)}
+        shifts,
+        ["interaction_key"],
+        "part",
+        ["at_ms"],
+        sums={"shift_pos": F.lit(1)},
+        min_tasks=shifts.rdd.getNumPartitions(),
     )
     return numbered.selectExpr(
         "interaction_key",
@@ -112,8 +127,10 @@ def compare_relationships(vad: DataFrame, cohort: DataFrame) -> DataFrame:
     kinds = materialize(cohort.select("interaction_key", "relationship_detail").dropna().distinct())
     # A dyad lasts as long as its stretches, one after the other, push the floor's end forward.
     minutes = "sum(greatest(end_ms - coalesce(floor_end_ms, start_ms), 0)) / 60000"
+    # Choosing the blocks is a step of its own, so that Spark can split a hot interaction in it.
+    blocks = materialize(speech.speech_blocks_of(vad, kinds, "interaction_key"))
     return (
-        floor_timeline(speech.speech_blocks_of(vad, kinds, "interaction_key"))
+        floor_timeline(blocks)
         .join(lookup_side(kinds), "interaction_key")
         .groupBy("relationship_detail")
         .agg(

@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from duologue.common.workspace import materialize
+from duologue.common.workspace import materialize, materialize_in_place
 from duologue.models import face_codebook, speech_timing
 from duologue.operators import catalog, speech, turns
 from tests.support.builders import catalog_rows
@@ -73,6 +73,14 @@ def _sweeping_tasks(rows) -> int:
     return min(map(int, re.findall(shuffle, plan.getvalue())))
 
 
+def _shuffled_columns(rows) -> set[str]:
+    """The columns that enter any shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.select("*").explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def test_a_timeline_is_swept_in_tasks_of_bounded_size(vad, in_small_tasks):
     assert _is_spread(in_small_tasks(lambda: turns.floor_timeline(speech.speech_blocks(vad))))
     assert _is_spread(speech.speech_blocks(vad))
@@ -99,6 +107,57 @@ def test_transitions_are_numbered_in_tasks_of_bounded_size(vad, in_small_tasks):
     assert _is_spread(in_small_tasks(lambda: turns.transitions(timeline)))
 
 
+def test_only_summaries_are_shuffled_to_sweep_and_number_shifts(vad, in_small_tasks):
+    timeline = in_small_tasks(lambda: turns.floor_timeline(speech.speech_blocks(vad)))
+    part = {"interaction_key", "part"}
+    assert _shuffled_columns(timeline) == part | {"reach", "end_0", "end_1"}
+    assert _shuffled_columns(turns.transitions(timeline)) == part | {"shift_pos"}
+
+
+def test_blocks_meet_their_dyads_where_they_are(vad, in_small_tasks, watch):
+    stored = watch(turns, "materialize")
+    in_small_tasks(lambda: turns.floor_timeline(speech.speech_blocks(vad)))
+    assert {"pieces", "partner_id"} <= set(stored[-1].columns)
+    assert "pieces" not in _shuffled_columns(stored[-1])
+
+
+def test_a_stored_timeline_is_still_numbered_in_tasks_of_bounded_size(vad, in_small_tasks):
+    timeline = materialize(turns.floor_timeline(speech.speech_blocks(vad)).coalesce(1))
+    assert _is_spread(in_small_tasks(lambda: turns.transitions(timeline)))
+
+
+def test_transitions_cross_parts_and_ignore_odd_and_repeated_lines(spark, in_small_tasks):
+    first, second = IDS[:2]
+    spans = [
+        *((first, 0, 120), (first, 120, 130), (second, 125, 1300), (first, 600, 720)),
+        *((first, 1299, 1320), (second, 999_990, 999_999.999)),
+        *((None, 1, 2), ("", 1, 2), (first, None, 2000), (second, 2000, 1999), (IDS[2], 0, 1)),
+        *((f"V1_S9_I1_P{n % 3}", n, n + 1) for n in range(2 * ROWS_PER_TASK)),
+    ]
+    lines = [
+        {"file_id": file_id, "pos": pos, "start_s": start, "end_s": end}
+        for pos, (file_id, start, end) in enumerate(spans)
+    ]
+
+    def shifts(rows: list[dict]):
+        blocks = speech.speech_blocks(frame(spark, "vad_segments", rows))
+        return turns.transitions(turns.floor_timeline(blocks))
+
+    assert shifts([]).isEmpty()
+    found = in_small_tasks(lambda: shifts(lines * 2))
+    assert tuples_of(found, "shift_pos", "to_file_id", "at_ms", "offset_ms") == [
+        (0, second, 125_000, -5_000),
+        (1, first, 1_299_000, -1_000),
+        (2, second, 999_990_000, 998_670_000),
+    ]
+
+
+def test_adaptive_execution_is_back_after_a_failed_checkpoint(spark):
+    with pytest.raises(Exception, match="on purpose"):
+        materialize_in_place(spark.range(1).selectExpr("raise_error('on purpose')"))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_familiarity_features_are_summed_in_tasks_of_bounded_size(
     spark, vad, entries, in_small_tasks, watch
 ):
