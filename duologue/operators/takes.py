@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duologue.common.joins import likely_matches
 from duologue.functions import layout
 from duologue.functions.aggregates import ordered_list, value_where
 from duologue.functions.documents import parse_json, parse_objects
@@ -93,6 +94,12 @@ def read_sidecars(store: DataFrame) -> DataFrame:
     return parse_sidecars(stores.contents(take_files(store, "json"), "path"))
 
 
+def likely_sidecars(store: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A store cut down, before any file is opened, to the sidecars of some pairs and few others."""
+    wanted = channels(pairs, path="take_{own}.path").select(beside("path", "json").alias("path"))
+    return likely_matches(store, wanted, ["path"])
+
+
 def parse_sidecars(files: DataFrame) -> DataFrame:
     """Replace ``content`` with its ``segments`` in stored order, or with null if it is bad.
 

@@ -37,7 +37,8 @@ def preprocess_pairs(
     """
     store = store.withColumn("corpus", F.lit(""))
     found = materialize(takes.count_takes(store, ["corpus"], channel_order))
-    pairs, sidecars = found.where("takes = 2"), takes.read_sidecars(store)
+    pairs = found.where("takes = 2")
+    sidecars = takes.read_sidecars(takes.likely_sidecars(store, pairs))
     outcomes = materialize(stereo.write_pairs(pairs, store, sidecars, target, any_depth))
     stereo.write_channel_maps(outcomes, store.sparkSession.sql("SELECT '' AS corpus"), target)
     report_pairs(found, outcomes, report_dir)

@@ -15,6 +15,7 @@ from duologue.common.graphs import connected_groups
 from duologue.common.workspace import materialize_as_table
 from duologue.operators import acquaintance, bundles, catalog, prompt_fit, requests, stereo, takes
 from duologue.plans import frames
+from duologue.plans.stereo import preprocess_pairs
 from duologue.queries.equivalents import load_sql
 from duologue.queries.inputs import read_entries
 from duologue.queries.lookup import all_queries
@@ -23,7 +24,7 @@ from duologue.sources.stores import file_tree
 from duologue.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.awkward import awkward_tables
-from tests.support.builders import catalog_rows, stored
+from tests.support.builders import catalog_rows, noise, sidecar, stored, wav
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.corpus import Corpus, frame, read_tree, write_tables, write_tree
 
@@ -246,6 +247,38 @@ def test_mixing_moves_audio_once(spark, awkward, plan_of, as_if_large, tmp_path)
     assert sum(bool(re.search("content#|body#", row)) for row in _shuffled_columns(plan)) == 1
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_only_the_sidecars_of_pairs_are_parsed(spark, tmp_path, watch, packed):
+    sound, spoken = wav(noise(480)), sidecar((0, 1), (2, 3))
+    paired = {
+        "V1_S1_I1_P1.json": spoken,
+        "a.b/V1_S1_I2_P1.x.json": spoken,
+        "V1_S1_I2_P2.json": spoken,
+        # Made up for the test: a sidecar without content.
+        "V1_S1_I3_P1.json": None if packed else b"",
+    }
+    stems = ["V1_S1_I1_P1", "V1_S1_I1_P2", "a.b/V1_S1_I2_P1.x", "V1_S1_I2_P2", "V1_S1_I3_P1"]
+    stems += ["V1_S1_I3_P2", "V1_S1_I4_P1", "V1_S1_I5_P1", "V1_S1_I5_P2", "copy/V1_S1_I5_P2"]
+    others = {f"V1_S1_I{n}_P1.json": spoken for n in range(4, 200)}
+    files = paired | others | {f"{stem}.wav": sound for stem in stems}
+    if packed:
+        rows = stored(files) + stored({"V1_S1_I1_P1.json": spoken, None: spoken})
+        store = frame(spark, "local_files", rows)
+    else:
+        store = file_tree(spark, write_tree(tmp_path / "bundles", files))
+
+    parsed = watch(takes, "parse_sidecars")
+    outcomes = preprocess_pairs(store, tmp_path / "stereo", tmp_path / "reports")
+    written = outcomes.where("problem IS NULL")
+    assert tuples_of(written, "interaction_key", "segments_0", "segments_1") == [
+        ("V1_S1_I1", 2, 0),
+        ("V1_S1_I2", 2, 2),
+    ]
+    failed = outcomes.where("problem IS NOT NULL")
+    assert tuples_of(failed, "interaction_key", "problem") == [("V1_S1_I3", "bad sidecar")]
+    assert {path for (path,) in tuples_of(parsed[0], "path")} == set(paired)
+
+
 def test_a_large_listing_is_not_mistaken_for_a_small_one(spark, tmp_path, plan_of, configure):
     files = {uuid.UUID(int=n**16).hex: b"" for n in range(200)}
     listing = file_tree(spark, write_tree(tmp_path, files))
