@@ -104,14 +104,19 @@ def filter_at_scan(store: DataFrame, recordings: DataFrame) -> DataFrame:
     A selection that is too large to broadcast is sent as a Bloom filter, which lets a few other
     recordings through.
     """
-    answer = stores.status(store).alias("answer")
-    objects = registry_objects(store).select(_recording(), "ordinal", answer, stores.body(store))
     masks = recordings.select("recording", "wanted")
+    wanted_by_any = masks.selectExpr("zeroifnull(bit_or(wanted))").first()[0]
+    # Files of other groups mostly fall away by their extension, before their path is taken apart.
+    groups = [group for group in registry.GROUPS if wanted_by_any & registry.mask_of(group)]
+    answer = stores.status(store).alias("answer")
+    objects = registry_objects(store, *groups).select(
+        _recording(), "ordinal", answer, stores.body(store)
+    )
     if fits_broadcast(masks):
         objects = objects.join(F.broadcast(masks), "recording")
     else:
         objects = likely_matches(objects, masks, ["recording"])
-        objects = objects.withColumn("wanted", masks.selectExpr("bit_or(wanted)").scalar())
+        objects = objects.withColumn("wanted", F.lit(wanted_by_any).cast("bigint"))
     return objects.where(_IS_WANTED).drop("wanted")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from duologue.common import joins, ordering
 from duologue.common.graphs import connected_groups
 from duologue.common.workspace import materialize_as_table
+from duologue.functions import registry
 from duologue.operators import acquaintance, bundles, catalog, prompt_fit, requests, stereo, takes
 from duologue.plans import frames
 from duologue.plans.stereo import preprocess_pairs
@@ -240,6 +241,29 @@ def test_a_large_selection_drops_other_recordings_before_the_shuffle(spark, as_i
     assert passed >= set(tuples_of(selected, "recording")) and len(passed) <= 55
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1000, -1])
+def test_a_scan_looks_only_for_the_groups_that_are_wanted(
+    spark, tmp_path, configure, plan_of, broadcast_bytes
+):
+    configure({"spark.duologue.broadcastBytes": broadcast_bytes})
+    names = ["audio/{}.wav", "video/{}.mp4", "metadata/vad/{}.jsonl", "smplh/body_pose/{}.npy"]
+    files = {f"a/b/{name.format('V1_S1_I1_P1')}": name.split("/")[0].encode() for name in names}
+    rows = stored(files | {None: b"", "": b""}) + stored({"a/b/audio/V1_S1_I1_P1.wav": None})
+    write_tables(tmp_path, {"remote_objects": rows})
+    store = read_table(spark, tmp_path, "remote_objects")
+
+    def scan(*masks: int | None):
+        selected = [("a/b/V1_S1_I1_P1", mask) for mask in masks]
+        recordings = spark.createDataFrame(selected, "recording string, wanted bigint")
+        return bundles.filter_at_scan(store, recordings)
+
+    speech = scan(registry.mask_of("audio"), registry.mask_of("metadata"), None)
+    bodies = speech.selectExpr("ifnull(string(body), '') AS body")
+    assert tuples_of(bodies, "body") == [("",), ("audio",), ("metadata",)]
+    assert "jsonl" in plan_of(speech) and not re.search("npy|mp4", plan_of(speech))
+    assert scan().isEmpty() and scan(0, None).isEmpty()
+
+
 def test_mixing_moves_audio_once(spark, awkward, plan_of, as_if_large, tmp_path):
     store = read_table(spark, awkward.folder, "local_files").selectExpr("*", "left(path, 0) corpus")
     pairs = takes.with_segments(takes.count_takes(store, ["corpus"]), takes.read_sidecars(store))
